@@ -1,0 +1,70 @@
+"""The provider's own ranked ad report, read page by page until most of the spend is covered."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.ads import FIGURES, reaches_share
+from tidemark.functions.columns import with_columns_once
+from tidemark.functions.typed import read_json, read_money
+from tidemark.operators.ads import MONEY_SUM, NAMES, as_total_rows, normalize_ad_rows
+from tidemark.operators.ordered import running_totals
+from tidemark.operators.paging import pages_reached
+from tidemark.sources.feeds import AD_REPORT
+from tidemark.sources.pages import REQUEST, page_records, with_fields
+
+_COLUMNS = ("account_id", "run_date", "page_no", "position", "report_date", "day", *NAMES, *FIGURES)
+
+# A running sum over a request's pages is computed in blocks of 2**10 pages.
+_BLOCK_BITS = 10
+
+
+def _amounts(records: Column) -> Column:
+    texts = F.transform(records, lambda record: read_json(record, "money STRING")["money"])
+    return F.transform(texts, read_money)
+
+
+def covering_pages(opened: DataFrame, threshold: float = 0.99) -> DataFrame:
+    """The pages of each request up to the one that covers ``threshold`` of page 1's total.
+
+    Reading also ends at a page that opens without spend, at the feed's last page, and at a bad or
+    missing one. On the pages returned, ``has_next`` tells whether reading should have gone on.
+    """
+
+    def add(so_far: Column, amount: Column) -> Column:
+        return (so_far + F.coalesce(amount, F.lit(0))).cast(MONEY_SUM)
+
+    claimed = F.when(F.col("page_no") == 1, _amounts(F.array("totals"))[0])
+    priced = with_columns_once(opened.where(F.col("page_no") >= 1), {"_amounts": _amounts(F.col("records"))})
+    pages = priced.select(
+        *REQUEST,
+        "page_no",
+        (F.col("has_next") & (F.get("_amounts", 0) > 0)).alias("_has_more_spend"),
+        F.aggregate("_amounts", F.lit(0).cast(MONEY_SUM), add).alias("_money"),
+        claimed.alias("_claim"),
+    )
+    amounts = {"money": F.col("_money"), "claim": F.col("_claim")}
+    block = F.shiftright("page_no", _BLOCK_BITS)
+    summed = running_totals(pages, REQUEST, ["page_no"], block, amounts)
+    goes_on = F.col("_has_more_spend") & ~reaches_share("running_money", "total_claim", threshold)
+    verdicts = summed.select(*REQUEST, "page_no", goes_on.eqNullSafe(True).alias("has_next"))
+    reached = pages_reached(verdicts, F.col("has_next"))
+    return opened.drop("has_next").join(reached, [*REQUEST, "page_no"])
+
+
+def report_rows(pages: DataFrame) -> DataFrame:
+    """The normalized rows of ``pages``, and the provider's total as page 0 of each request.
+
+    A report is about the day before its run.
+    """
+    lines = normalize_ad_rows(page_records(pages, AD_REPORT))
+    first = pages.where(F.col("page_no") == 1).select("account_id", "run_date", "totals")
+    place = {
+        "page_no": F.lit(0),
+        "position": F.lit(0),
+        "report_date": F.date_sub("run_date", 1),
+        "day": F.lit(None).cast("string"),
+    }
+    totals = with_fields(first, "totals", AD_REPORT).where(F.isnotnull("money")).withColumns(place)
+    return lines.select(*_COLUMNS).unionByName(as_total_rows(totals, NAMES).select(*_COLUMNS))

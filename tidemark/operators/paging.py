@@ -1,0 +1,58 @@
+"""Following paged requests from their first page to the one that ends them.
+
+Where a request ends is found with a join and a minimum, not by walking its pages, so a request may
+have any number of them.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.columns import total
+from tidemark.operators.joins import join_summary
+from tidemark.sources.pages import REQUEST
+
+
+def pages_reached(opened: DataFrame, goes_on: Column) -> DataFrame:
+    """The pages that a reader gets who starts at page 1 and turns the page while ``goes_on``.
+
+    ``opened`` holds each page once. The page that ends a request is included, ok or not.
+    """
+    page_no = F.col("page_no").cast("bigint")
+    passed = F.when(goes_on, page_no)
+    # The request ends at the lowest number that is asked for, as 1 always is, but not passed.
+    numbers = F.stack(
+        F.lit(3), F.lit(1).cast("bigint"), F.lit(False), passed + 1, F.lit(False), passed, F.lit(True)
+    )
+    ends = (
+        opened.select(*REQUEST, numbers.alias("_number", "_passed"))
+        .groupBy(*REQUEST, "_number")
+        .agg(F.bool_or("_passed").alias("_passed"))
+        .groupBy(*REQUEST)
+        .agg(F.min(F.when(~F.col("_passed"), F.col("_number"))).alias("_end"))
+    )
+    return join_summary(opened, ends, REQUEST).where(page_no <= F.col("_end")).drop("_end")
+
+
+def request_outcomes(requests: DataFrame, reached: DataFrame) -> DataFrame:
+    """Per request: the ok pages and records read, and how it ended.
+
+    ``outcome`` is 'complete' if a page said that no more follow, 'bad_page' if one was not ok, and
+    'missing_page' if one never came.
+    """
+    pages = reached.select(*REQUEST, "state", "record_count", "has_next")
+    outcome = (
+        F.when(F.bool_or(F.col("state") != "ok"), "bad_page")
+        .when(F.bool_or(~F.col("has_next")), "complete")
+        .otherwise("missing_page")
+    )
+    return (
+        pages.unionByName(requests.select(*REQUEST), allowMissingColumns=True)
+        .groupBy(*REQUEST)
+        .agg(
+            outcome.alias("outcome"),
+            F.count("record_count").cast("int").alias("pages_read"),
+            total("record_count").alias("records_read"),
+        )
+    )

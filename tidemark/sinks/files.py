@@ -1,0 +1,67 @@
+"""Folder listings and small marker files, on any file system that Spark can reach."""
+
+from __future__ import annotations
+
+import re
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def literal_path(path: str) -> str:
+    """Escape a path for Spark's readers, which take it as a glob pattern."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
+class Folder:
+    """A folder on a Hadoop-compatible file system. It need not exist yet."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.path = path.rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._system = self._path_class(self.path).getFileSystem(settings)
+
+    def _at(self, name: str):
+        return self._path_class(f"{self.path}/{name}")
+
+    def _matches(self, pattern: str):
+        found = self._system.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
+        return [] if found is None else found
+
+    def create(self) -> None:
+        """Make the folder and its parents."""
+        self._system.mkdirs(self._path_class(self.path))
+
+    def find(self, pattern: str) -> list[str]:
+        """The relative paths that match a glob pattern, in name order."""
+        return [_relative(status, pattern) for status in self._matches(pattern)]
+
+    def find_last(self, pattern: str) -> str | None:
+        """The last relative path that matches, without fetching the others."""
+        found = self._matches(pattern)
+        return _relative(found[len(found) - 1], pattern) if len(found) else None
+
+    def read_text(self, name: str) -> str:
+        """The content of a small UTF-8 file."""
+        stream = self._system.open(self._at(name))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def publish_text(self, name: str, text: str) -> None:
+        """Create a small file that appears whole or not at all. The name must be new."""
+        draft = self._at(f"{name}.{uuid.uuid4().hex}.draft")
+        stream = self._system.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self._system.exists(self._at(name)) or not self._system.rename(draft, self._at(name)):
+            raise FileExistsError(f"Another writer has created {self.path}/{name}.")
+
+
+def _relative(status, pattern: str) -> str:
+    depth = pattern.count("/") + 1
+    return "/".join(status.getPath().toString().split("/")[-depth:])

@@ -1,0 +1,122 @@
+"""The staging area between a download and its loads: CSV records and a JSON manifest per run.
+
+All of a run's symbols share its files. A file per symbol would mean millions of tiny files.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tidemark.functions.clock import DateLike, as_date, date_literal
+from tidemark.sinks.layout import CSV, JSON_LINES, MULTILINE_CSV, FileFormat, Spread
+from tidemark.sinks.loading import day_parts, replace_days, retain_days
+from tidemark.warehouse import Warehouse
+
+PRICE_RECORDS = """
+    symbol STRING, timestamp BIGINT, datetime TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE,
+    close DOUBLE, volume DOUBLE, date DATE
+"""
+EVENT_RECORDS = "symbol STRING, timestamp BIGINT, datetime TIMESTAMP_NTZ, event STRING"
+
+# One line per symbol asked for. The last three columns are about the whole run.
+MANIFEST = """
+    run_date DATE, symbol STRING, staged_symbol STRING, resolution STRING, back_days INT,
+    status STRING, record_count BIGINT, file_path STRING, error STRING,
+    total_symbols BIGINT, success_count BIGINT, failed_count BIGINT
+"""
+
+
+class StagingArea:
+    """The staged runs of one job."""
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, file_format: FileFormat):
+        self._schema = schema
+        self._format = file_format
+        self.records = warehouse.per_run(
+            f"staging/{name}/records",
+            schema,
+            order=["symbol", "position"],
+            file_format=file_format,
+            spread=Spread.AS_IS,
+        )
+        self.manifest = warehouse.per_run(
+            f"staging/{name}/manifest", MANIFEST, order=["symbol"], file_format=JSON_LINES
+        )
+
+    @classmethod
+    def for_prices(cls, warehouse: Warehouse, name: str) -> StagingArea:
+        """An area for bars."""
+        return cls(warehouse, name, PRICE_RECORDS, CSV)
+
+    @classmethod
+    def for_events(cls, warehouse: Warehouse, name: str) -> StagingArea:
+        """An area for company events."""
+        return cls(warehouse, name, EVENT_RECORDS, MULTILINE_CSV)
+
+    def stage(self, run_dates: Sequence[date], entries: DataFrame, records: DataFrame) -> None:
+        """Write the runs, replacing earlier versions of them.
+
+        An entry has failed if it has an ``error``. Each symbol's records are written in the order
+        of their ``position``. The manifest goes last and names the files, so a load never sees one
+        version's manifest with another's records.
+        """
+        replace_days(self.records, records, run_dates)
+        failed = F.isnotnull("error")
+        totals = entries.groupBy("run_date").agg(
+            F.count("*").alias("total_symbols"),
+            F.count_if(~failed).alias("success_count"),
+            F.count_if(failed).alias("failed_count"),
+        )
+        outcome = {
+            "status": F.when(failed, "failed").otherwise("success"),
+            "record_count": F.when(failed, 0).otherwise(F.col("record_count")),
+            "file_path": F.when(~failed, self._folder_of_run(run_dates)),
+        }
+        manifest = entries.withColumns(outcome).join(F.broadcast(totals), "run_date")
+        replace_days(self.manifest, manifest, run_dates)
+
+    def _folder_of_run(self, run_dates: Sequence[date]) -> Column:
+        folders = [
+            F.when(F.col("run_date") == date_literal(day), folder)
+            for day in run_dates
+            for folder in self.records.folders(day_parts([day]))
+        ]
+        # A run whose answers were all empty has no folder of its own.
+        return F.coalesce(*folders, F.lit(self.records.path))
+
+    def run_dates(self) -> list[date]:
+        """The runs that have a manifest."""
+        return sorted(as_date(day) for (day,) in self.manifest.parts())
+
+    def read_manifest(self, run_dates: Sequence[date]) -> DataFrame:
+        """The manifest entries of those of the runs that are staged."""
+        return self.manifest.read(day_parts(run_dates))
+
+    def read_records(self, manifest: DataFrame) -> DataFrame:
+        """The records that ``manifest`` points to, with ``run_date`` and an orderable ``position``."""
+        filled = manifest.where(F.col("record_count") > 0)
+        folders = [row.file_path for row in filled.select("file_path").distinct().collect()]
+        records = self._format.read(manifest.sparkSession, self._schema, folders)
+        if not folders:
+            return records.withColumns({"run_date": F.lit(None).cast("date"), "position": F.lit(0)})
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        # A symbol's records lie in one file, which tasks read in blocks, each front to back.
+        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        return records.withColumns(
+            {"run_date": F.substring_index(folder, "=", -1).cast("date"), "position": position}
+        )
+
+    def retain(self, current_date: DateLike, keep_days: int) -> None:
+        """Drop the runs before the ``keep_days`` days that end at ``current_date``."""
+        retain_days(self.manifest, current_date, keep_days)
+        retain_days(self.records, current_date, keep_days)
+
+
+def manifest_entries(manifest: DataFrame) -> DataFrame:
+    """A manifest as the loads take it: an entry is ``loadable`` if it has records."""
+    loadable = (F.col("record_count") > 0).alias("loadable")
+    return manifest.select("run_date", F.col("staged_symbol").alias("symbol"), "back_days", loadable)
