@@ -1,9 +1,12 @@
 """Fixtures shared by all tests."""
 
+from contextlib import contextmanager
+
 import pytest
 
 from tests.support import start_session
 from tidemark import Warehouse
+from tidemark.sinks.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -14,3 +17,28 @@ def spark():
 @pytest.fixture
 def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"), buckets=2)
+
+
+@pytest.fixture
+def landing(tmp_path):
+    return str(tmp_path / "landing")
+
+
+@pytest.fixture
+def stopping_at(monkeypatch):
+    """A block in which a job must stop, with its files written, just before a table's commit."""
+
+    @contextmanager
+    def stopping(table_name):
+        publish = Folder.publish_text
+
+        def publish_or_stop(folder, name, text):
+            if folder.path.endswith(f"warehouse/{table_name}"):
+                raise RuntimeError("stopped by the test")
+            publish(folder, name, text)
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(Folder, "publish_text", publish_or_stop)
+            yield
+
+    return stopping

@@ -29,6 +29,14 @@ def start_session():
         "spark.sql.session.timeZone": "America/New_York",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
+        # Tests run thousands of tiny jobs, so start-up cost matters and peak speed does not.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Xmn256m"
+        ),
+        "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.ui.retainedExecutions": "1",
     }
     spark = build_session("tidemark-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
@@ -81,7 +89,9 @@ def land(folder, name, rows):
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     content = rows if isinstance(rows, pa.Table) else arrow_table(name, rows)
-    pq.write_table(content, table / f"{len(list(table.iterdir())):04d}.parquet")
+    # Parquet statistics leave NaN out, from which DuckDB would conclude that there is none.
+    name = f"{len(list(table.iterdir())):04d}.parquet"
+    pq.write_table(content, table / name, write_statistics=False)
 
 
 def _plain(value):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from fractions import Fraction
 
 from pyspark.sql import Column
@@ -30,7 +31,7 @@ def report_date(day: ColumnOrName) -> Column:
 
 def has_keyword(campaign: ColumnOrName, keyword: str) -> Column:
     """Whether a campaign name contains ``keyword`` in any case, even inside a word."""
-    return F.lower(campaign).contains(keyword.lower())
+    return as_column(campaign).rlike(f"(?iu){re.escape(keyword)}")
 
 
 def unit_costs() -> dict[str, Column]:

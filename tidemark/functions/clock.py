@@ -58,6 +58,11 @@ def midnight(day: ColumnOrName) -> Column:
     return as_column(day).cast("timestamp_ntz")
 
 
+def week_start(day: ColumnOrName) -> Column:
+    """The Monday of a date's week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def is_real_epoch(epoch: ColumnOrName) -> Column:
     """Whether epoch seconds are present and fall in the years 1 to 9999."""
     epoch = as_column(epoch)

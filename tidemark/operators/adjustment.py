@@ -10,7 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DateLike, as_date, date_literal, date_of, time_literal
+from tidemark.functions.clock import (
+    DateLike,
+    as_date,
+    date_literal,
+    date_of,
+    time_literal,
+    week_start,
+)
 from tidemark.functions.columns import nan_to_null, without_nan
 from tidemark.operators.bars import DAILY_KEY, OHLCV, PRICES, has_price, ohlcv_of_bars
 from tidemark.operators.daily import trading_days
@@ -133,7 +140,7 @@ def adjusted_intraday_bars(bars: DataFrame, rates: DataFrame) -> DataFrame:
 
 def adjusted_weekly_bars(daily: DataFrame, rates: DataFrame) -> DataFrame:
     """Weekly bars of adjusted prices, so that an ex-date inside a week causes no false range."""
-    monday = F.date_sub("bar_date", F.weekday("bar_date")).alias("week_start")
+    monday = week_start("bar_date").alias("week_start")
     days = F.count("*").cast("int").alias("trading_days")
     weeks = adjusted_daily_bars(daily, rates).groupBy("symbol", monday)
     return weeks.agg(*ohlcv_of_bars("bar_date"), days).where(has_price())

@@ -19,15 +19,32 @@ RunDates = DateLike | Sequence[DateLike] | None
 RUN_SYMBOL = ("run_date", "symbol")
 
 
+def _listed_dates(run_dates: DateLike | Sequence[DateLike]) -> list[date]:
+    listed = [run_dates] if isinstance(run_dates, DateLike) else run_dates
+    return sorted({as_date(day) for day in listed})
+
+
+def landed_runs(landed: DataFrame) -> list[date]:
+    """The distinct values of ``run_date``, in order."""
+    return sorted(row.run_date for row in landed.select("run_date").distinct().collect())
+
+
 def select_runs(landed: DataFrame, run_dates: RunDates) -> tuple[DataFrame, list[date]]:
     """The rows of the chosen runs, and the dates of those runs in order."""
     if run_dates is None:
-        return landed, sorted(row.run_date for row in landed.select("run_date").distinct().collect())
-    listed = [run_dates] if isinstance(run_dates, DateLike) else run_dates
-    days = sorted({as_date(day) for day in listed})
+        return landed, landed_runs(landed)
+    days = _listed_dates(run_dates)
     return landed.where(F.col("run_date").isin(*map(date_literal, days))), days
 
 
+def require_runs(run_dates: RunDates, staged: Sequence[date]) -> list[date]:
+    """The dates of the chosen runs, all of which must be among the ``staged`` ones."""
+    days = list(staged) if run_dates is None else _listed_dates(run_dates)
+    if absent := [str(day) for day in days if day not in staged]:
+        raise FileNotFoundError(f"There is no manifest for {', '.join(absent)}.")
+    return days
+
+
 def claimed_slices(entries: DataFrame) -> DataFrame:
     """One row per ``run_date``, ``symbol`` and ``day`` that an entry's ``back_days`` cover.
 

@@ -85,12 +85,10 @@ def sync_conversions(
         if with_history:
             records = join_summary(records, first_runs, ["account_id"])
             taken |= F.col("run_date") == F.col("first_run")
-        report = run.load(
-            records.where(taken),
-            required=["conversion_id"],
-            project=lambda rows: rows.select("account_id", *CONVERSIONS.fields, "run_date", "_arrival"),
-            target=_Target(conversions_table(warehouse), CONVERSION_KEY, "upsert"),
-        )
+        columns = ["account_id", *CONVERSIONS.fields, "run_date"]
+        target = _Target(conversions_table(warehouse), CONVERSION_KEY, "upsert")
+        project = partial(map_columns, targets=columns)
+        report = run.load(records.where(taken), ["conversion_id"], project, target)
         if with_history:
             accounts.overwrite(first_runs)
     return report
@@ -108,14 +106,14 @@ def sync_orders(
     days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
     """Load the travel orders of the ``days`` up to each run date into the table ``orders``."""
-    keep = ["run_date", "_arrival"]
+
+    def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return map_records(rows, ORDERS.fields, mapping, targets, [*keep, "run_date"])
+
+    target = _Target(warehouse.keyed("orders", keys), keys, mode)
     with _feed_run(pages, ORDERS, warehouse, run_dates) as run:
-        return run.load(
-            run.records().where(in_lookback("orderDate", "run_date", days)),
-            required=["orderId"],
-            project=lambda rows: map_records(rows, ORDERS.fields, mapping, targets, keep),
-            target=_Target(warehouse.keyed("orders", keys), keys, mode),
-        )
+        taken = run.records().where(in_lookback("orderDate", "run_date", days))
+        return run.load(taken, ["orderId"], project, target)
 
 
 def sync_payouts(
@@ -135,14 +133,13 @@ def sync_payouts(
     Besides the feed's fields, a mapping may name ``id``, ``payout``, ``sale_text``,
     ``payout_text`` and the page's ``fetched_at``.
     """
-    with _feed_run(pages, PAYOUTS, warehouse, run_dates) as run:
-        taken = run.records().where(in_lookback("order_time", "run_date", days, 1, earliest))
 
-        def project(rows: DataFrame) -> DataFrame:
-            fields = with_display_amounts(rows.drop("record"))
-            return map_columns(fields, mapping, targets, ["_arrival"])
+    def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        return map_columns(with_display_amounts(rows.drop("record")), mapping, targets, keep)
 
-        target = _Target(warehouse.ledger(), keys, mode)
+    target = _Target(warehouse.ledger(), keys, mode)
+    with _feed_run(pages, PAYOUTS, warehouse, run_dates) as run:
+        taken = run.records().where(in_lookback("order_time", "run_date", days, 1, earliest))
         return run.load(normalize_records(taken), ["id", "sale_amount"], project, target)
 
 
@@ -192,12 +189,18 @@ class _FeedRun:
         self,
         taken: DataFrame,
         required: Sequence[str],
-        project: Callable[[DataFrame], DataFrame],
+        project: Callable[..., DataFrame],
         target: _Target,
     ) -> DataFrame:
+        """Write the ``taken`` records that have the ``required`` fields and, once projected, keys."""
+        origin = {"_arrival": F.struct(*ARRIVAL), "_sent": F.struct("page_id", "record")}
         with cached(taken):
-            complete, rejected = split_incomplete(taken, required)
-            rows = project(complete.withColumn("_arrival", F.struct(*ARRIVAL)))
+            complete, incomplete = split_incomplete(taken.withColumns(origin), required)
+            projected = project(complete, keep=list(origin))
+            write_operation(target.mode, target.keys, projected)
+            rows, keyless = split_incomplete(projected, target.keys)
+            evidence = ("_arrival.*", "_sent.*", "reason")
+            rejected = incomplete.select(*evidence).union(keyless.select(*evidence))
             in_parallel(
                 self.warehouse.spark,
                 partial(target.write, rows, self.days),

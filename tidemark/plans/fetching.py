@@ -12,7 +12,7 @@ from tidemark.functions.resolutions import resolution_label, resolution_minutes
 from tidemark.operators.futures import BASE_STOCK, plan_requests
 from tidemark.operators.keyed import Symbols, concat_batches, of_symbols
 from tidemark.operators.paging import pages_reached, request_outcomes
-from tidemark.operators.runs import select_runs
+from tidemark.operators.runs import landed_runs
 from tidemark.session import cached, checkpointed
 from tidemark.sinks.loading import day_parts, replace_days
 from tidemark.sinks.table import Table
@@ -28,7 +28,7 @@ PageSource = Callable[[DataFrame], DataFrame]
 
 def landing_table(warehouse: Warehouse, name: str) -> Table:
     """Where fetched ``market_responses`` or ``report_pages`` land; the load jobs read it."""
-    return warehouse.per_run(name, SCHEMAS[name])
+    return warehouse.per_run(f"fetched/{name}", SCHEMAS[name])
 
 
 def _land(answers: DataFrame, table: Table, id_column: str) -> DataFrame:
@@ -130,7 +130,7 @@ def follow_requests(requests: DataFrame, source: PageSource, warehouse: Warehous
     A request is a ``feed``, ``account_id`` and ``run_date``.
     """
     table = warehouse.per_run("pages_reached", order=[*REQUEST, "page_no"])
-    _, days = select_runs(requests, None)
+    days = landed_runs(requests)
     opened = open_pages(last_pages(source(requests))).drop("records", "totals")
     with cached(opened.where(F.col("page_no") >= 1)) as pages:
         replace_days(table, pages_reached(pages, F.col("has_next")), days)

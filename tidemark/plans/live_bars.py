@@ -15,9 +15,8 @@ from tidemark.operators.ticks import (
     trade_date,
 )
 from tidemark.plans.prices import STOCKS
-from tidemark.session import checkpointed
 from tidemark.sinks.layout import by_day
-from tidemark.sinks.loading import upsert_with_actions
+from tidemark.sinks.loading import UpsertReport, upsert_with_report
 from tidemark.sinks.table import Table
 from tidemark.warehouse import Warehouse
 
@@ -37,7 +36,7 @@ def read_partial_bars(warehouse: Warehouse) -> DataFrame:
     return finished_bars(merge_states(_partial_bars(warehouse).read(), DAILY_KEY))
 
 
-def merge_live_bars(ticks: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge the ticks' daily bars into the daily table; return it with each row's ``action``."""
-    bars = checkpointed(at_midnight(daily_bars_of_ticks(ticks)))
-    return upsert_with_actions(warehouse.bars(STOCKS.name, "1d"), bars, MINUTE_KEY)
+def merge_live_bars(ticks: DataFrame, warehouse: Warehouse) -> UpsertReport:
+    """Merge the ticks' daily bars into the daily table."""
+    bars = at_midnight(daily_bars_of_ticks(ticks))
+    return upsert_with_report(warehouse.bars(STOCKS.name, "1d"), bars, MINUTE_KEY)

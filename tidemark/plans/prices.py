@@ -6,7 +6,7 @@ a failed symbol keeps the rows it had. Any number of runs is handled in one pass
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -14,10 +14,23 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import bucket_start, date_of, epoch_to_local, local_to_epoch
+from tidemark.functions.clock import (
+    bucket_start,
+    date_of,
+    epoch_to_local,
+    local_to_epoch,
+    midnight,
+    week_start,
+)
 from tidemark.functions.futures import ALIASES, resolve_alias
-from tidemark.functions.lookback import is_covered
-from tidemark.functions.resolutions import DAY, reachable_resolutions, resolution_minutes
+from tidemark.functions.lookback import date_range, is_covered
+from tidemark.functions.resolutions import (
+    DAY,
+    WEEK,
+    reachable_resolutions,
+    resolution_label,
+    resolution_minutes,
+)
 from tidemark.operators.bars import OHLCV, resample
 from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, resolved_symbol
 from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_symbols
@@ -26,6 +39,7 @@ from tidemark.operators.runs import (
     RunDates,
     bar_load_summary,
     claimed_slices,
+    require_runs,
     rows_in_slices,
     select_runs,
 )
@@ -33,7 +47,8 @@ from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, has_sessi
 from tidemark.plans.staged_files import judged_runs
 from tidemark.session import cached, in_parallel
 from tidemark.sinks.loading import reload_slices, store_report
-from tidemark.sinks.staging import StagingArea, manifest_entries
+from tidemark.sinks.staging import PRICE_RECORDS, StagingArea, manifest_entries
+from tidemark.sinks.table import Table
 from tidemark.sources.responses import PRICES, last_responses, of_feed, open_responses, response_bars
 from tidemark.sources.staged import STOCK, dated_entries, judge_entries, load_entries, staged_bars
 from tidemark.warehouse import Warehouse
@@ -69,7 +84,7 @@ def stage_price_runs(
     last, days = _last_prices(responses, run_dates, symbols)
     name = F.coalesce(resolve_alias("symbol", "run_date"), "symbol")
     listed = last.join(listings, "symbol", "left").withColumn("staged_symbol", name)
-    area = StagingArea.for_prices(warehouse, "prices")
+    area = StagingArea(warehouse, "prices", PRICE_RECORDS)
     _stage(listed, area, days, "1m", calendar)
     return area.read_manifest(days)
 
@@ -93,10 +108,7 @@ def update_prices(
     date. Symbols that failed, are not listed or name no contract are recorded in the manifest.
     Staged runs are kept for ``keep_days``.
     """
-    if market_type not in MARKETS:
-        raise ValueError(f"Unknown market type {market_type!r}; choose from {', '.join(MARKETS)}.")
-    market = MARKETS[market_type]
-    widths = reachable_resolutions(resolutions or market.resolutions, base_resolution)
+    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
     last, days = _last_prices(responses, run_dates, symbols)
     presumed = F.when(F.col("symbol").isin(*ALIASES), DERIVATIVE).otherwise(BASE_STOCK)
     wanted = (
@@ -104,8 +116,20 @@ def update_prices(
         .where(F.coalesce("market_type", presumed) == market_type)
         .withColumn("staged_symbol", resolved_symbol())
     )
-    run = _PriceRun(warehouse, market, days, base_resolution.lower(), widths)
-    return run.stage_and_load(wanted, calendar, keep_days)
+    return job.stage_and_load(wanted, days, calendar, keep_days)
+
+
+def reload_prices(
+    warehouse: Warehouse,
+    run_dates: RunDates = None,
+    *,
+    market_type: str = BASE_STOCK,
+    base_resolution: str = "1m",
+    resolutions: Sequence[str] | None = None,
+) -> DataFrame:
+    """Load runs that are still in the staging area again, say at a further resolution."""
+    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
+    return job.load_staged(require_runs(run_dates, job.area.run_dates()))
 
 
 def backfill_daily_prices(
@@ -121,11 +145,10 @@ def backfill_daily_prices(
 
     Daily bars need no sessions, so symbols need no listing. Intraday resolutions are skipped.
     """
-    widths = reachable_resolutions(resolutions, "1d")
+    job = _PriceJob(warehouse, BASE_STOCK, "1d", resolutions)
     last, days = _last_prices(responses, run_dates, symbols)
     as_written = {"staged_symbol": F.col("symbol"), "exchange": F.lit(None).cast("string")}
-    run = _PriceRun(warehouse, STOCKS, days, "1d", widths)
-    return run.stage_and_load(last.withColumns(as_written), SESSIONS, keep_days)
+    return job.stage_and_load(last.withColumns(as_written), days, SESSIONS, keep_days)
 
 
 def load_staged_prices(
@@ -139,10 +162,9 @@ def load_staged_prices(
 
     Files are validated first, so a rejected file never costs stored rows.
     """
-    widths = reachable_resolutions(resolutions, "1m")
+    job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     with judged_runs(entries, STOCK, warehouse, run_dates) as (judged, days):
-        run = _PriceRun(warehouse, STOCKS, days, "1m", widths)
-        return run.load(load_entries(judged), _last_per_time(staged_bars(judged, RUN_SYMBOL)))
+        return job.load(load_entries(judged), _last_per_time(staged_bars(judged, RUN_SYMBOL)), days)
 
 
 def preview_staged_prices(
@@ -184,7 +206,7 @@ def _stage(
     Those of the resolution ``filled`` are put on the session grid, if it is an intraday one.
     """
     step = resolution_minutes(filled)
-    on_grid = (F.lower("resolution") == filled) & (F.col("record_count") > 0) & F.lit(step < DAY)
+    on_grid = (F.col("resolution") == filled) & (F.col("record_count") > 0) & F.lit(step < DAY)
     error = F.coalesce(
         F.when(F.isnull("staged_symbol"), "the symbol is not listed or names no contract"),
         "problem",
@@ -217,50 +239,67 @@ def _stage(
         area.stage(days, judged, records.withColumn("position", F.coalesce("position", "timestamp")))
 
 
-@dataclass(frozen=True)
-class _PriceRun:
-    """The runs of one market and base resolution, on their way into the tables of ``widths``."""
-
-    warehouse: Warehouse
-    market: Market
-    days: Sequence[date]
-    base: str
-    widths: Mapping[str, int]
+class _PriceJob:
+    """The way from one market's bars of a base resolution into its tables."""
 
-    def __post_init__(self) -> None:
+    def __init__(
+        self, warehouse: Warehouse, market_type: str, base: str, resolutions: Sequence[str] | None
+    ):
+        if market_type not in MARKETS:
+            known = ", ".join(MARKETS)
+            raise ValueError(f"Unknown market type {market_type!r}; choose from {known}.")
+        self.warehouse, self.market, self.base = warehouse, MARKETS[market_type], base.lower()
+        self.widths = reachable_resolutions(resolutions or self.market.resolutions, base)
+        if resolution_minutes(base) > DAY:
+            raise ValueError("Runs replace whole dates, so fetch daily bars or finer ones.")
         if not self.widths:
-            raise ValueError(f"None of the target resolutions is a multiple of {self.base}.")
-
-    @property
-    def name(self) -> str:
-        return f"{self.market.name}_{self.base}"
-
-    def stage_and_load(self, last: DataFrame, calendar: Calendar, keep_days: int) -> DataFrame:
-        area = StagingArea.for_prices(self.warehouse, self.name)
-        _stage(last.where(F.lower("resolution") == self.base), area, self.days, self.base, calendar)
-
-        manifest = area.read_manifest(self.days)
-        bars = area.read_records(manifest).withColumnRenamed("datetime", "bar_time")
-        if resolution_minutes(self.base) >= DAY:
-            # These were staged as received, where a date may repeat at any time of day.
-            bars = _last_per_time(bars.withColumn("bar_time", bucket_start("bar_time", DAY)))
-        report = self.load(manifest_entries(manifest), bars.select(*RUN_SYMBOL, "bar_time", *OHLCV))
-        if self.days:
-            area.retain(max(self.days), keep_days)
+            raise ValueError(f"None of the target resolutions is a multiple of {base}.")
+        name = f"{self.market.name}_{self.base}"
+        self.area = StagingArea(warehouse, name, PRICE_RECORDS)
+        self.reports = warehouse.per_run(f"reports/{name}")
+
+    def stage_and_load(
+        self, last: DataFrame, days: Sequence[date], calendar: Calendar, keep_days: int
+    ) -> DataFrame:
+        _stage(last.where(F.col("resolution") == self.base), self.area, days, self.base, calendar)
+        report = self.load_staged(days)
+        if days:
+            self.area.retain(max(days), keep_days)
         return report
 
-    def load(self, entries: DataFrame, bars: DataFrame) -> DataFrame:
+    def load_staged(self, days: Sequence[date]) -> DataFrame:
+        manifest = self.area.read_manifest(days)
+        bars = self.area.read_records(manifest).withColumnRenamed("datetime", "bar_time")
+        if (width := resolution_minutes(self.base)) >= DAY:
+            # These were staged as received, where a bar may repeat at any time of its period.
+            bars = _last_per_time(bars.withColumn("bar_time", bucket_start("bar_time", width)))
+        bars = bars.select(*RUN_SYMBOL, "bar_time", *OHLCV)
+        return self.load(manifest_entries(manifest), bars, days)
+
+    def load(self, entries: DataFrame, bars: DataFrame, days: Sequence[date]) -> DataFrame:
         with (
             cached(claimed_slices(entries.where("loadable"))) as slices,
             cached(rows_in_slices(bars, slices, "bar_time")) as covered,
         ):
-
-            def reload(resolution: str, minutes: int) -> None:
-                rows = resample(covered.where("is_owner"), minutes, RUN_SYMBOL)
-                table = self.warehouse.bars(self.market.name, resolution)
-                reload_slices(table, rows, slices.where("is_owner"), "bar_time")
-
-            reloads = [partial(reload, *width) for width in self.widths.items()]
+            rows, owned = covered.where("is_owner"), slices.where("is_owner")
+            up_to_daily = {min(width, DAY) for width in self.widths.values()}
+            reloads = [partial(self._reload, rows, owned, width) for width in up_to_daily]
             in_parallel(self.warehouse.spark, *reloads)
-            summary = bar_load_summary(entries, covered, self.widths)
-            return store_report(self.warehouse.per_run(f"reports/{self.name}"), summary, self.days)
+            if WEEK in self.widths.values():
+                self._rebuild_weeks(owned)
+            return store_report(self.reports, bar_load_summary(entries, covered, self.widths), days)
+
+    def _table(self, width: int) -> Table:
+        return self.warehouse.bars(self.market.name, resolution_label(width))
+
+    def _reload(self, bars: DataFrame, slices: DataFrame, width: int) -> None:
+        reload_slices(self._table(width), resample(bars, width, RUN_SYMBOL), slices, "bar_time")
+
+    def _rebuild_weeks(self, slices: DataFrame) -> None:
+        """A run covers only part of a week, so the weeks it touches come from the daily table."""
+        mondays = slices.select("symbol", week_start("day").alias("day")).distinct()
+        week = F.explode(date_range(F.col("day"), F.date_add("day", 6)))
+        dates = mondays.withColumn("day", week).select("symbol", midnight("day").alias("bar_time"))
+        daily = self._table(DAY)
+        bars = daily.read(daily.parts_of(dates)).join(dates, dates.columns, "left_semi")
+        reload_slices(self._table(WEEK), resample(bars, WEEK), mondays, "bar_time")

@@ -18,7 +18,7 @@ def merge_daily_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The daily table after merging in the live feed's bars, with what happened to each row."""
     warehouse = Warehouse.scratch(spark)
     import_daily_bars(read_table(spark, folder, "daily_bars"), warehouse)
-    merged = live_bars.merge_live_bars(read_table(spark, folder, "live_ticks"), warehouse)
+    merged = live_bars.merge_live_bars(read_table(spark, folder, "live_ticks"), warehouse).rows
     return merged.select("symbol", date_of("bar_time").alias("bar_date"), *OHLCV, "action")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tidemark.session import cached
-from tidemark.sinks.layout import MULTILINE_CSV, Spread
+from tidemark.sinks.layout import CSV, Spread
 from tidemark.sinks.table import Table
 
 
@@ -15,7 +15,7 @@ def export_csv(rows: DataFrame, path: str) -> Table:
     An export without rows is refused, so that an outage of the feed cannot blank the last good one.
     The table returned reads the files back, and its ``folders()`` says where they are.
     """
-    export = Table(rows.sparkSession, path, file_format=MULTILINE_CSV, spread=Spread.AS_IS)
+    export = Table(rows.sparkSession, path, file_format=CSV, spread=Spread.AS_IS)
     with cached(rows):
         if rows.isEmpty():
             raise ValueError(f"There are no rows to export to {path}.")

@@ -41,14 +41,14 @@ _CSV_WRITING = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    # Fields may hold line breaks, so a file cannot be split between tasks and must stay small.
+    "maxRecordsPerFile": "1000000",
 }
 
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"})
-CSV = FileFormat("csv", _CSV_WRITING, _CSV_DIALECT)
-# For free text, which may hold line breaks. Spark cannot split such a file between tasks.
-MULTILINE_CSV = FileFormat("csv", _CSV_WRITING, {**_CSV_DIALECT, "multiLine": "true"})
+CSV = FileFormat("csv", _CSV_WRITING, {**_CSV_DIALECT, "multiLine": "true"})
 
 
 class Spread(Enum):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from dataclasses import dataclass, field
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_literal
 from tidemark.operators import keyed
-from tidemark.session import cached
+from tidemark.session import cached, checkpointed
 from tidemark.sinks.table import Part, State, Table
 
 WRITE_MODES = ("insert", "upsert", "merge")
@@ -18,6 +19,14 @@ WRITE_MODES = ("insert", "upsert", "merge")
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+@dataclass(frozen=True)
+class UpsertReport:
+    """How many records an upsert exported, and the table's ``rows`` with each one's ``action``."""
+
+    exported_records: int
+    rows: DataFrame = field(repr=False)
+
+
 def write_operation(mode: str, keys: Sequence[str], rows: DataFrame) -> str:
     """The operation that ``mode`` comes down to for these keys and rows.
 
@@ -54,12 +63,14 @@ def upsert_into(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
     combine_into(table, rows, keys, lambda stored, new: keyed.upsert(stored, new, keys))
 
 
-def upsert_with_actions(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Upsert, and return the table with an ``action``: 'updated', 'inserted' or 'kept'."""
-    before = table.read() if table.exists() else rows.where(F.lit(False))
+def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> UpsertReport:
+    """Like :func:`upsert_into`, but tell what was done."""
+    keyed.check_keys(keys, rows)
+    rows = checkpointed(rows)
+    before = table.read() if table.exists() else rows.limit(0)
     upsert_into(table, rows, keys)
     actions = keyed.upsert(before.select(*keys), rows.select(*keys), keys, "action")
-    return table.read().join(actions, list(keys), "left")
+    return UpsertReport(rows.count(), table.read().join(actions, list(keys), "left"))
 
 
 def upsert_newer_into(

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_literal
-from tidemark.sinks.layout import CSV, JSON_LINES, MULTILINE_CSV, FileFormat, Spread
+from tidemark.sinks.layout import CSV, JSON_LINES, Spread
 from tidemark.sinks.loading import day_parts, replace_days, retain_days
 from tidemark.warehouse import Warehouse
 
@@ -31,32 +31,16 @@ MANIFEST = """
 
 
 class StagingArea:
-    """The staged runs of one job."""
+    """The staged runs of one job, whose records have the given ``schema``."""
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str, file_format: FileFormat):
+    def __init__(self, warehouse: Warehouse, name: str, schema: str):
         self._schema = schema
-        self._format = file_format
-        self.records = warehouse.per_run(
-            f"staging/{name}/records",
-            schema,
-            order=["symbol", "position"],
-            file_format=file_format,
-            spread=Spread.AS_IS,
-        )
+        layout = {"order": ["symbol", "position"], "file_format": CSV, "spread": Spread.AS_IS}
+        self.records = warehouse.per_run(f"staging/{name}/records", schema, **layout)
         self.manifest = warehouse.per_run(
             f"staging/{name}/manifest", MANIFEST, order=["symbol"], file_format=JSON_LINES
         )
 
-    @classmethod
-    def for_prices(cls, warehouse: Warehouse, name: str) -> StagingArea:
-        """An area for bars."""
-        return cls(warehouse, name, PRICE_RECORDS, CSV)
-
-    @classmethod
-    def for_events(cls, warehouse: Warehouse, name: str) -> StagingArea:
-        """An area for company events."""
-        return cls(warehouse, name, EVENT_RECORDS, MULTILINE_CSV)
-
     def stage(self, run_dates: Sequence[date], entries: DataFrame, records: DataFrame) -> None:
         """Write the runs, replacing earlier versions of them.
 
@@ -100,12 +84,12 @@ class StagingArea:
         """The records that ``manifest`` points to, with ``run_date`` and an orderable ``position``."""
         filled = manifest.where(F.col("record_count") > 0)
         folders = [row.file_path for row in filled.select("file_path").distinct().collect()]
-        records = self._format.read(manifest.sparkSession, self._schema, folders)
+        records = CSV.read(manifest.sparkSession, self._schema, folders)
         if not folders:
             return records.withColumns({"run_date": F.lit(None).cast("date"), "position": F.lit(0)})
         folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-        # A symbol's records lie in one file, which tasks read in blocks, each front to back.
-        position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        # One task wrote a symbol's records, to numbered files, and each is read front to back.
+        position = F.struct("_metadata.file_name", F.monotonically_increasing_id())
         return records.withColumns(
             {"run_date": F.substring_index(folder, "=", -1).cast("date"), "position": position}
         )

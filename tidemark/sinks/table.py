@@ -138,7 +138,7 @@ class Table:
             raise ValueError(f"{self.path} is split by {last.split}, not by {split}.")
         kept = [] if parts is None else [f for f in last.folders if _part_of(f) not in parts]
         schema = self._schema or rows.schema
-        if kept:
+        if parts is not None and last.schema is not None:
             schema = _extended(StructType.fromJson(last.schema), schema)
         written, count = self._write(rows, schema)
         state = {**last.state, **(state or {})}
