@@ -81,7 +81,7 @@ def arrow_table(schema, rows):
 
 def frame(spark, schema, rows):
     """A DataFrame of ``rows``; ``schema`` is DDL or the name of a landed table."""
-    return spark.createDataFrame(arrow_table(schema, rows))
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
 
 
 def land(folder, name, rows):

@@ -37,12 +37,12 @@ def test_a_saved_rate_model_recovers_effects_and_copes_with_unseen_levels(spark,
     cells = [(*levels, round(100_000 * rate), 100_000) for levels, rate in rates.items()]
     schema = "shop STRING, zone STRING"
     training = frame(spark, f"{schema}, hits INT, tries INT", cells)
-    fit_rate_model(training, ["shop", "zone"], "hits", "tries", passes=5).save(warehouse.table("model"))
+    fit_rate_model(training, ["shop", "zone"], "hits", "tries", passes=10).save(warehouse.table("model"))
 
     asked = frame(spark, schema, [*rates, ("b", None), ("new", "new")])
     scored = RateModel.load(warehouse.table("model")).predict(asked, "rate")
     predicted = {(row.shop, row.zone): row.rate for row in scored.collect()}
-    assert predicted == pytest.approx({**rates, ("b", None): 0.5, ("new", "new"): 0.2}, abs=0.005)
+    assert predicted == pytest.approx({**rates, ("b", None): 0.5, ("new", "new"): 0.2}, abs=0.001)
 
 
 def test_conversion_rates_beat_both_baselines_on_later_days(spark, warehouse, sample):

@@ -36,17 +36,14 @@ def test_the_http_client_reads_an_address_filled_from_the_row(spark):
 
 
 def test_only_passing_failures_are_retried_and_none_stops_the_rest(spark):
-    script = {
-        "busy": [refusal(429), refusal(502), "at last"],
-        "gone": [refusal(404), "never asked"],
-        "down": [TimeoutError("token=made-up")] * 9,
-    }
+    script = {"busy": [429, 502, 200], "gone": [404, 200], "down": []}
 
     def transport(url, form, headers):
-        answer = script[form].pop(0)
-        if isinstance(answer, Exception):
-            raise answer
-        return answer
+        if not script[form]:
+            raise TimeoutError("token=made-up")
+        if (status := script[form].pop(0)) != 200:
+            raise refusal(status)
+        return "at last"
 
     service = Service("https://feed.invalid", "{name}", wait_seconds=0, transport=transport)
     assert rows_of(fetch(names(spark, *script), service), "name", "attempt", "body", "error") == [

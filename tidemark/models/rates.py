@@ -21,6 +21,7 @@ from tidemark.sinks.table import Table
 
 # Keeps a predicted rate strictly between 0 and 1.
 _MAX_LOG_ODDS = 20.0
+_MAX_STRETCH = 1.5
 
 
 @dataclass(frozen=True)
@@ -32,16 +33,18 @@ class RateModel:
 
     def predict(self, rows: DataFrame, column: str) -> DataFrame:
         """Add the chance of success as ``column``. Null is a level like any other."""
-        scored = rows.withColumn("_log_odds", F.lit(self.intercept))
+        return self.explain(rows).select(*rows.columns, F.col("rate").alias(column))
+
+    def explain(self, rows: DataFrame) -> DataFrame:
+        """Add each ``<factor>_effect`` and the ``rate`` that they lead to."""
+        log_odds = F.lit(self.intercept)
         for factor, effects in self.effects.items():
-            levels = effects.select(F.col("level").alias("_level"), F.col("effect").alias("_effect"))
-            scored = (
-                scored.join(levels, F.col(factor).cast("string").eqNullSafe(F.col("_level")), "left")
-                .withColumn("_log_odds", F.col("_log_odds") + F.coalesce("_effect", F.lit(0.0)))
-                .drop("_level", "_effect")
-            )
-        bounded = F.least(F.greatest("_log_odds", F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
-        return scored.withColumn(column, 1 / (1 + F.exp(-bounded))).drop("_log_odds")
+            name = f"{factor}_effect"
+            levels = effects.select(F.col("level").alias("_level"), F.col("effect").alias(name))
+            same_level = F.col(factor).cast("string").eqNullSafe(F.col("_level"))
+            rows = rows.join(levels, same_level, "left").drop("_level").fillna({name: 0.0})
+            log_odds += F.col(name)
+        return rows.withColumn("rate", _chance(log_odds))
 
     def save(self, table: Table) -> None:
         """Make this model the content of ``table``."""
@@ -66,31 +69,49 @@ def fit_rate_model(
     prior: float = 4.0,
     passes: int = 2,
 ) -> RateModel:
-    """Fit the factors in turn, each to what the others leave unexplained.
+    """Fit the factors in turn, each to what the model so far leaves unexplained.
 
-    A level's effect is the log of its observed odds over those that the other factors predict, with
-    ``prior`` successes and failures added to both. Put factors with few levels first.
+    Every level has ``prior`` imagined successes and as many failures, which speak for no effect.
+    Put factors with few levels first. Factors that are correlated need more ``passes`` to settle.
     """
-    hits, tries = F.col("_hits"), F.col("_tries")
     cells = rows.groupBy(*factors).agg(
         F.sum(as_column(successes).cast("double")).alias("_hits"),
         F.sum(as_column(trials).cast("double")).alias("_tries"),
     )
-
-    def log_odds(succeeded: Column) -> Column:
-        return F.log((F.sum(succeeded) + prior) / (F.sum(tries - succeeded) + prior))
-
-    effect = (log_odds(hits) - log_odds(tries * F.col("_rate"))).alias("effect")
     with cached(cells):
-        succeeded, tried = cells.agg(total(hits), total(tries)).first()
-        intercept = math.log((succeeded + 1) / (tried - succeeded + 1))
-        effects: dict[str, DataFrame] = {}
+        hits, tries = cells.agg(total("_hits"), total("_tries")).first()
+        model = RateModel(math.log((hits + 1) / (tries - hits + 1)), {})
         for factor in [*factors] * passes:
-            others = {name: table for name, table in effects.items() if name != factor}
-            expected = RateModel(intercept, others).predict(cells, "_rate")
-            levels = expected.groupBy(F.col(factor).cast("string").alias("level"))
-            effects[factor] = checkpointed(levels.agg(effect))
-    return RateModel(intercept, effects)
+            effects = checkpointed(_improved_effects(model, cells, factor, prior))
+            model = RateModel(model.intercept, {**model.effects, factor: effects})
+    return model
+
+
+def _improved_effects(model: RateModel, cells: DataFrame, factor: str, prior: float) -> DataFrame:
+    """Move each level's effect by the gap between its observed and its predicted log-odds.
+
+    Unlike a Newton step, this cannot overshoot wildly from a poor start. It falls short where a
+    level's cells differ in rate, so it is stretched by as much as they differ, within a limit.
+    """
+    rate, tries = F.col("rate"), F.col("_tries")
+    effect = F.max(f"{factor}_effect") if factor in model.effects else F.lit(0.0)
+
+    def mean(real: Column, imagined: Column | float) -> Column:
+        return (F.sum(real) + 2 * prior * imagined) / (F.sum(tries) + 2 * prior)
+
+    def variance(chance: Column) -> Column:
+        return chance * (1 - chance)
+
+    observed, predicted = mean(F.col("_hits"), 0.5), mean(tries * rate, _chance(effect))
+    gap = F.log(observed / (1 - observed)) - F.log(predicted / (1 - predicted))
+    stretch = variance(predicted) / mean(tries * variance(rate), variance(_chance(effect)))
+    levels = model.explain(cells).groupBy(F.col(factor).cast("string").alias("level"))
+    return levels.agg((effect + gap * F.least(stretch, F.lit(_MAX_STRETCH))).alias("effect"))
+
+
+def _chance(log_odds: Column) -> Column:
+    bounded = F.least(F.greatest(log_odds, F.lit(-_MAX_LOG_ODDS)), F.lit(_MAX_LOG_ODDS))
+    return 1 / (1 + F.exp(-bounded))
 
 
 def log_loss(rate: ColumnOrName, successes: ColumnOrName, trials: ColumnOrName) -> Column:

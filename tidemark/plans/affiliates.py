@@ -203,7 +203,7 @@ class _FeedRun:
             rejected = incomplete.select(*evidence).union(keyless.select(*evidence))
             in_parallel(
                 self.warehouse.spark,
-                partial(target.write, rows, self.days),
+                partial(target.write, rows.drop("_sent"), self.days),
                 partial(self._quarantine, "pages", bad_pages(self.pages)),
                 partial(self._quarantine, "records", rejected),
             )

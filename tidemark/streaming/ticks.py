@@ -126,7 +126,8 @@ def stream_provisional_bars(
     table = warehouse.bars("provisional", resolution)
 
     def handle(batch: Batch) -> None:
-        upsert_into(table, batch.rows, MINUTE_KEY)
+        # Spark 4.1 cannot cache a batch that still carries the sort order of its aggregation.
+        upsert_into(table, batch.rows.repartition(*MINUTE_KEY), MINUTE_KEY)
 
     name = f"provisional_bars_{resolution.lower()}"
     return start_stream(name, changed, warehouse, handle, interval, "update")
