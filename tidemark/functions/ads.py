@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
+from datetime import date
 from fractions import Fraction
+from itertools import product
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +32,15 @@ def report_date(day: ColumnOrName) -> Column:
     return F.when(day.rlike(_DAY_MONTH_YEAR), iso.try_cast("date"))
 
 
+def spells_one_of(day: ColumnOrName, dates: Iterable[date]) -> Column:
+    """Whether the :func:`report_date` is among ``dates``, as a filter that reaches the file scan."""
+    spellings = {
+        f"{at.day:0{day_width}d}/{at.month:0{month_width}d}/{at.year:04d}"
+        for at, day_width, month_width in product(dates, (1, 2), (1, 2))
+    }
+    return as_column(day).isin(*sorted(spellings))
+
+
 def has_keyword(campaign: ColumnOrName, keyword: str) -> Column:
     """Whether a campaign name contains ``keyword`` in any case, even inside a word."""
     return as_column(campaign).rlike(f"(?iu){re.escape(keyword)}")

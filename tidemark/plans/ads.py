@@ -8,7 +8,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DateLike, as_date, date_literal
+from tidemark.functions.ads import spells_one_of
+from tidemark.functions.clock import DateLike, as_date
 from tidemark.operators.ad_pages import covering_pages, report_rows
 from tidemark.operators.ads import PLACEMENT, dated_ad_rows, spend_report
 from tidemark.operators.paging import request_outcomes
@@ -52,8 +53,8 @@ def sync_ad_spend(
     table, run_date = ad_spend_table(warehouse), as_date(run_date)
     is_first = with_history and "last_run_date" not in table.state()
     days = [run_date - timedelta(days=back + 1) for back in range(history_days if is_first else 1)]
-    in_run = F.col("report_date").between(date_literal(min(days)), date_literal(max(days)))
-    rows = spend_report(dated_ad_rows(ad_rows).where(in_run), keyword, threshold, page_size)
+    dated = dated_ad_rows(ad_rows.where(spells_one_of("day", days)))
+    rows = spend_report(dated, keyword, threshold, page_size)
     return replace_days(table, rows, days, {"last_run_date": run_date.isoformat()})
 
 

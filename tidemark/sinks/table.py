@@ -34,6 +34,7 @@ Part = tuple[str, ...]
 State = Mapping[str, Any]
 
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
+_SHARDS_PER_PART = 8
 
 
 @dataclass(frozen=True)
@@ -168,7 +169,7 @@ class Table:
         order = [*levels, *self._order]
         rows = _conformed(rows, schema).select("*", *(level.value() for level in self.split))
         if self._spread is Spread.BALANCED:
-            rows = rows.hint("rebalance", *levels)
+            rows = self._balanced(rows, levels)
         elif self._spread is Spread.RANGED:
             rows = rows.repartitionByRange(*order)
         written = Observation()
@@ -183,6 +184,13 @@ class Table:
         count = written.get["rows"]
         return (self._folder.find(name + "/*=*" * len(levels)) if count else []), count
 
+    def _balanced(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        """Deal each part out in a few shards; Spark then joins small shards and splits large ones."""
+        if not levels or not self._order:
+            return rows.hint("rebalance", *levels)
+        shard = F.pmod(F.hash(self._order[0]), F.lit(_SHARDS_PER_PART))
+        return rows.withColumn("_shard", shard).hint("rebalance", *levels, "_shard")
+
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:
     """Stored columns keep their types, since older files stay in the table; new ones follow."""
