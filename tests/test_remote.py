@@ -1,11 +1,14 @@
 """Fetching and sending. Functions stand in for the remote side; all addresses and tokens are made up."""
 
 import json
+import subprocess
+import sys
 from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl, urlsplit
 
 import pytest
+from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from tests import builders as b
@@ -159,3 +162,9 @@ def test_a_batch_is_tried_five_times(spark, tmp_path, failures):
         with pytest.raises(PythonException, match="failed 5 times"):
             send()
     assert tally.read_text() == "x" * 5
+
+
+def test_what_tasks_carry_loads_where_the_library_is_not_installed(tmp_path):
+    carried = cloudpickle.dumps((FolderSender("/batches"), Service("data:,")))
+    load = "import pickle, sys; sys.modules['tidemark'] = None; pickle.load(sys.stdin.buffer)"
+    subprocess.run([sys.executable, "-c", load], input=carried, cwd=tmp_path, check=True)

@@ -9,7 +9,6 @@ from tidemark.functions.columns import ColumnOrName, as_column, choose
 
 # Rolling aliases: the front month, the month after it and the next two quarter ends.
 ALIASES = ("VN30F1M", "VN30F2M", "VN30F1Q", "VN30F2Q")
-FRONT_ALIAS = ALIASES[0]
 
 # A contract code is the prefix, a year letter, the month as one hex digit and the suffix.
 CODE_PREFIX = "41I1"
@@ -23,15 +22,17 @@ def contract_expiry(day: ColumnOrName) -> Column:
     return F.next_day(F.date_add(F.trunc(day, "month"), 13), "Thu")
 
 
+def front_month(day: ColumnOrName) -> Column:
+    """The first day of the next month to expire. It rolls on the day after an expiry, not on it."""
+    return F.add_months(F.trunc(day, "month"), (as_column(day) > contract_expiry(day)).cast("int"))
+
+
 def contract_month(alias: ColumnOrName, day: ColumnOrName) -> Column:
-    """The first day of the month that ``alias`` names on ``day``; null for any other symbol.
-
-    An alias rolls on the day after an expiry, not on it.
-    """
-    rolled = (as_column(day) > contract_expiry(day)).cast("int")
-    to_quarter_end = 4 - (F.month(day) + rolled + 1) % 3
-    ahead = choose(alias, dict(zip(ALIASES, (0, 1, to_quarter_end, to_quarter_end + 3))))
-    return F.add_months(F.trunc(day, "month"), rolled + ahead)
+    """The first day of the month that ``alias`` names on ``day``; null for any other symbol."""
+    front = front_month(day)
+    to_quarter_end = 4 - (F.month(front) + 1) % 3
+    months_ahead = dict(zip(ALIASES, (0, 1, to_quarter_end, to_quarter_end + 3)))
+    return F.add_months(front, choose(alias, months_ahead))
 
 
 def contract_code(month: ColumnOrName) -> Column:

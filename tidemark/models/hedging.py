@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.futures import FRONT_ALIAS, resolve_alias
+from tidemark.functions.futures import contract_code, front_month
 from tidemark.operators.futures import BASE_STOCK, contract_rows
 
 
@@ -33,9 +33,8 @@ def hedge_ratios(
     The market's return on a day is that of the contract which is the front month on that day, so a
     roll is never mistaken for a move. A stock needs ``min_days`` days with both returns.
     """
-    front = daily_returns(contract_rows(closes), days).where(
-        F.col("symbol") == resolve_alias(F.lit(FRONT_ALIAS), "bar_date")
-    )
+    is_front = F.col("symbol") == contract_code(front_month("bar_date"))
+    front = daily_returns(contract_rows(closes), days).where(is_front)
     market = front.select("bar_date", F.col("log_return").alias("_market"))
     fits = (
         daily_returns(closes, days)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import sys
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -20,10 +21,12 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_PERSISTING = threading.Lock()
+
 
 def build_session(
     app_name: str = "tidemark",
@@ -74,13 +77,28 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
     if rows.is_cached:
         yield rows
         return
-    rows.persist()
+    _persist_adaptively(rows)
     try:
         yield rows
     finally:
         rows.unpersist()
 
 
+def _persist_adaptively(rows: DataFrame) -> None:
+    """Persist in as many partitions as the data needs, not one per shuffle partition.
+
+    Spark reads the setting only at this moment, so the session is left as it was.
+    """
+    conf = rows.sparkSession.conf
+    with _PERSISTING:
+        before = conf.get(_ADAPTIVE_CACHE_SETTING)
+        conf.set(_ADAPTIVE_CACHE_SETTING, "true")
+        try:
+            rows.persist()
+        finally:
+            conf.set(_ADAPTIVE_CACHE_SETTING, before)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
@@ -89,5 +107,8 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's code along with its tasks, so executors need not have it installed."""
-    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+    """Send the code that tasks use from a module's package along with them.
+
+    Executors then need not have that package installed.
+    """
+    cloudpickle.register_pickle_by_value(sys.modules[module_name.partition(".")[0]])

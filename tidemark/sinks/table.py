@@ -186,10 +186,14 @@ class Table:
 
     def _balanced(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
         """Deal each part out in a few shards; Spark then joins small shards and splits large ones."""
-        if not levels or not self._order:
-            return rows.hint("rebalance", *levels)
-        shard = F.pmod(F.hash(self._order[0]), F.lit(_SHARDS_PER_PART))
-        return rows.withColumn("_shard", shard).hint("rebalance", *levels, "_shard")
+        keys = list(levels)
+        if levels and self._order:
+            rows = rows.withColumn("_shard", F.pmod(F.hash(self._order[0]), F.lit(_SHARDS_PER_PART)))
+            keys.append("_shard")
+        # Stateful streams turn adaptive execution off, and the hint with it.
+        if keys and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
+            return rows.repartition(*keys)
+        return rows.hint("rebalance", *keys)
 
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:
