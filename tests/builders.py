@@ -22,7 +22,7 @@ def _json(body):
 
 
 def price_lists(*bars):
-    """A body of parallel lists from ``(time, price)`` or ``(time, open, high, low, close, volume)``."""
+    """Parallel lists from ``(time, price)`` or ``(time, open, high, low, close, volume)``."""
     full = [(epoch(time), *(rest * 4 + [1] if len(rest) == 1 else rest)) for time, *rest in bars]
     return dict(zip("tohlcv", map(list, zip(*full))))
 
@@ -107,7 +107,15 @@ def stored_event(symbol, time, text, **changes):
 
 def ad_line(campaign, money, day="22/06/2026", **changes):
     figures = {"impressions": 100, "clicks": 10, "conversions": 1, "money": money}
-    return {"id": "1", "day": day, "campaign": campaign, "zone": "z", "geo": "VN", **figures, **changes}
+    return {
+        "id": "1",
+        "day": day,
+        "campaign": campaign,
+        "zone": "z",
+        "geo": "VN",
+        **figures,
+        **changes,
+    }
 
 
 def page(feed, body, page_no=1, account_id=1, run_date="2026-06-23", **changes):

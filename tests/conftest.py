@@ -6,7 +6,7 @@ import pytest
 
 from tests.support import start_session
 from tidemark import Warehouse
-from tidemark.sinks.files import Folder
+from tidemark.files import Folder
 
 
 @pytest.fixture(scope="session")

@@ -26,7 +26,9 @@ _AT = b.epoch(f"{_D} 09:20:00")
 
 def _listings():
     stocks = [(symbol, "hose_stock", "base_stock") for symbol in ("AAA", "A,\"B\n", " PAD ")]
-    futures = [(symbol, "hnx_derivative", "derivative") for symbol in ("VN30F1M", "VN30F2M", "VN30F9M")]
+    futures = [
+        (symbol, "hnx_derivative", "derivative") for symbol in ("VN30F1M", "VN30F2M", "VN30F9M")
+    ]
     return [
         *stocks,
         *futures,
@@ -58,7 +60,9 @@ def _market_responses():
         {**_ONE_BAR, "t": [float(_AT)], "o": [True], "h": [{"a": 1}], "l": ["12f"], "c": [NAN]},
         [{"timestamp": None, "t": str(_AT), "o": 1, "close": "2.5", "symbol": "ZZZ"}],
     ]
-    events = b.news(*((f"{_D} 10:00:{second:02d}", text) for second, text in enumerate(AWKWARD_TEXTS)))
+    events = b.news(
+        *((f"{_D} 10:00:{second:02d}", text) for second, text in enumerate(AWKWARD_TEXTS))
+    )
     edges = b.news(("2026-06-21 23:59:59", "eve"), (f"{_D} 00:00:00", "a"), (f"{_D} 00:00:00", "b"))
     busy = b.price_lists(
         (f"{_D} 14:45:00", 13),
@@ -106,11 +110,15 @@ def _staged_files():
     return [
         b.staged_entry("AAA", [b.stock_line(time, 9)]),
         b.staged_entry("AAA", good),
-        b.staged_entry("UPC", [b.stock_line(time, "NaN", "n/a"), b.stock_line("2026-06-12 09:15:00", 1)]),
+        b.staged_entry(
+            "UPC", [b.stock_line(time, "NaN", "n/a"), b.stock_line("2026-06-12 09:15:00", 1)]
+        ),
         b.staged_entry("UPC", [b.stock_line("2026-06-16 09:15:00", 3)], "2026-06-16", back_days=2),
         b.staged_entry("CRLF", [], content=f"{b.STOCK_HEADER}\r\n{b.stock_line(time, 1)}\r\n"),
         b.staged_entry("NOEND", [], content=f"{b.STOCK_HEADER}\n{b.stock_line(time, 1)}"),
-        b.staged_entry("BADTIME", [*good, b.stock_line("2026-06-31 09:15:00", 1), b.stock_line(time[:10], 1)]),
+        b.staged_entry(
+            "BADTIME", [*good, b.stock_line("2026-06-31 09:15:00", 1), b.stock_line(time[:10], 1)]
+        ),
         b.staged_entry("SPACE", [*good, " "]),
         b.staged_entry("EMPTY", ["", ""]),
         b.staged_entry("BLANK", [], content=""),
@@ -121,10 +129,15 @@ def _staged_files():
         b.staged_entry("FAILED", good, status="failed"),
         b.staged_entry(None, good),
         b.staged_entry(None, good),
-        *(b.staged_entry("AAA", good, name) for name in ("2026-06-12", "2026-6-1", "20260601", "", "a/b %}ệ")),
+        *(
+            b.staged_entry("AAA", good, name)
+            for name in ("2026-06-12", "2026-6-1", "20260601", "", "a/b %}ệ")
+        ),
         b.staged_entry("AAA", good, dataset="other"),
         b.staged_entry("AAA", texts, dataset="stock_event"),
-        b.staged_entry("UPC", [f"X,0,{time}, plain \\ text ", f"X,0,{time[:-1]}1"], dataset="stock_event"),
+        b.staged_entry(
+            "UPC", [f"X,0,{time}, plain \\ text ", f"X,0,{time[:-1]}1"], dataset="stock_event"
+        ),
     ]
 
 
@@ -160,7 +173,10 @@ def _daily_bars():
         b.daily_bar("AAA", _E, 13.0),
         b.daily_bar("UPC", "2026-06-15", None, volume=None),
         b.daily_bar("UPC", _E, -1.0),
-        *(b.daily_bar("41I1G6000", day, 1500.0) for day in ("2026-06-17", "2026-06-18", "2026-06-19")),
+        *(
+            b.daily_bar("41I1G6000", day, 1500.0)
+            for day in ("2026-06-17", "2026-06-18", "2026-06-19")
+        ),
         b.daily_bar("41I1G7000", "2026-06-17", 1510.0),
         b.daily_bar("41I1G7000", "2026-06-18", 0.0),
         b.daily_bar("41I1G7000", "2026-06-19", 1520.0),
@@ -233,14 +249,26 @@ def _report_pages():
         {"conversion_id": number, "converted_at": time, "offer": text}
         for number, text in enumerate(AWKWARD_TEXTS)
     ]
-    junk = [5, None, {}, {"conversion_id": "7.5", "converted_at": _D, "sale_amount": [1], "payout": "2"}]
+    junk = [
+        5,
+        None,
+        {},
+        {"conversion_id": "7.5", "converted_at": _D, "sale_amount": [1], "payout": "2"},
+    ]
     order = {"orderId": 1, "orderDate": _E, "orderAmount": 5, "orderStatus": "Done"}
-    payout = {"adv_order_id": " 001 ", "order_time": time, "sale_amount": -0.4, "payout_expect": "2.5"}
+    payout = {
+        "adv_order_id": " 001 ",
+        "order_time": time,
+        "sale_amount": -0.4,
+        "payout_expect": "2.5",
+    }
     return [
         b.conversions_page(texts, 2),
         b.conversions_page(junk, 3, page_no=2),
         b.conversions_page(None, page_no=4),
-        b.conversions_page([{"conversion_id": 1, "status": "OLD"}], account_id=2, run_date="2026-06-21"),
+        b.conversions_page(
+            [{"conversion_id": 1, "status": "OLD"}], account_id=2, run_date="2026-06-21"
+        ),
         b.conversions_page([{"conversion_id": 2}, texts[1]], account_id=2),
         b.conversions_page([], account_id=3, run_date="2026-06-21"),
         b.conversions_page([{"conversion_id": 9}], account_id=3, page_no=0),
@@ -248,16 +276,25 @@ def _report_pages():
         b.page("conversions", {"status": "error"}, account_id=4),
         b.page("conversions", {"status": "success", "data": "none"}, account_id=5),
         b.orders_page([order, {**order, "currency": None, "settledAmount": 0}], "3"),
-        b.orders_page([{**order, "orderId": None, "settledAmount": "x", "couponCode": "C"}], 3, page_no=2),
-        b.orders_page([{**order, "orderId": n, "orderDate": f"2026-03-2{n}"} for n in (4, 5)], account_id=2),
-        b.payouts_page([payout, {**payout, "adv_order_id": 77, "sale_amount": 1234.5}], {"skip": 0, "total": 3}),
+        b.orders_page(
+            [{**order, "orderId": None, "settledAmount": "x", "couponCode": "C"}], 3, page_no=2
+        ),
+        b.orders_page(
+            [{**order, "orderId": n, "orderDate": f"2026-03-2{n}"} for n in (4, 5)], account_id=2
+        ),
+        b.payouts_page(
+            [payout, {**payout, "adv_order_id": 77, "sale_amount": 1234.5}], {"skip": 0, "total": 3}
+        ),
         b.payouts_page([{**payout, "sale_amount": None}], {"limit": "2", "total": "9"}, page_no=2),
         b.payouts_page([{**payout, "order_time": f"{_E} 00:00:00"}], "none", account_id=2),
         b.payouts_page({"a": 1}, account_id=3),
         b.ad_page([60, 30], 100),
         b.ad_page([9.5, 0.3], page_no=2),
         b.ad_page([0.2, 0], page_no=3),
-        *(b.ad_page(amounts, page_no=n, account_id=2) for n, amounts in enumerate(([5, 0], [None, 1], [1, 1]), 1)),
+        *(
+            b.ad_page(amounts, page_no=n, account_id=2)
+            for n, amounts in enumerate(([5, 0], [None, 1], [1, 1]), 1)
+        ),
         b.ad_page([5, 1], 0, account_id=3),
         b.ad_page([1, 1], account_id=3, page_no=3),
         b.ad_page([1, 1], 9, account_id=4, page_no=2),
@@ -277,7 +314,14 @@ def _payout_records():
         b.payout_record(" 01", "2026-06-02 10:00:00", status="pending ", sale_amount=NAN),
         *(b.payout_record(text) for text in ids),
         b.payout_record("2", status="rejected"),
-        b.payout_record("2", status="approved", sub1="7", order_time=f"{_D} 23:59:59", payout_pending=NAN, payout_approved=2.5),
+        b.payout_record(
+            "2",
+            status="approved",
+            sub1="7",
+            order_time=f"{_D} 23:59:59",
+            payout_pending=NAN,
+            payout_approved=2.5,
+        ),
         b.payout_record("2", "2026-01-01 00:00:00", advertiser=None, order_time=None),
         b.payout_record("3", "2026-05-01 00:00:00", sale_amount=-0.0, payout_pending=0.0),
         b.payout_record("4", "2026-05-20 10:00:00", status=None, sale_amount=1235.5),

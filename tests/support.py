@@ -74,7 +74,9 @@ def _typed(value, kind):
 def arrow_table(schema, rows):
     """Tuples or dicts as an Arrow table; dates and times may be text, and dicts may omit fields."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    named = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
+    named = [
+        row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows
+    ]
     typed = [{f.name: _typed(row.get(f.name), f.type) for f in schema} for row in named]
     return pa.Table.from_pylist(typed, schema)
 

@@ -76,7 +76,9 @@ def test_a_refreshed_table_equals_one_built_anew(spark, daily, actions, warehous
 
 def test_exponential_averages_follow_the_recursion_through_decades(spark):
     chance = random.Random(11)
-    closes = list(accumulate(range(9_000), lambda close, _: close * chance.uniform(0.9, 1.1), initial=50.0))
+    closes = list(
+        accumulate(range(9_000), lambda close, _: close * chance.uniform(0.9, 1.1), initial=50.0)
+    )
     rows = [("AAA", date(1990, 1, 1) + timedelta(days=n), close) for n, close in enumerate(closes)]
     history = frame(spark, "symbol STRING, bar_date DATE, adjusted_close DOUBLE", rows)
 

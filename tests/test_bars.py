@@ -25,7 +25,9 @@ DAY = [
 
 @pytest.fixture
 def traded(spark):
-    rows = [("AAA", "hose_stock", n, f"2024-10-01 {time}", *bar) for n, (time, *bar) in enumerate(DAY)]
+    rows = [
+        ("AAA", "hose_stock", n, f"2024-10-01 {time}", *bar) for n, (time, *bar) in enumerate(DAY)
+    ]
     return frame(spark, TRADED, rows)
 
 
@@ -58,7 +60,9 @@ def test_a_custom_calendar_is_stepped_from_each_session_start(traded):
 def test_symbols_without_sessions_are_reported(spark, warehouse):
     stored = [b.minute_bar(symbol, "2026-06-15 09:30:00", 1.0) for symbol in ("HNX", "OTC", "NEW")]
     listed = [("HNX", "hnx_stock", "base_stock"), ("OTC", "otc_board", "base_stock")]
-    filled = extract_session_bars(frame(spark, "minute_bars", stored), frame(spark, "listings", listed), warehouse)
+    filled = extract_session_bars(
+        frame(spark, "minute_bars", stored), frame(spark, "listings", listed), warehouse
+    )
     assert filled.count() == 243
     report = warehouse.table("reports/symbols_without_sessions").read()
     assert rows_of(report, "symbol", "reason") == [("NEW", "unlisted"), ("OTC", "unknown exchange")]
@@ -102,4 +106,6 @@ def test_merging_the_states_of_any_split_gives_the_same_bar(spark):
     rows = frame(spark, "live_ticks", trades)
     whole = ticks.bar_states(rows, ["symbol"])
     pieces = ticks.bar_states(rows, ["symbol", F.pmod(F.hash("tick_id"), F.lit(50)).alias("piece")])
-    assert_same_rows(ticks.merge_states(pieces, ["symbol"]).drop("states").collect(), whole.collect())
+    assert_same_rows(
+        ticks.merge_states(pieces, ["symbol"]).drop("states").collect(), whole.collect()
+    )

@@ -32,9 +32,28 @@ def test_fetched_events_are_loaded_by_the_next_job(landing, warehouse, tmp_path)
     config = tmp_path / "fetch.json"
     service = {"url": 'data:,[{{"time":{to_epoch},"text":"{symbol}"}}]', "connections": 1}
     config.write_text(json.dumps({"service": service, "feed": "events", "run_date": "2020-01-01"}))
-    run("fetch_market_feed", landing, warehouse, "--config", str(config), "--set", "run_date=2026-06-22")
+    run(
+        "fetch_market_feed",
+        landing,
+        warehouse,
+        "--config",
+        str(config),
+        "--set",
+        "run_date=2026-06-22",
+    )
     run("update_events", landing, warehouse, "--set", 'symbols=["BBB"]', "--set", "mode=backfill")
-    assert rows_of(warehouse.events().read(), "event_time", "event_text") == [("2026-06-22 23:59:59", "BBB")]
+    assert rows_of(warehouse.events().read(), "event_time", "event_text") == [
+        ("2026-06-22 23:59:59", "BBB")
+    ]
+
+
+def test_fetched_pages_are_loaded_by_the_next_job(landing, warehouse):
+    body = '{{"status":"success","data":{{"data":[{{"conversion_id":{account_id}{page_no}}}]}}}}'
+    service = json.dumps({"url": f"data:,{body}", "connections": 1})
+    options = (f"service={service}", "run_date=2026-06-23", "feed=conversions", "accounts=[7, 8]")
+    run("fetch_report_pages", landing, warehouse, *(f"--set={option}" for option in options))
+    run("extract_page_records", landing, warehouse)
+    assert rows_of(warehouse.table("conversions_records").read(), "conversion_id") == [(71,), (81,)]
 
 
 def test_a_streaming_job_works_off_what_has_landed(landing, warehouse):
@@ -45,11 +64,24 @@ def test_a_streaming_job_works_off_what_has_landed(landing, warehouse):
 
 def test_a_query_writes_its_result(spark, tmp_path):
     output = str(tmp_path / "page")
-    cli.main(["query", "top_spend_page", "--landing", sample_folder("sf0.001"), "--set", "limit=1", "--output", output])
+    cli.main(
+        [
+            "query",
+            "top_spend_page",
+            "--landing",
+            sample_folder("sf0.001"),
+            "--set",
+            "limit=1",
+            "--output",
+            output,
+        ]
+    )
     assert rows_of(spark.read.parquet(output).select("spend_rank").distinct()) == [(1,)]
 
 
-@pytest.mark.parametrize("options", [[], ["--set", "run_date=2026-06-23", "--set", "keywrod=promo"]])
+@pytest.mark.parametrize(
+    "options", [[], ["--set", "run_date=2026-06-23", "--set", "keywrod=promo"]]
+)
 def test_missing_and_unknown_options_are_refused(landing, warehouse, options, capsys):
     with pytest.raises(SystemExit):
         run("sync_ad_spend", landing, warehouse, *options)

@@ -32,9 +32,14 @@ def table(database, stored):
 def test_repeated_inserts_and_upserts_double_nothing(spark, database, table, stored):
     changes = frame(spark, "shop STRING, id BIGINT, amount DOUBLE", [("b", 1, NAN), ("b", 2, 30.0)])
     for _ in range(2):
+        database.create_table(table, stored, KEYS)
         assert database.write(stored, table, "insert", KEYS) == ExportReport(table, "insert", 2)
         assert database.write(changes, table, "upsert", KEYS) == ExportReport(table, "upsert", 2)
-    assert rows_of(database.read(table, "id")) == [STORED[0], ("b", 1, None, "y"), ("b", 2, 30.0, None)]
+    assert rows_of(database.read(table, "id")) == [
+        STORED[0],
+        ("b", 1, None, "y"),
+        ("b", 2, 30.0, None),
+    ]
 
 
 def test_an_upsert_without_keys_is_reported_as_an_insert(database, table, stored):
@@ -46,13 +51,13 @@ def test_an_upsert_without_keys_is_reported_as_an_insert(database, table, stored
 def test_rows_that_a_repeated_task_wrote_twice_never_reach_the_table(
     database, table, stored, monkeypatch, doubled_attempts
 ):
-    insert, attempts = Database._insert, []
+    insert, attempts = Database._create_filled, []
 
     def insert_twice_at_first(self, rows, staging, keys):
         attempts.append(staging)
         insert(self, rows.union(rows) if len(attempts) <= doubled_attempts else rows, staging, keys)
 
-    monkeypatch.setattr(Database, "_insert", insert_twice_at_first)
+    monkeypatch.setattr(Database, "_create_filled", insert_twice_at_first)
     if doubled_attempts < database.attempts:
         database.write(stored, table)
         assert rows_of(database.read(table)) == STORED

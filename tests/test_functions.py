@@ -24,18 +24,37 @@ def check(spark, kind, function, expected):
 READER_CASES = [
     (
         typed.read_number,
-        {"1.5": 1.5, " -2e3 ": -2000.0, ".5": 0.5, "NaN": None, "12f": None, "0x1p3": None, "": None},
+        {
+            "1.5": 1.5,
+            " -2e3 ": -2000.0,
+            ".5": 0.5,
+            "NaN": None,
+            "12f": None,
+            "0x1p3": None,
+            "": None,
+        },
     ),
     (typed.read_whole, {"7": 7, "7.0": 7, "7e2": 700, "7.5": None, "9" * 19: None, "x": None}),
     (typed.read_money, {"0.056": Decimal("0.0560"), "1e20": None, "1e-999999999": None}),
-    (typed.read_date, {"2026-06-22": "2026-06-22", "2026-06-31": None, "2026-6-1": None, "2026": None}),
+    (
+        typed.read_date,
+        {"2026-06-22": "2026-06-22", "2026-06-31": None, "2026-6-1": None, "2026": None},
+    ),
     (
         typed.read_time,
         {"2026-03-08 02:30:00": "2026-03-08 02:30:00", "2026-06-22 24:00:00": None, "NaT": None},
     ),
     (
         typed.json_shape,
-        {" {}": "object", "[1]": "list", "5": "scalar", "{} x": None, "[1,": None, "": None, None: None},
+        {
+            " {}": "object",
+            "[1]": "list",
+            "5": "scalar",
+            "{} x": None,
+            "[1,": None,
+            "": None,
+            None: None,
+        },
     ),
     (
         ads.report_date,
@@ -60,22 +79,52 @@ def test_epochs_become_exchange_time(spark):
 
 @pytest.mark.parametrize("zone", [timedelta(hours=2), "Europe/Berlin"])
 def test_other_zones_convert_both_ways(spark, zone):
-    check(spark, "BIGINT", lambda at: clock.epoch_to_local(at, zone), {1727748960: "2024-10-01 04:16:00"})
-    check(spark, "TIMESTAMP_NTZ", lambda at: clock.local_to_epoch(at, zone), {"2024-10-01 04:16:00": 1727748960})
+    check(
+        spark,
+        "BIGINT",
+        lambda at: clock.epoch_to_local(at, zone),
+        {1727748960: "2024-10-01 04:16:00"},
+    )
+    check(
+        spark,
+        "TIMESTAMP_NTZ",
+        lambda at: clock.local_to_epoch(at, zone),
+        {"2024-10-01 04:16:00": 1727748960},
+    )
 
 
 def test_times_in_the_daylight_saving_gap_of_the_session_are_not_shifted(spark):
     in_gap = "2026-03-08 02:44:59"
     check(spark, "TIMESTAMP_NTZ", clock.clock_text, {in_gap: "02:44"})
-    check(spark, "TIMESTAMP_NTZ", lambda at: clock.bucket_start(at, 30), {in_gap: "2026-03-08 02:30:00"})
-    check(spark, "TIMESTAMP_NTZ", lambda at: clock.from_instant(clock.to_instant(at)), {in_gap: in_gap})
+    check(
+        spark,
+        "TIMESTAMP_NTZ",
+        lambda at: clock.bucket_start(at, 30),
+        {in_gap: "2026-03-08 02:30:00"},
+    )
+    check(
+        spark,
+        "TIMESTAMP_NTZ",
+        lambda at: clock.from_instant(clock.to_instant(at)),
+        {in_gap: in_gap},
+    )
 
 
 def test_weeks_start_on_monday_unless_given_an_origin(spark):
     sunday = "2026-06-21 23:59:59"
-    check(spark, "TIMESTAMP_NTZ", lambda at: clock.bucket_start(at, 10080), {sunday: "2026-06-15 00:00:00"})
+    check(
+        spark,
+        "TIMESTAMP_NTZ",
+        lambda at: clock.bucket_start(at, 10080),
+        {sunday: "2026-06-15 00:00:00"},
+    )
     origin = datetime(2030, 1, 6)
-    check(spark, "TIMESTAMP_NTZ", lambda at: clock.bucket_start(at, 10080, origin), {sunday: "2026-06-21 00:00:00"})
+    check(
+        spark,
+        "TIMESTAMP_NTZ",
+        lambda at: clock.bucket_start(at, 10080, origin),
+        {sunday: "2026-06-21 00:00:00"},
+    )
 
 
 def test_aliases_roll_on_the_day_after_an_expiry(spark):
@@ -93,7 +142,13 @@ def test_aliases_roll_on_the_day_after_an_expiry(spark):
 
 
 def test_money_is_shown_with_halves_going_to_even(spark):
-    expected = {1234.5: "1,234 VND", 1235.5: "1,236 VND", -20.0: "-20 VND", -0.4: "-0 VND", NAN: None}
+    expected = {
+        1234.5: "1,234 VND",
+        1235.5: "1,236 VND",
+        -20.0: "-20 VND",
+        -0.4: "-0 VND",
+        NAN: None,
+    }
     check(spark, "DOUBLE", payouts.format_money, expected)
 
 
@@ -105,7 +160,9 @@ def test_the_first_payout_that_is_neither_missing_nor_zero_counts(spark):
 
 def test_event_lines_are_shortened_before_they_are_escaped(spark):
     def line(text):
-        return messages.escape_html(messages.event_line(clock.time_literal("2024-10-01 09:16"), text))
+        return messages.escape_html(
+            messages.event_line(clock.time_literal("2024-10-01 09:16"), text)
+        )
 
     expected = {
         "📈" * 100: "09:16: " + "📈" * 100,
@@ -150,7 +207,13 @@ def test_covered_dates_end_at_the_run_date(spark):
 
 def test_resolution_labels():
     assert resolution_minutes("2H") == 120
-    assert [resolution_label(width) for width in (1, 90, 180, 2880, 10080)] == ["1m", "90m", "3h", "2d", "1w"]
+    assert [resolution_label(width) for width in (1, 90, 180, 2880, 10080)] == [
+        "1m",
+        "90m",
+        "3h",
+        "2d",
+        "1w",
+    ]
     assert reachable_resolutions(["1m", "3M", "15M", "1d"], "5m") == {"15m": 15, "1d": 1440}
     with pytest.raises(ValueError, match="Unknown resolution"):
         reachable_resolutions(["7m"], "1m")

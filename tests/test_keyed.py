@@ -55,7 +55,9 @@ def test_inserting_missing_keys_leaves_stored_rows_alone(spark, target):
 
 
 def test_incomplete_rows_are_set_aside_with_every_reason(spark):
-    complete, rejected = split_incomplete(frame(spark, "a INT, b INT", [(1, 2), (None, None)]), "ab")
+    complete, rejected = split_incomplete(
+        frame(spark, "a INT, b INT", [(1, 2), (None, None)]), "ab"
+    )
     assert rows_of(complete) == [(1, 2)]
     assert rows_of(rejected, "reason") == [("no usable a; no usable b",)]
 
@@ -79,7 +81,8 @@ def open_record(spark):
 
 
 def test_a_mapping_over_columns(spark):
-    assert rows_of(map_columns(frame(spark, "a INT, b INT, c INT", [(None, 0, 7)]), MAPPING)) == MAPPED
+    rows = frame(spark, "a INT, b INT, c INT", [(None, 0, 7)])
+    assert rows_of(map_columns(rows, MAPPING)) == MAPPED
 
 
 def test_a_mapping_over_open_records(open_record):

@@ -24,11 +24,18 @@ def order(number, amount):
 
 
 def payout(number, **changes):
-    return {"adv_order_id": number, "order_time": f"{MONDAY} 08:00:00", "sale_amount": 1500.0, **changes}
+    return {
+        "adv_order_id": number,
+        "order_time": f"{MONDAY} 08:00:00",
+        "sale_amount": 1500.0,
+        **changes,
+    }
 
 
 def detail_of(spark, amounts):
-    lines = [b.ad_line("7 promo", money, zone=f"{place:04d}") for place, money in enumerate(amounts)]
+    lines = [
+        b.ad_line("7 promo", money, zone=f"{place:04d}") for place, money in enumerate(amounts)
+    ]
     return ad_operators.daily_detail(ad_operators.dated_ad_rows(frame(spark, "ad_rows", lines)))
 
 
@@ -51,13 +58,19 @@ def test_a_page_of_the_report_may_lie_at_any_depth(spark, offset):
 def test_ad_history_is_loaded_until_a_first_run_has_committed(spark, warehouse, stopping_at):
     def sync(run_date, money):
         lines = [b.ad_line("7 Promo", money, f"{day}/6/2026") for day in (7, 8, 21, 22)]
-        return ads.sync_ad_spend(frame(spark, "ad_rows", lines), warehouse, run_date, keyword="PROMO")
+        return ads.sync_ad_spend(
+            frame(spark, "ad_rows", lines), warehouse, run_date, keyword="PROMO"
+        )
 
     with stopping_at("ad_spend"):
         sync(MONDAY, 1)
     assert [sync(MONDAY, 1), sync(TUESDAY, 2), sync(TUESDAY, 2)] == [4, 2, 2]
     totals = ads.ad_spend_table(warehouse).read().where("campaign = 'Total'")
-    assert rows_of(totals, "report_date", "money") == [("2026-06-08", 1), ("2026-06-21", 1), (MONDAY, 2)]
+    assert rows_of(totals, "report_date", "money") == [
+        ("2026-06-08", 1),
+        ("2026-06-21", 1),
+        (MONDAY, 2),
+    ]
 
 
 def test_ad_requests_that_were_cut_short_are_recorded(spark, warehouse):
@@ -90,7 +103,8 @@ def test_conversion_history_is_taken_once_per_account(spark, warehouse, stopping
     days = (MONDAY, TUESDAY, MONDAY)
     reports = [rows_of(affiliates.sync_conversions(pages, warehouse, day)) for day in days]
     assert reports == [[(MONDAY, 2)], [(TUESDAY, 3)], [(MONDAY, 2)]]
-    assert rows_of(warehouse.table("conversions").read(), "account_id", "conversion_id", "status") == [
+    stored = warehouse.table("conversions").read()
+    assert rows_of(stored, "account_id", "conversion_id", "status") == [
         (1, 1, "pending"),
         (1, 2, "approved"),
         (2, 1, "approved"),
@@ -103,14 +117,23 @@ def test_conversion_history_is_taken_once_per_account(spark, warehouse, stopping
 
 
 @pytest.mark.parametrize(
-    ("mode", "keys", "amounts"), [("merge", ["no"], [3]), ("insert", ["no"], [2, 3]), ("upsert", [], [1, 2, 3])]
+    ("mode", "keys", "amounts"), [
+        ("merge", ["no"], [3]),
+        ("insert", ["no"], [2, 3]),
+        ("upsert", [], [1, 2, 3]),
+    ]
 )
 def test_no_write_mode_doubles_the_rows_of_a_repeated_run(spark, warehouse, mode, keys, amounts):
-    rows = [b.orders_page([order(1, 1), order(1, 2)], run_date=MONDAY), b.orders_page([order(1, 3)])]
+    rows = [
+        b.orders_page([order(1, 1), order(1, 2)], run_date=MONDAY),
+        b.orders_page([order(1, 3)]),
+    ]
     options = {"mapping": {"no": "orderId", "amount": "orderAmount"}, "keys": keys, "mode": mode}
     for run_dates in (MONDAY, [MONDAY, TUESDAY]):
         affiliates.sync_orders(frame(spark, "report_pages", rows), warehouse, run_dates, **options)
-    assert rows_of(warehouse.table("orders").read(), "no", "amount") == [(1, value) for value in amounts]
+    assert rows_of(warehouse.table("orders").read(), "no", "amount") == [
+        (1, value) for value in amounts
+    ]
 
 
 def test_records_without_a_mapped_key_are_rejected(spark, warehouse):
@@ -123,10 +146,16 @@ def test_records_without_a_mapped_key_are_rejected(spark, warehouse):
 
 
 def test_a_payout_mapping_may_store_the_display_text(spark, warehouse):
-    import_ledger(frame(spark, "payout_ledger", [{"id": 1, "status": "old", "note": "mine"}]), warehouse)
+    import_ledger(
+        frame(spark, "payout_ledger", [{"id": 1, "status": "old", "note": "mine"}]), warehouse
+    )
     pages = frame(spark, "report_pages", [b.payouts_page([payout("01", status="new")])])
-    affiliates.sync_payouts(pages, warehouse, mapping={"id": "id", "shown": "sale_text"}, mode="merge")
-    assert rows_of(warehouse.ledger().read(), "status", "note", "shown") == [("old", "mine", "1,500 VND")]
+    affiliates.sync_payouts(
+        pages, warehouse, mapping={"id": "id", "shown": "sale_text"}, mode="merge"
+    )
+    assert rows_of(warehouse.ledger().read(), "status", "note", "shown") == [
+        ("old", "mine", "1,500 VND")
+    ]
 
 
 def test_the_daily_run_resumes_at_the_unfinished_task(spark, warehouse, stopping_at):
@@ -145,7 +174,9 @@ def test_the_daily_run_resumes_at_the_unfinished_task(spark, warehouse, stopping
 
 def test_ledger_corrections_can_be_repeated(spark, warehouse):
     import_ledger(frame(spark, "payout_ledger", [{"id": 1, "status": "old"}]), warehouse)
-    records = frame(spark, "payout_records", [b.payout_record(text) for text in ("1", " 2", "02", "x")])
+    records = frame(
+        spark, "payout_records", [b.payout_record(text) for text in ("1", " 2", "02", "x")]
+    )
     assert [ledger.register_order_ids(records, warehouse) for _ in range(2)] == [1, 0]
     for _ in range(2):
         assert ledger.upsert_order_fields(records, warehouse).exported_records == 2
@@ -159,7 +190,9 @@ def test_each_feed_gets_a_typed_table_of_records(spark, warehouse):
     extracts.extract_page_records(frame(spark, "report_pages", rows), warehouse)
     records = warehouse.table("orders_records").read()
     assert rows_of(records, "position", "orderId", "orderAmount") == [(1, 7, None), (2, 7, 2)]
-    assert rows_of(warehouse.table("quarantine/report_pages").read(), "body", "state") == [("{}", "refused")]
+    assert rows_of(warehouse.table("quarantine/report_pages").read(), "body", "state") == [
+        ("{}", "refused")
+    ]
 
 
 def test_a_csv_export_replaces_the_last_one_unless_it_is_empty(spark, tmp_path):

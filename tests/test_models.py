@@ -5,7 +5,6 @@ from collections import Counter
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests import builders as b
 from tests.support import NAN, assert_same_rows, database_of, frame, rows_of, sample_folder
@@ -29,7 +28,10 @@ def select(folder, sql):
 
 
 def loss(outcomes):
-    return -sum(hits * math.log(rate) + (tries - hits) * math.log(1 - rate) for rate, hits, tries in outcomes)
+    return -sum(
+        hits * math.log(rate) + (tries - hits) * math.log(1 - rate)
+        for rate, hits, tries in outcomes
+    )
 
 
 def test_a_saved_rate_model_recovers_effects_and_copes_with_unseen_levels(spark, warehouse):
@@ -37,7 +39,9 @@ def test_a_saved_rate_model_recovers_effects_and_copes_with_unseen_levels(spark,
     cells = [(*levels, round(100_000 * rate), 100_000) for levels, rate in rates.items()]
     schema = "shop STRING, zone STRING"
     training = frame(spark, f"{schema}, hits INT, tries INT", cells)
-    fit_rate_model(training, ["shop", "zone"], "hits", "tries", passes=10).save(warehouse.table("model"))
+    fit_rate_model(training, ["shop", "zone"], "hits", "tries", passes=10).save(
+        warehouse.table("model")
+    )
 
     asked = frame(spark, schema, [*rates, ("b", None), ("new", "new")])
     scored = RateModel.load(warehouse.table("model")).predict(asked, "rate")
@@ -46,7 +50,8 @@ def test_a_saved_rate_model_recovers_effects_and_copes_with_unseen_levels(spark,
 
 
 def test_conversion_rates_beat_both_baselines_on_later_days(spark, warehouse, sample):
-    rows = conversion.predict_conversion_rates(read_table(spark, sample, "ad_rows"), warehouse, "2026-06-19").collect()
+    lines = read_table(spark, sample, "ad_rows")
+    rows = conversion.predict_conversion_rates(lines, warehouse, "2026-06-19").collect()
     usable = f"WITH {AD_LINES} FROM dated WHERE clicks > 0 AND conversions BETWEEN 0 AND clicks"
     sums = f"sum(clicks), sum(conversions) FROM ({usable}) WHERE report_date"
     later = select(sample, f"SELECT campaign, zone, geo, {sums} >= '2026-06-19' GROUP BY ALL")
@@ -57,14 +62,17 @@ def test_conversion_rates_beat_both_baselines_on_later_days(spark, warehouse, sa
     own = {name: (hits + 20 * overall) / (tries + 20) for name, tries, hits in past}
     losses = [
         loss((rate(row), row.conversions, row.clicks) for row in rows)
-        for rate in (lambda r: r.predicted_rate, lambda r: overall, lambda r: own.get(r.campaign, overall))
+        for rate in (
+            lambda r: r.predicted_rate, lambda r: overall, lambda r: own.get(r.campaign, overall)
+        )
     ]
     assert losses[0] < min(losses[1:])
     assert warehouse.table("reports/conversion_model").read().first() == pytest.approx(losses)
 
 
 def test_approval_chances_beat_the_advertiser_baseline_on_later_orders(spark, warehouse, sample):
-    rows = approval.predict_approvals(read_table(spark, sample, "payout_records"), warehouse, "2026-05-10").collect()
+    records = read_table(spark, sample, "payout_records")
+    rows = approval.predict_approvals(records, warehouse, "2026-05-10").collect()
     orders = select(
         sample,
         f"""WITH {ORDER_RECORDS}
@@ -72,15 +80,20 @@ def test_approval_chances_beat_the_advertiser_baseline_on_later_orders(spark, wa
                if(label IS NULL, 'open', if(order_time < '2026-05-10', 'train', 'test')), advertiser
         FROM newest WHERE order_time IS NOT NULL""",
     )
-    assert_same_rows([(row.id, row.label, row.split) for row in rows], [order[:3] for order in orders])
+    assert_same_rows(
+        [(row.id, row.label, row.split) for row in rows], [order[:3] for order in orders]
+    )
 
     seen = Counter((shop, label) for _, label, split, shop in orders if split == "train")
     chances = {row.id: row.p_approved for row in rows}
     test = [(number, label, shop) for number, label, split, shop in orders if split == "test"]
     ours = loss((chances[number], label, 1) for number, label, _ in test) / len(test)
-    baseline = loss(((seen[s, 1] + 1) / (seen[s, 0] + seen[s, 1] + 2), label, 1) for _, label, s in test) / len(test)
+    own = {shop: (seen[shop, 1] + 1) / (seen[shop, 0] + seen[shop, 1] + 2) for *_, shop in test}
+    baseline = loss((own[shop], label, 1) for _, label, shop in test) / len(test)
     assert ours < baseline
-    assert warehouse.table("reports/approval_model").read().first() == pytest.approx((len(test), ours, baseline))
+    assert warehouse.table("reports/approval_model").read().first() == pytest.approx(
+        (len(test), ours, baseline)
+    )
 
 
 def test_odd_orders_get_a_chance_that_later_verdicts_do_not_change(spark, warehouse):
@@ -88,10 +101,14 @@ def test_odd_orders_get_a_chance_that_later_verdicts_do_not_change(spark, wareho
         records = [
             b.payout_record("1", status="APPROVED", advertiser=None, sale_amount=NAN),
             b.payout_record("2", status=None, advertiser="unseen", sale_amount=-5.0),
-            b.payout_record("3", status=later_status, order_time="2026-05-10 00:00:00", sale_amount=math.inf),
+            b.payout_record(
+                "3", status=later_status, order_time="2026-05-10 00:00:00", sale_amount=math.inf
+            ),
             b.payout_record("4", order_time=None),
         ]
-        scored = approval.predict_approvals(frame(spark, "payout_records", records), warehouse, "2026-05-10")
+        scored = approval.predict_approvals(
+            frame(spark, "payout_records", records), warehouse, "2026-05-10"
+        )
         return rows_of(scored, "id", "split", "p_approved")
 
     scored = chances("approved")
@@ -103,7 +120,11 @@ def test_odd_orders_get_a_chance_that_later_verdicts_do_not_change(spark, wareho
 def test_clusters_equal_a_plain_k_means(spark, warehouse, sample):
     periods = ((0, 9), (10, 10), (11, 12), (13, 13), (14, 23))
     sums = ", ".join(f"sum(if(hour(bar_time) BETWEEN {a} AND {z}, volume, 0))" for a, z in periods)
-    rows = select(sample, f"WITH {CURRENT_MINUTES} SELECT symbol, {sums} FROM current_minutes WHERE volume > 0 GROUP BY ALL")
+    rows = select(
+        sample,
+        f"""WITH {CURRENT_MINUTES}
+        SELECT symbol, {sums} FROM current_minutes WHERE volume > 0 GROUP BY ALL""",
+    )
     volumes = np.array([row[1:] for row in rows])
     shares, centres = volumes / volumes.sum(axis=1, keepdims=True), np.eye(5) * 0.5 + 0.1
 
@@ -127,7 +148,10 @@ def test_clusters_equal_a_plain_k_means(spark, warehouse, sample):
 def test_a_tie_goes_to_the_lowest_cluster(spark, warehouse):
     stored = [
         *(b.minute_bar("TIE", f"2026-06-15 {time}:00", 1.0) for time in ("10:00", "14:00")),
-        *(b.minute_bar("NONE", f"2026-06-15 09:0{n}:00", 1.0, volume=v) for n, v in enumerate((0, NAN, None))),
+        *(
+            b.minute_bar("NONE", f"2026-06-15 09:0{n}:00", 1.0, volume=v)
+            for n, v in enumerate((0, NAN, None))
+        ),
     ]
     clustered = volume_profiles.cluster_symbols(frame(spark, "minute_bars", stored), warehouse)
     assert rows_of(clustered) == [("TIE", 2, 2, 1)]
@@ -145,15 +169,21 @@ def test_order_counts_are_estimated_within_five_percent(spark, sample):
 
 
 def test_an_order_fetched_on_many_days_counts_once(spark):
-    records = [b.payout_record("7", f"2026-06-0{day} 10:00:00", advertiser=None) for day in (1, 2, 3)]
-    normalized = payouts.normalize_records(frame(spark, "payout_records", [*records, b.payout_record("x")]))
+    records = [
+        b.payout_record("7", f"2026-06-0{day} 10:00:00", advertiser=None) for day in (1, 2, 3)
+    ]
+    normalized = payouts.normalize_records(
+        frame(spark, "payout_records", [*records, b.payout_record("x")])
+    )
     estimates = payouts.estimate_orders(payouts.order_sketches(normalized))
     assert rows_of(estimates) == [(False, None, 3, 1), (True, None, 3, 1)]
 
 
 def test_delay_quantiles_are_close_in_rank(spark, sample):
     delay = "floor((epoch_us(received_at) - epoch_us(tick_time)) / 1000)"
-    delays = dict(select(sample, f"WITH {TICKS} SELECT symbol, list({delay}) FROM ticks GROUP BY ALL"))
+    delays = dict(
+        select(sample, f"WITH {TICKS} SELECT symbol, list({delay}) FROM ticks GROUP BY ALL")
+    )
     rows = QUERIES["approx_tick_delay"](spark, sample).collect()
     assert {row.symbol for row in rows} == set(delays)
     for symbol, count, *quantiles, longest in rows:

@@ -18,7 +18,10 @@ def groups():
     chance = random.Random(7)
     sizes = {"hot": 400, None: 40, "single": 1}
     return {
-        name: [(name, at, chance.choice([1, 1, 1, 2, -3])) for at in sorted(chance.sample(range(-500, 500), size))]
+        name: [
+            (name, at, chance.choice([1, 1, 1, 2, -3]))
+            for at in sorted(chance.sample(range(-500, 500), size))
+        ]
         for name, size in sizes.items()
     }
 

@@ -11,7 +11,7 @@ from tests.support import frame, rows_of
 from tidemark.plans import prices, staged_files
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_minute_bars
-from tidemark.sinks.staging import PRICE_RECORDS, StagingArea
+from tidemark.plans.staging import PRICE_RECORDS, StagingArea
 from tidemark.sources.staged import judge_entries, with_file_contents
 
 MONDAY, TUESDAY = "2026-06-22", "2026-06-23"
@@ -43,9 +43,13 @@ def daily_closes(warehouse, market="stock"):
     return [(symbol, time[:10], close) for symbol, time, close in rows]
 
 
-def test_a_later_run_replaces_its_dates_even_after_a_stop(responses, listings, warehouse, stopping_at):
+def test_a_later_run_replaces_its_dates_even_after_a_stop(
+    responses, listings, warehouse, stopping_at
+):
     def update(day):
-        return prices.update_prices(responses, listings, warehouse, day, resolutions=["1m", "1d"], keep_days=1)
+        return prices.update_prices(
+            responses, listings, warehouse, day, resolutions=["1m", "1d"], keep_days=1
+        )
 
     assert rows_of(update(MONDAY)) == [(MONDAY, "1d", 2, 2, 1), (MONDAY, "1m", 456, 2, 1)]
     with stopping_at("stock_bars_1d"):
@@ -61,7 +65,9 @@ def test_a_later_run_replaces_its_dates_even_after_a_stop(responses, listings, w
 
 
 def test_staged_runs_can_be_loaded_again_at_another_resolution(responses, listings, warehouse):
-    prices.update_prices(responses, listings, warehouse, MONDAY, symbols=["BBB"], resolutions=["1d"])
+    prices.update_prices(
+        responses, listings, warehouse, MONDAY, symbols=["BBB"], resolutions=["1d"]
+    )
     prices.reload_prices(warehouse, resolutions=["2H"])
     hours = rows_of(warehouse.bars("stock", "2h").read(), "symbol", "bar_time")
     assert hours == [("BBB", f"{MONDAY} {hour}:00:00") for hour in ("08", "10", "12", "14")]
@@ -75,7 +81,9 @@ def test_a_weekly_bar_keeps_the_days_of_earlier_runs(spark, listings, warehouse)
         landed = frame(spark, "market_responses", rows)
         prices.update_prices(landed, listings, warehouse, day, resolutions=["1w"])
     weeks = warehouse.bars("stock", "1w").read()
-    assert rows_of(weeks, "bar_time", "open", "close", "volume") == [(f"{MONDAY} 00:00:00", 1, 2, 2)]
+    assert rows_of(weeks, "bar_time", "open", "close", "volume") == [
+        (f"{MONDAY} 00:00:00", 1, 2, 2)
+    ]
 
 
 def test_futures_are_stored_by_contract(responses, listings, warehouse):
@@ -87,15 +95,23 @@ def test_futures_are_stored_by_contract(responses, listings, warehouse):
 
 @pytest.mark.parametrize(
     "options",
-    [{"market_type": "bond"}, {"resolutions": ["7m"]}, {"base_resolution": "1d", "resolutions": ["5m"]}],
+    [
+        {"market_type": "bond"},
+        {"resolutions": ["7m"]},
+        {"base_resolution": "1d", "resolutions": ["5m"]},
+    ],
 )
-def test_bad_options_are_refused_before_anything_is_written(responses, listings, warehouse, options):
+def test_bad_options_are_refused_before_anything_is_written(
+    responses, listings, warehouse, options
+):
     with pytest.raises(ValueError):
         prices.update_prices(responses, listings, warehouse, **options)
     assert not Path(warehouse.root).exists()
 
 
-def test_staging_writes_csv_and_a_json_manifest_that_a_rerun_replaces(responses, listings, warehouse):
+def test_staging_writes_csv_and_a_json_manifest_that_a_rerun_replaces(
+    responses, listings, warehouse
+):
     prices.stage_price_runs(responses, listings, warehouse, MONDAY)
     prices.stage_price_runs(responses, listings, warehouse, MONDAY, symbols=["AAA", "OTC"])
 
@@ -124,7 +140,8 @@ def test_unsound_responses_are_quarantined_with_a_reason(spark, warehouse):
     }
     rows = [b.response(reason, body) for reason, body in bodies.items()]
     rows += [b.response("timeout", good, error="timeout"), b.response("AAA", good)]
-    assert rows_of(extract_bars(frame(spark, "market_responses", rows), warehouse), "symbol") == [("AAA",)]
+    bars = extract_bars(frame(spark, "market_responses", rows), warehouse)
+    assert rows_of(bars, "symbol") == [("AAA",)]
     problems = rows_of(warehouse.table("quarantine/prices_responses").read(), "symbol", "problem")
     assert len(problems) == 5
     assert all(reason in problem for reason, problem in problems)
@@ -154,12 +171,17 @@ def test_a_rejected_file_never_costs_stored_rows(spark, warehouse, stopping_at):
 
 
 def test_files_on_disk_are_read_through_their_manifest(spark, tmp_path):
-    files = [b.staged_entry(name, [b.stock_line("2026-06-15 10:00:00", 2)]) for name in ("A +1", "GONE")]
+    files = [
+        b.staged_entry(name, [b.stock_line("2026-06-15 10:00:00", 2)]) for name in ("A +1", "GONE")
+    ]
     path = tmp_path / files[0]["file_path"]
     path.parent.mkdir(parents=True)
     path.write_text(files[0]["content"])
     entries = with_file_contents(frame(spark, "staged_files", files).drop("content"), str(tmp_path))
-    assert rows_of(judge_entries(entries), "symbol", "verdict") == [("A +1", "loadable"), ("GONE", "missing")]
+    assert rows_of(judge_entries(entries), "symbol", "verdict") == [
+        ("A +1", "loadable"),
+        ("GONE", "missing"),
+    ]
 
 
 def test_archiving_a_run_again_replaces_it(spark, warehouse):

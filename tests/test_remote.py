@@ -1,4 +1,4 @@
-"""Fetching and sending. Functions stand in for the remote side; all addresses and tokens are made up."""
+"""Fetching and sending, with functions for the remote side. Addresses and tokens are made up."""
 
 import json
 import subprocess
@@ -87,7 +87,9 @@ def test_market_answers_land_such_that_a_later_fetch_supersedes(spark, warehouse
     listed += [(alias, "hnx_derivative", "derivative") for alias in ("VN30F1M", "VN30F9M")]
     for template in ("data:,stale", "data:,{resolved_symbol}/{from_epoch}/{to_epoch}"):
         service = Service(template, connections=2)
-        fetching.fetch_market_feed(frame(spark, "listings", listed), warehouse, service, "2026-06-22")
+        fetching.fetch_market_feed(
+            frame(spark, "listings", listed), warehouse, service, "2026-06-22"
+        )
 
     landed = fetching.landing_table(warehouse, "market_responses").read()
     window = f"{b.epoch('2026-06-21 23:59:59')}/{b.epoch('2026-06-22 23:59:59')}"
@@ -134,7 +136,9 @@ def test_batches_are_bounded_and_the_same_when_sent_again(spark, tmp_path):
     def deliver(name, partitions):
         rows = spark.range(2_500, numPartitions=partitions)
         delivery = send_batches(rows, FolderSender(str(tmp_path / name)), ["id"], connections=2)
-        return delivery, {path.name: json.loads(path.read_text()) for path in (tmp_path / name).iterdir()}
+        return delivery, {
+            path.name: json.loads(path.read_text()) for path in (tmp_path / name).iterdir()
+        }
 
     delivery, batches = deliver("first", 3)
     assert delivery == Delivery(batches=4, records=2_500)

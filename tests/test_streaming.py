@@ -59,15 +59,19 @@ CASES = {
         lambda warehouse: market.landed_bars_table(warehouse).read(),
         "state/bar_owners",
         "quarantine/streamed_price_responses",
-        f"WITH {RESPONSES} FROM responses WHERE feed = 'prices' AND resolution = '1m' AND NOT sound",
+        f"""WITH {RESPONSES}
+        FROM responses WHERE feed = 'prices' AND resolution = '1m' AND NOT sound""",
     ),
     "stream_event_alerts": Case(
-        "market_responses", _alerts, lambda warehouse: market.alert_outbox(warehouse).read(), "event_alerts"
+        "market_responses",
+        _alerts,
+        lambda warehouse: market.alert_outbox(warehouse).read().drop("event_time"),
+        "event_alerts",
     ),
     "stream_page_ingest": Case(
         "report_pages",
         marketing.stream_conversion_pages,
-        lambda warehouse: marketing.landed_conversions_table(warehouse).read(),
+        lambda warehouse: marketing.landed_conversions_table(warehouse).read().drop("run_date"),
         "quarantine/streamed_conversion_pages",
         "quarantine/streamed_conversion_pages",
         f"FROM ({sql_of('unwrap_report_pages')}) WHERE feed = 'conversions' AND state <> 'ok'",
@@ -127,11 +131,15 @@ def test_provisional_bars_take_late_ticks_only_within_their_horizon(spark, wareh
         land(landing, "live_ticks", trades)
         stream = stream_table(spark, landing, "live_ticks")
         ticks.stream_provisional_bars(stream, warehouse, horizon="1 day").awaitTermination()
-        return rows_of(warehouse.bars("provisional", "1d").read(), "bar_time", "open", "close", "volume")
+        return rows_of(
+            warehouse.bars("provisional", "1d").read(), "bar_time", "open", "close", "volume"
+        )
 
     first = b.tick("AAA", "2026-06-22 23:30:00", 2.0)
     assert bars_after(first) == [("2026-06-22 00:00:00", 2, 2, 1)]
-    late, too_late = b.tick("AAA", "2026-06-22 00:30:00", 1.0), b.tick("AAA", "2026-06-19 10:00:00", 9.0)
+    late, too_late = b.tick("AAA", "2026-06-22 00:30:00", 1.0), b.tick(
+        "AAA", "2026-06-19 10:00:00", 9.0
+    )
     assert bars_after(first, late, too_late) == [("2026-06-22 00:00:00", 1, 2, 2)]
 
 

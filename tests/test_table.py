@@ -7,14 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, rows_of
+from tidemark.files import Folder
 from tidemark.sinks import loading
-from tidemark.sinks.files import Folder
 from tidemark.sinks.layout import Spread, by_day, by_hash, by_value
 
 SCHEMA = "symbol STRING, bar_time TIMESTAMP_NTZ, close DOUBLE"
 MONDAY, TUESDAY = "2026-06-15 09:15:00", "2026-06-16 14:45:00"
 STORED = [("A", MONDAY, 1.0), ("A", TUESDAY, 2.0), ("B", MONDAY, None), ("B", TUESDAY, 4.0)]
 KEY = ["symbol", "bar_time"]
+FIRST_COMMIT = "000000000001.json"
 
 
 @pytest.fixture
@@ -59,7 +60,19 @@ def test_a_stopped_write_changes_neither_rows_nor_state(spark, table, stopping_a
         table.overwrite(frame(spark, SCHEMA, STORED[:1]), {"loads": 2})
     assert rows_of(table.read()) == STORED
     assert table.state() == {"loads": 1}
-    assert len(table.obsolete_folders()) == 1
+
+
+def test_an_unfinished_write_becomes_obsolete_only_when_it_can_no_longer_commit(
+    spark, table, stopping_at
+):
+    with stopping_at("bars"):
+        table.append(frame(spark, SCHEMA, STORED[:1]))
+    assert table.obsolete_paths() == []
+    table.append(frame(spark, SCHEMA, []))
+    assert [Path(path).name for path in table.obsolete_paths()] == [
+        "part_day=2026-06-15",
+        FIRST_COMMIT,
+    ]
 
 
 def test_no_file_is_deleted_so_an_earlier_reader_keeps_its_version(spark, table):
@@ -68,7 +81,7 @@ def test_no_file_is_deleted_so_an_earlier_reader_keeps_its_version(spark, table)
     assert table.read().count() == 0
     assert rows_of(before) == STORED
     assert files_under(table.path) == files
-    assert table.obsolete_folders() == folders
+    assert table.obsolete_paths() == [*folders, f"{table.path}/_commits/{FIRST_COMMIT}"]
 
 
 def test_of_two_writers_of_one_commit_the_second_fails(spark, tmp_path):
@@ -93,7 +106,11 @@ def test_appended_rows_take_the_stored_types_and_may_add_columns(spark, table):
 
 @pytest.mark.parametrize("spread", list(Spread))
 def test_each_file_is_in_key_order(spark, warehouse, spread):
-    rows = [(f"S{number * 37 % 101:03d}", time, 1.0) for number in range(101) for time in (TUESDAY, MONDAY)]
+    rows = [
+        (f"S{number * 37 % 101:03d}", time, 1.0)
+        for number in range(101)
+        for time in (TUESDAY, MONDAY)
+    ]
     table = warehouse.table("bars", split=[by_day("bar_time")], order=KEY, spread=spread)
     assert table.overwrite(frame(spark, SCHEMA, rows)) == len(rows)
     for path in files_under(*table.folders()):
@@ -134,6 +151,16 @@ def test_compacting_keeps_the_highest_version_in_one_file_per_part(spark, table)
     assert len(files_under(*table.folders())) == 2
 
 
+def test_only_crowded_parts_are_folded(spark, table):
+    for _ in range(2):
+        table.append(frame(spark, SCHEMA, STORED[:1]))
+    before, tuesday = rows_of(table.read()), table.folders({("2026-06-16",)})
+    loading.fold_crowded_parts(table, max_folders=2)
+    assert len(table.folders()) == 2
+    assert table.folders({("2026-06-16",)}) == tuesday
+    assert (rows_of(table.read()), table.state()) == (before, {"loads": 1})
+
+
 def test_retention_drops_only_old_dated_parts(spark, warehouse):
     runs = ["2024-10-05", "2024-10-06", "2024-10-32", "20241001", "2099-01-01", "manual"]
     table = warehouse.table("runs", split=[by_value("run")])

@@ -41,6 +41,7 @@ Job = Callable[..., Any]
 
 _BATCH_JOBS = (
     fetching.fetch_market_feed,
+    fetching.fetch_report_pages,
     prices.stage_price_runs,
     prices.update_prices,
     prices.reload_prices,
@@ -74,6 +75,7 @@ _BATCH_JOBS = (
     maintenance.import_ledger,
     maintenance.compact_bar_history,
     maintenance.copy_actions_and_events,
+    maintenance.list_obsolete_paths,
     approval.predict_approvals,
     conversion.predict_conversion_rates,
     volume_profiles.cluster_symbols,
@@ -144,7 +146,7 @@ def _option(text: str) -> tuple[str, Any]:
 
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
-    shared.add_argument("--landing", required=True, help="the folder with the raw tables")
+    shared.add_argument("--landing", default=".", help="the folder with the raw tables")
     shared.add_argument("--config", type=Path, help="a JSON file with options")
     shared.add_argument(
         "--set",
@@ -160,7 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     job = commands.add_parser("run", parents=[shared], help="run a job")
     job.add_argument("name", choices=JOBS, metavar="JOB")
     job.add_argument("--warehouse", required=True, help="the folder with the warehouse's tables")
-    job.add_argument("--buckets", type=int, default=Warehouse.buckets, help="folders per keyed table")
+    job.add_argument(
+        "--buckets", type=int, default=Warehouse.buckets, help="folders per keyed table"
+    )
     query = commands.add_parser("query", parents=[shared], help="run a query")
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
     query.add_argument("--output", help="a new folder for the result as Parquet; else it is shown")

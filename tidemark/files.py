@@ -29,6 +29,10 @@ class Folder:
         found = self._system.globStatus(self._path_class(f"{literal_path(self.path)}/{pattern}"))
         return [] if found is None else found
 
+    def uri(self) -> str:
+        """The folder's absolute address, with its scheme."""
+        return self._system.makeQualified(self._path_class(self.path)).toString()
+
     def create(self) -> None:
         """Make the folder and its parents."""
         self._system.mkdirs(self._path_class(self.path))

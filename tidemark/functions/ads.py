@@ -33,7 +33,7 @@ def report_date(day: ColumnOrName) -> Column:
 
 
 def spells_one_of(day: ColumnOrName, dates: Iterable[date]) -> Column:
-    """Whether the :func:`report_date` is among ``dates``, as a filter that reaches the file scan."""
+    """Whether the :func:`report_date` is among ``dates``, as a filter that reaches the scan."""
     spellings = {
         f"{at.day:0{day_width}d}/{at.month:0{month_width}d}/{at.year:04d}"
         for at, day_width, month_width in product(dates, (1, 2), (1, 2))

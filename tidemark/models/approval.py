@@ -26,7 +26,7 @@ def labelled_orders(records: DataFrame, split_date: DateLike) -> DataFrame:
     label = choose(F.lower("status"), _LABELS)
     is_past = F.col("order_time") < time_literal(as_date(split_date))
     split = F.when(label.isNull(), "open").when(is_past, "train").otherwise("test")
-    # Each band is twice as wide as the one before; amounts that are not positive share the null band.
+    # Each band is twice as wide as the one before; amounts up to 0 share the null band.
     band = F.floor(F.log2("sale_amount")).alias("amount_band")
     return orders.select("id", split.alias("split"), label.alias("label"), "advertiser", band)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.futures import contract_code, front_month
 from tidemark.operators.futures import BASE_STOCK, contract_rows
+from tidemark.operators.joins import join_per_date
 
 
 def daily_returns(closes: DataFrame, days: DataFrame) -> DataFrame:
@@ -21,7 +22,7 @@ def daily_returns(closes: DataFrame, days: DataFrame) -> DataFrame:
         F.lag("bar_date").over(by_date).alias("previous_day"),
         F.log(F.try_divide(close, F.lag(close).over(by_date))).alias("log_return"),
     )
-    consecutive = steps.join(F.broadcast(days), ["bar_date", "previous_day"], "left_semi")
+    consecutive = join_per_date(steps, days, ["bar_date", "previous_day"], "left_semi")
     return consecutive.where(F.isnotnull("log_return")).select("symbol", "bar_date", "log_return")
 
 
@@ -37,8 +38,7 @@ def hedge_ratios(
     front = daily_returns(contract_rows(closes), days).where(is_front)
     market = front.select("bar_date", F.col("log_return").alias("_market"))
     fits = (
-        daily_returns(closes, days)
-        .join(F.broadcast(market), "bar_date")
+        join_per_date(daily_returns(closes, days), market, ["bar_date"])
         .groupBy("symbol")
         .agg(
             F.count("*").alias("day_count"),

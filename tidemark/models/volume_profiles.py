@@ -64,7 +64,9 @@ def fit_centres(profiles: DataFrame, iterations: int = 20) -> Centres:
     return centres
 
 
-def cluster_symbols(minute_bars: DataFrame, warehouse: Warehouse, iterations: int = 20) -> DataFrame:
+def cluster_symbols(
+    minute_bars: DataFrame, warehouse: Warehouse, iterations: int = 20
+) -> DataFrame:
     """Store the typical curves, and return each symbol's ``cluster`` and that ``cluster_size``."""
     profiles = checkpointed(volume_profiles(minute_bars))
     centres = fit_centres(profiles, iterations)
@@ -74,5 +76,6 @@ def cluster_symbols(minute_bars: DataFrame, warehouse: Warehouse, iterations: in
     )
     warehouse.table("models/volume_curves").overwrite(curves)
     symbols = with_cluster(profiles, centres).select("symbol", "total_volume", "cluster")
+    # One row per centre, so it is safe to broadcast.
     sizes = symbols.groupBy("cluster").agg(F.count("*").alias("cluster_size"))
     return symbols.join(F.broadcast(sizes), "cluster").select(*symbols.columns, "cluster_size")

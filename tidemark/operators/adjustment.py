@@ -66,7 +66,7 @@ def usable_rates(
 
 
 def stored_rates(stored_actions: DataFrame) -> DataFrame:
-    """The :func:`usable_rates` of an append-only action table, future and inactive ones included."""
+    """The :func:`usable_rates` of an append-only action table, future and inactive ones too."""
     return usable_rates(current_actions(stored_actions))
 
 

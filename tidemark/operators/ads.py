@@ -16,7 +16,7 @@ from tidemark.functions.ads import (
     unit_costs,
 )
 from tidemark.functions.columns import total, with_columns_once
-from tidemark.operators.joins import join_summary
+from tidemark.operators.joins import join_per_date, join_summary
 from tidemark.operators.ordered import ranked, running_totals
 
 PLACEMENT = ("campaign", "zone", "geo")
@@ -149,7 +149,7 @@ def cover_spend(by_rank: DataFrame, threshold: float = 0.99, page_size: int = 1)
         F.min(F.when(covered | dried_up, page_end)).alias("_cut")
     )
     kept = F.isnull("_cut") | (F.col("spend_rank") <= F.col("_cut"))
-    return by_rank.join(F.broadcast(cuts), "report_date").where(kept).drop("_cut")
+    return join_per_date(by_rank, cuts, ["report_date"]).where(kept).drop("_cut")
 
 
 def spend_report(dated: DataFrame, keyword: str, threshold: float, page_size: int) -> DataFrame:

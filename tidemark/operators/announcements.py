@@ -62,4 +62,5 @@ def announced_actions(events: DataFrame) -> DataFrame:
 
 def propose_actions(events: DataFrame, actions: DataFrame) -> DataFrame:
     """The :func:`announced_actions` that ``actions`` has no row for."""
-    return announced_actions(events).join(actions.select(*ACTION_KEY).distinct(), list(ACTION_KEY), "left_anti")
+    entered = actions.select(*ACTION_KEY).distinct()
+    return announced_actions(events).join(entered, list(ACTION_KEY), "left_anti")

@@ -12,6 +12,7 @@ from tidemark.functions.columns import ColumnOrName, without_nan
 from tidemark.operators.adjustment import ACTION_KEY
 from tidemark.operators.bars import DAILY_KEY, OHLCV, ohlcv_of_bars
 from tidemark.operators.daily import market_days, trading_days, with_prior_bar
+from tidemark.operators.joins import join_per_date
 from tidemark.operators.ordered import with_previous
 
 # Prices that differ by no more than this are the same price.
@@ -43,7 +44,7 @@ def bar_revisions(stored_daily: DataFrame) -> DataFrame:
 
 def missing_trading_days(daily: DataFrame) -> DataFrame:
     """Each stretch of market days that a symbol lacks between its first and last bar."""
-    days = trading_days(daily).join(F.broadcast(market_days(daily)), "bar_date")
+    days = join_per_date(trading_days(daily), market_days(daily), ["bar_date"])
     by_date = Window.partitionBy("symbol").orderBy("day_number")
     gaps = days.select(
         "symbol",
@@ -66,7 +67,7 @@ def reconcile_daily_bars(minute: DataFrame, daily: DataFrame) -> DataFrame:
 
     dated = minute.withColumn("bar_date", date_of("bar_time"))
     summed = dated.groupBy(*DAILY_KEY).agg(*ohlcv_of_bars("bar_time", ["close", "volume"]))
-    covered = daily.join(F.broadcast(dated.select("bar_date").distinct()), "bar_date", "left_semi")
+    covered = join_per_date(daily, dated.select("bar_date").distinct(), ["bar_date"], "left_semi")
     difference = F.abs(F.col("minute_close") - F.col("daily_close"))
     verdict = (
         F.when(F.isnull("_daily"), "no_daily")

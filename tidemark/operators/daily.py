@@ -1,8 +1,7 @@
 """Building blocks for daily series.
 
 With one row per symbol and date, a symbol's series is bounded by the calendar, however many raw
-rows it was reduced from. Windows over such series are therefore safe, and so is broadcasting a
-table with one row per date.
+rows it was reduced from. Windows over such series are therefore safe.
 """
 
 from __future__ import annotations

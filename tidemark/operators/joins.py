@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key holds much of a table."""
+"""Joins to aggregates that stay balanced when one key or date holds much of a table."""
 
 from __future__ import annotations
 
@@ -23,3 +23,14 @@ def join_summary(
         summary.withColumn("_hash", digest), [*keys, "_hash"], how
     )
     return joined.drop("_hash")
+
+
+def join_per_date(
+    rows: DataFrame, per_date: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table of a few numbers per date, without shuffling them.
+
+    The calendar bounds such a table at 366 rows a year, whatever it was computed from, so it is
+    safe to broadcast.
+    """
+    return rows.join(F.broadcast(per_date), list(keys), how)

@@ -96,7 +96,8 @@ def _projection(
                 return F.lit(spec.get("default"))
         return F.lit(spec)
 
-    chosen = [name for name in dict.fromkeys(mapping if targets is None else targets) if name in mapping]
+    wanted = dict.fromkeys(mapping if targets is None else targets)
+    chosen = [name for name in wanted if name in mapping]
     if not chosen:
         raise ValueError(f"None of the targets {targets} is among the columns {list(mapping)}.")
     return [column(mapping[name]).alias(name) for name in chosen]

@@ -58,7 +58,7 @@ def claimed_slices(entries: DataFrame) -> DataFrame:
 
 
 def rows_in_slices(rows: DataFrame, slices: DataFrame, time: str) -> DataFrame:
-    """The rows whose ``time`` falls on a day that their run covers, with ``day`` and ``is_owner``."""
+    """The rows whose ``time`` is on a day that their run covers, with ``day`` and ``is_owner``."""
     return rows.withColumn("day", date_of(time)).join(slices, [*RUN_SYMBOL, "day"])
 
 

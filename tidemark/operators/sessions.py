@@ -56,8 +56,8 @@ def symbols_without_sessions(
 ) -> DataFrame:
     """The symbols of ``bars`` that cannot be put on a grid, each with the ``reason``."""
     symbols = bars.select("symbol").distinct().join(listings, "symbol", "left")
-    reason = F.when(F.isnull("exchange"), "unlisted").otherwise("unknown exchange")
-    return symbols.where(~has_sessions(calendar)).select("symbol", "exchange", reason.alias("reason"))
+    reason = F.when(F.isnull("exchange"), "unlisted").otherwise("unknown exchange").alias("reason")
+    return symbols.where(~has_sessions(calendar)).select("symbol", "exchange", reason)
 
 
 def fill_gaps(

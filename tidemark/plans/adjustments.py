@@ -92,5 +92,6 @@ def refresh_adjusted_table(actions: DataFrame, warehouse: Warehouse, as_of: Date
 
     stale = before.join(concerned, "symbol").where(F.col("bar_date") < F.col("_last_ex_date"))
     old = stale.select(*DAILY_KEY, F.col("factor").alias("old_factor"))
-    new = table.read(parts).select(*DAILY_KEY, F.col("factor").alias("new_factor"), "adjusted_close")
+    after = table.read(parts)
+    new = after.select(*DAILY_KEY, F.col("factor").alias("new_factor"), "adjusted_close")
     return old.join(new, list(DAILY_KEY))

@@ -10,17 +10,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ads import spells_one_of
 from tidemark.functions.clock import DateLike, as_date
-from tidemark.operators.ad_pages import covering_pages, report_rows
 from tidemark.operators.ads import PLACEMENT, dated_ad_rows, spend_report
-from tidemark.operators.paging import request_outcomes
 from tidemark.operators.runs import RunDates, select_runs
 from tidemark.session import cached, in_parallel
 from tidemark.sinks.layout import by_day
 from tidemark.sinks.loading import replace_days
 from tidemark.sinks.table import Table
+from tidemark.sources.ad_pages import covering_pages, report_rows
 from tidemark.sources.feeds import AD_REPORT
+from tidemark.sources.landing import of_feed
 from tidemark.sources.pages import open_last_pages
-from tidemark.sources.responses import of_feed
+from tidemark.sources.paging import request_outcomes
 from tidemark.warehouse import Warehouse
 
 
@@ -66,6 +66,7 @@ def sync_ad_pages(
     Requests that a bad or missing page cut short are loaded as far as they go, and recorded.
     """
     landed, days = select_runs(of_feed(pages, AD_REPORT.name), run_dates)
+    reports = warehouse.per_run("reports/ad_requests_cut_short")
     with (
         cached(open_last_pages(landed, AD_REPORT).drop("body")) as opened,
         cached(covering_pages(opened, threshold)) as read,
@@ -74,6 +75,6 @@ def sync_ad_pages(
         written, _ = in_parallel(
             warehouse.spark,
             partial(replace_days, ad_report_table(warehouse), report_rows(read), days),
-            partial(replace_days, warehouse.per_run("reports/ad_requests_cut_short"), cut_short, days),
+            partial(replace_days, reports, cut_short, days),
         )
     return written

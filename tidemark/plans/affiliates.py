@@ -32,8 +32,8 @@ from tidemark.sinks.loading import (
 )
 from tidemark.sinks.table import Table
 from tidemark.sources.feeds import CONVERSIONS, ORDERS, PAYOUTS, Feed
+from tidemark.sources.landing import of_feed
 from tidemark.sources.pages import ARRIVAL, bad_pages, open_last_pages, page_records
-from tidemark.sources.responses import of_feed
 from tidemark.warehouse import Warehouse
 
 CONVERSION_KEY = ("account_id", "conversion_id")
@@ -192,7 +192,7 @@ class _FeedRun:
         project: Callable[..., DataFrame],
         target: _Target,
     ) -> DataFrame:
-        """Write the ``taken`` records that have the ``required`` fields and, once projected, keys."""
+        """Write the records that have the ``required`` fields and, once projected, a key."""
         origin = {"_arrival": F.struct(*ARRIVAL), "_sent": F.struct("page_id", "record")}
         with cached(taken):
             complete, incomplete = split_incomplete(taken.withColumns(origin), required)

@@ -17,11 +17,11 @@ from tidemark.session import cached, in_parallel
 from tidemark.sinks.csv_export import export_csv
 from tidemark.sinks.layout import Spread
 from tidemark.sources.feeds import CONVERSIONS, FEEDS
+from tidemark.sources.landing import of_feed
 from tidemark.sources.pages import bad_pages, open_last_pages, open_pages, page_records
 from tidemark.sources.responses import (
     EVENTS,
     PRICES,
-    of_feed,
     open_responses,
     response_bars,
     response_events,

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,16 +10,17 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import DateLike, date_literal
 from tidemark.functions.resolutions import resolution_label, resolution_minutes
 from tidemark.operators.futures import BASE_STOCK, plan_requests
+from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import Symbols, concat_batches, of_symbols
-from tidemark.operators.paging import pages_reached, request_outcomes
-from tidemark.operators.runs import landed_runs
 from tidemark.session import cached, checkpointed
-from tidemark.sinks.loading import day_parts, replace_days
+from tidemark.sinks.layout import by_day, by_value
 from tidemark.sinks.table import Table
-from tidemark.sources.landing import SCHEMAS
+from tidemark.sources.feeds import FEEDS
+from tidemark.sources.landing import SCHEMAS, of_feed
 from tidemark.sources.pages import REQUEST, last_pages, open_pages
+from tidemark.sources.paging import pages_reached, request_outcomes
 from tidemark.sources.remote import Service, fetch
-from tidemark.sources.responses import EVENTS, PRICES, of_feed
+from tidemark.sources.responses import EVENTS, PRICES
 from tidemark.warehouse import Warehouse
 
 #: Given requests, returns the attempts at their pages, at least up to the one that ends each.
@@ -77,7 +78,7 @@ def fetch_market_feed(
 
 def landed_pages(pages: DataFrame) -> PageSource:
     """A page source that answers from pages which have landed already."""
-    return lambda requests: pages.join(requests.select(*REQUEST), list(REQUEST), "left_semi")
+    return lambda requests: join_summary(pages, requests.select(*REQUEST), REQUEST, "left_semi")
 
 
 def remote_pages(
@@ -119,7 +120,7 @@ def remote_pages(
             unfinished = turned.where(F.col("count") == width)
             waiting = checkpointed(waiting.join(unfinished, list(REQUEST), "left_semi"))
             first += width
-        return table.read(table.parts_of(requests)).where(F.col("page_id") >= first_id)
+        return table.read_like(requests).where(F.col("page_id") >= first_id)
 
     return source
 
@@ -129,9 +130,35 @@ def follow_requests(requests: DataFrame, source: PageSource, warehouse: Warehous
 
     A request is a ``feed``, ``account_id`` and ``run_date``.
     """
-    table = warehouse.per_run("pages_reached", order=[*REQUEST, "page_no"])
-    days = landed_runs(requests)
+    layout = {"split": [by_value("feed"), by_day("run_date")], "order": ["account_id", "page_no"]}
+    table = warehouse.table("pages_reached", **layout)
+    runs = table.parts_of(requests)
     opened = open_pages(last_pages(source(requests))).drop("records", "totals")
     with cached(opened.where(F.col("page_no") >= 1)) as pages:
-        replace_days(table, pages_reached(pages, F.col("has_next")), days)
-    return request_outcomes(requests, table.read(day_parts(days)))
+        table.replace(runs, pages_reached(pages, F.col("has_next")))
+    return request_outcomes(requests, table.read(runs))
+
+
+def fetch_report_pages(
+    warehouse: Warehouse,
+    service: Service,
+    run_date: DateLike,
+    *,
+    feed: str,
+    accounts: Sequence[int],
+    page_size: int = 100,
+) -> DataFrame:
+    """Land all pages of a marketing feed for the ``accounts``, and tell how each request ended.
+
+    For accounts that come from a table, pass :func:`remote_pages` to :func:`follow_requests`.
+    """
+    known = [each.name for each in FEEDS]
+    if feed not in known:
+        raise ValueError(f"Unknown marketing feed {feed!r}; choose from {', '.join(known)}.")
+    requests = warehouse.spark.range(1).select(
+        F.lit(feed).alias("feed"),
+        F.explode(F.lit(sorted(set(accounts))).cast("array<bigint>")).alias("account_id"),
+        date_literal(run_date).alias("run_date"),
+    )
+    source = remote_pages({feed: service}, warehouse, page_size=page_size)
+    return follow_requests(requests, source, warehouse)

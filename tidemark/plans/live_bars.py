@@ -28,7 +28,8 @@ def _partial_bars(warehouse: Warehouse) -> Table:
 def store_partial_bars(ticks: DataFrame, warehouse: Warehouse) -> int:
     """Store one partial state per symbol, trade date and hour of delivery; return their number."""
     keys = ["symbol", trade_date(), bucket_start("received_at", 60).alias("delivery_hour")]
-    return _partial_bars(warehouse).overwrite(bar_states(distinct_ticks(ticks, "received_at"), keys))
+    states = bar_states(distinct_ticks(ticks, "received_at"), keys)
+    return _partial_bars(warehouse).overwrite(states)
 
 
 def read_partial_bars(warehouse: Warehouse) -> DataFrame:

@@ -1,7 +1,7 @@
 """The price jobs: from landed responses, through staging, into one bar table per resolution.
 
-A load replaces whole dates of the symbols that were fetched successfully, so it can be repeated, and
-a failed symbol keeps the rows it had. Any number of runs is handled in one pass.
+A load replaces whole dates of the symbols that were fetched successfully, so it can be repeated,
+and a failed symbol keeps the rows it had. Any number of runs is handled in one pass.
 """
 
 from __future__ import annotations
@@ -45,11 +45,12 @@ from tidemark.operators.runs import (
 )
 from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, has_sessions, session_grid
 from tidemark.plans.staged_files import judged_runs
+from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
 from tidemark.session import cached, in_parallel
 from tidemark.sinks.loading import reload_slices, store_report
-from tidemark.sinks.staging import PRICE_RECORDS, StagingArea, manifest_entries
 from tidemark.sinks.table import Table
-from tidemark.sources.responses import PRICES, last_responses, of_feed, open_responses, response_bars
+from tidemark.sources.landing import of_feed
+from tidemark.sources.responses import PRICES, last_responses, open_responses, response_bars
 from tidemark.sources.staged import STOCK, dated_entries, judge_entries, load_entries, staged_bars
 from tidemark.warehouse import Warehouse
 
@@ -178,9 +179,12 @@ def preview_staged_prices(
     return bar_load_summary(symbols, covered, reachable_resolutions(resolutions, "1m"))
 
 
-def read_market(warehouse: Warehouse, market: Market) -> DataFrame:
-    """The rows of all of a market's bar tables, with ``resolution`` naming the table."""
-    tables = {label: warehouse.bars(market.name, label).read() for label in market.resolutions}
+def read_market(
+    warehouse: Warehouse, market: Market, resolutions: Sequence[str] | None = None
+) -> DataFrame:
+    """The rows of a market's bar tables, with ``resolution`` naming the table."""
+    labels = resolutions or market.resolutions
+    tables = {label: warehouse.bars(market.name, label).read() for label in labels}
     labelled = [rows.withColumn("resolution", F.lit(label)) for label, rows in tables.items()]
     return concat_batches(*labelled).select("resolution", "symbol", "bar_time", *OHLCV)
 
@@ -188,7 +192,8 @@ def read_market(warehouse: Warehouse, market: Market) -> DataFrame:
 def _last_per_time(bars: DataFrame) -> DataFrame:
     """Of a run's bars for one symbol and time, the one with the last ``position``."""
     keys = [*RUN_SYMBOL, "bar_time"]
-    return latest_by_key(bars.select(*keys, "position", *OHLCV), keys, ["position"]).drop("position")
+    sent = bars.select(*keys, "position", *OHLCV)
+    return latest_by_key(sent, keys, ["position"]).drop("position")
 
 
 def _last_prices(
@@ -229,14 +234,14 @@ def _stage(
         as_received = response_bars(good.where(~F.col("on_grid")), series)
         records = dense.unionByName(as_received, allowMissingColumns=True).select(
             "run_date",
-            "position",
+            F.coalesce("position", local_to_epoch("bar_time")).alias("position"),
             F.col("staged_symbol").alias("symbol"),
             local_to_epoch("bar_time").alias("timestamp"),
             F.col("bar_time").alias("datetime"),
             *OHLCV,
             date_of("bar_time").alias("date"),
         )
-        area.stage(days, judged, records.withColumn("position", F.coalesce("position", "timestamp")))
+        area.stage(days, judged, records)
 
 
 class _PriceJob:
@@ -301,5 +306,5 @@ class _PriceJob:
         week = F.explode(date_range(F.col("day"), F.date_add("day", 6)))
         dates = mondays.withColumn("day", week).select("symbol", midnight("day").alias("bar_time"))
         daily = self._table(DAY)
-        bars = daily.read(daily.parts_of(dates)).join(dates, dates.columns, "left_semi")
+        bars = daily.read_like(dates).join(dates, dates.columns, "left_semi")
         reload_slices(self._table(WEEK), resample(bars, WEEK), mondays, "bar_time")

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_literal
+from tidemark.operators.joins import join_per_date
 from tidemark.sinks.layout import CSV, JSON_LINES, Spread
 from tidemark.sinks.loading import day_parts, replace_days, retain_days
 from tidemark.warehouse import Warehouse
@@ -60,7 +61,7 @@ class StagingArea:
             "record_count": F.when(failed, 0).otherwise(F.col("record_count")),
             "file_path": F.when(~failed, self._folder_of_run(run_dates)),
         }
-        manifest = entries.withColumns(outcome).join(F.broadcast(totals), "run_date")
+        manifest = join_per_date(entries.withColumns(outcome), totals, ["run_date"])
         replace_days(self.manifest, manifest, run_dates)
 
     def _folder_of_run(self, run_dates: Sequence[date]) -> Column:
@@ -81,7 +82,7 @@ class StagingArea:
         return self.manifest.read(day_parts(run_dates))
 
     def read_records(self, manifest: DataFrame) -> DataFrame:
-        """The records that ``manifest`` points to, with ``run_date`` and an orderable ``position``."""
+        """The records that ``manifest`` points to, with ``run_date`` and their ``position``."""
         filled = manifest.where(F.col("record_count") > 0)
         folders = [row.file_path for row in filled.select("file_path").distinct().collect()]
         records = CSV.read(manifest.sparkSession, self._schema, folders)
@@ -103,4 +104,5 @@ class StagingArea:
 def manifest_entries(manifest: DataFrame) -> DataFrame:
     """A manifest as the loads take it: an entry is ``loadable`` if it has records."""
     loadable = (F.col("record_count") > 0).alias("loadable")
-    return manifest.select("run_date", F.col("staged_symbol").alias("symbol"), "back_days", loadable)
+    symbol = F.col("staged_symbol").alias("symbol")
+    return manifest.select("run_date", symbol, "back_days", loadable)

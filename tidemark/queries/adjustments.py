@@ -55,7 +55,7 @@ def history_plus_live(
 def adjusted_minute_bars(
     spark: SparkSession, folder: str, as_of: DateLike = DEFAULT_RUN_DATE
 ) -> DataFrame:
-    """Minute bars adjusted as they were known on ``as_of``, so that a backtest cannot look ahead."""
+    """Minute bars adjusted as known on ``as_of``, so that a backtest cannot look ahead."""
     minute = read_table(spark, folder, "minute_bars")
     known = current_minute_bars(minute.where(date_of("bar_time") <= date_literal(as_of)))
     actions = adjustment.current_actions(read_table(spark, folder, "corporate_actions"))

@@ -50,7 +50,9 @@ def spend_coverage(spark: SparkSession, folder: str, threshold: float = 0.99) ->
     return ads.cover_spend(by_rank, threshold).select(*columns)
 
 
-def top_spend_page(spark: SparkSession, folder: str, offset: int = 0, limit: int = 100) -> DataFrame:
+def top_spend_page(
+    spark: SparkSession, folder: str, offset: int = 0, limit: int = 100
+) -> DataFrame:
     """One page of each day's placements, ranked by spend."""
     return ads.spend_page(ads.daily_detail(_dated(spark, folder)), offset, limit)
 

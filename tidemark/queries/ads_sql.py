@@ -39,7 +39,8 @@ FROM ad_lines
 
 SELECT_CAMPAIGNS = f"""
 WITH {_PROMOTED}
-SELECT report_date, campaign_id, count(DISTINCT campaign) AS names, count(*) AS detail_rows, {_MONEY}
+SELECT report_date, campaign_id, count(DISTINCT campaign) AS names, count(*) AS detail_rows,
+       {_MONEY}
 FROM promoted GROUP BY ALL
 """
 
@@ -84,7 +85,8 @@ FROM shares GROUP BY ALL
 CAMPAIGN_RETURN = f"""
 WITH {AD_LINES}, {ORDER_RECORDS},
 spend AS (
-    SELECT report_date, campaign_id, {_MONEY} FROM dated WHERE campaign_id IS NOT NULL GROUP BY ALL),
+    SELECT report_date, campaign_id, {_MONEY}
+    FROM dated WHERE campaign_id IS NOT NULL GROUP BY ALL),
 tagged AS (
     SELECT report_date, campaign_id, money, count(id) AS order_count,
            count(id) FILTER (status = 'approved') AS approved_count,
@@ -105,7 +107,8 @@ SELECT *, {_COSTS} FROM (
     WHERE NOT EXISTS (FROM spend_pages p WHERE p.report_date = r.report_date AND stops
                                            AND page < (spend_rank - 1) // 100)
     UNION ALL
-    SELECT report_date, 'Total', 'Total', 'Total', 'Total', {_SUMS} FROM ranked GROUP BY report_date)
+    SELECT report_date, 'Total', 'Total', 'Total', 'Total', {_SUMS}
+    FROM ranked GROUP BY report_date)
 """
 
 STREAM_AD_SPEND = f"""

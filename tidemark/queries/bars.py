@@ -15,9 +15,11 @@ from tidemark.operators.bars import (
     MINUTE_KEY,
     MINUTE_VERSION,
     OHLCV,
+    conform_bars,
     current_daily_bars,
     current_minute_bars,
     resample_to_all,
+    sort_bars,
 )
 from tidemark.plans.extracts import extract_session_bars
 from tidemark.plans.maintenance import compact_bar_history
@@ -34,6 +36,11 @@ def latest_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
     return current.select(*MINUTE_KEY, *OHLCV, *MINUTE_VERSION)
 
 
+def sorted_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """The current minute bars in the standard shape, ordered by symbol and time for an export."""
+    return sort_bars(conform_bars(current_minute_bars(read_table(spark, folder, "minute_bars"))))
+
+
 def fill_session_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """One bar per session minute of each symbol's trading days, with the gaps filled."""
     minute, listings = (read_table(spark, folder, name) for name in ("minute_bars", "listings"))

@@ -13,6 +13,12 @@ from tidemark.queries.common_sql import (
 
 LATEST_MINUTE_BARS = f"WITH {CURRENT_MINUTES} SELECT * FROM current_minutes"
 
+SORTED_MINUTE_BARS = f"""
+WITH {CURRENT_MINUTES}
+SELECT symbol, bar_time, bar_time::DATE AS bar_date, {each_value("{0}")}
+FROM current_minutes ORDER BY symbol, bar_time
+"""
+
 FILL_SESSION_GAPS = f"""
 WITH {CURRENT_MINUTES},
 listed AS (FROM current_minutes JOIN listings USING (symbol)), {filled("listed")}
@@ -44,7 +50,8 @@ _HALF_HOUR = "('30m', 30)"
 MULTI_RESOLUTION_BARS = f"WITH {CURRENT_MINUTES} {resampled('current_minutes', _COARSER)}"
 
 STREAM_BAR_ROLLUP = f"""
-WITH {CURRENT_MINUTES} SELECT * EXCLUDE (resolution) FROM ({resampled("current_minutes", _HALF_HOUR)})
+WITH {CURRENT_MINUTES}
+SELECT * EXCLUDE (resolution) FROM ({resampled("current_minutes", _HALF_HOUR)})
 """
 
 COMPACT_BAR_TABLES = f"""
@@ -81,7 +88,8 @@ MISSING_TRADING_DAYS = """
 WITH market AS (
     SELECT bar_date, row_number() OVER (ORDER BY bar_date) AS nth
     FROM (SELECT DISTINCT bar_date FROM daily_bars)),
-spans AS (SELECT symbol, min(bar_date) AS since, max(bar_date) AS until FROM daily_bars GROUP BY ALL),
+spans AS (
+    SELECT symbol, min(bar_date) AS since, max(bar_date) AS until FROM daily_bars GROUP BY ALL),
 missed AS (
     SELECT symbol, bar_date, nth - row_number() OVER (PARTITION BY symbol ORDER BY nth) AS stretch
     FROM spans JOIN market ON bar_date BETWEEN since AND until

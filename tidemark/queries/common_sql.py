@@ -1,4 +1,4 @@
-"""DuckDB SQL for the notions that many queries share: typed readers and common table expressions."""
+"""DuckDB SQL that many queries share: typed readers and common table expressions."""
 
 OHLCV = ("open", "high", "low", "close", "volume")
 

@@ -53,7 +53,7 @@ def stream_event_alerts(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, responses = Warehouse.scratch(spark), stream_table(spark, folder, "market_responses")
     known = read_table(spark, folder, "market_events")
     market.stream_event_alerts(responses, known, warehouse).awaitTermination()
-    return market.alert_outbox(warehouse).read()
+    return market.alert_outbox(warehouse).read().drop("event_time")
 
 
 def warehouse_table_copy(spark: SparkSession, folder: str) -> DataFrame:

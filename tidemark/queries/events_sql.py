@@ -57,7 +57,8 @@ QUALIFY row_number() OVER (PARTITION BY symbol, epoch ORDER BY response_id, posi
 EVENT_PRICE_REACTION = f"""
 WITH {CLOSES}, {CURRENT_EVENTS},
 dated AS (
-    SELECT symbol, event_epoch, {local_time("event_epoch")}::DATE AS local_date FROM current_events),
+    SELECT symbol, event_epoch, {local_time("event_epoch")}::DATE AS local_date
+    FROM current_events),
 around AS (
     SELECT symbol, event_epoch, local_date,
            max(bar_date) FILTER (bar_date < local_date) AS base_date,

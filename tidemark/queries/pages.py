@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.functions.clock import DateLike
 from tidemark.operators.mapping import map_records
 from tidemark.operators.payouts import with_display_amounts
-from tidemark.operators.revenue import affiliate_orders, revenue_by_day
+from tidemark.operators.revenue import revenue_by_day
 from tidemark.plans import affiliates
 from tidemark.plans.ads import ad_report_table, sync_ad_pages
 from tidemark.plans.extracts import export_conversions, extract_page_records
@@ -17,6 +17,7 @@ from tidemark.plans.fetching import follow_requests, landed_pages
 from tidemark.plans.maintenance import import_ledger
 from tidemark.plans.marketing import run_marketing_day
 from tidemark.queries import DEFAULT_KEYWORD, DEFAULT_RUN_DATE
+from tidemark.sources.affiliate_orders import affiliate_orders
 from tidemark.sources.feeds import ORDERS
 from tidemark.sources.landing import read_table, stream_table
 from tidemark.sources.pages import REQUEST, open_last_pages, page_records
@@ -117,4 +118,4 @@ def stream_page_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The conversion records left by streaming all pages, each attempt exactly once."""
     warehouse, pages = Warehouse.scratch(spark), stream_table(spark, folder, "report_pages")
     marketing.stream_conversion_pages(pages, warehouse).awaitTermination()
-    return marketing.landed_conversions_table(warehouse).read()
+    return marketing.landed_conversions_table(warehouse).read().drop("run_date")

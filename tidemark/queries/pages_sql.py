@@ -131,7 +131,8 @@ asked AS (
 SELECT feed, account_id, run_date,
        arg_max(CASE WHEN state IS NULL THEN 'missing_page' WHEN state = 'ok' THEN 'complete'
                     ELSE 'bad_page' END, page_no) AS outcome,
-       count(record_count)::INT AS pages_read, coalesce(sum(record_count), 0)::BIGINT AS records_read
+       count(record_count)::INT AS pages_read,
+       coalesce(sum(record_count), 0)::BIGINT AS records_read
 FROM asked LEFT JOIN answers USING (feed, account_id, run_date, page_no) GROUP BY ALL
 """
 
@@ -175,7 +176,8 @@ SELECT account_id, {_CONVERSION}, run_date FROM conversion_records r
 WHERE is_last AND conversion_id IS NOT NULL AND (
     converted_at::DATE = run_date - 1 OR run_date = (
         SELECT min(run_date) FROM opened p
-        WHERE p.feed = 'conversions' AND p.account_id = r.account_id AND p.is_last AND state = 'ok'))
+        WHERE p.feed = 'conversions' AND p.account_id = r.account_id
+          AND p.is_last AND state = 'ok'))
 {_last_per("account_id, conversion_id")}
 """
 
@@ -223,7 +225,8 @@ asked AS (
     SELECT account_id, run_date, page_no + 1, so_far + page_money, claimed
     FROM asked JOIN spent USING (account_id, run_date, page_no)
     WHERE has_next AND first_money > 0
-      AND NOT coalesce(claimed <> 0 AND (so_far + page_money) * 100 >= claimed * 99::HUGEINT, false))
+      AND NOT coalesce(claimed <> 0
+                       AND (so_far + page_money) * 100 >= claimed * 99::HUGEINT, false))
 SELECT account_id, run_date, page_no, position, {REPORT_DATE} AS report_date,
        CASE WHEN report_date IS NULL THEN day END AS day, campaign, {CAMPAIGN_ID} AS campaign_id,
        zone, geo, impressions, clicks, conversions, money

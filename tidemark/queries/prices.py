@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,18 +15,22 @@ from tidemark.operators.runs import RUN_SYMBOL
 from tidemark.plans import prices
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_daily_bars
-from tidemark.sources.landing import read_table, stream_table
-from tidemark.sources.responses import PRICES, last_responses, of_feed, open_responses
+from tidemark.sources.landing import of_feed, read_table, stream_table
+from tidemark.sources.responses import PRICES, last_responses, open_responses
 from tidemark.streaming import market
 from tidemark.warehouse import Warehouse
 
 
-def _updated_tables(spark: SparkSession, folder: str, market_type: str) -> DataFrame:
+def _updated_tables(
+    spark: SparkSession, folder: str, market_type: str, resolutions: Sequence[str] | None = None
+) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     responses = read_table(spark, folder, "market_responses")
     listings = read_table(spark, folder, "listings")
-    prices.update_prices(responses, listings, warehouse, market_type=market_type)
-    return prices.read_market(warehouse, prices.MARKETS[market_type])
+    prices.update_prices(
+        responses, listings, warehouse, market_type=market_type, resolutions=resolutions
+    )
+    return prices.read_market(warehouse, prices.MARKETS[market_type], resolutions)
 
 
 def stock_price_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,6 +43,11 @@ def futures_price_update(spark: SparkSession, folder: str) -> DataFrame:
     return _updated_tables(spark, folder, DERIVATIVE)
 
 
+def weekly_price_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The weekly stock table after loading all minute responses, each week across its runs."""
+    return _updated_tables(spark, folder, BASE_STOCK, ["1w"])
+
+
 def price_download_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The manifests of all price runs after staging them as CSV."""
     responses = read_table(spark, folder, "market_responses")

@@ -27,17 +27,23 @@ surviving AS (
           AND (later.run_date, later.response_id) > (r.run_date, r.response_id))
     QUALIFY row_number() OVER (PARTITION BY response_id, i.time ORDER BY position DESC) = 1)"""
 
-STOCK_PRICE_UPDATE = f"""
-WITH {RESPONSES},
+_FILLED_STOCKS = f"""{RESPONSES},
 applied AS (
     SELECT response_id, run_date, back_days, symbol, exchange
     FROM responses JOIN listings USING (symbol)
     WHERE {_USABLE} AND is_last AND resolution = '1m' AND market_type = 'base_stock'),
-{_SURVIVING}, {filled("surviving")}
+{_SURVIVING}, {filled("surviving")}"""
+
+STOCK_PRICE_UPDATE = f"""
+WITH {_FILLED_STOCKS}
 SELECT '1m' AS resolution, * EXCLUDE (is_gap) FROM filled
 UNION ALL {resampled("filled", "('5m', 5), ('30m', 30), ('1d', 1440)")}
 """
 
+WEEKLY_PRICE_UPDATE = f"""
+WITH {_FILLED_STOCKS} {resampled("filled", "('1w', 10080)")}
+"""
+
 FUTURES_PRICE_UPDATE = f"""
 WITH {RESPONSES}, {_RUN_CONTRACTS},
 applied AS (
@@ -121,5 +127,6 @@ SELECT run_date, symbol, market_type,
        CASE market_type WHEN 'base_stock' THEN symbol WHEN 'derivative' THEN code END
            AS resolved_symbol,
        to_epoch - back_days::BIGINT * 86400 AS from_epoch, to_epoch
-FROM asked LEFT JOIN listings USING (symbol) LEFT JOIN contracts ON day = run_date AND alias = symbol
+FROM asked LEFT JOIN listings USING (symbol)
+LEFT JOIN contracts ON day = run_date AND alias = symbol
 """

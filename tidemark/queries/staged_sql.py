@@ -31,7 +31,8 @@ screened AS (
             WHEN 'stock_event' THEN 'symbol,timestamp,datetime,event' END THEN 'bad_header'
         END AS unread
     FROM staged_files
-    QUALIFY row_number() OVER (PARTITION BY dataset, run_folder, symbol ORDER BY entry_id DESC) = 1),
+    QUALIFY row_number() OVER (
+        PARTITION BY dataset, run_folder, symbol ORDER BY entry_id DESC) = 1),
 file_lines AS (
     SELECT entry_id, list_filter(
         regexp_extract_all(content, '{_FIELD}(?:,{_FIELD})*'), lambda line: line <> '')[2:] AS lines

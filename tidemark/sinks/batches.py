@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.files import Folder, literal_path
 from tidemark.functions.columns import total, without_nan
 from tidemark.session import ship_with_tasks
-from tidemark.sinks.files import Folder, literal_path
 
 ship_with_tasks(__name__)
 

@@ -10,12 +10,12 @@ from __future__ import annotations
 import time
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager, suppress
+from contextlib import closing, contextmanager, suppress
 from dataclasses import dataclass, field
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tidemark.functions.columns import without_nan
 from tidemark.session import cached, is_local
@@ -55,7 +55,7 @@ class Database:
 
     @classmethod
     def of_session(cls, spark: SparkSession, url: str | None = None, **options: Any) -> Database:
-        """The database at ``url``, or else the one that the setting ``spark.tidemark.jdbc.url`` names.
+        """The database at ``url``, or else the one named by ``spark.tidemark.jdbc.url``.
 
         A local session that names none gets an in-memory Derby database inside Spark's own process.
         """
@@ -69,9 +69,11 @@ class Database:
         return cls(spark, _EMBEDDED_URL, **options)
 
     def create_table(self, table: str, like: DataFrame, keys: Sequence[str] = ()) -> None:
-        """Create an empty table with the columns of ``like`` and ``keys`` as its primary key."""
-        self._insert(like.limit(0), table, keys)
-        if keys:
+        """Create a table with the columns of ``like`` and a primary key, unless it is there."""
+        self._create_filled(like.limit(0), table, keys)
+        with self._connection() as connection:
+            has_key = connection.getMetaData().getPrimaryKeys(None, None, table).next()
+        if keys and not has_key:
             alter = f"ALTER TABLE {_quoted(table)}"
             required = [f"{alter} ALTER COLUMN {_quoted(key)} SET NOT NULL" for key in keys]
             self._execute(*required, f"{alter} ADD PRIMARY KEY ({_listed(keys)})")
@@ -109,7 +111,7 @@ class Database:
         for attempt in range(1, self.attempts + 1):
             staging = f"staging_{uuid.uuid4().hex}"
             try:
-                self._insert(rows, staging, keys)
+                self._create_filled(rows, staging, keys)
                 if self._select('COUNT(*) AS "count"', staging) != (count,):
                     raise IncompleteStagingError(f"{staging} does not hold {count} rows.")
                 break
@@ -127,7 +129,7 @@ class Database:
         with suppress(Py4JJavaError):
             self._execute(f"DROP TABLE {_quoted(staging)}")
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         options = {"fetchsize": self.batch_size, "preferTimestampNTZ": "true", **self.properties}
         return self.spark.read.format("jdbc").options(url=self.url, **options)
 
@@ -135,26 +137,27 @@ class Database:
         query = f"SELECT {aggregates} FROM {_quoted(table)}"
         return tuple(self._reader().option("query", query).load().first())
 
-    def _insert(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+    def _create_filled(self, rows: DataFrame, table: str, keys: Sequence[str]) -> None:
+        """Create ``table`` and fill it from the executors; one that exists is left as it is."""
         options = {"batchsize": self.batch_size, "numPartitions": self.connections}
         text_keys = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
         if text_keys:
             kinds = ", ".join(f"`{name}` {_TEXT_KEY_TYPE}" for name in text_keys)
             options["createTableColumnTypes"] = kinds
         writer = rows.write.format("jdbc").options(**options, **self.properties)
-        writer.options(url=self.url, dbtable=_quoted(table)).save()
+        writer.options(url=self.url, dbtable=_quoted(table)).mode("ignore").save()
 
     def _execute(self, *statements: str) -> None:
+        with self._connection() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    def _connection(self) -> closing:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.properties.items():
             properties.setProperty(name, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        return closing(java.sql.DriverManager.getConnection(self.url, properties))
 
 
 def _quoted(name: str) -> str:

@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidemark.files import literal_path
 from tidemark.functions.clock import date_of
-from tidemark.sinks.files import literal_path
 
 
 @dataclass(frozen=True)

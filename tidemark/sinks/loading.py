@@ -145,11 +145,17 @@ def compact(table: Table, keys: Sequence[str] = (), version: Sequence[str] = ())
     return table.overwrite(keyed.latest_by_key(rows, keys, version) if keys else rows)
 
 
+def fold_crowded_parts(table: Table, max_folders: int = 64) -> None:
+    """Rewrite the parts that appends have spread over more than ``max_folders`` folders."""
+    if crowded := table.parts(max_folders + 1):
+        table.replace(crowded, table.read(crowded))
+
+
 def retain_days(table: Table, current_date: DateLike, keep_days: int = 5) -> set[Part]:
     """Drop the parts dated before the ``keep_days`` days that end at ``current_date``.
 
     Future and undated parts stay, and ``keep_days`` of 0 or less keeps everything. Returns the
-    parts dropped; their files become :meth:`Table.obsolete_folders`.
+    parts dropped; their files become :meth:`Table.obsolete_paths`.
     """
     if keep_days <= 0:
         return set()

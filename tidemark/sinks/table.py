@@ -5,8 +5,8 @@ stops in between loses rows. Here Spark writes every change to a new folder, and
 JSON file then names the folders that make up the table::
 
     prices/_commits/000000000002.json
-    prices/write-5f3a.../part_day=2026-06-22/*.parquet
-    prices/write-91c0.../part_day=2026-06-23/*.parquet
+    prices/write-1-5f3a.../part_day=2026-06-22/*.parquet
+    prices/write-2-91c0.../part_day=2026-06-23/*.parquet
 
 A commit also carries the job's state, which therefore advances exactly when the rows do. Nothing
 is ever deleted, so a DataFrame keeps reading the version it was made from. A table has one writer
@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
@@ -26,13 +27,15 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidemark.sinks.files import Folder
+from tidemark.files import Folder
 from tidemark.sinks.layout import PARQUET, FileFormat, Split, Spread
 
 #: The folder labels of one part, one per level of the split.
 Part = tuple[str, ...]
 State = Mapping[str, Any]
 
+_COMMITS = "_commits/*.json"
+# What Spark calls the folder of a null or empty label.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SHARDS_PER_PART = 8
 
@@ -85,9 +88,10 @@ class Table:
         """What jobs have recorded along with their rows."""
         return self._last_commit().state
 
-    def parts(self) -> set[Part]:
-        """The parts that the table has."""
-        return {_part_of(folder) for folder in self._last_commit().folders}
+    def parts(self, min_folders: int = 1) -> set[Part]:
+        """The parts that the table has, or those that appends have spread over many folders."""
+        counts = Counter(map(_part_of, self._last_commit().folders))
+        return {part for part, count in counts.items() if count >= min_folders}
 
     def parts_of(self, rows: DataFrame) -> set[Part] | None:
         """The parts that ``rows`` belong to; None, meaning all, if their columns cannot tell.
@@ -104,14 +108,17 @@ class Table:
         """The folders that hold the table or some of its parts, for any other tool to read."""
         return self._locate(self._last_commit(), parts)
 
-    def obsolete_folders(self) -> list[str]:
-        """The folders left by replaced parts and unfinished writes.
+    def obsolete_paths(self) -> list[str]:
+        """What the table no longer needs: replaced parts, failed writes and earlier commits.
 
-        They may be purged whenever no job is running.
+        They may be purged once the readers of earlier versions have finished. A write that is
+        still going on is never among them.
         """
         commit = self._last_commit()
         present = self._folder.find("write-*" + "/*=*" * len(commit.split))
-        return [f"{self.path}/{name}" for name in sorted(set(present) - set(commit.folders))]
+        settled = {name for name in present if int(name.split("-")[1]) <= commit.number}
+        names = sorted(settled - set(commit.folders)) + self._folder.find(_COMMITS)[:-1]
+        return [f"{self.path}/{name}" for name in names]
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows as of now. Only the folders of ``parts`` are listed and scanned."""
@@ -121,6 +128,10 @@ class Table:
             raise FileNotFoundError(f"There is no table at {self.path}.")
         return self._format.read(self.spark, schema, self._locate(commit, parts))
 
+    def read_like(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the parts that ``rows`` belong to."""
+        return self.read(self.parts_of(rows) if self.parts() else ())
+
     def overwrite(self, rows: DataFrame, state: State | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self.replace(None, rows, state)
@@ -141,7 +152,7 @@ class Table:
         schema = self._schema or rows.schema
         if parts is not None and last.schema is not None:
             schema = _extended(StructType.fromJson(last.schema), schema)
-        written, count = self._write(rows, schema)
+        written, count = self._write(rows, schema, f"write-{last.number + 1}-{uuid.uuid4().hex}")
         state = {**last.state, **(state or {})}
         self._publish(_Commit(last.number + 1, schema.jsonValue(), split, kept + written, state))
         return count
@@ -158,13 +169,13 @@ class Table:
         return [f"{self.path}/{folder}" for folder in chosen]
 
     def _last_commit(self) -> _Commit:
-        name = self._folder.find_last("_commits/*.json")
+        name = self._folder.find_last(_COMMITS)
         return _Commit() if name is None else _Commit(**json.loads(self._folder.read_text(name)))
 
     def _publish(self, commit: _Commit) -> None:
         self._folder.publish_text(f"_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
 
-    def _write(self, rows: DataFrame, schema: StructType) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, schema: StructType, name: str) -> tuple[list[str], int]:
         levels = [level.name for level in self.split]
         order = [*levels, *self._order]
         rows = _conformed(rows, schema).select("*", *(level.value() for level in self.split))
@@ -177,7 +188,6 @@ class Table:
         if order:
             rows = rows.sortWithinPartitions(*order)
 
-        name = f"write-{uuid.uuid4().hex}"
         writer = rows.select(*schema.names, *levels).write.partitionBy(*levels)
         writer = writer.format(self._format.source).options(**self._format.write_options)
         writer.save(f"{self.path}/{name}")
@@ -185,10 +195,11 @@ class Table:
         return (self._folder.find(name + "/*=*" * len(levels)) if count else []), count
 
     def _balanced(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
-        """Deal each part out in a few shards; Spark then joins small shards and splits large ones."""
+        """Cut each part into a few shards; Spark then joins small shards and splits large ones."""
         keys = list(levels)
         if levels and self._order:
-            rows = rows.withColumn("_shard", F.pmod(F.hash(self._order[0]), F.lit(_SHARDS_PER_PART)))
+            shard = F.pmod(F.hash(self._order[0]), F.lit(_SHARDS_PER_PART))
+            rows = rows.withColumn("_shard", shard)
             keys.append("_shard")
         # Stateful streams turn adaptive execution off, and the hint with it.
         if keys and rows.sparkSession.conf.get("spark.sql.adaptive.enabled") != "true":
@@ -198,7 +209,8 @@ class Table:
 
 def _extended(stored: StructType, incoming: StructType) -> StructType:
     """Stored columns keep their types, since older files stay in the table; new ones follow."""
-    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
+    added = [column for column in incoming if column.name not in stored.names]
+    return StructType([*stored, *added])
 
 
 def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -10,9 +10,9 @@ from tidemark.functions.columns import with_columns_once
 from tidemark.functions.typed import read_json, read_money
 from tidemark.operators.ads import MONEY_SUM, NAMES, as_total_rows, normalize_ad_rows
 from tidemark.operators.ordered import running_totals
-from tidemark.operators.paging import pages_reached
 from tidemark.sources.feeds import AD_REPORT
 from tidemark.sources.pages import REQUEST, page_records, with_fields
+from tidemark.sources.paging import pages_reached
 
 _COLUMNS = ("account_id", "run_date", "page_no", "position", "report_date", "day", *NAMES, *FIGURES)
 
@@ -36,8 +36,8 @@ def covering_pages(opened: DataFrame, threshold: float = 0.99) -> DataFrame:
         return (so_far + F.coalesce(amount, F.lit(0))).cast(MONEY_SUM)
 
     claimed = F.when(F.col("page_no") == 1, _amounts(F.array("totals"))[0])
-    priced = with_columns_once(opened.where(F.col("page_no") >= 1), {"_amounts": _amounts(F.col("records"))})
-    pages = priced.select(
+    numbered = opened.where(F.col("page_no") >= 1)
+    pages = with_columns_once(numbered, {"_amounts": _amounts(F.col("records"))}).select(
         *REQUEST,
         "page_no",
         (F.col("has_next") & (F.get("_amounts", 0) > 0)).alias("_has_more_spend"),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.sinks.files import literal_path
+from tidemark.files import literal_path
 
 _OHLCV = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
 
@@ -80,3 +80,8 @@ def stream_table(spark: SparkSession, folder: str, name: str, **options: str) ->
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = _location(folder, name) + ".{parquet}"
     return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+
+
+def of_feed(landed: DataFrame, feed: str) -> DataFrame:
+    """The responses or pages of one feed."""
+    return landed.where(landed["feed"] == feed)

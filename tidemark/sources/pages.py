@@ -11,6 +11,7 @@ from tidemark.functions.columns import choose, with_columns_once
 from tidemark.functions.typed import json_shape, read_json
 from tidemark.operators.keyed import latest_by_key
 from tidemark.sources.feeds import FEEDS, Feed
+from tidemark.sources.landing import of_feed
 
 #: The columns that identify a request, whose answer is a series of pages.
 REQUEST = ("feed", "account_id", "run_date")
@@ -64,7 +65,7 @@ def open_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
 def open_last_pages(pages: DataFrame, feed: Feed) -> DataFrame:
     """The last attempt at each page of one feed, opened."""
-    return open_pages(last_pages(pages.where(F.col("feed") == feed.name)), [feed])
+    return open_pages(last_pages(of_feed(pages, feed.name)), [feed])
 
 
 def bad_pages(opened: DataFrame) -> DataFrame:
@@ -75,9 +76,8 @@ def bad_pages(opened: DataFrame) -> DataFrame:
 
 def page_records(opened: DataFrame, feed: Feed) -> DataFrame:
     """One row per record on the feed's ok pages, with its page, ``position`` and typed fields."""
-    listed = opened.where(F.col("feed") == feed.name).select(
-        *_ORIGIN, F.posexplode("records").alias("_index", "_json")
-    )
+    each = F.posexplode("records").alias("_index", "_json")
+    listed = of_feed(opened, feed.name).select(*_ORIGIN, each)
     numbered = listed.select(*_ORIGIN, (F.col("_index") + 1).alias("position"), "_json")
     return with_fields(numbered, "_json", feed)
 

@@ -22,9 +22,8 @@ def pages_reached(opened: DataFrame, goes_on: Column) -> DataFrame:
     page_no = F.col("page_no").cast("bigint")
     passed = F.when(goes_on, page_no)
     # The request ends at the lowest number that is asked for, as 1 always is, but not passed.
-    numbers = F.stack(
-        F.lit(3), F.lit(1).cast("bigint"), F.lit(False), passed + 1, F.lit(False), passed, F.lit(True)
-    )
+    marks = [(F.lit(1).cast("bigint"), False), (passed + 1, False), (passed, True)]
+    numbers = F.stack(F.lit(len(marks)), *(F.lit(value) for mark in marks for value in mark))
     ends = (
         opened.select(*REQUEST, numbers.alias("_number", "_passed"))
         .groupBy(*REQUEST, "_number")

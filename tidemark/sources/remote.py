@@ -26,7 +26,9 @@ Transport = Callable[[str, str | None, Mapping[str, str]], str]
 
 _ANSWER = "attempt INT, fetched_at TIMESTAMP_NTZ, body STRING, error STRING"
 _ANSWER_TYPES = (pa.int32(), pa.timestamp("us"), pa.string(), pa.string())
-_WORTH_RETRYING = (HTTPStatus.UNAUTHORIZED, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
+_WORTH_RETRYING = (
+    HTTPStatus.UNAUTHORIZED, HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS
+)
 _TIMEOUT_SECONDS = 30
 # A task holds the answers to this many requests in memory at a time.
 _REQUESTS_PER_CHUNK = 64
@@ -34,7 +36,10 @@ _REQUESTS_PER_CHUNK = 64
 
 def http_transport(url: str, form: str | None, headers: Mapping[str, str]) -> str:
     """GET ``url``, or POST to it if there is a ``form``."""
-    request = Request(url, None if form is None else form.encode(), dict(headers))
+    request = Request(url, None if form is None else form.encode())
+    # Credentials must not follow a redirect to another host.
+    for name, value in headers.items():
+        request.add_unredirected_header(name, value)
     with urlopen(request, timeout=_TIMEOUT_SECONDS) as answer:
         return answer.read().decode(answer.headers.get_content_charset() or "utf-8")
 

@@ -30,11 +30,6 @@ _OBJECTS_SCHEMA = """
 _EVENTS_SCHEMA = "ARRAY<STRUCT<time STRING, text STRING>>"
 
 
-def of_feed(landed: DataFrame, feed: str) -> DataFrame:
-    """The responses or pages of one feed."""
-    return landed.where(F.col("feed") == feed)
-
-
 def last_responses(responses: DataFrame) -> DataFrame:
     """Each run's last attempt per symbol, which supersedes earlier ones even if it failed."""
     return latest_by_key(responses, ["feed", "run_date", "symbol"], ["response_id"])

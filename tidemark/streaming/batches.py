@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sinks.loading import Combine, combine_into
+from tidemark.sinks.loading import Combine, combine_into, fold_crowded_parts
 from tidemark.sinks.table import Table
 from tidemark.warehouse import Warehouse
 
@@ -40,6 +40,7 @@ class Batch:
         """Add ``rows`` to the table, once."""
         if not self._is_in(table):
             table.append(rows, self._mark)
+            fold_crowded_parts(table)
 
     def combine(self, table: Table, rows: DataFrame, keys: Sequence[str], combine: Combine) -> None:
         """Replace the parts that hold the keys of ``rows`` by ``combine(stored, rows)``, once."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.clock import bucket_start, date_of
+from tidemark.functions.clock import bucket_start
 from tidemark.functions.lookback import covered_dates
 from tidemark.functions.resolutions import DAY, resolution_minutes
 from tidemark.operators.bars import MINUTE_KEY, OHLCV, current_minute_bars, resample
@@ -17,11 +17,10 @@ from tidemark.session import cached
 from tidemark.sinks.layout import by_day, by_month
 from tidemark.sinks.loading import reload_slices, upsert_into
 from tidemark.sinks.table import Table
-from tidemark.sources.landing import SCHEMAS
+from tidemark.sources.landing import SCHEMAS, of_feed
 from tidemark.sources.responses import (
     EVENTS,
     PRICES,
-    of_feed,
     open_responses,
     response_bars,
     response_events,
@@ -35,7 +34,9 @@ _LANDED_BARS = """
     volume DOUBLE, response_id BIGINT
 """
 _OWNERS = "symbol STRING, day DATE, run_date DATE, response_id BIGINT"
-_ALERTS = "symbol STRING, event_epoch BIGINT, response_id BIGINT, line STRING"
+_ALERTS = """
+    symbol STRING, event_epoch BIGINT, event_time TIMESTAMP_NTZ, response_id BIGINT, line STRING
+"""
 
 
 def landed_bars_table(warehouse: Warehouse) -> Table:
@@ -62,13 +63,9 @@ def stream_price_reload(
         with cached(open_responses(batch.rows)) as opened:
             days = F.explode(covered_dates("run_date", "back_days")).alias("day")
             claims = opened.where(F.col("record_count") > 0).select("symbol", days, *rank)
-            with cached(newer_rows(owners.read(owners.parts_of(claims)), claims, key, rank)) as won:
-                bars = response_bars(opened, ["symbol", "response_id"])
-                bars = bars.withColumn("day", date_of("bar_time"))
-                owned = bars.join(won, [*key, "response_id"], "left_semi")
-                owned = owned.select(*MINUTE_KEY, *OHLCV, "response_id", "position")
+            with cached(newer_rows(owners.read_like(claims), claims, key, rank)) as won:
                 # Both writes can be repeated: a response wins again against itself.
-                reload_slices(table, latest_by_key(owned, MINUTE_KEY, ["position"]), won, "bar_time")
+                reload_slices(table, _bars_of_owners(opened, won), won, "bar_time")
                 upsert_into(owners, won, key)
             batch.append(failures, unsound_responses(opened))
 
@@ -76,8 +73,19 @@ def stream_price_reload(
     return start_stream("price_reload", minutes, warehouse, handle, interval)
 
 
+def _bars_of_owners(opened: DataFrame, owners: DataFrame) -> DataFrame:
+    bars = response_bars(opened, ["symbol", "response_id"]).withColumnRenamed("bar_date", "day")
+    owned = bars.join(owners, ["symbol", "day", "response_id"], "left_semi")
+    sent = owned.select(*MINUTE_KEY, *OHLCV, "response_id", "position")
+    return latest_by_key(sent, MINUTE_KEY, ["position"])
+
+
 def stream_bar_rollup(
-    revisions: DataFrame, warehouse: Warehouse, *, resolution: str = "30m", interval: str | None = None
+    revisions: DataFrame,
+    warehouse: Warehouse,
+    *,
+    resolution: str = "30m",
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the ``rollup`` bars of a resolution right while minute bars and corrections arrive.
 
@@ -100,7 +108,7 @@ def stream_bar_rollup(
         batch.append(log, batch.rows)
         with cached(bucketed(batch.rows).select(*bucket).distinct()) as touched:
             starts = touched.withColumnRenamed("_bucket", "bar_time")
-            logged = bucketed(log.read(log.parts_of(starts)))
+            logged = bucketed(log.read_like(starts))
             current = current_minute_bars(join_summary(logged, touched, bucket, "left_semi"))
             parts = table.parts_of(starts)
             untouched = table.read(parts).join(starts, list(MINUTE_KEY), "left_anti")
@@ -128,7 +136,7 @@ def stream_event_alerts(
         mentions = response_events(open_responses(batch.rows), ["symbol", "response_id"])
         with cached(first_sightings(mentions)) as sighted:
             first, last = sighted.agg(F.min("event_epoch"), F.max("event_epoch")).first()
-            announced = outbox.read(outbox.parts_of(sighted)).select(*EVENT_KEY)
+            announced = outbox.read_like(sighted).select(*EVENT_KEY)
             known = events.select(*EVENT_KEY).unionByName(announced)
             known = known.where(F.col("event_epoch").between(first, last)).distinct()
             batch.append(outbox, sighted.join(known, list(EVENT_KEY), "left_anti"))

@@ -14,15 +14,15 @@ from tidemark.session import cached
 from tidemark.sinks.layout import Spread, by_month
 from tidemark.sinks.table import Table
 from tidemark.sources.feeds import CONVERSIONS
+from tidemark.sources.landing import of_feed
 from tidemark.sources.pages import bad_pages, open_pages, page_records
-from tidemark.sources.responses import of_feed
 from tidemark.streaming.batches import Batch, start_stream
 from tidemark.warehouse import Warehouse
 
 _CONVERSION_RECORDS = """
     page_id BIGINT, position INT, account_id BIGINT, conversion_id BIGINT,
     converted_at TIMESTAMP_NTZ, offer STRING, status STRING, sale_amount DOUBLE, payout DOUBLE,
-    currency STRING
+    currency STRING, run_date DATE
 """
 _CAMPAIGN_TOTALS = """
     report_date DATE, campaign_id STRING, line_count BIGINT, impressions BIGINT, clicks BIGINT,
@@ -38,7 +38,7 @@ def landed_conversions_table(warehouse: Warehouse) -> Table:
 def stream_conversion_pages(
     pages: DataFrame, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of conversion pages as they land: all history first, then only new pages."""
+    """Append the records of conversion pages as they land: all history first, then what is new."""
     table = landed_conversions_table(warehouse)
     quarantine = warehouse.per_run("quarantine/streamed_conversion_pages")
 

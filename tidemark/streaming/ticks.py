@@ -33,18 +33,14 @@ def _new_ticks(batch: Batch, warehouse: Warehouse) -> Iterator[DataFrame]:
     Deliveries of a tick share its date and id, so only those dates and that range of ids are looked
     up. Ids rise over time, which lets Parquet statistics skip nearly all older files.
     """
-    seen = warehouse.table(
-        f"state/{batch.stream}_ticks",
-        "tick_id BIGINT",
-        split=[by_day("tick_time")],
-        order=["tick_id"],
-    )
-    ticks = batch.rows
-    days, low, high = ticks.agg(F.collect_set(trade_date()), F.min("tick_id"), F.max("tick_id")).first()
+    layout = {"split": [by_day("bar_date")], "order": ["tick_id"]}
+    seen = warehouse.table(f"state/{batch.stream}_ticks", "tick_id BIGINT, bar_date DATE", **layout)
+    span = batch.rows.agg(F.collect_set(trade_date()), F.min("tick_id"), F.max("tick_id"))
+    days, low, high = span.first()
     known = seen.read(day_parts(days)).where(F.col("tick_id").between(low, high))
-    with cached(ticks.distinct().join(known, "tick_id", "left_anti")) as new:
+    with cached(batch.rows.distinct().join(known, "tick_id", "left_anti")) as new:
         yield new
-        batch.append(seen, new)
+        batch.append(seen, new.select("tick_id", trade_date()))
 
 
 def _merge(batch: Batch, table: Table, states: DataFrame, key: Sequence[str]) -> None:
@@ -115,7 +111,8 @@ def stream_provisional_bars(
     """
     minutes = resolution_minutes(resolution)
     # Spark counts windows from a Thursday; our weeks start on Monday.
-    window = F.window("_instant", f"{minutes} minutes", startTime="4 days" if minutes == WEEK else None)
+    offset = "4 days" if minutes == WEEK else None
+    window = F.window("_instant", f"{minutes} minutes", startTime=offset)
     unique = (
         ticks.withColumn("_instant", to_instant("tick_time"))
         .withWatermark("_instant", horizon)
