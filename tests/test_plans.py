@@ -59,7 +59,8 @@ def test_filters_and_projections_reach_the_scan(plan):
 
 
 def test_payloads_are_parsed_once(plan):
-    assert plan("scan_staged_bars").count("regexp_extract_all") <= 2
+    assert plan("scan_staged_bars").count("regexp_extract_all(content") == 1
+    assert plan("scan_staged_bars").count("split(") == 1
     assert plan("download_summary").count("from_json") == 4
 
 

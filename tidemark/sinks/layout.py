@@ -44,11 +44,13 @@ _CSV_WRITING = {
     # Fields may hold line breaks, so a file cannot be split between tasks and must stay small.
     "maxRecordsPerFile": "1000000",
 }
+# By default the reader takes a NUL character beside a quote for an escape, and drops it.
+_CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"})
-CSV = FileFormat("csv", _CSV_WRITING, {**_CSV_DIALECT, "multiLine": "true"})
+CSV = FileFormat("csv", _CSV_WRITING, _CSV_READING)
 
 
 class Spread(Enum):
