@@ -9,6 +9,7 @@ import pytest
 from tests import builders as b
 from tests.support import land, rows_of, sample_folder
 from tidemark import cli, session
+from tidemark.sinks.database import Database
 
 
 def run(job, landing, warehouse, *options):
@@ -56,6 +57,32 @@ def test_fetched_pages_are_loaded_by_the_next_job(landing, warehouse):
     assert rows_of(warehouse.table("conversions_records").read(), "conversion_id") == [(71,), (81,)]
 
 
+def test_a_table_is_exported_to_each_kind_of_receiver(spark, landing, warehouse, tmp_path, capsys):
+    land(landing, "payout_ledger", [{"id": 1, "order_time": "2026-03-08 02:30:00"}, {"id": 2}])
+    run("import_ledger", landing, warehouse)
+    shared = ("--set=table=payout_ledger", '--set=mapping={"no": "id", "at": "order_time"}')
+    database = Database.of_session(spark)
+    jdbc = (f"--set=url={database.url}", "--set=target=exported", '--set=keys=["no"]')
+    run("export_to_database", landing, warehouse, *shared, *jdbc)
+    run(
+        "export_to_rest",
+        landing,
+        warehouse,
+        *shared,
+        "--set=url=data:,taken",
+        "--set=connections=1",
+    )
+    run("export_to_csv", landing, warehouse, *shared, f"--set=path={tmp_path}/export")
+
+    *_, delivery, folder = capsys.readouterr().out.splitlines()
+    assert rows_of(database.read("exported")) == [(1, "2026-03-08 02:30:00"), (2, None)]
+    assert delivery == "Delivery(batches=1, records=2)"
+    assert rows_of(spark.read.csv(folder, header=True)) == [
+        ("1", "2026-03-08 02:30:00"),
+        ("2", None),
+    ]
+
+
 def test_a_streaming_job_works_off_what_has_landed(landing, warehouse):
     land(landing, "ad_rows", [b.ad_line("7 promo", 1)] * 2)
     run("stream_ad_spend", landing, warehouse)

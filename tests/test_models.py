@@ -11,9 +11,8 @@ from tests.support import NAN, assert_same_rows, database_of, frame, rows_of, sa
 from tidemark.models import approval, conversion, volume_profiles
 from tidemark.models.rates import RateModel, fit_rate_model
 from tidemark.operators import payouts, ticks
-from tidemark.queries.ads_sql import AD_LINES
+from tidemark.queries import ads_sql, bars_sql, payouts_sql, ticks_sql
 from tidemark.queries.catalog import QUERIES
-from tidemark.queries.common_sql import CURRENT_MINUTES, ORDER_RECORDS, TICKS
 from tidemark.sources.landing import read_table
 
 
@@ -52,12 +51,9 @@ def test_a_saved_rate_model_recovers_effects_and_copes_with_unseen_levels(spark,
 def test_conversion_rates_beat_both_baselines_on_later_days(spark, warehouse, sample):
     lines = read_table(spark, sample, "ad_rows")
     rows = conversion.predict_conversion_rates(lines, warehouse, "2026-06-19").collect()
-    usable = f"WITH {AD_LINES} FROM dated WHERE clicks > 0 AND conversions BETWEEN 0 AND clicks"
-    sums = f"sum(clicks), sum(conversions) FROM ({usable}) WHERE report_date"
-    later = select(sample, f"SELECT campaign, zone, geo, {sums} >= '2026-06-19' GROUP BY ALL")
-    assert_same_rows([row[:5] for row in rows], later)
+    assert_same_rows([row[:5] for row in rows], select(sample, ads_sql.LATER_PLACEMENTS))
 
-    past = select(sample, f"SELECT campaign, {sums} < '2026-06-19' GROUP BY ALL")
+    past = select(sample, ads_sql.EARLIER_CAMPAIGNS)
     overall = sum(hits for _, _, hits in past) / sum(tries for _, tries, _ in past)
     own = {name: (hits + 20 * overall) / (tries + 20) for name, tries, hits in past}
     losses = [
@@ -73,13 +69,7 @@ def test_conversion_rates_beat_both_baselines_on_later_days(spark, warehouse, sa
 def test_approval_chances_beat_the_advertiser_baseline_on_later_orders(spark, warehouse, sample):
     records = read_table(spark, sample, "payout_records")
     rows = approval.predict_approvals(records, warehouse, "2026-05-10").collect()
-    orders = select(
-        sample,
-        f"""WITH {ORDER_RECORDS}
-        SELECT id, CASE lower(status) WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END AS label,
-               if(label IS NULL, 'open', if(order_time < '2026-05-10', 'train', 'test')), advertiser
-        FROM newest WHERE order_time IS NOT NULL""",
-    )
+    orders = select(sample, payouts_sql.LABELLED_ORDERS)
     assert_same_rows(
         [(row.id, row.label, row.split) for row in rows], [order[:3] for order in orders]
     )
@@ -118,13 +108,7 @@ def test_odd_orders_get_a_chance_that_later_verdicts_do_not_change(spark, wareho
 
 
 def test_clusters_equal_a_plain_k_means(spark, warehouse, sample):
-    periods = ((0, 9), (10, 10), (11, 12), (13, 13), (14, 23))
-    sums = ", ".join(f"sum(if(hour(bar_time) BETWEEN {a} AND {z}, volume, 0))" for a, z in periods)
-    rows = select(
-        sample,
-        f"""WITH {CURRENT_MINUTES}
-        SELECT symbol, {sums} FROM current_minutes WHERE volume > 0 GROUP BY ALL""",
-    )
+    rows = select(sample, bars_sql.VOLUME_BY_PERIOD)
     volumes = np.array([row[1:] for row in rows])
     shares, centres = volumes / volumes.sum(axis=1, keepdims=True), np.eye(5) * 0.5 + 0.1
 
@@ -158,12 +142,7 @@ def test_a_tie_goes_to_the_lowest_cluster(spark, warehouse):
 
 
 def test_order_counts_are_estimated_within_five_percent(spark, sample):
-    exact = select(
-        sample,
-        f"""WITH {ORDER_RECORDS}
-        SELECT grouping(advertiser) = 1, advertiser, count(*), count(DISTINCT id)
-        FROM order_records WHERE id IS NOT NULL GROUP BY ROLLUP (advertiser)""",
-    )
+    exact = select(sample, payouts_sql.EXACT_ORDER_COUNTS)
     estimates = {row[:3]: row[3] for row in QUERIES["approx_order_counts"](spark, sample).collect()}
     assert estimates == pytest.approx({row[:3]: row[3] for row in exact}, rel=0.05, abs=2)
 
@@ -180,10 +159,7 @@ def test_an_order_fetched_on_many_days_counts_once(spark):
 
 
 def test_delay_quantiles_are_close_in_rank(spark, sample):
-    delay = "floor((epoch_us(received_at) - epoch_us(tick_time)) / 1000)"
-    delays = dict(
-        select(sample, f"WITH {TICKS} SELECT symbol, list({delay}) FROM ticks GROUP BY ALL")
-    )
+    delays = dict(select(sample, ticks_sql.EXACT_TICK_DELAYS))
     rows = QUERIES["approx_tick_delay"](spark, sample).collect()
     assert {row.symbol for row in rows} == set(delays)
     for symbol, count, *quantiles, longest in rows:

@@ -15,7 +15,7 @@ from tests import builders as b
 from tests.support import frame, rows_of
 from tidemark.plans import fetching
 from tidemark.session import ship_with_tasks
-from tidemark.sinks.batches import Delivery, FolderSender, send_batches
+from tidemark.sinks.batches import Delivery, FolderSender, HttpSender, send_batches
 from tidemark.sources.remote import Service, fetch
 from tidemark.sources.responses import last_responses
 
@@ -147,6 +147,16 @@ def test_batches_are_bounded_and_the_same_when_sent_again(spark, tmp_path):
     assert deliver("second", 7) == (delivery, batches)
 
 
+def test_a_batch_is_posted_as_json_with_its_id():
+    posts = []
+    sender = HttpSender(
+        "https://table.invalid", {"Token": "made-up"}, lambda *post: posts.append(post)
+    )
+    sender("7", "[{}]")
+    headers = {"Content-Type": "application/json", "X-Batch-Id": "7", "Token": "made-up"}
+    assert posts == [("https://table.invalid", "[{}]", headers)]
+
+
 @pytest.mark.parametrize("failures", [4, 5])
 def test_a_batch_is_tried_five_times(spark, tmp_path, failures):
     tally = tmp_path / "attempts"

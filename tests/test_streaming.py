@@ -12,8 +12,8 @@ from tests import builders as b
 from tests.support import assert_matches_sql, database_of, land, rows_of, sample_folder
 from tidemark.operators.payouts import LEDGER_COLUMNS
 from tidemark.plans.maintenance import import_ledger
+from tidemark.queries import ads_sql, pages_sql, payouts_sql, prices_sql, ticks_sql
 from tidemark.queries.catalog import sql_of
-from tidemark.queries.common_sql import ORDER_RECORDS, REPORT_DATE, RESPONSES
 from tidemark.sources.landing import read_table, stream_table
 from tidemark.streaming import market, marketing, ticks
 
@@ -45,7 +45,7 @@ CASES = {
         ticks.read_minute_bars,
         "state/live_minute_bars_ticks",
         "late_ticks",
-        "SELECT DISTINCT * FROM live_ticks WHERE received_at > tick_time + INTERVAL 10 MINUTE",
+        ticks_sql.LATE_TICKS,
     ),
     "stream_bar_rollup": Case(
         "minute_bars",
@@ -59,8 +59,7 @@ CASES = {
         lambda warehouse: market.landed_bars_table(warehouse).read(),
         "state/bar_owners",
         "quarantine/streamed_price_responses",
-        f"""WITH {RESPONSES}
-        FROM responses WHERE feed = 'prices' AND resolution = '1m' AND NOT sound""",
+        prices_sql.FAILED_MINUTE_RESPONSES,
     ),
     "stream_event_alerts": Case(
         "market_responses",
@@ -74,7 +73,7 @@ CASES = {
         lambda warehouse: marketing.landed_conversions_table(warehouse).read().drop("run_date"),
         "quarantine/streamed_conversion_pages",
         "quarantine/streamed_conversion_pages",
-        f"FROM ({sql_of('unwrap_report_pages')}) WHERE feed = 'conversions' AND state <> 'ok'",
+        pages_sql.BAD_CONVERSION_PAGES,
     ),
     "stream_payout_upsert": Case(
         "payout_records",
@@ -82,7 +81,7 @@ CASES = {
         lambda warehouse: warehouse.ledger().read().select(*LEDGER_COLUMNS),
         "quarantine/streamed_payout_records",
         "quarantine/streamed_payout_records",
-        f"WITH {ORDER_RECORDS} FROM order_records WHERE id IS NULL OR sale_amount IS NULL",
+        payouts_sql.UNUSABLE_RECORDS,
     ),
     "stream_ad_spend": Case(
         "ad_rows",
@@ -90,7 +89,7 @@ CASES = {
         lambda warehouse: marketing.campaign_totals_table(warehouse).read(),
         "quarantine/streamed_ad_rows",
         "quarantine/streamed_ad_rows",
-        f"FROM ad_rows WHERE ({REPORT_DATE}) IS NULL",
+        ads_sql.UNDATED_AD_LINES,
     ),
 }
 

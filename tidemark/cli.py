@@ -19,6 +19,7 @@ from tidemark.plans import (
     ads,
     affiliates,
     events,
+    exports,
     extracts,
     fetching,
     ledger,
@@ -66,6 +67,9 @@ _BATCH_JOBS = (
     marketing.run_marketing_day,
     extracts.extract_page_records,
     extracts.export_conversions,
+    exports.export_to_database,
+    exports.export_to_rest,
+    exports.export_to_csv,
     ledger.upsert_order_fields,
     ledger.register_order_ids,
     ledger.delete_orders,

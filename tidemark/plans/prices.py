@@ -22,6 +22,7 @@ from tidemark.functions.clock import (
     midnight,
     week_start,
 )
+from tidemark.functions.columns import total
 from tidemark.functions.futures import ALIASES, resolve_alias
 from tidemark.functions.lookback import date_range, is_covered
 from tidemark.functions.resolutions import (
@@ -46,7 +47,7 @@ from tidemark.operators.runs import (
 from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, has_sessions, session_grid
 from tidemark.plans.staged_files import judged_runs
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
-from tidemark.session import cached, in_parallel
+from tidemark.session import cached, in_parallel, tasks_for
 from tidemark.sinks.loading import reload_slices, store_report
 from tidemark.sinks.table import Table
 from tidemark.sources.landing import of_feed
@@ -210,6 +211,12 @@ def _stage(
 
     Those of the resolution ``filled`` are put on the session grid, if it is an intraday one.
     """
+    with cached(_staging_entries(last, filled, calendar)) as entries:
+        area.stage(days, entries, _staging_records(entries, resolution_minutes(filled), calendar))
+
+
+def _staging_entries(last: DataFrame, filled: str, calendar: Calendar) -> DataFrame:
+    """Each response's bars, its ``error`` if it cannot be staged, and else its ``record_count``."""
     step = resolution_minutes(filled)
     on_grid = (F.col("resolution") == filled) & (F.col("record_count") > 0) & F.lit(step < DAY)
     error = F.coalesce(
@@ -219,29 +226,35 @@ def _stage(
     )
     dates = F.array_distinct(F.transform("bars.epoch", lambda at: date_of(epoch_to_local(at))))
     slots = F.array_size(dates).cast("bigint") * F.array_size(session_grid(calendar, step))
-    judged = open_responses(last).select(
+    return open_responses(last).select(
         *RUN_SYMBOL,
         *("staged_symbol", "resolution", "back_days", "exchange", "bars", "problem"),
         error.alias("error"),
         on_grid.alias("on_grid"),
         F.when(on_grid, slots).otherwise(F.col("record_count")).alias("record_count"),
     )
-    series = [*RUN_SYMBOL, "staged_symbol"]
-    with cached(judged):
-        good = judged.where(F.isnull("error"))
-        sparse = response_bars(good.where("on_grid"), [*series, "exchange"])
-        dense = fill_gaps(sparse, ["position"], series=series, calendar=calendar, step=step)
-        as_received = response_bars(good.where(~F.col("on_grid")), series)
-        records = dense.unionByName(as_received, allowMissingColumns=True).select(
-            "run_date",
-            F.coalesce("position", local_to_epoch("bar_time")).alias("position"),
-            F.col("staged_symbol").alias("symbol"),
-            local_to_epoch("bar_time").alias("timestamp"),
-            F.col("bar_time").alias("datetime"),
-            *OHLCV,
-            date_of("bar_time").alias("date"),
-        )
-        area.stage(days, judged, records)
+
+
+def _staging_records(entries: DataFrame, step: int, calendar: Calendar) -> DataFrame:
+    """The rows of the CSV files, with ``run_date`` and ``position``."""
+    good, series = entries.where(F.isnull("error")), [*RUN_SYMBOL, "staged_symbol"]
+    to_fill = good.where("on_grid")
+    # Shuffling whole responses once spares gap filling both of its shuffles of single bars. Spark
+    # would size that shuffle by the few bytes going in, not by the many rows coming out.
+    (filled_rows,) = to_fill.agg(total("record_count")).first()
+    to_fill = to_fill.repartition(tasks_for(entries.sparkSession, filled_rows), *RUN_SYMBOL)
+    sparse = response_bars(to_fill, [*series, "exchange"])
+    dense = fill_gaps(sparse, ["position"], series=series, calendar=calendar, step=step)
+    as_received = response_bars(good.where(~F.col("on_grid")), series)
+    return concat_batches(dense, as_received).select(
+        "run_date",
+        F.coalesce("position", local_to_epoch("bar_time")).alias("position"),
+        F.col("staged_symbol").alias("symbol"),
+        local_to_epoch("bar_time").alias("timestamp"),
+        F.col("bar_time").alias("datetime"),
+        *OHLCV,
+        date_of("bar_time").alias("date"),
+    )
 
 
 class _PriceJob:

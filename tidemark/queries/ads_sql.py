@@ -115,3 +115,16 @@ STREAM_AD_SPEND = f"""
 WITH {AD_LINES}
 SELECT report_date, campaign_id, count(*) AS line_count, {_SUMS} FROM dated GROUP BY ALL
 """
+
+UNDATED_AD_LINES = f"WITH {AD_LINES} FROM ad_lines WHERE report_date IS NULL"
+
+_OUTCOMES = """sum(clicks), sum(conversions) FROM dated
+WHERE clicks > 0 AND conversions BETWEEN 0 AND clicks"""
+
+# The rows that the conversion model predicts, and the totals that its baselines learn from.
+LATER_PLACEMENTS = f"""
+WITH {AD_LINES} SELECT campaign, zone, geo, {_OUTCOMES} AND report_date >= '2026-06-19' GROUP BY ALL
+"""
+EARLIER_CAMPAIGNS = f"""
+WITH {AD_LINES} SELECT campaign, {_OUTCOMES} AND report_date < '2026-06-19' GROUP BY ALL
+"""

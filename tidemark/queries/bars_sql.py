@@ -113,3 +113,13 @@ SELECT symbol, bar_date, m.close AS minute_close, d.close AS daily_close,
             ELSE 'ok' END AS verdict
 FROM m FULL JOIN d USING (symbol, bar_date)
 """
+
+_PERIOD_VOLUMES = ", ".join(
+    f"sum(if(hour(bar_time) BETWEEN {first} AND {last}, volume, 0))"
+    for first, last in ((0, 9), (10, 10), (11, 12), (13, 13), (14, 23))
+)
+
+VOLUME_BY_PERIOD = f"""
+WITH {CURRENT_MINUTES}
+SELECT symbol, {_PERIOD_VOLUMES} FROM current_minutes WHERE volume > 0 GROUP BY ALL
+"""

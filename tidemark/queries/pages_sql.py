@@ -248,3 +248,5 @@ WHERE is_last AND run_date = '2026-06-23' AND converted_at::DATE = '2026-06-22'
 UNION ALL
 SELECT 'payouts', 3, count(DISTINCT id), 1 FROM taken_payouts WHERE run_date = '2026-06-23'
 """
+
+BAD_CONVERSION_PAGES = f"FROM ({UNWRAP_REPORT_PAGES}) WHERE feed = 'conversions' AND state <> 'ok'"

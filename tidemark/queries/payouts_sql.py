@@ -81,3 +81,21 @@ applied AS (
     FROM winners w LEFT JOIN ledger l USING (id) WHERE (l.updated_date > fetched_at) IS NOT TRUE)
 SELECT * FROM applied UNION ALL SELECT * FROM ledger ANTI JOIN applied USING (id)
 """
+
+UNUSABLE_RECORDS = f"""
+WITH {ORDER_RECORDS} FROM order_records WHERE id IS NULL OR sale_amount IS NULL
+"""
+
+EXACT_ORDER_COUNTS = f"""
+WITH {ORDER_RECORDS}
+SELECT grouping(advertiser) = 1 AS is_total, advertiser, count(*), count(DISTINCT id)
+FROM order_records WHERE id IS NOT NULL GROUP BY ROLLUP (advertiser)
+"""
+
+LABELLED_ORDERS = f"""
+WITH {ORDER_RECORDS}
+SELECT id, CASE lower(status) WHEN 'approved' THEN 1 WHEN 'rejected' THEN 0 END AS label,
+       if(label IS NULL, 'open', if(order_time < '2026-05-10', 'train', 'test')) AS split,
+       advertiser
+FROM newest WHERE order_time IS NOT NULL
+"""

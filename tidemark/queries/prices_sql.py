@@ -130,3 +130,7 @@ SELECT run_date, symbol, market_type,
 FROM asked LEFT JOIN listings USING (symbol)
 LEFT JOIN contracts ON day = run_date AND alias = symbol
 """
+
+FAILED_MINUTE_RESPONSES = f"""
+WITH {RESPONSES} FROM responses WHERE feed = 'prices' AND resolution = '1m' AND NOT sound
+"""

@@ -37,3 +37,11 @@ WITH {TICKS}
 SELECT symbol, time_bucket(INTERVAL 5 MINUTE, tick_time) AS bar_time, {BAR_OF_TICKS}
 FROM ticks GROUP BY ALL HAVING count(price) > 0
 """
+
+LATE_TICKS = f"WITH {TICKS} FROM ticks WHERE received_at > tick_time + INTERVAL 10 MINUTE"
+
+EXACT_TICK_DELAYS = f"""
+WITH {TICKS}
+SELECT symbol, list(floor((epoch_us(received_at) - epoch_us(tick_time)) / 1000)) AS delays_ms
+FROM ticks GROUP BY ALL
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import sys
 import tempfile
 import threading
@@ -27,6 +28,9 @@ DEFAULT_SETTINGS = {
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _PERSISTING = threading.Lock()
 
+_MIN_TASK_ROWS = 50_000
+_MAX_TASK_ROWS = 2_000_000
+
 
 def build_session(
     app_name: str = "tidemark",
@@ -99,6 +103,12 @@ def _persist_adaptively(rows: DataFrame) -> None:
             conf.set(_ADAPTIVE_CACHE_SETTING, before)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """A number of tasks that keeps the cores busy, with neither too few nor too many rows each."""
+    fewest, most = (math.ceil(rows / size) for size in (_MAX_TASK_ROWS, _MIN_TASK_ROWS))
+    return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass, field
 from itertools import count, islice
 
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from tidemark.files import Folder, literal_path
 from tidemark.functions.columns import total, without_nan
 from tidemark.session import ship_with_tasks
+from tidemark.sources.remote import Transport, http_transport
 
 ship_with_tasks(__name__)
 
@@ -35,6 +36,19 @@ class Delivery:
     records: int
 
 
+@dataclass(frozen=True)
+class HttpSender:
+    """POSTs each batch to a REST table, with the batch's id in the header ``X-Batch-Id``."""
+
+    url: str = field(repr=False)
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    transport: Transport = http_transport
+
+    def __call__(self, batch_id: str, payload: str) -> None:
+        headers = {"Content-Type": "application/json", "X-Batch-Id": batch_id, **self.headers}
+        self.transport(self.url, payload, headers)
+
+
 @dataclass(frozen=True)
 class FolderSender:
     """A receiver that keeps each batch as a file in a shared folder, given as an absolute URI."""

@@ -69,8 +69,10 @@ def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> Up
     rows = checkpointed(rows)
     before = table.read() if table.exists() else rows.limit(0)
     upsert_into(table, rows, keys)
-    actions = keyed.upsert(before.select(*keys), rows.select(*keys), keys, "action")
-    return UpsertReport(rows.count(), table.read().join(actions, list(keys), "left"))
+    matched = before.select(*keys, F.lit("updated").alias("action"))
+    actions = rows.select(*keys).join(matched, list(keys), "left").fillna({"action": "inserted"})
+    after = table.read().join(actions, list(keys), "left").fillna({"action": "kept"})
+    return UpsertReport(rows.count(), after)
 
 
 def upsert_newer_into(
