@@ -24,21 +24,30 @@ def landing(tmp_path):
     return str(tmp_path / "landing")
 
 
-@pytest.fixture
-def stopping_at(monkeypatch):
+@pytest.fixture(scope="session")
+def stopping_at_path():
     """A block in which a job must stop, with its files written, just before a table's commit."""
+    doomed, publish = set(), Folder.publish_text
+
+    def publish_or_stop(folder, name, text):
+        if folder.path in doomed:
+            raise RuntimeError("stopped by the test")
+        publish(folder, name, text)
 
     @contextmanager
-    def stopping(table_name):
-        publish = Folder.publish_text
+    def stopping(path):
+        doomed.add(path)
+        try:
+            with pytest.raises(Exception, match="stopped by the test"):
+                yield
+        finally:
+            doomed.remove(path)
 
-        def publish_or_stop(folder, name, text):
-            if folder.path.endswith(f"warehouse/{table_name}"):
-                raise RuntimeError("stopped by the test")
-            publish(folder, name, text)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Folder, "publish_text", publish_or_stop)
+        yield stopping
 
-        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(Folder, "publish_text", publish_or_stop)
-            yield
 
-    return stopping
+@pytest.fixture
+def stopping_at(stopping_at_path, warehouse):
+    return lambda table_name: stopping_at_path(warehouse.path(table_name))

@@ -3,6 +3,7 @@
 import math
 import os
 import re
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
 from decimal import Decimal
@@ -152,3 +153,15 @@ def plan_of(rows):
     """The physical plan as text; after an action, the one that ran."""
     plan = rows._jdf.queryExecution().executedPlan().toString()
     return re.split(r"\n\+- == Initial Plan ==", plan)[0]
+
+
+@contextmanager
+def side_by_side(request, work):
+    """Start ``work`` for each selected test that uses the calling fixture; yield their futures.
+
+    A small Spark job leaves most cores idle, so running several at once saves much time.
+    """
+    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {item.name: pool.submit(work, **item.callspec.params) for item in selected}
+    pool.shutdown(cancel_futures=True)

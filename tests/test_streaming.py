@@ -9,7 +9,15 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import builders as b
-from tests.support import assert_matches_sql, database_of, land, rows_of, sample_folder
+from tests.support import (
+    assert_matches_sql,
+    database_of,
+    land,
+    rows_of,
+    sample_folder,
+    side_by_side,
+)
+from tidemark import Warehouse
 from tidemark.operators.payouts import LEDGER_COLUMNS
 from tidemark.plans.maintenance import import_ledger
 from tidemark.queries import ads_sql, pages_sql, payouts_sql, prices_sql, ticks_sql
@@ -94,8 +102,8 @@ CASES = {
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_batch_borders_and_a_stop_leave_no_trace(spark, warehouse, landing, stopping_at, name):
+def check_stream(warehouse, landing, stopping_at_path, name):
+    spark = warehouse.spark
     case, sample = CASES[name], sample_folder("sf0.01")
     rows = pq.read_table(Path(sample) / f"{case.source}.parquet")
     if name == "stream_event_alerts":
@@ -112,7 +120,7 @@ def test_batch_borders_and_a_stop_leave_no_trace(spark, warehouse, landing, stop
     land(landing, case.source, rows[:third])
     work_off()
     land(landing, case.source, rows[third : 2 * third])
-    with stopping_at(case.last_commit):
+    with stopping_at_path(warehouse.path(case.last_commit)):
         work_off()
     land(landing, case.source, rows[2 * third :])
     work_off()
@@ -125,6 +133,23 @@ def test_batch_borders_and_a_stop_leave_no_trace(spark, warehouse, landing, stop
         assert warehouse.table(case.side_table).read().count() == expected > 0
 
 
+@pytest.fixture(scope="module")
+def stream_checks(spark, request, tmp_path_factory, stopping_at_path):
+    root = tmp_path_factory.mktemp("streams")
+
+    def check(name):
+        warehouse = Warehouse(spark, str(root / name / "warehouse"), buckets=2)
+        check_stream(warehouse, str(root / name / "landing"), stopping_at_path, name)
+
+    with side_by_side(request, check) as running:
+        yield running
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_batch_borders_and_a_stop_leave_no_trace(stream_checks, request, name):
+    stream_checks[request.node.name].result()
+
+
 def test_provisional_bars_take_late_ticks_only_within_their_horizon(spark, warehouse, landing):
     def bars_after(*trades):
         land(landing, "live_ticks", trades)
