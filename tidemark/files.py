@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -66,6 +68,17 @@ class Folder:
             raise FileExistsError(f"Another writer has created {self.path}/{name}.")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a new name inside ``parent``, and remove only that one after the block."""
+    folder = Folder(spark, f"{parent.rstrip('/')}/tidemark-{uuid.uuid4().hex}")
+    folder.create()
+    try:
+        yield folder.path
+    finally:
+        folder._system.delete(folder._path_class(folder.path), True)
+
+
 def _relative(status, pattern: str) -> str:
     depth = pattern.count("/") + 1
     return "/".join(status.getPath().toString().split("/")[-depth:])

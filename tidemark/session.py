@@ -9,12 +9,14 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tidemark.files import temporary_folder
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # These settings affect speed only; results are the same in any session.
@@ -26,6 +28,7 @@ DEFAULT_SETTINGS = {
 }
 
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _PERSISTING = threading.Lock()
 
 _MIN_TASK_ROWS = 50_000
@@ -66,6 +69,27 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/tidemark-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder under the shared folder, for what a job needs only until the end of a block."""
+    return temporary_folder(spark, shared_folder(spark))
+
+
+@contextmanager
+def _switched_on(spark: SparkSession, setting: str) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        if before != "true":
+            spark.conf.set(setting, before)
+
+
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which Spark frees an action's shuffle files as soon as the action ends."""
+    return _switched_on(spark, _SHUFFLE_CLEANUP_SETTING)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, so that a lost executor cannot change them."""
     spark = rows.sparkSession
@@ -93,14 +117,8 @@ def _persist_adaptively(rows: DataFrame) -> None:
 
     Spark reads the setting only at this moment, so the session is left as it was.
     """
-    conf = rows.sparkSession.conf
-    with _PERSISTING:
-        before = conf.get(_ADAPTIVE_CACHE_SETTING)
-        conf.set(_ADAPTIVE_CACHE_SETTING, "true")
-        try:
-            rows.persist()
-        finally:
-            conf.set(_ADAPTIVE_CACHE_SETTING, before)
+    with _PERSISTING, _switched_on(rows.sparkSession, _ADAPTIVE_CACHE_SETTING):
+        rows.persist()
 
 
 def tasks_for(spark: SparkSession, rows: int) -> int:
