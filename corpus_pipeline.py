@@ -3,8 +3,8 @@
 Each stage takes all that the stage before it kept. Its result is written as Parquet to the shared
 folder and read back, so a lost executor never costs more than part of one stage.
 
-Rows without ``doc_id`` are left out, and a null text counts as empty. Every stage but the last keeps
-the columns that it is given, whatever their names, and an empty table stays empty.
+Rows without ``doc_id`` are left out, and a null text counts as empty. Every stage but the last
+keeps the columns that it is given, whatever their names, and an empty table stays empty.
 """
 
 from __future__ import annotations

@@ -20,14 +20,18 @@ def plain_simhash(text):
         for word in term:
             digest = xxhash.xxh64_intdigest(word, digest)
         weight = min(sum(map(len, term)), fingerprints.MAX_TERM_WEIGHT)
-        votes = [vote + (weight if digest >> bit & 1 else -weight) for bit, vote in enumerate(votes)]
+        votes = [
+            vote + (weight if digest >> bit & 1 else -weight) for bit, vote in enumerate(votes)
+        ]
     return signed(sum(1 << bit for bit, vote in enumerate(votes) if vote > 0))
 
 
 @pytest.mark.parametrize("rows", [odd_corpus(), []], ids=["odd", "empty"])
 def test_fingerprints_are_weighted_votes_counted_without_python(spark, rows):
     result = simhash(as_frame(spark, rows))
-    assert rows_of(result) == sorted({(r["doc_id"], plain_simhash(r["text"])) for r in with_ids(rows)})
+    assert rows_of(result) == sorted(
+        {(r["doc_id"], plain_simhash(r["text"])) for r in with_ids(rows)}
+    )
     assert "Python" not in plan_of(result) and "InArrow" not in plan_of(result)
 
 
@@ -40,9 +44,8 @@ def test_distance_grows_with_the_share_of_changed_text(spark):
 
 
 def test_likeness_and_hex(spark):
-    row = spark.range(1).select(
-        likeness(F.lit(-1).cast("long"), F.lit(2**48 - 1)), as_hex(F.lit(-2).cast("long")), as_hex("id")
-    )
+    ones = F.lit(-1).cast("long")
+    row = spark.range(1).select(likeness(ones, F.lit(2**48 - 1)), as_hex(ones - 1), as_hex("id"))
     assert rows_of(row) == [(0.75, "fffffffffffffffe", "0" * 16)]
 
 

@@ -37,7 +37,9 @@ def dice(first, second):
 def test_size_bounds_prune_no_match(texts, passage, threshold):
     templates = TemplateSet([(str(at), text) for at, text in enumerate(texts)])
     bigrams = templates.bigrams(split_terms(pa.array([passage])).words)[:-1].tolist()
-    best = max(((str(at), dice(text, passage)) for at, text in enumerate(texts)), key=lambda m: m[1])
+    best = max(
+        ((str(at), dice(text, passage)) for at, text in enumerate(texts)), key=lambda m: m[1]
+    )
     assert templates.best(bigrams, threshold) == (best if best[1] >= threshold else None)
 
 
@@ -92,6 +94,8 @@ def test_the_notices_of_the_sample_are_found_without_a_shuffle(spark):
     folder = sample_folder("sf0.01")
     result = license_scan(spark, folder)
     rows = read_rows(folder)
-    expected = [(r["doc_id"], key) for r in rows for sign, key in signs.items() if sign in r["text"]]
+    expected = [
+        (r["doc_id"], key) for r in rows for sign, key in signs.items() if sign in r["text"]
+    ]
     assert rows_of(result.dropna(), "doc_id", "license") == sorted(expected)
     assert "Exchange" not in plan_of(result)

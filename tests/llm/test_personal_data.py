@@ -83,7 +83,9 @@ def test_a_policy_names_further_entities_a_taxonomy_and_its_strictness(corpus):
 
 
 def test_spans_are_ordered_and_clean_documents_have_none(corpus):
-    spans = {row.doc_id: list(map(tuple, row.spans)) for row in find_personal_data(corpus).collect()}
+    spans = {
+        row.doc_id: list(map(tuple, row.spans)) for row in find_personal_data(corpus).collect()
+    }
     assert spans[0] == [("term", 7, 14, "q*"), ("email", 18, 31, "[EMAIL]")]
     assert spans[47] == spans[48] == []
 

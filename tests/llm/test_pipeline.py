@@ -78,9 +78,13 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
 
     # The first source would get 5/7 of 35 equal documents, but stops at three times its seven.
     copies = Counter(row.doc_id for row in result)
-    assert {at: n for at, n in copies.items() if not 20 <= at < 50} == dict.fromkeys([*range(6), 50], 3)
+    assert {
+        at: n for at, n in copies.items() if not 20 <= at < 50
+    } == dict.fromkeys([*range(6), 50], 3)
     assert (copies.total(), len(copies)) == (35, 21)
-    cleaned = [document(0, bodies[0]), document(50, f"{prose(50, 54)} write to me write to [EMAIL]")]
+    cleaned = [
+        document(0, bodies[0]), document(50, f"{prose(50, 54)} write to me write to [EMAIL]")
+    ]
     for expected in brute_force.bpe_round_trip(cleaned):
         row = next(row for row in result if row.doc_id == expected["doc_id"])
         assert row.n_tokens == expected["n_tokens"]
@@ -89,7 +93,9 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
 
 def test_bytes_that_are_not_text_are_replaced(spark):
     # Deliberately corrupted text.
-    docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text"))
+    docs = spark.range(1).select(
+        F.col("id").alias("doc_id"), F.lit(b"a\xffb").cast("string").alias("text")
+    )
     path = tokenizer_path("byte_bpe_50k.json")
     assert bpe.decode(bpe.encode(docs, path), path).first().decoded == "a�b"
 

@@ -37,14 +37,16 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int
     which favours rare terms without making a fingerprint depend on the rest of the corpus.
 
     A tied bit is 0, so a null or empty text has fingerprint 0. Rows with equal keys vote together
-    and give one result, which repeating a row does not change. Rows without ``doc_id`` are left out,
-    and other columns are ignored.
+    and give one result, which repeating a row does not change. Rows without ``doc_id`` are left
+    out, and other columns are ignored.
     """
     names = [f"key_{index}" for index in range(len(keys))]
     parts = [f"word_{index}" for index in range(term_words)]
     texts = identified(docs).select(*keys, whole_text()).toDF(*names, "text")
     worded = with_columns_once(texts, {"words": words_of(F.lower("text"))})
-    shifted = (F.slice("words", at, F.size("words")).alias(part) for at, part in enumerate(parts, 1))
+    shifted = (
+        F.slice("words", at, F.size("words")).alias(part) for at, part in enumerate(parts, 1)
+    )
     length = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in parts)
     terms = worded.select(*names, F.inline_outer(F.arrays_zip(*shifted))).select(
         *names,
@@ -85,8 +87,8 @@ def as_hex(fingerprint: ColumnOrName) -> Column:
 def table_layouts(radius: int, fingerprints: int) -> list[tuple[list[range], list[range]]]:
     """For each table, the blocks of bits that make up its key, and the other blocks.
 
-    Each table leaves another choice of ``radius`` blocks out of its key. Fingerprints that differ in
-    no more than ``radius`` bits therefore have the same key in at least one table.
+    Each table leaves another choice of ``radius`` blocks out of its key. Fingerprints that differ
+    in no more than ``radius`` bits therefore have the same key in at least one table.
     """
     if not 0 <= radius < _HALF:
         raise ValueError(f"The radius must be at least 0 and below {_HALF}.")

@@ -1,8 +1,8 @@
 """A hierarchical index of fingerprints in Gray order, after Tang et al. (EDBT 2015).
 
-Neighbours in Gray order share many bits. Each node holds the bits on which all fingerprints below it
-agree and which no node above it holds already. A search adds up the differences along its path, and
-drops a node with everything below it as soon as they exceed the radius.
+Neighbours in Gray order share many bits. Each node holds the bits on which all fingerprints below
+it agree and which no node above it holds already. A search adds up the differences along its path,
+and drops a node with everything below it as soon as they exceed the radius.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """Scores documents with an n-gram model smoothed by deleted interpolation (Jelinek and Mercer).
 
-A token's probability is a mixture of the uniform distribution and the maximum-likelihood estimates of
-each order. The mixture depends on a *bucket*: the longest context that training has seen, and the
-binary magnitude of how often. To learn the weights, the tuning documents are deleted from the counts,
-and expectation-maximisation makes them as likely as it can. Scoring then uses all training counts.
+A token's probability is a mixture of the uniform distribution and the maximum-likelihood estimates
+of each order. The mixture depends on a *bucket*: the longest context that training has seen, and
+the binary magnitude of how often. To learn the weights, the tuning documents are deleted from the
+counts, and expectation-maximisation makes them as likely as it can. Scoring then uses all training
+counts.
 """
 
 from __future__ import annotations
@@ -62,7 +63,9 @@ def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
     def work(block: Block, counts: list[np.ndarray]) -> pa.Table:
         buckets, estimates = _estimates(block, counts, tokens, documents)
         events = pa.table([buckets, *estimates], ["bucket", *names]).filter(block.tokens_in("tune"))
-        counted = events.group_by(events.column_names, use_threads=False).aggregate([([], "count_all")])
+        counted = events.group_by(
+            events.column_names, use_threads=False
+        ).aggregate([([], "count_all")])
         return counted.rename_columns({"count_all": "events"})
 
     schema = ", ".join(["bucket INT", *(f"{name} DOUBLE" for name in names), "events BIGINT"])
@@ -76,8 +79,8 @@ def learn_weights(
 
     ``held_out`` counts the ``events`` of each ``bucket`` and ``estimate_<n>``. A round is one
     aggregation over it, to one row per bucket. Rounds end when one gains less than ``tolerance`` in
-    log-likelihood per event. Each estimate that a bucket can use is credited with one more event, so
-    an unseen bucket mixes evenly and no token is ever impossible.
+    log-likelihood per event. Each estimate that a bucket can use is credited with one more event,
+    so an unseen bucket mixes evenly and no token is ever impossible.
     """
     longest = -(-np.arange(order * _MAGNITUDES) // _MAGNITUDES)
     prior = (np.arange(order + 1) <= longest[:, None]).astype(float)
@@ -138,9 +141,9 @@ def score_documents(
     The weights are learned on the training documents for which ``tune`` is true as well. Tokens are
     a text's words, with A-Z lower-cased, and then one end token. All unknown tokens count as one
     more token of the vocabulary. ``score`` is the log10 probability of the text and ``perplexity``
-    its inverse per token; ``base_score`` is that of an additively smoothed unigram model. The result
-    also says whether the document was ``held_out``, how many of its ``n_tokens`` were ``n_known``,
-    and how many ``train_tokens`` there were.
+    its inverse per token; ``base_score`` is that of an additively smoothed unigram model. The
+    result also says whether the document was ``held_out``, how many of its ``n_tokens`` were
+    ``n_known``, and how many ``train_tokens`` there were.
 
     A null or empty text is the end token alone, and a null condition is false. Without tuning
     documents the orders mix evenly; without training documents every score is 0. Repeated rows each

@@ -79,7 +79,9 @@ class TemplateSet:
         factor of ``(2 - threshold) / threshold`` are compared.
         """
         size, bag, factor = len(bigrams), Counter(bigrams), (2 - threshold) / threshold + _SLACK
-        within = range(bisect_left(self._sizes, size / factor), bisect_right(self._sizes, size * factor))
+        within = range(
+            bisect_left(self._sizes, size / factor), bisect_right(self._sizes, size * factor)
+        )
         scored = (
             (self._licenses[at], 2 * (bag & self._bags[at]).total() / (size + self._sizes[at]))
             for at in within

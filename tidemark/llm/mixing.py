@@ -55,9 +55,9 @@ def fill_targets(sources: DataFrame, budget: float, max_epochs: float) -> DataFr
 def _draw(lot: Column, wanted: Column, unwanted: Column) -> Column:
     """Which documents of a lot, longest first, to take so that they hold ``wanted`` words.
 
-    Each is taken with the chance that would just fill what is still wanted. One that is too long for
-    what is left to take, or to leave out, goes where there is more room. The short documents at the
-    end then even out the luck of the long ones.
+    Each is taken with the chance that would just fill what is still wanted. One that is too long
+    for what is left to take, or to leave out, goes where there is more room. The short documents at
+    the end then even out the luck of the long ones.
     """
 
     def state(to_take: Column, to_leave: Column, drawn: Column) -> Column:

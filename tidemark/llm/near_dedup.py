@@ -1,8 +1,8 @@
 """Near-duplicate detection by SimHash and a Gray-order hierarchical index.
 
-Copies are collapsed to distinct fingerprints first. Those are dealt to groups such that any two near
-ones meet in some group, each group is searched through a :class:`GrayIndex`, and the links that the
-tasks find are closed into components.
+Copies are collapsed to distinct fingerprints first. Those are dealt to groups such that any two
+near ones meet in some group, each group is searched through a :class:`GrayIndex`, and the links
+that the tasks find are closed into components.
 """
 
 from __future__ import annotations

@@ -1,9 +1,9 @@
 """Gives every token of a corpus the corpus-wide counts of the n-grams that end at it.
 
-Documents are packed into *blocks*. Each block sends its distinct n-grams with its own counts to hash
-buckets; each bucket adds the counts up and answers every block in the order it asked. An n-gram thus
-travels once per block however frequent it is, and no count is pruned, broadcast or collected.
-N-grams are told apart by 64-bit hashes.
+Documents are packed into *blocks*. Each block sends its distinct n-grams with its own counts to
+hash buckets; each bucket adds the counts up and answers every block in the order it asked. An
+n-gram thus travels once per block however frequent it is, and no count is pruned, broadcast or
+collected. N-grams are told apart by 64-bit hashes.
 """
 
 from __future__ import annotations
@@ -101,7 +101,7 @@ def _pack_block(chunk: pa.RecordBatch) -> dict:
 
 
 def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
-    """The counts of each block's distinct n-grams, bucket by bucket, in the order of their hashes."""
+    """The counts of each block's distinct n-grams, by bucket, in the order of their hashes."""
 
     def ask(row: pa.RecordBatch) -> dict:
         block = Block.of(row)
@@ -125,19 +125,23 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
         learned = np.zeros(asked.num_rows, np.int64)
         learned[0] = np.count_nonzero(sums["train"])
         counts = {part: pack_numbers(sums[part][which], offsets // 8) for part in PARTS}
-        return pa.table({"block": asked["block"], "bucket": asked["bucket"], "learned": learned} | counts)
+        return pa.table(
+            {"block": asked["block"], "bucket": asked["bucket"], "learned": learned} | counts
+        )
 
     address, counts = "block BIGINT, bucket INT", "train BINARY, tune BINARY"
     requests = map_chunks(blocks, ask, f"{address}, hashes BINARY, {counts}", chunk_bytes=1)
-    replies = by_bucket(requests, buckets).applyInArrow(answer, f"{address}, learned BIGINT, {counts}")
+    replies = by_bucket(requests, buckets).applyInArrow(
+        answer, f"{address}, learned BIGINT, {counts}"
+    )
     return replies.withColumn("n", F.lit(n))
 
 
 class CountedCorpus:
     """The n-gram counts up to ``order`` of ``texts``, whose booleans :data:`PARTS` say what counts.
 
-    ``totals`` has the number of tokens and documents of each part, and ``vocabulary_size`` the number
-    of distinct training tokens.
+    ``totals`` has the number of tokens and documents of each part, and ``vocabulary_size`` the
+    number of distinct training tokens.
     """
 
     def __init__(self, texts: DataFrame, order: int, store: Callable[[DataFrame], DataFrame]):

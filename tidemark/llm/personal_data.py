@@ -1,8 +1,8 @@
 """Finds and removes personal data by information-theoretic sanitisation.
 
 The *protected entities* are the identifiers of :mod:`tidemark.llm.identifiers` and any terms that
-the caller names. Blanking them is not enough, as a rare name beside an address gives it away just as
-well. Following Sánchez and Batet (2016), a term *reveals* an entity if their pointwise mutual
+the caller names. Blanking them is not enough, as a rare name beside an address gives it away just
+as well. Following Sánchez and Batet (2016), a term *reveals* an entity if their pointwise mutual
 information in the corpus comes close to the entity's whole information content::
 
     log(p(entity | term) / p(entity)) >= max_disclosure * -log(p(entity))
@@ -49,11 +49,12 @@ class DisclosurePolicy:
     """What to protect, and how strictly.
 
     A term co-occurs with an entity if it is at most ``context_terms`` terms away from it. A
-    revealing term is sanitised throughout each document in which it co-occurs with an entity. In all
-    other documents it is sanitised only if ``min_wordings`` differently worded contexts bear the
-    link out, so that chance neighbours and copies do not touch clean texts.
+    revealing term is sanitised throughout each document in which it co-occurs with an entity. In
+    all other documents it is sanitised only if ``min_wordings`` differently worded contexts bear
+    the link out, so that chance neighbours and copies do not touch clean texts.
 
-    ``taxonomy`` maps lower-case terms to broader ones; any other term is generalised to its initial.
+    ``taxonomy`` maps lower-case terms to broader ones; any other term is generalised to its
+    initial.
     """
 
     max_disclosure: float = 0.95
@@ -141,7 +142,9 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
                     wordings.setdefault((name, term), wording)
             if reading.entities:
                 yield reading.key | {
-                    "spans": [(*found[:3], f"[{found.kind.upper()}]") for found in reading.entities],
+                    "spans": [
+                        (*found[:3], f"[{found.kind.upper()}]") for found in reading.entities
+                    ],
                     "places": reading.places(nearby),
                     "pairs": [(*pair, wording) for pair, wording in wordings.items()],
                 }
@@ -201,7 +204,7 @@ def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
 
 def _places_everywhere(texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """All occurrences of ``terms``, and those of the few others that pass a sieve of their hashes."""
+    """All occurrences of ``terms``, and of the few others that pass a sieve of their hashes."""
     slots = terms.select(F.pmod(F.xxhash64("term"), F.lit(_SIEVE_BITS)).alias("slot"))
     filled = (
         slots.groupBy(F.shiftright("slot", 6).alias("word"))
@@ -249,8 +252,8 @@ def _spans_by_document(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePolicy()) -> DataFrame:
     """Each document's ``doc_id`` and ``spans`` of personal data, which may overlap.
 
-    A span has a ``kind`` of :data:`SPAN_KINDS`, a ``start`` and an exclusive ``end`` in code points,
-    and its ``replacement``. Spans are ordered by start, and on a tie by kind.
+    A span has a ``kind`` of :data:`SPAN_KINDS`, a ``start`` and an exclusive ``end`` in code
+    points, and its ``replacement``. Spans are ordered by start, and on a tie by kind.
 
     A null or empty text has no spans. An entity that is in every document has no information to
     reveal, but is still a span itself. Repeated rows each count and each get the same result; rows

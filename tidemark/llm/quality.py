@@ -82,6 +82,9 @@ def _line_hash(words: Column) -> Column:
 def _profile(text: Column) -> Column:
     """A struct of a text's signals, and the hash and word count of each line that has a word."""
 
+    def describe(words: Column) -> Column:
+        return F.struct(_line_hash(words).alias("line"), F.size(words).alias("size"))
+
     def of_words(lines: Column, by_line: Column, words: Column) -> Column:
         signals = (
             F.size(words),
@@ -90,9 +93,7 @@ def _profile(text: Column) -> Column:
             F.size(lines) - F.size(F.array_distinct(lines)),
             _repeated_words(words),
         )
-        described = F.transform(
-            by_line, lambda line: F.struct(_line_hash(line).alias("line"), F.size(line).alias("size"))
-        )
+        described = F.transform(by_line, describe)
         named = (value.cast("long").alias(name) for name, value in zip(SIGNALS, signals))
         return F.struct(*named, described.alias("lines"))
 
@@ -126,7 +127,8 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
     key = ["doc_id", "text_hash"]
     with workspace(docs.sparkSession) as store:
         profiles = store(texts.select(*key, "host", F.inline(F.array(_profile(F.col("text"))))))
-        lines = profiles.select(*key, "host", F.posexplode("lines")).select("*", "col.*").drop("col")
+        lines = profiles.select(*key, "host", F.posexplode("lines"))
+        lines = lines.select(*key, "host", "pos", "col.*")
         hosts = profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
         boilerplate = store(_boilerplate(lines, store(hosts), rules))
         removals = (
@@ -165,7 +167,7 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
 
 
 def filter_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all columns and without boilerplate lines."""
+    """The rows that :func:`assess_quality` keeps, with all columns but without boilerplate."""
     verdicts = _assess(docs, rules).where("kept").select("doc_id", "text_hash", "boilerplate")
 
     def cleaned(verdict: Column) -> dict[str, Column]:

@@ -1,8 +1,8 @@
 """Narrows substring deduplication down to the stretches of text that can take part in a repeat.
 
-Streaming every document through the automaton of every part of the corpus would take quadratic time.
-Hashes of all word windows tell which stretches are worth indexing, and which stretches of later
-documents must be streamed through which of them. The hashes only route; they remove nothing.
+Streaming every document through the automaton of every part of the corpus would take quadratic
+time. Hashes of all word windows tell which stretches are worth indexing, and which stretches of
+later documents must be streamed through which of them. The hashes only route; they remove nothing.
 """
 
 from __future__ import annotations

@@ -118,7 +118,9 @@ def map_records(
     return map_chunks(rows, columns, schema)
 
 
-def per_worker(spark: SparkSession, data: Any, build: Callable[[Any], Built]) -> Callable[[], Built]:
+def per_worker(
+    spark: SparkSession, data: Any, build: Callable[[Any], Built]
+) -> Callable[[], Built]:
     """A function for tasks that returns ``build(data)``, built once in each Python worker."""
     shared = spark.sparkContext.broadcast({"data": data})
 

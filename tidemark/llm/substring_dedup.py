@@ -117,7 +117,7 @@ def _match_by_broadcast(passages: DataFrame, min_words: int) -> DataFrame:
 
 
 def _match_by_shuffle(passages: DataFrame, copies: DataFrame, min_words: int) -> DataFrame:
-    """Send each shard only to the tasks that need it, in as many ``copies`` as its load asks for."""
+    """Send each shard only to the tasks that need it, in ``copies`` that follow its load."""
 
     def work(ordered: Iterator[_Passage]) -> Iterator:
         automaton = _index([])
@@ -215,7 +215,9 @@ def remove_repeated_passages(
         return {
             "text": cut_out(F.make_valid_utf8("text"), found["spans"]),
             "removed_spans": removed,
-            "n_removed": F.aggregate(removed, none, lambda n, span: n + span["end"] - span["start"]),
+            "n_removed": F.aggregate(
+                removed, none, lambda n, span: n + span["end"] - span["start"]
+            ),
         }
 
     return with_current_length(with_details(docs, spans, cleaned))

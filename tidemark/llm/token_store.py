@@ -1,9 +1,9 @@
 """Stores a tokenised corpus as wavelet matrices that can be read, counted and searched.
 
-A store is a folder with two tables. ``shards`` has one compressed Parquet file per shard, whose only
-row holds the bit-planes, their rank counts, and the ids and lengths of the shard's documents. Spark
-writes the files, so a store can lie on any file system and a retried task leaves nothing behind.
-``starts`` gives the position of each shard in the whole corpus; it is written last.
+A store is a folder with two tables. ``shards`` has one compressed Parquet file per shard, whose
+only row holds the bit-planes, their rank counts, and the ids and lengths of the shard's documents.
+Spark writes the files, so a store can lie on any file system and a retried task leaves nothing
+behind. ``starts`` gives the position of each shard in the whole corpus; it is written last.
 """
 
 from __future__ import annotations

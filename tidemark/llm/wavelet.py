@@ -1,9 +1,9 @@
 """A wavelet matrix: a sequence of ids as one bit-plane per bit.
 
-Each plane holds one bit of every id, highest bit first. After each plane the ids are reordered, those
-with a 0 before those with a 1. Counting bits (*rank*) follows a position down through the planes, and
-finding the n-th bit (*select*) follows it back up, so ids are read, counted and located in as many
-steps as they have bits, without unpacking the sequence.
+Each plane holds one bit of every id, highest bit first. After each plane the ids are reordered,
+those with a 0 before those with a 1. Counting bits (*rank*) follows a position down through the
+planes, and finding the n-th bit (*select*) follows it back up, so ids are read, counted and located
+in as many steps as they have bits, without unpacking the sequence.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ class BitPlane:
     def of(cls, bits: np.ndarray) -> BitPlane:
         """Pack an array of booleans."""
         blocks = len(bits) // _BLOCK_BITS + 1
-        words = np.packbits(bits, bitorder="little").tobytes().ljust(blocks * _BLOCK_BITS // 8, b"\0")
+        words = np.packbits(bits, bitorder="little").tobytes().ljust(
+            blocks * _BLOCK_BITS // 8, b"\0"
+        )
         counts = np.bitwise_count(np.frombuffer(words, "<u8")).reshape(blocks, -1).sum(axis=1)
         return cls(words, (np.cumsum(counts) - counts).astype("<u4").tobytes())
 
