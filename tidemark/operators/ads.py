@@ -112,10 +112,17 @@ def _by_spend() -> list[Column]:
     return [F.desc("money"), *map(F.asc_nulls_last, PLACEMENT)]
 
 
-def rank_by_spend(detail: DataFrame) -> DataFrame:
-    """Add each row's ``spend_rank`` within its date, ``running_money`` and the ``day_total``."""
-    rows = ranked(detail, ["report_date"], _by_spend(), {"money": F.col("money")})
-    return rows.withColumnsRenamed({"rank": "spend_rank", "total_money": "day_total"})
+def rank_by_spend(detail: DataFrame, totalled: Sequence[str] = ()) -> DataFrame:
+    """Add each row's ``spend_rank`` within its date, ``running_money`` and the ``day_total``.
+
+    ``running_idle`` counts the rows without spend so far. For each figure in ``totalled``, every
+    row also gets its date's ``total_<figure>``.
+    """
+    amounts = {name: F.col(name) for name in ["money", *totalled]}
+    amounts["idle"] = (F.col("money") <= 0).cast("int")
+    rows = ranked(detail, ["report_date"], _by_spend(), amounts)
+    rows = rows.withColumn("day_total", F.col("total_money"))
+    return rows.withColumnRenamed("rank", "spend_rank")
 
 
 def spend_page(detail: DataFrame, offset: int = 0, limit: int = 100) -> DataFrame:
@@ -141,6 +148,11 @@ def cover_spend(by_rank: DataFrame, threshold: float = 0.99, page_size: int = 1)
     """
     if page_size < 1:
         raise ValueError("A page holds at least one row.")
+    if page_size == 1:
+        # Spend only grows down to the first idle row, so a row can tell alone if the cut is above.
+        before = F.col("running_money") - F.col("money")
+        is_needed = ~reaches_share(before, "day_total", threshold) & (F.col("running_idle") <= 1)
+        return by_rank.where((F.col("spend_rank") == 1) | is_needed)
     place = (F.col("spend_rank") - 1) % page_size
     covered = (place == page_size - 1) & reaches_share("running_money", "day_total", threshold)
     dried_up = (place == 0) & (F.col("money") <= 0)
@@ -157,9 +169,17 @@ def spend_report(dated: DataFrame, keyword: str, threshold: float, page_size: in
 
     The total covers all of those campaigns' rows, whether kept or not.
     """
-    by_rank = rank_by_spend(campaign_detail(dated, keyword))
-    kept = cover_spend(by_rank, threshold, page_size).select("report_date", *NAMES, *FIGURES)
-    return kept.unionByName(as_total_rows(daily_totals(by_rank), NAMES)).withColumns(unit_costs())
+    by_rank = rank_by_spend(campaign_detail(dated, keyword), FIGURES)
+    own = F.struct(*NAMES, *FIGURES)
+    kinds = dict(by_rank.dtypes)
+    whole_day = F.struct(
+        *(F.lit(TOTAL_LABEL).alias(name) for name in NAMES),
+        *(F.col(f"total_{name}").cast(kinds[name]).alias(name) for name in FIGURES),
+    )
+    # A date's first row is always kept, and brings the total along.
+    rows = F.when(F.col("spend_rank") == 1, F.array(own, whole_day)).otherwise(F.array(own))
+    kept = cover_spend(by_rank, threshold, page_size).select("report_date", F.inline(rows))
+    return kept.withColumns(unit_costs())
 
 
 def spend_cutoffs(dated: DataFrame, threshold: float = 0.99) -> DataFrame:

@@ -102,10 +102,11 @@ def periods(
         F.lit(1).alias("sightings"),
     )
     local = _join_periods(single, [*group, "_block"], value).drop("_block")
-    # Only a block's first and last period can go on in another block.
+    # Only a block's first and last period can go on in another block, so only those are brought
+    # together. Every other period forms a scope of its own.
     at_edge = (F.col("_period") == 1) | F.isnull("valid_to")
-    edges = _join_periods(local.where(at_edge), group, value)
-    return local.where(~at_edge).unionByName(edges).drop("_period")
+    scoped = local.withColumn("_alone", F.when(~at_edge, F.col("valid_from")))
+    return _join_periods(scoped, [*group, "_alone"], value).drop("_period", "_alone")
 
 
 def _join_periods(pieces: DataFrame, scope: Sequence[str], value: str) -> DataFrame:
