@@ -99,6 +99,21 @@ def _market_responses():
     ]
 
 
+def _coarse_responses():
+    def coarse(symbol, resolution, bars, *run, **changes):
+        return b.response(symbol, b.price_lists(*bars), *run, resolution=resolution, **changes)
+
+    opening = [(f"{_D} 09:15:00", None, None, None, None, 7), (f"{_D} 09:25:00", 2)]
+    opening += [(f"{_D} 09:25:00", 3), (f"{_D} 09:31:00", 9), (f"{_D} 14:45:00", 4)]
+    return [
+        *(coarse(symbol, "5m", opening) for symbol, _, _ in _listings()),
+        coarse("AAA", "30m", [(f"{_D} 09:30:00", 5), (f"{_D} 09:45:00", 6)], _E, back_days=2),
+        coarse("UPC", "30m", [(f"{_D} 09:30:00", 5)]),
+        coarse(" PAD ", "5m", [(f"{_E} 12:00:00", 1)], _E, back_days=2),
+        coarse("UPC", "15m", opening, _E, back_days=2),
+    ]
+
+
 def _quoted(text):
     return "" if text is None else '"' + text.replace('"', '""') + '"'
 
@@ -344,6 +359,7 @@ def _payout_ledger():
 TABLES = {
     "listings": _listings,
     "market_responses": _market_responses,
+    "coarse_responses": _coarse_responses,
     "staged_files": _staged_files,
     "minute_bars": _minute_bars,
     "daily_bars": _daily_bars,

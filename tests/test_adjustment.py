@@ -71,7 +71,34 @@ def test_a_refreshed_table_equals_one_built_anew(spark, daily, actions, warehous
     adjustments.build_adjusted_table(daily, actions, anew, "2024-10-07")
     refreshed, rebuilt = map(adjustments.adjusted_table, (warehouse, anew))
     assert rows_of(refreshed.read()) == rows_of(rebuilt.read())
-    assert refreshed.state() == rebuilt.state() == {"as_of": "2024-10-07"}
+    assert refreshed.state()["as_of"] == rebuilt.state()["as_of"] == "2024-10-07"
+
+
+def test_corrections_and_late_rows_reach_the_stored_history(
+    spark, daily, actions, warehouse, stopping_at
+):
+    adjustments.build_adjusted_table(daily, actions, warehouse)
+    corrected = b.action("AAA", "2024-10-03", cash_amount=50.0)
+    turned_invalid = b.action("BBB", "2024-10-03", 0.0)
+    entered_late = b.action("CCC", "2024-10-03", adjust_rate=0.25)
+    late_actions = frame(spark, "corporate_actions", [corrected, turned_invalid, entered_late])
+    late_bars = [b.daily_bar("AAA", DAYS[2], 80.0), b.daily_bar("NEW", "2025-01-02", 7.0)]
+    changes = (frame(spark, "daily_bars", late_bars), late_actions, warehouse)
+    with stopping_at("adjusted_history"):
+        adjustments.update_adjusted_table(*changes)
+    assert rows_of(adjustments.update_adjusted_table(*changes)) == [
+        ("AAA", DAYS[0], 0.45, 0.25, 25),
+        ("AAA", DAYS[2], 0.5, 0.5, 40),
+        ("BBB", DAYS[0], 0.9, 1, 100),
+        ("CCC", DAYS[0], 1, 0.25, 25),
+        ("NEW", "2025-01-02", None, 1, 7),
+    ]
+    assert adjustments.update_adjusted_table(daily, actions, warehouse).count() == 0
+
+    anew = Warehouse(spark, warehouse.path("anew"))
+    adjustments.build_adjusted_table(daily.union(changes[0]), actions.union(late_actions), anew)
+    updated, rebuilt = map(adjustments.adjusted_table, (warehouse, anew))
+    assert rows_of(updated.read()) == rows_of(rebuilt.read())
 
 
 def test_exponential_averages_follow_the_recursion_through_decades(spark):

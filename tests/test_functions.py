@@ -105,7 +105,7 @@ def test_times_in_the_daylight_saving_gap_of_the_session_are_not_shifted(spark):
     check(
         spark,
         "TIMESTAMP_NTZ",
-        lambda at: clock.from_instant(clock.to_instant(at)),
+        lambda at: clock.epoch_to_local(clock.local_to_epoch(at)),
         {in_gap: in_gap},
     )
 

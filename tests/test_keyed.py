@@ -48,10 +48,17 @@ def test_an_older_version_never_replaces_a_newer_one(spark, target):
     assert rows_of(merged) == [(1, 10, "x"), (2, 25, "y"), (3, 1, None)]
 
 
-def test_inserting_missing_keys_leaves_stored_rows_alone(spark, target):
+def test_each_missing_key_is_found_once(spark, target):
     source = frame(spark, "id BIGINT", [(2,), (3,), (3,)])
-    extended = keyed.insert_missing(target, source, ["id"])
-    assert rows_of(extended) == [(1, 10, "x"), (2, 20, "y"), (3, None, None)]
+    assert rows_of(keyed.missing_rows(target, source, ["id"])) == [(3,)]
+
+
+@pytest.mark.parametrize("most_to_broadcast", [0, 10])
+def test_last_attempts_supersede_earlier_ones(spark, monkeypatch, most_to_broadcast):
+    monkeypatch.setattr(keyed, "_MAX_BROADCAST_RETRIES", most_to_broadcast)
+    rows = [(None, 1, "a"), (None, 5, None), ("x", 4, "b"), ("x", 2, "c"), ("y", 3, "d")]
+    attempts = frame(spark, "key STRING, id INT, body STRING", rows)
+    assert rows_of(keyed.last_attempts(attempts, ["key"], "id")) == [rows[1], rows[2], rows[4]]
 
 
 def test_incomplete_rows_are_set_aside_with_every_reason(spark):

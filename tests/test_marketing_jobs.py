@@ -5,12 +5,14 @@ from pathlib import Path
 import pytest
 
 from tests import builders as b
-from tests.support import frame, rows_of
+from tests.support import frame, land, rows_of
 from tidemark.operators import ads as ad_operators
 from tidemark.plans import ads, affiliates, extracts, ledger
 from tidemark.plans.maintenance import import_ledger
 from tidemark.plans.marketing import run_marketing_day
 from tidemark.sinks.csv_export import export_csv
+from tidemark.sources.landing import stream_table
+from tidemark.streaming.marketing import stream_payouts
 
 MONDAY, TUESDAY = "2026-06-22", "2026-06-23"
 
@@ -119,7 +121,7 @@ def test_conversion_history_is_taken_once_per_account(spark, warehouse, stopping
 @pytest.mark.parametrize(
     ("mode", "keys", "amounts"), [
         ("merge", ["no"], [3]),
-        ("insert", ["no"], [2, 3]),
+        ("insert", ["no"], [2]),
         ("upsert", [], [1, 2, 3]),
     ]
 )
@@ -136,6 +138,64 @@ def test_no_write_mode_doubles_the_rows_of_a_repeated_run(spark, warehouse, mode
     ]
 
 
+@pytest.mark.parametrize(("keys", "stored"), [(["order_id"], 2), ([], 3)])
+def test_an_insert_loads_pages_that_land_late_and_reports_what_it_wrote(
+    spark, warehouse, keys, stored
+):
+    rows = [b.orders_page([order(1, 1)]), b.orders_page([order(1, 2), order(2, 3)], page_no=2)]
+    for landed, count in ((rows[:1], 1), (rows, stored), (rows, stored)):
+        pages = frame(spark, "report_pages", landed)
+        report = affiliates.sync_orders(pages, warehouse, TUESDAY, keys=keys, mode="insert")
+        assert rows_of(report) == [(TUESDAY, count)]
+        assert warehouse.table("orders").read().count() == count
+
+
+def test_an_insert_into_the_ledger_keeps_one_row_per_id(spark, warehouse):
+    import_ledger(frame(spark, "payout_ledger", [{"id": 1, "status": "old"}]), warehouse)
+    rows = [b.payouts_page([payout(number, status="new") for number in "12"])]
+    report = affiliates.sync_payouts(frame(spark, "report_pages", rows), warehouse, mode="insert")
+    assert rows_of(report) == [(TUESDAY, 1)]
+    assert rows_of(warehouse.ledger().read(), "id", "status") == [(1, "old"), (2, "new")]
+
+
+def test_replaying_an_old_payout_run_changes_no_row(spark, warehouse):
+    rows = [
+        b.payouts_page([payout("1", status="pending"), payout("2", status="pending")]),
+        b.payouts_page([payout("1", status="approved")], run_date="2026-06-24"),
+    ]
+    affiliates.sync_payouts(frame(spark, "report_pages", rows), warehouse)
+    before = rows_of(warehouse.ledger().read())
+    affiliates.sync_payouts(frame(spark, "report_pages", rows), warehouse, TUESDAY)
+    assert rows_of(warehouse.ledger().read()) == before
+    assert rows_of(warehouse.ledger().read(), "id", "status") == [(1, "approved"), (2, "pending")]
+
+
+@pytest.mark.parametrize("job", ["batch", "stream"])
+def test_upserting_recent_orders_rewrites_no_old_month(spark, warehouse, landing, job):
+    stored = [
+        {"id": 1000 * month + number, "order_time": f"2026-{month:02d}-10 08:00:00"}
+        for month in range(1, 7)
+        for number in range(500)
+    ]
+    import_ledger(frame(spark, "payout_ledger", stored), warehouse)
+    settled = {(f"20260{month}",) for month in range(1, 5)}
+    folders = warehouse.ledger().folders(settled)
+
+    # Half of the orders are new, and one has moved from May to June.
+    ids = [str(number) for number in (5001, *range(6000, 6999))]
+    if job == "batch":
+        page = b.payouts_page([payout(number, status="pending") for number in ids])
+        affiliates.sync_payouts(frame(spark, "report_pages", [page]), warehouse)
+    else:
+        time = f"{MONDAY} 08:00:00"
+        land(landing, "payout_records", [b.payout_record(n, order_time=time) for n in ids])
+        stream_payouts(stream_table(spark, landing, "payout_records"), warehouse).awaitTermination()
+
+    assert warehouse.ledger().folders(settled) == folders != []
+    counts = warehouse.ledger().read().groupBy("status").count()
+    assert rows_of(counts) == [(None, 2499), ("pending", 1000)]
+
+
 def test_records_without_a_mapped_key_are_rejected(spark, warehouse):
     pages = frame(spark, "report_pages", [b.orders_page([order(1, 5), order(2, None)])])
     for _ in range(2):

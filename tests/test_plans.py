@@ -30,9 +30,11 @@ SHUFFLES = {
     "map_order_columns": 1,
     "multi_resolution_bars": 3,
     "normalize_ad_rows": 0,
+    "payout_status_history": 3,
     "scan_staged_bars": 1,
     "select_campaigns": 2,
     "session_coverage": 4,
+    "spend_coverage": 3,
     "top_spend_page": 2,
 }
 
@@ -64,6 +66,11 @@ def test_payloads_are_parsed_once(plan):
     assert plan("download_summary").count("from_json") == 4
 
 
+@pytest.mark.parametrize("name", ["scan_staged_bars", "map_order_columns"])
+def test_retries_are_dropped_without_sorting_payloads(plan, name):
+    assert "Sort" not in plan(name)
+
+
 def test_a_top_page_is_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan("top_spend_page"))
 

@@ -10,7 +10,8 @@ from tests import builders as b
 from tests.support import frame, rows_of
 from tidemark.plans import prices, staged_files
 from tidemark.plans.extracts import extract_bars
-from tidemark.plans.maintenance import import_minute_bars
+from tidemark.plans.maintenance import import_daily_bars, import_minute_bars
+from tidemark.plans.staged_folders import read_staged_folders, write_staged_folders
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
 from tidemark.sources.staged import judge_entries, with_file_contents
 
@@ -51,7 +52,7 @@ def test_a_later_run_replaces_its_dates_even_after_a_stop(
             responses, listings, warehouse, day, resolutions=["1m", "1d"], keep_days=1
         )
 
-    assert rows_of(update(MONDAY)) == [(MONDAY, "1d", 2, 2, 1), (MONDAY, "1m", 456, 2, 1)]
+    assert rows_of(update(MONDAY)) == [(MONDAY, "1d", 2, 2, 1, 0), (MONDAY, "1m", 456, 2, 1, 0)]
     with stopping_at("stock_bars_1d"):
         update(TUESDAY)
     assert daily_closes(warehouse) == [("AAA", MONDAY, 1), ("BBB", MONDAY, 1)]
@@ -64,6 +65,92 @@ def test_a_later_run_replaces_its_dates_even_after_a_stop(
     assert StagingArea(warehouse, "stock_1m", PRICE_RECORDS).run_dates() == [date(2026, 6, 23)]
 
 
+def test_loading_an_old_run_again_leaves_the_dates_of_a_later_one(responses, listings, warehouse):
+    for day in (TUESDAY, MONDAY):
+        prices.update_prices(responses, listings, warehouse, day, resolutions=["1d"])
+    assert daily_closes(warehouse) == [("AAA", TUESDAY, 2), ("BBB", MONDAY, 1)]
+
+
+def test_a_rerun_of_one_symbol_keeps_the_rest_of_its_run(spark, responses, listings, warehouse):
+    prices.update_prices(responses, listings, warehouse, MONDAY, resolutions=["1d"])
+    manifest = StagingArea(warehouse, "stock_1m", PRICE_RECORDS).manifest
+    others = rows_of(manifest.read().where("symbol <> 'BBB'"))
+
+    retry = frame(spark, "market_responses", [b.response("BBB", trades(7, MONDAY))])
+    report = prices.update_prices(retry, listings, warehouse, symbols=["BBB"], resolutions=["1d"])
+    assert rows_of(report) == [(MONDAY, "1d", 2, 2, 1, 0)]
+    assert rows_of(manifest.read().where("symbol <> 'BBB'")) == others
+    assert daily_closes(warehouse) == [("AAA", MONDAY, 1), ("BBB", MONDAY, 7)]
+
+    assert rows_of(
+        prices.reload_prices(warehouse, resolutions=["1m"]), "total_exported"
+    ) == [(456,)]
+    minutes = prices.read_market(warehouse, prices.STOCKS, ["1m"], (MONDAY, MONDAY))
+    assert rows_of(minutes.select("symbol", "close").distinct()) == [("AAA", 1), ("BBB", 7)]
+
+
+def test_half_hour_bars_leave_the_five_minute_table_alone(spark, listings, warehouse, stopping_at):
+    halves = b.price_lists((f"{MONDAY} 09:30:00", 8), (f"{MONDAY} 13:30:00", 9))
+    rows = [
+        b.response("AAA", trades(1, MONDAY), resolution="5m"),
+        b.response("AAA", halves, TUESDAY, resolution="30m", back_days=2),
+    ]
+    landed = frame(spark, "coarse_responses", rows)
+    with stopping_at("stock_bars_30m"):
+        prices.update_coarse_prices(landed, listings, warehouse)
+    assert rows_of(prices.update_coarse_prices(landed, listings, warehouse)) == [
+        (MONDAY, "1d", 1, 1, 0, 0),
+        (MONDAY, "30m", 10, 1, 0, 0),
+        (MONDAY, "5m", 48, 1, 0, 0),
+        (TUESDAY, "1d", 1, 1, 0, 1),
+        (TUESDAY, "30m", 3, 1, 0, 1),
+        (TUESDAY, "5m", 0, 0, 1, 0),
+    ]
+    tables = prices.read_market(warehouse, prices.STOCKS, ["5m", "30m", "1d"])
+    assert rows_of(tables.groupBy("resolution", "open").count()) == [
+        ("1d", 9, 1),
+        ("30m", 9, 3),
+        ("5m", 1, 48),
+    ]
+
+
+def test_gap_filling_can_be_turned_off_and_the_zone_set(responses, listings, warehouse):
+    options = {"resolutions": ["1m"], "fill": False, "zone": "Europe/Berlin"}
+    prices.update_prices(responses, listings, warehouse, MONDAY, **options)
+    assert rows_of(warehouse.bars("stock", "1m").read(), "symbol", "bar_time") == [
+        (symbol, f"{MONDAY} 04:15:00") for symbol in ("AAA", "BBB", "OTC")
+    ]
+
+
+def test_far_epochs_cost_a_response_none_of_its_other_bars(spark, listings, warehouse):
+    # One time was sent in milliseconds, and one is beyond any timestamp.
+    at = b.epoch(f"{MONDAY} 09:15:00")
+    body = {**trades(3, MONDAY, MONDAY, MONDAY), "t": [at, at * 1000, 10**17]}
+    landed = frame(spark, "market_responses", [b.response("AAA", body)])
+    years = extract_bars(landed, warehouse).selectExpr("position", "year(bar_date)")
+    assert rows_of(years) == [(1, 2026), (2, 58442), (3, None)]
+    report = prices.update_prices(landed, listings, warehouse, resolutions=["1d"])
+    assert rows_of(report) == [(MONDAY, "1d", 1, 1, 0, 2)]
+    prices.reload_prices(warehouse, resolutions=["1d"])
+    assert daily_closes(warehouse) == [("AAA", MONDAY, 3)]
+
+
+def test_a_stopped_backfill_is_completed_by_running_it_again(spark, warehouse, stopping_at):
+    stored = [b.daily_bar(s, day, 1.0) for s in ("AAA", "BBB") for day in ("2026-06-19", MONDAY)]
+    import_daily_bars(frame(spark, "daily_bars", stored), warehouse)
+    answer = b.response("AAA", trades(2, TUESDAY), TUESDAY, resolution="1d", back_days=2)
+    landed = frame(spark, "market_responses", [answer])
+    with stopping_at("state/stock_1d_loads"):
+        prices.backfill_daily_prices(landed, warehouse)
+    assert rows_of(prices.backfill_daily_prices(landed, warehouse)) == [(TUESDAY, "1d", 1, 1, 0, 0)]
+    assert daily_closes(warehouse) == [
+        ("AAA", "2026-06-19", 1),
+        ("AAA", TUESDAY, 2),
+        ("BBB", "2026-06-19", 1),
+        ("BBB", MONDAY, 1),
+    ]
+
+
 def test_staged_runs_can_be_loaded_again_at_another_resolution(responses, listings, warehouse):
     prices.update_prices(
         responses, listings, warehouse, MONDAY, symbols=["BBB"], resolutions=["1d"]
@@ -113,7 +200,9 @@ def test_staging_writes_csv_and_a_json_manifest_that_a_rerun_replaces(
     responses, listings, warehouse
 ):
     prices.stage_price_runs(responses, listings, warehouse, MONDAY)
-    prices.stage_price_runs(responses, listings, warehouse, MONDAY, symbols=["AAA", "OTC"])
+    prices.stage_price_runs(
+        responses.where("symbol IN ('AAA', 'OTC')"), listings, warehouse, MONDAY
+    )
 
     (folder,) = StagingArea(warehouse, "prices", PRICE_RECORDS).manifest.folders()
     (manifest,) = Path(folder).glob("*.json")
@@ -136,7 +225,7 @@ def test_unsound_responses_are_quarantined_with_a_reason(spark, warehouse):
         "not JSON": '{"t": [1',
         "feed's shape": '"closed"',
         "differ in length": {**good, "c": []},
-        "whole-number time": {**good, "t": [10**15]},
+        "whole-number time": {**good, "t": [1.5]},
     }
     rows = [b.response(reason, body) for reason, body in bodies.items()]
     rows += [b.response("timeout", good, error="timeout"), b.response("AAA", good)]
@@ -161,7 +250,7 @@ def test_a_rejected_file_never_costs_stored_rows(spark, warehouse, stopping_at):
         prices.load_staged_prices(entries, warehouse, "2026-06-15", resolutions=["1m"])
     report = prices.load_staged_prices(entries, warehouse, "2026-06-15", resolutions=["1m"])
 
-    assert rows_of(report) == [("2026-06-15", "1m", 1, 1, 2)]
+    assert rows_of(report) == [("2026-06-15", "1m", 1, 1, 2, 0)]
     minutes = warehouse.bars("stock", "1m").read()
     assert rows_of(minutes, "symbol", "bar_time") == [("AAA", new), ("BBB", old), ("CCC", old)]
     quarantine = warehouse.table("quarantine/stock_files").read()
@@ -184,6 +273,36 @@ def test_files_on_disk_are_read_through_their_manifest(spark, tmp_path):
     ]
 
 
+def test_a_load_from_storage_opens_only_the_folders_of_its_runs(
+    spark, warehouse, tmp_path, stopping_at
+):
+    line = b.stock_line("2026-06-15 10:00:00", 2)
+    files = [
+        b.staged_entry("AAA", [b.stock_line("2026-06-15 11:00:00", 9)]),
+        b.staged_entry("AAA", [line], content=f"{b.STOCK_HEADER}\r\n{line}"),
+        b.staged_entry("GONE", [line], content=None),
+        b.staged_entry("AAA", [line], "2026-06-16"),
+    ]
+    staging = tmp_path / "staging"
+    write_staged_folders(frame(spark, "staged_files", files), str(staging), "stock")
+    written = staging / "stock" / "run=2026-06-15" / f"{files[1]['entry_id']}.csv"
+    assert written.read_bytes().decode() == files[1]["content"]
+    entries, _ = read_staged_folders(spark, str(staging), "stock", "2026-06-15")
+    assert all("run=2026-06-15" in name for name in entries.inputFiles())
+
+    def load(day):
+        return prices.load_staged_folders(warehouse, str(staging), day, resolutions=["1m"])
+
+    with stopping_at("reports/stock_1m"):
+        load("2026-06-15")
+    assert rows_of(load("2026-06-15")) == [("2026-06-15", "1m", 1, 1, 1, 0)]
+    assert rows_of(warehouse.bars("stock", "1m").read(), "symbol", "close") == [("AAA", 2)]
+    quarantine = warehouse.table("quarantine/stock_files").read()
+    assert rows_of(quarantine, "symbol", "verdict") == [("GONE", "missing")]
+    with pytest.raises(FileNotFoundError, match="no manifest for 2026-06-17"):
+        load("2026-06-17")
+
+
 def test_archiving_a_run_again_replaces_it(spark, warehouse):
     runs = [b.staged_entry("AAA", [], folder) for folder in ("2026-06-15", "by hand/2")]
     for entries in (runs, runs[1:]):

@@ -12,7 +12,7 @@ from pyspark import cloudpickle
 from pyspark.errors import PythonException
 
 from tests import builders as b
-from tests.support import frame, rows_of
+from tests.support import frame, land, rows_of
 from tidemark.plans import fetching
 from tidemark.session import ship_with_tasks
 from tidemark.sinks.batches import Delivery, FolderSender, HttpSender, send_batches
@@ -126,6 +126,48 @@ def test_remote_requests_are_followed_to_their_last_page(spark, warehouse):
     assert warehouse.table("pages_reached").read().count() == 8
 
 
+def test_following_one_account_keeps_the_pages_of_others(spark, warehouse):
+    pages = frame(spark, "report_pages", [b.conversions_page([], account_id=n) for n in (1, 2)])
+    for account in (1, 2, 2):
+        request = frame(spark, REQUESTS, [("conversions", account, "2026-06-23")])
+        outcomes = fetching.follow_requests(request, fetching.landed_pages(pages), warehouse)
+        assert rows_of(outcomes, "account_id") == [(account,)]
+    assert rows_of(warehouse.table("pages_reached").read(), "account_id") == [(1,), (2,)]
+
+
+def test_requests_carry_their_dates_and_ask_for_history_until_it_is_complete(warehouse):
+    def transport(url, form, headers):
+        if form == "2 2026-06-10 2026-06-10":
+            raise refusal(403)
+        return json.dumps({"rows": [], "countRows": 0, "asked": form})
+
+    template = "{account_id} {start_date} {end_date}"
+    service = Service("https://feed.invalid", template, connections=1, transport=transport)
+    windows = []
+    for day in ("2026-06-22", "2026-06-23"):
+        ended = fetching.fetch_report_pages(
+            warehouse, service, day, feed="ad_report", accounts=[1, 2]
+        )
+        windows.append(rows_of(ended.groupBy("account_id").count()))
+    assert windows == [[(1, 14), (2, 14)], [(1, 1), (2, 14)]]
+    landed = fetching.landing_table(warehouse, "report_pages").read().where("account_id = 1")
+    asked = {day: json.loads(body)["asked"] for day, body in rows_of(landed, "run_date", "body")}
+    assert asked == {
+        f"2026-06-{n + 1:02d}": f"1 2026-06-{n:02d} 2026-06-{n:02d}" for n in range(8, 23)
+    }
+
+
+def test_a_fetch_does_not_hide_what_has_landed(spark, warehouse, landing):
+    answers = [b.response(symbol, "landed", response_id=n) for n, symbol in enumerate("AB")]
+    land(landing, "market_responses", answers)
+    listed = frame(spark, "listings", [("B", "hose_stock", "base_stock")])
+    fetching.fetch_market_feed(
+        listed, warehouse, Service("data:,fetched", connections=1), "2026-06-22"
+    )
+    both = fetching.landed_and_fetched(landing, warehouse, "market_responses")
+    assert rows_of(last_responses(both), "symbol", "body") == [("A", "landed"), ("B", "fetched")]
+
+
 def test_a_feed_that_never_ends_fails_the_job(spark, warehouse):
     requests = frame(spark, REQUESTS, [("conversions", 10**9, "2026-06-23")])
     with pytest.raises(RuntimeError, match="still promises more"):

@@ -1,8 +1,10 @@
 """Streams equal their batch definition over many batches, with a stop in the middle of one."""
 
 import random
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -22,8 +24,9 @@ from tidemark.operators.payouts import LEDGER_COLUMNS
 from tidemark.plans.maintenance import import_ledger
 from tidemark.queries import ads_sql, pages_sql, payouts_sql, prices_sql, ticks_sql
 from tidemark.queries.catalog import sql_of
+from tidemark.sinks.loading import fold_crowded_parts
 from tidemark.sources.landing import read_table, stream_table
-from tidemark.streaming import market, marketing, ticks
+from tidemark.streaming import batches, market, marketing, ticks
 
 
 @dataclass(frozen=True)
@@ -55,6 +58,12 @@ CASES = {
         "late_ticks",
         ticks_sql.LATE_TICKS,
     ),
+    "stream_provisional_bars": Case(
+        "live_ticks",
+        partial(ticks.stream_provisional_bars, resolution="5m"),
+        partial(ticks.read_provisional_bars, resolution="5m"),
+        "state/provisional_bars_5m_ticks",
+    ),
     "stream_bar_rollup": Case(
         "minute_bars",
         market.stream_bar_rollup,
@@ -150,21 +159,47 @@ def test_batch_borders_and_a_stop_leave_no_trace(stream_checks, request, name):
     stream_checks[request.node.name].result()
 
 
-def test_provisional_bars_take_late_ticks_only_within_their_horizon(spark, warehouse, landing):
+def test_provisional_bars_take_ticks_however_late(spark, warehouse, landing, monkeypatch):
+    monkeypatch.setattr(batches, "fold_crowded_parts", partial(fold_crowded_parts, max_folders=1))
+
     def bars_after(*trades):
         land(landing, "live_ticks", trades)
         stream = stream_table(spark, landing, "live_ticks")
-        ticks.stream_provisional_bars(stream, warehouse, horizon="1 day").awaitTermination()
+        ticks.stream_provisional_bars(stream, warehouse).awaitTermination()
         return rows_of(
-            warehouse.bars("provisional", "1d").read(), "bar_time", "open", "close", "volume"
+            ticks.read_provisional_bars(warehouse), "bar_time", "open", "close", "volume"
         )
 
     first = b.tick("AAA", "2026-06-22 23:30:00", 2.0)
     assert bars_after(first) == [("2026-06-22 00:00:00", 2, 2, 1)]
-    late, too_late = b.tick("AAA", "2026-06-22 00:30:00", 1.0), b.tick(
-        "AAA", "2026-06-19 10:00:00", 9.0
-    )
-    assert bars_after(first, late, too_late) == [("2026-06-22 00:00:00", 1, 2, 2)]
+    late = b.tick("AAA", "2026-06-22 00:30:00", 1.0), b.tick("AAA", "2025-06-19 10:00:00", 9.0)
+    assert bars_after(first, *late) == [
+        ("2025-06-19 00:00:00", 9, 9, 1),
+        ("2026-06-22 00:00:00", 1, 2, 2),
+    ]
+    assert warehouse.table("provisional_bars_1d").read().count() == 2
+
+
+def test_the_rows_that_a_batch_writes_do_not_grow_over_a_day(spark, warehouse, landing):
+    for half_hour in range(20):
+        time = f"2026-06-22 {half_hour // 2:02d}:{half_hour % 2 * 30:02d}:00"
+        land(landing, "live_ticks", [b.tick(symbol, time, 1.0) for symbol in "ABC"])
+        land(landing, "minute_bars", [b.minute_bar(symbol, time, 1.0) for symbol in "ABC"])
+    streams = {
+        "live_minute_bars": (ticks.stream_minute_bars, "live_ticks", 3),
+        "live_daily_bars": (ticks.stream_daily_bars, "live_ticks", 3),
+        "rollup_bars_30m": (market.stream_bar_rollup, "minute_bars", 6),
+    }
+    running = [
+        start(stream_table(spark, landing, source, batch_bytes=1), warehouse)
+        for start, source, _ in streams.values()
+    ]
+    for query, (table, (*_, most)) in zip(running, streams.items()):
+        query.awaitTermination()
+        written = Counter()
+        for write in Path(warehouse.path(table)).glob("write-*"):
+            written[write] = sum(pq.read_metadata(f).num_rows for f in write.rglob("*.parquet"))
+        assert (len(written), max(written.values())) == (20, most)
 
 
 def test_a_stream_with_an_interval_keeps_running(spark, warehouse, landing):

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tests.support import frame, rows_of
 from tidemark.files import Folder
 from tidemark.sinks import loading
-from tidemark.sinks.layout import Spread, by_day, by_hash, by_value
+from tidemark.sinks import table as table_module
+from tidemark.sinks.layout import Spread, by_day, by_hash, by_month, by_value, by_year
 
 SCHEMA = "symbol STRING, bar_time TIMESTAMP_NTZ, close DOUBLE"
 MONDAY, TUESDAY = "2026-06-15 09:15:00", "2026-06-16 14:45:00"
@@ -41,6 +42,30 @@ def test_reading_some_parts_lists_only_their_files(table):
     assert all("part_day=2026-06-16" in name for name in rows.inputFiles())
 
 
+@pytest.mark.parametrize("period", [by_day, by_month, by_year])
+def test_reading_one_day_lists_one_folder(spark, warehouse, period):
+    others = [("A", time, 0.0) for time in ("2025-06-16 12:00:00", "2026-06-17 00:00:00", None)]
+    table = warehouse.table("bars", split=[period("bar_time")])
+    table.overwrite(frame(spark, SCHEMA, STORED + others))
+    rows = table.read_between("2026-06-16", "2026-06-16")
+    assert rows_of(rows) == STORED[1::2]
+    assert len({Path(name).parent for name in rows.inputFiles()}) == 1
+
+
+def test_finding_the_last_commit_lists_only_the_last_shelf(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(table_module, "_COMMITS_PER_SHELF", 2)
+    table = warehouse.table("log", "n INT", spread=Spread.AS_IS)
+    for number in range(1, 6):
+        table.append(table.read(()), {"last": number})
+    (Path(table.path) / "_commits" / "from-000000000006").mkdir()
+
+    listed, matches = [], Folder._matches
+    monkeypatch.setattr(Folder, "_matches", lambda *call: listed.append(call[1]) or matches(*call))
+    assert table.state() == {"last": 5}
+    assert [pattern[-8] for pattern in listed if pattern.endswith(".json")] == ["6", "4"]
+    assert sum(path.endswith(".json") for path in table.obsolete_paths()) == 4
+
+
 def test_an_upsert_rewrites_only_the_parts_it_touches(spark, table):
     untouched = table.folders({("2026-06-15",)})
     loading.upsert_into(table, frame(spark, SCHEMA, [("A", TUESDAY, 9.0)]), KEY)

@@ -31,7 +31,7 @@ from tidemark.plans import (
 )
 from tidemark.queries.catalog import QUERIES
 from tidemark.session import build_session
-from tidemark.sources.landing import read_table, stream_table
+from tidemark.sources.landing import BATCH_BYTES, stream_table
 from tidemark.sources.remote import Service
 from tidemark.streaming import market as market_streams
 from tidemark.streaming import marketing as marketing_streams
@@ -43,11 +43,14 @@ Job = Callable[..., Any]
 _BATCH_JOBS = (
     fetching.fetch_market_feed,
     fetching.fetch_report_pages,
+    fetching.plan_marketing_requests,
     prices.stage_price_runs,
     prices.update_prices,
+    prices.update_coarse_prices,
     prices.reload_prices,
     prices.backfill_daily_prices,
     prices.load_staged_prices,
+    prices.load_staged_folders,
     events.update_events,
     events.digest_events,
     events.load_staged_events,
@@ -57,6 +60,7 @@ _BATCH_JOBS = (
     adjustments.publish_adjustment_ranges,
     adjustments.build_adjusted_table,
     adjustments.refresh_adjusted_table,
+    adjustments.update_adjusted_table,
     live_bars.store_partial_bars,
     live_bars.merge_live_bars,
     ads.sync_ad_spend,
@@ -102,6 +106,7 @@ JOBS: dict[str, Job] = {job.__name__: job for job in (*_BATCH_JOBS, *_STREAMING_
 _INPUT_TABLES = {
     "listings": "listings",
     "responses": "market_responses",
+    "coarse_responses": "coarse_responses",
     "entries": "staged_files",
     "minute_bars": "minute_bars",
     "revisions": "minute_bars",
@@ -116,28 +121,31 @@ _INPUT_TABLES = {
 }
 
 
-def run_job(job: Job, landing: str, warehouse: Warehouse, options: Mapping[str, Any]) -> Any:
+def run_job(
+    job: Job,
+    landing: str,
+    warehouse: Warehouse,
+    options: Mapping[str, Any],
+    batch_bytes: int = BATCH_BYTES,
+) -> Any:
     """Call a job with its inputs and ``options``.
 
-    Inputs come from the ``landing`` folder, except answers that were fetched into the warehouse.
+    Inputs come from the ``landing`` folder; batch jobs also get what was fetched into the
+    warehouse.
     """
     parameters = list(inspect.signature(job).parameters)
     arguments = {"warehouse": warehouse, **options}
     if "service" in options:
         arguments["service"] = Service(**options["service"])
     for name in filter(_INPUT_TABLES.__contains__, parameters):
+        table = _INPUT_TABLES[name]
         if job in _STREAMING_JOBS and name == parameters[0]:
-            arguments[name] = stream_table(warehouse.spark, landing, _INPUT_TABLES[name])
+            arguments[name] = stream_table(warehouse.spark, landing, table, batch_bytes)
         else:
-            arguments[name] = _batch_input(_INPUT_TABLES[name], landing, warehouse)
+            arguments[name] = fetching.landed_and_fetched(landing, warehouse, table)
     return job(**arguments)
 
 
-def _batch_input(table: str, landing: str, warehouse: Warehouse) -> DataFrame:
-    fetched = fetching.landing_table(warehouse, table)
-    return fetched.read() if fetched.exists() else read_table(warehouse.spark, landing, table)
-
-
 def _option(text: str) -> tuple[str, Any]:
     name, separator, value = text.partition("=")
     if not separator:
@@ -167,7 +175,10 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="JOB")
     job.add_argument("--warehouse", required=True, help="the folder with the warehouse's tables")
     job.add_argument(
-        "--buckets", type=int, default=Warehouse.buckets, help="folders per keyed table"
+        "--buckets", type=int, default=Warehouse.buckets, help="folders per adjusted year"
+    )
+    job.add_argument(
+        "--batch-bytes", type=int, default=BATCH_BYTES, help="the most input in a stream's batch"
     )
     query = commands.add_parser("query", parents=[shared], help="run a query")
     query.add_argument("name", choices=QUERIES, metavar="QUERY")
@@ -192,7 +203,8 @@ def _describe() -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace, options: Mapping[str, Any]) -> Any:
     if arguments.command == "run":
         warehouse = Warehouse(spark, arguments.warehouse, arguments.buckets)
-        return run_job(JOBS[arguments.name], arguments.landing, warehouse, options)
+        job = JOBS[arguments.name]
+        return run_job(job, arguments.landing, warehouse, options, arguments.batch_bytes)
     result = QUERIES[arguments.name](spark, arguments.landing, **options)
     return result if arguments.output is None else result.write.parquet(arguments.output)
 

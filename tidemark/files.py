@@ -43,10 +43,10 @@ class Folder:
         """The relative paths that match a glob pattern, in name order."""
         return [_relative(status, pattern) for status in self._matches(pattern)]
 
-    def find_last(self, pattern: str) -> str | None:
-        """The last relative path that matches, without fetching the others."""
+    def find_from_last(self, pattern: str) -> Iterator[str]:
+        """The relative paths that match, last first; each is fetched only when it is needed."""
         found = self._matches(pattern)
-        return _relative(found[len(found) - 1], pattern) if len(found) else None
+        return (_relative(found[at], pattern) for at in reversed(range(len(found))))
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""

@@ -21,8 +21,8 @@ Zone = timedelta | str
 LOCAL_ZONE = timedelta(hours=7)
 
 _UNIX_START = datetime(1970, 1, 1)
-# Epoch seconds of 0001-01-02 and 9999-12-31; in any zone, times between them have a calendar date.
-_EPOCH_RANGE = (-62_135_510_400, 253_402_214_400)
+# Spark counts microseconds in a long, which ends a little beyond this many seconds either way.
+_MAX_EPOCH = 9 * 10**12
 _FIRST_MONDAY = datetime(1, 1, 1)
 
 
@@ -63,15 +63,13 @@ def week_start(day: ColumnOrName) -> Column:
     return F.date_sub(day, F.weekday(day))
 
 
-def is_real_epoch(epoch: ColumnOrName) -> Column:
-    """Whether epoch seconds are present and fall in the years 1 to 9999."""
-    epoch = as_column(epoch)
-    return epoch.isNotNull() & epoch.between(*_EPOCH_RANGE)
-
-
 def epoch_to_local(epoch: ColumnOrName, zone: Zone = LOCAL_ZONE) -> Column:
-    """UTC epoch seconds as wall-clock time in ``zone``, an offset or a zone name."""
-    elapsed = seconds(F.when(is_real_epoch(epoch), as_column(epoch)))
+    """UTC epoch seconds as wall-clock time in ``zone``, an offset or a zone name.
+
+    The time is null if it is too far away for a timestamp, at some 285,000 years.
+    """
+    epoch = as_column(epoch)
+    elapsed = seconds(F.when(epoch.between(-_MAX_EPOCH, _MAX_EPOCH), epoch))
     if isinstance(zone, timedelta):
         return time_literal(_UNIX_START + zone) + elapsed
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time_literal(_UNIX_START) + elapsed)
@@ -84,17 +82,6 @@ def local_to_epoch(time: ColumnOrName, zone: Zone = LOCAL_ZONE) -> Column:
     return local_to_epoch(F.convert_timezone(F.lit(zone), F.lit("UTC"), time), timedelta(0))
 
 
-def to_instant(time: ColumnOrName) -> Column:
-    """A wall-clock time read as if it were UTC, for watermarks, which need a zoned timestamp."""
-    elapsed = (as_column(time) - time_literal(_UNIX_START)).cast("decimal(18,6)")
-    return F.timestamp_seconds(elapsed)
-
-
-def from_instant(instant: ColumnOrName) -> Column:
-    """The inverse of :func:`to_instant`, to the second."""
-    return epoch_to_local(F.unix_seconds(instant), timedelta(0))
-
-
 def minute_number(time: ColumnOrName) -> Column:
     """Whole minutes since a Monday's midnight, so that days and weeks are multiples of it."""
     elapsed = (as_column(time) - time_literal(_FIRST_MONDAY)).cast("bigint")

@@ -13,11 +13,16 @@ from tidemark.functions.columns import ColumnOrName, as_column
 _SECONDS_PER_DAY = 86_400
 
 
-def covered_dates(run_date: ColumnOrName, back_days: ColumnOrName) -> Column:
-    """The ``back_days`` dates that end at ``run_date``, as an array; null if there are none."""
+def first_covered_date(run_date: ColumnOrName, back_days: ColumnOrName) -> Column:
+    """The first of the ``back_days`` dates that end at ``run_date``; null if there are none."""
     run_date, back_days = as_column(run_date), as_column(back_days)
     earlier = F.least(back_days - 1, F.datediff(run_date, date_literal(date.min)))
-    return F.when(back_days > 0, date_range(F.date_sub(run_date, earlier), run_date))
+    return F.when(back_days > 0, F.date_sub(run_date, earlier))
+
+
+def covered_dates(run_date: ColumnOrName, back_days: ColumnOrName) -> Column:
+    """The ``back_days`` dates that end at ``run_date``, as an array; null if there are none."""
+    return date_range(first_covered_date(run_date, back_days), as_column(run_date))
 
 
 def is_covered(time: ColumnOrName, run_date: ColumnOrName, back_days: ColumnOrName) -> Column:
@@ -39,6 +44,19 @@ def request_epochs(run_date: ColumnOrName, back_days: ColumnOrName) -> dict[str,
     return {"from_epoch": last - span, "to_epoch": last}
 
 
+def lookback_window(
+    run_date: ColumnOrName, days: int, lag: int = 0, earliest: DateLike | None = None
+) -> tuple[Column, Column]:
+    """The first and the last date of a window.
+
+    It ends ``lag`` days before ``run_date`` and starts ``days`` before that end, but not before
+    ``earliest``.
+    """
+    last = F.date_sub(run_date, lag)
+    first = F.date_sub(last, days)
+    return (first if earliest is None else F.greatest(first, date_literal(earliest))), last
+
+
 def in_lookback(
     time: ColumnOrName,
     run_date: ColumnOrName,
@@ -46,13 +64,5 @@ def in_lookback(
     lag: int = 0,
     earliest: DateLike | None = None,
 ) -> Column:
-    """Whether ``time`` falls in a window of whole dates, both ends included.
-
-    The window ends ``lag`` days before ``run_date`` and starts ``days`` before that end, but not
-    before ``earliest``.
-    """
-    last = F.date_sub(run_date, lag)
-    first = F.date_sub(last, days)
-    if earliest is not None:
-        first = F.greatest(first, date_literal(earliest))
-    return date_of(time).between(first, last)
+    """Whether ``time`` falls on a date of the :func:`lookback_window`, both ends included."""
+    return date_of(time).between(*lookback_window(run_date, days, lag, earliest))

@@ -7,6 +7,8 @@ action. Volume is never adjusted.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,6 +72,12 @@ def stored_rates(stored_actions: DataFrame) -> DataFrame:
     return usable_rates(current_actions(stored_actions))
 
 
+def changed_rates(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each symbol with rates that are not in both tables, and the ``last_ex_date`` of those."""
+    lone = old.unionByName(new).groupBy(*ACTION_KEY, "adjust_rate").count().where("count = 1")
+    return lone.groupBy("symbol").agg(F.max("ex_date").alias("last_ex_date"))
+
+
 def _product_of_later_rates(*newest_first: Column) -> Column:
     window = Window.partitionBy("symbol").orderBy(*newest_first)
     return F.product("adjust_rate").over(window.rowsBetween(Window.unboundedPreceding, 0))
@@ -108,11 +116,11 @@ def _scaled_prices(prefix: str = "") -> dict[str, Column]:
     return {f"{prefix}{name}": F.col(name) * F.col("factor") for name in PRICES}
 
 
-def adjusted_history(daily: DataFrame, rates: DataFrame) -> DataFrame:
+def adjusted_history(daily: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Current daily bars with their ``factor``, and each ``adjusted_*`` price beside the raw."""
     scaled = with_factor(daily, rates).withColumns(_scaled_prices("adjusted_"))
     pairs = [column for name in PRICES for column in (name, f"adjusted_{name}")]
-    return scaled.select(*DAILY_KEY, "factor", *pairs, "volume")
+    return scaled.select(*DAILY_KEY, "factor", *pairs, "volume", *keep)
 
 
 def adjusted_daily_bars(daily: DataFrame, rates: DataFrame) -> DataFrame:

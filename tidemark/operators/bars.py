@@ -80,6 +80,12 @@ def ohlcv_of_bars(time: ColumnOrName, values: Sequence[str] = OHLCV) -> list[Col
     return [aggregates[name].alias(name) for name in values]
 
 
+def merge_bars(bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",)) -> DataFrame:
+    """Bars of ``minutes`` each. Those without a price stay, as a longer bar needs their volume."""
+    buckets = bars.groupBy(*series, bucket_start("bar_time", minutes).alias("_start"))
+    return buckets.agg(*ohlcv_of_bars("bar_time")).withColumnRenamed("_start", "bar_time")
+
+
 def resample(bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",)) -> DataFrame:
     """Bars of ``minutes`` each, labelled by their start; those without any price are dropped.
 
@@ -87,9 +93,7 @@ def resample(bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",))
     """
     if minutes <= 1:
         return bars.select(*series, "bar_time", *OHLCV)
-    buckets = bars.groupBy(*series, bucket_start("bar_time", minutes).alias("_start"))
-    merged = buckets.agg(*ohlcv_of_bars("bar_time")).withColumnRenamed("_start", "bar_time")
-    return merged.where(has_price())
+    return merge_bars(bars, minutes, series).where(has_price())
 
 
 def resample_to_all(bars: DataFrame, resolutions: Iterable[str], base: str = "1m") -> DataFrame:

@@ -15,6 +15,8 @@ from tidemark.functions.columns import all_of
 #: Symbols as a list, or as a DataFrame with a ``symbol`` column. None means all symbols.
 Symbols = DataFrame | Sequence[str] | None
 
+_MAX_BROADCAST_RETRIES = 250_000
+
 
 def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One whole row per key: the one that is highest in ``order``, where null is lowest.
@@ -27,6 +29,21 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return latest.select(*keys, "_latest.*").select(*rows.columns)
 
 
+def last_attempts(rows: DataFrame, keys: Sequence[str], attempt: str) -> DataFrame:
+    """One row per key, that with the highest of the unique ``attempt`` ids, for bulky rows.
+
+    Few keys are tried twice. They are found from the narrow columns alone, and unless there are
+    very many, their earlier attempts are dropped without shuffling any payload.
+    """
+    names = [f"_retried_{key}" for key in keys]
+    tried = rows.groupBy(*keys).agg(F.max(attempt).alias("_last"), F.count("*").alias("_tries"))
+    retried = tried.where(F.col("_tries") > 1).select(*keys, "_last").toDF(*names, "_last")
+    if retried.count() <= _MAX_BROADCAST_RETRIES:
+        retried = F.broadcast(retried)
+    same = all_of(F.col(key).eqNullSafe(F.col(name)) for key, name in zip(keys, names))
+    return rows.join(retried, same & (F.col(attempt) < F.col("_last")), "left_anti")
+
+
 def check_keys(keys: Sequence[str], *frames: DataFrame) -> None:
     """Refuse a keyed change without keys, or with keys that one of ``frames`` lacks."""
     if not keys:
@@ -37,19 +54,29 @@ def check_keys(keys: Sequence[str], *frames: DataFrame) -> None:
 
 
 def upsert(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], action: str | None = None
+    target: DataFrame,
+    source: DataFrame,
+    keys: Sequence[str],
+    action: str | None = None,
+    version: Sequence[str] = (),
 ) -> DataFrame:
     """Update the rows of ``target`` that match ``source`` on ``keys`` and insert the others.
 
     Columns of ``source`` overwrite, even with null; other columns keep their values. A null key
     matches nothing. A key that ``source`` repeats fails the job, because the outcome would be
     arbitrary: choose with :func:`latest_by_key` first. If ``action`` names a column, it tells
-    whether each row was 'updated', 'inserted' or 'kept'.
+    whether each row was 'updated', 'inserted' or 'kept'. A stored row that is higher in the
+    ``version`` columns is kept; one that lacks them is lowest.
     """
     check_keys(keys, target, source)
+    if not set(version) <= set(target.columns):
+        target = concat_batches(target, source.where(F.lit(False)))
     old = target.withColumn("_stored", F.lit(True)).alias("old")
     new = source.withColumn("_supplied", _true_unless_repeated(keys)).alias("new")
     supplied, stored = F.col("_supplied").isNotNull(), F.col("_stored").isNotNull()
+    if version:
+        theirs, ours = (F.struct(*(f"{side}.`{v}`" for v in version)) for side in ("new", "old"))
+        supplied &= theirs >= ours
 
     def value(name: str) -> Column:
         if name in keys or name not in source.columns or name not in target.columns:
@@ -85,8 +112,8 @@ def newer_rows(
 def upsert_newer(
     target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:
-    """Upsert the :func:`newer_rows`, so that the order in which versions arrive does not matter."""
-    return upsert(target, newer_rows(target, source, keys, version), keys)
+    """Upsert each key's highest version, so that the order in which they arrive does not matter."""
+    return upsert(target, latest_by_key(source, keys, version), keys, version=version)
 
 
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,11 +124,6 @@ def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> D
     return unique.join(target.select(*keys), list(keys), "left_anti")
 
 
-def insert_missing(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the :func:`missing_rows` to ``target``, whose own rows never change."""
-    return concat_batches(target, missing_rows(target, source, keys))
-
-
 def delete_where(rows: DataFrame, condition: Column) -> DataFrame:
     """The rows for which ``condition`` is false or unknown, as after a SQL ``DELETE``."""
     return rows.where(~condition.eqNullSafe(True))
@@ -125,6 +147,13 @@ def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     return rows.where(F.col("symbol").isin(*symbols))
 
 
+def of_other_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
+    """The rows that :func:`of_symbols` leaves out."""
+    if isinstance(symbols, DataFrame):
+        return rows.join(symbols.select("symbol"), "symbol", "left_anti").select(*rows.columns)
+    return delete_where(rows, F.lit(True) if symbols is None else F.col("symbol").isin(*symbols))
+
+
 def delete_symbol_dates(
     rows: DataFrame, dates: Iterable[DateLike | None], symbols: Symbols, time: str = "bar_time"
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_literal, date_of, minute_number
-from tidemark.functions.columns import choose, total
-from tidemark.functions.lookback import covered_dates
+from tidemark.functions.columns import ColumnOrName, choose, total
+from tidemark.functions.lookback import first_covered_date, is_covered
 from tidemark.operators.bars import has_price
 
 #: One run date, several, or None for every run in the input.
@@ -19,7 +19,8 @@ RunDates = DateLike | Sequence[DateLike] | None
 RUN_SYMBOL = ("run_date", "symbol")
 
 
-def _listed_dates(run_dates: DateLike | Sequence[DateLike]) -> list[date]:
+def listed_dates(run_dates: DateLike | Sequence[DateLike]) -> list[date]:
+    """One date or several, as distinct dates in order."""
     listed = [run_dates] if isinstance(run_dates, DateLike) else run_dates
     return sorted({as_date(day) for day in listed})
 
@@ -33,33 +34,41 @@ def select_runs(landed: DataFrame, run_dates: RunDates) -> tuple[DataFrame, list
     """The rows of the chosen runs, and the dates of those runs in order."""
     if run_dates is None:
         return landed, landed_runs(landed)
-    days = _listed_dates(run_dates)
+    days = listed_dates(run_dates)
     return landed.where(F.col("run_date").isin(*map(date_literal, days))), days
 
 
 def require_runs(run_dates: RunDates, staged: Sequence[date]) -> list[date]:
     """The dates of the chosen runs, all of which must be among the ``staged`` ones."""
-    days = list(staged) if run_dates is None else _listed_dates(run_dates)
+    days = list(staged) if run_dates is None else listed_dates(run_dates)
     if absent := [str(day) for day in days if day not in staged]:
         raise FileNotFoundError(f"There is no manifest for {', '.join(absent)}.")
     return days
 
 
-def claimed_slices(entries: DataFrame) -> DataFrame:
-    """One row per ``run_date``, ``symbol`` and ``day`` that an entry's ``back_days`` cover.
+def with_handovers(entries: DataFrame, targets: Sequence[str]) -> DataFrame:
+    """Add, for each target table, the date from which an entry hands over to later runs.
 
-    ``is_owner`` marks the latest run to cover a symbol's day. Loading only the owners' rows has the
-    same outcome as loading the runs one after another.
+    Entries have a ``staged_symbol``, a ``run_date``, ``back_days`` and the ``targets`` they supply.
+    Every run covers the dates up to its own, so what later runs take over is always a tail. Loading
+    only what each entry :func:`owns` has the same outcome as loading the runs one after another.
     """
-    days = F.explode(covered_dates("run_date", "back_days"))
-    latest = F.max("run_date").over(Window.partitionBy("symbol", "day"))
-    claims = entries.select(*RUN_SYMBOL, days.alias("day"))
-    return claims.withColumn("is_owner", F.col("run_date") == latest)
+    by_run = Window.partitionBy("staged_symbol").orderBy(F.unix_date("run_date").desc())
+    later_runs = by_run.rangeBetween(Window.unboundedPreceding, -1)
 
+    def handover(target: str) -> Column:
+        supplies = F.array_contains("targets", target)
+        first = F.when(supplies, first_covered_date("run_date", "back_days"))
+        taken = F.min(first).over(later_runs)
+        return F.when(supplies, F.least(taken, F.date_add("run_date", 1)))
 
-def rows_in_slices(rows: DataFrame, slices: DataFrame, time: str) -> DataFrame:
-    """The rows whose ``time`` is on a day that their run covers, with ``day`` and ``is_owner``."""
-    return rows.withColumn("day", date_of(time)).join(slices, [*RUN_SYMBOL, "day"])
+    return entries.withColumns({f"_until_{target}": handover(target) for target in targets})
+
+
+def owns(target: str, time: ColumnOrName) -> Column:
+    """Whether the row's run is the latest to cover the date of ``time`` in a table."""
+    before_handover = (date_of(time) < F.col(f"_until_{target}")).eqNullSafe(True)
+    return is_covered(time, "run_date", "back_days") & before_handover
 
 
 def download_summary(opened: DataFrame) -> DataFrame:

@@ -42,6 +42,11 @@ def session_grid(calendar: Calendar = SESSIONS, step: int = 1) -> Column:
     return choose("exchange", {name: grid(sessions) for name, sessions in calendar.items()})
 
 
+def is_on_grid(time: Column, calendar: Calendar = SESSIONS, step: int = 1) -> Column:
+    """Whether a time is exactly on the :func:`session_grid`; null counts as no."""
+    return F.array_contains(session_grid(calendar, step), exact_minute_of_day(time))
+
+
 def has_sessions(calendar: Calendar = SESSIONS) -> Column:
     """Whether the row's ``exchange`` is in the calendar."""
     return F.col("exchange").isNotNull() & F.col("exchange").isin(*calendar)

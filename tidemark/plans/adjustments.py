@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DateLike, as_date, date_literal
+from tidemark.functions.clock import DateLike, as_date
+from tidemark.functions.columns import without_nan
 from tidemark.operators import adjustment
-from tidemark.operators.bars import DAILY_KEY, OHLCV, current_daily_bars
+from tidemark.operators.bars import DAILY_KEY, DAILY_VERSION, OHLCV, current_daily_bars
+from tidemark.operators.keyed import latest_by_key, upsert
+from tidemark.session import checkpointed
+from tidemark.sinks.layout import by_hash, by_value, by_year
+from tidemark.sinks.loading import combine_into
 from tidemark.sinks.table import Table
+from tidemark.sources.landing import SCHEMAS
 from tidemark.warehouse import Warehouse
 
 
@@ -54,44 +62,90 @@ def publish_history_plus_live(
 
 
 def adjusted_table(warehouse: Warehouse) -> Table:
-    """The stored adjusted history. Its state has the ``as_of`` date up to which actions count."""
-    return warehouse.keyed("adjusted_history", ["symbol"])
+    """The stored adjusted history.
+
+    New bars touch only their year, and a restated symbol only its bucket. The state has the
+    ``as_of`` date up to which actions count, and the ``edition`` of the actions that were applied.
+    """
+    split = [by_hash(["symbol"], warehouse.buckets), by_year("bar_date")]
+    return warehouse.table("adjusted_history", split=split, order=DAILY_KEY)
+
+
+def _applied_actions(warehouse: Warehouse) -> Table:
+    """Editions of the action table. One is written before the history that names it commits."""
+    layout = {"split": [by_value("edition")], "order": adjustment.ACTION_KEY}
+    return warehouse.table("state/applied_actions", SCHEMAS["corporate_actions"], **layout)
+
+
+def _next_edition(actions: DataFrame, warehouse: Warehouse, as_of: DateLike | None) -> dict:
+    """Store the last row of each action beside the edition in use; return the history's state."""
+    applied = _applied_actions(warehouse)
+    in_use = adjusted_table(warehouse).state().get("edition", 0)
+    latest = latest_by_key(actions, adjustment.ACTION_KEY, ["insert_seq"])
+    rows = latest.withColumn("edition", F.lit(str(in_use + 1)))
+    applied.replace(applied.parts() - {(str(in_use),)}, rows)
+    return {"as_of": as_of and as_date(as_of).isoformat(), "edition": in_use + 1}
+
 
+def _edition(warehouse: Warehouse, state: dict) -> DataFrame:
+    return _applied_actions(warehouse).read({(str(state["edition"]),)})
 
-def _rates_as_of(actions: DataFrame, as_of: DateLike) -> DataFrame:
-    return adjustment.usable_rates(adjustment.current_actions(actions), as_of)
+
+def _rates(warehouse: Warehouse, state: dict) -> DataFrame:
+    current = adjustment.current_actions(_edition(warehouse, state))
+    return adjustment.usable_rates(current, state["as_of"])
+
+
+def _adjusted(bars: DataFrame, rates: DataFrame) -> DataFrame:
+    """Each bar's last version, adjusted; it keeps its ``insert_seq``."""
+    current = without_nan(latest_by_key(bars, DAILY_KEY, DAILY_VERSION))
+    return adjustment.adjusted_history(current, rates, DAILY_VERSION)
 
 
 def build_adjusted_table(
-    daily_bars: DataFrame, actions: DataFrame, warehouse: Warehouse, as_of: DateLike
+    daily_bars: DataFrame, actions: DataFrame, warehouse: Warehouse, as_of: DateLike | None = None
 ) -> int:
-    """Store all daily bars, adjusted for the actions that have gone ex by ``as_of``."""
-    rows = adjustment.adjusted_history(current_daily_bars(daily_bars), _rates_as_of(actions, as_of))
-    return adjusted_table(warehouse).overwrite(rows, {"as_of": as_date(as_of).isoformat()})
+    """Store all daily bars, adjusted for the actions gone ex by ``as_of``, or else for all."""
+    state = _next_edition(actions, warehouse, as_of)
+    rows = _adjusted(daily_bars, _rates(warehouse, state))
+    return adjusted_table(warehouse).overwrite(rows, state)
 
 
-def refresh_adjusted_table(actions: DataFrame, warehouse: Warehouse, as_of: DateLike) -> DataFrame:
-    """Move the stored history to ``as_of``, restating only the symbols with an action in between.
+def update_adjusted_table(
+    daily_bars: DataFrame, actions: DataFrame, warehouse: Warehouse, as_of: DateLike | None = None
+) -> DataFrame:
+    """Carry new and corrected bars and actions into the stored history, and move it to ``as_of``.
 
-    Factors are computed anew from the raw prices, so no action is ever applied twice. Returns the
-    restated rows with ``old_factor``, ``new_factor`` and the new ``adjusted_close``.
+    The inputs may be whole append-only tables or only their new rows. A bar is restated if it is
+    new, or if any later rate of its symbol differs from the one that was applied. Factors are
+    computed anew from raw prices, so no action is ever applied twice. Returns the restated rows
+    with ``old_factor``, ``new_factor`` and the new ``adjusted_close``.
     """
     table = adjusted_table(warehouse)
-    if not table.exists():
-        raise FileNotFoundError(f"Build the adjusted history at {table.path} before refreshing it.")
-    earlier, later = sorted([as_date(table.state()["as_of"]), as_date(as_of)])
-    between = _rates_as_of(actions, later).where(F.col("ex_date") > date_literal(earlier))
-    concerned = between.groupBy("symbol").agg(F.max("ex_date").alias("_last_ex_date"))
-
-    parts = table.parts_of(concerned)
-    before = table.read(parts)
-    raw = before.join(concerned, "symbol", "left_semi").select(*DAILY_KEY, *OHLCV)
-    restated = adjustment.adjusted_history(raw, _rates_as_of(actions, as_of))
-    rows = before.join(concerned, "symbol", "left_anti").unionByName(restated)
-    table.replace(parts, rows, {"as_of": as_date(as_of).isoformat()})
-
-    stale = before.join(concerned, "symbol").where(F.col("bar_date") < F.col("_last_ex_date"))
-    old = stale.select(*DAILY_KEY, F.col("factor").alias("old_factor"))
-    after = table.read(parts)
-    new = after.select(*DAILY_KEY, F.col("factor").alias("new_factor"), "adjusted_close")
-    return old.join(new, list(DAILY_KEY))
+    if "edition" not in (before := table.state()):
+        raise FileNotFoundError(f"Build the adjusted history at {table.path} before updating it.")
+    all_actions = _edition(warehouse, before).unionByName(actions)
+    after = _next_edition(all_actions, warehouse, as_of or before["as_of"])
+    rates = _rates(warehouse, after)
+    concerned = checkpointed(adjustment.changed_rates(_rates(warehouse, before), rates))
+
+    buckets = {label for (label,) in concerned.select(table.split[0].value()).distinct().collect()}
+    raw = [*DAILY_KEY, *DAILY_VERSION, *OHLCV]
+    stale = table.read({part for part in table.parts() if part[0] in buckets})
+    stale = stale.join(concerned, "symbol").where("bar_date < last_ex_date").select(*raw)
+    known = table.read_like(daily_bars).select(*DAILY_KEY, F.col("insert_seq").alias("_known"))
+    is_known = (F.col("insert_seq") <= F.col("_known")).eqNullSafe(True)
+    fresh = daily_bars.join(known, list(DAILY_KEY), "left").where(~is_known).select(*raw)
+
+    restated = checkpointed(_adjusted(stale.unionByName(fresh), rates))
+    old = table.read_like(restated).select(*DAILY_KEY, F.col("factor").alias("old_factor"))
+    combine_into(table, restated, DAILY_KEY, partial(upsert, keys=DAILY_KEY), after)
+    return restated.join(old, list(DAILY_KEY), "left").select(
+        *DAILY_KEY, "old_factor", F.col("factor").alias("new_factor"), "adjusted_close"
+    )
+
+
+def refresh_adjusted_table(actions: DataFrame, warehouse: Warehouse, as_of: DateLike) -> DataFrame:
+    """:func:`update_adjusted_table` for a day on which only actions have changed or gone ex."""
+    no_bars = warehouse.spark.createDataFrame([], SCHEMAS["daily_bars"]).limit(0)
+    return update_adjusted_table(no_bars, actions, warehouse, as_of)

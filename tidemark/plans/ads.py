@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.ads import spells_one_of
 from tidemark.functions.clock import DateLike, as_date
 from tidemark.operators.ads import PLACEMENT, dated_ad_rows, spend_report
+from tidemark.operators.requests import AD_HISTORY_DAYS
 from tidemark.operators.runs import RunDates, select_runs
 from tidemark.session import cached, in_parallel
 from tidemark.sinks.layout import by_day
@@ -42,7 +43,7 @@ def sync_ad_spend(
     keyword: str,
     threshold: float = 0.99,
     page_size: int = 100,
-    history_days: int = 14,
+    history_days: int = AD_HISTORY_DAYS,
     with_history: bool = True,
 ) -> int:
     """Load yesterday's spend of the campaigns named with ``keyword``; return the rows written.

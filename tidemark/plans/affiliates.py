@@ -1,6 +1,7 @@
 """The affiliate jobs: conversions, travel orders and payouts, from landed pages into keyed tables.
 
-Each quarantines bad pages and incomplete records, and returns the records exported per run.
+Each quarantines bad pages and incomplete records, and returns the records exported per run. Stored
+rows remember their ``run_date``, so loading an old run again never undoes a newer one.
 """
 
 from __future__ import annotations
@@ -14,20 +15,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import DateLike
+from tidemark.functions.clock import DateLike, date_literal
 from tidemark.functions.lookback import in_lookback
 from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import latest_by_key
 from tidemark.operators.mapping import ColumnMapping, map_columns, map_records
 from tidemark.operators.payouts import ORDER_FIELDS, normalize_records, with_display_amounts
 from tidemark.operators.rejects import split_incomplete
+from tidemark.operators.requests import FIRST_PAYOUT_DATE, LOOKBACK_DAYS
 from tidemark.operators.runs import RunDates, select_runs
 from tidemark.session import cached, in_parallel
 from tidemark.sinks.loading import (
+    insert_missing_into,
     replace_days,
+    replace_runs,
     store_report,
     upsert_into,
-    upsert_newer_into,
     write_operation,
 )
 from tidemark.sinks.table import Table
@@ -54,14 +57,10 @@ PAYOUT_MAPPING: ColumnMapping = {
     "updated_date": "fetched_at",
 }
 
-# Orders can change for this many days, and the payout feed is not read before this date.
-LOOKBACK_DAYS = 90
-FIRST_PAYOUT_DATE = date(2026, 4, 1)
-
 
 def conversions_table(warehouse: Warehouse) -> Table:
     """What :func:`sync_conversions` loads."""
-    return warehouse.keyed("conversions", CONVERSION_KEY)
+    return warehouse.keyed("conversions", CONVERSION_KEY, "converted_at")
 
 
 def sync_conversions(
@@ -85,7 +84,7 @@ def sync_conversions(
         if with_history:
             records = join_summary(records, first_runs, ["account_id"])
             taken |= F.col("run_date") == F.col("first_run")
-        columns = ["account_id", *CONVERSIONS.fields, "run_date"]
+        columns = ["account_id", *CONVERSIONS.fields]
         target = _Target(conversions_table(warehouse), CONVERSION_KEY, "upsert")
         project = partial(map_columns, targets=columns)
         report = run.load(records.where(taken), ["conversion_id"], project, target)
@@ -108,9 +107,9 @@ def sync_orders(
     """Load the travel orders of the ``days`` up to each run date into the table ``orders``."""
 
     def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return map_records(rows, ORDERS.fields, mapping, targets, [*keep, "run_date"])
+        return map_records(rows, ORDERS.fields, mapping, targets, keep)
 
-    target = _Target(warehouse.keyed("orders", keys), keys, mode)
+    target = _Target(warehouse.keyed("orders", keys, "run_date"), keys, mode)
     with _feed_run(pages, ORDERS, warehouse, run_dates) as run:
         taken = run.records().where(in_lookback("orderDate", "run_date", days))
         return run.load(taken, ["orderId"], project, target)
@@ -151,26 +150,28 @@ class _Target:
     keys: Sequence[str]
     mode: str
 
-    def write(self, rows: DataFrame, days: Sequence[date]) -> None:
-        """Write ``rows``, of which the last in ``_arrival`` counts for each key."""
-        if write_operation(self.mode, self.keys, rows) == "insert":
-            self._insert_new_runs(rows, days)
-            return
-        winners = latest_by_key(rows, self.keys, ["_arrival"]).drop("_arrival")
-        if "run_date" in winners.columns:
-            # Rows that remember their run are safe from an old run that is loaded again.
-            upsert_newer_into(self.table, winners, self.keys, ["run_date"])
-        else:
-            upsert_into(self.table, winners, self.keys)
-
-    def _insert_new_runs(self, rows: DataFrame, days: Sequence[date]) -> None:
-        done = set(self.table.state().get("inserted_runs", []))
-        rows = rows.withColumn("_run", F.col("_arrival.run_date").cast("string"))
-        rows = rows.where(~F.col("_run").isin(*done))
-        if self.keys:
-            rows = latest_by_key(rows, [*self.keys, "_run"], ["_arrival"])
-        state = {"inserted_runs": sorted(done | {day.isoformat() for day in days})}
-        self.table.append(rows.drop("_run", "_arrival"), state)
+    def write(self, rows: DataFrame, days: Sequence[date]) -> DataFrame:
+        """Write ``rows``, and return the ``run_date`` of each record that counts as exported.
+
+        Within a run, a key's last record in ``_arrival`` counts. An upsert takes it from the last
+        run. An insert takes it from the first, and only if the table lacks the key; without keys,
+        it replaces what the same runs inserted before.
+        """
+        operation = write_operation(self.mode, self.keys, rows)
+        rows = rows.withColumn("run_date", F.col("_arrival.run_date"))
+        if not self.keys:
+            replace_runs(self.table, rows.drop("_arrival"), days)
+            return rows.select("run_date")
+        if operation != "insert":
+            winners = latest_by_key(rows, self.keys, ["_arrival"]).drop("_arrival")
+            upsert_into(self.table, winners, self.keys, version=["run_date"])
+            return rows.select("run_date", F.struct(*self.keys)).distinct().select("run_date")
+        order = ["_earliness", "_arrival"]
+        dated = rows.withColumn("_earliness", -F.unix_date("run_date"))
+        firsts = latest_by_key(dated, self.keys, order).drop(*order)
+        insert_missing_into(self.table, firsts, self.keys)
+        stored = self.table.read().select("run_date")
+        return stored.where(F.col("run_date").isin(*map(date_literal, days)))
 
 
 @dataclass(frozen=True)
@@ -201,22 +202,22 @@ class _FeedRun:
             rows, keyless = split_incomplete(projected, target.keys)
             evidence = ("_arrival.*", "_sent.*", "reason")
             rejected = incomplete.select(*evidence).union(keyless.select(*evidence))
-            in_parallel(
+            exported, *_ = in_parallel(
                 self.warehouse.spark,
                 partial(target.write, rows.drop("_sent"), self.days),
                 partial(self._quarantine, "pages", bad_pages(self.pages)),
                 partial(self._quarantine, "records", rejected),
             )
             reports = self.warehouse.per_run(f"reports/{self.feed.name}")
-            return store_report(reports, self._exported(rows, target.keys), self.days)
+            return store_report(reports, self._count(exported), self.days)
 
     def _quarantine(self, kind: str, rows: DataFrame) -> None:
         replace_days(self.warehouse.per_run(f"quarantine/{self.feed.name}_{kind}"), rows, self.days)
 
-    def _exported(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-        exported = rows.select("_arrival.run_date", F.struct(*keys or ["_arrival"]).alias("_key"))
-        every_run = exported.unionByName(self.pages.select("run_date"), allowMissingColumns=True)
-        return every_run.groupBy("run_date").agg(F.count_distinct("_key").alias("exported_records"))
+    def _count(self, exported: DataFrame) -> DataFrame:
+        marked = exported.withColumn("_exported", F.lit(True))
+        every_run = marked.unionByName(self.pages.select("run_date"), allowMissingColumns=True)
+        return every_run.groupBy("run_date").agg(F.count("_exported").alias("exported_records"))
 
 
 @contextmanager

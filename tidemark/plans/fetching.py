@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,11 +13,14 @@ from tidemark.functions.resolutions import resolution_label, resolution_minutes
 from tidemark.operators.futures import BASE_STOCK, plan_requests
 from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import Symbols, concat_batches, of_symbols
+from tidemark.operators.requests import request_windows
+from tidemark.operators.runs import RunDates, select_runs
 from tidemark.session import cached, checkpointed
 from tidemark.sinks.layout import by_day, by_value
+from tidemark.sinks.loading import store_report
 from tidemark.sinks.table import Table
 from tidemark.sources.feeds import FEEDS
-from tidemark.sources.landing import SCHEMAS, of_feed
+from tidemark.sources.landing import SCHEMAS, has_table, of_feed, read_table
 from tidemark.sources.pages import REQUEST, last_pages, open_pages
 from tidemark.sources.paging import pages_reached, request_outcomes
 from tidemark.sources.remote import Service, fetch
@@ -26,12 +30,31 @@ from tidemark.warehouse import Warehouse
 #: Given requests, returns the attempts at their pages, at least up to the one that ends each.
 PageSource = Callable[[DataFrame], DataFrame]
 
+# Beside a landing folder's answers, fetched ones have their ids raised by this much.
+_FETCHED_ID_OFFSET = 1 << 62
+
 
 def landing_table(warehouse: Warehouse, name: str) -> Table:
     """Where fetched ``market_responses`` or ``report_pages`` land; the load jobs read it."""
     return warehouse.per_run(f"fetched/{name}", SCHEMAS[name])
 
 
+def landed_and_fetched(landing: str, warehouse: Warehouse, name: str) -> DataFrame:
+    """A raw table from the ``landing`` folder, together with what was fetched into the warehouse.
+
+    If both hold an answer to one request, the fetched one counts as the later attempt.
+    """
+    table = landing_table(warehouse, name)
+    if not table.exists():
+        return read_table(warehouse.spark, landing, name)
+    fetched = table.read()
+    if not has_table(warehouse.spark, landing, name):
+        return fetched
+    key = fetched.columns[0]
+    raised = fetched.withColumn(key, F.col(key) + _FETCHED_ID_OFFSET)
+    return read_table(warehouse.spark, landing, name).unionByName(raised)
+
+
 def _land(answers: DataFrame, table: Table, id_column: str) -> DataFrame:
     """Append fetched answers under ids that rise with each landing and each attempt."""
     first_id = table.state().get("next_id", 1)
@@ -125,18 +148,41 @@ def remote_pages(
     return source
 
 
+def _last_opened(pages: DataFrame) -> DataFrame:
+    return open_pages(last_pages(pages)).drop("records", "totals").where(F.col("page_no") >= 1)
+
+
 def follow_requests(requests: DataFrame, source: PageSource, warehouse: Warehouse) -> DataFrame:
     """Follow each request to its last page, store the pages reached, and tell how each ended.
 
-    A request is a ``feed``, ``account_id`` and ``run_date``.
+    A request is a ``feed``, ``account_id`` and ``run_date``. Only its own earlier pages are
+    replaced.
     """
     layout = {"split": [by_value("feed"), by_day("run_date")], "order": ["account_id", "page_no"]}
     table = warehouse.table("pages_reached", **layout)
-    runs = table.parts_of(requests)
-    opened = open_pages(last_pages(source(requests))).drop("records", "totals")
-    with cached(opened.where(F.col("page_no") >= 1)) as pages:
-        table.replace(runs, pages_reached(pages, F.col("has_next")))
-    return request_outcomes(requests, table.read(runs))
+    runs, asked = table.parts_of(requests), requests.select(*REQUEST)
+    with cached(_last_opened(source(requests))) as pages:
+        reached = pages_reached(pages, F.col("has_next"))
+        if table.exists():
+            reached = reached.unionByName(table.read(runs).join(asked, list(REQUEST), "left_anti"))
+        table.replace(runs, reached)
+    return request_outcomes(requests, table.read(runs).join(asked, list(REQUEST), "left_semi"))
+
+
+def plan_marketing_requests(
+    pages: DataFrame, warehouse: Warehouse, run_dates: RunDates = None
+) -> DataFrame:
+    """Store and return the windows of dates behind the landed requests of the runs.
+
+    An account's history counts as downloaded once an earlier request's pages run to their end.
+    """
+    landed, days = select_runs(pages, run_dates)
+    earlier = pages.where(F.col("run_date") < date_literal(max(days, default=date.min)))
+    with cached(_last_opened(earlier).drop("body")) as opened:
+        outcomes = request_outcomes(opened, pages_reached(opened, F.col("has_next")))
+        completed = outcomes.where(F.col("outcome") == "complete")
+        windows = request_windows(landed.select(*REQUEST).distinct(), completed)
+        return store_report(warehouse.per_run("reports/request_windows"), windows, days)
 
 
 def fetch_report_pages(
@@ -150,7 +196,9 @@ def fetch_report_pages(
 ) -> DataFrame:
     """Land all pages of a marketing feed for the ``accounts``, and tell how each request ended.
 
-    For accounts that come from a table, pass :func:`remote_pages` to :func:`follow_requests`.
+    The service's templates may use the ``start_date`` and ``end_date`` of :func:`request_windows`.
+    Each further day of a first ad download lands under the run that would have asked for it. An
+    account's history counts as downloaded once all windows of one run have been read to their end.
     """
     known = [each.name for each in FEEDS]
     if feed not in known:
@@ -160,5 +208,15 @@ def fetch_report_pages(
         F.explode(F.lit(sorted(set(accounts))).cast("array<bigint>")).alias("account_id"),
         date_literal(run_date).alias("run_date"),
     )
+    history = warehouse.table("state/downloads", "feed STRING, account_id BIGINT, run_date DATE")
+    landing_run = F.date_sub("run_date", F.col("window_no") - 1)
+    windows = request_windows(requests, history.read()).withColumn("run_date", landing_run)
     source = remote_pages({feed: service}, warehouse, page_size=page_size)
-    return follow_requests(requests, source, warehouse)
+    outcomes = follow_requests(windows, source, warehouse)
+
+    unfinished = outcomes.where(F.col("outcome") != "complete").select("account_id")
+    completed = requests.join(unfinished, "account_id", "left_anti").unionByName(history.read())
+    history.overwrite(
+        completed.groupBy("feed", "account_id").agg(F.min("run_date").alias("run_date"))
+    )
+    return outcomes

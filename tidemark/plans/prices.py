@@ -1,60 +1,52 @@
 """The price jobs: from landed responses, through staging, into one bar table per resolution.
 
 A load replaces whole dates of the symbols that were fetched successfully, so it can be repeated,
-and a failed symbol keeps the rows it had. Any number of runs is handled in one pass.
+and a failed symbol keeps the rows it had. A date belongs to the latest run that covers it, in
+whatever order runs are loaded, and any number of them is handled in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import (
-    bucket_start,
-    date_of,
-    epoch_to_local,
-    local_to_epoch,
-    midnight,
-    week_start,
-)
-from tidemark.functions.columns import total
+from tidemark.functions.clock import LOCAL_ZONE, DateLike, Zone, bucket_start, midnight, week_start
+from tidemark.functions.columns import choose, total
 from tidemark.functions.futures import ALIASES, resolve_alias
 from tidemark.functions.lookback import date_range, is_covered
-from tidemark.functions.resolutions import (
-    DAY,
-    WEEK,
-    reachable_resolutions,
-    resolution_label,
-    resolution_minutes,
-)
-from tidemark.operators.bars import OHLCV, resample
+from tidemark.functions.resolutions import DAY, WEEK, reachable_resolutions, resolution_minutes
+from tidemark.operators.bars import OHLCV, has_price, merge_bars, resample
 from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, resolved_symbol
 from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_symbols
 from tidemark.operators.runs import (
     RUN_SYMBOL,
     RunDates,
     bar_load_summary,
-    claimed_slices,
+    owns,
     require_runs,
-    rows_in_slices,
     select_runs,
 )
-from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, has_sessions, session_grid
+from tidemark.operators.sessions import SESSIONS, Calendar
+from tidemark.plans.run_load import RunLoad
 from tidemark.plans.staged_files import judged_runs
+from tidemark.plans.staged_folders import read_staged_folders
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
 from tidemark.session import cached, in_parallel, tasks_for
 from tidemark.sinks.loading import reload_slices, store_report
-from tidemark.sinks.table import Table
 from tidemark.sources.landing import of_feed
-from tidemark.sources.responses import PRICES, last_responses, open_responses, response_bars
+from tidemark.sources.price_grid import SERIES, PriceGrid
+from tidemark.sources.responses import PRICES, last_responses
 from tidemark.sources.staged import STOCK, dated_entries, judge_entries, load_entries, staged_bars
 from tidemark.warehouse import Warehouse
 
+COARSE_BASES = ("5m", "30m")
+
 
 @dataclass(frozen=True)
 class Market:
@@ -86,8 +78,10 @@ def stage_price_runs(
     last, days = _last_prices(responses, run_dates, symbols)
     name = F.coalesce(resolve_alias("symbol", "run_date"), "symbol")
     listed = last.join(listings, "symbol", "left").withColumn("staged_symbol", name)
-    area = StagingArea(warehouse, "prices", PRICE_RECORDS)
-    _stage(listed, area, days, "1m", calendar)
+    area, grid = StagingArea(warehouse, "prices", PRICE_RECORDS), PriceGrid(calendar=calendar)
+    with cached(grid.entries(listed)) as entries:
+        dealt = entries.where("loadable").repartition(_tasks_to_stage(entries), "staged_symbol")
+        area.stage(days, entries, grid.records(grid.bars(dealt)), symbols)
     return area.read_manifest(days)
 
 
@@ -99,8 +93,10 @@ def update_prices(
     *,
     market_type: str = BASE_STOCK,
     symbols: Symbols = None,
-    base_resolution: str = "1m",
+    base_resolution: str | Sequence[str] = "1m",
     resolutions: Sequence[str] | None = None,
+    fill: bool = True,
+    zone: Zone = LOCAL_ZONE,
     keep_days: int = 5,
     calendar: Calendar = SESSIONS,
 ) -> DataFrame:
@@ -109,6 +105,10 @@ def update_prices(
     Futures are asked for by alias and stored under the contract that the alias named on the run
     date. Symbols that failed, are not listed or name no contract are recorded in the manifest.
     Staged runs are kept for ``keep_days``.
+
+    Responses of each ``base_resolution`` supply the ``resolutions`` that are multiples of it, and
+    leave the other tables alone. Intraday bars are put on the session grid in ``zone``, unless
+    ``fill`` is off. A rerun of some ``symbols`` changes nothing that the run holds for others.
     """
     job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
     last, days = _last_prices(responses, run_dates, symbols)
@@ -118,7 +118,30 @@ def update_prices(
         .where(F.coalesce("market_type", presumed) == market_type)
         .withColumn("staged_symbol", resolved_symbol())
     )
-    return job.stage_and_load(wanted, days, calendar, keep_days)
+    grid = PriceGrid(job.bases if fill else (), calendar, zone)
+    return job.stage_and_load(wanted, job.start(days, symbols), grid, keep_days)
+
+
+def update_coarse_prices(
+    coarse_responses: DataFrame,
+    listings: DataFrame,
+    warehouse: Warehouse,
+    run_dates: RunDates = None,
+    *,
+    symbols: Symbols = None,
+    resolutions: Sequence[str] | None = None,
+    fill: bool = True,
+    zone: Zone = LOCAL_ZONE,
+) -> DataFrame:
+    """The daily stock job for runs that fetch five-minute or half-hour bars.
+
+    Slots are counted from the start of each session, so clock-aligned half hours miss those of a
+    session that opens at 09:15. The report counts such ``off_grid_bars``.
+    """
+    options = {"symbols": symbols, "resolutions": resolutions, "fill": fill, "zone": zone}
+    return update_prices(
+        coarse_responses, listings, warehouse, run_dates, base_resolution=COARSE_BASES, **options
+    )
 
 
 def reload_prices(
@@ -126,12 +149,12 @@ def reload_prices(
     run_dates: RunDates = None,
     *,
     market_type: str = BASE_STOCK,
-    base_resolution: str = "1m",
+    base_resolution: str | Sequence[str] = "1m",
     resolutions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load runs that are still in the staging area again, say at a further resolution."""
     job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
-    return job.load_staged(require_runs(run_dates, job.area.run_dates()))
+    return job.load_staged(job.start(require_runs(run_dates, job.area.run_dates())))
 
 
 def backfill_daily_prices(
@@ -150,7 +173,8 @@ def backfill_daily_prices(
     job = _PriceJob(warehouse, BASE_STOCK, "1d", resolutions)
     last, days = _last_prices(responses, run_dates, symbols)
     as_written = {"staged_symbol": F.col("symbol"), "exchange": F.lit(None).cast("string")}
-    return job.stage_and_load(last.withColumns(as_written), days, SESSIONS, keep_days)
+    run = job.start(days, symbols)
+    return job.stage_and_load(last.withColumns(as_written), run, PriceGrid(()), keep_days)
 
 
 def load_staged_prices(
@@ -166,7 +190,20 @@ def load_staged_prices(
     """
     job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     with judged_runs(entries, STOCK, warehouse, run_dates) as (judged, days):
-        return job.load(load_entries(judged), _last_per_time(staged_bars(judged, RUN_SYMBOL)), days)
+        return job.load_files(judged, job.start(days))
+
+
+def load_staged_folders(
+    warehouse: Warehouse,
+    staging: str,
+    run_dates: RunDates = None,
+    *,
+    resolutions: Sequence[str] = STOCKS.resolutions,
+) -> DataFrame:
+    """Like :func:`load_staged_prices`, from the files and manifests in the folder ``staging``."""
+    entries, days = read_staged_folders(warehouse.spark, staging, STOCK, run_dates)
+    with cached(entries):
+        return load_staged_prices(entries, warehouse, days, resolutions=resolutions)
 
 
 def preview_staged_prices(
@@ -181,18 +218,29 @@ def preview_staged_prices(
 
 
 def read_market(
-    warehouse: Warehouse, market: Market, resolutions: Sequence[str] | None = None
+    warehouse: Warehouse,
+    market: Market,
+    resolutions: Sequence[str] | None = None,
+    dates: tuple[DateLike, DateLike] | None = None,
 ) -> DataFrame:
-    """The rows of a market's bar tables, with ``resolution`` naming the table."""
-    labels = resolutions or market.resolutions
-    tables = {label: warehouse.bars(market.name, label).read() for label in labels}
+    """The rows of a market's bar tables, with ``resolution`` naming the table.
+
+    With a first and a last date in ``dates``, only the folders of that time are opened.
+    """
+    stored = {
+        label: warehouse.bars(market.name, label) for label in resolutions or market.resolutions
+    }
+    tables = {
+        label: table.read() if dates is None else table.read_between(*dates)
+        for label, table in stored.items()
+    }
     labelled = [rows.withColumn("resolution", F.lit(label)) for label, rows in tables.items()]
     return concat_batches(*labelled).select("resolution", "symbol", "bar_time", *OHLCV)
 
 
-def _last_per_time(bars: DataFrame) -> DataFrame:
+def _last_per_time(bars: DataFrame, series: Sequence[str] = RUN_SYMBOL) -> DataFrame:
     """Of a run's bars for one symbol and time, the one with the last ``position``."""
-    keys = [*RUN_SYMBOL, "bar_time"]
+    keys = [*series, "bar_time"]
     sent = bars.select(*keys, "position", *OHLCV)
     return latest_by_key(sent, keys, ["position"]).drop("position")
 
@@ -204,120 +252,143 @@ def _last_prices(
     return of_symbols(last_responses(landed), symbols), days
 
 
-def _stage(
-    last: DataFrame, area: StagingArea, days: Sequence[date], filled: str, calendar: Calendar
-) -> None:
-    """Stage responses that have a ``staged_symbol`` and an ``exchange``.
+def _tasks_to_stage(entries: DataFrame) -> int:
+    """Spark would size the shuffle of responses by the bytes going in, not the rows coming out."""
+    (rows,) = entries.where("loadable").agg(total("record_count")).first()
+    return tasks_for(entries.sparkSession, rows)
 
-    Those of the resolution ``filled`` are put on the session grid, if it is an intraday one.
-    """
-    with cached(_staging_entries(last, filled, calendar)) as entries:
-        area.stage(days, entries, _staging_records(entries, resolution_minutes(filled), calendar))
-
-
-def _staging_entries(last: DataFrame, filled: str, calendar: Calendar) -> DataFrame:
-    """Each response's bars, its ``error`` if it cannot be staged, and else its ``record_count``."""
-    step = resolution_minutes(filled)
-    on_grid = (F.col("resolution") == filled) & (F.col("record_count") > 0) & F.lit(step < DAY)
-    error = F.coalesce(
-        F.when(F.isnull("staged_symbol"), "the symbol is not listed or names no contract"),
-        "problem",
-        F.when(on_grid & ~has_sessions(calendar), "the symbol has no known exchange"),
-    )
-    dates = F.array_distinct(F.transform("bars.epoch", lambda at: date_of(epoch_to_local(at))))
-    slots = F.array_size(dates).cast("bigint") * F.array_size(session_grid(calendar, step))
-    return open_responses(last).select(
-        *RUN_SYMBOL,
-        *("staged_symbol", "resolution", "back_days", "exchange", "bars", "problem"),
-        error.alias("error"),
-        on_grid.alias("on_grid"),
-        F.when(on_grid, slots).otherwise(F.col("record_count")).alias("record_count"),
-    )
 
+class _PriceJob:
+    """The way from one market's bars of some base resolutions into its tables.
 
-def _staging_records(entries: DataFrame, step: int, calendar: Calendar) -> DataFrame:
-    """The rows of the CSV files, with ``run_date`` and ``position``."""
-    good, series = entries.where(F.isnull("error")), [*RUN_SYMBOL, "staged_symbol"]
-    to_fill = good.where("on_grid")
-    # Shuffling whole responses once spares gap filling both of its shuffles of single bars. Spark
-    # would size that shuffle by the few bytes going in, not by the many rows coming out.
-    (filled_rows,) = to_fill.agg(total("record_count")).first()
-    to_fill = to_fill.repartition(tasks_for(entries.sparkSession, filled_rows), *RUN_SYMBOL)
-    sparse = response_bars(to_fill, [*series, "exchange"])
-    dense = fill_gaps(sparse, ["position"], series=series, calendar=calendar, step=step)
-    as_received = response_bars(good.where(~F.col("on_grid")), series)
-    return concat_batches(dense, as_received).select(
-        "run_date",
-        F.coalesce("position", local_to_epoch("bar_time")).alias("position"),
-        F.col("staged_symbol").alias("symbol"),
-        local_to_epoch("bar_time").alias("timestamp"),
-        F.col("bar_time").alias("datetime"),
-        *OHLCV,
-        date_of("bar_time").alias("date"),
-    )
-
+    Ownership is settled per response, before there is a row per bar. Each bar then carries the bit
+    set ``tables`` of those that take it, which is null if its run does not cover its date.
+    """
 
-class _PriceJob:
-    """The way from one market's bars of a base resolution into its tables."""
+    _SERIES = (*SERIES, "tables")
 
     def __init__(
-        self, warehouse: Warehouse, market_type: str, base: str, resolutions: Sequence[str] | None
+        self,
+        warehouse: Warehouse,
+        market_type: str,
+        bases: str | Sequence[str],
+        resolutions: Sequence[str] | None,
     ):
         if market_type not in MARKETS:
             known = ", ".join(MARKETS)
             raise ValueError(f"Unknown market type {market_type!r}; choose from {known}.")
-        self.warehouse, self.market, self.base = warehouse, MARKETS[market_type], base.lower()
-        self.widths = reachable_resolutions(resolutions or self.market.resolutions, base)
-        if resolution_minutes(base) > DAY:
-            raise ValueError("Runs replace whole dates, so fetch daily bars or finer ones.")
-        if not self.widths:
-            raise ValueError(f"None of the target resolutions is a multiple of {base}.")
-        name = f"{self.market.name}_{self.base}"
-        self.area = StagingArea(warehouse, name, PRICE_RECORDS)
-        self.reports = warehouse.per_run(f"reports/{name}")
+        self.warehouse, self.market = warehouse, MARKETS[market_type]
+        self.bases = [base.lower() for base in ([bases] if isinstance(bases, str) else bases)]
+        if self.bases != ["1d"] and max(map(resolution_minutes, self.bases)) >= DAY:
+            raise ValueError("Runs replace whole dates, so fetch either daily bars or finer ones.")
+        targets = resolutions or self.market.resolutions
+        self.asked = {
+            label for base in self.bases for label in reachable_resolutions(targets, base)
+        }
+        if not self.asked:
+            raise ValueError(f"None of the target resolutions is a multiple of {self.bases}.")
+        # A run covers only part of a week, so weekly bars come from the daily table.
+        built = self.asked | {"1d"} if "1w" in self.asked else self.asked
+        self.labels = sorted(built, key=resolution_minutes)
+        self.name = "_".join([self.market.name, *self.bases])
+        self.area = StagingArea(warehouse, self.name, PRICE_RECORDS)
+
+    def start(self, days: Sequence[date], symbols: Symbols = None) -> RunLoad:
+        return RunLoad(self.warehouse, self.name, days, symbols, self.labels)
 
     def stage_and_load(
-        self, last: DataFrame, days: Sequence[date], calendar: Calendar, keep_days: int
+        self, last: DataFrame, run: RunLoad, grid: PriceGrid, keep_days: int
     ) -> DataFrame:
-        _stage(last.where(F.col("resolution") == self.base), self.area, days, self.base, calendar)
-        report = self.load_staged(days)
-        if days:
-            self.area.retain(max(days), keep_days)
+        fetched = last.where(F.col("resolution").isin(*self.bases))
+        with cached(self._with_targets(grid.entries(fetched))) as entries:
+            claims = run.claims(entries, _tasks_to_stage(entries))
+            with cached(grid.bars(claims, {"tables": self._tables()})) as bars:
+                bars.count()
+                stage = partial(self.area.stage, run.days, entries, grid.records(bars), run.symbols)
+                report = self._load(run, entries, bars if grid.steps else self._unique(bars), stage)
+        if run.days:
+            self.area.retain(max(run.days), keep_days)
         return report
 
-    def load_staged(self, days: Sequence[date]) -> DataFrame:
-        manifest = self.area.read_manifest(days)
-        bars = self.area.read_records(manifest).withColumnRenamed("datetime", "bar_time")
-        if (width := resolution_minutes(self.base)) >= DAY:
-            # These were staged as received, where a bar may repeat at any time of its period.
-            bars = _last_per_time(bars.withColumn("bar_time", bucket_start("bar_time", width)))
-        bars = bars.select(*RUN_SYMBOL, "bar_time", *OHLCV)
-        return self.load(manifest_entries(manifest), bars, days)
-
-    def load(self, entries: DataFrame, bars: DataFrame, days: Sequence[date]) -> DataFrame:
-        with (
-            cached(claimed_slices(entries.where("loadable"))) as slices,
-            cached(rows_in_slices(bars, slices, "bar_time")) as covered,
-        ):
-            rows, owned = covered.where("is_owner"), slices.where("is_owner")
-            up_to_daily = {min(width, DAY) for width in self.widths.values()}
-            reloads = [partial(self._reload, rows, owned, width) for width in up_to_daily]
-            in_parallel(self.warehouse.spark, *reloads)
-            if WEEK in self.widths.values():
-                self._rebuild_weeks(owned)
-            return store_report(self.reports, bar_load_summary(entries, covered, self.widths), days)
-
-    def _table(self, width: int) -> Table:
-        return self.warehouse.bars(self.market.name, resolution_label(width))
-
-    def _reload(self, bars: DataFrame, slices: DataFrame, width: int) -> None:
-        reload_slices(self._table(width), resample(bars, width, RUN_SYMBOL), slices, "bar_time")
+    def load_staged(self, run: RunLoad) -> DataFrame:
+        entries = self._with_targets(manifest_entries(self.area.read_manifest(run.days)))
+        bars = self.area.read_records(run.claims(entries)).withColumnRenamed("datetime", "bar_time")
+        with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
+            return self._load(run, entries, unique)
+
+    def load_files(self, judged: DataFrame, run: RunLoad) -> DataFrame:
+        entries = load_entries(judged).withColumn("targets", F.lit(self.labels))
+        claims = run.claims(entries)
+        bars = staged_bars(claims, claims.drop("lines").columns)
+        with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
+            return self._load(run, entries, unique)
+
+    def _with_targets(self, entries: DataFrame) -> DataFrame:
+        supplied = {base: list(reachable_resolutions(self.labels, base)) for base in self.bases}
+        arrays = {base: F.lit(labels).cast("array<string>") for base, labels in supplied.items()}
+        return entries.withColumn("targets", choose("resolution", arrays))
+
+    def _bit(self, label: str) -> int:
+        return 1 << self.labels.index(label)
+
+    def _tables(self) -> Column:
+        bits = (owns(label, "bar_time").cast("int") * self._bit(label) for label in self.labels)
+        return F.when(is_covered("bar_time", "run_date", "back_days"), sum(bits))
+
+    def _unique(self, received: DataFrame) -> DataFrame:
+        """One bar per time. A daily bar may have been repeated at any time of its date."""
+        if self.bases == ["1d"]:
+            received = received.withColumn("bar_time", bucket_start("bar_time", DAY))
+        return _last_per_time(received, self._SERIES)
+
+    def _load(
+        self, run: RunLoad, entries: DataFrame, bars: DataFrame, *meanwhile: Callable[[], None]
+    ) -> DataFrame:
+        """Write all tables. Each resolution is merged from the coarsest one that divides it."""
+        spark, levels = self.warehouse.spark, {1: bars.where(F.isnotnull("tables"))}
+        widths = {label: resolution_minutes(label) for label in self.labels}
+        with ExitStack() as caches:
+            for width in sorted(set(widths.values()) - {1}):
+                finer = levels[max(known for known in levels if width % known == 0)]
+                levels[width] = caches.enter_context(cached(merge_bars(finer, width, self._SERIES)))
+            # Minutes are stored as they are; a longer bar only if it has a price.
+            stored = {w: rows if w == 1 else rows.where(has_price()) for w, rows in levels.items()}
+            reloads = {
+                width: partial(self._reload, run, entries, label, stored[width])
+                for label, width in widths.items()
+                if width < WEEK
+            }
+
+            def reload_merged() -> None:
+                # Fills the chain of caches once, before the writers race to do so.
+                levels[max(levels)].count()
+                in_parallel(spark, *(write for width, write in reloads.items() if width > 1))
+
+            unmerged = [reloads[1]] if 1 in reloads else []
+            in_parallel(spark, reload_merged, *unmerged, *meanwhile)
+            if "1w" in widths:
+                self._rebuild_weeks(run.slices(entries, "1d"))
+
+            labelled = (
+                stored[width].select(*RUN_SYMBOL, F.lit(label).alias("target"))
+                for label, width in widths.items()
+            )
+            by_target = concat_batches(*labelled).groupBy(*RUN_SYMBOL, "target")
+            totals = run.finish(entries, by_target.agg(F.count("*").alias("rows")))
+        report = totals.where(F.col("target").isin(*self.asked))
+        reports = self.warehouse.per_run(f"reports/{self.name}")
+        return store_report(reports, report.withColumnRenamed("target", "resolution"), run.days)
+
+    def _reload(self, run: RunLoad, entries: DataFrame, label: str, bars: DataFrame) -> None:
+        owned = bars.where(F.col("tables").bitwiseAND(self._bit(label)) > 0)
+        rows = owned.select(F.col("staged_symbol").alias("symbol"), "bar_time", *OHLCV, "run_date")
+        table = self.warehouse.bars(self.market.name, label)
+        reload_slices(table, rows, run.slices(entries, label), "bar_time")
 
     def _rebuild_weeks(self, slices: DataFrame) -> None:
-        """A run covers only part of a week, so the weeks it touches come from the daily table."""
         mondays = slices.select("symbol", week_start("day").alias("day")).distinct()
         week = F.explode(date_range(F.col("day"), F.date_add("day", 6)))
         dates = mondays.withColumn("day", week).select("symbol", midnight("day").alias("bar_time"))
-        daily = self._table(DAY)
+        daily, weekly = (self.warehouse.bars(self.market.name, label) for label in ("1d", "1w"))
         bars = daily.read_like(dates).join(dates, dates.columns, "left_semi")
-        reload_slices(self._table(WEEK), resample(bars, WEEK), mondays, "bar_time")
+        reload_slices(weekly, resample(bars, WEEK), mondays, "bar_time")

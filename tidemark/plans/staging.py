@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_literal
 from tidemark.operators.joins import join_per_date
+from tidemark.operators.keyed import Symbols
 from tidemark.sinks.layout import CSV, JSON_LINES, Spread
-from tidemark.sinks.loading import day_parts, replace_days, retain_days
+from tidemark.sinks.loading import day_parts, replace_days, retain_days, with_other_symbols
 from tidemark.warehouse import Warehouse
 
 PRICE_RECORDS = """
@@ -42,33 +43,41 @@ class StagingArea:
             f"staging/{name}/manifest", MANIFEST, order=["symbol"], file_format=JSON_LINES
         )
 
-    def stage(self, run_dates: Sequence[date], entries: DataFrame, records: DataFrame) -> None:
-        """Write the runs, replacing earlier versions of them.
+    def stage(
+        self,
+        run_dates: Sequence[date],
+        entries: DataFrame,
+        records: DataFrame,
+        symbols: Symbols = None,
+    ) -> None:
+        """Write the runs in place of earlier versions; with ``symbols``, only those are replaced.
 
         An entry has failed if it has an ``error``. Each symbol's records are written in the order
         of their ``position``. The manifest goes last and names the files, so a load never sees one
         version's manifest with another's records.
         """
-        replace_days(self.records, records, run_dates)
+        earlier = set(self.records.folders())
+        self.records.replace(day_parts(run_dates) if symbols is None else (), records)
         failed = F.isnotnull("error")
-        totals = entries.groupBy("run_date").agg(
+        lines = entries.select(
+            *("run_date", "symbol", "staged_symbol", "resolution", "back_days", "error"),
+            F.when(failed, "failed").otherwise("success").alias("status"),
+            F.when(failed, 0).otherwise(F.col("record_count")).alias("record_count"),
+            F.when(~failed, self._new_folder(run_dates, earlier)).alias("file_path"),
+        )
+        lines = with_other_symbols(self.manifest, lines, run_dates, symbols)
+        totals = lines.groupBy("run_date").agg(
             F.count("*").alias("total_symbols"),
             F.count_if(~failed).alias("success_count"),
             F.count_if(failed).alias("failed_count"),
         )
-        outcome = {
-            "status": F.when(failed, "failed").otherwise("success"),
-            "record_count": F.when(failed, 0).otherwise(F.col("record_count")),
-            "file_path": F.when(~failed, self._folder_of_run(run_dates)),
-        }
-        manifest = join_per_date(entries.withColumns(outcome), totals, ["run_date"])
-        replace_days(self.manifest, manifest, run_dates)
-
-    def _folder_of_run(self, run_dates: Sequence[date]) -> Column:
+        replace_days(self.manifest, join_per_date(lines, totals, ["run_date"]), run_dates)
+
+    def _new_folder(self, run_dates: Sequence[date], earlier: set[str]) -> Column:
         folders = [
             F.when(F.col("run_date") == date_literal(day), folder)
             for day in run_dates
-            for folder in self.records.folders(day_parts([day]))
+            for folder in set(self.records.folders(day_parts([day]))) - earlier
         ]
         # A run whose answers were all empty has no folder of its own.
         return F.coalesce(*folders, F.lit(self.records.path))
@@ -82,18 +91,25 @@ class StagingArea:
         return self.manifest.read(day_parts(run_dates))
 
     def read_records(self, manifest: DataFrame) -> DataFrame:
-        """The records that ``manifest`` points to, with ``run_date`` and their ``position``."""
+        """The records that ``manifest`` points to, each with its entry and its ``position``.
+
+        Records that a rerun of their symbol has left behind in an earlier folder are skipped.
+        """
         filled = manifest.where(F.col("record_count") > 0)
         folders = [row.file_path for row in filled.select("file_path").distinct().collect()]
         records = CSV.read(manifest.sparkSession, self._schema, folders)
-        if not folders:
-            return records.withColumns({"run_date": F.lit(None).cast("date"), "position": F.lit(0)})
-        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        file = F.col("_metadata.file_path") if folders else F.lit("")
         # One task wrote a symbol's records, to numbered files, and each is read front to back.
-        position = F.struct("_metadata.file_name", F.monotonically_increasing_id())
-        return records.withColumns(
-            {"run_date": F.substring_index(folder, "=", -1).cast("date"), "position": position}
+        position = F.struct(F.substring_index(file, "/", -1), F.monotonically_increasing_id())
+        located = records.withColumns(
+            {
+                "staged_symbol": F.coalesce("symbol", F.lit("")),
+                "_folder": F.substring_index(F.substring_index(file, "/", -3), "/", 2),
+                "position": position,
+            }
         )
+        named = filled.withColumn("_folder", F.substring_index("file_path", "/", -2))
+        return located.drop("symbol").join(named, ["staged_symbol", "_folder"]).drop("_folder")
 
     def retain(self, current_date: DateLike, keep_days: int) -> None:
         """Drop the runs before the ``keep_days`` days that end at ``current_date``."""
@@ -103,6 +119,4 @@ class StagingArea:
 
 def manifest_entries(manifest: DataFrame) -> DataFrame:
     """A manifest as the loads take it: an entry is ``loadable`` if it has records."""
-    loadable = (F.col("record_count") > 0).alias("loadable")
-    symbol = F.col("staged_symbol").alias("symbol")
-    return manifest.select("run_date", symbol, "back_days", loadable)
+    return manifest.withColumn("loadable", F.col("record_count") > 0)

@@ -88,7 +88,7 @@ contracts AS (
 
 SESSION_MINUTES = """
 session_minutes AS (
-    SELECT exchange, unnest(generate_series(opens, closes)) AS minute
+    SELECT exchange, opens, unnest(generate_series(opens, closes)) AS minute
     FROM (VALUES ('hose_stock', 555, 690), ('hose_stock', 780, 870), ('hose_stock', 885, 885),
                  ('hnx_stock', 540, 690), ('hnx_stock', 780, 870), ('hnx_stock', 885, 885),
                  ('hnx_derivative', 540, 690), ('hnx_derivative', 780, 870),
@@ -96,13 +96,13 @@ session_minutes AS (
          ) AS sessions(exchange, opens, closes))"""
 
 
-def filled(bars: str) -> str:
+def filled(bars: str, step: str = "1") -> str:
     """``filled``: the table ``bars``, which has an ``exchange``, on its session grid."""
     return f"""{SESSION_MINUTES},
 slots AS (
     SELECT symbol, day, day + to_minutes(minute) AS bar_time
-    FROM (SELECT DISTINCT symbol, exchange, bar_time::DATE AS day FROM {bars})
-    JOIN session_minutes USING (exchange)),
+    FROM (SELECT DISTINCT symbol, exchange, bar_time::DATE AS day, {step} AS step FROM {bars})
+    JOIN session_minutes USING (exchange) WHERE (minute - opens) % step = 0),
 filled AS (
     SELECT symbol, bar_time, coalesce(open, carry) AS open, coalesce(high, carry) AS high,
            coalesce(low, carry) AS low, carry AS close, coalesce(volume, 0) AS volume,

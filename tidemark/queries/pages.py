@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import DateLike
 from tidemark.operators.mapping import map_records
-from tidemark.operators.payouts import with_display_amounts
+from tidemark.operators.payouts import LEDGER_COLUMNS, with_display_amounts
 from tidemark.operators.revenue import revenue_by_day
+from tidemark.operators.runs import RunDates
 from tidemark.plans import affiliates
 from tidemark.plans.ads import ad_report_table, sync_ad_pages
 from tidemark.plans.extracts import export_conversions, extract_page_records
-from tidemark.plans.fetching import follow_requests, landed_pages
+from tidemark.plans.fetching import follow_requests, landed_pages, plan_marketing_requests
 from tidemark.plans.maintenance import import_ledger
 from tidemark.plans.marketing import run_marketing_day
 from tidemark.queries import DEFAULT_KEYWORD, DEFAULT_RUN_DATE
@@ -53,6 +54,13 @@ def paged_source(spark: SparkSession, folder: str) -> DataFrame:
     return follow_requests(requests, landed_pages(pages), Warehouse.scratch(spark))
 
 
+def marketing_request_plan(
+    spark: SparkSession, folder: str, run_dates: RunDates = None
+) -> DataFrame:
+    """The windows of dates that each marketing request asks its feed for."""
+    return plan_marketing_requests(_pages(spark, folder), Warehouse.scratch(spark), run_dates)
+
+
 def map_order_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The order records of all good pages, projected by :data:`SALES_MAPPING`."""
     records = page_records(open_last_pages(_pages(spark, folder), ORDERS), ORDERS)
@@ -89,7 +97,7 @@ def payout_sync(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     import_ledger(read_table(spark, folder, "payout_ledger"), warehouse)
     affiliates.sync_payouts(_pages(spark, folder), warehouse)
-    return with_display_amounts(warehouse.ledger().read())
+    return with_display_amounts(warehouse.ledger().read().select(*LEDGER_COLUMNS))
 
 
 def ad_page_sync(spark: SparkSession, folder: str) -> DataFrame:

@@ -136,6 +136,26 @@ SELECT feed, account_id, run_date,
 FROM asked LEFT JOIN answers USING (feed, account_id, run_date, page_no) GROUP BY ALL
 """
 
+MARKETING_REQUEST_PLAN = f"""
+WITH outcomes AS ({PAGED_SOURCE}),
+requests AS (
+    SELECT feed, account_id, run_date, feed IN ('conversions', 'ad_report') AND NOT EXISTS (
+        FROM outcomes earlier
+        WHERE earlier.feed = r.feed AND earlier.account_id = r.account_id
+          AND earlier.run_date < r.run_date AND earlier.outcome = 'complete') AS is_initial
+    FROM outcomes r WHERE feed IN ('conversions', 'ad_report', 'orders', 'payouts')),
+windows AS (
+    SELECT *, unnest(generate_series(1, if(feed = 'ad_report' AND is_initial, 14, 1)))::INT AS nth
+    FROM requests)
+SELECT feed, account_id, run_date, nth AS window_no, is_initial,
+       CASE WHEN feed = 'orders' THEN run_date - 90
+            WHEN feed = 'payouts' THEN greatest(run_date - 91, DATE '2026-04-01')
+            WHEN feed = 'ad_report' OR NOT is_initial THEN run_date - nth END AS start_date,
+       CASE WHEN feed = 'orders' THEN run_date
+            WHEN feed = 'ad_report' OR NOT is_initial THEN run_date - nth END AS end_date
+FROM windows
+"""
+
 MAP_ORDER_COLUMNS = f"""
 WITH {_RECORDS}
 SELECT page_id, position, orderId AS order_id, coalesce(settledAmount, orderAmount) AS amount,

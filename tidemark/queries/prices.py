@@ -48,6 +48,14 @@ def weekly_price_update(spark: SparkSession, folder: str) -> DataFrame:
     return _updated_tables(spark, folder, BASE_STOCK, ["1w"])
 
 
+def coarse_base_price_update(spark: SparkSession, folder: str) -> DataFrame:
+    """The 5m, 30m and 1d stock tables after loading all five-minute and half-hour responses."""
+    warehouse, resolutions = Warehouse.scratch(spark), ["5m", "30m", "1d"]
+    inputs = (read_table(spark, folder, name) for name in ("coarse_responses", "listings"))
+    prices.update_coarse_prices(*inputs, warehouse, resolutions=resolutions)
+    return prices.read_market(warehouse, prices.STOCKS, resolutions)
+
+
 def price_download_staging(spark: SparkSession, folder: str) -> DataFrame:
     """The manifests of all price runs after staging them as CSV."""
     responses = read_table(spark, folder, "market_responses")

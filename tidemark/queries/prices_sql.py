@@ -44,6 +44,23 @@ WEEKLY_PRICE_UPDATE = f"""
 WITH {_FILLED_STOCKS} {resampled("filled", "('1w', 10080)")}
 """
 
+
+def _from_coarse_responses(fetched: str, widths: str) -> str:
+    return f"""
+WITH {RESPONSES.replace("market_responses", "coarse_responses")},
+applied AS (
+    SELECT response_id, run_date, back_days, symbol, exchange,
+           rtrim(resolution, 'm')::INT AS width_sent
+    FROM responses JOIN listings USING (symbol)
+    WHERE {_USABLE} AND is_last AND resolution IN ({fetched}) AND market_type = 'base_stock'),
+{_SURVIVING}, {filled("surviving", "width_sent")} {resampled("filled", widths)}"""
+
+
+COARSE_BASE_PRICE_UPDATE = f"""
+FROM ({_from_coarse_responses("'5m'", "('5m', 5)")})
+UNION ALL FROM ({_from_coarse_responses("'5m', '30m'", "('30m', 30), ('1d', 1440)")})
+"""
+
 FUTURES_PRICE_UPDATE = f"""
 WITH {RESPONSES}, {_RUN_CONTRACTS},
 applied AS (

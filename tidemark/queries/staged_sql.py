@@ -86,6 +86,10 @@ UNION ALL SELECT '1d', symbol, bar_date::TIMESTAMP, {_VALUES} FROM current_days
 WHERE {_untouched("old.bar_date")}
 """
 
+STAGED_FOLDER_LOAD = f"""
+WITH {_loaded("stock")} SELECT symbol, bar_time, {_VALUES}, run_date FROM surviving
+"""
+
 STAGED_EVENT_LOAD = f"""
 WITH {_loaded("stock_event")}, {CURRENT_EVENTS}
 SELECT * FROM current_events old WHERE {_untouched(local_time("old.event_epoch") + "::DATE")}

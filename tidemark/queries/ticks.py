@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidemark.functions.clock import date_of
-from tidemark.operators.bars import DAILY_KEY, MINUTE_KEY, OHLCV
+from tidemark.operators.bars import DAILY_KEY, OHLCV
 from tidemark.operators.ticks import delay_quantiles
 from tidemark.plans import live_bars
 from tidemark.plans.maintenance import import_daily_bars
@@ -50,7 +50,7 @@ def stream_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_provisional_bars(spark: SparkSession, folder: str, resolution: str = "5m") -> DataFrame:
-    """The bars left by streaming all ticks through a watermarked window."""
+    """The bars of a resolution left by streaming all ticks, late ones included."""
     warehouse, trades = Warehouse.scratch(spark), stream_table(spark, folder, "live_ticks")
     ticks.stream_provisional_bars(trades, warehouse, resolution=resolution).awaitTermination()
-    return warehouse.bars("provisional", resolution).read().select(*MINUTE_KEY, *OHLCV)
+    return ticks.read_provisional_bars(warehouse, resolution)

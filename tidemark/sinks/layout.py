@@ -82,6 +82,15 @@ def by_day(column: str) -> Split:
     return Split("part_day", (column,), date_of)
 
 
+def by_time_of_day(column: str, minutes: int = 60) -> Split:
+    """Below :func:`by_day`: a folder per period of the day, labelled by its first minute."""
+
+    def first_minute(time: Column) -> Column:
+        return F.floor((F.hour(time) * 60 + F.minute(time)) / minutes) * minutes
+
+    return Split("part_minute", (column,), first_minute)
+
+
 def by_month(column: str) -> Split:
     """A folder per month of a date or time column."""
     return Split("part_month", (column,), lambda time: F.year(time) * 100 + F.month(time))

@@ -48,19 +48,36 @@ def combine_into(
     combine: Combine,
     state: State | None = None,
 ) -> None:
-    """Replace the parts that hold the ``keys`` of ``rows`` by ``combine(stored, rows)``."""
+    """Replace the parts that hold the ``keys`` of ``rows`` by ``combine(stored, rows)``.
+
+    If the keys do not tell the parts, they are looked up, and rows with new keys rewrite nothing.
+    """
     if not table.exists():
         table.overwrite(combine(rows.where(F.lit(False)), rows), state)
         return
     with cached(rows):
         parts = table.parts_of(rows.select(*keys))
+        if parts is None and table.split:
+            parts = table.parts_of(_stored_matches(table, rows, keys))
         table.replace(parts, combine(table.read(parts), rows), state)
+    fold_crowded_parts(table)
+
 
+def _stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows with a key of ``rows``. Files outside the range of the keys are skipped."""
+    low, high = rows.agg(F.min(keys[-1]), F.max(keys[-1])).first()
+    stored = table.read()
+    if isinstance(low, int):
+        stored = stored.where(F.col(keys[-1]).between(low, high))
+    return stored.join(rows.select(*keys), list(keys), "left_semi")
 
-def upsert_into(table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Upsert ``rows``, which hold each key once."""
+
+def upsert_into(
+    table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+) -> None:
+    """Upsert ``rows``, which hold each key once, except over rows of a higher ``version``."""
     keyed.check_keys(keys, rows)
-    combine_into(table, rows, keys, lambda stored, new: keyed.upsert(stored, new, keys))
+    combine_into(table, rows, keys, lambda old, new: keyed.upsert(old, new, keys, version=version))
 
 
 def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> UpsertReport:
@@ -75,17 +92,32 @@ def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> Up
     return UpsertReport(rows.count(), after)
 
 
-def upsert_newer_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> None:
-    """Upsert the newest of ``rows`` per key, unless the stored row is newer still."""
-    keyed.check_keys(keys, rows)
-    combine_into(table, rows, keys, lambda old, new: keyed.upsert_newer(old, new, keys, version))
-
-
 def insert_missing_into(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
     """Append one row for each key that the table lacks, and return their number."""
-    return table.append(keyed.missing_rows(table.read(), rows, keys))
+    stored = table.read() if table.exists() else rows.where(F.lit(False))
+    inserted = table.append(keyed.missing_rows(stored, rows, keys))
+    fold_crowded_parts(table)
+    return inserted
+
+
+def replace_runs(table: Table, rows: DataFrame, days: Sequence[date]) -> None:
+    """Put ``rows`` in the place of all whose ``run_date`` is one of ``days``, wherever they lie."""
+    if not table.exists() or "run_date" not in table.read(()).columns:
+        table.append(rows)
+        return
+    is_own = F.col("run_date").isin(*map(date_literal, days))
+    parts = table.parts_of(table.read().where(is_own))
+    table.replace(parts, keyed.concat_batches(keyed.delete_where(table.read(parts), is_own), rows))
+
+
+def with_other_symbols(
+    table: Table, rows: DataFrame, days: Iterable[date], symbols: keyed.Symbols
+) -> DataFrame:
+    """Complete the ``rows`` of a rerun of some ``symbols`` by what the runs stored for others."""
+    if symbols is None or not table.exists():
+        return rows
+    others = keyed.of_other_symbols(table.read(day_parts(days)), symbols)
+    return rows.unionByName(others.select(*rows.columns))
 
 
 def reload_slices(table: Table, rows: DataFrame, slices: DataFrame, time: str) -> None:
@@ -141,16 +173,24 @@ def delete_dates_from(
     return len(dates)
 
 
-def compact(table: Table, keys: Sequence[str] = (), version: Sequence[str] = ()) -> int:
-    """Rewrite the table into few files, keeping the highest ``version`` per key if it has keys."""
-    rows = table.read()
-    return table.overwrite(keyed.latest_by_key(rows, keys, version) if keys else rows)
+def compact(
+    table: Table, keys: Sequence[str], version: Sequence[str], history: DataFrame | None = None
+) -> int:
+    """Rewrite the table into few files, as the highest ``version`` per key of its ``history``.
+
+    The history is the table itself unless it is given. Returns the number of rows kept.
+    """
+    history = table.read() if history is None else history
+    return table.overwrite(keyed.latest_by_key(history, keys, version))
 
 
-def fold_crowded_parts(table: Table, max_folders: int = 64) -> None:
-    """Rewrite the parts that appends have spread over more than ``max_folders`` folders."""
+def fold_crowded_parts(
+    table: Table, max_folders: int = 64, merge: Callable[[DataFrame], DataFrame] | None = None
+) -> None:
+    """Rewrite, and ``merge``, the parts that appends have spread over too many folders."""
     if crowded := table.parts(max_folders + 1):
-        table.replace(crowded, table.read(crowded))
+        rows = table.read(crowded)
+        table.replace(crowded, rows if merge is None else merge(rows))
 
 
 def retain_days(table: Table, current_date: DateLike, keep_days: int = 5) -> set[Part]:

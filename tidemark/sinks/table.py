@@ -20,6 +20,8 @@ import uuid
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from datetime import timedelta
+from itertools import chain
 from typing import Any
 from urllib.parse import unquote
 
@@ -28,13 +30,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
+from tidemark.functions.clock import DateLike, as_date, time_literal
 from tidemark.sinks.layout import PARQUET, FileFormat, Split, Spread
 
 #: The folder labels of one part, one per level of the split.
 Part = tuple[str, ...]
 State = Mapping[str, Any]
 
-_COMMITS = "_commits/*.json"
+# The first commits lie in ``_commits`` itself, and each later thousand on a shelf inside it.
+_COMMITS, _SHELVES = "_commits/*.json", "_commits/from-*"
+_COMMITS_PER_SHELF = 1000
 # What Spark calls the folder of a null or empty label.
 _NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SHARDS_PER_PART = 8
@@ -117,7 +122,8 @@ class Table:
         commit = self._last_commit()
         present = self._folder.find("write-*" + "/*=*" * len(commit.split))
         settled = {name for name in present if int(name.split("-")[1]) <= commit.number}
-        names = sorted(settled - set(commit.folders)) + self._folder.find(_COMMITS)[:-1]
+        commits = self._folder.find(_COMMITS) + self._folder.find(f"{_SHELVES}/*.json")
+        names = sorted(settled - set(commit.folders)) + commits[:-1]
         return [f"{self.path}/{name}" for name in names]
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
@@ -132,6 +138,19 @@ class Table:
         """The stored rows of the parts that ``rows`` belong to."""
         return self.read(self.parts_of(rows) if self.parts() else ())
 
+    def read_between(self, first: DateLike, last: DateLike) -> DataFrame:
+        """The rows of the dates ``first`` through ``last``, in a table that is split by time.
+
+        Only the folders of those days, months or years are listed and scanned.
+        """
+        (time,) = self.split[0].columns
+        start, end = time_literal(first), time_literal(as_date(last) + timedelta(days=1))
+        ends = self.spark.range(1).select(F.explode(F.array(start, time_literal(last))).alias(time))
+        (low,), (high,) = ends.select(self.split[0].value()).collect()
+        rows = self.read({part for part in self.parts() if low <= part[0] <= high})
+        kind = rows.schema[time].dataType
+        return rows.where((F.col(time) >= start.cast(kind)) & (F.col(time) < end.cast(kind)))
+
     def overwrite(self, rows: DataFrame, state: State | None = None) -> int:
         """Make ``rows`` the whole table and return their number."""
         return self.replace(None, rows, state)
@@ -169,16 +188,25 @@ class Table:
         return [f"{self.path}/{folder}" for folder in chosen]
 
     def _last_commit(self) -> _Commit:
-        name = self._folder.find_last(_COMMITS)
-        return _Commit() if name is None else _Commit(**json.loads(self._folder.read_text(name)))
+        shelves = (f"{shelf}/*.json" for shelf in self._folder.find_from_last(_SHELVES))
+        for pattern in chain(shelves, [_COMMITS]):
+            for name in self._folder.find_from_last(pattern):
+                return _Commit(**json.loads(self._folder.read_text(name)))
+        return _Commit()
 
     def _publish(self, commit: _Commit) -> None:
-        self._folder.publish_text(f"_commits/{commit.number:012d}.json", json.dumps(asdict(commit)))
+        first = commit.number - commit.number % _COMMITS_PER_SHELF
+        shelf = f"_commits/from-{first:012d}" if first else "_commits"
+        self._folder.publish_text(f"{shelf}/{commit.number:012d}.json", json.dumps(asdict(commit)))
 
     def _write(self, rows: DataFrame, schema: StructType, name: str) -> tuple[list[str], int]:
         levels = [level.name for level in self.split]
         order = [*levels, *self._order]
-        rows = _conformed(rows, schema).select("*", *(level.value() for level in self.split))
+        rows = _conformed(rows, schema)
+        absent = {name for level in self.split for name in level.columns} - set(rows.columns)
+        if absent:
+            rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+        rows = rows.select("*", *(level.value() for level in self.split))
         if self._spread is Spread.BALANCED:
             rows = self._balanced(rows, levels)
         elif self._spread is Spread.RANGED:

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.files import literal_path
+from tidemark.files import Folder, literal_path
 
 _OHLCV = "open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE, volume DOUBLE"
+_RESPONSES = """
+    response_id BIGINT, feed STRING, run_date DATE, back_days INT, symbol STRING, resolution STRING,
+    fetched_at TIMESTAMP_NTZ, body STRING, error STRING
+"""
+
+# A stream works off a backlog in batches of about this many bytes of files.
+BATCH_BYTES = 1 << 30
 
 SCHEMAS = {
     # The symbols that jobs are configured with, each once.
     "listings": "symbol STRING, exchange STRING, market_type STRING",
     # One row per attempt to fetch a symbol's prices or events; ids rise in landing order.
-    "market_responses": """
-        response_id BIGINT, feed STRING, run_date DATE, back_days INT, symbol STRING,
-        resolution STRING, fetched_at TIMESTAMP_NTZ, body STRING, error STRING
-    """,
+    "market_responses": _RESPONSES,
+    # The same for the runs that fetch five-minute or half-hour bars.
+    "coarse_responses": _RESPONSES,
     # Manifest entries of staged runs, each with the text of its CSV file.
     "staged_files": """
         entry_id BIGINT, dataset STRING, run_folder STRING, back_days INT, symbol STRING,
@@ -72,14 +78,19 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{_location(folder, name)}.parquet")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
-    """A raw table as a stream of its files, oldest first.
+def has_table(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a raw table has landed."""
+    return bool(Folder(spark, str(folder)).find(f"{name}.parquet"))
+
 
-    Bound the size of a batch with an option such as ``maxBytesPerTrigger``.
-    """
+def stream_table(
+    spark: SparkSession, folder: str, name: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """A raw table as a stream of its files, oldest first; a batch holds at least one file."""
     # The file source refuses the plain path of a single file, but takes a pattern that matches it.
     pattern = _location(folder, name) + ".{parquet}"
-    return spark.readStream.schema(SCHEMAS[name]).options(**options).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(pattern)
 
 
 def of_feed(landed: DataFrame, feed: str) -> DataFrame:

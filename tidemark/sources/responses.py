@@ -1,7 +1,7 @@
 """Landed answers of the market feed, turned into typed bars and events.
 
 A response is judged as a whole. It is *sound* if it arrived without error, has its feed's shape and
-gives every record a time. Junk prices only become null.
+gives every record a whole number as its time, however implausible. Junk prices only become null.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import LOCAL_ZONE, Zone, date_of, epoch_to_local, is_real_epoch
+from tidemark.functions.clock import LOCAL_ZONE, Zone, date_of, epoch_to_local
 from tidemark.functions.columns import all_of, with_columns_once
 from tidemark.functions.typed import json_shape, read_json, read_number, read_whole
 from tidemark.operators.bars import OHLCV
-from tidemark.operators.keyed import latest_by_key
+from tidemark.operators.keyed import last_attempts
 
 PRICES = "prices"
 EVENTS = "events"
@@ -32,7 +32,7 @@ _EVENTS_SCHEMA = "ARRAY<STRUCT<time STRING, text STRING>>"
 
 def last_responses(responses: DataFrame) -> DataFrame:
     """Each run's last attempt per symbol, which supersedes earlier ones even if it failed."""
-    return latest_by_key(responses, ["feed", "run_date", "symbol"], ["response_id"])
+    return last_attempts(responses, ["feed", "run_date", "symbol"], "response_id")
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
@@ -93,7 +93,7 @@ def _problem(epochs: Column) -> Column:
         .when(F.isnull("_shape"), "the body is not JSON")
         .when(epochs.isNull(), F.when(~says_no_bars, "the body does not have the feed's shape"))
         .when(~even, "the parallel lists differ in length")
-        .when(~F.forall(epochs, is_real_epoch), "a record has no whole-number time")
+        .when(~F.forall(epochs, lambda at: at.isNotNull()), "a record has no whole-number time")
     )
 
 

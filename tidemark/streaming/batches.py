@@ -36,11 +36,13 @@ class Batch:
     def _is_in(self, table: Table) -> bool:
         return self._mark.items() <= table.state().items()
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add ``rows`` to the table, once."""
+    def append(
+        self, table: Table, rows: DataFrame, merge: Callable[[DataFrame], DataFrame] | None = None
+    ) -> None:
+        """Add ``rows`` to the table, once. A crowded part is then rewritten, by ``merge``."""
         if not self._is_in(table):
             table.append(rows, self._mark)
-            fold_crowded_parts(table)
+            fold_crowded_parts(table, merge=merge)
 
     def combine(self, table: Table, rows: DataFrame, keys: Sequence[str], combine: Combine) -> None:
         """Replace the parts that hold the keys of ``rows`` by ``combine(stored, rows)``, once."""
@@ -54,7 +56,6 @@ def start_stream(
     warehouse: Warehouse,
     handle: Callable[[Batch], None],
     interval: str | None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume the stream ``name``, whose checkpoint lies in the warehouse.
 
@@ -64,7 +65,6 @@ def start_stream(
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.foreachBatch(lambda rows, number: handle(Batch(name, number, rows)))
-        .outputMode(output_mode)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**trigger)
         .start()

@@ -14,7 +14,7 @@ from tidemark.operators.events import EVENT_KEY, first_sightings
 from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import concat_batches, latest_by_key, newer_rows
 from tidemark.session import cached
-from tidemark.sinks.layout import by_day, by_month
+from tidemark.sinks.layout import by_day, by_month, by_time_of_day
 from tidemark.sinks.loading import reload_slices, upsert_into
 from tidemark.sinks.table import Table
 from tidemark.sources.landing import SCHEMAS, of_feed
@@ -27,7 +27,7 @@ from tidemark.sources.responses import (
     unsound_responses,
 )
 from tidemark.streaming.batches import Batch, start_stream
-from tidemark.warehouse import Warehouse
+from tidemark.warehouse import BARS, Warehouse
 
 _LANDED_BARS = """
     symbol STRING, bar_time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
@@ -90,14 +90,16 @@ def stream_bar_rollup(
     """Keep the ``rollup`` bars of a resolution right while minute bars and corrections arrive.
 
     A superseded high or low cannot be subtracted from a bar. So revisions are logged, and every
-    bucket that a batch touches is computed again from its current minutes.
+    bucket that a batch touches is computed again from its current minutes. Both tables are split by
+    the hour, or by the bucket if that is longer, so a batch does not cost more as the day goes on.
     """
     minutes = resolution_minutes(resolution)
     if minutes > DAY:
         raise ValueError("A rollup's buckets must lie within one day.")
-    table = warehouse.bars("rollup", resolution)
     name = f"bar_rollup_{resolution.lower()}"
-    layout = {"split": [by_day("bar_time")], "order": MINUTE_KEY}
+    period = by_time_of_day("bar_time", max(minutes, 60))
+    layout = {"split": [by_day("bar_time"), period], "order": MINUTE_KEY}
+    table = warehouse.table(f"rollup_bars_{resolution.lower()}", BARS, **layout)
     log = warehouse.table(f"state/{name}_minutes", SCHEMAS["minute_bars"], **layout)
     bucket = ["symbol", "_bucket"]
 

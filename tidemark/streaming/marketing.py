@@ -62,7 +62,6 @@ def stream_payouts(
     quarantine = warehouse.table("quarantine/streamed_payout_records")
 
     def revised(stored: DataFrame, new: DataFrame) -> DataFrame:
-        stored = concat_batches(stored, new.limit(0))
         return upsert_newer(stored, new, ["id"], ["updated_date", "record_id"])
 
     def handle(batch: Batch) -> None:

@@ -7,47 +7,48 @@ from contextlib import contextmanager
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.functions.clock import bucket_start, from_instant, to_instant
-from tidemark.functions.resolutions import WEEK, resolution_minutes
+from tidemark.functions.clock import bucket_start
+from tidemark.functions.resolutions import resolution_minutes
 from tidemark.operators.bars import DAILY_KEY, MINUTE_KEY, OHLCV
 from tidemark.operators.ticks import bar_states, finished_bars, is_late, merge_states, trade_date
 from tidemark.session import cached
-from tidemark.sinks.layout import by_day
-from tidemark.sinks.loading import day_parts, upsert_into
+from tidemark.sinks.layout import by_day, by_time_of_day
 from tidemark.sinks.table import Table
 from tidemark.streaming.batches import Batch, start_stream
 from tidemark.warehouse import Warehouse
 
+_SEEN = "tick_id BIGINT, tick_time TIMESTAMP_NTZ"
 
-def _states(warehouse: Warehouse, name: str, key: Sequence[str]) -> Table:
+
+def _states(warehouse: Warehouse, name: str, key: Sequence[str] = MINUTE_KEY) -> Table:
     return warehouse.table(name, split=[by_day(key[-1])], order=key)
 
 
+def _merged(states: DataFrame, key: Sequence[str] = MINUTE_KEY) -> DataFrame:
+    return merge_states(states, key).drop("states")
+
+
 @contextmanager
 def _new_ticks(batch: Batch, warehouse: Warehouse) -> Iterator[DataFrame]:
     """The ticks that the stream has not had before; they count as had once the block ends.
 
-    Deliveries of a tick share its date and id, so only those dates and that range of ids are looked
-    up. Ids rise over time, which lets Parquet statistics skip nearly all older files.
+    Deliveries of a tick share its time, so only the hours that the batch has ticks of are looked
+    up. A tick that is delivered again much later adds just its own hour.
     """
-    layout = {"split": [by_day("bar_date")], "order": ["tick_id"]}
-    seen = warehouse.table(f"state/{batch.stream}_ticks", "tick_id BIGINT, bar_date DATE", **layout)
-    span = batch.rows.agg(F.collect_set(trade_date()), F.min("tick_id"), F.max("tick_id"))
-    days, low, high = span.first()
-    known = seen.read(day_parts(days)).where(F.col("tick_id").between(low, high))
+    layout = {"split": [by_day("tick_time"), by_time_of_day("tick_time")], "order": ["tick_id"]}
+    seen = warehouse.table(f"state/{batch.stream}_ticks", _SEEN, **layout)
+    known = seen.read_like(batch.rows).select("tick_id")
     with cached(batch.rows.distinct().join(known, "tick_id", "left_anti")) as new:
         yield new
-        batch.append(seen, new.select("tick_id", trade_date()))
-
+        batch.append(seen, new)
 
-def _merge(batch: Batch, table: Table, states: DataFrame, key: Sequence[str]) -> None:
-    def merged(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return merge_states(stored.unionByName(new), key).drop("states")
 
-    batch.combine(table, states, key, merged)
+def _append_states(batch: Batch, table: Table, ticks: DataFrame, minutes: int) -> None:
+    """Add the partial bars of ``ticks``. Readers merge them, so no stored bar is rewritten."""
+    start = bucket_start("tick_time", minutes).alias("bar_time")
+    batch.append(table, bar_states(ticks, ["symbol", start]), _merged)
 
 
 def stream_daily_bars(
@@ -56,9 +57,12 @@ def stream_daily_bars(
     """Keep each symbol's daily bar current. A tick counts once, however late or often it comes."""
     table = _states(warehouse, "live_daily_bars", DAILY_KEY)
 
+    def combined(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return _merged(stored.unionByName(new), DAILY_KEY)
+
     def handle(batch: Batch) -> None:
         with _new_ticks(batch, warehouse) as new:
-            _merge(batch, table, bar_states(new, ["symbol", trade_date()]), DAILY_KEY)
+            batch.combine(table, bar_states(new, ["symbol", trade_date()]), DAILY_KEY, combined)
 
     return start_stream("live_daily_bars", ticks, warehouse, handle, interval)
 
@@ -77,14 +81,13 @@ def stream_minute_bars(
     Lateness is judged by each tick's own two times. Unlike a watermark, that does not depend on
     where batches happen to begin and end.
     """
-    table = _states(warehouse, "live_minute_bars", MINUTE_KEY)
+    table = _states(warehouse, "live_minute_bars")
     late_ticks = warehouse.table("late_ticks", split=[by_day("tick_time")])
     late = is_late(timedelta(minutes=late_minutes))
-    minute = bucket_start("tick_time", 1).alias("bar_time")
 
     def handle(batch: Batch) -> None:
         with _new_ticks(batch, warehouse) as new:
-            _merge(batch, table, bar_states(new.where(~late), ["symbol", minute]), MINUTE_KEY)
+            _append_states(batch, table, new.where(~late), 1)
             batch.append(late_ticks, new.where(late))
 
     return start_stream("live_minute_bars", ticks, warehouse, handle, interval)
@@ -92,39 +95,27 @@ def stream_minute_bars(
 
 def read_minute_bars(warehouse: Warehouse) -> DataFrame:
     """The bars that :func:`stream_minute_bars` keeps, with their volume-weighted ``vwap``."""
-    states = warehouse.table("live_minute_bars").read()
+    states = _merged(_states(warehouse, "live_minute_bars").read())
     return finished_bars(states).select(*MINUTE_KEY, *OHLCV, "vwap")
 
 
 def stream_provisional_bars(
-    ticks: DataFrame,
-    warehouse: Warehouse,
-    *,
-    resolution: str = "1d",
-    horizon: str = "2 days",
-    interval: str | None = None,
+    ticks: DataFrame, warehouse: Warehouse, *, resolution: str = "1d", interval: str | None = None
 ) -> StreamingQuery:
-    """Keep the ``provisional`` bars of a resolution current, with state in Spark's state store.
+    """Keep bars of any resolution current until a batch load supplies the final ones.
 
-    No batch has to look anything up in a table. In return, a tick that is more than ``horizon``
-    behind the newest one is dropped, and only a batch reload will count it.
+    A tick counts once, however late or often it comes, so the order of arrival does not matter.
     """
-    minutes = resolution_minutes(resolution)
-    # Spark counts windows from a Thursday; our weeks start on Monday.
-    offset = "4 days" if minutes == WEEK else None
-    window = F.window("_instant", f"{minutes} minutes", startTime=offset)
-    unique = (
-        ticks.withColumn("_instant", to_instant("tick_time"))
-        .withWatermark("_instant", horizon)
-        .dropDuplicates(["tick_id", "_instant"])
-    )
-    bars = finished_bars(bar_states(unique, ["symbol", window]))
-    changed = bars.select("symbol", from_instant("window.start").alias("bar_time"), *OHLCV)
-    table = warehouse.bars("provisional", resolution)
+    minutes, name = resolution_minutes(resolution), f"provisional_bars_{resolution.lower()}"
 
     def handle(batch: Batch) -> None:
-        # Spark 4.1 cannot cache a batch that still carries the sort order of its aggregation.
-        upsert_into(table, batch.rows.repartition(*MINUTE_KEY), MINUTE_KEY)
+        with _new_ticks(batch, warehouse) as new:
+            _append_states(batch, _states(warehouse, name), new, minutes)
+
+    return start_stream(name, ticks, warehouse, handle, interval)
+
 
-    name = f"provisional_bars_{resolution.lower()}"
-    return start_stream(name, changed, warehouse, handle, interval, "update")
+def read_provisional_bars(warehouse: Warehouse, resolution: str = "1d") -> DataFrame:
+    """The bars that :func:`stream_provisional_bars` keeps."""
+    states = _merged(_states(warehouse, f"provisional_bars_{resolution.lower()}").read())
+    return finished_bars(states).select(*MINUTE_KEY, *OHLCV)

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.functions.resolutions import DAY, resolution_minutes
 from tidemark.session import scratch_folder
-from tidemark.sinks.layout import TEXT, Spread, by_day, by_hash, by_month, by_year
+from tidemark.sinks.layout import TEXT, Spread, by_day, by_month, by_year
 from tidemark.sinks.table import Table
 
 # ``run_date`` is the run that loaded a row; it is null for imported history.
@@ -27,8 +27,8 @@ EVENTS = """
 class Warehouse:
     """The tables under one root folder.
 
-    ``buckets`` is the number of folders of a table that is keyed by id. Choose it before the first
-    load, such that rewriting one folder is cheap.
+    ``buckets`` is the number of folders per year of the adjusted history. Choose it before the
+    first load, such that rewriting one folder is cheap.
     """
 
     spark: SparkSession
@@ -48,10 +48,13 @@ class Warehouse:
         """Any table by name. Reading a whole Parquet table needs no schema or layout."""
         return Table(self.spark, self.path(name), schema, **layout)
 
-    def keyed(self, name: str, keys: Sequence[str], schema: str | None = None) -> Table:
-        """A table that is changed by key, split by a hash of ``keys``."""
-        split = [by_hash(keys, self.buckets)] if keys else []
-        return self.table(name, schema, split=split, order=keys)
+    def keyed(self, name: str, keys: Sequence[str], time: str) -> Table:
+        """A table that is changed by key, split by the month of ``time``.
+
+        Changes cluster in recent months, so an upsert leaves the settled ones alone. A hash of the
+        keys would spread even a small batch over all folders.
+        """
+        return self.table(name, split=[by_month(time)], order=keys)
 
     def per_run(self, name: str, schema: str | None = None, **layout: Any) -> Table:
         """A table with a folder per ``run_date``, which a repeated run replaces."""
@@ -75,4 +78,4 @@ class Warehouse:
 
     def ledger(self) -> Table:
         """Affiliate orders, one per ``id``."""
-        return self.keyed("payout_ledger", ["id"])
+        return self.keyed("payout_ledger", ["id"], "order_time")
