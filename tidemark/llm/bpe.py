@@ -21,7 +21,7 @@ from tidemark.llm.arrays import as_list, offsets_of
 from tidemark.llm.corpus import identified, texts_of
 from tidemark.llm.merge_trie import MergeTable
 from tidemark.llm.stages import map_chunks, per_worker
-from tidemark.llm.tokenizer import TextEncoder, read_tokenizer
+from tidemark.llm.tokenizer import TextEncoder, WordSplitter, read_tokenizer
 
 _ENCODED = "doc_id BIGINT, token_ids ARRAY<INT>"
 
@@ -59,7 +59,7 @@ def _read_bpe(path: str) -> str:
 
 def trie_encoder(definition: str) -> TextEncoder:
     """An encoder that puts the new words of each chunk of texts into one trie."""
-    settings, library = json.loads(definition), Tokenizer.from_str(definition)
+    settings, splitter = json.loads(definition), WordSplitter(Tokenizer.from_str(definition))
     model = settings["model"]
     merges = MergeTable(
         model["vocab"], model["merges"], _alphabet(), model["end_of_word_suffix"] or ""
@@ -67,14 +67,14 @@ def trie_encoder(definition: str) -> TextEncoder:
     added = {token["content"]: [token["id"]] for token in settings["added_tokens"]}
     longest_first = "|".join(map(re.escape, sorted(added, key=len, reverse=True)))
     around_added = re.compile(f"({longest_first or '(?!)'})").split
-    normalise = library.normalizer.normalize_str if library.normalizer else str
-    split = library.pre_tokenizer.pre_tokenize_str
 
     def pieces(segment: str) -> list[str | list[int]]:
         """The words of a segment, and between them the ids of its added tokens."""
+        if word := splitter.plain_word(segment):
+            return [word]
         found: list[str | list[int]] = []
         for place, part in enumerate(around_added(segment)):
-            found += [added[part]] if place % 2 else [word for word, _ in split(normalise(part))]
+            found += [added[part]] if place % 2 else splitter.words(part)
         return found
 
     def encode(segments: list[str]) -> Iterator[list[int]]:
@@ -119,8 +119,8 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     No special tokens are added, but those spelled out in a text get their ids. Nothing is shuffled.
 
-    A null or empty text has no ids. Of equally ranked merges the leftmost comes first. Repeated rows
-    each get the same result; rows without ``doc_id`` get none, and other columns are ignored.
+    A null or empty text has no ids. Of equally ranked merges the leftmost comes first. Repeated
+    rows each get the same result; rows without ``doc_id`` get none, and other columns are ignored.
     """
     encoder = per_worker(docs.sparkSession, _read_bpe(tokenizer_file), trie_encoder)
 

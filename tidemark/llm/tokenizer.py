@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import unicodedata
 from array import array
 from collections.abc import Callable, Iterable, Sequence
 
@@ -19,7 +20,10 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 _MEMORY_BYTES = 192 << 20
 _ENTRY_BYTES = 130
 
-_PROBE = "It's a test:  two\tspaces,\n\n 12 34 línes   and (more) . "
+_PROBE = "It's a test:  two\tspaces,\n\n 12 34 líNes   and (more) . Etc., etc.\n" + "Long" * 80
+
+# Korean vowels and finals are letters, but are normalised together with the letter before them.
+_COMBINING_LETTERS = range(0x1160, 0x1200)
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -34,19 +38,53 @@ def read_tokenizer(path: str) -> str:
     """A tokenizer's definition as JSON, without truncation or padding.
 
     The file is read where the job is started; tasks get its content. A tokenizer is refused if it
-    shows that its tokens depend on what precedes a run of white space.
+    shows that it does not encode each segment of a text on its own.
     """
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    piecewise = TextEncoder(_library_encodings(tokenizer)).encode(pa.array([_PROBE]))
-    if piecewise[0].as_py() != tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+    added = tokenizer.get_added_tokens_decoder().values()
+    probe = " ".join([_PROBE, *(f"a{token.content}a {token.content}" for token in added)])
+    piecewise = TextEncoder(_library_encodings(tokenizer)).encode(pa.array([probe]))
+    if piecewise[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer in {path} cannot encode a text word by word.")
     return tokenizer.to_str()
 
 
+class WordSplitter(dict):
+    """Turns text into the words that a tokenizer's model is given.
+
+    Most segments are just letters, and sending each through the tokenizer's normaliser and patterns
+    costs more than encoding it. So the tokenizer is asked once how it spells each letter inside a
+    word. This dictionary holds the answers by code point, and a space for what is no such letter.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._normalise = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        led = {space: self.words(f"{space}a") for space in " \n"}
+        self._leads = {space: words[0][:-1] for space, words in led.items() if len(words) == 1}
+
+    def __missing__(self, point: int) -> str:
+        letter = chr(point)
+        stands_alone = ord(unicodedata.normalize("NFKD", letter)[0]) not in _COMBINING_LETTERS
+        words = self.words(f"a{letter}a") if letter.isalpha() and stands_alone else []
+        is_inside = len(words) == 1 and words[0][0] == words[0][-1] == "a"
+        return self.setdefault(point, words[0][1:-1] if is_inside else " ")
+
+    def words(self, text: str) -> list[str]:
+        """The words of any text without added tokens."""
+        return [word for word, _ in self._split(self._normalise(text))]
+
+    def plain_word(self, segment: str) -> str | None:
+        """The one word of a segment of letters, which a space may lead; else None."""
+        lead = self._leads.get(segment[0])
+        word = (segment if lead is None else segment[1:]).translate(self)
+        return (lead or "") + word if word and " " not in word else None
+
+
 class TextEncoder:
-    """Encodes texts by cutting them into segments, each a word with the white space before it.
+    """Encodes texts by cutting them into segments, most of them a word with the space before it.
 
     ``encode_segments`` is given only distinct segments that have not been remembered. Frequent ones
     turn up early, so once the memory is full it is simply kept as it is.
@@ -76,17 +114,18 @@ class TextEncoder:
 
 
 def _library_encodings(tokenizer: Tokenizer) -> Callable[[list[str]], Iterable[list[int]]]:
+    plain_word, tokenize = WordSplitter(tokenizer).plain_word, tokenizer.model.tokenize
+
     def encode(segments: list[str]) -> Iterable[list[int]]:
-        for start in range(0, len(segments), 1024):
-            some = segments[start : start + 1024]
-            for encoding in tokenizer.encode_batch_fast(some, add_special_tokens=False):
-                yield encoding.ids
+        for segment in segments:
+            if word := plain_word(segment):
+                yield [token.id for token in tokenize(word)]
+            else:
+                yield tokenizer.encode(segment, add_special_tokens=False).ids
 
     return encode
 
 
 def library_encoder(definition: str) -> TextEncoder:
     """An encoder for a task that leaves each segment to the tokenizers library."""
-    # Spark gives each task one core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return TextEncoder(_library_encodings(Tokenizer.from_str(definition)))

@@ -76,9 +76,13 @@ def split_words(texts: pa.Array) -> Words:
     return _indexed(lists.values, lists.offsets.to_numpy().astype(np.int64))
 
 
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20) - ord("a") < 26
+
+
 def _in_term(data: np.ndarray) -> np.ndarray:
     """Marks the bytes of letters, digits and combining marks."""
-    inside = ((data | 0x20) - ord("a") < 26) | (data - ord("0") < 10)
+    inside = _is_ascii_letter(data) | (data - ord("0") < 10)
     wide = np.flatnonzero(data > 127)
     points = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<u4")
     counts = np.bincount(points)
@@ -105,13 +109,18 @@ def split_terms(texts: pa.Array) -> Terms:
 
 
 def split_segments(texts: pa.Array) -> Words:
-    """Cut each text where a run of white space begins, so that its segments add up to it."""
+    """Cut each text where white space begins, and before a stop or comma that follows a letter.
+
+    The segments of a text add up to it.
+    """
     data, text_offsets = raw_bytes(texts)
     blank = (data == 32) | (data - 9 < 5)
     cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     maybe_inside_run = (data[cuts - 1] > 127) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE_END)
+    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
     is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[cuts[~maybe_inside_run]] = is_edge[text_offsets] = True
+    for places in (cuts[~maybe_inside_run], marks[_is_ascii_letter(data[marks - 1])], text_offsets):
+        is_edge[places] = True
     edges = np.flatnonzero(is_edge)
     return _indexed(cut_bytes(data, edges, pa.string()), np.searchsorted(edges, text_offsets))
 
