@@ -31,8 +31,19 @@ _SECTION_WORDS = 64 * _TILE_WORDS
 
 _TEXT_BYTES_PER_BUCKET = 8 << 20
 
-_KEYS = ["doc_id", "origin", "is_reference", "tile"]
-_FIELDS = [*_KEYS, "first", "last"]
+# A stretch of a document holds windows from ``first`` to ``last`` that occur in a section of their
+# ``owner``. An owner's own stretches are the reference.
+_FIELDS = ["doc_id", "owner", "section", "first", "last"]
+
+
+def _widest(stretches: np.ndarray) -> np.ndarray:
+    """Merge the rows of ``_FIELDS`` that lie in one tile and have the same origin."""
+    columns = dict(zip(_FIELDS, stretches.T))
+    tiled = pa.table(columns | {"tile": columns["first"] // _TILE_WORDS})
+    grouped = tiled.group_by([*_FIELDS[:3], "tile"], use_threads=False)
+    merged = grouped.aggregate([("first", "min"), ("last", "max")])
+    names = [*_FIELDS[:3], "first_min", "last_max"]
+    return np.stack([merged[name].to_numpy() for name in names], axis=1)
 
 
 def _resolve(
@@ -49,20 +60,12 @@ def _resolve(
     earliest = np.minimum.reduceat(np.where(is_later, len(order), order), starts)
 
     repeats, originals = order[is_later], earliest[run[is_later]]
-    sections = (places[originals] // _SECTION_WORDS).astype(np.uint64)
-    origins = extend_hashes(doc_ids[originals].view(np.uint64), sections).view(np.int64)
-    both = np.concatenate([repeats, originals])
-    windows = {
-        "doc_id": doc_ids[both],
-        "origin": np.tile(origins, 2),
-        "is_reference": np.repeat([0, 1], len(repeats)),
-        "tile": places[both] // _TILE_WORDS,
-        "place": places[both],
-    }
-    grouped = pa.table(windows).group_by(_KEYS, use_threads=False)
-    stretches = grouped.aggregate([("place", "min"), ("place", "max")])
-    columns = [stretches[name].to_numpy() for name in [*_KEYS, "place_min", "place_max"]]
-    return np.sort(earliest), np.stack(columns, axis=1)
+    origins = doc_ids[originals], places[originals] // _SECTION_WORDS
+    sides = [
+        _widest(np.stack([doc_ids[side], *origins, places[side], places[side]]).T)
+        for side in (repeats, originals)
+    ]
+    return np.sort(earliest), np.concatenate(sides)
 
 
 def _windows(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -102,20 +105,34 @@ def candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
             "found": pack_numbers(stretches.ravel(), len(_FIELDS) * shares),
         }
 
+    def found_in(bucket: pa.Table) -> np.ndarray:
+        return unpack_numbers(bucket["found"]).reshape(-1, len(_FIELDS))
+
     def across_chunks(bucket: pa.Table) -> pa.Table:
         doc_ids, places = unpack_numbers(bucket["doc_ids"]), unpack_numbers(bucket["places"])
         _, stretches = _resolve(unpack_hashes(bucket["hashes"]), doc_ids, places)
-        found = unpack_numbers(bucket["found"]).reshape(-1, len(_FIELDS))
-        return pa.table(dict(zip(_FIELDS, np.concatenate([stretches, found]).T)))
+        found = _widest(np.concatenate([stretches, found_in(bucket)]))
+        doc_ids, _, _, firsts, _ = found.astype(np.uint64).T
+        tiles = extend_hashes(extend_hashes(doc_ids, firsts // _TILE_WORDS), doc_ids)
+        order, used, offsets = deal(tiles, buckets)
+        packed = pack_numbers(found[order].ravel(), len(_FIELDS) * offsets)
+        return pa.table({"bucket": used, "found": packed})
+
+    def across_buckets(bucket: pa.Table) -> pa.Table:
+        # The windows of one repeat hash to many buckets, each of which has seen a piece of it.
+        return pa.table(dict(zip(_FIELDS, _widest(found_in(bucket)).T)))
 
     schema = "bucket INT, hashes BINARY, doc_ids BINARY, places BINARY, found BINARY"
-    dealt = by_bucket(map_chunks(texts.select("doc_id", "text"), within_chunk, schema), buckets)
-    pieces = dealt.applyInArrow(across_chunks, ", ".join(f"{name} BIGINT" for name in _FIELDS))
-    merged = pieces.groupBy(*_KEYS).agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    # A retried task must cut the same chunks, in whatever order its rows reach it.
+    in_order = texts.select("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    windows = map_chunks(in_order, within_chunk, schema)
+    pieces = by_bucket(windows, buckets).applyInArrow(across_chunks, "bucket INT, found BINARY")
+    fields = ", ".join(f"{name} BIGINT" for name in _FIELDS)
+    merged = by_bucket(pieces, buckets).applyInArrow(across_buckets, fields)
     return merged.select(
         "doc_id",
-        "origin",
-        F.col("is_reference").cast("boolean"),
+        F.xxhash64("owner", "section").alias("origin"),
+        (F.col("doc_id") == F.col("owner")).alias("is_reference"),
         F.col("first").cast("int").alias("start"),
         (F.col("last") - F.col("first") + width).cast("int").alias("size"),
     )

@@ -163,7 +163,7 @@ def _repeated_spans(
         # Many small shards for each task even out the shuffle.
         least = 1 if can_broadcast else 8 * bucket_count(spark, 0, 1)
         shards = max(least, math.ceil(indexed / shard_words))
-        stretches = stretches.withColumn("shard", F.pmod(F.xxhash64("origin"), F.lit(shards)))
+        stretches = stretches.withColumn("shard", F.pmod("origin", F.lit(shards)))
         passages = _passages(texts, stretches)
         if can_broadcast:
             matches = _match_by_broadcast(store(passages), min_words)
