@@ -9,6 +9,9 @@ keeps the columns that it is given, whatever their names, and an empty table sta
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,7 @@ from tidemark.llm.quality import filter_quality
 from tidemark.llm.queries import SOURCE_WEIGHTS, TOKENIZER
 from tidemark.llm.stages import stored, workspace
 from tidemark.llm.tokenizer import tokenizer_path
+from tidemark.session import build_session
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,11 +63,27 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents`` in ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents`` in ``sf_dir``.
+
+    The result is written to the new folder ``output``, or else into the shared folder.
+    """
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with workspace(spark) as store:
         for _, stage in earlier:
             docs = store(stage(spark, docs, sf_dir))
-        return stored(last(spark, docs, sf_dir))
+        return stored(last(spark, docs, sf_dir), output)
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("folder", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments = parser.parse_args(argv)
+    run(build_session("tidemark corpus pipeline"), arguments.folder, arguments.output)
+
+
+if __name__ == "__main__":
+    main()

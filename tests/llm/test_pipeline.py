@@ -74,7 +74,8 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
     rows = documents([*texts, "too short", None], "a")
     rows += [document(20 + at, "write to me " + prose(20 + at, 57), "b") for at in range(28)]
     rows += [document(50, f"{prose(50, 54)}\nwrite to me write to ann@example.org", "a")]
-    result = corpus_pipeline.run(spark, land_documents(tmp_path, rows)).collect()
+    corpus_pipeline.main([land_documents(tmp_path, rows), str(tmp_path / "result")])
+    result = spark.read.parquet(str(tmp_path / "result")).collect()
 
     # The first source would get 5/7 of 35 equal documents, but stops at three times its seven.
     copies = Counter(row.doc_id for row in result)

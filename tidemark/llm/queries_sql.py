@@ -4,17 +4,17 @@ REPEATED_PASSAGES = r"""
 WITH worded AS (
     SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents WHERE doc_id IS NOT NULL
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place, len(words) AS size
+    FROM (SELECT DISTINCT * FROM worded)
 ), windows AS (
-    SELECT doc_id, unnest(range(1, len(words) - 11)) AS start,
-        unnest([array_to_string(words[i:i + 12], ' ') FOR i IN range(1, len(words) - 11)]) AS run
-    FROM worded
+    SELECT doc_id, place AS start, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS run
+    FROM placed QUALIFY place + 13 <= size
 ), repeats AS (
     SELECT doc_id, start FROM windows QUALIFY doc_id > min(doc_id) OVER (PARTITION BY run)
 ), removed AS (
     SELECT DISTINCT doc_id, unnest(range(start, start + 13)) AS place FROM repeats
-), placed AS (
-    SELECT doc_id, unnest(words) AS word, unnest(range(1, len(words) + 1)) AS place
-    FROM (SELECT DISTINCT * FROM worded)
 ), kept AS (
     SELECT doc_id, count(*) AS n_kept, string_agg(word, ' ' ORDER BY place) AS text
     FROM placed ANTI JOIN removed USING (doc_id, place) GROUP BY doc_id
@@ -46,9 +46,11 @@ WITH docs AS (
         sum(len(words)) FILTER (is_boilerplate) AS removed_words
     FROM lines LEFT JOIN frequent USING (host, normal) GROUP BY id
 ), windows AS (
-    SELECT id, unnest(range(1, len(words) - 1)) AS start,
-        unnest([array_to_string(words[i:i + 2], ' ') FOR i IN range(1, len(words) - 1)]) AS run
-    FROM texts
+    SELECT id, start, string_agg(word, ' ') OVER (
+        PARTITION BY id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
+    FROM (SELECT id, unnest(words) AS word, unnest(range(len(words))) AS start, len(words) AS size
+          FROM texts)
+    QUALIFY start + 3 <= size
 ), by_window AS (
     SELECT id, count(DISTINCT place) AS covered
     FROM (
