@@ -121,6 +121,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     A null or empty text has no ids. Of equally ranked merges the leftmost comes first. Repeated
     rows each get the same result; rows without ``doc_id`` get none, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     encoder = per_worker(docs.sparkSession, _read_bpe(tokenizer_file), trie_encoder)
 

@@ -45,8 +45,8 @@ def _contract(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """For each ``node`` that is linked to a smaller one, the smallest it can reach: its ``root``.
 
-    ``links`` has the columns ``left`` and ``right``. Every round at least halves long paths, never
-    adds to the number of edges, and gathers no node's neighbours in one task.
+    ``links`` has the columns ``left`` and ``right``. Every pass shortens the paths to the roots,
+    never adds to the number of edges, and gathers no node's neighbours in one task.
     """
     edges = links.where(F.col("left") != F.col("right")).select(
         F.greatest("left", "right").alias("node"), F.least("left", "right").alias("parent")

@@ -38,7 +38,8 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int
 
     A tied bit is 0, so a null or empty text has fingerprint 0. Rows with equal keys vote together
     and give one result, which repeating a row does not change. Rows without ``doc_id`` are left
-    out, and other columns are ignored.
+    out, and other columns are ignored. Texts of any length are read whole, and an empty table gives
+    an empty result.
     """
     names = [f"key_{index}" for index in range(len(keys))]
     parts = [f"word_{index}" for index in range(term_words)]

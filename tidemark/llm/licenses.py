@@ -145,6 +145,7 @@ def scan_licenses(
 
     A null or empty text has no matches. Of equally close licences the first by name wins. Repeated
     rows each get the same result; rows without ``doc_id`` get none, and other columns are ignored.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")

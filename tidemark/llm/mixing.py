@@ -155,7 +155,8 @@ def plan_mix(
 
     A null source is a source like any other. A null or empty text has size 0. Among equal sizes
     the seed decides. Repeated rows each count, and get the same number of copies; rows without
-    ``doc_id`` are left out, and other columns are ignored.
+    ``doc_id`` are left out, and other columns are ignored. Texts of any length are read whole, and
+    an empty table gives an empty result.
     """
     plan = _plan(docs, weights, budget, max_epochs, seed)
     each_row = plan.select("*", F.explode(F.sequence(F.lit(1), "rows")))

@@ -35,6 +35,9 @@ from tidemark.operators.ordered import ranked
 
 _ENTRIES_PER_TASK = 250_000
 
+# Above the parts of a crowded group, each node of the index has 2 ** this many children.
+_FANOUT_BITS = 3
+
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     """Each text's bits that are set in the hashes of more than half of its shingles."""
@@ -73,14 +76,33 @@ def _gray_order(fingerprint: Column) -> Column:
     return fingerprint.bitwiseXOR(F.lit(-(1 << BITS - 1)))
 
 
+def _near_parts(parts: DataFrame, radius: int) -> DataFrame:
+    """Each ``group``'s pairs of a ``part`` and an ``other`` that may hold near fingerprints.
+
+    Parts are runs in Gray order, so runs of them form the upper nodes of the index. Pairs of nodes
+    are followed down from the root, and dropped once the bits that each of the two agrees on differ
+    in more than ``radius`` places.
+    """
+    last = parts.agg(F.max("part")).first()[0]
+    pairs = parts.where("part = 0").select("group", "part", F.col("part").alias("other"))
+    for shift in reversed(range(0, last.bit_length(), _FANOUT_BITS)):
+        for side in ("part", "other"):
+            nodes = parts.groupBy("group", F.shiftright("part", shift).alias(side)).agg(
+                F.bit_and("ones").alias(f"{side}_ones"), F.bit_and("zeros").alias(f"{side}_zeros")
+            )
+            first = F.shiftleft(side, _FANOUT_BITS)
+            children = F.explode(F.sequence(first, first + (1 << _FANOUT_BITS) - 1))
+            pairs = pairs.withColumn(side, children).join(nodes, ["group", side])
+        differences = F.expr("bit_count(part_ones & other_zeros | part_zeros & other_ones)")
+        is_near = (F.col("part") <= F.col("other")) & (differences <= radius)
+        pairs = pairs.where(is_near).select("group", "part", "other")
+    return pairs
+
+
 def _split_crowds(
     entries: DataFrame, radius: int, part_size: int, store: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
-    """Replace each group that is too large for one task by groups of two of its parts.
-
-    Parts are runs in Gray order, and so the upper nodes of the group's index. Two parts meet unless
-    the bits that each of them agrees on already differ in more than ``radius`` places.
-    """
+    """Replace each group that is too large for one task by groups of two near parts of it."""
     sizes = entries.groupBy("group").count()
     crowds = store(sizes.where(F.col("count") > 2 * part_size).select("group"))
     if crowds.isEmpty():
@@ -90,19 +112,14 @@ def _split_crowds(
     part = F.floor((F.col("rank") - 1) / part_size).alias("part")
     members = store(ranked(ordered, ["group"], ["gray"], {}).select(*entries.columns, part))
 
-    in_all, in_any = F.bit_and("fingerprint"), F.bit_or("fingerprint")
-    nodes = members.groupBy("group", "part").agg(
-        in_all.alias("pattern"), F.bitwise_not(in_all.bitwiseXOR(in_any)).alias("mask")
+    parts = members.groupBy("group", "part").agg(
+        F.bit_and("fingerprint").alias("ones"),
+        F.bit_and(F.bitwise_not("fingerprint")).alias("zeros"),
     )
-    meetings = (
-        nodes.join(nodes.toDF("group", "other", "other_pattern", "other_mask"), "group")
-        .where("part <= other")
-        .where(F.expr("bit_count((pattern ^ other_pattern) & mask & other_mask)") <= radius)
-        .select(
-            "group",
-            F.xxhash64("group", "part", "other").alias("meeting"),
-            F.explode(F.array_distinct(F.array("part", "other"))).alias("part"),
-        )
+    meetings = _near_parts(store(parts), radius).select(
+        "group",
+        F.xxhash64("group", "part", "other").alias("meeting"),
+        F.explode(F.array_distinct(F.array("part", "other"))).alias("part"),
     )
     invited = join_lookup(members, store(meetings), ["group", "part"])
     regrouped = invited.select("fingerprint", "node", F.col("meeting").alias("group"))
@@ -157,7 +174,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 4, radius: int =
 
     A tied bit is 0. Null, empty and blank texts have fingerprint 0 and are linked like any other.
     Repeated rows each get the same result; rows without ``doc_id`` get none, and other columns are
-    ignored.
+    ignored. Texts of any length are read whole, and an empty table gives an empty result.
     """
     return fingerprint_components(shingle_fingerprints(docs, shingle_words), radius)
 

@@ -257,7 +257,8 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
 
     A null or empty text has no spans. An entity that is in every document has no information to
     reveal, but is still a span itself. Repeated rows each count and each get the same result; rows
-    without ``doc_id`` get none, and other columns are ignored.
+    without ``doc_id`` get none, and other columns are ignored. Texts of any length are read whole,
+    and an empty table gives an empty result.
     """
 
     def spans(found: Column) -> dict[str, Column]:

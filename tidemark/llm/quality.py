@@ -161,7 +161,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     Equal texts count as one document of their host, so copies do not turn a text into boilerplate.
     A null host is a host like any other. A null or empty text has all signals 0 and fails. A value
     exactly at a limit passes. Repeated rows each get the same result; rows without ``doc_id`` get
-    none, and other columns are ignored.
+    none, and other columns are ignored. Texts of any length are read whole, and an empty table
+    gives an empty result.
     """
     return _assess(docs, rules).drop("text_hash", "boilerplate")
 

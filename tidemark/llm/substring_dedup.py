@@ -139,16 +139,20 @@ def _match_by_shuffle(passages: DataFrame, copies: DataFrame, min_words: int) ->
 
 
 def _merge(spans: Column) -> Column:
-    """Join sorted spans that overlap or touch."""
+    """Join the spans that overlap or touch, and put them in order."""
 
-    def step(merged: Column, span: Column) -> Column:
-        last = F.element_at(merged, -1)
-        widened = last.withField("end", F.greatest(last["end"], span["end"]))
-        return F.when(span["start"] > last["end"], F.concat(merged, F.array(span))).otherwise(
-            F.concat(F.slice(merged, 1, F.size(merged) - 1), F.array(widened))
+    def joined(starts: Column, ends: Column) -> Column:
+        # With starts and ends sorted apart, a gap lies wherever a start follows the end before it.
+        def follows_gap(at: Column) -> Column:
+            return F.coalesce(F.get(starts, at) > F.get(ends, at - 1), F.lit(True))
+
+        return F.arrays_zip(
+            F.filter(starts, lambda _, at: follows_gap(at)).alias("start"),
+            F.filter(ends, lambda _, at: follows_gap(at + 1)).alias("end"),
         )
 
-    return F.aggregate(spans, F.slice(spans, 1, 1), step)
+    starts, ends = F.sort_array(spans["start"]), F.sort_array(spans["end"])
+    return let(starts, lambda first: let(ends, lambda last: joined(first, last)))
 
 
 def _repeated_spans(
@@ -171,7 +175,7 @@ def _repeated_spans(
             load = F.ceil(F.sum("size") / (_STREAMED_PER_INDEXED * math.ceil(indexed / shards)))
             copies = store(stretches.groupBy("shard").agg(load.alias("copies")))
             matches = _match_by_shuffle(passages, copies, min_words)
-        spans = _merge(F.sort_array(F.collect_set(F.struct("start", "end"))))
+        spans = _merge(F.collect_set(F.struct("start", "end")))
         return stored(matches.groupBy("doc_id", "text_hash").agg(spans.alias("spans")))
 
 
@@ -201,7 +205,9 @@ def remove_repeated_passages(
     changes the result.
 
     A null text stays null and an empty one empty. Rows with the same ``doc_id`` never cut each
-    other, and neither does a text cut itself. Rows without ``doc_id`` are left out.
+    other, and neither does a text cut itself. Rows without ``doc_id`` are left out. A column named
+    like one of the two results is replaced. Texts of any length are read whole, and an empty table
+    gives an empty result.
     """
     if min_words < 2:
         raise ValueError("A passage needs at least two words.")
