@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.support import plan_of, sample_folder, settings
 from tidemark.operators.joins import join_summary
+from tidemark.operators.runs import owns
+from tidemark.plans.run_load import RunLoad
 from tidemark.queries.catalog import QUERIES
+from tidemark.sources.landing import read_table
+from tidemark.sources.price_grid import PriceGrid
 
 NOTHING_IS_SMALL = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -71,6 +75,19 @@ def test_retries_are_dropped_without_sorting_payloads(plan, name):
     assert "Sort" not in plan(name)
 
 
+def test_filled_bars_are_neither_joined_nor_shuffled(spark, warehouse):
+    responses = read_table(spark, sample_folder("sf0.001"), "market_responses")
+    listed = responses.withColumns(
+        {"staged_symbol": F.col("symbol"), "exchange": F.lit("hnx_stock")}
+    )
+    entries = PriceGrid().entries(listed).withColumn("targets", F.lit(["1m"]))
+    claims = RunLoad(warehouse, "stock_1m", [], None, ["1m"]).claims(entries, tasks=4)
+    text = plan_of(PriceGrid().bars(claims, {"is_owned": owns("1m", "bar_time")}))
+    # A plan is printed from its last step back to its first.
+    assert "Join" not in text and text.count("Exchange") == 1
+    assert text.index("posexplode(bars") < text.index("Exchange")
+
+
 def test_a_top_page_is_cut_before_the_shuffle(plan):
     assert re.search(r"WindowGroupLimit .* 100, Partial", plan("top_spend_page"))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,16 @@ def _minute_of_day(clock: str) -> int:
     return int(hours) * 60 + int(minutes)
 
 
+def _slots(sessions: Sequence[Sequence[str]], step: int) -> list[int]:
+    bounds = [list(map(_minute_of_day, session)) for session in sessions]
+    return [minute for first, last in bounds for minute in range(first, last + 1, step)]
+
+
+def _constant(values: list, kind: str) -> Column:
+    """A long array as one constant; ``lit`` would call the JVM once for every element."""
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
 def session_grid(calendar: Calendar = SESSIONS, step: int = 1) -> Column:
     """The minutes of the day at which the row's ``exchange`` has a bar; null if it is unknown.
 
@@ -43,8 +54,14 @@ def session_grid(calendar: Calendar = SESSIONS, step: int = 1) -> Column:
 
 
 def is_on_grid(time: Column, calendar: Calendar = SESSIONS, step: int = 1) -> Column:
-    """Whether a time is exactly on the :func:`session_grid`; null counts as no."""
-    return F.array_contains(session_grid(calendar, step), exact_minute_of_day(time))
+    """Whether a time is exactly on the :func:`session_grid`; a lookup, not a search."""
+
+    def by_minute(sessions: Sequence[Sequence[str]]) -> Column:
+        slots = set(_slots(sessions, step))
+        return _constant([minute in slots for minute in range(24 * 60)], "boolean")
+
+    tables = {name: by_minute(sessions) for name, sessions in calendar.items()}
+    return F.get(choose("exchange", tables), exact_minute_of_day(time))
 
 
 def has_sessions(calendar: Calendar = SESSIONS) -> Column:

@@ -14,7 +14,7 @@ from tidemark.operators.bars import MINUTE_VERSION
 from tidemark.operators.payouts import normalize_records, with_display_amounts
 from tidemark.operators.rejects import split_incomplete
 from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, symbols_without_sessions
-from tidemark.session import cached, checkpointed, in_parallel
+from tidemark.session import across_cores, cached, checkpointed, in_parallel
 from tidemark.sinks.csv_export import export_csv
 from tidemark.sinks.layout import Spread
 from tidemark.sources.feeds import CONVERSIONS, FEEDS
@@ -36,7 +36,8 @@ def _extract(
 ) -> DataFrame:
     # Bodies are parsed once, and only those to be quarantined are kept beside the outcome.
     evidence = F.when(F.isnotnull("problem"), F.col("body"))
-    opened = checkpointed(open_responses(of_feed(responses, feed)).withColumn("body", evidence))
+    parsed = open_responses(across_cores(of_feed(responses, feed)))
+    opened = checkpointed(parsed.withColumn("body", evidence))
     warehouse.table(f"quarantine/{feed}_responses").overwrite(unsound_responses(opened))
     records, key = records_of(opened, ["response_id", "symbol"]), ["response_id", "position"]
     return records.select(*key, *records.drop(*key).columns)

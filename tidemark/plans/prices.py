@@ -7,8 +7,7 @@ whatever order runs are loaded, and any number of them is handled in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -37,7 +36,7 @@ from tidemark.plans.run_load import RunLoad
 from tidemark.plans.staged_files import judged_runs
 from tidemark.plans.staged_folders import read_staged_folders
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
-from tidemark.session import cached, in_parallel, tasks_for
+from tidemark.session import cached, checkpointed, in_parallel, tasks_for
 from tidemark.sinks.loading import reload_slices, store_report
 from tidemark.sources.landing import of_feed
 from tidemark.sources.price_grid import SERIES, PriceGrid
@@ -81,7 +80,7 @@ def stage_price_runs(
     area, grid = StagingArea(warehouse, "prices", PRICE_RECORDS), PriceGrid(calendar=calendar)
     with cached(grid.entries(listed)) as entries:
         dealt = entries.where("loadable").repartition(_tasks_to_stage(entries), "staged_symbol")
-        area.stage(days, entries, grid.records(grid.bars(dealt)), symbols)
+        area.stage(days, entries, grid.records(grid.bars(dealt, mixed=True)), symbols)
     return area.read_manifest(days)
 
 
@@ -258,6 +257,15 @@ def _tasks_to_stage(entries: DataFrame) -> int:
     return tasks_for(entries.sparkSession, rows)
 
 
+def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """How many ``rows`` each run and symbol has for each ``target``."""
+    labelled = (
+        rows.select(*RUN_SYMBOL, F.lit(key).alias("target")) for key, rows in tables.items()
+    )
+    by_target = concat_batches(*labelled).groupBy(*RUN_SYMBOL, "target")
+    return checkpointed(by_target.agg(F.count("*").alias("rows")))
+
+
 class _PriceJob:
     """The way from one market's bars of some base resolutions into its tables.
 
@@ -300,12 +308,11 @@ class _PriceJob:
         self, last: DataFrame, run: RunLoad, grid: PriceGrid, keep_days: int
     ) -> DataFrame:
         fetched = last.where(F.col("resolution").isin(*self.bases))
-        with cached(self._with_targets(grid.entries(fetched))) as entries:
-            claims = run.claims(entries, _tasks_to_stage(entries))
-            with cached(grid.bars(claims, {"tables": self._tables()})) as bars:
-                bars.count()
-                stage = partial(self.area.stage, run.days, entries, grid.records(bars), run.symbols)
-                report = self._load(run, entries, bars if grid.steps else self._unique(bars), stage)
+        entries = checkpointed(self._with_targets(grid.entries(fetched)))
+        claims = run.claims(entries, _tasks_to_stage(entries))
+        with cached(grid.bars(claims, {"tables": self._tables()}), keep_partitions=True) as bars:
+            stage = partial(self.area.stage, run.days, entries, grid.records(bars), run.symbols)
+            report = self._load(run, entries, bars if grid.steps else self._unique(bars), stage)
         if run.days:
             self.area.retain(max(run.days), keep_days)
         return report
@@ -345,36 +352,31 @@ class _PriceJob:
         self, run: RunLoad, entries: DataFrame, bars: DataFrame, *meanwhile: Callable[[], None]
     ) -> DataFrame:
         """Write all tables. Each resolution is merged from the coarsest one that divides it."""
-        spark, levels = self.warehouse.spark, {1: bars.where(F.isnotnull("tables"))}
         widths = {label: resolution_minutes(label) for label in self.labels}
-        with ExitStack() as caches:
-            for width in sorted(set(widths.values()) - {1}):
+        first, *further = sorted(set(widths.values()) - {1}) or [DAY]
+        covered = bars.where(F.isnotnull("tables"))
+        with cached(merge_bars(covered, first, self._SERIES), keep_partitions=True) as merged:
+            # Fills both caches once, before the writers race to do so.
+            merged.count()
+            levels = {1: covered, first: merged}
+            for width in further:
                 finer = levels[max(known for known in levels if width % known == 0)]
-                levels[width] = caches.enter_context(cached(merge_bars(finer, width, self._SERIES)))
+                levels[width] = merge_bars(finer, width, self._SERIES)
             # Minutes are stored as they are; a longer bar only if it has a price.
-            stored = {w: rows if w == 1 else rows.where(has_price()) for w, rows in levels.items()}
-            reloads = {
-                width: partial(self._reload, run, entries, label, stored[width])
+            tables = {
+                label: covered if width == 1 else levels[width].where(has_price())
                 for label, width in widths.items()
-                if width < WEEK
             }
-
-            def reload_merged() -> None:
-                # Fills the chain of caches once, before the writers race to do so.
-                levels[max(levels)].count()
-                in_parallel(spark, *(write for width, write in reloads.items() if width > 1))
-
-            unmerged = [reloads[1]] if 1 in reloads else []
-            in_parallel(spark, reload_merged, *unmerged, *meanwhile)
-            if "1w" in widths:
-                self._rebuild_weeks(run.slices(entries, "1d"))
-
-            labelled = (
-                stored[width].select(*RUN_SYMBOL, F.lit(label).alias("target"))
-                for label, width in widths.items()
-            )
-            by_target = concat_batches(*labelled).groupBy(*RUN_SYMBOL, "target")
-            totals = run.finish(entries, by_target.agg(F.count("*").alias("rows")))
+            reloads = [
+                partial(self._reload, run, entries, label, rows)
+                for label, rows in tables.items()
+                if label != "1w"
+            ]
+            steps = [partial(_row_counts, tables), *meanwhile, *reloads]
+            counts, *_ = in_parallel(self.warehouse.spark, *steps)
+        if "1w" in widths:
+            self._rebuild_weeks(run.slices(entries, "1d"))
+        totals = run.finish(entries, counts)
         report = totals.where(F.col("target").isin(*self.asked))
         reports = self.warehouse.per_run(f"reports/{self.name}")
         return store_report(reports, report.withColumnRenamed("target", "resolution"), run.days)

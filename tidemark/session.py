@@ -33,6 +33,8 @@ _PERSISTING = threading.Lock()
 
 _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 2_000_000
+_MIN_TASK_BYTES = 128 << 10
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 def build_session(
@@ -100,12 +102,18 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` for the actions inside the block. Lost blocks are rebuilt from lineage."""
+def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the actions inside the block. Lost blocks are rebuilt from lineage.
+
+    With ``keep_partitions``, those actions can rely on how the rows have been dealt out.
+    """
     if rows.is_cached:
         yield rows
         return
-    _persist_adaptively(rows)
+    if keep_partitions:
+        rows.persist()
+    else:
+        _persist_adaptively(rows)
     try:
         yield rows
     finally:
@@ -127,6 +135,14 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
     return max(1, fewest, min(most, spark.sparkContext.defaultParallelism))
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Deal out an input that is too small to give every core a file split; leave others alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    tasks = min(cores, size // _MIN_TASK_BYTES)
+    return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:

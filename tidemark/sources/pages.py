@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import choose, with_columns_once
 from tidemark.functions.typed import json_shape, read_json
 from tidemark.operators.keyed import last_attempts
+from tidemark.session import across_cores
 from tidemark.sources.feeds import FEEDS, Feed
 from tidemark.sources.landing import of_feed
 
@@ -23,7 +24,7 @@ _ORIGIN = ("page_id", "account_id", "run_date", "page_no", "fetched_at")
 
 def last_pages(pages: DataFrame) -> DataFrame:
     """The last attempt at each page, which supersedes earlier ones even if it failed."""
-    return last_attempts(pages, [*REQUEST, "page_no"], "page_id")
+    return across_cores(last_attempts(pages, [*REQUEST, "page_no"], "page_id"))
 
 
 def open_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:

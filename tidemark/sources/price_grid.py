@@ -79,11 +79,14 @@ class PriceGrid:
             (F.isnull(error) & (F.col("record_count") > 0)).alias("loadable"),
         )
 
-    def bars(self, entries: DataFrame, per_day: Mapping[str, Column] | None = None) -> DataFrame:
+    def bars(
+        self, entries: DataFrame, per_day: Mapping[str, Column] | None = None, mixed: bool = False
+    ) -> DataFrame:
         """The bars of loadable entries, each with its ``position`` and the columns ``per_day``.
 
         Those may depend on the entry and on the date of ``bar_time``. If the entries are dealt out
-        by ``staged_symbol``, no bar is shuffled.
+        by ``staged_symbol``, no bar is shuffled. Unless they are ``mixed``, either all entries or
+        none must have a resolution that is filled.
         """
         series = [*SERIES, *(per_day or {})]
 
@@ -92,7 +95,9 @@ class PriceGrid:
             bars = response_bars(own, own.drop("bars").columns, self.zone)
             return bars.withColumns(dict(per_day or {}))
 
-        parts = [received(~F.col("resolution").isin(*self.steps))]
+        parts = []
+        if mixed or not self.steps:
+            parts.append(received(~F.col("resolution").isin(*self.steps)))
         for label, step in self.steps.items():
             sparse = received(F.col("resolution") == label).where(F.isnotnull("bar_time"))
             dense = fill_gaps(

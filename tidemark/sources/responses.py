@@ -16,6 +16,7 @@ from tidemark.functions.columns import all_of, with_columns_once
 from tidemark.functions.typed import json_shape, read_json, read_number, read_whole
 from tidemark.operators.bars import OHLCV
 from tidemark.operators.keyed import last_attempts
+from tidemark.session import across_cores
 
 PRICES = "prices"
 EVENTS = "events"
@@ -32,7 +33,7 @@ _EVENTS_SCHEMA = "ARRAY<STRUCT<time STRING, text STRING>>"
 
 def last_responses(responses: DataFrame) -> DataFrame:
     """Each run's last attempt per symbol, which supersedes earlier ones even if it failed."""
-    return last_attempts(responses, ["feed", "run_date", "symbol"], "response_id")
+    return across_cores(last_attempts(responses, ["feed", "run_date", "symbol"], "response_id"))
 
 
 def open_responses(responses: DataFrame) -> DataFrame:
