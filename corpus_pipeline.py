@@ -49,8 +49,7 @@ def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_and_decode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row of the mix its ``token_ids``, their number, and the text they decode to."""
-    tokenizer = tokenizer_path(TOKENIZER)
-    decoded = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    decoded = bpe.round_trip(docs, tokenizer_path(TOKENIZER))
     return decoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 

@@ -24,6 +24,10 @@ from tidemark.llm.stages import map_chunks, per_worker
 from tidemark.llm.tokenizer import TextEncoder, WordSplitter, read_tokenizer
 
 _ENCODED = "doc_id BIGINT, token_ids ARRAY<INT>"
+_DECODED = f"{_ENCODED}, decoded STRING"
+
+# Ids and decoded text are several times the size of the text, so chunks are smaller than usual.
+_CHUNK_BYTES = 2 << 20
 
 # The bytes that stand for themselves in a byte-level vocabulary; the others follow from U+0100 on.
 _VISIBLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -128,7 +132,7 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     def work(chunk: pa.RecordBatch) -> dict:
         return {"doc_id": chunk["doc_id"], "token_ids": encoder().encode(chunk["text"])}
 
-    return map_chunks(texts_of(docs), work, _ENCODED)
+    return map_chunks(texts_of(docs), work, _ENCODED, _CHUNK_BYTES)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -145,4 +149,18 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
         return {"doc_id": chunk["doc_id"], "token_ids": ids, "decoded": decoder()(ids)}
 
     typed = [F.col("doc_id").cast("long"), F.col("token_ids").cast("array<int>")]
-    return map_chunks(identified(encoded).select(*typed), work, f"{_ENCODED}, decoded STRING")
+    return map_chunks(identified(encoded).select(*typed), work, _DECODED, _CHUNK_BYTES)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task in place of two."""
+    definition, spark = _read_bpe(tokenizer_file), docs.sparkSession
+    encoder, decoder = (
+        per_worker(spark, definition, build) for build in (trie_encoder, text_decoder)
+    )
+
+    def work(chunk: pa.RecordBatch) -> dict:
+        ids = encoder().encode(chunk["text"])
+        return {"doc_id": chunk["doc_id"], "token_ids": ids, "decoded": decoder()(ids)}
+
+    return map_chunks(texts_of(docs), work, _DECODED, _CHUNK_BYTES)

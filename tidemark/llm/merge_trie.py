@@ -15,7 +15,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 # marks word ends. It is spelled this many code points higher.
 _WORD_END = 0x1000
 
-_MAX_REMEMBERED_PAIRS = 1 << 19
+_MAX_REMEMBERED_PAIRS = 1 << 18
 
 
 def _trie(words: Iterable[str]) -> dict:

@@ -52,9 +52,8 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text they decode to."""
-    tokenizer = tokenizer_path(TOKENIZER)
     spelled_out = F.array_join(F.col("token_ids").cast("array<string>"), " ")
-    return bpe.decode(bpe.encode(read_documents(spark, folder), tokenizer), tokenizer).select(
+    return bpe.round_trip(read_documents(spark, folder), tokenizer_path(TOKENIZER)).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(spelled_out, 256).alias("ids_sha256"),

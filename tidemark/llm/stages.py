@@ -101,6 +101,8 @@ def map_chunks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, chunk_bytes):
             yield pa.record_batch(work(chunk))
+        # The worker lives on after the task, and should not sit on what it no longer uses.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, schema)
 

@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidemark.llm.arrays import as_list, raw_bytes
@@ -17,8 +18,12 @@ from tidemark.llm.words import split_segments
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A worker remembers encodings up to about this many bytes.
-_MEMORY_BYTES = 192 << 20
-_ENTRY_BYTES = 130
+_MEMORY_BYTES = 40 << 20
+
+# New segments are encoded this many at a time, in sorted order so that they share prefixes.
+_SEGMENTS_AT_ONCE = 1 << 14
+
+_ENCODINGS = pa.schema({"segment": pa.string(), "ids": pa.binary()})
 
 _PROBE = "It's a test:  two\tspaces,\n\n 12 34 líNes   and (more) . Etc., etc.\n" + "Long" * 80
 
@@ -92,23 +97,38 @@ class TextEncoder:
 
     def __init__(self, encode_segments: Callable[[list[str]], Iterable[Sequence[int]]]):
         self._encode_segments = encode_segments
-        self._known: dict[str, bytes] = {}
-        self._room = _MEMORY_BYTES
+        # As an Arrow table, the memory is a sixth of the size of a dictionary.
+        self._known = _ENCODINGS.empty_table()
+
+    def _learn(self, segments: pa.Array) -> pa.Array:
+        """Encode new segments, and remember them if there is room."""
+        packed = []
+        for start in range(0, len(segments), _SEGMENTS_AT_ONCE):
+            lists = self._encode_segments(as_list(segments[start : start + _SEGMENTS_AT_ONCE]))
+            packed += [array("i", ids).tobytes() for ids in lists]
+        ids = pa.array(packed, pa.binary())
+        if packed and self._known.nbytes < _MEMORY_BYTES:
+            self._known = pa.concat_tables(
+                [self._known, pa.table([segments, ids], _ENCODINGS.names)]
+            )
+        return ids
+
+    def _look_up(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each of the ``distinct`` segments, as the bytes of 32-bit integers."""
+        asked_at = pc.index_in(self._known["segment"], distinct)
+        found = asked_at.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(distinct)), found)
+        missing = missing[pc.sort_indices(distinct.take(missing)).to_numpy()]
+        remembered = self._known["ids"].filter(asked_at.is_valid())
+        ids = pa.concat_arrays([*remembered.chunks, self._learn(distinct.take(missing))])
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([found, missing])] = np.arange(len(distinct))
+        return ids.take(places)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
         segments = split_segments(texts)
-        distinct = as_list(segments.vocabulary)
-        encodings = list(map(self._known.get, distinct))
-        missing = [at for at, known in enumerate(encodings) if known is None]
-        unknown = [distinct[at] for at in missing]
-        fresh = [array("i", ids).tobytes() for ids in self._encode_segments(unknown)]
-        for at, ids in zip(missing, fresh, strict=True):
-            encodings[at] = ids
-        if self._room > 0:
-            self._known.update(zip(unknown, fresh))
-            self._room -= _ENTRY_BYTES * len(fresh) + sum(map(len, unknown)) + sum(map(len, fresh))
-        data, offsets = raw_bytes(pa.array(encodings, pa.binary()).take(segments.codes))
+        data, offsets = raw_bytes(self._look_up(segments.vocabulary).take(segments.codes))
         bounds = (offsets[segments.offsets] // 4).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, data.view(np.int32))
 
