@@ -74,6 +74,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def per_document(details: DataFrame) -> DataFrame:
+    """Mark a narrow table of documents to be joined to their texts by hashing, task by task.
+
+    That spares sorting the texts. It also keeps Spark from broadcasting a table that grows with the
+    corpus, going by its compressed size, which can be a twentieth of what it needs in memory.
+    """
+    return details.hint("shuffle_hash")
+
+
 def with_details(
     docs: DataFrame,
     details: DataFrame,
@@ -93,7 +102,7 @@ def with_details(
     return (
         identified(docs)
         .withColumn(key, text_hash() if digest is None else digest)
-        .join(details.select(F.struct("*").alias(name)), same, how)
+        .join(per_document(details.select(F.struct("*").alias(name))), same, how)
         .withColumns(dict(columns(found)))
         .drop(key, name)
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import raw_bytes
 from tidemark.llm.components import connected_components, local_roots
-from tidemark.llm.corpus import spare_name, texts_of
+from tidemark.llm.corpus import per_document, spare_name, texts_of
 from tidemark.llm.fingerprints import BITS, table_layouts
 from tidemark.llm.gray_index import GRAY_SHIFTS, GrayIndex
 from tidemark.llm.stages import (
@@ -189,7 +189,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     place = spare_name(docs, "place")
     same_id = Window.partitionBy("doc_id").orderBy(F.xxhash64(F.struct("*").cast("string")))
     return (
-        docs.join(firsts, docs["doc_id"] == firsts["doc_id"], "left_semi")
+        docs.join(per_document(firsts), docs["doc_id"] == firsts["doc_id"], "left_semi")
         .withColumn(place, F.row_number().over(same_id))
         .where(F.col(place) == 1)
         .drop(place)

@@ -24,6 +24,7 @@ from tidemark.functions.columns import total
 from tidemark.llm.arrays import as_list
 from tidemark.llm.corpus import (
     let,
+    per_document,
     text_hash,
     texts_of,
     with_current_length,
@@ -63,8 +64,9 @@ def _passages(texts: DataFrame, stretches: DataFrame) -> DataFrame:
 
         return F.transform("stretches", with_words)
 
+    joined = texts.join(per_document(wanted), "doc_id")
     passages = F.inline(let(words_of(F.col("text")), cut))
-    return texts.join(wanted, "doc_id").select("*", passages).select(*_Passage._fields)
+    return joined.select("*", passages).select(*_Passage._fields)
 
 
 def _each_passage(batches: Iterable[pa.RecordBatch]) -> Iterator[_Passage]:
