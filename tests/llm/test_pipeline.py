@@ -79,9 +79,8 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
 
     # The first source would get 5/7 of 35 equal documents, but stops at three times its seven.
     copies = Counter(row.doc_id for row in result)
-    assert {
-        at: n for at, n in copies.items() if not 20 <= at < 50
-    } == dict.fromkeys([*range(6), 50], 3)
+    of_first_source = {at: n for at, n in copies.items() if not 20 <= at < 50}
+    assert of_first_source == dict.fromkeys([*range(6), 50], 3)
     assert (copies.total(), len(copies)) == (35, 21)
     cleaned = [
         document(0, bodies[0]), document(50, f"{prose(50, 54)} write to me write to [EMAIL]")

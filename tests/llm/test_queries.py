@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.llm import brute_force
-from tests.llm.corpora import land_documents, odd_corpus, read_rows, with_ids
+from tests.llm.corpora import documents, land_documents, odd_corpus, read_rows, with_ids
 from tests.support import assert_same_rows, sample_folder, side_by_side
 from tidemark.llm import queries, queries_sql
 
@@ -30,6 +30,7 @@ def folders(tmp_path_factory):
     return {
         "sample": sample_folder("sf0.01"),
         "odd": land_documents(tmp_path_factory.mktemp("odd"), odd_corpus()),
+        "blank": land_documents(tmp_path_factory.mktemp("blank"), documents([None, "", " \n"])),
         "empty": land_documents(tmp_path_factory.mktemp("empty"), []),
     }
 
@@ -44,7 +45,7 @@ def results(request, spark, folders):
 
 
 @pytest.mark.parametrize("name", NAMES)
-@pytest.mark.parametrize("corpus", ["sample", "odd", "empty"])
+@pytest.mark.parametrize("corpus", ["sample", "odd", "blank", "empty"])
 def test_query_matches_brute_force_and_sql(request, results, folders, name, corpus):
     result = results[request.node.name].result()
     expected = list(getattr(brute_force, name)(with_ids(read_rows(folders[corpus]))))

@@ -25,9 +25,8 @@ class BitPlane:
     def of(cls, bits: np.ndarray) -> BitPlane:
         """Pack an array of booleans."""
         blocks = len(bits) // _BLOCK_BITS + 1
-        words = np.packbits(bits, bitorder="little").tobytes().ljust(
-            blocks * _BLOCK_BITS // 8, b"\0"
-        )
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        words = packed.ljust(blocks * _BLOCK_BITS // 8, b"\0")
         counts = np.bitwise_count(np.frombuffer(words, "<u8")).reshape(blocks, -1).sum(axis=1)
         return cls(words, (np.cumsum(counts) - counts).astype("<u4").tobytes())
 
