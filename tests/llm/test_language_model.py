@@ -13,7 +13,7 @@ from tests.llm.corpora import AWKWARD_TEXTS, as_frame, documents
 from tests.support import frame, rows_of
 from tidemark.llm.language_model import learn_weights, score_documents
 
-ROUNDS = 6
+PASSES = 6
 
 
 def trigrams(text):
@@ -44,7 +44,7 @@ def plain_probability(train, kept, tune):
         return weights.get(bucket, 1 / len(estimates)) * estimates
 
     events = [deleted.event(gram) for text in tune for gram in trigrams(text)]
-    for _ in range(ROUNDS):
+    for _ in range(PASSES):
         credit = defaultdict(lambda: 1.0)
         for event in events:
             credit[event[0]] += shares(*event) / shares(*event).sum()
@@ -68,7 +68,7 @@ TEXTS = [chain(seed) for seed in range(300)] + AWKWARD_TEXTS
 @pytest.fixture(scope="module")
 def scores(spark):
     docs, fold = as_frame(spark, documents(TEXTS), 4), F.col("doc_id") % 5
-    scored = score_documents(docs, fold != 0, fold <= 1, max_rounds=ROUNDS, tolerance=-1)
+    scored = score_documents(docs, fold != 0, fold <= 1, max_passes=PASSES, tolerance=-1)
     return sorted(scored.collect())
 
 
@@ -92,7 +92,7 @@ def test_the_weights_of_a_known_mixture_are_recovered(spark):
     # Four tokens drawn a fifth uniformly, and otherwise from an estimate that allows only one.
     rows = [(3, 1.0, 850_000), (3, 0.0, 150_000)]
     held_out = frame(spark, "bucket INT, estimate_1 DOUBLE, events BIGINT", rows)
-    weights = learn_weights(held_out, 1, 0.25, max_rounds=20, tolerance=1e-9)
+    weights = learn_weights(held_out, 1, 0.25, max_passes=20, tolerance=1e-9)
     assert weights[3] == pytest.approx([0.2, 0.8], abs=1e-3)
     assert (weights[0].tolist(), weights[4].tolist()) == ([1, 0], [0.5, 0.5])
 

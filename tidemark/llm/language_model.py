@@ -43,9 +43,9 @@ def _estimates(
 
     A token follows every word, so a context is as frequent as the n-gram that ended one token ago.
     """
-    contexts = [np.full(len(block.tokens), tokens)]
+    contexts = [np.full(len(block.codes), tokens)]
     contexts += [block.previous(shorter, documents) for shorter in counts[:-1]]
-    buckets, estimates = np.zeros(len(block.tokens), np.int32), []
+    buckets, estimates = np.zeros(len(block.codes), np.int32), []
     for length, (count, context) in enumerate(zip(counts, contexts)):
         buckets = np.where(context > 0, length * _MAGNITUDES + np.frexp(context)[1], buckets)
         estimates.append(count / np.maximum(context, 1))
@@ -62,23 +62,21 @@ def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
 
     def work(block: Block, counts: list[np.ndarray]) -> pa.Table:
         buckets, estimates = _estimates(block, counts, tokens, documents)
-        events = pa.table([buckets, *estimates], ["bucket", *names]).filter(block.tokens_in("tune"))
-        counted = events.group_by(
-            events.column_names, use_threads=False
-        ).aggregate([([], "count_all")])
-        return counted.rename_columns({"count_all": "events"})
+        events = pa.table([buckets, *estimates], ["bucket", *names])
+        alike = events.group_by(events.column_names, use_threads=False)
+        return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "events"})
 
     schema = ", ".join(["bucket INT", *(f"{name} DOUBLE" for name in names), "events BIGINT"])
-    return corpus.map_blocks(work, schema, with_tuning=False)
+    return corpus.map_tuning_blocks(work, schema)
 
 
 def learn_weights(
-    held_out: DataFrame, order: int, uniform: float, max_rounds: int, tolerance: float
+    held_out: DataFrame, order: int, uniform: float, max_passes: int, tolerance: float
 ) -> np.ndarray:
     """For each bucket, the weights of the ``uniform`` probability and of each order's estimate.
 
-    ``held_out`` counts the ``events`` of each ``bucket`` and ``estimate_<n>``. A round is one
-    aggregation over it, to one row per bucket. Rounds end when one gains less than ``tolerance`` in
+    ``held_out`` counts the ``events`` of each ``bucket`` and ``estimate_<n>``. A pass is one
+    aggregation over it, to one row per bucket. Passes end when one gains less than ``tolerance`` in
     log-likelihood per event. Each estimate that a bucket can use is credited with one more event,
     so an unseen bucket mixes evenly and no token is ever impossible.
     """
@@ -86,7 +84,7 @@ def learn_weights(
     prior = (np.arange(order + 1) <= longest[:, None]).astype(float)
     weights, before = prior / prior.sum(axis=1, keepdims=True), -np.inf
     estimates = [F.lit(uniform), *(F.col(f"estimate_{n}") for n in range(1, order + 1))]
-    for _ in range(max_rounds):
+    for _ in range(max_passes):
         table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
         shares = [table[F.col("bucket")][n] * estimate for n, estimate in enumerate(estimates)]
         mixed, events = sum(shares), F.col("events")
@@ -125,7 +123,7 @@ def _scores(corpus: CountedCorpus, weights: np.ndarray) -> DataFrame:
             }
         )
 
-    return corpus.map_blocks(work, _SCORES, with_tuning=True)
+    return corpus.map_blocks(work, _SCORES)
 
 
 def score_documents(
@@ -133,7 +131,7 @@ def score_documents(
     train: Column,
     tune: Column,
     order: int = 3,
-    max_rounds: int = 30,
+    max_passes: int = 30,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """Score all documents with a model of those for which ``train`` is true.
@@ -147,7 +145,9 @@ def score_documents(
 
     A null or empty text is the end token alone, and a null condition is false. Without tuning
     documents the orders mix evenly; without training documents every score is 0. Repeated rows each
-    count and each get the same result; rows without ``doc_id`` get none.
+    count and each get the same result; rows without ``doc_id`` get none. Other columns matter only
+    to the two conditions. Texts of any length are read whole, and an empty table gives an empty
+    result.
     """
     if order < 1:
         raise ValueError("The order must be at least 1.")
@@ -155,6 +155,6 @@ def score_documents(
     with workspace(docs.sparkSession) as store:
         corpus = CountedCorpus(texts, order, store)
         held_out, uniform = store(_held_out_counts(corpus)), 1 / (corpus.vocabulary_size + 1)
-        scores = _scores(corpus, learn_weights(held_out, order, uniform, max_rounds, tolerance))
+        scores = _scores(corpus, learn_weights(held_out, order, uniform, max_passes, tolerance))
         perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
         return stored(scores.withColumn("perplexity", perplexity))

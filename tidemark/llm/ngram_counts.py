@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
-from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -26,6 +25,7 @@ from tidemark.llm.arrays import (
     pack_hashes,
     pack_numbers,
     raw_bytes,
+    run_starts,
     unpack_hashes,
     unpack_numbers,
 )
@@ -46,12 +46,13 @@ _PACKED = ["doc_ids", "lengths", *PARTS, "vocabulary", "codes"]
 
 
 class Block(NamedTuple):
-    """Documents as one run of token hashes; ``member`` marks the documents of each part."""
+    """Documents as one run of ``codes`` into hashes; ``member`` marks those of each part."""
 
     doc_ids: np.ndarray
     offsets: np.ndarray
     member: dict[str, np.ndarray]
-    tokens: np.ndarray
+    vocabulary: np.ndarray
+    codes: np.ndarray
 
     @classmethod
     def of(cls, row: pa.Table | pa.RecordBatch) -> Block:
@@ -60,25 +61,41 @@ class Block(NamedTuple):
             unpack_numbers(row["doc_ids"]),
             offsets_of(unpack_numbers(row["lengths"])),
             {part: unpack_numbers(row[part]) > 0 for part in PARTS},
-            unpack_hashes(row["vocabulary"])[unpack_numbers(row["codes"])],
+            unpack_hashes(row["vocabulary"]),
+            unpack_numbers(row["codes"]),
         )
 
     def tokens_in(self, part: str) -> np.ndarray:
         """Marks the tokens of the documents in a part."""
         return np.repeat(self.member[part], np.diff(self.offsets))
 
+    def only(self, part: str) -> Block:
+        """The documents of a part."""
+        chosen = self.member[part]
+        member = {name: marks[chosen] for name, marks in self.member.items()}
+        offsets = offsets_of(np.diff(self.offsets)[chosen])
+        codes = self.codes[self.tokens_in(part)]
+        return Block(self.doc_ids[chosen], offsets, member, self.vocabulary, codes)
+
     def previous(self, values: np.ndarray, at_start: int) -> np.ndarray:
         """For each token, the value of the token before it, or ``at_start`` if there is none."""
         shifted = np.roll(values, 1)
         shifted[self.offsets[:-1]] = at_start
         return shifted
 
-    def ngrams(self) -> Iterator[np.ndarray]:
-        """The hash of the n-gram that ends at each token, for n = 1, 2 and so on."""
-        hashes = self.tokens
-        while True:
-            yield hashes
-            hashes = extend_hashes(self.previous(hashes, _START), self.tokens)
+    def ngrams(self, n: int) -> np.ndarray:
+        """The hash of the n-gram that ends at each token."""
+        hashes = tokens = self.vocabulary[self.codes]
+        for _ in range(1, n):
+            hashes = extend_hashes(self.previous(hashes, _START), tokens)
+        return hashes
+
+    def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """A whole block's distinct n-grams in order, and which of them ends at each token."""
+        if n > 1:
+            return np.unique(self.ngrams(n), return_inverse=True)
+        words, which = np.unique(self.vocabulary, return_inverse=True)
+        return words, which[self.codes]
 
 
 def _pack_block(chunk: pa.RecordBatch) -> dict:
@@ -105,8 +122,7 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
 
     def ask(row: pa.RecordBatch) -> dict:
         block = Block.of(row)
-        hashes = next(islice(block.ngrams(), n - 1, None))
-        distinct, which = np.unique(hashes, return_inverse=True)
+        distinct, which = block.distinct(n)
         _, used, offsets = deal(distinct, buckets)
         asked = {
             "block": np.full(len(used), row["block"][0].as_py()),
@@ -137,6 +153,15 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
     return replies.withColumn("n", F.lit(n))
 
 
+def _by_length(replies: pa.Table) -> Iterator[pa.Table]:
+    """A block's replies for n = 1, 2 and so on, each in the order of its n-grams' hashes."""
+    for n in range(1, pc.max(replies["n"]).as_py() + 1):
+        yield replies.filter(pc.equal(replies["n"], n)).sort_by("bucket")
+
+
+BlockWork = Callable[[Block, list[np.ndarray]], pa.Table]
+
+
 class CountedCorpus:
     """The n-gram counts up to ``order`` of ``texts``, whose booleans :data:`PARTS` say what counts.
 
@@ -152,28 +177,38 @@ class CountedCorpus:
         self.totals = self._blocks.agg(*(total(n).alias(n) for n in _TOTALS)).first().asDict()
         buckets = bucket_count(texts.sparkSession, self.totals["tokens"], _TOKENS_PER_BUCKET)
         replies = [store(_answers(self._blocks, n, buckets)) for n in range(order, 0, -1)]
+        self._buckets = buckets
         self.vocabulary_size = replies[-1].agg(total("learned")).first()[0]
         self._replies = reduce(DataFrame.unionByName, replies).drop("learned")
 
-    def map_blocks(
-        self, work: Callable[[Block, list[np.ndarray]], pa.Table], schema: str, with_tuning: bool
-    ) -> DataFrame:
-        """Apply ``work`` to each block and, for each n, the training count at each of its tokens.
-
-        The tuning documents are deleted from the counts unless ``with_tuning``.
-        """
-        order = self.order
+    def map_blocks(self, work: BlockWork, schema: str) -> DataFrame:
+        """Apply ``work`` to each block and, for each n, the training count at each token."""
 
         def run(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, counts = Block.of(row), []
-            for n, hashes in zip(range(1, order + 1), block.ngrams()):
-                own = replies.filter(pc.equal(replies["n"], n)).sort_by("bucket")
-                known = unpack_numbers(own["train"])
-                if not with_tuning:
-                    known -= unpack_numbers(own["tune"])
-                counts.append(known[np.unique(hashes, return_inverse=True)[1]])
+            for n, reply in enumerate(_by_length(replies), 1):
+                counts.append(unpack_numbers(reply["train"])[block.distinct(n)[1]])
             return work(block, counts)
 
-        replies = self._replies.drop("tune") if with_tuning else self._replies
-        together = self._blocks.groupBy("block").cogroup(replies.groupBy("block"))
-        return together.applyInArrow(run, schema)
+        return self._apply(self._replies.drop("tune"), run, schema)
+
+    def map_tuning_blocks(self, work: BlockWork, schema: str) -> DataFrame:
+        """Like :meth:`map_blocks` for the tuning documents, which are deleted from the counts."""
+
+        def run(row: pa.Table, replies: pa.Table) -> pa.Table:
+            block, counts = Block.of(row), []
+            tuning = block.only("tune")
+            for n, reply in enumerate(_by_length(replies), 1):
+                ordered = np.sort(block.ngrams(n) if n > 1 else block.vocabulary)
+                which = np.searchsorted(ordered[run_starts(ordered)], tuning.ngrams(n))
+                counts.append(
+                    (unpack_numbers(reply["train"]) - unpack_numbers(reply["tune"]))[which]
+                )
+            return work(tuning, counts)
+
+        return self._apply(self._replies, run, schema)
+
+    def _apply(self, replies: DataFrame, run: Callable, schema: str) -> DataFrame:
+        dealt = (side.repartition(self._buckets, "block") for side in (self._blocks, replies))
+        own, answered = (side.groupBy("block") for side in dealt)
+        return own.cogroup(answered).applyInArrow(run, schema)
