@@ -356,8 +356,8 @@ class _PriceJob:
         first, *further = sorted(set(widths.values()) - {1}) or [DAY]
         covered = bars.where(F.isnotnull("tables"))
         with cached(merge_bars(covered, first, self._SERIES), keep_partitions=True) as merged:
-            # Fills both caches once, before the writers race to do so.
-            merged.count()
+            # The count fills both caches once, before the writers race to do so.
+            _, slices = in_parallel(bars.sparkSession, merged.count, partial(run.slices, entries))
             levels = {1: covered, first: merged}
             for width in further:
                 finer = levels[max(known for known in levels if width % known == 0)]
@@ -368,24 +368,24 @@ class _PriceJob:
                 for label, width in widths.items()
             }
             reloads = [
-                partial(self._reload, run, entries, label, rows)
+                partial(self._reload, label, rows, slices[label])
                 for label, rows in tables.items()
                 if label != "1w"
             ]
             steps = [partial(_row_counts, tables), *meanwhile, *reloads]
             counts, *_ = in_parallel(self.warehouse.spark, *steps)
         if "1w" in widths:
-            self._rebuild_weeks(run.slices(entries, "1d"))
+            self._rebuild_weeks(slices["1d"])
         totals = run.finish(entries, counts)
         report = totals.where(F.col("target").isin(*self.asked))
         reports = self.warehouse.per_run(f"reports/{self.name}")
         return store_report(reports, report.withColumnRenamed("target", "resolution"), run.days)
 
-    def _reload(self, run: RunLoad, entries: DataFrame, label: str, bars: DataFrame) -> None:
+    def _reload(self, label: str, bars: DataFrame, slices: DataFrame) -> None:
         owned = bars.where(F.col("tables").bitwiseAND(self._bit(label)) > 0)
         rows = owned.select(F.col("staged_symbol").alias("symbol"), "bar_time", *OHLCV, "run_date")
         table = self.warehouse.bars(self.market.name, label)
-        reload_slices(table, rows, run.slices(entries, label), "bar_time")
+        reload_slices(table, rows, slices, "bar_time")
 
     def _rebuild_weeks(self, slices: DataFrame) -> None:
         mondays = slices.select("symbol", week_start("day").alias("day")).distinct()
