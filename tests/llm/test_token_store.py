@@ -73,6 +73,22 @@ def test_tokens_are_read_counted_and_located_across_shards(store, expected):
     assert rows_of(store.counts(asked)) == [(n, sum(t[3] == n for t in expected)) for n in asked]
 
 
+def test_a_range_of_tokens_opens_only_its_own_files(spark, store, folder, expected):
+    border = rows_of(spark.read.parquet(str(folder / "starts")), "start")[2][0]
+    size = len(expected)
+    for start, end, files in [
+        (-5, 1, 1),
+        (border - 1, border, 1),
+        (border, border + 1, 1),
+        (border - 1, border + 1, 2),
+        (size - 1, size + 5, 1),
+        (size, size + 5, 0),
+    ]:
+        tokens = store.tokens(start, end)
+        assert sum("/shards/" in path for path in tokens.inputFiles()) == files
+        assert rows_of(tokens) == expected[max(start, 0) : end]
+
+
 def test_a_store_is_not_overwritten(spark, store):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         store.write(as_frame(spark, []), tokenizer_path("byte_bpe_50k.json"), END)

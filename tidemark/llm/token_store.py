@@ -3,7 +3,7 @@
 A store is a folder with two tables. ``shards`` has one compressed Parquet file per shard, whose
 only row holds the bit-planes, their rank counts, and the ids and lengths of the shard's documents.
 Spark writes the files, so a store can lie on any file system and a retried task leaves nothing
-behind. ``starts`` gives the position of each shard in the whole corpus; it is written last.
+behind. ``starts`` gives each shard's file and its range in the whole corpus; it is written last.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.files import literal_path
@@ -94,28 +94,33 @@ class TokenStore:
         numbered = shards.withColumn("shard", F.monotonically_increasing_id())
         numbered.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=1).parquet(self._shards)
 
-        sizes = self._shard_rows().select("shard", "n_tokens", F.isnull("shard").alias("corpus"))
+        file, corpus = F.col("_metadata.file_name").alias("file"), F.isnull("shard").alias("corpus")
+        sizes = self._shard_rows().select("shard", "n_tokens", file, corpus)
         task = F.shiftright("shard", 33)
         summed = running_totals(sizes, ["corpus"], ["shard"], task, {"tokens": F.col("n_tokens")})
-        start = F.col("running_tokens") - F.col("n_tokens")
-        summed.select("shard", start.alias("start")).write.parquet(self._starts)
+        end = F.col("running_tokens")
+        ranges = [(end - F.col("n_tokens")).alias("start"), end.alias("end")]
+        summed.select("shard", "file", *ranges).write.parquet(self._starts)
         return self
 
-    def _shard_rows(self) -> DataFrame:
+    def _shard_rows(self, files: Sequence[str] | None = None) -> DataFrame:
+        paths = [self._shards] if files is None else [f"{self._shards}/{file}" for file in files]
         schema = f"{_SHARD}, shard BIGINT"
-        return self._spark.read.schema(schema).parquet(literal_path(self._shards))
+        return self._spark.read.schema(schema).parquet(*map(literal_path, paths))
+
+    def _ranges(self) -> DataFrame:
+        return self._spark.read.parquet(literal_path(self._starts))
 
     def _each_shard(
-        self, work: Callable[[_Shard], dict], schema: str, wanted: Column | None = None
+        self, work: Callable[[_Shard], dict], schema: str, files: Sequence[str] | None = None
     ) -> DataFrame:
         def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row in range(batch.num_rows):
                     yield pa.record_batch(work(_Shard.of(batch.slice(row, 1).to_pylist()[0])))
 
-        starts = self._spark.read.parquet(literal_path(self._starts))
-        shards = join_lookup(self._shard_rows(), starts, ["shard"])
-        return (shards if wanted is None else shards.where(wanted)).mapInArrow(run, schema)
+        starts = self._ranges().select("shard", "start")
+        return join_lookup(self._shard_rows(files), starts, ["shard"]).mapInArrow(run, schema)
 
     def documents(self) -> DataFrame:
         """Each document's ``start`` in the corpus, its ``n_tokens`` and its ``token_bytes``.
@@ -136,7 +141,10 @@ class TokenStore:
         return self._each_shard(work, schema)
 
     def tokens(self, start: int, end: int) -> DataFrame:
-        """The ``token_id`` at each ``position`` from ``start`` up to ``end``, and its document."""
+        """The ``token_id`` at each ``position`` from ``start`` up to ``end``, and its document.
+
+        Only the files that hold those positions are opened.
+        """
 
         def work(shard: _Shard) -> dict:
             first, last = max(start - shard.start, 0), min(end - shard.start, shard.matrix.length)
@@ -144,8 +152,8 @@ class TokenStore:
             return shard.describe(positions) | {"token_id": shard.matrix.access(positions)}
 
         schema = "position BIGINT, doc_id BIGINT, doc_position BIGINT, token_id BIGINT"
-        overlaps = (F.col("start") < end) & (F.col("start") + F.col("n_tokens") > start)
-        return self._each_shard(work, schema, overlaps)
+        overlapping = self._ranges().where((F.col("start") < end) & (F.col("end") > start))
+        return self._each_shard(work, schema, [row.file for row in overlapping.collect()])
 
     def counts(self, token_ids: Sequence[int]) -> DataFrame:
         """The number of ``occurrences`` of each ``token_id`` asked for."""
