@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import words_in
-from tidemark.llm.arrays import chunks, deal, pack_numbers, unpack_numbers
+from tidemark.llm.arrays import chunks, deal, distinct_hashes, pack_numbers, unpack_numbers
 from tidemark.llm.words import split_segments, split_terms, split_words
 
 quickly = settings(deadline=None, database=None)
@@ -45,6 +45,14 @@ def test_chunks_keep_every_row_and_stop_at_their_size(batches, size):
     assert all(texts and len("".join(texts[:-1])) < size for texts in cut)
 
 
+@quickly
+@given(st.lists(st.integers(0, 2**64 - 1) | st.integers(0, 9) | st.integers(2**64 - 9, 2**64 - 1)))
+def test_hashes_are_told_apart_by_their_lowest_bits_too(hashes):
+    distinct, which = distinct_hashes(np.array(hashes, np.uint64))
+    assert distinct.tolist() == sorted(set(hashes))
+    assert distinct[which].tolist() == hashes
+
+
 def test_hashes_are_dealt_in_their_own_order():
     order, used, offsets = deal(np.array([2**64 - 1, 7, 2**63, 0], np.uint64), 1000)
     assert (order.tolist(), used.tolist()) == ([1, 3, 2, 0], [0, 500, 999])

@@ -59,6 +59,25 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def distinct_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct unsigned 64-bit hashes in order, and which of them each of ``hashes`` is.
+
+    Sorting numbers is several times faster than sorting their indices, so each index rides in the
+    low bits of its hash. A second sort puts right the few hashes that differ only in those bits.
+    """
+    low = np.uint64((1 << len(hashes).bit_length()) - 1)
+    tagged = hashes & ~low | np.arange(len(hashes), dtype=np.uint64)
+    tagged.sort()
+    order = (tagged & low).view(np.int64)
+    ordered = hashes[order]
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order[mended], ordered[mended]
+    opens, which = run_starts(ordered), np.empty(len(hashes), np.int32)
+    which[order] = np.cumsum(opens, dtype=np.int32) - 1
+    return np.compress(opens, ordered), which
+
+
 def raw_bytes(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary column without nulls, and the offsets of its values."""
     if isinstance(column, pa.ChunkedArray):

@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from tidemark.functions.columns import total
 from tidemark.llm.arrays import (
     deal,
+    distinct_hashes,
     offsets_of,
     pack_hashes,
     pack_numbers,
     raw_bytes,
-    run_starts,
     unpack_hashes,
     unpack_numbers,
 )
@@ -93,8 +93,8 @@ class Block(NamedTuple):
     def distinct(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         """A whole block's distinct n-grams in order, and which of them ends at each token."""
         if n > 1:
-            return np.unique(self.ngrams(n), return_inverse=True)
-        words, which = np.unique(self.vocabulary, return_inverse=True)
+            return distinct_hashes(self.ngrams(n))
+        words, which = distinct_hashes(self.vocabulary)
         return words, which[self.codes]
 
 
@@ -136,7 +136,7 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
 
     def answer(asked: pa.Table) -> pa.Table:
         data, offsets = raw_bytes(asked["hashes"])
-        _, which = np.unique(data.view("<u8"), return_inverse=True)
+        _, which = distinct_hashes(data.view("<u8"))
         sums = {part: np.bincount(which, unpack_numbers(asked[part])) for part in PARTS}
         learned = np.zeros(asked.num_rows, np.int64)
         learned[0] = np.count_nonzero(sums["train"])
@@ -197,14 +197,11 @@ class CountedCorpus:
 
         def run(row: pa.Table, replies: pa.Table) -> pa.Table:
             block, counts = Block.of(row), []
-            tuning = block.only("tune")
+            is_tuning = block.tokens_in("tune")
             for n, reply in enumerate(_by_length(replies), 1):
-                ordered = np.sort(block.ngrams(n) if n > 1 else block.vocabulary)
-                which = np.searchsorted(ordered[run_starts(ordered)], tuning.ngrams(n))
-                counts.append(
-                    (unpack_numbers(reply["train"]) - unpack_numbers(reply["tune"]))[which]
-                )
-            return work(tuning, counts)
+                remaining = unpack_numbers(reply["train"]) - unpack_numbers(reply["tune"])
+                counts.append(remaining[block.distinct(n)[1][is_tuning]])
+            return work(block.only("tune"), counts)
 
         return self._apply(self._replies, run, schema)
 
