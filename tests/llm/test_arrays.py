@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import words_in
 from tidemark.llm.arrays import chunks, deal, distinct_hashes, pack_numbers, unpack_numbers
-from tidemark.llm.words import split_segments, split_terms, split_words
+from tidemark.llm.words import CLOSING_MARKS, split_segments, split_terms, split_words
 
 quickly = settings(deadline=None, database=None)
 some_texts = st.lists(st.text(st.sampled_from(" \n\taB1.é ́語😀") | st.characters(codec="utf-8")))
@@ -66,11 +66,19 @@ def test_words_lie_between_ascii_white_space(texts):
 
 
 @quickly
-@given(some_texts)
+@given(some_texts | st.lists(st.text(" \naé1.!'")))
 def test_segments_add_up_to_their_text_and_split_no_white_space(texts):
     for text, segments in zip(texts, per_text(split_segments(sliced(texts))), strict=True):
         assert "".join(segments) == text
-        assert all(re.match(r"\s", b) and a[-1] not in " \n\t " for a, b in pairwise(segments))
+        for a, b in pairwise(segments):
+            is_at_mark = re.fullmatch("[A-Za-z]", a[-1]) and b[0] in CLOSING_MARKS
+            assert is_at_mark or (re.match(r"\s", b) and a[-1] not in " \n\t ")
+
+
+def test_a_word_is_one_segment_whatever_mark_closes_it():
+    text = "so so, so?! so*** it's 3.5 <|so|>"
+    cut = ["so", " so", ",", " so", "?!", " so", "***", " it's", " 3.5", " <|so|>"]
+    assert per_text(split_segments(sliced([text]))) == [cut]
 
 
 @quickly

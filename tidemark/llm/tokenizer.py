@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from tidemark.llm.arrays import as_list, raw_bytes
-from tidemark.llm.words import split_segments
+from tidemark.llm.words import CLOSING_MARKS, split_segments
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -48,8 +48,8 @@ def read_tokenizer(path: str) -> str:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    added = tokenizer.get_added_tokens_decoder().values()
-    probe = " ".join([_PROBE, *(f"a{token.content}a {token.content}" for token in added)])
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = " ".join([_PROBE, *(f"a{piece}a {piece}" for piece in [*added, *CLOSING_MARKS])])
     piecewise = TextEncoder(_library_encodings(tokenizer)).encode(pa.array([probe]))
     if piecewise[0].as_py() != tokenizer.encode(probe, add_special_tokens=False).ids:
         raise ValueError(f"The tokenizer in {path} cannot encode a text word by word.")

@@ -19,6 +19,9 @@ HASH_SEED = 42
 # The last byte but one of each white space character beyond ASCII, in UTF-8.
 _BEFORE_WIDE_SPACE_END = [0x80, 0x81, 0x9A, 0xC2]
 
+# Punctuation that neither joins words, as ' - _ do, nor spells added tokens, as < | > [ ] / : do.
+CLOSING_MARKS = '!"#$%&()*+,.;=?'
+
 
 class Words(NamedTuple):
     """The words of several texts in a row, each as its index into ``vocabulary``.
@@ -109,7 +112,7 @@ def split_terms(texts: pa.Array) -> Terms:
 
 
 def split_segments(texts: pa.Array) -> Words:
-    """Cut each text where white space begins, and before a stop or comma that follows a letter.
+    """Cut each text where white space begins, and between a letter and a closing mark.
 
     The segments of a text add up to it.
     """
@@ -117,7 +120,9 @@ def split_segments(texts: pa.Array) -> Words:
     blank = (data == 32) | (data - 9 < 5)
     cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1
     maybe_inside_run = (data[cuts - 1] > 127) & np.isin(data[cuts - 2], _BEFORE_WIDE_SPACE_END)
-    marks = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    closing = list(CLOSING_MARKS.encode())
+    marks = np.flatnonzero((data >= min(closing)) & (data <= max(closing)))
+    marks = marks[np.isin(data[marks], closing)]
     is_edge = np.zeros(len(data) + 1, bool)
     for places in (cuts[~maybe_inside_run], marks[_is_ascii_letter(data[marks - 1])], text_offsets):
         is_edge[places] = True
