@@ -1,11 +1,13 @@
 """Boilerplate lines are counted per host, removed, and can cost a document its place."""
 
+import duckdb
 import pytest
 
 from tests.llm.corpora import as_frame, document, documents, prose
 from tests.support import rows_of
 from tidemark.llm import stages
 from tidemark.llm.quality import QualityRules, assess_quality, filter_quality
+from tidemark.llm.queries_sql import QUALITY_VERDICTS
 
 MENU = prose("menu", 40, line_words=40)
 
@@ -57,3 +59,29 @@ def test_kept_documents_lose_only_their_boilerplate(spark, rows, monkeypatch):
 def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark, rows):
     result = assess_quality(as_frame(spark, rows), QualityRules(max_line_percent=80))
     assert rows_of(result.where("doc_id = 1"), "n_boilerplate_words") == [(40,)]
+
+
+def near_copies(seed, count):
+    words = prose(seed, 120, line_words=30).split(" ")
+    return [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(count)]
+
+
+def test_a_large_host_loses_its_boilerplate_but_not_its_near_copies(spark):
+    footer, credit = "Thanks for reading", "Told by our own staff"
+    # Texts, whether they are kept, and how many words each loses.
+    cases = [
+        ([prose(at, 50, line_words=25) for at in range(1000)], True, 0),
+        ([f"{prose(f'full {at}', 60)}\n{MENU}\n{footer}" for at in range(5)], True, 43),
+        ([f"{prose('sidebar', 72)}\n{prose(f'thin {at}', 30)}" for at in range(5)], False, 72),
+        (near_copies("few", 6), True, 0),
+        ([f"{text}\n{footer}\n{credit}" for text in near_copies("many", 100)], True, 3),
+        # Together with the hundred near copies, these make four documents with the credit.
+        ([f"{prose(f'credited {at}', 60)}\n{credit}" for at in range(3)], True, 0),
+    ]
+    docs = as_frame(spark, documents([text for texts, _, _ in cases for text in texts]))
+    result = assess_quality(docs)
+    verdicts = [row[1:] for row in rows_of(result, "doc_id", "kept", "n_boilerplate_words")]
+    assert verdicts == [(kept, lost) for texts, kept, lost in cases for _ in texts]
+    with duckdb.connect() as database:
+        stated = database.register("documents", docs.toArrow()).sql(QUALITY_VERDICTS)
+        assert sorted(stated.fetchall()) == rows_of(result)

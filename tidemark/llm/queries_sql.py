@@ -25,22 +25,42 @@ FROM worded LEFT JOIN kept USING (doc_id)
 """
 
 QUALITY_VERDICTS = r"""
-WITH docs AS (
+WITH RECURSIVE docs AS (
     SELECT doc_id, [source] AS host, coalesce(text, '') AS text
     FROM documents WHERE doc_id IS NOT NULL
 ), texts AS MATERIALIZED (
     SELECT *, row_number() OVER () AS id, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words
-    FROM (SELECT DISTINCT host, text FROM docs)
+    FROM (SELECT host, text, min(doc_id) AS first_id FROM docs GROUP BY host, text)
 ), lines AS (
     SELECT *, regexp_extract_all(line, '[^\x20\x09-\x0D]+') AS words,
         regexp_replace(lower(array_to_string(words, ' ')), '[0-9]+', '0', 'g') AS normal
-    FROM (SELECT id, host, unnest(string_split(text, chr(10))) AS line FROM texts)
+    FROM (SELECT id, first_id, host, unnest(string_split(text, chr(10))) AS line FROM texts)
     WHERE len(words) > 0
+), shared AS (
+    SELECT host, normal, min(first_id) AS origin
+    FROM lines GROUP BY host, normal HAVING count(DISTINCT id) > 4
+), likely AS (
+    SELECT id, origin FROM lines JOIN shared USING (host, normal) GROUP BY id, origin
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY sum(len(words)) DESC, origin) = 1
+), paired AS (
+    SELECT id, first_id, host, len(words) AS size,
+        list_distinct([lower(words[i] || ' ' || words[i + 1]) FOR i IN range(1, size)]) AS pairs
+    FROM texts SEMI JOIN likely USING (id)
+), copies AS MATERIALIZED (
+    SELECT ours.id, theirs.id AS original
+    FROM likely JOIN paired ours USING (id)
+    JOIN paired theirs ON theirs.first_id = origin AND theirs.host = ours.host
+    WHERE origin < ours.first_id
+        AND 100 * least(ours.size, theirs.size) >= 80 * greatest(ours.size, theirs.size)
+        AND 100 * (len(ours.pairs) + len(theirs.pairs) - list_unique(ours.pairs || theirs.pairs))
+            >= 80 * greatest(len(ours.pairs), len(theirs.pairs))
+), rooted AS (
+    SELECT id, id AS root FROM texts ANTI JOIN copies USING (id)
+    UNION
+    SELECT copies.id, root FROM copies JOIN rooted ON original = rooted.id
 ), frequent AS (
     SELECT host, normal, true AS is_boilerplate
-    FROM lines JOIN (SELECT host, count(*) AS hosted FROM texts GROUP BY host) USING (host)
-    GROUP BY host, normal, hosted
-    HAVING count(DISTINCT id) > 4 AND 100 * count(DISTINCT id) > hosted
+    FROM lines JOIN rooted USING (id) GROUP BY host, normal HAVING count(DISTINCT root) > 4
 ), by_line AS (
     SELECT id, count(*) - count(DISTINCT line) AS repeated, count(is_boilerplate) AS removed,
         sum(len(words)) FILTER (is_boilerplate) AS removed_words
