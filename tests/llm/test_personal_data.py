@@ -93,3 +93,23 @@ def test_spans_are_ordered_and_clean_documents_have_none(corpus):
 def test_an_entity_in_every_document_is_revealed_by_nothing(spark):
     only = as_frame(spark, documents(["Quillon at q@example.org"]))
     assert texts_by_id(sanitise(only)) == {0: "Quillon at [EMAIL]"}
+
+
+def test_a_term_reveals_an_entity_from_anywhere_in_its_document(spark):
+    # The names and addresses are made up for the test.
+    fillers = COMMON.split()[:6]
+    cases = {
+        f"{word} Quillon {COMMON} q@example.org": f"{word} q* {COMMON} [EMAIL]" for word in fillers
+    }
+    cases |= {
+        "call Quillon soon": "call q* soon",
+        # The far mention supports the near one.
+        "Tove at t@example.org": "t* at [EMAIL]",
+        f"t@example.org {COMMON} Tove": f"[EMAIL] {COMMON} t*",
+        f"10.0.0.1 or 10.0.0.2 {COMMON} Hob": f"[IP] or [IP] {COMMON} h*",
+        # This name occurs as often without the address as with it.
+        f"Wabe {COMMON} w@example.org": f"Wabe {COMMON} [EMAIL]",
+        "the Wabe": "the Wabe",
+    }
+    texts = texts_by_id(sanitise(as_frame(spark, documents([*cases, *[COMMON] * 200]))))
+    assert [texts[at] for at in range(len(cases) + 1)] == [*cases.values(), COMMON]

@@ -34,10 +34,13 @@ SPAN_KINDS = (*KINDS, "protected", "term")
 REMOVED = "[REDACTED]"
 
 _SPAN = "kind STRING, start INT, end INT, replacement STRING"
-_PLACES = "ARRAY<STRUCT<term: STRING, start: INT, end: INT>>"
+_PLACES = """
+    doc_id BIGINT, text_hash BIGINT, places ARRAY<STRUCT<term: STRING, start: INT, end: INT>>
+"""
 _MENTIONS = f"""
-    doc_id BIGINT, text_hash BIGINT, spans ARRAY<STRUCT<{_SPAN}>>, places {_PLACES},
-    pairs ARRAY<STRUCT<entity: BIGINT, term: STRING, wording: BIGINT>>
+    doc_id BIGINT, text_hash BIGINT, text STRING, spans ARRAY<STRUCT<{_SPAN}>>,
+    entities ARRAY<STRUCT<entity: BIGINT, entity_wording: BIGINT>>,
+    terms ARRAY<STRUCT<term: STRING, term_wording: BIGINT>>
 """
 
 # The size of the sieve for widely known terms: 4 MB, however many there are.
@@ -48,10 +51,11 @@ _SIEVE_BITS = 1 << 25
 class DisclosurePolicy:
     """What to protect, and how strictly.
 
-    A term co-occurs with an entity if it is at most ``context_terms`` terms away from it. A
-    revealing term is sanitised throughout each document in which it co-occurs with an entity. In
-    all other documents it is sanitised only if ``min_wordings`` differently worded contexts bear
-    the link out, so that chance neighbours and copies do not touch clean texts.
+    A term co-occurs with an entity if one document holds both, however far apart. A revealing term
+    is sanitised throughout each document in which it co-occurs with an entity. In all other
+    documents it is sanitised only if ``min_wordings`` differently worded contexts bear the link
+    out, so that chance neighbours and copies do not touch clean texts. A context is made of the
+    ``context_terms`` terms on either side of the first mentions of the term and of the entity.
 
     ``taxonomy`` maps lower-case terms to broader ones; any other term is generalised to its
     initial.
@@ -75,6 +79,7 @@ class _Reading(NamedTuple):
     """One document's entities, and its terms with their broader forms and ranges."""
 
     key: dict[str, int]
+    text: str
     entities: list[Identifier]
     terms: list[str]
     broader: list[str]
@@ -85,6 +90,10 @@ class _Reading(NamedTuple):
         """The range of the terms that overlap an entity."""
         return self.ends.searchsorted(entity.start, "right"), self.starts.searchsorted(entity.end)
 
+    def wording(self, first: int, end: int, reach: int) -> int:
+        """A digest of a range of terms and ``reach`` more on either side."""
+        return _digest(*self.terms[max(first - reach, 0) : end + reach])
+
     def places(self, wanted: Collection[str]) -> list[tuple[str, int, int]]:
         """The occurrences of ``wanted`` terms outside all entities."""
         chosen = np.array([term in wanted for term in self.terms], bool)
@@ -109,7 +118,8 @@ def _read(chunk: pa.RecordBatch, policy: DisclosurePolicy) -> Iterator[_Reading]
             for at, term in enumerate(terms)
             if term in protected
         ]
-        yield _Reading(keys[row], entities, terms, generalised[codes[own]].tolist(), starts, ends)
+        broader = generalised[codes[own]].tolist()
+        yield _Reading(keys[row], text, entities, terms, broader, starts, ends)
 
 
 def _holding(words: Words, is_wanted: np.ndarray) -> np.ndarray:
@@ -121,6 +131,11 @@ def _digest(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(parts).encode()) >> 1
 
 
+def _first_places(terms: list[str]) -> Collection[int]:
+    """Where each distinct term first occurs."""
+    return dict(zip(reversed(terms), reversed(range(len(terms))))).values()
+
+
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row for each document with entities: their spans, and the terms that co-occur with them."""
     protected = [term.lower() for term in policy.protected_terms]
@@ -131,23 +146,22 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
             words = split_terms(chunk["text"]).words
             suspect |= _holding(words, np.array(pc.is_in(words.vocabulary, pa.array(protected))))
         for reading in _read(chunk.filter(suspect), policy):
-            wordings, nearby = {}, set()
+            if not reading.entities:
+                continue
+            entities, terms = {}, {}
             for entity in reading.entities:
-                first, end = reading.terms_under(entity)
-                context = slice(max(first - policy.context_terms, 0), end + policy.context_terms)
-                terms = reading.terms[context]
-                name, wording = _digest(entity.kind, entity.value), _digest(*terms)
-                nearby.update(terms)
-                for term in terms + reading.broader[context]:
-                    wordings.setdefault((name, term), wording)
-            if reading.entities:
-                yield reading.key | {
-                    "spans": [
-                        (*found[:3], f"[{found.kind.upper()}]") for found in reading.entities
-                    ],
-                    "places": reading.places(nearby),
-                    "pairs": [(*pair, wording) for pair, wording in wordings.items()],
-                }
+                wording = reading.wording(*reading.terms_under(entity), policy.context_terms)
+                entities.setdefault(_digest(entity.kind, entity.value), wording)
+            for at in sorted(_first_places(reading.terms)):
+                wording = reading.wording(at, at + 1, policy.context_terms)
+                terms.setdefault(reading.terms[at], wording)
+                terms.setdefault(reading.broader[at], wording)
+            yield reading.key | {
+                "text": reading.text,
+                "spans": [(*found[:3], f"[{found.kind.upper()}]") for found in reading.entities],
+                "entities": list(entities.items()),
+                "terms": list(terms.items()),
+            }
 
     return map_records(texts, work, _MENTIONS)
 
@@ -168,23 +182,48 @@ def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFra
     return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
 
 
-def _revealing_terms(texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _distinct_entities(mentions: DataFrame) -> DataFrame:
+    """Each ``text_hash``'s entities, with their wording and the documents ``with_entity``.
+
+    Entities whose wordings divide the same texts in the same way score the same with every term.
+    One stands for them all, so that a list of addresses does not pair each with each of its terms.
+    """
+    named = mentions.select("text_hash", F.inline("entities"))
+    by_wording = named.groupBy("entity", "entity_wording").agg(
+        F.count("*").alias("documents"),
+        F.sum(F.col("text_hash").cast("decimal(38)")).alias("texts"),
+    )
+    by_entity = by_wording.groupBy("entity").agg(
+        F.sum("documents").alias("with_entity"), F.bit_xor(F.xxhash64("texts")).alias("division")
+    )
+    chosen = by_entity.groupBy("with_entity", "division").agg(F.min("entity").alias("entity"))
+    return join_summary(named.distinct(), chosen.drop("division"), ["entity"])
+
+
+def _revealing_terms(
+    texts: DataFrame, mentions: DataFrame, entities: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
     """Each ``term`` that reveals some entity, and whether the link ``is_established``."""
-    pairs = mentions.select(F.inline("pairs"))
-    together = pairs.groupBy("entity", "term").agg(
-        F.count("*").alias("together"), F.count_distinct("wording").alias("wordings")
+    content = -F.log(F.col("with_entity") / max(texts.count(), 1))
+
+    def reveals(given_term: Column) -> Column:
+        mutual = F.log(given_term) + content
+        return (mutual > 0) & (mutual >= policy.max_disclosure * content)
+
+    terms = mentions.select("text_hash", F.inline("terms"))
+    terms = join_summary(terms, _document_frequencies(texts, policy), ["term"])
+    # No term can do better than one that is in every document of the entity.
+    at_best = F.col("with_entity") / F.col("with_term")
+    pairs = terms.join(entities, "text_hash").where(reveals(at_best))
+    counts = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.count("*").alias("together"),
+        F.count_distinct("entity_wording", "term_wording").alias("wordings"),
     )
-    entities = mentions.select(F.explode(F.array_distinct("pairs.entity")).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counts = join_summary(together, entities, ["entity"])
-    counts = join_summary(counts, _document_frequencies(texts, policy), ["term"])
 
     # Copies of one context are one piece of evidence.
     given_term = F.col("wordings") / (F.col("wordings") + F.col("with_term") - F.col("together"))
-    content = -F.log(F.col("with_entity") / max(texts.count(), 1))
-    mutual = F.log(given_term) + content
     return (
-        counts.where((mutual > 0) & (mutual >= policy.max_disclosure * content))
+        counts.where(reveals(given_term))
         .groupBy("term")
         .agg((F.max("wordings") >= policy.min_wordings).alias("is_established"))
     )
@@ -203,6 +242,25 @@ def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     return judged.select("term", "is_established", replacement)
 
 
+def _places_with_entities(
+    mentions: DataFrame, terms: DataFrame, policy: DisclosurePolicy
+) -> DataFrame:
+    """All occurrences of ``terms`` in the documents that have an entity."""
+    held = mentions.select("doc_id", "text_hash", F.explode("terms.term").alias("term"))
+    held = join_summary(held, terms.select("term"), ["term"])
+    wanted = held.groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
+
+    def work(chunk: pa.RecordBatch) -> Iterator[dict]:
+        for reading, own in zip(_read(chunk, policy), chunk["terms"].to_pylist()):
+            yield reading.key | {"places": reading.places(set(own))}
+
+    def columns(found: Column) -> dict[str, Column]:
+        return {"text_hash": found["text_hash"], "terms": found["terms"]}
+
+    texts = with_details(mentions.select("doc_id", "text"), wanted, columns, how="inner")
+    return map_records(texts, work, _PLACES)
+
+
 def _places_everywhere(texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """All occurrences of ``terms``, and of the few others that pass a sieve of their hashes."""
     slots = terms.select(F.pmod(F.xxhash64("term"), F.lit(_SIEVE_BITS)).alias("slot"))
@@ -223,7 +281,7 @@ def _places_everywhere(texts: DataFrame, terms: DataFrame, policy: DisclosurePol
         for reading in _read(chunk.filter(_holding(words, passes)), policy):
             yield reading.key | {"places": reading.places(wanted)}
 
-    return map_records(texts, work, f"doc_id BIGINT, text_hash BIGINT, places {_PLACES}")
+    return map_records(texts, work, _PLACES)
 
 
 def _spans_by_document(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -236,8 +294,11 @@ def _spans_by_document(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
 
     with workspace(docs.sparkSession) as store:
         mentions = store(_mentions(texts, policy))
-        terms = store(_replacements(store(_revealing_terms(texts, mentions, policy)), policy))
-        spans = mentions.select(*key, F.inline("spans")).unionByName(term_spans(mentions, terms))
+        entities = store(_distinct_entities(mentions))
+        revealing = store(_revealing_terms(texts, mentions, entities, policy))
+        terms = store(_replacements(revealing, policy))
+        beside = term_spans(_places_with_entities(mentions, terms, policy), terms)
+        spans = mentions.select(*key, F.inline("spans")).unionByName(beside)
         established = terms.where("is_established")
         if established.count():
             everywhere = _places_everywhere(texts, established, policy)
