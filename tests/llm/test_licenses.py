@@ -71,6 +71,29 @@ def test_full_texts_and_notices_among_other_text(spark):
     assert tuple(found[4].matches[0]) == ("MIT", 1.0, 12, 42)
 
 
+def test_wordings_are_found_inside_longer_sentences(spark):
+    cases = {
+        "This software is released under the MIT License.": [("MIT", 1.0, 17, 47)],
+        "Copyright 2020 Acme Inc, all rights reserved": [("All-Rights-Reserved", 1.0, 25, 44)],
+        # Each bigram of this sentence is in some template.
+        "This software is licensed under the\nMIT License.": [("MIT", 1.0, 17, 47)],
+        "This work is licensed under CC BY 3.0 for now": [],
+        # A window does not reach into the next text.
+        "We keep all rights": [],
+        "reserved seats": [],
+    }
+    found = scan_licenses(as_frame(spark, documents(cases), 1).sortWithinPartitions("doc_id"))
+    assert rows_of(found) == list(enumerate(cases.values()))
+
+
+def test_every_template_is_found_when_it_is_quoted(spark):
+    quotes = [(key, wording.strip("\n./")) for key, wording in standard_templates()]
+    docs = as_frame(spark, documents([f"It says {quote} in small print" for _, quote in quotes]))
+    for (key, quote), (_, [match]) in zip(quotes, rows_of(scan_licenses(docs)), strict=True):
+        assert match.license == key
+        assert match.start <= 8 and match.end >= 8 + len(quote)
+
+
 def test_own_templates_and_ties(spark):
     templates = [("Z", "free for all friends"), ("A", "free for all cats")]
     result = scan_licenses(as_frame(spark, documents(["Free for all!"])), templates, 0.8)

@@ -72,6 +72,25 @@ class TemplateSet:
         numbers[possible] = np.where(self._bigrams[places] == numbers[possible], places, -1)
         return numbers
 
+    def windows(
+        self, bigrams: np.ndarray, offsets: np.ndarray, threshold: float
+    ) -> Iterator[tuple[int, int]]:
+        """The word ranges of the template-sized windows that may reach the threshold.
+
+        A window stays inside its text, and is trimmed to the bigrams of its template at both ends.
+        """
+        known = np.flatnonzero(bigrams >= 0)
+        text_ends = offsets[np.searchsorted(offsets, known, "right")]
+        numbers, is_inside = bigrams[known], known + 1 < text_ends
+        for size, bag in zip(self._sizes, self._bags):
+            in_bag = np.zeros(len(self._bigrams), bool)
+            in_bag[list(bag)] = True
+            own = np.flatnonzero(in_bag[numbers] & is_inside)
+            starts = known[own]
+            beyond = np.searchsorted(starts, np.minimum(starts + size, text_ends[own]))
+            hopeful = beyond - np.arange(len(own)) + _SLACK >= threshold * size
+            yield from zip(starts[hopeful].tolist(), (starts[beyond[hopeful] - 1] + 2).tolist())
+
     def best(self, bigrams: Sequence[int], threshold: float) -> tuple[str, float] | None:
         """The licence with the highest Dice coefficient, if that reaches the threshold.
 
@@ -116,10 +135,12 @@ def _scan(texts: pa.Array, templates: TemplateSet, threshold: float) -> dict[int
     # No template can do better than one made of just the passage's known bigrams.
     sizes, known = ends - 1 - starts, known_before[ends - 1] - known_before[starts]
     hopeful = (known > 0) & (2 * known + _SLACK >= threshold * (sizes + known))
+    ranges = set(zip(starts[hopeful].tolist(), ends[hopeful].tolist()))
+    ranges.update(templates.windows(bigrams, terms.words.offsets, threshold))
 
     best = cache(lambda bag: templates.best(bag, threshold))
     candidates = []
-    for start, end in set(zip(starts[hopeful].tolist(), ends[hopeful].tolist())):
+    for start, end in ranges:
         if match := best(tuple(bigrams[start : end - 1].tolist())):
             candidates.append((-match[1] * (end - start), start, end, match))
 
@@ -139,9 +160,10 @@ def scan_licenses(
 
     ``templates`` are pairs of a licence and a wording; by default those of common public licences.
     Case, punctuation, layout and British spellings are normalised away. The whole text, each line,
-    each sentence and each run of licence-like sentences is compared. A match has the ``license``, a
-    ``dice`` coefficient of at least ``threshold``, and its ``start`` and ``end`` in code points. Of
-    overlapping matches the most extensive stays. Nothing is shuffled.
+    each sentence, each run of licence-like sentences and each window of a template's size is
+    compared. A match has the ``license``, a ``dice`` coefficient of at least ``threshold``, and its
+    ``start`` and ``end`` in code points. Of overlapping matches the most extensive stays. Nothing
+    is shuffled.
 
     A null or empty text has no matches. Of equally close licences the first by name wins. Repeated
     rows each get the same result; rows without ``doc_id`` get none, and other columns are ignored.
