@@ -1,4 +1,4 @@
-"""Reports that run one corpus operator over the whole ``documents`` table of a folder.
+"""Reports that run one corpus operator over a whole table of a folder.
 
 They return counts and digests in place of texts, so that runs are cheap to store and to compare.
 """
@@ -13,21 +13,27 @@ from tidemark.llm import bpe
 from tidemark.llm.corpus import read_documents, whole_text, words_of
 from tidemark.llm.fingerprints import as_hex
 from tidemark.llm.identifiers import KINDS
+from tidemark.llm.language_id import identify_languages, learn_languages
 from tidemark.llm.language_model import fold, score_documents
 from tidemark.llm.licenses import scan_licenses
 from tidemark.llm.mixing import cyclic_weights, plan_mix
 from tidemark.llm.near_dedup import near_duplicate_groups
 from tidemark.llm.personal_data import find_personal_data
 from tidemark.llm.quality import assess_quality
+from tidemark.llm.source_divergence import audit_sources
+from tidemark.llm.stages import stored
 from tidemark.llm.substring_dedup import remove_repeated_passages
 from tidemark.llm.token_store import TokenStore
 from tidemark.llm.tokenizer import tokenizer_path
+from tidemark.llm.whitening import fit_whitening, identity_error, on_grid, read_embeddings
 from tidemark.session import scratch_folder
 
 TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 10
+LANGUAGE_FOLDS = 5
+GRID_STEPS, GRID_OFFSET = 64, 1_000_000
 
 
 def _listed(items: Column, *fields: str) -> Column:
@@ -112,3 +118,41 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality signals, its boilerplate, and whether it is kept."""
     return assess_quality(read_documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each usable vector's whitened value on each component, and how well the whitening holds.
+
+    ``deviation`` is the vector's squared distance from the mean on the grid, times ``n`` squared.
+    It is exact, or null if a long cannot hold it.
+    """
+    points = on_grid(read_embeddings(spark, folder), steps=GRID_STEPS, offset=GRID_OFFSET)
+    model = fit_whitening(points)
+    count, zero = F.lit(model.count).cast("long"), F.lit(0).cast("long")
+    sums = F.array(*(F.lit(str(value)).try_cast("long") for value in model.sums))
+    gaps = F.zip_with(
+        "point", sums, lambda entry, of_all: F.try_subtract(F.try_multiply(count, entry), of_all)
+    )
+    deviation = F.aggregate(gaps, zero, lambda done, gap: F.try_add(done, F.try_multiply(gap, gap)))
+    vectors = stored(model.apply(points).select("vec_id", deviation.alias("deviation"), "whitened"))
+    return vectors.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        count.alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained).cast("array<double>")[F.col("pos")].alias("explained"),
+        F.lit(identity_error(vectors, len(model.variances))).alias("identity_error"),
+    )
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, as learned from four folds; the fifth is ``held_out``."""
+    docs, held_out = read_documents(spark, folder), fold(LANGUAGE_FOLDS) == 0
+    predictions = identify_languages(docs, learn_languages(docs.where(~held_out)))
+    return predictions.select("doc_id", held_out.alias("held_out"), *predictions.columns[1:])
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each source is from the others of its language, and the ten terms that mark it."""
+    return audit_sources(read_documents(spark, folder))

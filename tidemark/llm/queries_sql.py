@@ -88,3 +88,43 @@ SELECT doc_id, len(words) AS n_words,
     coalesce(removed_words, 0)::BIGINT AS n_boilerplate_words
 FROM docs JOIN texts USING (host, text) LEFT JOIN by_line USING (id) LEFT JOIN by_window USING (id)
 """
+
+SOURCE_DIVERGENCE = r"""
+WITH docs AS MATERIALIZED (
+    SELECT row_number() OVER () AS id, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+            AS text
+    FROM documents
+), uses AS (
+    SELECT id, lang, source,
+        unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM docs
+), kept AS (
+    SELECT lang, term FROM uses GROUP BY ALL HAVING count(DISTINCT id) >= 10
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), counts AS (
+    SELECT lang, source, term, count(id)::HUGEINT AS n
+    FROM sources JOIN kept USING (lang) LEFT JOIN uses USING (lang, source, term) GROUP BY ALL
+), shares AS (
+    SELECT *, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang, source) AS p
+    FROM counts
+), overall AS (
+    SELECT lang, term, 1 + 1000000000 * (n + 2) // sum(n + 2) OVER (PARTITION BY lang) AS q
+    FROM (SELECT lang, term, sum(n) AS n FROM counts GROUP BY ALL)
+), gaps AS (
+    SELECT lang, ours.source, theirs.source AS item,
+        (ours.p - theirs.p) * (ours.p - theirs.p) // (ours.p + theirs.p) AS gap
+    FROM shares ours JOIN shares theirs USING (lang, term)
+    UNION ALL
+    SELECT lang, ours.source, theirs.source, 0 FROM sources ours JOIN sources theirs USING (lang)
+), parts AS (
+    SELECT lang, source, 'pair' AS part, item, sum(gap)::BIGINT AS value
+    FROM gaps WHERE item <> source GROUP BY ALL
+    UNION ALL
+    SELECT lang, source, 'term', term, ((p - q) * (p - q) // (p + q))::BIGINT
+    FROM shares JOIN overall USING (lang, term) WHERE n > 0 AND p > q
+)
+SELECT *, row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item)::INT AS rank
+FROM parts QUALIFY part = 'pair' OR rank <= 10
+"""

@@ -22,6 +22,9 @@ Built = TypeVar("Built")
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+# What Spark gives as the size of an input that it knows nothing about.
+_UNKNOWN_SIZE = (1 << 63) - 1
+
 # Small row groups keep writers and readers lean when single rows hold megabytes.
 PARQUET_OPTIONS = {
     "compression": "zstd",
@@ -81,6 +84,13 @@ def bucket_count(spark: SparkSession, amount: int, per_bucket: int) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), math.ceil(amount / per_bucket))
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, without reading them; other inputs count as 0."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(leaves.apply(at).stats().sizeInBytes()) for at in range(leaves.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_SIZE)
+
+
 def by_bucket(rows: DataFrame, buckets: int) -> GroupedData:
     """Group by the integer column ``bucket``, with exactly one bucket in each task."""
     return rows.repartitionById(buckets, "bucket").groupBy("bucket")

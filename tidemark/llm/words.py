@@ -111,6 +111,13 @@ def split_terms(texts: pa.Array) -> Terms:
     return Terms(words, data, text_offsets, starts, ends)
 
 
+def split_letter_runs(texts: pa.Array) -> Words:
+    """The runs of ASCII letters and characters beyond ASCII, with A to Z in lower case."""
+    data, text_offsets = raw_bytes(pc.ascii_lower(texts))
+    inside = _is_ascii_letter(data) | (data > 127)
+    return split_words(cut_bytes((data - 32) * inside + 32, text_offsets, pa.string()))
+
+
 def split_segments(texts: pa.Array) -> Words:
     """Cut each text where white space begins, and between a letter and a closing mark.
 
