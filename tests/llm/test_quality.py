@@ -66,17 +66,20 @@ def near_copies(seed, count):
     return [" ".join([*words[:at], "edited", *words[at + 1 :]]) for at in range(count)]
 
 
-def test_a_large_host_loses_its_boilerplate_but_not_its_near_copies(spark):
-    footer, credit = "Thanks for reading", "Told by our own staff"
+def test_a_large_host_loses_its_boilerplate_and_all_near_copies_but_the_first(spark):
+    footer = "Thanks for reading"
+    thin = [f"{prose('sidebar', 72)}\n{prose(f'thin {at}', 30)}" for at in range(5)]
+    few, many = near_copies("few", 6), [f"{text}\n{footer}" for text in near_copies("many", 20)]
     # Texts, whether they are kept, and how many words each loses.
     cases = [
         ([prose(at, 50, line_words=25) for at in range(1000)], True, 0),
         ([f"{prose(f'full {at}', 60)}\n{MENU}\n{footer}" for at in range(5)], True, 43),
-        ([f"{prose('sidebar', 72)}\n{prose(f'thin {at}', 30)}" for at in range(5)], False, 72),
-        (near_copies("few", 6), True, 0),
-        ([f"{text}\n{footer}\n{credit}" for text in near_copies("many", 100)], True, 3),
-        # Together with the hundred near copies, these make four documents with the credit.
-        ([f"{prose(f'credited {at}', 60)}\n{credit}" for at in range(3)], True, 0),
+        (thin[:1], True, 0),
+        (thin[1:], False, 72),
+        (few[:1], True, 0),
+        (few, False, 90),
+        (many[:1], True, 3),
+        (many[1:], False, 93),
     ]
     docs = as_frame(spark, documents([text for texts, _, _ in cases for text in texts]))
     result = assess_quality(docs)
@@ -85,3 +88,14 @@ def test_a_large_host_loses_its_boilerplate_but_not_its_near_copies(spark):
     with duckdb.connect() as database:
         stated = database.register("documents", docs.toArrow()).sql(QUALITY_VERDICTS)
         assert sorted(stated.fetchall()) == rows_of(result)
+
+
+def test_one_page_of_a_template_stays_however_much_of_it_is_template(spark):
+    rows = [
+        document(200 * words + at, f"{prose(0, words, 10)}\n{prose(at + 1, 200 - words)}", words)
+        for words in (120, 150, 170, 180)
+        for at in range(200)
+    ]
+    docs = as_frame(spark, [{**row, "source": str(row["source"])} for row in rows])
+    kept = rows_of(assess_quality(docs).where("kept"), "doc_id", "n_boilerplate_words")
+    assert kept == [(row["doc_id"], 0) for row in rows[::200]]

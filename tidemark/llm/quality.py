@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.components import connected_components
+from tidemark.functions.columns import total
 from tidemark.llm.corpus import (
     WORD,
     let,
@@ -22,13 +22,11 @@ from tidemark.llm.corpus import (
     with_details,
     words_of,
 )
-from tidemark.llm.stages import join_lookup, stored, workspace
+from tidemark.llm.stages import Store, join_lookup, stored, workspace
 
 SYMBOL = r"[#*$%&|<>]"
 SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_Store = Callable[[DataFrame], DataFrame]
-
 
 @dataclass(frozen=True)
 class QualityRules:
@@ -36,9 +34,7 @@ class QualityRules:
 
     A line is boilerplate if more than ``max_line_documents`` documents of a host hold it, however
     large the host is. A caller may also demand that more than ``max_line_percent`` of them do.
-
-    Near copies count as one document. Two texts are near copies if each has ``min_copy_percent`` of
-    the other's length in words, and of its distinct pairs of adjacent words.
+    A document is depleted if it loses more than ``max_boilerplate_percent`` of its words.
     """
 
     min_words: int = 50
@@ -47,7 +43,6 @@ class QualityRules:
     max_line_percent: float = 0
     max_boilerplate_percent: int = 50
     host_column: str = "source"
-    min_copy_percent: int = 80
 
 
 def _with_twins(items: Column, key: Callable[[Column], Column]) -> Column:
@@ -113,78 +108,39 @@ def _profile(text: Column) -> Column:
     return let(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), of_lines)
 
 
-def _frequent_lines(lines: DataFrame, rules: QualityRules) -> DataFrame:
-    """Each ``host`` and ``line`` with too many ``documents``, and the id of the ``first``."""
+def _boilerplate(
+    profiles: DataFrame, lines: DataFrame, rules: QualityRules, store: Store
+) -> DataFrame:
+    """Each ``host`` and ``line`` with too many distinct texts, and the id of the ``first``."""
     counts = lines.groupBy("host", "line").agg(
         F.count_distinct("text_hash").alias("documents"), F.min("doc_id").alias("first")
     )
-    return counts.where(F.col("documents") > rules.max_line_documents)
-
-
-def _likely_copies(profiles: DataFrame, shared: DataFrame, rules: QualityRules) -> DataFrame:
-    """Pair each text, ``left``, with the one that first had most of its frequent lines' words."""
-    shares = shared.groupBy("doc_id", "text_hash", "host", "n_words", "first").agg(
-        F.sum("size").alias("words")
-    )
-    ours = shares.groupBy(F.col("text_hash").alias("left"), "host", "n_words").agg(
-        F.min(F.struct(-F.col("words"), "first"))["first"].alias("doc_id")
-    )
-    theirs = profiles.select("doc_id", "text_hash", "host", "n_words")
-    pairs = ours.join(theirs.toDF("doc_id", "right", "their_host", "their_words"), "doc_id")
-    lengths = ["n_words", "their_words"]
-    return (
-        pairs.where(F.equal_null("host", "their_host") & (F.col("left") != F.col("right")))
-        .where(F.least(*lengths) * 100 >= F.greatest(*lengths) * rules.min_copy_percent)
-        .select("left", "right")
-        .distinct()
-    )
-
-
-def _word_pairs(text: Column) -> Column:
-    """The distinct hashes of a text's pairs of adjacent words, regardless of case."""
-
-    def pairs(words: Column) -> Column:
-        following = F.slice(words, 2, F.size(words))
-        return F.transform(following, lambda word, at: F.xxhash64(words[at], word))
-
-    return F.array_distinct(let(words_of(F.lower(text)), pairs))
-
+    frequent = counts.where(F.col("documents") > rules.max_line_documents)
+    if rules.max_line_percent:
+        hosts = profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
+        frequent = join_lookup(frequent, store(hosts), ["host"]).where(
+            100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+        )
+    return frequent.select("host", "line", "first")
 
-def _near_copies(
-    texts: DataFrame, likely: DataFrame, rules: QualityRules, store: _Store
-) -> DataFrame:
-    """The ``likely`` pairs whose whole texts prove to be near copies."""
 
-    def are_near(both: Column) -> Column:
-        common = F.size(F.array_intersect(both[0], both[1])).cast("long")
-        larger = F.greatest(F.size(both[0]), F.size(both[1])).cast("long")
-        return 100 * common >= rules.min_copy_percent * larger
+def _depletes(removed_words: Column, rules: QualityRules) -> Column:
+    return 100 * removed_words > rules.max_boilerplate_percent * F.col("n_words")
 
-    wanted = likely.select(F.explode(F.array("left", "right")).alias("text_hash"))
-    chosen = join_lookup(texts.select("text_hash", "text"), wanted, ["text_hash"], "left_semi")
-    # Near copies compress so well that their stored size would invite too large a broadcast.
-    chosen = store(chosen.dropDuplicates(["text_hash"])).hint("merge")
-    for side in ("left", "right"):
-        likely = likely.join(chosen.toDF(side, f"{side}_text"), side)
-    both = F.array(_word_pairs(F.col("left_text")), _word_pairs(F.col("right_text")))
-    return likely.where(let(both, are_near)).select("left", "right")
 
+def _removal(rules: QualityRules) -> Column:
+    """The aggregate of a document's boilerplate lines that tells what it loses."""
 
-def _boilerplate(
-    texts: DataFrame, profiles: DataFrame, shared: DataFrame, rules: QualityRules, store: _Store
-) -> DataFrame:
-    """The ``host`` and ``line`` of all lines that stay frequent when near copies count once."""
-    likely = store(_likely_copies(profiles, shared, rules))
-    roots = connected_components(_near_copies(texts, likely, rules, store))
-    grouped = shared.join(roots.withColumnRenamed("node", "text_hash"), "text_hash", "left")
-    grouped = grouped.withColumn("text_hash", F.coalesce("root", "text_hash"))
-    frequent = _frequent_lines(grouped, rules)
-    if rules.max_line_percent:
-        hosts = profiles.groupBy("host").agg(F.count_distinct("text_hash").alias("host_documents"))
-        frequent = join_lookup(frequent, store(hosts), ["host"]).where(
-            100 * F.col("documents") > rules.max_line_percent * F.col("host_documents")
+    def of_lines(chosen: Column) -> Column:
+        return F.struct(
+            F.count_if(chosen).alias("n_boilerplate_lines"),
+            total(F.when(chosen, F.col("size"))).alias("n_boilerplate_words"),
+            F.collect_set(F.when(chosen, F.col("line"))).alias("boilerplate"),
         )
-    return frequent.select("host", "line")
+
+    every_line, borrowed = of_lines(F.lit(True)), of_lines(F.col("first") < F.col("doc_id"))
+    is_depleted = _depletes(every_line["n_boilerplate_words"], rules)
+    return F.when(is_depleted, borrowed).otherwise(every_line)
 
 
 def _hosted_text_hash(rules: QualityRules) -> Column:
@@ -199,22 +155,18 @@ def _assess(docs: DataFrame, rules: QualityRules) -> DataFrame:
         profiles = store(texts.select(*key, "host", F.inline(F.array(_profile(F.col("text"))))))
         lines = profiles.select(*key, "host", "n_words", F.posexplode("lines"))
         lines = lines.select(*key, "host", "n_words", "pos", "col.*")
-        frequent = store(_frequent_lines(lines, rules).drop("documents"))
-        shared = store(join_lookup(lines, frequent, ["host", "line"]).distinct())
-        boilerplate = store(_boilerplate(texts, profiles, shared, rules, store))
+        boilerplate = store(_boilerplate(profiles, lines, rules, store))
         removals = (
-            join_lookup(shared, boilerplate, ["host", "line"], "left_semi")
-            .groupBy(*key)
-            .agg(
-                F.count("*").alias("n_boilerplate_lines"),
-                F.sum("size").alias("n_boilerplate_words"),
-                F.collect_set("line").alias("boilerplate"),
-            )
+            join_lookup(lines, boilerplate, ["host", "line"])
+            .distinct()
+            .groupBy(*key, "n_words")
+            .agg(_removal(rules).alias("removal"))
+            .select(*key, "removal.*")
         )
         words, removed = F.col("n_words"), ["n_boilerplate_lines", "n_boilerplate_words"]
         repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * words
         failed = (words < rules.min_words) | repetitive
-        depleted = 100 * F.col("n_boilerplate_words") > rules.max_boilerplate_percent * words
+        depleted = _depletes(F.col("n_boilerplate_words"), rules)
         verdicts = [failed.alias("base_failed"), (~failed & ~depleted).alias("kept")]
         judged = profiles.join(removals, key, "left").fillna(0, removed)
         return stored(judged.select(*key, *SIGNALS, *verdicts, *removed, "boilerplate"))
@@ -229,8 +181,8 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     ``n_boilerplate_lines`` with their ``n_boilerplate_words`` do not deplete it.
 
     Equal texts count as one document of their host, so copies do not turn a text into boilerplate.
-    So do near copies: each text is compared with the document, by smallest ``doc_id``, that first
-    had most of the words of its frequent lines, and texts that are linked this way count once.
+    All other texts count, however alike they are. So that near copies do not wipe each other out, a
+    document that would be depleted keeps the lines which no smaller ``doc_id`` of its host has.
 
     A null host is a host like any other. A null or empty text has all signals 0 and fails. A value
     exactly at a limit passes. Repeated rows each get the same result; rows without ``doc_id`` get

@@ -25,7 +25,7 @@ FROM worded LEFT JOIN kept USING (doc_id)
 """
 
 QUALITY_VERDICTS = r"""
-WITH RECURSIVE docs AS (
+WITH docs AS (
     SELECT doc_id, [source] AS host, coalesce(text, '') AS text
     FROM documents WHERE doc_id IS NOT NULL
 ), texts AS MATERIALIZED (
@@ -39,32 +39,15 @@ WITH RECURSIVE docs AS (
 ), shared AS (
     SELECT host, normal, min(first_id) AS origin
     FROM lines GROUP BY host, normal HAVING count(DISTINCT id) > 4
-), likely AS (
-    SELECT id, origin FROM lines JOIN shared USING (host, normal) GROUP BY id, origin
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY sum(len(words)) DESC, origin) = 1
-), paired AS (
-    SELECT id, first_id, host, len(words) AS size,
-        list_distinct([lower(words[i] || ' ' || words[i + 1]) FOR i IN range(1, size)]) AS pairs
-    FROM texts SEMI JOIN likely USING (id)
-), copies AS MATERIALIZED (
-    SELECT ours.id, theirs.id AS original
-    FROM likely JOIN paired ours USING (id)
-    JOIN paired theirs ON theirs.first_id = origin AND theirs.host = ours.host
-    WHERE origin < ours.first_id
-        AND 100 * least(ours.size, theirs.size) >= 80 * greatest(ours.size, theirs.size)
-        AND 100 * (len(ours.pairs) + len(theirs.pairs) - list_unique(ours.pairs || theirs.pairs))
-            >= 80 * greatest(len(ours.pairs), len(theirs.pairs))
-), rooted AS (
-    SELECT id, id AS root FROM texts ANTI JOIN copies USING (id)
-    UNION
-    SELECT copies.id, root FROM copies JOIN rooted ON original = rooted.id
-), frequent AS (
-    SELECT host, normal, true AS is_boilerplate
-    FROM lines JOIN rooted USING (id) GROUP BY host, normal HAVING count(DISTINCT root) > 4
 ), by_line AS (
-    SELECT id, count(*) - count(DISTINCT line) AS repeated, count(is_boilerplate) AS removed,
-        sum(len(words)) FILTER (is_boilerplate) AS removed_words
-    FROM lines LEFT JOIN frequent USING (host, normal) GROUP BY id
+    SELECT id, count(*) - count(DISTINCT line) AS repeated FROM lines GROUP BY id
+), held AS (
+    SELECT doc_id, id, origin, len(lines.words) AS size, len(texts.words) AS text_size
+    FROM (SELECT DISTINCT * FROM docs) JOIN texts USING (host, text)
+    JOIN lines USING (id, host) JOIN shared USING (host, normal)
+    QUALIFY origin < doc_id OR 100 * sum(size) OVER (PARTITION BY doc_id, id) <= 50 * text_size
+), losses AS (
+    SELECT doc_id, id, count(*) AS removed, sum(size) AS removed_words FROM held GROUP BY ALL
 ), windows AS (
     SELECT id, start, string_agg(word, ' ') OVER (
         PARTITION BY id ORDER BY start ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS run
@@ -87,6 +70,7 @@ SELECT doc_id, len(words) AS n_words,
     coalesce(removed, 0) AS n_boilerplate_lines,
     coalesce(removed_words, 0)::BIGINT AS n_boilerplate_words
 FROM docs JOIN texts USING (host, text) LEFT JOIN by_line USING (id) LEFT JOIN by_window USING (id)
+LEFT JOIN losses USING (doc_id, id)
 """
 
 SOURCE_DIVERGENCE = r"""

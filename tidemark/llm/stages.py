@@ -19,6 +19,8 @@ from tidemark.llm.arrays import CHUNK_BYTES, chunks
 from tidemark.session import releasing_shuffles, scratch_folder, ship_with_tasks, working_folder
 
 Built = TypeVar("Built")
+#: Computes rows into a working table and returns that; see :func:`workspace`.
+Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 16 << 20
 
@@ -50,7 +52,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Store]:
     """Yield a function like :func:`stored`, whose tables last until the end of the block."""
     with working_folder(spark) as folder:
         tables: list[DataFrame] = []
