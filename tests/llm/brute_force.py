@@ -5,10 +5,11 @@ import math
 import re
 import struct
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
+import regex
 import xxhash
 from tokenizers import Tokenizer
 
@@ -49,14 +50,57 @@ def identifiers(text):
     return sorted(found, key=lambda span: span[1])
 
 
-def personal_data_spans(rows):
+def _terms(text):
+    for match in regex.finditer(r"[\p{L}\p{M}\p{N}]+", text):
+        yield "".join(letter.lower()[0] for letter in match[0]), *match.span()
+
+
+def _entity(kind, spelling):
+    if kind == "ip":
+        return kind, *map(int, spelling.split("."))
+    return (kind, spelling.lower()) if kind == "email" else (kind, *_digits(spelling))
+
+
+def revealing_terms(texts, max_disclosure=0.95):
+    """Try every term with every entity."""
+    texts, with_term, with_entity = set(texts), defaultdict(set), defaultdict(set)
+    for number, text in enumerate(texts):
+        for term, _, _ in _terms(text):
+            with_term[term].add(number)
+            with_term[f"{term[0]}*"].add(number)
+        for kind, start, end in identifiers(text):
+            with_entity[_entity(kind, text[start:end])].add(number)
+
+    def reveals(ours, theirs):
+        given_term, prior = (len(ours & theirs) - 1) / len(ours), len(theirs) / len(texts)
+        return given_term > prior and given_term >= prior ** (1 - max_disclosure)
+
+    return {
+        term
+        for term, ours in with_term.items()
+        if any(reveals(ours, theirs) for theirs in with_entity.values())
+    }
+
+
+def _listed(spans):
+    return ",".join(":".join(map(str, span)) for span in sorted(spans, key=lambda span: span[1]))
+
+
+def personal_data_spans(rows, max_disclosure=0.95):
+    revealing = revealing_terms((row["text"] or "" for row in rows), max_disclosure)
     for row in rows:
         spans = identifiers(row["text"])
+        added = [
+            ("term", start, end)
+            for term, start, end in _terms(row["text"] or "")
+            if term in revealing and all(end <= first or last <= start for _, first, last in spans)
+        ]
         counts = Counter(kind for kind, _, _ in spans)
         yield {
             "doc_id": row["doc_id"],
             **{f"n_{kind}": counts[kind] for kind in _IDENTIFIERS},
-            "base_sha256": sha256(",".join(":".join(map(str, span)) for span in spans)),
+            "base_sha256": sha256(_listed(spans)),
+            "spans": _listed(spans + added),
         }
 
 
@@ -174,14 +218,37 @@ def near_duplicates(rows):
         yield {"doc_id": key, "fingerprint": f"{prints[key]:016x}", "component_id": roots[key]}
 
 
-def quality_verdicts(rows):
+def _normal_lines(row):
+    lines = (" ".join(words_in(line)).lower() for line in (row["text"] or "").split("\n"))
+    return [re.sub("[0-9]+", "0", line) for line in lines if line]
+
+
+def _boilerplate_words(rows):
+    holders = defaultdict(list)
     for row in rows:
+        for line in _normal_lines(row):
+            holders[row["source"], line].append(row)
+    firsts = {
+        key: min(row["doc_id"] for row in holding)
+        for key, holding in holders.items()
+        if len({row["text"] for row in holding}) > 4
+    }
+    for row in rows:
+        lost = [line for line in _normal_lines(row) if (row["source"], line) in firsts]
+        if 2 * len(words_in(" ".join(lost))) > len(words_in(row["text"])):
+            lost = [line for line in lost if firsts[row["source"], line] < row["doc_id"]]
+        yield len(words_in(" ".join(lost)))
+
+
+def quality_verdicts(rows):
+    for row, lost in zip(rows, _boilerplate_words(rows)):
         text, words = row["text"] or "", words_in(row["text"])
         lines = [line for line in text.split("\n") if words_in(line)]
         windows = list(zip(words, words[1:], words[2:]))
         seen = Counter(windows)
         starts = [at for at, window in enumerate(windows) if seen[window] > 1]
         repeated = len({at + step for at in starts for step in range(3)})
+        failed = len(words) < 50 or 2 * repeated > len(words)
         yield {
             "doc_id": row["doc_id"],
             "n_words": len(words),
@@ -189,5 +256,6 @@ def quality_verdicts(rows):
             "n_symbols": sum(character in "#*$%&|<>" for character in text),
             "n_dup_lines": len(lines) - len(set(lines)),
             "n_repeat_words": repeated,
-            "base_failed": len(words) < 50 or 2 * repeated > len(words),
+            "base_failed": failed,
+            "kept": not failed and 2 * lost <= len(words),
         }

@@ -1,5 +1,6 @@
 """Identifiers, and the terms that give them away. All names and numbers here are made up."""
 
+import random
 import re
 
 import pytest
@@ -7,7 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm import brute_force
-from tests.llm.corpora import as_frame, documents
+from tests.llm.corpora import as_frame, documents, prose
+from tests.support import rows_of
+from tidemark.llm import disclosure
 from tidemark.llm.identifiers import HINT, find_identifiers
 from tidemark.llm.personal_data import DisclosurePolicy, find_personal_data, sanitise
 
@@ -52,7 +55,8 @@ def corpus(spark):
     texts += ["call Quillon soon"]
     texts += ["Zyx, write to z@example.org about it or the doctor at home, Zyx"]
     texts += ["Wabe at 10.0.0.1"] * 30 + ["the Wabe"]
-    texts += ["the doctor Kestrel about Gloomrot", "+3 0569309025904", None, *[COMMON] * 100]
+    texts += [f"{word} doctor Kestrel about Gloomrot" for word in ("the", "or", "to")]
+    texts += ["+3 0569309025904", None, *(f"{COMMON} {number}" for number in range(500))]
     return as_frame(spark, documents(texts))
 
 
@@ -65,21 +69,21 @@ def test_revealing_terms_are_generalised_or_removed(corpus):
     assert all(row.n_chars == (row.text and len(row.text)) for row in result)
     texts = {row.doc_id: row.text for row in result}
     assert texts[0] == "please q* at [EMAIL]"
-    # Many wordings tie the name to the address, so it is not safe anywhere.
+    # Many texts tie the name to the address, so it is not safe anywhere.
     assert texts[12] == "call q* soon"
-    # No other document has a term with this initial.
-    assert texts[13] == "[REDACTED], write to [EMAIL] about it or the doctor at home, [REDACTED]"
-    # Thirty copies are no better evidence than one.
+    # One text is no evidence, and thirty copies of it are no better.
+    assert texts[13] == "Zyx, write to [EMAIL] about it or the doctor at home, Zyx"
     assert (texts[14], texts[44]) == ("Wabe at [IP]", "the Wabe")
-    assert (texts[45], texts[46]) == ("the doctor Kestrel about Gloomrot", "[PHONE]")
-    assert (texts[47], texts[48], len(texts)) == (None, COMMON, 148)
+    assert (texts[45], texts[48]) == ("the doctor Kestrel about Gloomrot", "[PHONE]")
+    assert (texts[49], texts[50], len(texts)) == (None, f"{COMMON} 0", 550)
 
 
 def test_a_policy_names_further_entities_a_taxonomy_and_its_strictness(corpus):
     policy = DisclosurePolicy(0.5, protected_terms=["gloomrot"], taxonomy={"kestrel": "doctor"})
-    texts = texts_by_id(sanitise(corpus, policy))
-    assert texts[45] == "the doctor doctor about [PROTECTED]"
-    assert (texts[14], texts[44], texts[48]) == ("w* at [IP]", "the Wabe", COMMON)
+    assert texts_by_id(sanitise(corpus, policy))[45] == "the doctor doctor about [PROTECTED]"
+    # No other text has a term with this initial.
+    texts = texts_by_id(sanitise(corpus, DisclosurePolicy(0.5, protected_terms=["gloomrot"])))
+    assert (texts[45], texts[50]) == ("the doctor [REDACTED] about [PROTECTED]", f"{COMMON} 0")
 
 
 def test_spans_are_ordered_and_clean_documents_have_none(corpus):
@@ -87,29 +91,54 @@ def test_spans_are_ordered_and_clean_documents_have_none(corpus):
         row.doc_id: list(map(tuple, row.spans)) for row in find_personal_data(corpus).collect()
     }
     assert spans[0] == [("term", 7, 14, "q*"), ("email", 18, 31, "[EMAIL]")]
-    assert spans[47] == spans[48] == []
+    assert spans[49] == spans[50] == []
 
 
 def test_an_entity_in_every_document_is_revealed_by_nothing(spark):
-    only = as_frame(spark, documents(["Quillon at q@example.org"]))
-    assert texts_by_id(sanitise(only)) == {0: "Quillon at [EMAIL]"}
+    every = as_frame(spark, documents(f"Quillon at q@example.org {n}" for n in range(30)))
+    assert texts_by_id(sanitise(every))[0] == "Quillon at [EMAIL] 0"
 
 
-def test_a_term_reveals_an_entity_from_anywhere_in_its_document(spark):
-    # The names and addresses are made up for the test.
-    fillers = COMMON.split()[:6]
-    cases = {
-        f"{word} Quillon {COMMON} q@example.org": f"{word} q* {COMMON} [EMAIL]" for word in fillers
-    }
-    cases |= {
-        "call Quillon soon": "call q* soon",
-        # The far mention supports the near one.
-        "Tove at t@example.org": "t* at [EMAIL]",
-        f"t@example.org {COMMON} Tove": f"[EMAIL] {COMMON} t*",
-        f"10.0.0.1 or 10.0.0.2 {COMMON} Hob": f"[IP] or [IP] {COMMON} h*",
+def test_a_name_is_tied_to_an_address_by_a_signature_or_from_afar(spark):
+    cases = {"call Quillon soon": "call q* soon"}
+    for n in range(100):
+        cases[f"{n} {COMMON}\nQuillon, q@example.org"] = f"{n} {COMMON}\nq*, [EMAIL]"
+    for n in range(10):
+        cases[f"t@example.org {COMMON} {n} Tove"] = f"[EMAIL] {COMMON} {n} t*"
         # This name occurs as often without the address as with it.
-        f"Wabe {COMMON} w@example.org": f"Wabe {COMMON} [EMAIL]",
-        "the Wabe": "the Wabe",
-    }
-    texts = texts_by_id(sanitise(as_frame(spark, documents([*cases, *[COMMON] * 200]))))
-    assert [texts[at] for at in range(len(cases) + 1)] == [*cases.values(), COMMON]
+        cases[f"Wabe {n} w@example.org"] = f"Wabe {n} [EMAIL]"
+        cases[f"the Wabe {n}"] = f"the Wabe {n}"
+    others = [f"{COMMON} {n}" for n in range(200)]
+    texts = texts_by_id(sanitise(as_frame(spark, documents([*cases, *others]))))
+    assert [texts[at] for at in sorted(texts)] == [*cases.values(), *others]
+
+
+@pytest.mark.parametrize("max_disclosure", [0.6, 0.85])
+def test_the_search_finds_what_trying_all_pairs_finds(spark, max_disclosure):
+    chance = random.Random(3)
+
+    def page():
+        people = chance.sample(range(60), chance.choice([1, 1, 1, 1, 2, 3, 9, 40]))
+        words = [f"name{n}" for n in people] + [f"10.0.{n // 30}.{n}" for n in people]
+        return " ".join(word for word in words if chance.random() < 0.85)
+
+    rows = documents([*(page() for _ in range(70)), *(prose(n, 3) for n in range(400))] * 2)
+    expected = [row["spans"] for row in brute_force.personal_data_spans(rows, max_disclosure)]
+    result = find_personal_data(as_frame(spark, rows), DisclosurePolicy(max_disclosure))
+    found = [[":".join(map(str, span[:3])) for span in spans] for _, spans in rows_of(result)]
+    assert list(map(",".join, found)) == expected and "term" in "".join(expected)
+
+
+def test_a_directory_of_addresses_is_not_paired_with_its_terms(spark, monkeypatch):
+    entries = [f"name{n} user{n}@example.org" for n in range(20_000)]
+    listed = "\n".join(entries)
+    docs = as_frame(spark, documents([*entries, *(f"{listed}\nIssue {n}" for n in range(5))]))
+    tried, confirm = [], disclosure._confirmed
+
+    def counting(pairs, *others):
+        tried.append(pairs.count())
+        return confirm(pairs, *others)
+
+    monkeypatch.setattr(disclosure, "_confirmed", counting)
+    assert sanitise(docs).where("doc_id = 7").first().text == "n* [EMAIL]"
+    assert sum(tried) < 20 * len(entries)

@@ -82,10 +82,8 @@ def test_every_stage_leaves_its_mark(spark, tmp_path):
     of_first_source = {at: n for at, n in copies.items() if not 20 <= at < 50}
     assert of_first_source == dict.fromkeys([*range(6), 50], 3)
     assert (copies.total(), len(copies)) == (35, 21)
-    # Words that no other document has give the address away, wherever they stand.
-    elsewhere = {word for row in rows[:-1] for word in (row["text"] or "").split()}
-    body = " ".join(word if word in elsewhere else f"{word[0]}*" for word in prose(50, 54).split())
-    cleaned = [document(0, bodies[0]), document(50, f"{body} write to me write to [EMAIL]")]
+    body = f"{prose(50, 54)} write to me write to [EMAIL]"
+    cleaned = [document(0, bodies[0]), document(50, body)]
     for expected in brute_force.bpe_round_trip(cleaned):
         row = next(row for row in result if row.doc_id == expected["doc_id"])
         assert row.n_tokens == expected["n_tokens"]

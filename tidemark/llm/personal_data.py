@@ -2,12 +2,8 @@
 
 The *protected entities* are the identifiers of :mod:`tidemark.llm.identifiers` and any terms that
 the caller names. Blanking them is not enough, as a rare name beside an address gives it away just
-as well. Following Sánchez and Batet (2016), a term *reveals* an entity if their pointwise mutual
-information in the corpus comes close to the entity's whole information content::
-
-    log(p(entity | term) / p(entity)) >= max_disclosure * -log(p(entity))
-
-A revealing term is replaced by its generalisation, or removed if that is revealing too.
+as well. A term that reveals an entity, by the measure of :mod:`tidemark.llm.disclosure`, is
+therefore replaced by its generalisation, or removed if that is revealing too.
 """
 
 from __future__ import annotations
@@ -25,8 +21,9 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.arrays import as_list, offsets_of, run_starts
 from tidemark.llm.corpus import text_hash, texts_of, with_current_length, with_details
+from tidemark.llm.disclosure import DisclosureLimit, recurring_entities, revealing_terms
 from tidemark.llm.identifiers import HINT, KINDS, Identifier, find_identifiers
-from tidemark.llm.stages import map_chunks, map_records, stored, workspace
+from tidemark.llm.stages import Store, join_lookup, map_chunks, map_records, stored, workspace
 from tidemark.llm.words import Words, split_terms
 from tidemark.operators.joins import join_summary
 
@@ -38,12 +35,11 @@ _PLACES = """
     doc_id BIGINT, text_hash BIGINT, places ARRAY<STRUCT<term: STRING, start: INT, end: INT>>
 """
 _MENTIONS = f"""
-    doc_id BIGINT, text_hash BIGINT, text STRING, spans ARRAY<STRUCT<{_SPAN}>>,
-    entities ARRAY<STRUCT<entity: BIGINT, entity_wording: BIGINT>>,
-    terms ARRAY<STRUCT<term: STRING, term_wording: BIGINT>>
+    doc_id BIGINT, text_hash BIGINT, spans ARRAY<STRUCT<{_SPAN}>>, entities ARRAY<BIGINT>,
+    terms ARRAY<STRING>
 """
 
-# The size of the sieve for widely known terms: 4 MB, however many there are.
+# The size of the sieve for revealing terms: 4 MB, however many there are.
 _SIEVE_BITS = 1 << 25
 
 
@@ -51,19 +47,14 @@ _SIEVE_BITS = 1 << 25
 class DisclosurePolicy:
     """What to protect, and how strictly.
 
-    A term co-occurs with an entity if one document holds both, however far apart. A revealing term
-    is sanitised throughout each document in which it co-occurs with an entity. In all other
-    documents it is sanitised only if ``min_wordings`` differently worded contexts bear the link
-    out, so that chance neighbours and copies do not touch clean texts. A context is made of the
-    ``context_terms`` terms on either side of the first mentions of the term and of the entity.
+    A term may carry less than the share ``max_disclosure`` of any entity's information. One that
+    carries more is sanitised in all documents, also in those without the entity.
 
     ``taxonomy`` maps lower-case terms to broader ones; any other term is generalised to its
     initial.
     """
 
     max_disclosure: float = 0.95
-    context_terms: int = 5
-    min_wordings: int = 5
     protected_terms: Collection[str] = ()
     taxonomy: Mapping[str, str] = field(default_factory=dict)
 
@@ -90,10 +81,6 @@ class _Reading(NamedTuple):
         """The range of the terms that overlap an entity."""
         return self.ends.searchsorted(entity.start, "right"), self.starts.searchsorted(entity.end)
 
-    def wording(self, first: int, end: int, reach: int) -> int:
-        """A digest of a range of terms and ``reach`` more on either side."""
-        return _digest(*self.terms[max(first - reach, 0) : end + reach])
-
     def places(self, wanted: Collection[str]) -> list[tuple[str, int, int]]:
         """The occurrences of ``wanted`` terms outside all entities."""
         chosen = np.array([term in wanted for term in self.terms], bool)
@@ -131,11 +118,6 @@ def _digest(*parts: str) -> int:
     return xxhash.xxh3_64_intdigest(" ".join(parts).encode()) >> 1
 
 
-def _first_places(terms: list[str]) -> Collection[int]:
-    """Where each distinct term first occurs."""
-    return dict(zip(reversed(terms), reversed(range(len(terms))))).values()
-
-
 def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """A row for each document with entities: their spans, and the terms that co-occur with them."""
     protected = [term.lower() for term in policy.protected_terms]
@@ -148,26 +130,20 @@ def _mentions(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
         for reading in _read(chunk.filter(suspect), policy):
             if not reading.entities:
                 continue
-            entities, terms = {}, {}
-            for entity in reading.entities:
-                wording = reading.wording(*reading.terms_under(entity), policy.context_terms)
-                entities.setdefault(_digest(entity.kind, entity.value), wording)
-            for at in sorted(_first_places(reading.terms)):
-                wording = reading.wording(at, at + 1, policy.context_terms)
-                terms.setdefault(reading.terms[at], wording)
-                terms.setdefault(reading.broader[at], wording)
             yield reading.key | {
-                "text": reading.text,
                 "spans": [(*found[:3], f"[{found.kind.upper()}]") for found in reading.entities],
-                "entities": list(entities.items()),
-                "terms": list(terms.items()),
+                "entities": list({_digest(found.kind, found.value) for found in reading.entities}),
+                "terms": list({*reading.terms, *reading.broader}),
             }
 
     return map_records(texts, work, _MENTIONS)
 
 
-def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
-    """In how many documents each term occurs, itself or by a narrower one."""
+def _text_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+    """In how many distinct texts each term occurs, itself or by a narrower one.
+
+    Each of a text's ``copies`` counts for its share, which spares bringing them together.
+    """
 
     def work(chunk: pa.RecordBatch) -> dict:
         words = split_terms(chunk["text"]).words
@@ -175,58 +151,27 @@ def _document_frequencies(texts: DataFrame, policy: DisclosurePolicy) -> DataFra
         forms = both.dictionary_encode()
         codes = forms.indices.to_numpy().astype(np.int64).reshape(2, -1)[:, words.codes]
         sightings = np.sort(codes * chunk.num_rows + words.owners(), axis=None)
-        counts = np.bincount(sightings[run_starts(sightings)] // chunk.num_rows)
-        return {"term": forms.dictionary, "documents": counts}
+        terms, rows = np.divmod(sightings[run_starts(sightings)], chunk.num_rows)
+        shares = 1 / chunk["copies"].fill_null(1).to_numpy()
+        return {"term": forms.dictionary, "texts": np.bincount(terms, shares[rows]).astype(float)}
 
-    counted = map_chunks(texts.select("text"), work, "term STRING, documents BIGINT")
-    return counted.groupBy("term").agg(F.sum("documents").alias("with_term"))
+    counted = map_chunks(texts.select("text", "copies"), work, "term STRING, texts DOUBLE")
+    return counted.groupBy("term").agg(F.round(F.sum("texts")).cast("bigint").alias("with_term"))
 
 
-def _distinct_entities(mentions: DataFrame) -> DataFrame:
-    """Each ``text_hash``'s entities, with their wording and the documents ``with_entity``.
-
-    Entities whose wordings divide the same texts in the same way score the same with every term.
-    One stands for them all, so that a list of addresses does not pair each with each of its terms.
-    """
-    named = mentions.select("text_hash", F.inline("entities"))
-    by_wording = named.groupBy("entity", "entity_wording").agg(
-        F.count("*").alias("documents"),
-        F.sum(F.col("text_hash").cast("decimal(38)")).alias("texts"),
-    )
-    by_entity = by_wording.groupBy("entity").agg(
-        F.sum("documents").alias("with_entity"), F.bit_xor(F.xxhash64("texts")).alias("division")
-    )
-    chosen = by_entity.groupBy("with_entity", "division").agg(F.min("entity").alias("entity"))
-    return join_summary(named.distinct(), chosen.drop("division"), ["entity"])
-
-
-def _revealing_terms(
-    texts: DataFrame, mentions: DataFrame, entities: DataFrame, policy: DisclosurePolicy
-) -> DataFrame:
-    """Each ``term`` that reveals some entity, and whether the link ``is_established``."""
-    content = -F.log(F.col("with_entity") / max(texts.count(), 1))
-
-    def reveals(given_term: Column) -> Column:
-        mutual = F.log(given_term) + content
-        return (mutual > 0) & (mutual >= policy.max_disclosure * content)
-
-    terms = mentions.select("text_hash", F.inline("terms"))
-    terms = join_summary(terms, _document_frequencies(texts, policy), ["term"])
-    # No term can do better than one that is in every document of the entity.
-    at_best = F.col("with_entity") / F.col("with_term")
-    pairs = terms.join(entities, "text_hash").where(reveals(at_best))
-    counts = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
-        F.count("*").alias("together"),
-        F.count_distinct("entity_wording", "term_wording").alias("wordings"),
-    )
-
-    # Copies of one context are one piece of evidence.
-    given_term = F.col("wordings") / (F.col("wordings") + F.col("with_term") - F.col("together"))
-    return (
-        counts.where(reveals(given_term))
-        .groupBy("term")
-        .agg((F.max("wordings") >= policy.min_wordings).alias("is_established"))
-    )
+def _terms_to_replace(
+    texts: DataFrame, mentions: DataFrame, policy: DisclosurePolicy, store: Store
+) -> DataFrame | None:
+    """Each revealing ``term`` and its ``replacement``, unless there are none."""
+    entities = store(recurring_entities(mentions))
+    if entities.isEmpty():
+        return None
+    distinct = store(texts.groupBy("text_hash").agg(F.count("*").alias("copies")))
+    weighted = join_lookup(texts, distinct.where("copies > 1"), ["text_hash"], "left")
+    limit = DisclosureLimit(policy.max_disclosure, distinct.count())
+    frequencies = _text_frequencies(weighted, policy)
+    revealing = revealing_terms(mentions, entities, frequencies, limit, store)
+    return None if revealing.isEmpty() else store(_replacements(revealing, policy))
 
 
 def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
@@ -239,29 +184,10 @@ def _replacements(revealing: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     unsafe = revealing.select(F.col("term").alias("broader"), F.lit(REMOVED).alias("removal"))
     judged = revealing.withColumn("broader", generalise("term")).join(unsafe, "broader", "left")
     replacement = F.coalesce("removal", "broader").alias("replacement")
-    return judged.select("term", "is_established", replacement)
-
-
-def _places_with_entities(
-    mentions: DataFrame, terms: DataFrame, policy: DisclosurePolicy
-) -> DataFrame:
-    """All occurrences of ``terms`` in the documents that have an entity."""
-    held = mentions.select("doc_id", "text_hash", F.explode("terms.term").alias("term"))
-    held = join_summary(held, terms.select("term"), ["term"])
-    wanted = held.groupBy("doc_id", "text_hash").agg(F.collect_set("term").alias("terms"))
-
-    def work(chunk: pa.RecordBatch) -> Iterator[dict]:
-        for reading, own in zip(_read(chunk, policy), chunk["terms"].to_pylist()):
-            yield reading.key | {"places": reading.places(set(own))}
+    return judged.select("term", replacement)
 
-    def columns(found: Column) -> dict[str, Column]:
-        return {"text_hash": found["text_hash"], "terms": found["terms"]}
 
-    texts = with_details(mentions.select("doc_id", "text"), wanted, columns, how="inner")
-    return map_records(texts, work, _PLACES)
-
-
-def _places_everywhere(texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
+def _places(texts: DataFrame, terms: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """All occurrences of ``terms``, and of the few others that pass a sieve of their hashes."""
     slots = terms.select(F.pmod(F.xxhash64("term"), F.lit(_SIEVE_BITS)).alias("slot"))
     filled = (
@@ -287,22 +213,13 @@ def _places_everywhere(texts: DataFrame, terms: DataFrame, policy: DisclosurePol
 def _spans_by_document(docs: DataFrame, policy: DisclosurePolicy) -> DataFrame:
     """The ordered ``spans`` of each ``doc_id`` and ``text_hash`` that has any."""
     texts, key = texts_of(docs, text_hash=text_hash()), ["doc_id", "text_hash"]
-
-    def term_spans(places: DataFrame, terms: DataFrame) -> DataFrame:
-        found = join_summary(places.select(*key, F.inline("places")), terms, ["term"])
-        return found.select(*key, F.lit("term").alias("kind"), "start", "end", "replacement")
-
     with workspace(docs.sparkSession) as store:
         mentions = store(_mentions(texts, policy))
-        entities = store(_distinct_entities(mentions))
-        revealing = store(_revealing_terms(texts, mentions, entities, policy))
-        terms = store(_replacements(revealing, policy))
-        beside = term_spans(_places_with_entities(mentions, terms, policy), terms)
-        spans = mentions.select(*key, F.inline("spans")).unionByName(beside)
-        established = terms.where("is_established")
-        if established.count():
-            everywhere = _places_everywhere(texts, established, policy)
-            spans = spans.unionByName(term_spans(everywhere, established))
+        spans = mentions.select(*key, F.inline("spans"))
+        if (terms := _terms_to_replace(texts, mentions, policy, store)) is not None:
+            places = _places(texts, terms, policy).select(*key, F.inline("places"))
+            found = join_summary(places, terms, ["term"]).withColumn("kind", F.lit("term"))
+            spans = spans.unionByName(found.drop("term"))
 
         precedence = F.array_position(F.lit(list(SPAN_KINDS)), F.col("kind"))
         span = F.struct("kind", "start", "end", "replacement").alias("span")
@@ -317,9 +234,9 @@ def find_personal_data(docs: DataFrame, policy: DisclosurePolicy = DisclosurePol
     points, and its ``replacement``. Spans are ordered by start, and on a tie by kind.
 
     A null or empty text has no spans. An entity that is in every document has no information to
-    reveal, but is still a span itself. Repeated rows each count and each get the same result; rows
-    without ``doc_id`` get none, and other columns are ignored. Texts of any length are read whole,
-    and an empty table gives an empty result.
+    reveal, but is still a span itself. Repeated rows and equal texts count once, and each gets the
+    same result; rows without ``doc_id`` get none, and other columns are ignored. Texts of any
+    length are read whole, and an empty table gives an empty result.
     """
 
     def spans(found: Column) -> dict[str, Column]:
