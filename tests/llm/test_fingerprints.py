@@ -19,7 +19,7 @@ def plain_simhash(text):
         term, digest = words[at : at + 2], 42
         for word in term:
             digest = xxhash.xxh64_intdigest(word, digest)
-        weight = min(sum(map(len, term)), fingerprints.MAX_TERM_WEIGHT)
+        weight = sum(map(len, term))
         votes = [
             vote + (weight if digest >> bit & 1 else -weight) for bit, vote in enumerate(votes)
         ]
@@ -71,3 +71,10 @@ def test_a_search_finds_all_within_the_radius(spark, monkeypatch, radius, per_ke
     result = search(asked, known, radius)
     assert rows_of(result) == sorted(pair for pair in pairs if pair[2] <= radius)
     assert "NestedLoop" not in plan_of(result) and "Cartesian" not in plan_of(result)
+
+
+def test_neighbours_are_counted_with_their_copies(spark):
+    rows = list(enumerate([0, 0, 0b111, 0b111, 0b1111, -1]))
+    prints = frame(spark, "doc_id INT, fingerprint BIGINT", rows)
+    counts = fingerprints.count_neighbours(prints, F.col("doc_id").isin(0, 5))
+    assert rows_of(counts) == [(-1, 0), (0, 3)]

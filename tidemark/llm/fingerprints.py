@@ -16,12 +16,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import ColumnOrName, as_column, with_columns_once
 from tidemark.llm.corpus import identified, whole_text, words_of
+from tidemark.operators.joins import join_summary
 
 BITS = 64
 
-# A term's weight is its length in bytes, up to this many.
-MAX_TERM_WEIGHT = 24
-
 # Tables get longer keys, up to this many tables, until a key has about this many fingerprints.
 _FINGERPRINTS_PER_KEY = 256
 _MAX_TABLES = 128
@@ -33,8 +31,8 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int
     """The 64-bit ``fingerprint`` of each document, beside the ``keys`` that identify it.
 
     Terms are the runs of ``term_words`` lower-cased words that start at each word. Every occurrence
-    of a term votes for the bits set in its hash and against the others. Its weight is its length,
-    which favours rare terms without making a fingerprint depend on the rest of the corpus.
+    of a term votes for the bits set in its hash and against the others. Its weight is its length in
+    bytes, which favours rare terms without making a fingerprint depend on the rest of the corpus.
 
     A tied bit is 0, so a null or empty text has fingerprint 0. Rows with equal keys vote together
     and give one result, which repeating a row does not change. Rows without ``doc_id`` are left
@@ -50,9 +48,7 @@ def simhash(docs: DataFrame, keys: Sequence[str] = ("doc_id",), term_words: int
     )
     length = sum(F.coalesce(F.octet_length(part), F.lit(0)) for part in parts)
     terms = worded.select(*names, F.inline_outer(F.arrays_zip(*shifted))).select(
-        *names,
-        F.xxhash64(*parts).alias("hash"),
-        F.least(length, F.lit(MAX_TERM_WEIGHT)).alias("weight"),
+        *names, F.xxhash64(*parts).alias("hash"), length.alias("weight")
     )
 
     # Each sum counts the votes for two bits at once, one in either half of a long.
@@ -141,3 +137,11 @@ def search(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
         .where(F.col("distance") <= radius)
         .distinct()
     )
+
+
+def count_neighbours(prints: DataFrame, is_query: Column, radius: int = 3) -> DataFrame:
+    """For each query's ``fingerprint``, how many other rows lie within ``radius``: ``n_near``."""
+    copies = prints.groupBy("fingerprint").count()
+    found = join_summary(search(prints.where(is_query), prints, radius), copies, ["fingerprint"])
+    by_query = found.groupBy(F.col("query").alias("fingerprint"))
+    return by_query.agg((F.sum("count") - 1).alias("n_near"))

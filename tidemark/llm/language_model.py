@@ -10,6 +10,8 @@ counts.
 from __future__ import annotations
 
 import json
+import logging
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,8 @@ from tidemark.llm.corpus import texts_of
 from tidemark.llm.ngram_counts import Block, CountedCorpus
 from tidemark.llm.stages import stored, workspace
 
+log = logging.getLogger(__name__)
+
 # What the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1
 
@@ -71,20 +75,21 @@ def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
 
 
 def learn_weights(
-    held_out: DataFrame, order: int, uniform: float, max_passes: int, tolerance: float
+    held_out: DataFrame, order: int, uniform: float, max_passes: int | None, tolerance: float
 ) -> np.ndarray:
     """For each bucket, the weights of the ``uniform`` probability and of each order's estimate.
 
     ``held_out`` counts the ``events`` of each ``bucket`` and ``estimate_<n>``. A pass is one
     aggregation over it, to one row per bucket. Passes end when one gains less than ``tolerance`` in
-    log-likelihood per event. Each estimate that a bucket can use is credited with one more event,
-    so an unseen bucket mixes evenly and no token is ever impossible.
+    log-likelihood per event; if ``max_passes`` ends them sooner, a warning is logged. Each estimate
+    that a bucket can use is credited with one more event, so an unseen bucket mixes evenly and no
+    token is ever impossible.
     """
     longest = -(-np.arange(order * _MAGNITUDES) // _MAGNITUDES)
     prior = (np.arange(order + 1) <= longest[:, None]).astype(float)
     weights, before = prior / prior.sum(axis=1, keepdims=True), -np.inf
     estimates = [F.lit(uniform), *(F.col(f"estimate_{n}") for n in range(1, order + 1))]
-    for _ in range(max_passes):
+    for _ in repeat(None) if max_passes is None else range(max_passes):
         table = F.from_json(F.lit(json.dumps(weights.tolist())), "array<array<double>>")
         shares = [table[F.col("bucket")][n] * estimate for n, estimate in enumerate(estimates)]
         mixed, events = sum(shares), F.col("events")
@@ -99,6 +104,8 @@ def learn_weights(
         if likelihood - before < tolerance:
             break
         before = likelihood
+    else:
+        log.warning("The mixture weights have not converged after %d passes.", max_passes)
     return weights
 
 
@@ -131,7 +138,7 @@ def score_documents(
     train: Column,
     tune: Column,
     order: int = 3,
-    max_passes: int = 30,
+    max_passes: int | None = None,
     tolerance: float = 1e-3,
 ) -> DataFrame:
     """Score all documents with a model of those for which ``train`` is true.
