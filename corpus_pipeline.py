@@ -4,7 +4,9 @@ Each stage takes all that the stage before it kept. Its result is written as Par
 folder and read back, so a lost executor never costs more than part of one stage.
 
 Rows without ``doc_id`` are left out, and a null text counts as empty. Every stage but the last
-keeps the columns that it is given, whatever their names, and an empty table stays empty.
+keeps the columns that it is given, whatever their names, and an empty table stays empty. Texts of
+any length are processed whole. A repeated row counts once as evidence, and is gone after the second
+stage. Where documents tie, as copies do, the smallest ``doc_id`` stays.
 """
 
 from __future__ import annotations
