@@ -18,6 +18,7 @@ from tidemark.plans import (
     adjustments,
     ads,
     affiliates,
+    bar_history,
     events,
     exports,
     extracts,
@@ -81,7 +82,10 @@ _BATCH_JOBS = (
     maintenance.import_daily_bars,
     maintenance.import_events,
     maintenance.import_ledger,
-    maintenance.compact_bar_history,
+    bar_history.append_bar_history,
+    bar_history.compact_bar_history,
+    maintenance.compact_keyed_table,
+    maintenance.index_table_keys,
     maintenance.copy_actions_and_events,
     maintenance.list_obsolete_paths,
     approval.predict_approvals,

@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -15,6 +16,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def file_of_row(depth: int) -> Column:
+    """The last ``depth`` names in the path of the file that a row is being read from."""
+    address = F.substring_index("_metadata.file_path", "/", -depth)
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 

@@ -99,6 +99,14 @@ def _true_unless_repeated(keys: Sequence[str]) -> Column:
     return F.when(repeated & complete, F.raise_error(message)).otherwise(True)
 
 
+def with_checked_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The same rows; but computing them fails if a key is null or repeated."""
+    complete = all_of(F.col(key).isNotNull() for key in keys)
+    keyless = F.raise_error(f"A row lacks its key {list(keys)}.")
+    is_sound = F.when(complete, _true_unless_repeated(keys)).otherwise(keyless)
+    return rows.withColumn("_is_sound", is_sound).where("_is_sound").drop("_is_sound")
+
+
 def newer_rows(
     target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]
 ) -> DataFrame:

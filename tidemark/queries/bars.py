@@ -21,8 +21,8 @@ from tidemark.operators.bars import (
     resample_to_all,
     sort_bars,
 )
+from tidemark.plans import bar_history
 from tidemark.plans.extracts import extract_session_bars
-from tidemark.plans.maintenance import compact_bar_history
 from tidemark.sinks.layout import by_day
 from tidemark.sinks.loading import delete_dates_from
 from tidemark.sources.landing import read_table, stream_table
@@ -67,7 +67,8 @@ def compact_bar_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Per table and period: the rows before compaction, and what the compacted table holds."""
     warehouse = Warehouse.scratch(spark)
     minute, daily = (read_table(spark, folder, name) for name in ("minute_bars", "daily_bars"))
-    compact_bar_history(minute, daily, warehouse)
+    bar_history.append_bar_history(minute, daily, warehouse)
+    bar_history.compact_bar_history(warehouse)
 
     def report(name: str, raw: DataFrame, period: Column) -> DataFrame:
         period = period.alias("period")

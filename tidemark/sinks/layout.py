@@ -23,16 +23,27 @@ class FileFormat:
     read_options: Mapping[str, str] = field(default_factory=dict)
 
     def read(
-        self, spark: SparkSession, schema: StructType | str, folders: Sequence[str]
+        self,
+        spark: SparkSession,
+        schema: StructType | str,
+        paths: Sequence[str],
+        root: str | None = None,
     ) -> DataFrame:
-        """The rows in ``folders``, of which there may be none."""
-        if not folders:
+        """The rows in some folders or files, of which there may be none.
+
+        Given the ``root`` above them, Spark takes columns of ``schema`` from the folders' labels.
+        """
+        if not paths:
             fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
             nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in fields]
             return spark.range(0).select(*nulls).where(F.lit(False))
-        reader = spark.read.format(self.source).schema(schema)
-        reader = reader.options(recursiveFileLookup="true", **self.read_options)
-        return reader.load([literal_path(folder) for folder in folders])
+        reader = spark.read.format(self.source).schema(schema).options(**self.read_options)
+        if root is None:
+            reader = reader.options(recursiveFileLookup="true")
+        else:
+            # Each write has a folder of its own between the root and the labelled ones.
+            reader = reader.options(basePath=root, ignoreInvalidPartitionPaths="true")
+        return reader.load([literal_path(path) for path in paths])
 
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "encoding": "UTF-8", "lineSep": "\n"}
@@ -66,11 +77,15 @@ class Spread(Enum):
 
 @dataclass(frozen=True)
 class Split:
-    """One level of folders, labelled by a function of some columns."""
+    """One level of folders, labelled by a function of some columns.
+
+    Readers see the label as the partition column ``name``, of the SQL type ``kind``.
+    """
 
     name: str
     columns: tuple[str, ...]
     label: Callable[..., Column]
+    kind: str = "STRING"
 
     def value(self) -> Column:
         """The label of each row's folder."""
@@ -79,7 +94,7 @@ class Split:
 
 def by_day(column: str) -> Split:
     """A folder per date of a date or time column."""
-    return Split("part_day", (column,), date_of)
+    return Split("part_day", (column,), date_of, "DATE")
 
 
 def by_time_of_day(column: str, minutes: int = 60) -> Split:
@@ -88,17 +103,17 @@ def by_time_of_day(column: str, minutes: int = 60) -> Split:
     def first_minute(time: Column) -> Column:
         return F.floor((F.hour(time) * 60 + F.minute(time)) / minutes) * minutes
 
-    return Split("part_minute", (column,), first_minute)
+    return Split("part_minute", (column,), first_minute, "INT")
 
 
 def by_month(column: str) -> Split:
     """A folder per month of a date or time column."""
-    return Split("part_month", (column,), lambda time: F.year(time) * 100 + F.month(time))
+    return Split("part_month", (column,), lambda time: F.year(time) * 100 + F.month(time), "INT")
 
 
 def by_year(column: str) -> Split:
     """A folder per year of a date or time column."""
-    return Split("part_year", (column,), F.year)
+    return Split("part_year", (column,), F.year, "INT")
 
 
 def by_value(column: str) -> Split:

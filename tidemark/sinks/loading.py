@@ -1,10 +1,14 @@
-"""Keyed changes to stored tables. Each rewrites only the parts it touches, in one commit."""
+"""Keyed changes to stored tables, each in one commit.
+
+A change rewrites only the parts that it touches, and an upsert into a :class:`KeyedTable` none.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +16,8 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import DateLike, as_date, date_literal
 from tidemark.operators import keyed
 from tidemark.session import cached, checkpointed
+from tidemark.sinks.key_filters import KeyFilters
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.table import Part, State, Table
 
 WRITE_MODES = ("insert", "upsert", "merge")
@@ -73,11 +79,19 @@ def _stored_matches(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def upsert_into(
-    table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str] = ()
+    table: Table,
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: Sequence[str] = (),
+    state: State | None = None,
 ) -> None:
     """Upsert ``rows``, which hold each key once, except over rows of a higher ``version``."""
     keyed.check_keys(keys, rows)
-    combine_into(table, rows, keys, lambda old, new: keyed.upsert(old, new, keys, version=version))
+    if isinstance(table, KeyedTable):
+        table.upsert(rows, keys, version, state)
+        fold_crowded_parts(table.deltas)
+    else:
+        combine_into(table, rows, keys, partial(keyed.upsert, keys=keys, version=version), state)
 
 
 def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> UpsertReport:
@@ -93,9 +107,19 @@ def upsert_with_report(table: Table, rows: DataFrame, keys: Sequence[str]) -> Up
 
 
 def insert_missing_into(table: Table, rows: DataFrame, keys: Sequence[str]) -> int:
-    """Append one row for each key that the table lacks, and return their number."""
-    stored = table.read() if table.exists() else rows.where(F.lit(False))
-    inserted = table.append(keyed.missing_rows(stored, rows, keys))
+    """Append one row for each key that the table lacks, and return their number.
+
+    Only the files whose :class:`KeyFilters` admit one of the keys are opened.
+    """
+    keyed.check_keys(keys, rows)
+    if not table.exists():
+        return table.append(keyed.missing_rows(rows.where(F.lit(False)), rows, keys))
+    unsettled = []
+    if isinstance(table, KeyedTable):
+        table, unsettled = table.settled, [table.pending_keys(keys)]
+    with cached(rows):
+        known = keyed.concat_batches(KeyFilters(table, keys).possible_matches(rows), *unsettled)
+        inserted = table.append(keyed.missing_rows(known, rows, keys))
     fold_crowded_parts(table)
     return inserted
 

@@ -22,15 +22,17 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from datetime import timedelta
 from itertools import chain
+from math import inf
 from typing import Any
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.files import Folder
 from tidemark.functions.clock import DateLike, as_date, time_literal
+from tidemark.functions.columns import named
 from tidemark.sinks.layout import PARQUET, FileFormat, Split, Spread
 
 #: The folder labels of one part, one per level of the split.
@@ -41,12 +43,14 @@ State = Mapping[str, Any]
 _COMMITS, _SHELVES = "_commits/*.json", "_commits/from-*"
 _COMMITS_PER_SHELF = 1000
 # What Spark calls the folder of a null or empty label.
-_NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
+NO_LABEL = "__HIVE_DEFAULT_PARTITION__"
 _SHARDS_PER_PART = 8
 
 
 @dataclass(frozen=True)
-class _Commit:
+class Commit:
+    """One version of a table."""
+
     number: int = 0
     schema: dict | None = None
     split: dict[str, list[str]] = field(default_factory=dict)
@@ -54,10 +58,15 @@ class _Commit:
     state: dict[str, Any] = field(default_factory=dict)
 
 
-def _part_of(folder: str) -> Part:
+def part_of(folder: str) -> Part:
+    """The part that a folder, named from the table's root, belongs to."""
     return tuple(unquote(level.partition("=")[2]) for level in folder.split("/")[1:])
 
 
+def _commit_of(folder: str) -> int:
+    return int(folder.split("-")[1])
+
+
 class Table:
     """The table at ``path``. Without a declared ``schema`` it takes that of the rows written."""
 
@@ -87,7 +96,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
-        return self._last_commit().number > 0
+        return self.version() > 0
+
+    def version(self) -> int:
+        """The number of the last commit."""
+        return self._last_commit().number
 
     def state(self) -> dict[str, Any]:
         """What jobs have recorded along with their rows."""
@@ -95,7 +108,7 @@ class Table:
 
     def parts(self, min_folders: int = 1) -> set[Part]:
         """The parts that the table has, or those that appends have spread over many folders."""
-        counts = Counter(map(_part_of, self._last_commit().folders))
+        counts = Counter(map(part_of, self._last_commit().folders))
         return {part for part, count in counts.items() if count >= min_folders}
 
     def parts_of(self, rows: DataFrame) -> set[Part] | None:
@@ -107,12 +120,16 @@ class Table:
         if not self.split or not needed <= set(rows.columns):
             return None
         labels = rows.select(*(level.value() for level in self.split)).distinct().collect()
-        return {tuple(label or _NO_LABEL for label in row) for row in labels}
+        return {tuple(label or NO_LABEL for label in row) for row in labels}
 
     def folders(self, parts: Collection[Part] | None = None) -> list[str]:
         """The folders that hold the table or some of its parts, for any other tool to read."""
         return self._locate(self._last_commit(), parts)
 
+    def added(self, after: int = 0, through: float = inf) -> list[str]:
+        """The current folders, named from the root, that a range of commits has brought."""
+        return [name for name in self._last_commit().folders if after < _commit_of(name) <= through]
+
     def obsolete_paths(self) -> list[str]:
         """What the table no longer needs: replaced parts, failed writes and earlier commits.
 
@@ -121,7 +138,7 @@ class Table:
         """
         commit = self._last_commit()
         present = self._folder.find("write-*" + "/*=*" * len(commit.split))
-        settled = {name for name in present if int(name.split("-")[1]) <= commit.number}
+        settled = {name for name in present if _commit_of(name) <= commit.number}
         commits = self._folder.find(_COMMITS) + self._folder.find(f"{_SHELVES}/*.json")
         names = sorted(settled - set(commit.folders)) + commits[:-1]
         return [f"{self.path}/{name}" for name in names]
@@ -129,10 +146,16 @@ class Table:
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows as of now. Only the folders of ``parts`` are listed and scanned."""
         commit = self._last_commit()
-        schema = self._schema if commit.schema is None else StructType.fromJson(commit.schema)
-        if schema is None:
-            raise FileNotFoundError(f"There is no table at {self.path}.")
-        return self._format.read(self.spark, schema, self._locate(commit, parts))
+        return self._scan(commit, parts).drop(*commit.split)
+
+    def scan(self) -> DataFrame:
+        """The rows with their partition columns, by which Spark prunes filters and joins."""
+        return self._scan(self._last_commit(), None)
+
+    def read_at(self, names: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files, named from its root."""
+        paths = [f"{self.path}/{name}" for name in names]
+        return self._format.read(self.spark, self._schema_at(self._last_commit()), paths)
 
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the parts that ``rows`` belong to."""
@@ -164,37 +187,61 @@ class Table:
     ) -> int:
         """In one step, take out ``parts`` (None: all) and add ``rows``; return their number."""
         last = self._last_commit()
-        split = {level.name: list(level.columns) for level in self.split}
+        split = self._split_columns()
+        rows = rows.drop(*split)
         if parts is not None and last.folders and last.split != split:
             raise ValueError(f"{self.path} is split by {last.split}, not by {split}.")
-        kept = [] if parts is None else [f for f in last.folders if _part_of(f) not in parts]
+        kept = [] if parts is None else [f for f in last.folders if part_of(f) not in parts]
         schema = self._schema or rows.schema
         if parts is not None and last.schema is not None:
             schema = _extended(StructType.fromJson(last.schema), schema)
         written, count = self._write(rows, schema, f"write-{last.number + 1}-{uuid.uuid4().hex}")
         state = {**last.state, **(state or {})}
-        self._publish(_Commit(last.number + 1, schema.jsonValue(), split, kept + written, state))
+        self._publish(Commit(last.number + 1, schema.jsonValue(), split, kept + written, state))
         return count
 
     def drop(self, parts: Collection[Part]) -> None:
         """Take whole parts out of the table without reading or rewriting any rows."""
         last = self._last_commit()
-        kept = [folder for folder in last.folders if _part_of(folder) not in parts]
+        kept = [folder for folder in last.folders if part_of(folder) not in parts]
         if kept != last.folders:
             self._publish(replace(last, number=last.number + 1, folders=kept))
 
-    def _locate(self, commit: _Commit, parts: Collection[Part] | None) -> list[str]:
-        chosen = [f for f in commit.folders if parts is None or _part_of(f) in parts]
+    def record(self, state: State) -> None:
+        """Commit a change of the state alone."""
+        last = self._last_commit()
+        self._publish(replace(last, number=last.number + 1, state={**last.state, **state}))
+
+    def _split_columns(self) -> dict[str, list[str]]:
+        return {level.name: list(level.columns) for level in self.split}
+
+    def _schema_at(self, commit: Commit) -> StructType:
+        schema = self._schema if commit.schema is None else StructType.fromJson(commit.schema)
+        if schema is None:
+            raise FileNotFoundError(f"There is no table at {self.path}.")
+        return schema
+
+    def _scan(self, commit: Commit, parts: Collection[Part] | None) -> DataFrame:
+        schema, folders = self._schema_at(commit), self._locate(commit, parts)
+        if not commit.split:
+            return self._format.read(self.spark, schema, folders)
+        kinds = {level.name: level.kind for level in self.split}
+        labels = ", ".join(f"`{name}` {kinds.get(name, 'STRING')}" for name in commit.split)
+        schema = StructType([*schema, *StructType.fromDDL(labels)])
+        return self._format.read(self.spark, schema, folders, self.path)
+
+    def _locate(self, commit: Commit, parts: Collection[Part] | None) -> list[str]:
+        chosen = [f for f in commit.folders if parts is None or part_of(f) in parts]
         return [f"{self.path}/{folder}" for folder in chosen]
 
-    def _last_commit(self) -> _Commit:
+    def _last_commit(self) -> Commit:
         shelves = (f"{shelf}/*.json" for shelf in self._folder.find_from_last(_SHELVES))
         for pattern in chain(shelves, [_COMMITS]):
             for name in self._folder.find_from_last(pattern):
-                return _Commit(**json.loads(self._folder.read_text(name)))
-        return _Commit()
+                return Commit(**json.loads(self._folder.read_text(name)))
+        return Commit(split=self._split_columns())
 
-    def _publish(self, commit: _Commit) -> None:
+    def _publish(self, commit: Commit) -> None:
         first = commit.number - commit.number % _COMMITS_PER_SHELF
         shelf = f"_commits/from-{first:012d}" if first else "_commits"
         self._folder.publish_text(f"{shelf}/{commit.number:012d}.json", json.dumps(asdict(commit)))
@@ -206,22 +253,26 @@ class Table:
         absent = {name for level in self.split for name in level.columns} - set(rows.columns)
         if absent:
             rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
-        rows = rows.select("*", *(level.value() for level in self.split))
-        if self._spread is Spread.BALANCED:
-            rows = self._balanced(rows, levels)
-        elif self._spread is Spread.RANGED:
-            rows = rows.repartitionByRange(*order)
+        rows = self._dealt_out(rows.select("*", *(level.value() for level in self.split)), levels)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if order:
             rows = rows.sortWithinPartitions(*order)
 
-        writer = rows.select(*schema.names, *levels).write.partitionBy(*levels)
+        writer = rows.select(*map(named, schema.names), *levels).write.partitionBy(*levels)
         writer = writer.format(self._format.source).options(**self._format.write_options)
-        writer.save(f"{self.path}/{name}")
+        self._save(writer, f"{self.path}/{name}")
         count = written.get["rows"]
         return (self._folder.find(name + "/*=*" * len(levels)) if count else []), count
 
+    def _save(self, writer: DataFrameWriter, folder: str) -> None:
+        writer.save(folder)
+
+    def _dealt_out(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
+        if self._spread is Spread.RANGED:
+            return rows.repartitionByRange(*levels, *self._order)
+        return self._balanced(rows, levels) if self._spread is Spread.BALANCED else rows
+
     def _balanced(self, rows: DataFrame, levels: Sequence[str]) -> DataFrame:
         """Cut each part into a few shards; Spark then joins small shards and splits large ones."""
         keys = list(levels)
@@ -247,6 +298,6 @@ def _conformed(rows: DataFrame, schema: StructType) -> DataFrame:
     changes = {}
     for column in schema:
         if present.get(column.name) != column.dataType.simpleString():
-            value = F.col(column.name) if column.name in present else F.lit(None)
+            value = named(column.name) if column.name in present else F.lit(None)
             changes[column.name] = value.cast(column.dataType)
     return rows.withColumns(changes) if changes else rows

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tidemark.sinks.loading import Combine, combine_into, fold_crowded_parts
+from tidemark.sinks.loading import Combine, combine_into, fold_crowded_parts, upsert_into
 from tidemark.sinks.table import Table
 from tidemark.warehouse import Warehouse
 
@@ -49,6 +49,13 @@ class Batch:
         if not self._is_in(table):
             combine_into(table, rows, keys, combine, self._mark)
 
+    def upsert(
+        self, table: Table, rows: DataFrame, keys: Sequence[str], version: Sequence[str]
+    ) -> None:
+        """Upsert ``rows`` except over those of a higher ``version``, once."""
+        if not self._is_in(table):
+            upsert_into(table, rows, keys, version, self._mark)
+
 
 def start_stream(
     name: str,

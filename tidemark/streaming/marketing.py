@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.operators.ads import CAMPAIGN_DAY, figure_sums, normalize_ad_rows
-from tidemark.operators.keyed import concat_batches, upsert_newer
+from tidemark.operators.keyed import concat_batches
 from tidemark.operators.payouts import newest_records, normalize_records
 from tidemark.operators.rejects import split_incomplete
 from tidemark.session import cached
@@ -56,18 +56,16 @@ def stream_payouts(
 ) -> StreamingQuery:
     """Apply order revisions to the ledger such that a late, older fetch never undoes a newer one.
 
+    A batch appends one delta per order and reads nothing; versions are compared on reading.
     The ledger gains the column ``record_id``, which orders two records of one fetch.
     """
     ledger = warehouse.ledger()
     quarantine = warehouse.table("quarantine/streamed_payout_records")
 
-    def revised(stored: DataFrame, new: DataFrame) -> DataFrame:
-        return upsert_newer(stored, new, ["id"], ["updated_date", "record_id"])
-
     def handle(batch: Batch) -> None:
         usable, rejected = split_incomplete(normalize_records(batch.rows), ["id", "sale_amount"])
         revisions = newest_records(usable).withColumnRenamed("fetched_at", "updated_date")
-        batch.combine(ledger, revisions, ["id"], revised)
+        batch.upsert(ledger, revisions, ["id"], ["updated_date", "record_id"])
         batch.append(quarantine, rejected)
 
     return start_stream("payouts", records, warehouse, handle, interval)

@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.functions.resolutions import DAY, resolution_minutes
 from tidemark.session import scratch_folder
+from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.layout import TEXT, Spread, by_day, by_month, by_year
 from tidemark.sinks.table import Table
 
@@ -27,8 +28,9 @@ EVENTS = """
 class Warehouse:
     """The tables under one root folder.
 
-    ``buckets`` is the number of folders per year of the adjusted history. Choose it before the
-    first load, such that rewriting one folder is cheap.
+    ``buckets`` is the number of folders per year of the adjusted history, and of files per write
+    and period of the bar histories. Choose it before the first load, such that one task handles a
+    bucket with ease.
     """
 
     spark: SparkSession
@@ -46,15 +48,17 @@ class Warehouse:
 
     def table(self, name: str, schema: str | None = None, **layout: Any) -> Table:
         """Any table by name. Reading a whole Parquet table needs no schema or layout."""
+        if schema is None and not layout:
+            return KeyedTable.at(self.spark, self.path(name)) or Table(self.spark, self.path(name))
         return Table(self.spark, self.path(name), schema, **layout)
 
-    def keyed(self, name: str, keys: Sequence[str], time: str) -> Table:
+    def keyed(self, name: str, keys: Sequence[str], time: str) -> KeyedTable:
         """A table that is changed by key, split by the month of ``time``.
 
-        Changes cluster in recent months, so an upsert leaves the settled ones alone. A hash of the
-        keys would spread even a small batch over all folders.
+        Changes cluster in recent months, so folding them in leaves the settled ones alone. A hash
+        of the keys would spread even a few changes over all folders.
         """
-        return self.table(name, split=[by_month(time)], order=keys)
+        return KeyedTable(self.spark, self.path(name), keys, time)
 
     def per_run(self, name: str, schema: str | None = None, **layout: Any) -> Table:
         """A table with a folder per ``run_date``, which a repeated run replaces."""
@@ -76,6 +80,6 @@ class Warehouse:
         layout = {"order": ["symbol"], "file_format": TEXT, "spread": Spread.RANGED}
         return self.per_run("digests", "paragraph STRING", **layout)
 
-    def ledger(self) -> Table:
+    def ledger(self) -> KeyedTable:
         """Affiliate orders, one per ``id``."""
         return self.keyed("payout_ledger", ["id"], "order_time")
