@@ -1,7 +1,10 @@
 """Licence texts and notices are found however they are laid out. Authors here are made up."""
 
+import random
+import re
 import textwrap
 from collections import Counter
+from itertools import groupby, pairwise
 
 import pyarrow as pa
 import pytest
@@ -77,7 +80,7 @@ def test_wordings_are_found_inside_longer_sentences(spark):
         "Copyright 2020 Acme Inc, all rights reserved": [("All-Rights-Reserved", 1.0, 25, 44)],
         # Each bigram of this sentence is in some template.
         "This software is licensed under the\nMIT License.": [("MIT", 1.0, 17, 47)],
-        "This work is licensed under CC BY 3.0 for now": [],
+        "This work is licensed under CC BY 3.0 for now": [("CC-BY-3.0", 8 / 9, 0, 45)],
         # A window does not reach into the next text.
         "We keep all rights": [],
         "reserved seats": [],
@@ -87,13 +90,81 @@ def test_wordings_are_found_inside_longer_sentences(spark):
 
 
 def test_every_template_is_found_when_it_is_quoted(spark):
-    quotes = [(key, wording.strip("\n./")) for key, wording in standard_templates()]
+    quotes = [(key, wording.strip("\n./«»")) for key, wording in standard_templates()]
     docs = as_frame(spark, documents([f"It says {quote} in small print" for _, quote in quotes]))
     for (key, quote), (_, [match]) in zip(quotes, rows_of(scan_licenses(docs)), strict=True):
         assert match.license == key
         assert match.start <= 8 and match.end >= 8 + len(quote)
 
 
+def test_no_passage_gets_a_version_or_variant_that_it_does_not_state(spark):
+    header = FULL_TEXTS["GPL-2.0"]
+    cases = {
+        header.replace("version 2", "version 1"): "GPL-1.0",
+        header.replace("version 2", "version 7"): "GPL",
+        header.replace("GNU General", "GNU Library General"): "LGPL-2.0",
+        header.replace("GNU General", "GNU Lesser General"): "LGPL",
+        "This work is licensed under the GNU General Public License, version 1.": "GPL-1.0",
+        "This work is licensed under the GNU General Public License.": "GPL",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n    Version 3, 29 June 2007": "LGPL-3.0",
+        "Photo licensed under CC BY-NC 2.0": "CC-BY-NC-2.0",
+        "Photo licensed under CC BY-NC 3.0": "CC-BY-NC-3.0",
+        "This work is licensed under CC BY-NC-ND 5.0": "CC-BY-NC-ND",
+        "Licensed under the Apache License, Version 1.1": "Apache",
+    }
+    found = rows_of(scan_licenses(as_frame(spark, documents(cases), 1)))
+    assert [[match.license for match in row[1]] for row in found] == [[k] for k in cases.values()]
+
+
+def plain_scan(text, templates, threshold):
+    """Compare every passage and window with every template, and settle overlaps by extent."""
+    words = list(re.finditer(r"\w+", text))
+    pairs = list(pairwise(word[0] for word in words))
+    bags = [Counter(pairwise(wording.split())) for _, wording in templates]
+
+    def cut_at(separator):
+        gaps = (text[before.end() : after.start()] for before, after in pairwise(words))
+        cuts = [at for at, gap in enumerate(gaps, 1) if re.search(separator, gap)]
+        return list(pairwise([0, *cuts, len(words)]))
+
+    def is_licence_like(sentence):
+        own = pairs[sentence[0] : sentence[1] - 1]
+        return 2 * sum(any(pair in bag for bag in bags) for pair in own) >= len(own)
+
+    sentences = cut_at(r"\n|\. ")
+    runs = [list(run) for _, run in groupby(sentences, is_licence_like)]
+    passages = {(0, len(words)), *cut_at("\n"), *sentences, *((r[0][0], r[-1][1]) for r in runs)}
+    for bag in bags:
+        for start in range(len(pairs)):
+            own = [at for at in range(len(pairs))[start:][: bag.total()] if pairs[at] in bag]
+            if start in own and len(own) >= threshold * bag.total():
+                passages.add((start, own[-1] + 2))
+
+    found, taken = [], set()
+    for start, end in passages:
+        passage = " ".join(word[0] for word in words[start:end])
+        closeness, key = min((-dice(passage, wording), key) for key, wording in templates)
+        if -closeness >= threshold:
+            found.append((closeness * (end - start), start, end, key, -closeness))
+    for _, start, end, *match in sorted(found):
+        if taken.isdisjoint(range(start, end)):
+            taken.update(range(start, end))
+            yield *match, words[start].start(), words[end - 1].end()
+
+
+def test_the_scan_equals_a_plain_comparison_of_all_passages_and_templates(spark):
+    chance = random.Random(4)
+
+    def text(words, separators):
+        return "".join(chance.choice("abcd") + chance.choice(separators) for _ in range(words))
+
+    templates = [(f"L{words}", text(words, " ")) for words in (3, 5, 8, 13)]
+    texts = [text(words % 40, [*"     \n", ". "]) for words in range(400)]
+    expected = [list(plain_scan(one, templates, 0.75)) for one in texts]
+    found = rows_of(scan_licenses(as_frame(spark, documents(texts)), templates, 0.75))
+    assert found == list(enumerate(expected)) and sum(map(len, expected)) > 100
+
+
 def test_own_templates_and_ties(spark):
     templates = [("Z", "free for all friends"), ("A", "free for all cats")]
     result = scan_licenses(as_frame(spark, documents(["Free for all!"])), templates, 0.8)

@@ -1,7 +1,14 @@
-"""The wording of common public licences: full texts, standard headers and one-line notices."""
+"""The wording of common public licences: full texts, titles, standard headers and notices.
+
+Related licences differ in a word or a digit, which a similarity cannot weigh. So a passage must
+hold whatever a wording has in «guillemets». Where it states no known version, a wording without one
+names the family, such as ``GPL`` or ``CC-BY-NC``.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 # The published texts of short licences, and the headers that long ones ask for.
 _MIT = """
 Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
@@ -55,8 +62,8 @@ endorse or promote products derived from this software without specific prior wr
 """
 
 _APACHE_HEADER = """
-Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
-compliance with the License. You may obtain a copy of the License at
+Licensed under the «Apache License, Version 2.0» (the "License"); you may not use this file except
+in compliance with the License. You may obtain a copy of the License at
 http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License
 is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or
@@ -66,27 +73,50 @@ License.
 
 _GNU_HEADER = """
 This program is free software: you can redistribute it and/or modify it under the terms of the
-{name} as published by the Free Software Foundation, either version {version} of the License, or
-(at your option) any later version.
+«{name}» as published by the Free Software Foundation{choice}.
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
 even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 for more details.
 You should have received a copy of the {name} along with this program.
 """
+_GNU_CHOICE = ", either «version {}» of the License, or (at your option) any later version"
+
+_DOCUMENTATION_HEADER = """
+Permission is granted to copy, distribute and/or modify this document under the terms of the
+«{name}»{choice} published by the Free Software Foundation; with no Invariant Sections, no
+Front-Cover Texts, and no Back-Cover Texts.
+"""
+_DOCUMENTATION_CHOICE = ", «Version {}» or any later version"
 
 _MOZILLA_HEADER = """
-This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of
+This Source Code Form is subject to the terms of the «Mozilla Public License, v. 2.0». If a copy of
 the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
-# The name and version of each GNU licence.
-_GNU = {
-    "GPL-2.0": ("GNU General Public License", "2"),
-    "GPL-3.0": ("GNU General Public License", "3"),
-    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
-    "LGPL-3.0": ("GNU Lesser General Public License", "3"),
-    "AGPL-3.0": ("GNU Affero General Public License", "3"),
-}
+_OLD_MOZILLA_HEADER = """
+The contents of this file are subject to the «Mozilla Public License Version 1.1» (the "License");
+you may not use this file except in compliance with the License.
+"""
+
+_ARTISTIC_PREAMBLE = """
+The intent of this document is to state the conditions under which a Package may be copied, such
+that the Copyright Holder maintains some semblance of artistic control over the development of the
+package
+"""
+
+# Each GNU licence: its family, its kind, and the version and date in its title.
+_GNU = (
+    ("GPL", "General Public", "1", "February 1989"),
+    ("GPL", "General Public", "2", "June 1991"),
+    ("GPL", "General Public", "3", "29 June 2007"),
+    ("LGPL", "Library General Public", "2", "June 1991"),
+    ("LGPL", "Lesser General Public", "2.1", "February 1999"),
+    ("LGPL", "Lesser General Public", "3", "29 June 2007"),
+    ("AGPL", "Affero General Public", "3", "19 November 2007"),
+    ("GFDL", "Free Documentation", "1.1", "March 2000"),
+    ("GFDL", "Free Documentation", "1.2", "November 2002"),
+    ("GFDL", "Free Documentation", "1.3", "3 November 2008"),
+)
 
 # The Creative Commons licences, and what their abbreviations stand for.
 _COMMONS = ("BY", "BY-SA", "BY-NC", "BY-ND", "BY-NC-SA", "BY-NC-ND")
@@ -96,16 +126,29 @@ _COMMONS_TERMS = {
     "NC": "NonCommercial",
     "ND": "NoDerivatives",
 }
+_COMMONS_EDITIONS = {
+    "1.0": "Generic",
+    "2.0": "Generic",
+    "2.5": "Generic",
+    "3.0": "Unported",
+    "4.0": "International",
+}
 
 # How other licences are referred to in a sentence.
 _NAMES = {
-    "MIT": ["the MIT License"],
-    "ISC": ["the ISC License"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "the Apache 2.0 License"],
-    "MPL-2.0": ["the Mozilla Public License, Version 2.0"],
-    "CC0-1.0": ["CC0 1.0", "CC0 1.0 Universal"],
+    "MIT": ["the «MIT License»"],
+    "ISC": ["the «ISC License»"],
+    "BSD": ["the «BSD License»"],
+    "BSD-2-Clause": ["the «BSD 2-Clause» License"],
+    "BSD-3-Clause": ["the «BSD 3-Clause» License"],
+    "Apache": ["the «Apache License»"],
+    "Apache-2.0": ["the «Apache License, Version 2.0»", "the «Apache 2.0» License"],
+    "Artistic": ["the «Artistic License»"],
+    "Artistic-2.0": ["the «Artistic License 2.0»"],
+    "MPL": ["the «Mozilla Public License»"],
+    "MPL-1.1": ["the «Mozilla Public License, Version 1.1»"],
+    "MPL-2.0": ["the «Mozilla Public License, Version 2.0»"],
+    "CC0-1.0": ["«CC0 1.0»", "«CC0 1.0» Universal"],
 }
 
 # The usual ways to say that a work is under a licence.
@@ -119,6 +162,35 @@ _NOTICES = (
 )
 
 
+def _notices(key: str, *names: str) -> list[tuple[str, str]]:
+    wordings = [notice.format(name) for notice in _NOTICES for name in names]
+    return [(key, wording) for wording in (f"SPDX-License-«Identifier: {key}»", *wordings)]
+
+
+def _gnu_templates() -> Iterator[tuple[str, str]]:
+    for family, kind, version, published in _GNU:
+        key, name = f"{family}-{float(version)}", f"GNU {kind} License"
+        header, choice = _GNU_HEADER, _GNU_CHOICE
+        if family == "GFDL":
+            header, choice = _DOCUMENTATION_HEADER, _DOCUMENTATION_CHOICE
+        yield key, header.format(name=name, choice=choice.format(version))
+        yield key, f"«{name} Version {version}», {published}"
+        yield from _notices(key, f"the «{name}, version {version}»", f"the «{name} v{version}»")
+        yield family, header.format(name=name, choice="")
+        yield from _notices(family, f"the «{name}»")
+
+
+def _commons_templates() -> Iterator[tuple[str, str]]:
+    for short in _COMMONS:
+        name = "Commons " + "-".join(_COMMONS_TERMS[part] for part in short.split("-"))
+        yield from _notices(f"CC-{short}", f"«CC {short}»", f"a Creative «{name}»")
+        for version, edition in _COMMONS_EDITIONS.items():
+            # The shorter spelling was given up with version 4.0.
+            spelled = name if version == "4.0" else name.replace("NoDerivatives", "NoDerivs")
+            in_full = f"a Creative «{spelled} {version}» {edition} License"
+            yield from _notices(f"CC-{short}-{version}", f"«CC {short} {version}»", in_full)
+
+
 def standard_templates() -> list[tuple[str, str]]:
     """Pairs of a licence's identifier and one wording of it."""
     templates = [
@@ -127,18 +199,13 @@ def standard_templates() -> list[tuple[str, str]]:
         ("BSD-2-Clause", _BSD.format(third_clause="")),
         ("BSD-3-Clause", _BSD.format(third_clause=_BSD_THIRD_CLAUSE)),
         ("Apache-2.0", _APACHE_HEADER),
+        ("Artistic-1.0", _ARTISTIC_PREAMBLE),
+        ("MPL-1.1", _OLD_MOZILLA_HEADER),
         ("MPL-2.0", _MOZILLA_HEADER),
+        ("CC0-1.0", "Creative Commons Legal Code «CC0 1.0» Universal"),
         ("All-Rights-Reserved", "All rights reserved"),
+        *_gnu_templates(),
+        *_commons_templates(),
+        *(template for key, names in _NAMES.items() for template in _notices(key, *names)),
     ]
-    names = dict(_NAMES)
-    for key, (name, version) in _GNU.items():
-        templates.append((key, _GNU_HEADER.format(name=name, version=version)))
-        names[key] = [f"the {name}, version {version}", f"the {name} v{version}"]
-    for short in _COMMONS:
-        terms = "-".join(_COMMONS_TERMS[part] for part in short.split("-"))
-        spelled_out = f"a Creative Commons {terms} 4.0 International License"
-        names[f"CC-{short}-4.0"] = [f"CC {short} 4.0", spelled_out]
-    for key, spellings in names.items():
-        templates.append((key, f"SPDX-License-Identifier: {key}"))
-        templates += [(key, notice.format(name)) for notice in _NOTICES for name in spellings]
-    return templates
+    return list(dict.fromkeys(templates))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
@@ -56,6 +57,12 @@ class TemplateSet:
         self._sizes = [len(own[at]) for at in order]
         self._licenses = [templates[at][0] for at in order]
         self._bags = [Counter(np.searchsorted(self._bigrams, own[at]).tolist()) for at in order]
+        self._required = [self._required_bigrams(templates[at][1]) for at in order]
+
+    def _required_bigrams(self, wording: str) -> set[int]:
+        words = split_terms(pa.array(re.findall("«([^»]*)»", wording), pa.string())).words
+        places = [at for start, end in pairwise(words.offsets) for at in range(start, end - 1)]
+        return set(self.bigrams(words)[places].tolist())
 
     def _pairs(self, words: Words) -> np.ndarray:
         """A code for each word with the next, or -1 if the templates lack either."""
@@ -104,6 +111,7 @@ class TemplateSet:
         scored = (
             (self._licenses[at], 2 * (bag & self._bags[at]).total() / (size + self._sizes[at]))
             for at in within
+            if self._required[at] <= bag.keys()
         )
         reached = [match for match in scored if match[1] >= threshold]
         return min(reached, key=lambda match: (-match[1], match[0]), default=None)
@@ -159,6 +167,7 @@ def scan_licenses(
     """Each document's ``doc_id`` and its licence ``matches``, the most extensive first.
 
     ``templates`` are pairs of a licence and a wording; by default those of common public licences.
+    What a wording has in «guillemets», two words or more, must be in the passage as it stands.
     Case, punctuation, layout and British spellings are normalised away. The whole text, each line,
     each sentence, each run of licence-like sentences and each window of a template's size is
     compared. A match has the ``license``, a ``dice`` coefficient of at least ``threshold``, and its
