@@ -10,7 +10,9 @@ from hypothesis import strategies as st
 
 from tests.support import NAN, arrow_table, frame, rows_of, sample_folder
 from tidemark.llm import exact_spectrum, queries, whitening
-from tidemark.llm.whitening import EMBEDDINGS, fit_whitening, identity_error, on_grid, whiten
+from tidemark.llm.whitening import fit_whitening, identity_error, on_grid, whiten
+
+EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
 
 
 def polynomial_of(matrix):

@@ -21,8 +21,6 @@ from tidemark.llm import exact_spectrum
 from tidemark.llm.arrays import CHUNK_BYTES, chunks
 from tidemark.llm.stages import map_records
 
-EMBEDDINGS = "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT"
-
 # Bounds the scatter matrix, which every task of the fit gets.
 MAX_DIMENSIONS = 2048
 
