@@ -22,8 +22,8 @@ from tidemark.functions.clock import (
 )
 from tidemark.functions.columns import nan_to_null, without_nan
 from tidemark.operators.bars import DAILY_KEY, OHLCV, PRICES, has_price, ohlcv_of_bars
-from tidemark.operators.daily import trading_days
-from tidemark.operators.keyed import latest_by_key
+from tidemark.operators.intervals import join_date_ranges
+from tidemark.operators.keyed import concat_batches, latest_by_key
 from tidemark.operators.ticks import daily_bars_of_ticks
 
 ACTION_KEY = ("symbol", "ex_date")
@@ -31,6 +31,9 @@ ACTION_KEY = ("symbol", "ex_date")
 # Where a symbol's first adjustment range starts.
 FIRST_RANGE_START = "1970-01-01"
 
+# The bins of a lookup: long enough that ranges have few copies, short enough to split a symbol.
+_DAILY_BIN_DAYS, _INTRADAY_BIN_DAYS = 128, 2
+
 
 def current_actions(stored: DataFrame) -> DataFrame:
     """The last inserted row of each action, completed where it leaves values open.
@@ -112,17 +115,35 @@ def with_factor(days: DataFrame, rates: DataFrame) -> DataFrame:
     )
 
 
+def look_up_factor(rows: DataFrame, day: Column, ranges: DataFrame, bin_days: int) -> DataFrame:
+    """Add the ``factor`` that :func:`adjustment_ranges` hold for each row's ``symbol`` and ``day``.
+
+    This gives what :func:`with_factor` does, but for any number of rows per date, and without
+    bringing a symbol's rows together. A symbol's first range reaches back without limit.
+    """
+    is_later = F.col("max_date") > F.min("max_date").over(Window.partitionBy("symbol"))
+    start = F.when(is_later, F.col("min_date")).alias("min_date")
+    factors = ranges.select("symbol", start, "max_date", F.col("adjust_cum_rate").alias("factor"))
+    found = join_date_ranges(rows, day, factors, ("min_date", "max_date"), ["symbol"], bin_days)
+    return found.withColumn("factor", F.coalesce("factor", F.lit(1.0)))
+
+
 def _scaled_prices(prefix: str = "") -> dict[str, Column]:
     return {f"{prefix}{name}": F.col(name) * F.col("factor") for name in PRICES}
 
 
-def adjusted_history(daily: DataFrame, rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Current daily bars with their ``factor``, and each ``adjusted_*`` price beside the raw."""
-    scaled = with_factor(daily, rates).withColumns(_scaled_prices("adjusted_"))
+def beside_raw_prices(factored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Daily bars that have their ``factor``, with each ``adjusted_*`` price beside the raw."""
     pairs = [column for name in PRICES for column in (name, f"adjusted_{name}")]
+    scaled = factored.withColumns(_scaled_prices("adjusted_"))
     return scaled.select(*DAILY_KEY, "factor", *pairs, "volume", *keep)
 
 
+def adjusted_history(daily: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Current daily bars, raw and adjusted by the factors of :func:`adjustment_ranges`."""
+    return beside_raw_prices(look_up_factor(daily, F.col("bar_date"), ranges, _DAILY_BIN_DAYS))
+
+
 def adjusted_daily_bars(daily: DataFrame, rates: DataFrame) -> DataFrame:
     """Current daily bars with adjusted prices in place of the raw ones."""
     return with_factor(daily, rates).withColumns(_scaled_prices()).select(*DAILY_KEY, *OHLCV)
@@ -134,16 +155,10 @@ def adjusted_closes(closes: DataFrame, rates: DataFrame) -> DataFrame:
     return with_factor(closes, rates).select(*DAILY_KEY, adjusted)
 
 
-def adjusted_intraday_bars(bars: DataFrame, rates: DataFrame) -> DataFrame:
-    """Intraday bars with their ``factor`` and adjusted prices.
-
-    The factor is computed once per symbol and date and joined back, so that the bars themselves are
-    never sorted by symbol.
-    """
-    dated = bars.withColumn("bar_date", date_of("bar_time"))
-    factors = with_factor(trading_days(dated), rates).where(F.col("factor") != 1)
-    joined = dated.join(factors, list(DAILY_KEY), "left").fillna({"factor": 1.0})
-    return joined.withColumns(_scaled_prices()).select("symbol", "bar_time", "factor", *OHLCV)
+def adjusted_intraday_bars(bars: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Intraday bars with their ``factor`` from :func:`adjustment_ranges`, and adjusted prices."""
+    factored = look_up_factor(bars, date_of("bar_time"), ranges, _INTRADAY_BIN_DAYS)
+    return factored.withColumns(_scaled_prices()).select("symbol", "bar_time", "factor", *OHLCV)
 
 
 def adjusted_weekly_bars(daily: DataFrame, rates: DataFrame) -> DataFrame:
@@ -155,12 +170,15 @@ def adjusted_weekly_bars(daily: DataFrame, rates: DataFrame) -> DataFrame:
 
 
 def history_plus_live(
-    daily: DataFrame, rates: DataFrame, ticks: DataFrame, today: DateLike
+    daily: DataFrame, rates: DataFrame, ticks: DataFrame, today: DateLike, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """Adjusted history before ``today``, followed by unadjusted bars made from the live ticks."""
+    """Adjusted history before ``today``, followed by unadjusted bars made from the live ticks.
+
+    The history's columns to ``keep`` come last, and are null for live bars.
+    """
     today = as_date(today)
-    history = adjusted_daily_bars(daily.where(F.col("bar_date") < date_literal(today)), rates)
+    earlier = with_factor(daily.where(F.col("bar_date") < date_literal(today)), rates)
+    history = earlier.withColumns({**_scaled_prices(), "is_live": F.lit(False)})
     live = daily_bars_of_ticks(ticks.where(F.col("tick_time") >= time_literal(today)))
-    return history.withColumn("is_live", F.lit(False)).unionByName(
-        live.withColumn("is_live", F.lit(True))
-    )
+    columns = (*DAILY_KEY, *OHLCV, "is_live", *keep)
+    return concat_batches(history.select(*columns), live.withColumn("is_live", F.lit(True)))

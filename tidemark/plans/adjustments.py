@@ -12,25 +12,31 @@ from tidemark.functions.columns import without_nan
 from tidemark.operators import adjustment
 from tidemark.operators.bars import DAILY_KEY, DAILY_VERSION, OHLCV, current_daily_bars
 from tidemark.operators.keyed import latest_by_key, upsert
-from tidemark.session import checkpointed
-from tidemark.sinks.layout import by_hash, by_value, by_year
+from tidemark.session import checkpointed, in_parallel
+from tidemark.sinks.layout import Spread, by_hash, by_value, by_year
 from tidemark.sinks.loading import combine_into
 from tidemark.sinks.table import Table
 from tidemark.sources.landing import SCHEMAS
 from tidemark.warehouse import Warehouse
 
 
-def screened_rates(actions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The usable rates of stored actions. Actions without one are quarantined for correction."""
-    current = adjustment.current_actions(actions)
-    warehouse.table("quarantine/corporate_actions").overwrite(current.where(~F.col("is_valid")))
-    return adjustment.usable_rates(current)
-
+def publish_adjustment_ranges(
+    actions: DataFrame,
+    warehouse: Warehouse,
+    as_of: DateLike | None = None,
+    active_only: bool = False,
+) -> DataFrame:
+    """Rebuild the lookup table of date ranges and factors, and return it.
 
-def publish_adjustment_ranges(actions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild the lookup table of date ranges and factors, and return it."""
-    table = warehouse.table("adjustment_ranges", order=["symbol", "max_date"])
-    table.overwrite(adjustment.adjustment_ranges(screened_rates(actions, warehouse)))
+    Actions without a usable rate are quarantined for correction.
+    """
+    current = adjustment.current_actions(actions)
+    ranges = adjustment.adjustment_ranges(adjustment.usable_rates(current, as_of, active_only))
+    # Both results leave the shuffle that made them in tasks of a fitting size.
+    table = warehouse.table("adjustment_ranges", order=["symbol", "max_date"], spread=Spread.AS_IS)
+    quarantine = warehouse.table("quarantine/corporate_actions", spread=Spread.AS_IS)
+    set_aside = partial(quarantine.overwrite, current.where(~F.col("is_valid")))
+    in_parallel(warehouse.spark, partial(table.overwrite, ranges), set_aside)
     return table.read()
 
 
@@ -41,8 +47,8 @@ def publish_adjusted_history(
     view: str = "adjusted_daily_history",
 ) -> DataFrame:
     """Offer raw and adjusted daily prices side by side as a SQL view, and return it."""
-    rates = screened_rates(actions, warehouse)
-    history = adjustment.adjusted_history(current_daily_bars(daily_bars), rates)
+    ranges = publish_adjustment_ranges(actions, warehouse)
+    history = adjustment.adjusted_history(current_daily_bars(daily_bars), ranges)
     history.createOrReplaceTempView(view)
     return history
 
@@ -99,7 +105,7 @@ def _rates(warehouse: Warehouse, state: dict) -> DataFrame:
 def _adjusted(bars: DataFrame, rates: DataFrame) -> DataFrame:
     """Each bar's last version, adjusted; it keeps its ``insert_seq``."""
     current = without_nan(latest_by_key(bars, DAILY_KEY, DAILY_VERSION))
-    return adjustment.adjusted_history(current, rates, DAILY_VERSION)
+    return adjustment.beside_raw_prices(adjustment.with_factor(current, rates), DAILY_VERSION)
 
 
 def build_adjusted_table(

@@ -58,9 +58,9 @@ def adjusted_minute_bars(
     """Minute bars adjusted as known on ``as_of``, so that a backtest cannot look ahead."""
     minute = read_table(spark, folder, "minute_bars")
     known = current_minute_bars(minute.where(date_of("bar_time") <= date_literal(as_of)))
-    actions = adjustment.current_actions(read_table(spark, folder, "corporate_actions"))
-    rates = adjustment.usable_rates(actions, as_of, active_only=True)
-    return adjustment.adjusted_intraday_bars(known, rates)
+    actions, warehouse = read_table(spark, folder, "corporate_actions"), Warehouse.scratch(spark)
+    ranges = adjustments.publish_adjustment_ranges(actions, warehouse, as_of, active_only=True)
+    return adjustment.adjusted_intraday_bars(known, ranges)
 
 
 def adjusted_weekly_bars(spark: SparkSession, folder: str) -> DataFrame:
