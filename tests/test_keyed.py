@@ -4,9 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.support import frame, rows_of
-from tidemark.functions.typed import read_json, read_whole
 from tidemark.operators import keyed
-from tidemark.operators.mapping import map_columns, map_records
 from tidemark.operators.rejects import split_incomplete
 
 
@@ -44,7 +42,8 @@ def test_a_source_that_repeats_a_key_fails(spark, target):
 
 def test_an_older_version_never_replaces_a_newer_one(spark, target):
     source = frame(spark, "id BIGINT, amount DOUBLE", [(1, 9), (2, 25), (2, 21), (3, 1)])
-    merged = keyed.upsert_newer(target, source, ["id"], ["amount"])
+    newest = keyed.latest_by_key(source, ["id"], ["amount"])
+    merged = keyed.upsert(target, newest, ["id"], version=["amount"])
     assert rows_of(merged) == [(1, 10, "x"), (2, 25, "y"), (3, 1, None)]
 
 
@@ -67,42 +66,3 @@ def test_incomplete_rows_are_set_aside_with_every_reason(spark):
     )
     assert rows_of(complete) == [(1, 2)]
     assert rows_of(rejected, "reason") == [("no usable a; no usable b",)]
-
-
-MAPPING = {
-    "field": "c",
-    "absent": "z",
-    "first": ["a", "b", "c"],
-    "null_stays": {"source": "a", "default": 9},
-    "defaulted": {"source": "z", "default": 9},
-    "text": {"default": "web"},
-    "number": 5,
-}
-MAPPED = [(7, None, 0, None, 9, "web", 5)]
-
-
-@pytest.fixture
-def open_record(spark):
-    text = frame(spark, "json STRING", [('{"a": null, "b": 0, "c": 7, "d.e": "extra"}',)])
-    return text.select(read_json("json", "MAP<STRING, STRING>").alias("record"))
-
-
-def test_a_mapping_over_columns(spark):
-    rows = frame(spark, "a INT, b INT, c INT", [(None, 0, 7)])
-    assert rows_of(map_columns(rows, MAPPING)) == MAPPED
-
-
-def test_a_mapping_over_open_records(open_record):
-    assert rows_of(map_records(open_record, dict.fromkeys("abcz", read_whole), MAPPING)) == MAPPED
-
-
-def test_without_a_mapping_every_field_keeps_its_name(target, open_record):
-    assert map_columns(target).columns == target.columns
-    mapped = map_records(open_record, {"c": read_whole}).first().asDict()
-    assert mapped == {"c": 7, "a": None, "b": "0", "d.e": "extra"}
-
-
-def test_targets_pick_and_order_columns(target):
-    assert map_columns(target, targets=["note", "region", "id"]).columns == ["note", "id"]
-    with pytest.raises(ValueError, match="None of the targets"):
-        map_columns(target, targets=["region"])

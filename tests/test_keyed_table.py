@@ -141,7 +141,7 @@ def test_each_of_twenty_stream_batches_writes_only_its_own_orders(spark, warehou
     stored = [{"id": n, "order_time": f"2026-0{n % 4 + 3}-10 08:00:00"} for n in range(2000)]
     import_ledger(frame(spark, "payout_ledger", stored), warehouse)
     for batch in range(20):
-        revised = [b.payout_record(str(n), status=f"batch {batch}") for n in range(batch, batch + 4)]
+        revised = [b.payout_record(str(batch + n), status=f"batch {batch}") for n in range(4)]
         land(landing, "payout_records", revised)
     records = stream_table(spark, landing, "payout_records", batch_bytes=1)
     stream_payouts(records, warehouse).awaitTermination()

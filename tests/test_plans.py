@@ -35,6 +35,7 @@ SHUFFLES = {
     "multi_resolution_bars": 3,
     "normalize_ad_rows": 0,
     "payout_status_history": 3,
+    "reconcile_payout_ledger": 2,
     "scan_staged_bars": 1,
     "select_campaigns": 2,
     "session_coverage": 4,

@@ -11,9 +11,7 @@ from tests.support import frame, rows_of
 from tidemark.plans import prices, staged_files
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_daily_bars, import_minute_bars
-from tidemark.plans.staged_folders import read_staged_folders, write_staged_folders
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
-from tidemark.sources.staged import judge_entries, with_file_contents
 
 MONDAY, TUESDAY = "2026-06-22", "2026-06-23"
 
@@ -140,7 +138,7 @@ def test_a_stopped_backfill_is_completed_by_running_it_again(spark, warehouse, s
     import_daily_bars(frame(spark, "daily_bars", stored), warehouse)
     answer = b.response("AAA", trades(2, TUESDAY), TUESDAY, resolution="1d", back_days=2)
     landed = frame(spark, "market_responses", [answer])
-    with stopping_at("state/stock_1d_loads"):
+    with stopping_at("state/stock_loads"):
         prices.backfill_daily_prices(landed, warehouse)
     assert rows_of(prices.backfill_daily_prices(landed, warehouse)) == [(TUESDAY, "1d", 1, 1, 0, 0)]
     assert daily_closes(warehouse) == [
@@ -259,50 +257,6 @@ def test_a_rejected_file_never_costs_stored_rows(spark, warehouse, stopping_at):
         prices.load_staged_prices(entries, warehouse, "2026-06-16")
 
 
-def test_files_on_disk_are_read_through_their_manifest(spark, tmp_path):
-    files = [
-        b.staged_entry(name, [b.stock_line("2026-06-15 10:00:00", 2)]) for name in ("A +1", "GONE")
-    ]
-    path = tmp_path / files[0]["file_path"]
-    path.parent.mkdir(parents=True)
-    path.write_text(files[0]["content"])
-    entries = with_file_contents(frame(spark, "staged_files", files).drop("content"), str(tmp_path))
-    assert rows_of(judge_entries(entries), "symbol", "verdict") == [
-        ("A +1", "loadable"),
-        ("GONE", "missing"),
-    ]
-
-
-def test_a_load_from_storage_opens_only_the_folders_of_its_runs(
-    spark, warehouse, tmp_path, stopping_at
-):
-    line = b.stock_line("2026-06-15 10:00:00", 2)
-    files = [
-        b.staged_entry("AAA", [b.stock_line("2026-06-15 11:00:00", 9)]),
-        b.staged_entry("AAA", [line], content=f"{b.STOCK_HEADER}\r\n{line}"),
-        b.staged_entry("GONE", [line], content=None),
-        b.staged_entry("AAA", [line], "2026-06-16"),
-    ]
-    staging = tmp_path / "staging"
-    write_staged_folders(frame(spark, "staged_files", files), str(staging), "stock")
-    written = staging / "stock" / "run=2026-06-15" / f"{files[1]['entry_id']}.csv"
-    assert written.read_bytes().decode() == files[1]["content"]
-    entries, _ = read_staged_folders(spark, str(staging), "stock", "2026-06-15")
-    assert all("run=2026-06-15" in name for name in entries.inputFiles())
-
-    def load(day):
-        return prices.load_staged_folders(warehouse, str(staging), day, resolutions=["1m"])
-
-    with stopping_at("reports/stock_1m"):
-        load("2026-06-15")
-    assert rows_of(load("2026-06-15")) == [("2026-06-15", "1m", 1, 1, 1, 0)]
-    assert rows_of(warehouse.bars("stock", "1m").read(), "symbol", "close") == [("AAA", 2)]
-    quarantine = warehouse.table("quarantine/stock_files").read()
-    assert rows_of(quarantine, "symbol", "verdict") == [("GONE", "missing")]
-    with pytest.raises(FileNotFoundError, match="no manifest for 2026-06-17"):
-        load("2026-06-17")
-
-
 def test_archiving_a_run_again_replaces_it(spark, warehouse):
     runs = [b.staged_entry("AAA", [], folder) for folder in ("2026-06-15", "by hand/2")]
     for entries in (runs, runs[1:]):

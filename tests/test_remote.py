@@ -14,6 +14,7 @@ from pyspark.errors import PythonException
 from tests import builders as b
 from tests.support import frame, land, rows_of
 from tidemark.plans import fetching
+from tidemark.plans.ads import ad_report_table, sync_ad_pages
 from tidemark.session import ship_with_tasks
 from tidemark.sinks.batches import Delivery, FolderSender, HttpSender, send_batches
 from tidemark.sources.remote import Service, fetch
@@ -135,11 +136,11 @@ def test_following_one_account_keeps_the_pages_of_others(spark, warehouse):
     assert rows_of(warehouse.table("pages_reached").read(), "account_id") == [(1,), (2,)]
 
 
-def test_requests_carry_their_dates_and_ask_for_history_until_it_is_complete(warehouse):
+def test_requests_carry_their_dates_and_ask_for_history_until_it_is_complete(warehouse, landing):
     def transport(url, form, headers):
         if form == "2 2026-06-10 2026-06-10":
             raise refusal(403)
-        return json.dumps({"rows": [], "countRows": 0, "asked": form})
+        return json.dumps({"rows": [], "countRows": 0, "total": {"money": 1}, "asked": form})
 
     template = "{account_id} {start_date} {end_date}"
     service = Service("https://feed.invalid", template, connections=1, transport=transport)
@@ -151,10 +152,20 @@ def test_requests_carry_their_dates_and_ask_for_history_until_it_is_complete(war
         windows.append(rows_of(ended.groupBy("account_id").count()))
     assert windows == [[(1, 14), (2, 14)], [(1, 1), (2, 14)]]
     landed = fetching.landing_table(warehouse, "report_pages").read().where("account_id = 1")
-    asked = {day: json.loads(body)["asked"] for day, body in rows_of(landed, "run_date", "body")}
-    assert asked == {
-        f"2026-06-{n + 1:02d}": f"1 2026-06-{n:02d} 2026-06-{n:02d}" for n in range(8, 23)
-    }
+    days = [f"2026-06-{number:02d}" for number in range(8, 23)]
+    runs = [("2026-06-22" if day < days[-1] else "2026-06-23", day) for day in days]
+    stored = rows_of(landed, "run_date", "start_date", "body")
+    assert [(run, day, json.loads(body)["asked"]) for run, day, body in stored] == [
+        (run, day, f"1 {day} {day}") for run, day in runs
+    ]
+
+    # Later jobs tell the windows apart, and take none of them for a run of its own.
+    pages = fetching.landed_and_fetched(landing, warehouse, "report_pages")
+    planned = fetching.plan_marketing_requests(pages, warehouse).groupBy("account_id", "run_date")
+    assert [count for *_, count in rows_of(planned.count())] == [14, 1, 14, 14]
+    sync_ad_pages(pages, warehouse)
+    totals = ad_report_table(warehouse).read().where("account_id = 1")
+    assert rows_of(totals, "run_date", "report_date") == runs
 
 
 def test_a_fetch_does_not_hide_what_has_landed(spark, warehouse, landing):

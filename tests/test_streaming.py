@@ -67,7 +67,7 @@ CASES = {
     "stream_bar_rollup": Case(
         "minute_bars",
         market.stream_bar_rollup,
-        lambda warehouse: warehouse.bars("rollup", "30m").read().drop("run_date"),
+        lambda warehouse: warehouse.bars("rollup", "30m").read().drop("run_date", "job"),
         "rollup_bars_30m",
     ),
     "stream_price_reload": Case(

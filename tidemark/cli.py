@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.models import approval, conversion, volume_profiles
 from tidemark.plans import (
+    ad_download,
     adjustments,
     ads,
     affiliates,
@@ -27,6 +28,7 @@ from tidemark.plans import (
     live_bars,
     maintenance,
     marketing,
+    price_warehouse,
     prices,
     staged_files,
 )
@@ -43,15 +45,22 @@ Job = Callable[..., Any]
 
 _BATCH_JOBS = (
     fetching.fetch_market_feed,
+    fetching.fetch_failed_prices,
     fetching.fetch_report_pages,
+    ad_download.fetch_ad_report,
+    ad_download.downloaded_ad_rows,
     fetching.plan_marketing_requests,
     prices.stage_price_runs,
     prices.update_prices,
+    prices.retry_failed_prices,
+    prices.symbol_reports,
     prices.update_coarse_prices,
     prices.reload_prices,
     prices.backfill_daily_prices,
     prices.load_staged_prices,
     prices.load_staged_folders,
+    price_warehouse.run_price_jobs,
+    price_warehouse.price_job_reports,
     events.update_events,
     events.digest_events,
     events.load_staged_events,
@@ -83,6 +92,7 @@ _BATCH_JOBS = (
     maintenance.import_events,
     maintenance.import_ledger,
     bar_history.append_bar_history,
+    bar_history.current_bars,
     bar_history.compact_bar_history,
     maintenance.compact_keyed_table,
     maintenance.index_table_keys,
@@ -134,8 +144,7 @@ def run_job(
 ) -> Any:
     """Call a job with its inputs and ``options``.
 
-    Inputs come from the ``landing`` folder; batch jobs also get what was fetched into the
-    warehouse.
+    Inputs come from the ``landing`` folder; jobs also get what was fetched into the warehouse.
     """
     parameters = list(inspect.signature(job).parameters)
     arguments = {"warehouse": warehouse, **options}

@@ -16,10 +16,14 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def decoded_path(address: Column) -> Column:
+    """The path behind a file's address, in which Spark has escaped some characters."""
+    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+
+
 def file_of_row(depth: int) -> Column:
     """The last ``depth`` names in the path of the file that a row is being read from."""
-    address = F.substring_index("_metadata.file_path", "/", -depth)
-    return F.url_decode(F.replace(address, F.lit("+"), F.lit("%2B")))
+    return decoded_path(F.substring_index("_metadata.file_path", "/", -depth))
 
 
 class Folder:

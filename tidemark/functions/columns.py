@@ -54,6 +54,17 @@ def without_nan(rows: DataFrame) -> DataFrame:
     return rows.withColumns(doubles) if doubles else rows
 
 
+def variant_columns(rows: DataFrame) -> list[str]:
+    """The names of the columns whose values each have a type of their own."""
+    return [name for name, kind in rows.dtypes if kind == "variant"]
+
+
+def without_variants(rows: DataFrame) -> DataFrame:
+    """Turn variants into text, as JSON if they are nested, for a system that has no such type."""
+    texts = {name: named(name).cast("string") for name in variant_columns(rows)}
+    return rows.withColumns(texts) if texts else rows
+
+
 def with_columns_once(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that each is evaluated once per row.
 

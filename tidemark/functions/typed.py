@@ -65,6 +65,11 @@ def read_json(text: ColumnOrName, schema: str) -> Column:
     return F.from_json(text, schema, _JSON_OPTIONS)
 
 
+def read_fields(text: ColumnOrName) -> Column:
+    """A JSON object as a map from the name of each field to its text."""
+    return read_json(text, "MAP<STRING, STRING>")
+
+
 def json_shape(text: ColumnOrName) -> Column:
     """'object', 'list' or 'scalar' if the whole text is JSON, else null.
 

@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.clock import DateLike, as_date, date_of
-from tidemark.functions.columns import all_of
+from tidemark.functions.columns import all_of, named, variant_columns
 
 #: Symbols as a list, or as a DataFrame with a ``symbol`` column. None means all symbols.
+#: A DataFrame that also has a ``run_date`` chooses each symbol for that run alone.
 Symbols = DataFrame | Sequence[str] | None
 
 _MAX_BROADCAST_RETRIES = 250_000
@@ -25,8 +26,14 @@ def latest_by_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     task before the shuffle. Remaining ties go to the highest values, so retries agree.
     """
     others = [name for name in rows.columns if name not in keys and name not in order]
-    latest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_latest"))
-    return latest.select(*keys, "_latest.*").select(*rows.columns)
+    values = {name: named(name) for name in (*order, *others)}
+    highest = F.max(F.struct(*values.values()))
+    if variants := variant_columns(rows):
+        # Variants have no order of their own.
+        ranks = values | {name: F.to_json(values[name]) for name in variants}
+        highest = F.max_by(F.struct(*values.values()), F.struct(*ranks.values()))
+    latest = rows.groupBy(*keys).agg(highest.alias("_latest"))
+    return latest.select(*keys, "_latest.*").select(*map(named, rows.columns))
 
 
 def last_attempts(rows: DataFrame, keys: Sequence[str], attempt: str) -> DataFrame:
@@ -51,6 +58,8 @@ def check_keys(keys: Sequence[str], *frames: DataFrame) -> None:
     for frame in frames:
         if missing := [key for key in keys if key not in frame.columns]:
             raise ValueError(f"Key columns {missing} are not among the columns {frame.columns}.")
+        if untyped := [key for key in keys if key in variant_columns(frame)]:
+            raise ValueError(f"Key columns {untyped} need a type; give them one in the mapping.")
 
 
 def upsert(
@@ -117,13 +126,6 @@ def newer_rows(
     return newest.join(stored, list(keys), "left").where(is_newer).drop("_version")
 
 
-def upsert_newer(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]
-) -> DataFrame:
-    """Upsert each key's highest version, so that the order in which they arrive does not matter."""
-    return upsert(target, latest_by_key(source, keys, version), keys, version=version)
-
-
 def missing_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of ``source`` for each of its keys that ``target`` lacks."""
     check_keys(keys, target, source)
@@ -146,19 +148,24 @@ def valid_dates(values: Iterable[DateLike | None]) -> list[date]:
     return sorted(dates)
 
 
+def _join_symbols(rows: DataFrame, symbols: DataFrame, how: str) -> DataFrame:
+    keys = ["symbol", *({"run_date"} & set(rows.columns) & set(symbols.columns))]
+    return rows.join(symbols.select(*keys), keys, how).select(*rows.columns)
+
+
 def of_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The rows of ``symbols``."""
     if symbols is None:
         return rows
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol"), "symbol", "left_semi")
+        return _join_symbols(rows, symbols, "left_semi")
     return rows.where(F.col("symbol").isin(*symbols))
 
 
 def of_other_symbols(rows: DataFrame, symbols: Symbols) -> DataFrame:
     """The rows that :func:`of_symbols` leaves out."""
     if isinstance(symbols, DataFrame):
-        return rows.join(symbols.select("symbol"), "symbol", "left_anti").select(*rows.columns)
+        return _join_symbols(rows, symbols, "left_anti")
     return delete_where(rows, F.lit(True) if symbols is None else F.col("symbol").isin(*symbols))
 
 

@@ -5,6 +5,7 @@ A mapping gives each target column one of these::
     "orderId"                                   a field; null if it is absent
     ["settledAmount", "orderAmount"]            the first of the fields that is not null
     {"source": "currency", "default": "USD"}    the default only if the field is absent, not if null
+    {"source": "nights", "type": "whole"}       a field read as one of :data:`READERS`, else null
     {"default": "web"}                          a text constant
     5                                           any other constant
 """
@@ -12,19 +13,67 @@ A mapping gives each target column one of these::
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.typed import Reader, read_text
+from tidemark.functions import typed
+from tidemark.functions.columns import named, with_columns_once
+from tidemark.functions.typed import Reader
 
 ColumnMapping = Mapping[str, Any]
 
+READERS = {
+    "text": typed.read_text,
+    "number": typed.read_number,
+    "whole": typed.read_whole,
+    "money": typed.read_money,
+    "date": typed.read_date,
+    "time": typed.read_time,
+}
+
 # Records with more distinct field names than this are not rows of one table.
 MAX_FIELDS = 2_000
 
 
+class _Fields(NamedTuple):
+    """What a mapping needs to know about a field, by its name."""
+
+    value: Callable[[str], Column]
+    text: Callable[[str], Column]
+    is_present: Callable[[str], Column]
+    is_variant: Callable[[str], bool]
+
+    def column(self, spec: Any) -> Column:
+        """The expression for one entry of a mapping."""
+        match spec:
+            case str():
+                return self.value(spec)
+            case list() | tuple():
+                return F.coalesce(*self._alike(spec, *map(self.value, spec)), F.lit(None))
+            case {"source": str(name), "type": kind}:
+                if kind not in READERS:
+                    raise ValueError(f"Unknown type {kind!r}; choose from {', '.join(READERS)}.")
+                default = F.lit(spec.get("default")).cast("string")
+                return READERS[kind](self._unless_absent(name, self.text(name), default))
+            case {"source": str(name)}:
+                choices = self._alike([name], self.value(name), F.lit(spec.get("default")))
+                return self._unless_absent(name, *choices)
+            case {}:
+                return F.lit(spec.get("default"))
+        return F.lit(spec)
+
+    def _unless_absent(self, name: str, value: Column, default: Column) -> Column:
+        return F.when(self.is_present(name), value).otherwise(default)
+
+    def _alike(self, names: Sequence[str], *choices: Column) -> Sequence[Column]:
+        """If one of the fields is a variant, all that may stand in for it must be too."""
+        if any(map(self.is_variant, names)):
+            return [choice.cast("variant") for choice in choices]
+        return choices
+
+
 def map_columns(
     rows: DataFrame,
     mapping: ColumnMapping | None = None,
@@ -38,11 +87,16 @@ def map_columns(
     """
 
     def value(name: str) -> Column:
-        return F.col(f"`{name}`") if name in rows.columns else F.lit(None)
-
+        return named(name) if name in rows.columns else F.lit(None)
+
+    fields = _Fields(
+        value=value,
+        text=lambda name: value(name).cast("string"),
+        is_present=lambda name: F.lit(name in rows.columns),
+        is_variant=lambda name: (name, "variant") in rows.dtypes,
+    )
     mapping = mapping or {name: name for name in rows.columns if name not in keep}
-    columns = _projection(mapping, targets, value, lambda name: F.lit(name in rows.columns))
-    mapped = rows.select(*keep, *columns)
+    mapped = rows.select(*keep, *_projection(mapping, targets, fields))
     # A column of nothing but nulls needs some type before it can be stored.
     untyped = {name: F.col(name).cast("string") for name, kind in mapped.dtypes if kind == "void"}
     return mapped.withColumns(untyped) if untyped else mapped
@@ -55,49 +109,46 @@ def map_records(
     targets: Sequence[str] | None = None,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Like :func:`map_columns`, for open records in the map column ``record``.
+    """Like :func:`map_columns`, for open records whose JSON text is in the column ``record``.
 
-    Here absence is decided record by record. Fields without a reader stay text.
+    Here absence is decided record by record. A field with neither a reader nor a type becomes a
+    ``VARIANT``: each value stays the number, boolean, text, list or object that was sent, even if
+    other records or later runs send something else. A JSON null becomes null.
     """
-    record = F.col("record")
+    texts, values = F.col("_texts"), F.col("_values")
 
     def value(name: str) -> Column:
-        return readers.get(name, read_text)(record[name])
-
+        if name in readers:
+            return readers[name](texts[name])
+        return F.when(~F.is_variant_null(values[name]), values[name])
+
+    fields = _Fields(
+        value=value,
+        text=lambda name: texts[name],
+        is_present=lambda name: F.map_contains_key(texts, name),
+        is_variant=lambda name: name not in readers,
+    )
     if not mapping:
         mapping = {name: name for name in [*readers, *field_names(rows)] if name not in keep}
-    columns = _projection(mapping, targets, value, lambda name: F.map_contains_key(record, name))
-    return rows.select(*keep, *columns)
+    parsed = with_columns_once(rows, {"_texts": typed.read_fields("record")})
+    parsed = parsed.withColumn("_values", typed.read_json("record", "MAP<STRING, VARIANT>"))
+    return parsed.select(*keep, *_projection(mapping, targets, fields))
 
 
 def field_names(rows: DataFrame) -> list[str]:
-    """The names that occur in the map column ``record``, in order."""
-    names = rows.select(F.explode(F.map_keys("record"))).distinct().take(MAX_FIELDS + 1)
+    """The names of the fields that occur in the JSON column ``record``, in order."""
+    each = F.explode(F.map_keys(typed.read_fields("record")))
+    names = rows.select(each).distinct().take(MAX_FIELDS + 1)
     if len(names) > MAX_FIELDS:
         raise ValueError(f"The records have over {MAX_FIELDS} field names; give a mapping.")
     return sorted(name for (name,) in names)
 
 
 def _projection(
-    mapping: ColumnMapping,
-    targets: Sequence[str] | None,
-    value: Callable[[str], Column],
-    is_present: Callable[[str], Column],
+    mapping: ColumnMapping, targets: Sequence[str] | None, fields: _Fields
 ) -> list[Column]:
-    def column(spec: Any) -> Column:
-        match spec:
-            case str():
-                return value(spec)
-            case list() | tuple():
-                return F.coalesce(*map(value, spec), F.lit(None))
-            case {"source": str(name)}:
-                return F.when(is_present(name), value(name)).otherwise(spec.get("default"))
-            case {}:
-                return F.lit(spec.get("default"))
-        return F.lit(spec)
-
     wanted = dict.fromkeys(mapping if targets is None else targets)
     chosen = [name for name in wanted if name in mapping]
     if not chosen:
         raise ValueError(f"None of the targets {targets} is among the columns {list(mapping)}.")
-    return [column(mapping[name]).alias(name) for name in chosen]
+    return [fields.column(mapping[name]).alias(name) for name in chosen]

@@ -51,9 +51,11 @@ def with_handovers(entries: DataFrame, targets: Sequence[str]) -> DataFrame:
 
     Entries have a ``staged_symbol``, a ``run_date``, ``back_days`` and the ``targets`` they supply.
     Every run covers the dates up to its own, so what later runs take over is always a tail. Loading
-    only what each entry :func:`owns` has the same outcome as loading the runs one after another.
+    only what each entry :func:`owns` has the same outcome as loading the runs one after another. Of
+    two jobs' runs on one date, that with the higher ``precedence`` is the later.
     """
-    by_run = Window.partitionBy("staged_symbol").orderBy(F.unix_date("run_date").desc())
+    turn = F.shiftleft(F.unix_date("run_date").cast("bigint"), 32) + F.col("precedence")
+    by_run = Window.partitionBy("staged_symbol").orderBy(turn.desc())
     later_runs = by_run.rangeBetween(Window.unboundedPreceding, -1)
 
     def handover(target: str) -> Column:

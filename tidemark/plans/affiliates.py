@@ -194,7 +194,8 @@ class _FeedRun:
         target: _Target,
     ) -> DataFrame:
         """Write the records that have the ``required`` fields and, once projected, a key."""
-        origin = {"_arrival": F.struct(*ARRIVAL), "_sent": F.struct("page_id", "record")}
+        sent = F.struct("page_id", F.col("record").alias("record_json"))
+        origin = {"_arrival": F.struct(*ARRIVAL), "_sent": sent}
         with cached(taken):
             complete, incomplete = split_incomplete(taken.withColumns(origin), required)
             projected = project(complete, keep=list(origin))

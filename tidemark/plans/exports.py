@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
+from tidemark.functions.columns import variant_columns, without_variants
 from tidemark.operators.mapping import ColumnMapping, map_columns
 from tidemark.sinks.batches import Delivery, HttpSender, send_batches
 from tidemark.sinks.csv_export import export_csv
@@ -29,7 +30,7 @@ def export_to_database(
 
     The target is created if it is new. With no ``keys``, every run appends all rows again.
     """
-    rows = map_columns(warehouse.table(table).read(), mapping, targets)
+    rows = without_variants(map_columns(warehouse.table(table).read(), mapping, targets))
     operation = write_operation(mode, keys, rows)
     database = Database(warehouse.spark, url, properties or {}, batch_size)
     database.create_table(target, rows, keys)
@@ -49,12 +50,14 @@ def export_to_rest(
     """POST a table's mapped rows to ``url`` as JSON arrays, each at least once."""
     rows = map_columns(warehouse.table(table).read(), mapping)
     sender = HttpSender(url, headers or {})
-    return send_batches(rows, sender, rows.columns, batch_size=batch_size, connections=connections)
+    order = rows.drop(*variant_columns(rows)).columns
+    return send_batches(rows, sender, order, batch_size=batch_size, connections=connections)
 
 
 def export_to_csv(
     warehouse: Warehouse, table: str, path: str, *, mapping: ColumnMapping | None = None
 ) -> str:
     """Export a table's mapped rows as CSV under ``path``, and return the folder of the files."""
-    (folder,) = export_csv(map_columns(warehouse.table(table).read(), mapping), path).folders()
+    rows = without_variants(map_columns(warehouse.table(table).read(), mapping))
+    (folder,) = export_csv(rows, path).folders()
     return folder

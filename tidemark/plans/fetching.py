@@ -15,13 +15,14 @@ from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import Symbols, concat_batches, of_symbols
 from tidemark.operators.requests import request_windows
 from tidemark.operators.runs import RunDates, select_runs
+from tidemark.plans.prices import failed_entries
 from tidemark.session import cached, checkpointed
 from tidemark.sinks.layout import by_day, by_value
 from tidemark.sinks.loading import store_report
 from tidemark.sinks.table import Table
 from tidemark.sources.feeds import FEEDS
 from tidemark.sources.landing import SCHEMAS, has_table, of_feed, read_table
-from tidemark.sources.pages import REQUEST, last_pages, open_pages
+from tidemark.sources.pages import REQUEST, last_pages, open_pages, request_key
 from tidemark.sources.paging import pages_reached, request_outcomes
 from tidemark.sources.remote import Service, fetch
 from tidemark.sources.responses import EVENTS, PRICES
@@ -33,10 +34,27 @@ PageSource = Callable[[DataFrame], DataFrame]
 # Beside a landing folder's answers, fetched ones have their ids raised by this much.
 _FETCHED_ID_OFFSET = 1 << 62
 
+# Fetched pages also tell which window of dates they answer.
+_WINDOW = "window_no INT, start_date DATE, end_date DATE"
+_SERIES = [*REQUEST, "window_no"]
+
 
 def landing_table(warehouse: Warehouse, name: str) -> Table:
     """Where fetched ``market_responses`` or ``report_pages`` land; the load jobs read it."""
-    return warehouse.per_run(f"fetched/{name}", SCHEMAS[name])
+    schema = f"{SCHEMAS[name]}, {_WINDOW}" if name == "report_pages" else SCHEMAS[name]
+    return warehouse.per_run(f"fetched/{name}", schema)
+
+
+def with_raised_ids(fetched: DataFrame) -> DataFrame:
+    """Give fetched answers ids above those of all landed ones."""
+    key = fetched.columns[0]
+    return fetched.withColumn(key, F.col(key) + _FETCHED_ID_OFFSET)
+
+
+def _in_windows(rows: DataFrame) -> DataFrame:
+    """Put requests or pages that name no window into the first."""
+    named = F.col("window_no") if "window_no" in rows.columns else F.lit(None)
+    return rows.withColumn("window_no", F.coalesce(named, F.lit(1)))
 
 
 def landed_and_fetched(landing: str, warehouse: Warehouse, name: str) -> DataFrame:
@@ -50,9 +68,8 @@ def landed_and_fetched(landing: str, warehouse: Warehouse, name: str) -> DataFra
     fetched = table.read()
     if not has_table(warehouse.spark, landing, name):
         return fetched
-    key = fetched.columns[0]
-    raised = fetched.withColumn(key, F.col(key) + _FETCHED_ID_OFFSET)
-    return read_table(warehouse.spark, landing, name).unionByName(raised)
+    both = concat_batches(read_table(warehouse.spark, landing, name), with_raised_ids(fetched))
+    return _in_windows(both) if "window_no" in both.columns else both
 
 
 def _land(answers: DataFrame, table: Table, id_column: str) -> DataFrame:
@@ -91,17 +108,41 @@ def fetch_market_feed(
         "back_days": F.lit(back_days),
         "resolution": F.lit(resolution_label(resolution_minutes(resolution))),
     }
-    wanted = plan_requests(of_symbols(listings, symbols).withColumns(run))
-    wanted = wanted.where(F.isnotnull("resolved_symbol"))
+    wanted = of_symbols(listings.withColumns(run), symbols)
     if feed == EVENTS:
         wanted = wanted.where(F.col("market_type") == BASE_STOCK)
+    return _ask_market_feed(wanted, warehouse, service)
+
+
+def fetch_failed_prices(
+    listings: DataFrame,
+    warehouse: Warehouse,
+    service: Service,
+    run_dates: RunDates = None,
+    *,
+    market_type: str = BASE_STOCK,
+    base_resolution: str | Sequence[str] = "1m",
+) -> DataFrame:
+    """Ask again for just the symbols that failed in staged price runs, and land every attempt."""
+    failed, _ = failed_entries(warehouse, run_dates, market_type, base_resolution)
+    wanted = failed.select("run_date", "symbol", "resolution", "back_days").join(listings, "symbol")
+    return _ask_market_feed(wanted.withColumn("feed", F.lit(PRICES)), warehouse, service)
+
+
+def _ask_market_feed(listed: DataFrame, warehouse: Warehouse, service: Service) -> DataFrame:
+    wanted = plan_requests(listed).where(F.isnotnull("resolved_symbol"))
     table = landing_table(warehouse, "market_responses")
     return _land(fetch(wanted, service), table, "response_id").select(*table.read(()).columns)
 
 
 def landed_pages(pages: DataFrame) -> PageSource:
     """A page source that answers from pages which have landed already."""
-    return lambda requests: join_summary(pages, requests.select(*REQUEST), REQUEST, "left_semi")
+
+    def source(requests: DataFrame) -> DataFrame:
+        key = request_key(requests)
+        return join_summary(_in_windows(pages), requests.select(*key), key, "left_semi")
+
+    return source
 
 
 def remote_pages(
@@ -133,15 +174,15 @@ def remote_pages(
 
     def source(requests: DataFrame) -> DataFrame:
         first_id = table.state().get("next_id", 1)
-        waiting, first = requests, 1
+        waiting, first = _in_windows(requests), 1
         while not waiting.isEmpty():
             if first > max_pages:
                 raise RuntimeError(f"A feed still promises more after {max_pages} pages.")
             width = min(first, max_ahead)
             wave = open_pages(last_pages(ask(waiting, first, first + width - 1)))
-            turned = wave.where("has_next").groupBy(*REQUEST).count()
+            turned = wave.where("has_next").groupBy(*_SERIES).count()
             unfinished = turned.where(F.col("count") == width)
-            waiting = checkpointed(waiting.join(unfinished, list(REQUEST), "left_semi"))
+            waiting = checkpointed(waiting.join(unfinished, _SERIES, "left_semi"))
             first += width
         return table.read_like(requests).where(F.col("page_id") >= first_id)
 
@@ -155,18 +196,25 @@ def _last_opened(pages: DataFrame) -> DataFrame:
 def follow_requests(requests: DataFrame, source: PageSource, warehouse: Warehouse) -> DataFrame:
     """Follow each request to its last page, store the pages reached, and tell how each ended.
 
-    A request is a ``feed``, ``account_id`` and ``run_date``. Only its own earlier pages are
-    replaced.
+    A request is a ``feed``, ``account_id`` and ``run_date``, and a ``window_no`` if a run has
+    several. Only its own earlier pages are replaced.
     """
     layout = {"split": [by_value("feed"), by_day("run_date")], "order": ["account_id", "page_no"]}
-    table = warehouse.table("pages_reached", **layout)
-    runs, asked = table.parts_of(requests), requests.select(*REQUEST)
-    with cached(_last_opened(source(requests))) as pages:
+    table, key = warehouse.table("pages_reached", **layout), request_key(requests)
+    runs, asked = table.parts_of(requests), requests.select(*key)
+    with cached(_last_opened(_in_windows(source(requests)))) as pages:
         reached = pages_reached(pages, F.col("has_next"))
         if table.exists():
-            reached = reached.unionByName(table.read(runs).join(asked, list(REQUEST), "left_anti"))
+            others = _in_windows(table.read(runs)).join(asked, key, "left_anti")
+            reached = concat_batches(reached, others)
         table.replace(runs, reached)
-    return request_outcomes(requests, table.read(runs).join(asked, list(REQUEST), "left_semi"))
+    return request_outcomes(requests, table.read(runs).join(asked, key, "left_semi"))
+
+
+def _completed(outcomes: DataFrame) -> DataFrame:
+    """The requests of which every window was read to its end."""
+    whole = F.bool_and(F.col("outcome") == "complete").alias("_is_whole")
+    return outcomes.groupBy(*REQUEST).agg(whole).where("_is_whole").drop("_is_whole")
 
 
 def plan_marketing_requests(
@@ -180,8 +228,7 @@ def plan_marketing_requests(
     earlier = pages.where(F.col("run_date") < date_literal(max(days, default=date.min)))
     with cached(_last_opened(earlier).drop("body")) as opened:
         outcomes = request_outcomes(opened, pages_reached(opened, F.col("has_next")))
-        completed = outcomes.where(F.col("outcome") == "complete")
-        windows = request_windows(landed.select(*REQUEST).distinct(), completed)
+        windows = request_windows(landed.select(*REQUEST).distinct(), _completed(outcomes))
         return store_report(warehouse.per_run("reports/request_windows"), windows, days)
 
 
@@ -197,8 +244,8 @@ def fetch_report_pages(
     """Land all pages of a marketing feed for the ``accounts``, and tell how each request ended.
 
     The service's templates may use the ``start_date`` and ``end_date`` of :func:`request_windows`.
-    Each further day of a first ad download lands under the run that would have asked for it. An
-    account's history counts as downloaded once all windows of one run have been read to their end.
+    Each page lands under the run's date, with its window. An account's history counts as downloaded
+    once all windows of one run have been read to their end.
     """
     known = [each.name for each in FEEDS]
     if feed not in known:
@@ -209,13 +256,11 @@ def fetch_report_pages(
         date_literal(run_date).alias("run_date"),
     )
     history = warehouse.table("state/downloads", "feed STRING, account_id BIGINT, run_date DATE")
-    landing_run = F.date_sub("run_date", F.col("window_no") - 1)
-    windows = request_windows(requests, history.read()).withColumn("run_date", landing_run)
+    windows = request_windows(requests, history.read())
     source = remote_pages({feed: service}, warehouse, page_size=page_size)
     outcomes = follow_requests(windows, source, warehouse)
 
-    unfinished = outcomes.where(F.col("outcome") != "complete").select("account_id")
-    completed = requests.join(unfinished, "account_id", "left_anti").unionByName(history.read())
+    completed = _completed(outcomes).unionByName(history.read())
     history.overwrite(
         completed.groupBy("feed", "account_id").agg(F.min("run_date").alias("run_date"))
     )

@@ -1,13 +1,15 @@
 """The price jobs: from landed responses, through staging, into one bar table per resolution.
 
 A load replaces whole dates of the symbols that were fetched successfully, so it can be repeated,
-and a failed symbol keeps the rows it had. A date belongs to the latest run that covers it, in
-whatever order runs are loaded, and any number of them is handled in one pass.
+and a failed symbol keeps the rows it had. A date belongs to the latest run of any job that covers
+it, and on one run date to the job that fetched the finest bars, in whatever order runs are loaded.
+Any number of them is handled in one pass.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
@@ -15,13 +17,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import LOCAL_ZONE, DateLike, Zone, bucket_start, midnight, week_start
+from tidemark.functions.clock import LOCAL_ZONE, DateLike, Zone, bucket_start, week_start
 from tidemark.functions.columns import choose, total
 from tidemark.functions.futures import ALIASES, resolve_alias
 from tidemark.functions.lookback import date_range, is_covered
 from tidemark.functions.resolutions import DAY, WEEK, reachable_resolutions, resolution_minutes
 from tidemark.operators.bars import OHLCV, has_price, merge_bars, resample
 from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, resolved_symbol
+from tidemark.operators.joins import join_per_date
 from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_symbols
 from tidemark.operators.runs import (
     RUN_SYMBOL,
@@ -32,12 +35,14 @@ from tidemark.operators.runs import (
     select_runs,
 )
 from tidemark.operators.sessions import SESSIONS, Calendar
-from tidemark.plans.run_load import RunLoad
+from tidemark.plans.run_load import RunLoad, load_log
 from tidemark.plans.staged_files import judged_runs
-from tidemark.plans.staged_folders import read_staged_folders
+from tidemark.plans.staged_folders import read_manifests
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
 from tidemark.session import cached, checkpointed, in_parallel, tasks_for
 from tidemark.sinks.loading import reload_slices, store_report
+from tidemark.sinks.pruning import read_slices
+from tidemark.sources.bar_files import BarFiles
 from tidemark.sources.landing import of_feed
 from tidemark.sources.price_grid import SERIES, PriceGrid
 from tidemark.sources.responses import PRICES, last_responses
@@ -54,6 +59,10 @@ class Market:
     name: str
     resolutions: tuple[str, ...]
 
+    def job_name(self, bases: Sequence[str]) -> str:
+        """What the job that fetches some resolutions is called in logs, reports and rows."""
+        return "_".join([self.name, *bases])
+
 
 STOCKS = Market("stock", ("1m", "5m", "30m", "1d"))
 FUTURES = Market("futures", ("1m", "1d"))
@@ -111,16 +120,71 @@ def update_prices(
     """
     job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
     last, days = _last_prices(responses, run_dates, symbols)
-    presumed = F.when(F.col("symbol").isin(*ALIASES), DERIVATIVE).otherwise(BASE_STOCK)
-    wanted = (
-        last.join(listings, "symbol", "left")
-        .where(F.coalesce("market_type", presumed) == market_type)
-        .withColumn("staged_symbol", resolved_symbol())
-    )
     grid = PriceGrid(job.bases if fill else (), calendar, zone)
+    wanted = _of_market(last, listings, market_type)
     return job.stage_and_load(wanted, job.start(days, symbols), grid, keep_days)
 
 
+def failed_entries(
+    warehouse: Warehouse,
+    run_dates: RunDates = None,
+    market_type: str = BASE_STOCK,
+    base_resolution: str | Sequence[str] = "1m",
+) -> tuple[DataFrame, list[date]]:
+    """The failed manifest entries of staged runs, and the runs' dates. Each needs a manifest."""
+    area = _PriceJob(warehouse, market_type, base_resolution, None).area
+    if not area.manifest.exists():
+        raise FileNotFoundError(f"There is no manifest at {area.manifest.path}.")
+    days = require_runs(run_dates, area.run_dates())
+    return area.read_manifest(days).where(F.col("status") == "failed"), days
+
+
+def retry_failed_prices(
+    responses: DataFrame,
+    listings: DataFrame,
+    warehouse: Warehouse,
+    run_dates: RunDates = None,
+    *,
+    market_type: str = BASE_STOCK,
+    base_resolution: str | Sequence[str] = "1m",
+    resolutions: Sequence[str] | None = None,
+    fill: bool = True,
+    zone: Zone = LOCAL_ZONE,
+    calendar: Calendar = SESSIONS,
+) -> DataFrame:
+    """Load the latest response of each symbol that failed in a run; return the whole runs' report.
+
+    Its manifest entry is replaced and marked as ``retried``, also if it fails again. The other
+    symbols keep their entries, files, rows and counts, and dates that a later run has taken over
+    stay with that run. The options are those of :func:`update_prices`.
+    """
+    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
+    failed, days = failed_entries(warehouse, run_dates, market_type, base_resolution)
+    last, _ = _last_prices(responses, days, failed)
+    grid = PriceGrid(job.bases if fill else (), calendar, zone)
+    return job.retry(_of_market(last, listings, market_type), days, grid)
+
+
+def symbol_reports(
+    warehouse: Warehouse, market_type: str = BASE_STOCK, base_resolution: str | Sequence[str] = "1m"
+) -> DataFrame:
+    """Per staged entry and table: its outcome and what it loaded, beside the totals of its run."""
+    job = _PriceJob(warehouse, market_type, base_resolution, None)
+    loads = load_log(warehouse, job.market.name).read().where(F.col("job") == job.name)
+    loads = loads.select(*RUN_SYMBOL, F.col("target").alias("resolution"), "rows", "volume")
+    entries = job.area.manifest.read().select(*RUN_SYMBOL, "status", "retried", "failed_count")
+    both = entries.join(loads, list(RUN_SYMBOL))
+    return join_per_date(both, job.reports.read(), ["run_date", "resolution"]).select(
+        *RUN_SYMBOL,
+        *("resolution", "status", "retried"),
+        F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
+        F.coalesce("volume", F.lit(0.0)).alias("volume"),
+        F.col("total_exported").alias("run_rows"),
+        F.col("loaded_symbols").alias("run_symbols"),
+        F.col("failed_count").alias("run_failed"),
+    )
+
+
 def update_coarse_prices(
     coarse_responses: DataFrame,
     listings: DataFrame,
@@ -189,7 +253,7 @@ def load_staged_prices(
     """
     job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     with judged_runs(entries, STOCK, warehouse, run_dates) as (judged, days):
-        return job.load_files(judged, job.start(days))
+        return job.load_files(judged, job.start(days), staged_bars)
 
 
 def load_staged_folders(
@@ -200,9 +264,11 @@ def load_staged_folders(
     resolutions: Sequence[str] = STOCKS.resolutions,
 ) -> DataFrame:
     """Like :func:`load_staged_prices`, from the files and manifests in the folder ``staging``."""
-    entries, days = read_staged_folders(warehouse.spark, staging, STOCK, run_dates)
-    with cached(entries):
-        return load_staged_prices(entries, warehouse, days, resolutions=resolutions)
+    job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
+    runs = read_manifests(warehouse.spark, staging, STOCK, run_dates)
+    files = BarFiles(warehouse.spark, runs.folders)
+    with judged_runs(runs.entries, STOCK, warehouse, runs.days, files.judge) as (judged, days):
+        return job.load_files(judged, job.start(days), files.bars)
 
 
 def preview_staged_prices(
@@ -251,6 +317,15 @@ def _last_prices(
     return of_symbols(last_responses(landed), symbols), days
 
 
+def _of_market(responses: DataFrame, listings: DataFrame, market_type: str) -> DataFrame:
+    presumed = F.when(F.col("symbol").isin(*ALIASES), DERIVATIVE).otherwise(BASE_STOCK)
+    return (
+        responses.join(listings, "symbol", "left")
+        .where(F.coalesce("market_type", presumed) == market_type)
+        .withColumn("staged_symbol", resolved_symbol())
+    )
+
+
 def _tasks_to_stage(entries: DataFrame) -> int:
     """Spark would size the shuffle of responses by the bytes going in, not the rows coming out."""
     (rows,) = entries.where("loadable").agg(total("record_count")).first()
@@ -258,12 +333,13 @@ def _tasks_to_stage(entries: DataFrame) -> int:
 
 
 def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many ``rows`` each run and symbol has for each ``target``."""
+    """How many ``rows`` each run and symbol has for each ``target``, and their ``volume``."""
     labelled = (
-        rows.select(*RUN_SYMBOL, F.lit(key).alias("target")) for key, rows in tables.items()
+        rows.select(*RUN_SYMBOL, "volume", F.lit(label).alias("target"))
+        for label, rows in tables.items()
     )
     by_target = concat_batches(*labelled).groupBy(*RUN_SYMBOL, "target")
-    return checkpointed(by_target.agg(F.count("*").alias("rows")))
+    return checkpointed(by_target.agg(F.count("*").alias("rows"), F.sum("volume").alias("volume")))
 
 
 class _PriceJob:
@@ -298,38 +374,55 @@ class _PriceJob:
         # A run covers only part of a week, so weekly bars come from the daily table.
         built = self.asked | {"1d"} if "1w" in self.asked else self.asked
         self.labels = sorted(built, key=resolution_minutes)
-        self.name = "_".join([self.market.name, *self.bases])
+        self.name = self.market.job_name(self.bases)
         self.area = StagingArea(warehouse, self.name, PRICE_RECORDS)
+        self.reports = warehouse.per_run(f"reports/{self.name}")
 
     def start(self, days: Sequence[date], symbols: Symbols = None) -> RunLoad:
-        return RunLoad(self.warehouse, self.name, days, symbols, self.labels)
+        job = {"job": self.name, "precedence": -min(map(resolution_minutes, self.bases))}
+        return RunLoad(self.warehouse, self.market.name, days, symbols, self.labels, **job)
 
     def stage_and_load(
         self, last: DataFrame, run: RunLoad, grid: PriceGrid, keep_days: int
     ) -> DataFrame:
-        fetched = last.where(F.col("resolution").isin(*self.bases))
-        entries = checkpointed(self._with_targets(grid.entries(fetched)))
-        claims = run.claims(entries, _tasks_to_stage(entries))
-        with cached(grid.bars(claims, {"tables": self._tables()}), keep_partitions=True) as bars:
+        entries = self._entries(last, grid)
+        with self._bars(run, entries, grid) as bars:
             stage = partial(self.area.stage, run.days, entries, grid.records(bars), run.symbols)
             report = self._load(run, entries, bars if grid.steps else self._unique(bars), stage)
         if run.days:
             self.area.retain(max(run.days), keep_days)
         return report
 
+    def retry(self, last: DataFrame, days: Sequence[date], grid: PriceGrid) -> DataFrame:
+        entries = self._entries(last, grid)
+        run = self.start(days, entries.select(*RUN_SYMBOL))
+        with self._bars(run, entries, grid) as bars:
+            report = self._load(run, entries, bars if grid.steps else self._unique(bars))
+            # The manifest tells a restart what to retry, so it must change last.
+            self.area.stage(days, entries, grid.records(bars), run.symbols, is_retry=True)
+        return report
+
     def load_staged(self, run: RunLoad) -> DataFrame:
         entries = self._with_targets(manifest_entries(self.area.read_manifest(run.days)))
         bars = self.area.read_records(run.claims(entries)).withColumnRenamed("datetime", "bar_time")
         with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
             return self._load(run, entries, unique)
 
-    def load_files(self, judged: DataFrame, run: RunLoad) -> DataFrame:
+    def load_files(self, judged: DataFrame, run: RunLoad, bars_of: Callable) -> DataFrame:
         entries = load_entries(judged).withColumn("targets", F.lit(self.labels))
         claims = run.claims(entries)
-        bars = staged_bars(claims, claims.drop("lines").columns)
+        bars = bars_of(claims, claims.drop("lines").columns)
         with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
             return self._load(run, entries, unique)
 
+    def _entries(self, last: DataFrame, grid: PriceGrid) -> DataFrame:
+        fetched = last.where(F.col("resolution").isin(*self.bases))
+        return checkpointed(self._with_targets(grid.entries(fetched)))
+
+    def _bars(self, run: RunLoad, entries: DataFrame, grid: PriceGrid) -> AbstractContextManager:
+        claims = run.claims(entries, _tasks_to_stage(entries))
+        return cached(grid.bars(claims, {"tables": self._tables()}), keep_partitions=True)
+
     def _with_targets(self, entries: DataFrame) -> DataFrame:
         supplied = {base: list(reachable_resolutions(self.labels, base)) for base in self.bases}
         arrays = {base: F.lit(labels).cast("array<string>") for base, labels in supplied.items()}
@@ -377,20 +470,18 @@ class _PriceJob:
         if "1w" in widths:
             self._rebuild_weeks(slices["1d"])
         totals = run.finish(entries, counts)
-        report = totals.where(F.col("target").isin(*self.asked))
-        reports = self.warehouse.per_run(f"reports/{self.name}")
-        return store_report(reports, report.withColumnRenamed("target", "resolution"), run.days)
+        asked = totals.where(F.col("target").isin(*self.asked))
+        return store_report(self.reports, asked.withColumnRenamed("target", "resolution"), run.days)
 
     def _reload(self, label: str, bars: DataFrame, slices: DataFrame) -> None:
         owned = bars.where(F.col("tables").bitwiseAND(self._bit(label)) > 0)
         rows = owned.select(F.col("staged_symbol").alias("symbol"), "bar_time", *OHLCV, "run_date")
         table = self.warehouse.bars(self.market.name, label)
-        reload_slices(table, rows, slices, "bar_time")
+        reload_slices(table, rows.withColumn("job", F.lit(self.name)), slices, "bar_time")
 
     def _rebuild_weeks(self, slices: DataFrame) -> None:
         mondays = slices.select("symbol", week_start("day").alias("day")).distinct()
         week = F.explode(date_range(F.col("day"), F.date_add("day", 6)))
-        dates = mondays.withColumn("day", week).select("symbol", midnight("day").alias("bar_time"))
         daily, weekly = (self.warehouse.bars(self.market.name, label) for label in ("1d", "1w"))
-        bars = daily.read_like(dates).join(dates, dates.columns, "left_semi")
+        bars = read_slices(daily, mondays.withColumn("day", week))
         reload_slices(weekly, resample(bars, WEEK), mondays, "bar_time")

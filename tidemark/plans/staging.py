@@ -27,7 +27,7 @@ EVENT_RECORDS = "symbol STRING, timestamp BIGINT, datetime TIMESTAMP_NTZ, event
 # One line per symbol asked for. The last three columns are about the whole run.
 MANIFEST = """
     run_date DATE, symbol STRING, staged_symbol STRING, resolution STRING, back_days INT,
-    status STRING, record_count BIGINT, file_path STRING, error STRING,
+    status STRING, record_count BIGINT, file_path STRING, error STRING, retried BOOLEAN,
     total_symbols BIGINT, success_count BIGINT, failed_count BIGINT
 """
 
@@ -49,6 +49,7 @@ class StagingArea:
         entries: DataFrame,
         records: DataFrame,
         symbols: Symbols = None,
+        is_retry: bool = False,
     ) -> None:
         """Write the runs in place of earlier versions; with ``symbols``, only those are replaced.
 
@@ -64,6 +65,7 @@ class StagingArea:
             F.when(failed, "failed").otherwise("success").alias("status"),
             F.when(failed, 0).otherwise(F.col("record_count")).alias("record_count"),
             F.when(~failed, self._new_folder(run_dates, earlier)).alias("file_path"),
+            F.lit(is_retry).alias("retried"),
         )
         lines = with_other_symbols(self.manifest, lines, run_dates, symbols)
         totals = lines.groupBy("run_date").agg(

@@ -21,7 +21,7 @@ from tidemark.queries import DEFAULT_KEYWORD, DEFAULT_RUN_DATE
 from tidemark.sources.affiliate_orders import affiliate_orders
 from tidemark.sources.feeds import ORDERS
 from tidemark.sources.landing import read_table, stream_table
-from tidemark.sources.pages import REQUEST, open_last_pages, page_records
+from tidemark.sources.pages import REQUEST, open_last_pages, open_records
 from tidemark.streaming import marketing
 from tidemark.warehouse import Warehouse
 
@@ -30,7 +30,7 @@ SALES_MAPPING = {
     "order_id": "orderId",
     "amount": ["settledAmount", "orderAmount"],
     "currency": {"source": "currency", "default": "USD"},
-    "coupon": "couponCode",
+    "coupon": {"source": "couponCode", "type": "text"},
     "channel": {"default": "web"},
     "source_rank": 5,
     "product": "productName",
@@ -63,7 +63,7 @@ def marketing_request_plan(
 
 def map_order_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The order records of all good pages, projected by :data:`SALES_MAPPING`."""
-    records = page_records(open_last_pages(_pages(spark, folder), ORDERS), ORDERS)
+    records = open_records(open_last_pages(_pages(spark, folder), ORDERS), ORDERS)
     keep = ["page_id", "position"]
     return map_records(records, ORDERS.fields, SALES_MAPPING, SALES_TARGETS, keep)
 

@@ -35,6 +35,22 @@ SELECT count(*) AS records, count(DISTINCT adv_order_id) AS distinct_texts,
 FROM order_records
 """
 
+RECONCILE_PAYOUT_LEDGER = f"""
+WITH {_TABLES},
+sent AS (
+    FROM order_records WHERE id IS NOT NULL AND sale_amount IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, record_id DESC) = 1)
+SELECT id, CASE
+           WHEN l.id IS NULL THEN 'not_in_ledger' WHEN f.id IS NULL THEN 'not_in_feed'
+           WHEN l.status IS DISTINCT FROM f.status THEN 'status_differs'
+           WHEN l.sale_amount IS DISTINCT FROM f.sale_amount OR l.payout IS DISTINCT FROM f.payout
+           THEN 'amount_differs' ELSE 'equal' END AS finding,
+       l.status AS ledger_status, f.status AS feed_status, l.payout AS ledger_payout,
+       f.payout AS feed_payout, coalesce(f.payout, 0) - coalesce(l.payout, 0) AS payout_gap,
+       (f.order_time::DATE BETWEEN '2026-04-01' AND '2026-06-22') IS TRUE AS in_window
+FROM ledger l FULL JOIN sent f USING (id)
+"""
+
 PAYOUT_STATUS_HISTORY = f"""
 WITH {ORDER_RECORDS},
 sightings AS (

@@ -7,16 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import date_of
+from tidemark.functions.clock import DateLike, date_of
 from tidemark.operators import runs
 from tidemark.operators.bars import OHLCV
 from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, plan_requests
+from tidemark.operators.keyed import of_symbols
 from tidemark.operators.runs import RUN_SYMBOL
+from tidemark.operators.sessions import SESSIONS, has_sessions
 from tidemark.plans import prices
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_daily_bars
+from tidemark.plans.price_warehouse import run_price_jobs
+from tidemark.queries import DEFAULT_RUN_DATE
 from tidemark.sources.landing import of_feed, read_table, stream_table
-from tidemark.sources.responses import PRICES, last_responses, open_responses
+from tidemark.sources.responses import PRICES, first_responses, last_responses, open_responses
 from tidemark.streaming import market
 from tidemark.warehouse import Warehouse
 
@@ -74,6 +78,32 @@ def daily_price_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.bars(prices.STOCKS.name, "1d").read().select("symbol", day, *OHLCV, reloaded)
 
 
+def partial_price_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stock's outcome and load per table, after first attempts and a retry of the failed."""
+    warehouse, listings = Warehouse.scratch(spark), read_table(spark, folder, "listings")
+    stocks = listings.where((F.col("market_type") == BASE_STOCK) & has_sessions(SESSIONS))
+    responses = of_feed(read_table(spark, folder, "market_responses"), PRICES)
+    minutes = of_symbols(responses.where(F.col("resolution") == "1m"), stocks)
+    prices.update_prices(first_responses(minutes), listings, warehouse, keep_days=0)
+    prices.retry_failed_prices(minutes, listings, warehouse)
+    return prices.symbol_reports(warehouse)
+
+
+def price_warehouse_run(
+    spark: SparkSession,
+    folder: str,
+    today: DateLike = DEFAULT_RUN_DATE,
+    replayed: DateLike = "2026-06-18",
+) -> DataFrame:
+    """The daily series after all price jobs have loaded their runs, and one old run once more."""
+    warehouse = Warehouse.scratch(spark)
+    import_daily_bars(read_table(spark, folder, "daily_bars"), warehouse)
+    tables = ("market_responses", "coarse_responses", "listings", "corporate_actions", "live_ticks")
+    inputs = [read_table(spark, folder, name) for name in tables]
+    run_price_jobs(*inputs, warehouse, today)
+    return run_price_jobs(*inputs, warehouse, today, replayed, jobs=["stock_price_update"])
+
+
 def parse_price_responses(spark: SparkSession, folder: str) -> DataFrame:
     """The typed bars of all sound price responses, in exchange time."""
     return extract_bars(read_table(spark, folder, "market_responses"), Warehouse.scratch(spark))

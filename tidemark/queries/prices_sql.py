@@ -1,13 +1,16 @@
 """What the price queries return, stated in DuckDB SQL over the landed tables."""
 
 from tidemark.queries.common_sql import (
+    ACTIONS,
     CURRENT_DAYS,
     HAS_PRICE,
     RESPONSES,
     SESSION_MINUTES,
+    TICK_DAYS,
     contracts,
     covers,
     each_value,
+    factor,
     filled,
     resampled,
 )
@@ -89,6 +92,85 @@ SELECT symbol, bar_time::DATE, open, high, low, close, coalesce(volume, 0), true
 FROM winners WHERE {HAS_PRICE}
 """
 
+# The covered bars of each ``applied`` response by itself, which stands in for their symbol.
+_OWN_BARS = f"""
+own_bars AS (
+    SELECT response_id AS symbol, exchange, width_sent, i.position, i.time AS bar_time, {_VALUES}
+    FROM applied r JOIN items i USING (response_id) WHERE sound AND {covers("i.time::DATE", "r")}
+    QUALIFY row_number() OVER (PARTITION BY response_id, i.time ORDER BY position DESC) = 1)"""
+
+PARTIAL_PRICE_RERUN = f"""
+WITH {RESPONSES},
+applied AS (
+    SELECT *, 1 AS width_sent, NOT arg_min(sound, response_id) OVER entry AS retried
+    FROM responses JOIN listings USING (symbol)
+    WHERE feed = 'prices' AND resolution = '1m' AND market_type = 'base_stock'
+      AND exchange IN ('hose_stock', 'hnx_stock', 'hnx_derivative', 'upcom_stock')
+    WINDOW entry AS (PARTITION BY run_date, symbol)
+    QUALIFY response_id = if(retried, max(response_id) OVER entry, min(response_id) OVER entry)),
+{_OWN_BARS}, {filled("own_bars")},
+yielded AS (
+    SELECT symbol AS response_id, resolution AS target, count(*) AS bars, sum(volume) AS volume
+    FROM (SELECT '1m' AS resolution, * EXCLUDE (is_gap) FROM filled
+          UNION ALL {resampled("filled", "('5m', 5), ('30m', 30), ('1d', 1440)")})
+    GROUP BY ALL)
+SELECT run_date, symbol, target AS resolution, if(sound, 'success', 'failed') AS status, retried,
+       coalesce(bars, 0) AS rows_loaded, coalesce(volume, 0) AS volume,
+       coalesce(sum(bars) OVER run, 0)::BIGINT AS run_rows, count(bars) OVER run AS run_symbols,
+       count(*) FILTER (NOT sound) OVER run AS run_failed
+FROM (SELECT *, unnest(['1m', '5m', '30m', '1d']) AS target FROM applied)
+LEFT JOIN yielded USING (response_id, target)
+WINDOW run AS (PARTITION BY run_date, target)
+"""
+
+
+def _days_of_intraday_job(table: str, fetched: str) -> str:
+    """Each applied response with each of its daily bars, or with nulls if it has none."""
+    return f"""
+    WITH {RESPONSES.replace("market_responses", table)},
+    applied AS (
+        SELECT *, try_cast(rtrim(resolution, 'm') AS INT) AS width_sent
+        FROM responses JOIN listings USING (symbol)
+        WHERE {_USABLE} AND is_last AND resolution IN ({fetched}) AND market_type = 'base_stock'
+          AND exchange IN ('hose_stock', 'hnx_stock', 'hnx_derivative', 'upcom_stock')),
+    {_OWN_BARS}, {filled("own_bars", "width_sent")}
+    SELECT run_date, back_days, r.symbol, bar_time::DATE AS bar_date, {_VALUES}
+    FROM applied r LEFT JOIN ({resampled("filled", "('1d', 1440)")}) d ON d.symbol = response_id"""
+
+
+_DAYS_OF_BACKFILL = f"""
+    WITH {RESPONSES},
+    applied AS (
+        SELECT *, NULL AS exchange, NULL AS width_sent FROM responses
+        WHERE {_USABLE} AND is_last AND resolution = '1d'),
+    {_OWN_BARS},
+    winners AS (
+        FROM own_bars
+        QUALIFY row_number() OVER (PARTITION BY symbol, bar_time::DATE ORDER BY position DESC) = 1)
+    SELECT run_date, back_days, r.symbol, bar_time::DATE AS bar_date, open, high, low, close,
+           coalesce(volume, 0) AS volume
+    FROM applied r LEFT JOIN winners d ON d.symbol = response_id AND {HAS_PRICE}"""
+
+PRICE_WAREHOUSE_RUN = f"""
+WITH {CURRENT_DAYS}, {ACTIONS}, {TICK_DAYS},
+loaded AS MATERIALIZED (
+    SELECT *, 'daily_price_backfill' AS job, 1 AS turn FROM ({_DAYS_OF_BACKFILL})
+    UNION ALL SELECT *, 'coarse_base_price_update', 2
+    FROM ({_days_of_intraday_job("coarse_responses", "'5m', '30m'")})
+    UNION ALL SELECT *, 'stock_price_update', 3
+    FROM ({_days_of_intraday_job("market_responses", "'1m'")})),
+stored AS (
+    SELECT *, {factor("b.bar_date")} AS factor
+    FROM (FROM loaded UNION ALL BY NAME FROM current_days) b
+    WHERE bar_date < '2026-06-23' AND NOT EXISTS (
+        FROM loaded later WHERE later.symbol = b.symbol AND {covers("b.bar_date", "later")}
+          AND (b.job IS NULL OR (later.run_date, later.turn) > (b.run_date, b.turn))))
+SELECT symbol, bar_date, open * factor AS open, high * factor AS high, low * factor AS low,
+       close * factor AS close, volume, false AS is_live, job, run_date
+FROM stored
+UNION ALL SELECT *, true, NULL, NULL FROM tick_days WHERE bar_date >= '2026-06-23'
+"""
+
 STREAM_PRICE_RELOAD = f"""
 WITH {RESPONSES},
 applied AS (

@@ -11,7 +11,7 @@ from tidemark.functions.typed import read_json, read_money
 from tidemark.operators.ads import MONEY_SUM, NAMES, as_total_rows, normalize_ad_rows
 from tidemark.operators.ordered import running_totals
 from tidemark.sources.feeds import AD_REPORT
-from tidemark.sources.pages import REQUEST, page_records, with_fields
+from tidemark.sources.pages import page_records, request_key, window_of, with_fields
 from tidemark.sources.paging import pages_reached
 
 _COLUMNS = ("account_id", "run_date", "page_no", "position", "report_date", "day", *NAMES, *FIGURES)
@@ -25,46 +25,58 @@ def _amounts(records: Column) -> Column:
     return F.transform(texts, read_money)
 
 
+def with_page_spend(opened: DataFrame) -> DataFrame:
+    """Add an ok page's ``money``, that of its first and last row, and the report's total."""
+
+    def add(so_far: Column, amount: Column) -> Column:
+        return (so_far + F.coalesce(amount, F.lit(0))).cast(MONEY_SUM)
+
+    spend = {
+        "money": F.aggregate("_amounts", F.lit(0).cast(MONEY_SUM), add),
+        "first_money": F.get("_amounts", 0),
+        "last_money": F.try_element_at("_amounts", F.lit(-1)),
+        "total_money": _amounts(F.array("totals"))[0],
+    }
+    measured = with_columns_once(opened, {"_amounts": _amounts(F.col("records"))})
+    return measured.withColumns(spend).drop("_amounts")
+
+
 def covering_pages(opened: DataFrame, threshold: float = 0.99) -> DataFrame:
     """The pages of each request up to the one that covers ``threshold`` of page 1's total.
 
     Reading also ends at a page that opens without spend, at the feed's last page, and at a bad or
     missing one. On the pages returned, ``has_next`` tells whether reading should have gone on.
     """
-
-    def add(so_far: Column, amount: Column) -> Column:
-        return (so_far + F.coalesce(amount, F.lit(0))).cast(MONEY_SUM)
-
-    claimed = F.when(F.col("page_no") == 1, _amounts(F.array("totals"))[0])
-    numbered = opened.where(F.col("page_no") >= 1)
-    pages = with_columns_once(numbered, {"_amounts": _amounts(F.col("records"))}).select(
-        *REQUEST,
+    request = request_key(opened)
+    pages = with_page_spend(opened.where(F.col("page_no") >= 1)).select(
+        *request,
         "page_no",
-        (F.col("has_next") & (F.get("_amounts", 0) > 0)).alias("_has_more_spend"),
-        F.aggregate("_amounts", F.lit(0).cast(MONEY_SUM), add).alias("_money"),
-        claimed.alias("_claim"),
+        (F.col("has_next") & (F.col("first_money") > 0)).alias("_has_more_spend"),
+        F.col("money").alias("_money"),
+        F.when(F.col("page_no") == 1, F.col("total_money")).alias("_claim"),
     )
     amounts = {"money": F.col("_money"), "claim": F.col("_claim")}
     block = F.shiftright("page_no", _BLOCK_BITS)
-    summed = running_totals(pages, REQUEST, ["page_no"], block, amounts)
+    summed = running_totals(pages, request, ["page_no"], block, amounts)
     goes_on = F.col("_has_more_spend") & ~reaches_share("running_money", "total_claim", threshold)
-    verdicts = summed.select(*REQUEST, "page_no", goes_on.eqNullSafe(True).alias("has_next"))
+    verdicts = summed.select(*request, "page_no", goes_on.eqNullSafe(True).alias("has_next"))
     reached = pages_reached(verdicts, F.col("has_next"))
-    return opened.drop("has_next").join(reached, [*REQUEST, "page_no"])
+    return opened.drop("has_next").join(reached, [*request, "page_no"])
 
 
 def report_rows(pages: DataFrame) -> DataFrame:
     """The normalized rows of ``pages``, and the provider's total as page 0 of each request.
 
-    A report is about the day before its run.
+    A report is about the day before its run, and each further window about one day earlier.
     """
-    lines = normalize_ad_rows(page_records(pages, AD_REPORT))
-    first = pages.where(F.col("page_no") == 1).select("account_id", "run_date", "totals")
+    lines, window = normalize_ad_rows(page_records(pages, AD_REPORT)), window_of(pages)
+    first = pages.where(F.col("page_no") == 1).select("account_id", "run_date", "totals", *window)
     place = {
         "page_no": F.lit(0),
         "position": F.lit(0),
-        "report_date": F.date_sub("run_date", 1),
+        "report_date": F.date_sub("run_date", F.col("window_no") if window else 1),
         "day": F.lit(None).cast("string"),
     }
     totals = with_fields(first, "totals", AD_REPORT).where(F.isnotnull("money")).withColumns(place)
-    return lines.select(*_COLUMNS).unionByName(as_total_rows(totals, NAMES).select(*_COLUMNS))
+    columns = [*_COLUMNS, *window]
+    return lines.select(*columns).unionByName(as_total_rows(totals, NAMES).select(*columns))

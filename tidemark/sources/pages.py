@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import choose, with_columns_once
-from tidemark.functions.typed import json_shape, read_json
+from tidemark.functions.typed import json_shape, read_fields, read_json
 from tidemark.operators.keyed import last_attempts
 from tidemark.session import across_cores
 from tidemark.sources.feeds import FEEDS, Feed
@@ -22,9 +22,19 @@ ARRIVAL = ("run_date", "account_id", "page_no", "position")
 _ORIGIN = ("page_id", "account_id", "run_date", "page_no", "fetched_at")
 
 
+def window_of(rows: DataFrame) -> list[str]:
+    """``window_no`` if the rows have it: a fetch may ask for several windows of dates in a run."""
+    return [name for name in rows.columns if name == "window_no"]
+
+
+def request_key(rows: DataFrame) -> list[str]:
+    """The columns of ``rows`` that identify one series of pages."""
+    return [*REQUEST, *window_of(rows)]
+
+
 def last_pages(pages: DataFrame) -> DataFrame:
     """The last attempt at each page, which supersedes earlier ones even if it failed."""
-    return across_cores(last_attempts(pages, [*REQUEST, "page_no"], "page_id"))
+    return across_cores(last_attempts(pages, [*request_key(pages), "page_no"], "page_id"))
 
 
 def open_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
@@ -75,19 +85,21 @@ def bad_pages(opened: DataFrame) -> DataFrame:
     return opened.where(F.col("state") != "ok").drop(*contents)
 
 
+def open_records(opened: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``record`` on the feed's ok pages, as JSON, with its page and ``position``."""
+    origin = [*_ORIGIN, *window_of(opened)]
+    each = F.posexplode("records").alias("_index", "record")
+    listed = of_feed(opened, feed.name).select(*origin, each)
+    return listed.select(*origin, (F.col("_index") + 1).alias("position"), "record")
+
+
 def page_records(opened: DataFrame, feed: Feed) -> DataFrame:
-    """One row per record on the feed's ok pages, with its page, ``position`` and typed fields."""
-    each = F.posexplode("records").alias("_index", "_json")
-    listed = of_feed(opened, feed.name).select(*_ORIGIN, each)
-    numbered = listed.select(*_ORIGIN, (F.col("_index") + 1).alias("position"), "_json")
-    return with_fields(numbered, "_json", feed)
+    """The :func:`open_records` with the feed's typed fields."""
+    return with_fields(open_records(opened, feed), "record", feed)
 
 
 def with_fields(rows: DataFrame, json_column: str, feed: Feed) -> DataFrame:
-    """Replace a record's JSON text by the feed's typed fields.
-
-    The map ``record`` keeps every field as it was sent, declared or not.
-    """
-    parsed = with_columns_once(rows, {"record": read_json(json_column, "MAP<STRING, STRING>")})
-    typed = {name: read(F.col("record")[name]) for name, read in feed.fields.items()}
-    return parsed.drop(json_column).withColumns(typed)
+    """Add the feed's typed fields of a record's JSON text."""
+    parsed = with_columns_once(rows, {"_texts": read_fields(json_column)})
+    typed = {name: read(F.col("_texts")[name]) for name, read in feed.fields.items()}
+    return parsed.withColumns(typed).drop("_texts")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.columns import total
 from tidemark.operators.joins import join_summary
-from tidemark.sources.pages import REQUEST
+from tidemark.sources.pages import request_key
 
 
 def pages_reached(opened: DataFrame, goes_on: Column) -> DataFrame:
@@ -19,19 +19,19 @@ def pages_reached(opened: DataFrame, goes_on: Column) -> DataFrame:
 
     ``opened`` holds each page once. The page that ends a request is included, ok or not.
     """
-    page_no = F.col("page_no").cast("bigint")
+    request, page_no = request_key(opened), F.col("page_no").cast("bigint")
     passed = F.when(goes_on, page_no)
     # The request ends at the lowest number that is asked for, as 1 always is, but not passed.
     marks = [(F.lit(1).cast("bigint"), False), (passed + 1, False), (passed, True)]
     numbers = F.stack(F.lit(len(marks)), *(F.lit(value) for mark in marks for value in mark))
     ends = (
-        opened.select(*REQUEST, numbers.alias("_number", "_passed"))
-        .groupBy(*REQUEST, "_number")
+        opened.select(*request, numbers.alias("_number", "_passed"))
+        .groupBy(*request, "_number")
         .agg(F.bool_or("_passed").alias("_passed"))
-        .groupBy(*REQUEST)
+        .groupBy(*request)
         .agg(F.min(F.when(~F.col("_passed"), F.col("_number"))).alias("_end"))
     )
-    return join_summary(opened, ends, REQUEST).where(page_no <= F.col("_end")).drop("_end")
+    return join_summary(opened, ends, request).where(page_no <= F.col("_end")).drop("_end")
 
 
 def request_outcomes(requests: DataFrame, reached: DataFrame) -> DataFrame:
@@ -40,15 +40,16 @@ def request_outcomes(requests: DataFrame, reached: DataFrame) -> DataFrame:
     ``outcome`` is 'complete' if a page said that no more follow, 'bad_page' if one was not ok, and
     'missing_page' if one never came.
     """
-    pages = reached.select(*REQUEST, "state", "record_count", "has_next")
+    request = request_key(requests)
+    pages = reached.select(*request, "state", "record_count", "has_next")
     outcome = (
         F.when(F.bool_or(F.col("state") != "ok"), "bad_page")
         .when(F.bool_or(~F.col("has_next")), "complete")
         .otherwise("missing_page")
     )
     return (
-        pages.unionByName(requests.select(*REQUEST), allowMissingColumns=True)
-        .groupBy(*REQUEST)
+        pages.unionByName(requests.select(*request), allowMissingColumns=True)
+        .groupBy(*request)
         .agg(
             outcome.alias("outcome"),
             F.count("record_count").cast("int").alias("pages_read"),

@@ -36,6 +36,12 @@ def last_responses(responses: DataFrame) -> DataFrame:
     return across_cores(last_attempts(responses, ["feed", "run_date", "symbol"], "response_id"))
 
 
+def first_responses(responses: DataFrame) -> DataFrame:
+    """Each run's first attempt per symbol."""
+    ranked = responses.withColumn("_earliness", F.bitwise_not("response_id"))
+    return last_attempts(ranked, ["feed", "run_date", "symbol"], "_earliness").drop("_earliness")
+
+
 def open_responses(responses: DataFrame) -> DataFrame:
     """Parse and judge each response, without a shuffle.
 

@@ -17,7 +17,7 @@ from tidemark.session import cached
 from tidemark.sinks.layout import by_day, by_month, by_time_of_day
 from tidemark.sinks.loading import reload_slices, upsert_into
 from tidemark.sinks.table import Table
-from tidemark.sources.landing import SCHEMAS, of_feed
+from tidemark.sources.landing import SCHEMAS
 from tidemark.sources.responses import (
     EVENTS,
     PRICES,
@@ -26,6 +26,7 @@ from tidemark.sources.responses import (
     response_events,
     unsound_responses,
 )
+from tidemark.streaming.answers import start_answer_stream
 from tidemark.streaming.batches import Batch, start_stream
 from tidemark.warehouse import BARS, Warehouse
 
@@ -69,8 +70,9 @@ def stream_price_reload(
                 upsert_into(owners, won, key)
             batch.append(failures, unsound_responses(opened))
 
-    minutes = of_feed(responses, PRICES).where(F.col("resolution") == "1m")
-    return start_stream("price_reload", minutes, warehouse, handle, interval)
+    minutes = (F.col("feed") == PRICES) & (F.col("resolution") == "1m")
+    source = (responses, "market_responses", minutes)
+    return start_answer_stream("price_reload", *source, warehouse, handle, interval)
 
 
 def _bars_of_owners(opened: DataFrame, owners: DataFrame) -> DataFrame:
@@ -143,4 +145,5 @@ def stream_event_alerts(
             known = known.where(F.col("event_epoch").between(first, last)).distinct()
             batch.append(outbox, sighted.join(known, list(EVENT_KEY), "left_anti"))
 
-    return start_stream("event_alerts", of_feed(responses, EVENTS), warehouse, handle, interval)
+    source = (responses, "market_responses", F.col("feed") == EVENTS)
+    return start_answer_stream("event_alerts", *source, warehouse, handle, interval)

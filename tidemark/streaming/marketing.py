@@ -14,8 +14,8 @@ from tidemark.session import cached
 from tidemark.sinks.layout import Spread, by_month
 from tidemark.sinks.table import Table
 from tidemark.sources.feeds import CONVERSIONS
-from tidemark.sources.landing import of_feed
 from tidemark.sources.pages import bad_pages, open_pages, page_records
+from tidemark.streaming.answers import start_answer_stream
 from tidemark.streaming.batches import Batch, start_stream
 from tidemark.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def landed_conversions_table(warehouse: Warehouse) -> Table:
 def stream_conversion_pages(
     pages: DataFrame, warehouse: Warehouse, *, interval: str | None = None
 ) -> StreamingQuery:
-    """Append the records of conversion pages as they land: all history first, then what is new."""
+    """Append the records of conversion pages as they land or are fetched, all history first."""
     table = landed_conversions_table(warehouse)
     quarantine = warehouse.per_run("quarantine/streamed_conversion_pages")
 
@@ -47,8 +47,8 @@ def stream_conversion_pages(
             batch.append(table, page_records(opened, CONVERSIONS))
             batch.append(quarantine, bad_pages(opened))
 
-    conversions = of_feed(pages, CONVERSIONS.name)
-    return start_stream("conversion_pages", conversions, warehouse, handle, interval)
+    source = (pages, "report_pages", F.col("feed") == CONVERSIONS.name)
+    return start_answer_stream("conversion_pages", *source, warehouse, handle, interval)
 
 
 def stream_payouts(

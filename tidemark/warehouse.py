@@ -14,10 +14,10 @@ from tidemark.sinks.keyed_table import KeyedTable
 from tidemark.sinks.layout import TEXT, Spread, by_day, by_month, by_year
 from tidemark.sinks.table import Table
 
-# ``run_date`` is the run that loaded a row; it is null for imported history.
+# ``run_date`` and ``job`` name the run that loaded a row; they are null for imported history.
 BARS = """
     symbol STRING, bar_time TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low DOUBLE, close DOUBLE,
-    volume DOUBLE, run_date DATE
+    volume DOUBLE, run_date DATE, job STRING
 """
 EVENTS = """
     symbol STRING, event_epoch BIGINT, event_time TIMESTAMP_NTZ, event_date DATE, event_text STRING
