@@ -102,6 +102,30 @@ def test_an_upsert_writes_its_own_rows_and_compaction_only_their_months(spark, w
     assert any("deltas/write-" in path for path in orders.obsolete_paths())
 
 
+def scanned_rows(rows):
+    """How many rows the file scans of an action that has run on ``rows`` gave, by scan."""
+
+    def scans(node):
+        if node.nodeName().startswith("Scan parquet"):
+            yield node.metrics().apply("numOutputRows").value()
+        elif node.nodeName().endswith("QueryStage"):
+            yield from scans(node.plan())
+        for at in range(node.children().size()):
+            yield from scans(node.children().apply(at))
+
+    return list(scans(rows._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def test_a_filter_still_skips_settled_months_while_deltas_are_pending(spark, orders):
+    moves = [(4999, "2026-06-01"), (5000, "2026-05-01"), (6000, "2026-06-02")]
+    for rows in ([], moves):
+        loading.upsert_into(orders, typed(spark, ["id", "day"], rows), ["id"])
+        assert orders.read().count() == 6000 + bool(rows)
+    june = orders.scan().where("part_month = 202606")
+    assert sorted(row.id for row in june.collect()) == [4999, *range(5001, 6001)]
+    assert max(scanned_rows(june)) == 2000
+
+
 def test_deltas_are_folded_in_once_they_are_a_share_of_the_table(spark, orders, monkeypatch):
     monkeypatch.setattr(keyed_table, "FOLD_MIN_ROWS", 1)
     for start in (5000, 5400):

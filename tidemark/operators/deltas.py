@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,20 +40,52 @@ class Series(NamedTuple):
         return {name: F.when(applies, delta[name]).otherwise(named(name)) for name in supplied}
 
 
-def apply_deltas(
-    stored: DataFrame, deltas: DataFrame, keys: Sequence[str], series: Sequence[Series]
-) -> DataFrame:
-    """The ``stored`` rows after each of the upserts in ``series``, one after another.
+@dataclass(frozen=True)
+class Backlog:
+    """What is known about the pending deltas without reading them.
 
-    The deltas are first aggregated to one row per key. A full join would then shuffle the whole
-    table; here updates and inserts are found by joins that need not, as long as deltas are few.
+    They are ``rows`` in all, by ``keys``, from the upserts in ``series``. If the last key column
+    holds whole numbers or texts, ``ends`` has its lowest and highest value.
     """
-    keys, slots = list(keys), {f"_delta_{one.first}": one for one in series}
-    winners = deltas.groupBy(*keys).agg(*(one.winner().alias(slot) for slot, one in slots.items()))
-    stored = concat_batches(stored, deltas.drop(UPSERT_NUMBER).where(F.lit(False)))
-    matched = stored.select(*keys).join(deltas.select(*keys), keys, "left_semi")
-    updated, inserted = stored.join(winners, keys, "left"), winners.join(matched, keys, "left_anti")
-    rows = concat_batches(updated, inserted)
-    for slot, one in slots.items():
-        rows = rows.withColumns(one.applied(F.col(slot), keys))
-    return rows.select(*map(named, stored.columns))
+
+    keys: list[str]
+    series: Sequence[Series] = ()
+    rows: int = 0
+    ends: Sequence[int | str] = ()
+
+    @classmethod
+    def from_json(cls, series: Sequence[list], **fields: Any) -> Backlog:
+        """The inverse of storing a backlog's fields as JSON."""
+        return cls(series=[Series(*one) for one in series], **fields)
+
+    def extended(self, upsert: Series, rows: int, ends: Sequence[Any]) -> Backlog:
+        """The backlog after one more upsert, which joins the last series if it is of its kind."""
+        *earlier, last = self.series or [upsert]
+        if (last.columns, last.version) == (upsert.columns, upsert.version):
+            series = [*earlier, last._replace(last=upsert.last)]
+        else:
+            series = [*self.series, upsert]
+        known = sorted(end for end in (*self.ends, *ends) if isinstance(end, int | str))
+        return Backlog(self.keys, series, self.rows + rows, known[:1] + known[-1:])
+
+    def may_change(self) -> Column:
+        """A filter, never null, that all rows with a delta pass and that reaches the scan."""
+        key = F.col(self.keys[-1])
+        return key.isNotNull() & key.between(*self.ends) if self.ends else F.lit(self.rows > 0)
+
+    def applied_to(self, stored: DataFrame, deltas: DataFrame) -> DataFrame:
+        """The ``stored`` rows after each of the upserts, one after another.
+
+        The deltas are first aggregated to one row per key. A full join would then shuffle all
+        stored rows; here updates and inserts are found by joins that need not, if deltas are few.
+        """
+        keys, slots = self.keys, {f"_delta_{one.first}": one for one in self.series}
+        deltas = deltas.where(F.col(UPSERT_NUMBER) <= self.series[-1].last)
+        latest = deltas.groupBy(*keys).agg(*(one.winner().alias(at) for at, one in slots.items()))
+        stored = concat_batches(stored, deltas.drop(UPSERT_NUMBER).where(F.lit(False)))
+        matched = stored.select(*keys).join(deltas.select(*keys), keys, "left_semi")
+        inserted = latest.join(matched, keys, "left_anti")
+        rows = concat_batches(stored.join(latest, keys, "left"), inserted)
+        for slot, one in slots.items():
+            rows = rows.withColumns(one.applied(F.col(slot), keys))
+        return rows.select(*map(named, stored.columns))

@@ -8,14 +8,16 @@ does away with it once the deltas have grown to a share of the table that is wor
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
+from dataclasses import asdict
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import named
-from tidemark.operators.deltas import UPSERT_NUMBER, Series, apply_deltas
-from tidemark.operators.keyed import check_keys, with_checked_keys
+from tidemark.operators.deltas import UPSERT_NUMBER, Backlog, Series
+from tidemark.operators.keyed import check_keys, concat_batches, with_checked_keys
+from tidemark.session import cached
 from tidemark.sinks.layout import by_month
 from tidemark.sinks.table import NO_LABEL, Part, State, Table
 
@@ -39,6 +41,7 @@ class KeyedTable(Table):
         self._layout = {"order": list(order), "time": time}
         self.settled = Table(spark, path, split=self.split, order=order)
         self.deltas = Table(spark, f"{self.path}/deltas", order=order)
+        self._row_count: dict[int, int] = {}
 
     @classmethod
     def at(cls, spark: SparkSession, path: str) -> KeyedTable | None:
@@ -57,64 +60,60 @@ class KeyedTable(Table):
 
         A null or repeated key fails the job and changes nothing.
         """
+        check_keys([*keys, *version], rows)
         rows = with_checked_keys(rows, keys)
         if not self.exists():
             return self.settled.overwrite(rows, state)
         self._fold_unless_keyed_by(keys)
-        series, logged, stored = self._pending(), self.deltas.state(), self.settled.read(())
+        stored = self.settled.read(())
         check_keys(keys, stored)
-        number, columns = logged.get("upserts", 0) + 1, sorted(rows.columns)
-        write = self.deltas.append if series else self.deltas.overwrite
-        if series and (series[-1].columns, series[-1].version) == (columns, list(version)):
-            series[-1] = series[-1]._replace(last=number)
-        else:
-            series.append(Series(number, number, columns, list(version)))
-
         types = {field.name: field.dataType for field in (*rows.schema, *stored.schema)}
         typed = rows.select(*(named(name).cast(types[name]).alias(name) for name in rows.columns))
-        log = {"layout": self._layout, "keys": list(keys), "upserts": number, "series": series}
-        numbered = typed.withColumn(UPSERT_NUMBER, F.lit(number).cast("bigint"))
-        count = write(numbered, {**(state or {}), **log})
-        if len(series) > MAX_SERIES or self._has_many_deltas():
+
+        pending, number = self._backlog(), self.deltas.state().get("upserts", 0) + 1
+        with cached(typed):
+            count, *ends = typed.agg(F.count("*"), F.min(keys[-1]), F.max(keys[-1])).first()
+            upsert = Series(number, number, sorted(rows.columns), list(version))
+            backlog = (pending or Backlog(list(keys))).extended(upsert, count, ends)
+            log = {"layout": self._layout, "upserts": number, "backlog": asdict(backlog)}
+            numbered = typed.withColumn(UPSERT_NUMBER, F.lit(number).cast("bigint"))
+            self.deltas.replace(() if pending else None, numbered, {**(state or {}), **log})
+        if self._is_worth_folding(backlog):
             self.fold()
         return count
 
     def fold(self) -> int:
         """Settle all deltas, rewriting only the months that hold their keys; return the rows."""
-        if not (series := self._pending()):
+        if not (backlog := self._backlog()):
             return 0
-        deltas, keys = self.deltas.read(), self.deltas.state()["keys"]
-        parts = self.parts_of(self.settled.read().join(deltas.select(*keys), keys, "left_semi"))
-        return self._settle(parts, apply_deltas(self.settled.read(parts), deltas, keys, series))
+        deltas, near = self.deltas.read(), self.settled.read().where(backlog.may_change())
+        parts = self.parts_of(near.join(deltas.select(*backlog.keys), backlog.keys, "left_semi"))
+        return self._settle(parts, backlog.applied_to(self.settled.read(parts), deltas))
 
     def pending_keys(self, keys: Sequence[str]) -> DataFrame:
         """The ``keys`` that have deltas. Rows with any other may be added to the settled ones."""
         self._fold_unless_keyed_by(keys)
-        return (self.deltas.read() if self._pending() else self.settled.read(())).select(*keys)
+        return (self.deltas.read() if self._backlog() else self.settled.read(())).select(*keys)
 
     def read(self, parts: Collection[Part] | None = None) -> DataFrame:
         """The rows after all upserts; with ``parts``, those that now belong to these months."""
-        # Taken before the settled rows, the deltas cannot be lost to a fold in between.
-        logged = self.deltas.state()
-        deltas = self.deltas.read() if logged else None
-        if not (series := self._pending(logged)):
+        if (rows := self._merged()) is None:
             return self.settled.read(parts)
-        deltas = deltas.where(F.col(UPSERT_NUMBER) <= series[-1].last)
-        rows = apply_deltas(self.settled.read(), deltas, logged["keys"], series)
-        if parts is None:
-            return rows
-        month = F.coalesce(F.col(self.split[0].name).cast("string"), F.lit(NO_LABEL))
-        wanted = self._with_month(rows).where(month.isin(*(label for (label,) in parts)))
-        return wanted.drop(self.split[0].name)
+        month = self.split[0].name
+        if parts is not None:
+            label = F.coalesce(F.col(month).cast("string"), F.lit(NO_LABEL))
+            rows = rows.where(label.isin(*(wanted for (wanted,) in parts)))
+        return rows.drop(month)
 
     def scan(self) -> DataFrame:
-        """As for any table; but a delta may move a row, so no month is pruned before a fold."""
-        return self._with_month(self.read()) if self._pending() else self.settled.scan()
+        """The rows after all upserts, each with the month that it now belongs to."""
+        rows = self._merged()
+        return self.settled.scan() if rows is None else rows
 
     def parts(self, min_folders: int = 1) -> set[Part]:
         """The months of the settled rows, and those that deltas may move or add rows to."""
         settled = self.settled.parts(min_folders)
-        if min_folders > 1 or not self._pending():
+        if min_folders > 1 or not self._backlog():
             return settled
         return settled | (self.parts_of(self.deltas.read()) or {(NO_LABEL,)})
 
@@ -139,18 +138,42 @@ class KeyedTable(Table):
         self.fold()
         self.settled.drop(parts)
 
-    def _pending(self, logged: State | None = None) -> list[Series]:
+    def _merged(self) -> DataFrame | None:
+        """The rows and their months, unless no delta is pending.
+
+        Only rows within the range of the deltas' keys are joined to them. Keys mostly grow with
+        time, so older files are skipped by their statistics. All other rows are scanned as in any
+        table, with a reader's filters pushed down and their partitions pruned.
+        """
+        # Taken before the settled rows, the deltas cannot be lost to a fold in between.
+        logged = self.deltas.state()
+        deltas = self.deltas.read() if logged else None
+        if not (backlog := self._backlog(logged)):
+            return None
+        settled, is_near = self.settled.scan(), backlog.may_change()
+        changed = backlog.applied_to(settled.where(is_near).drop(self.split[0].name), deltas)
+        return concat_batches(self._with_month(changed), settled.where(~is_near))
+
+    def _backlog(self, logged: State | None = None) -> Backlog | None:
         logged = self.deltas.state() if logged is None else logged
         if not logged or logged["upserts"] <= self.settled.state().get("settled_upserts", 0):
-            return []
-        return [Series(*one) for one in logged["series"]]
+            return None
+        return Backlog.from_json(**logged["backlog"])
+
+    def _is_worth_folding(self, backlog: Backlog) -> bool:
+        if len(backlog.series) > MAX_SERIES:
+            return True
+        return backlog.rows >= FOLD_MIN_ROWS and backlog.rows >= FOLD_SHARE * self._settled_rows()
 
-    def _has_many_deltas(self) -> bool:
-        pending = self.deltas.read().count()
-        return pending >= FOLD_MIN_ROWS and pending >= FOLD_SHARE * self.settled.read().count()
+    def _settled_rows(self) -> int:
+        """Counted once per version, since a stream asks after every batch."""
+        version = self.settled.version()
+        if version not in self._row_count:
+            self._row_count = {version: self.settled.read().count()}
+        return self._row_count[version]
 
     def _fold_unless_keyed_by(self, keys: Sequence[str]) -> None:
-        if self.deltas.state().get("keys") != list(keys):
+        if (backlog := self._backlog()) and backlog.keys != list(keys):
             self.fold()
 
     def _settle(

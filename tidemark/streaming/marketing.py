@@ -56,7 +56,7 @@ def stream_payouts(
 ) -> StreamingQuery:
     """Apply order revisions to the ledger such that a late, older fetch never undoes a newer one.
 
-    A batch appends one delta per order and reads nothing; versions are compared on reading.
+    A batch appends one delta per order and reads no stored row; versions are compared on reading.
     The ledger gains the column ``record_id``, which orders two records of one fetch.
     """
     ledger = warehouse.ledger()
