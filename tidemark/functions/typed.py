@@ -38,9 +38,9 @@ def read_number(text: ColumnOrName) -> Column:
     return _read(text, _NUMBER, "double")
 
 
-def read_money(text: ColumnOrName) -> Column:
+def read_money(text: ColumnOrName, kind: str = "decimal(18,4)") -> Column:
     """An exact amount with four decimals."""
-    return _read(text, _NUMBER, "decimal(18,4)")
+    return _read(text, _NUMBER, kind)
 
 
 def read_whole(text: ColumnOrName) -> Column:

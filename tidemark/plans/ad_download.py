@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.ads import FIGURES, campaign_id, has_keyword
 from tidemark.functions.clock import DateLike, as_date, date_literal
 from tidemark.functions.columns import choose
+from tidemark.functions.typed import read_money
 from tidemark.operators.ads import MONEY_SUM, NAMES, PLACEMENT, as_total_rows
 from tidemark.operators.keyed import concat_batches, latest_by_key
 from tidemark.operators.requests import AD_HISTORY_DAYS
@@ -49,6 +50,10 @@ _PAGES = """
     total_money DECIMAL(28,4)
 """
 _PAGE = ["report_date", "page_no"]
+# These reports hold sums, which may be wider than any one line's amount.
+_SUMMED = replace(
+    AD_REPORT, fields={**AD_REPORT.fields, "money": partial(read_money, kind=MONEY_SUM)}
+)
 
 
 @dataclass(frozen=True)
@@ -108,7 +113,8 @@ def _ask(
     requests = reports.withColumn("page_no", F.explode(numbers)).withColumn("offset", offset)
     answered = requests.join(source(requests).select(*_PAGE, "body", "error"), _PAGE, "left")
     labelled = answered.withColumns({"feed": F.lit(AD_REPORT.name), "attempt": F.lit(attempt)})
-    return checkpointed(with_page_spend(open_pages(labelled, [AD_REPORT])).drop("records"))
+    opened = open_pages(labelled, [AD_REPORT])
+    return checkpointed(with_page_spend(opened, _SUMMED.fields["money"]).drop("records"))
 
 
 def _read_reports(
@@ -145,7 +151,7 @@ def _opened(pages: DataFrame) -> DataFrame:
 
 def _lines(pages: DataFrame) -> DataFrame:
     records = _opened(pages).select("report_date", F.explode("records").alias("record"))
-    lines = with_fields(records, "record", AD_REPORT)
+    lines = with_fields(records, "record", _SUMMED)
     return lines.withColumn("campaign_id", campaign_id("campaign"))
 
 
@@ -236,6 +242,5 @@ def downloaded_ad_rows(warehouse: Warehouse, run_date: DateLike) -> DataFrame:
     pages = ad_pages_table(warehouse).read(day_parts([as_date(run_date)]))
     detail, columns = pages.where(F.col("stage") == DETAIL), ("report_date", *NAMES, *FIGURES)
     claims = _opened(detail.where(F.col("page_no") == 1)).select("report_date", "totals")
-    totals = as_total_rows(with_fields(claims, "totals", AD_REPORT).dropna(subset="money"), NAMES)
-    rows = _lines(detail).select(*columns).union(totals.select(*columns))
-    return rows.withColumn("money", F.col("money").cast(MONEY_SUM))
+    totals = as_total_rows(with_fields(claims, "totals", _SUMMED).dropna(subset="money"), NAMES)
+    return _lines(detail).select(*columns).union(totals.select(*columns))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tidemark.functions.clock import bucket_start
 from tidemark.operators.bars import DAILY_KEY, MINUTE_KEY, at_midnight
@@ -38,6 +39,7 @@ def read_partial_bars(warehouse: Warehouse) -> DataFrame:
 
 
 def merge_live_bars(ticks: DataFrame, warehouse: Warehouse) -> UpsertReport:
-    """Merge the ticks' daily bars into the daily table."""
-    bars = at_midnight(daily_bars_of_ticks(ticks))
+    """Merge the ticks' daily bars into the daily table, where they belong to no run."""
+    no_run = {"run_date": F.lit(None).cast("date"), "job": F.lit(None).cast("string")}
+    bars = at_midnight(daily_bars_of_ticks(ticks)).withColumns(no_run)
     return upsert_with_report(warehouse.bars(STOCKS.name, "1d"), bars, MINUTE_KEY)

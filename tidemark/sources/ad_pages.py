@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ads import FIGURES, reaches_share
 from tidemark.functions.columns import with_columns_once
-from tidemark.functions.typed import read_json, read_money
+from tidemark.functions.typed import Reader, read_json, read_money
 from tidemark.operators.ads import MONEY_SUM, NAMES, as_total_rows, normalize_ad_rows
 from tidemark.operators.ordered import running_totals
 from tidemark.sources.feeds import AD_REPORT
@@ -20,14 +20,13 @@ _COLUMNS = ("account_id", "run_date", "page_no", "position", "report_date", "day
 _BLOCK_BITS = 10
 
 
-def _amounts(records: Column) -> Column:
-    texts = F.transform(records, lambda record: read_json(record, "money STRING")["money"])
-    return F.transform(texts, read_money)
-
-
-def with_page_spend(opened: DataFrame) -> DataFrame:
+def with_page_spend(opened: DataFrame, read: Reader = read_money) -> DataFrame:
     """Add an ok page's ``money``, that of its first and last row, and the report's total."""
 
+    def amounts(records: Column) -> Column:
+        texts = F.transform(records, lambda record: read_json(record, "money STRING")["money"])
+        return F.transform(texts, lambda text: read(text))
+
     def add(so_far: Column, amount: Column) -> Column:
         return (so_far + F.coalesce(amount, F.lit(0))).cast(MONEY_SUM)
 
@@ -35,9 +34,9 @@ def with_page_spend(opened: DataFrame) -> DataFrame:
         "money": F.aggregate("_amounts", F.lit(0).cast(MONEY_SUM), add),
         "first_money": F.get("_amounts", 0),
         "last_money": F.try_element_at("_amounts", F.lit(-1)),
-        "total_money": _amounts(F.array("totals"))[0],
+        "total_money": amounts(F.array("totals"))[0],
     }
-    measured = with_columns_once(opened, {"_amounts": _amounts(F.col("records"))})
+    measured = with_columns_once(opened, {"_amounts": amounts(F.col("records"))})
     return measured.withColumns(spend).drop("_amounts")
 
 
