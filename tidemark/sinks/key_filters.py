@@ -3,7 +3,8 @@
 The filters are themselves a table, with a row per block of 1,024 bits. A key's hash chooses one
 block of a file's filter and one bit in each of the block's 16 words. Building the filters is thus
 an aggregation and asking them a join, and none ever passes through the driver. They take 4 to 8
-bytes per key, and admit about two in a million of the keys that a file does not hold.
+bytes per key, and admit about two in a million of the keys that a file does not hold. Each row also
+has its file's range of keys, so where keys grow with time, the filters of old files are not read.
 """
 
 from __future__ import annotations
@@ -72,34 +73,44 @@ class KeyFilters:
         Each key is tested against each file. For a batch so large that this would take more tests
         than the table has rows, all stored keys are returned instead.
         """
-        stored = self._table.read()
-        tests = rows.count() * len(stored.inputFiles())
+        stored, last = self._table.read(), self._typed_keys()[-1]
+        count, low, high = rows.agg(F.count("*"), F.min(last), F.max(last)).first()
+        tests = count * len(stored.inputFiles())
         if tests > _FEW_TESTS and tests > stored.count():
             return stored.select(*self._keys)
-        return self._table.read_at(self._admitting(rows) if tests else []).select(*self._keys)
+        files = self._admitting(rows, low, high) if tests else []
+        return self._table.read_at(files).select(*self._keys)
 
-    def _hashes(self, rows: DataFrame, *beside: Column) -> DataFrame:
+    def _typed_keys(self) -> list[Column]:
         types = self._table.read_at([]).schema
-        first = F.xxhash64(*(F.col(key).try_cast(types[key].dataType) for key in self._keys))
+        return [F.col(key).try_cast(types[key].dataType) for key in self._keys]
+
+    def _hashes(self, rows: DataFrame, *beside: Column) -> DataFrame:
+        first = F.xxhash64(*self._typed_keys())
         return rows.select(first.alias("_hash_0"), F.xxhash64(first).alias("_hash_1"), *beside)
 
     def _built_from(self, folders: Sequence[str]) -> DataFrame:
         depth = folders[0].count("/") + 1
-        hashes = self._hashes(self._table.read_at(folders), file_of_row(depth + 1).alias("file"))
+        file, last = file_of_row(depth + 1).alias("file"), F.col(self._keys[-1]).alias("key")
+        hashes = self._hashes(self._table.read_at(folders), file, last)
         # Sizes are powers of two, so that a key has to be placed in few different ways.
-        doublings = F.ceil(F.log2(F.ceil(F.count("*") / _MAX_KEYS_PER_BLOCK)))
-        sizes = hashes.groupBy("file").agg(F.pow(2, doublings).cast("bigint").alias("blocks"))
+        blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.count("*") / _MAX_KEYS_PER_BLOCK)))).cast("bigint")
+        files = hashes.groupBy("file").agg(
+            blocks.alias("blocks"), F.min("key").alias("low"), F.max("key").alias("high")
+        )
         return (
-            join_summary(hashes, sizes, ["file"])
-            .groupBy("file", "blocks", _block())
+            join_summary(hashes, files, ["file"])
+            .groupBy("file", "low", "high", "blocks", _block())
             .agg(*(F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)))
             .withColumn("folder", F.substring_index("file", "/", depth))
         )
 
-    def _admitting(self, rows: DataFrame) -> list[str]:
+    def _admitting(self, rows: DataFrame, low: object, high: object) -> list[str]:
         """The files whose filters admit a key of ``rows``; never more than a scan would list."""
         self.catch_up()
         filters = self._filters.read()
+        if isinstance(low, int | str):
+            filters = filters.where((F.col("low") <= high) & (F.col("high") >= low))
         sizes = [size for (size,) in filters.select("blocks").distinct().collect()]
         each_size = F.explode(F.lit(sizes).cast("array<bigint>")).alias("blocks")
         tests = self._hashes(rows).distinct().select("*", each_size).select("*", _block())
