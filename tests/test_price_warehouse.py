@@ -11,6 +11,7 @@ from tests.support import frame, rows_of, side_by_side
 from tidemark import Warehouse
 from tidemark.plans import fetching, prices
 from tidemark.plans.maintenance import import_daily_bars
+from tidemark.plans.price_retry import retry_failed_prices
 from tidemark.plans.price_warehouse import PRICE_JOBS, price_job_reports, run_price_jobs
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
 from tidemark.sources.remote import Service
@@ -91,7 +92,7 @@ def test_a_retry_mends_only_what_failed_even_after_a_stop(spark, warehouse, stop
     def retry(run_dates=None):
         landed = frame(spark, "market_responses", first + later)
         inputs = (landed, listed(spark), warehouse, run_dates)
-        return prices.retry_failed_prices(*inputs, resolutions=["1d"])
+        return retry_failed_prices(*inputs, resolutions=["1d"])
 
     with pytest.raises(FileNotFoundError, match="no manifest"):
         retry()

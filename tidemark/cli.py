@@ -28,6 +28,7 @@ from tidemark.plans import (
     live_bars,
     maintenance,
     marketing,
+    price_retry,
     price_warehouse,
     prices,
     staged_files,
@@ -52,13 +53,13 @@ _BATCH_JOBS = (
     fetching.plan_marketing_requests,
     prices.stage_price_runs,
     prices.update_prices,
-    prices.retry_failed_prices,
-    prices.symbol_reports,
     prices.update_coarse_prices,
     prices.reload_prices,
     prices.backfill_daily_prices,
     prices.load_staged_prices,
     prices.load_staged_folders,
+    price_retry.retry_failed_prices,
+    price_retry.symbol_reports,
     price_warehouse.run_price_jobs,
     price_warehouse.price_job_reports,
     events.update_events,

@@ -15,7 +15,7 @@ from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import Symbols, concat_batches, of_symbols
 from tidemark.operators.requests import request_windows
 from tidemark.operators.runs import RunDates, select_runs
-from tidemark.plans.prices import failed_entries
+from tidemark.plans.price_retry import failed_entries
 from tidemark.session import cached, checkpointed
 from tidemark.sinks.layout import by_day, by_value
 from tidemark.sinks.loading import store_report

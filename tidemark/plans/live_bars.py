@@ -15,7 +15,7 @@ from tidemark.operators.ticks import (
     merge_states,
     trade_date,
 )
-from tidemark.plans.prices import STOCKS
+from tidemark.plans.price_job import STOCKS
 from tidemark.sinks.layout import by_day
 from tidemark.sinks.loading import UpsertReport, upsert_with_report
 from tidemark.sinks.table import Table

@@ -15,7 +15,7 @@ from tidemark.operators import adjustment
 from tidemark.operators.keyed import concat_batches
 from tidemark.operators.runs import RunDates
 from tidemark.plans import prices
-from tidemark.plans.prices import STOCKS
+from tidemark.plans.price_job import STOCKS
 from tidemark.sinks.pruning import read_before
 from tidemark.warehouse import Warehouse
 

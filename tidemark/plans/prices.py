@@ -8,67 +8,41 @@ Any number of them is handled in one pass.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import LOCAL_ZONE, DateLike, Zone, bucket_start, week_start
-from tidemark.functions.columns import choose, total
-from tidemark.functions.futures import ALIASES, resolve_alias
-from tidemark.functions.lookback import date_range, is_covered
-from tidemark.functions.resolutions import DAY, WEEK, reachable_resolutions, resolution_minutes
-from tidemark.operators.bars import OHLCV, has_price, merge_bars, resample
-from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, resolved_symbol
-from tidemark.operators.joins import join_per_date
-from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_symbols
-from tidemark.operators.runs import (
-    RUN_SYMBOL,
-    RunDates,
-    bar_load_summary,
-    owns,
-    require_runs,
-    select_runs,
-)
+from tidemark.functions.clock import LOCAL_ZONE, DateLike, Zone
+from tidemark.functions.futures import resolve_alias
+from tidemark.functions.lookback import is_covered
+from tidemark.functions.resolutions import reachable_resolutions
+from tidemark.operators.bars import OHLCV
+from tidemark.operators.futures import BASE_STOCK
+from tidemark.operators.keyed import Symbols, concat_batches
+from tidemark.operators.runs import RUN_SYMBOL, RunDates, bar_load_summary, require_runs
 from tidemark.operators.sessions import SESSIONS, Calendar
-from tidemark.plans.run_load import RunLoad, load_log
+from tidemark.plans.price_job import (
+    STOCKS,
+    Market,
+    PriceJob,
+    last_per_time,
+    last_prices,
+    of_market,
+    tasks_to_stage,
+)
 from tidemark.plans.staged_files import judged_runs
 from tidemark.plans.staged_folders import read_manifests
-from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
-from tidemark.session import cached, checkpointed, in_parallel, tasks_for
-from tidemark.sinks.loading import reload_slices, store_report
-from tidemark.sinks.pruning import read_slices
+from tidemark.plans.staging import PRICE_RECORDS, StagingArea
+from tidemark.session import cached
 from tidemark.sources.bar_files import BarFiles
-from tidemark.sources.landing import of_feed
-from tidemark.sources.price_grid import SERIES, PriceGrid
-from tidemark.sources.responses import PRICES, last_responses
-from tidemark.sources.staged import STOCK, dated_entries, judge_entries, load_entries, staged_bars
+from tidemark.sources.price_grid import PriceGrid
+from tidemark.sources.staged import STOCK, dated_entries, judge_entries, staged_bars
 from tidemark.warehouse import Warehouse
 
 COARSE_BASES = ("5m", "30m")
 
 
-@dataclass(frozen=True)
-class Market:
-    """The name that a market's tables start with, and the resolutions it keeps by default."""
-
-    name: str
-    resolutions: tuple[str, ...]
-
-    def job_name(self, bases: Sequence[str]) -> str:
-        """What the job that fetches some resolutions is called in logs, reports and rows."""
-        return "_".join([self.name, *bases])
-
-
-STOCKS = Market("stock", ("1m", "5m", "30m", "1d"))
-FUTURES = Market("futures", ("1m", "1d"))
-MARKETS = {BASE_STOCK: STOCKS, DERIVATIVE: FUTURES}
-
-
 def stage_price_runs(
     responses: DataFrame,
     listings: DataFrame,
@@ -83,12 +57,12 @@ def stage_price_runs(
     Minute bars are gap-filled; other resolutions are staged as received. An alias is staged under
     the code of its contract.
     """
-    last, days = _last_prices(responses, run_dates, symbols)
+    last, days = last_prices(responses, run_dates, symbols)
     name = F.coalesce(resolve_alias("symbol", "run_date"), "symbol")
     listed = last.join(listings, "symbol", "left").withColumn("staged_symbol", name)
     area, grid = StagingArea(warehouse, "prices", PRICE_RECORDS), PriceGrid(calendar=calendar)
     with cached(grid.entries(listed)) as entries:
-        dealt = entries.where("loadable").repartition(_tasks_to_stage(entries), "staged_symbol")
+        dealt = entries.where("loadable").repartition(tasks_to_stage(entries), "staged_symbol")
         area.stage(days, entries, grid.records(grid.bars(dealt, mixed=True)), symbols)
     return area.read_manifest(days)
 
@@ -118,73 +92,13 @@ def update_prices(
     leave the other tables alone. Intraday bars are put on the session grid in ``zone``, unless
     ``fill`` is off. A rerun of some ``symbols`` changes nothing that the run holds for others.
     """
-    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
-    last, days = _last_prices(responses, run_dates, symbols)
+    job = PriceJob(warehouse, market_type, base_resolution, resolutions)
+    last, days = last_prices(responses, run_dates, symbols)
     grid = PriceGrid(job.bases if fill else (), calendar, zone)
-    wanted = _of_market(last, listings, market_type)
+    wanted = of_market(last, listings, market_type)
     return job.stage_and_load(wanted, job.start(days, symbols), grid, keep_days)
 
 
-def failed_entries(
-    warehouse: Warehouse,
-    run_dates: RunDates = None,
-    market_type: str = BASE_STOCK,
-    base_resolution: str | Sequence[str] = "1m",
-) -> tuple[DataFrame, list[date]]:
-    """The failed manifest entries of staged runs, and the runs' dates. Each needs a manifest."""
-    area = _PriceJob(warehouse, market_type, base_resolution, None).area
-    if not area.manifest.exists():
-        raise FileNotFoundError(f"There is no manifest at {area.manifest.path}.")
-    days = require_runs(run_dates, area.run_dates())
-    return area.read_manifest(days).where(F.col("status") == "failed"), days
-
-
-def retry_failed_prices(
-    responses: DataFrame,
-    listings: DataFrame,
-    warehouse: Warehouse,
-    run_dates: RunDates = None,
-    *,
-    market_type: str = BASE_STOCK,
-    base_resolution: str | Sequence[str] = "1m",
-    resolutions: Sequence[str] | None = None,
-    fill: bool = True,
-    zone: Zone = LOCAL_ZONE,
-    calendar: Calendar = SESSIONS,
-) -> DataFrame:
-    """Load the latest response of each symbol that failed in a run; return the whole runs' report.
-
-    Its manifest entry is replaced and marked as ``retried``, also if it fails again. The other
-    symbols keep their entries, files, rows and counts, and dates that a later run has taken over
-    stay with that run. The options are those of :func:`update_prices`.
-    """
-    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
-    failed, days = failed_entries(warehouse, run_dates, market_type, base_resolution)
-    last, _ = _last_prices(responses, days, failed)
-    grid = PriceGrid(job.bases if fill else (), calendar, zone)
-    return job.retry(_of_market(last, listings, market_type), days, grid)
-
-
-def symbol_reports(
-    warehouse: Warehouse, market_type: str = BASE_STOCK, base_resolution: str | Sequence[str] = "1m"
-) -> DataFrame:
-    """Per staged entry and table: its outcome and what it loaded, beside the totals of its run."""
-    job = _PriceJob(warehouse, market_type, base_resolution, None)
-    loads = load_log(warehouse, job.market.name).read().where(F.col("job") == job.name)
-    loads = loads.select(*RUN_SYMBOL, F.col("target").alias("resolution"), "rows", "volume")
-    entries = job.area.manifest.read().select(*RUN_SYMBOL, "status", "retried", "failed_count")
-    both = entries.join(loads, list(RUN_SYMBOL))
-    return join_per_date(both, job.reports.read(), ["run_date", "resolution"]).select(
-        *RUN_SYMBOL,
-        *("resolution", "status", "retried"),
-        F.coalesce("rows", F.lit(0)).alias("rows_loaded"),
-        F.coalesce("volume", F.lit(0.0)).alias("volume"),
-        F.col("total_exported").alias("run_rows"),
-        F.col("loaded_symbols").alias("run_symbols"),
-        F.col("failed_count").alias("run_failed"),
-    )
-
-
 def update_coarse_prices(
     coarse_responses: DataFrame,
     listings: DataFrame,
@@ -216,7 +130,7 @@ def reload_prices(
     resolutions: Sequence[str] | None = None,
 ) -> DataFrame:
     """Load runs that are still in the staging area again, say at a further resolution."""
-    job = _PriceJob(warehouse, market_type, base_resolution, resolutions)
+    job = PriceJob(warehouse, market_type, base_resolution, resolutions)
     return job.load_staged(job.start(require_runs(run_dates, job.area.run_dates())))
 
 
@@ -233,8 +147,8 @@ def backfill_daily_prices(
 
     Daily bars need no sessions, so symbols need no listing. Intraday resolutions are skipped.
     """
-    job = _PriceJob(warehouse, BASE_STOCK, "1d", resolutions)
-    last, days = _last_prices(responses, run_dates, symbols)
+    job = PriceJob(warehouse, BASE_STOCK, "1d", resolutions)
+    last, days = last_prices(responses, run_dates, symbols)
     as_written = {"staged_symbol": F.col("symbol"), "exchange": F.lit(None).cast("string")}
     run = job.start(days, symbols)
     return job.stage_and_load(last.withColumns(as_written), run, PriceGrid(()), keep_days)
@@ -251,7 +165,7 @@ def load_staged_prices(
 
     Files are validated first, so a rejected file never costs stored rows.
     """
-    job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
+    job = PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     with judged_runs(entries, STOCK, warehouse, run_dates) as (judged, days):
         return job.load_files(judged, job.start(days), staged_bars)
 
@@ -264,7 +178,7 @@ def load_staged_folders(
     resolutions: Sequence[str] = STOCKS.resolutions,
 ) -> DataFrame:
     """Like :func:`load_staged_prices`, from the files and manifests in the folder ``staging``."""
-    job = _PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
+    job = PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     runs = read_manifests(warehouse.spark, staging, STOCK, run_dates)
     files = BarFiles(warehouse.spark, runs.folders)
     with judged_runs(runs.entries, STOCK, warehouse, runs.days, files.judge) as (judged, days):
@@ -277,7 +191,7 @@ def preview_staged_prices(
     """The report that :func:`load_staged_prices` would give for all runs, without any writing."""
     dated = dated_entries(entries, STOCK)
     bars = staged_bars(judge_entries(dated), [*RUN_SYMBOL, "back_days"])
-    covered = _last_per_time(bars.where(is_covered("bar_time", "run_date", "back_days")))
+    covered = last_per_time(bars.where(is_covered("bar_time", "run_date", "back_days")))
     symbols = dated.select(*RUN_SYMBOL).distinct()
     return bar_load_summary(symbols, covered, reachable_resolutions(resolutions, "1m"))
 
@@ -301,187 +215,3 @@ def read_market(
     }
     labelled = [rows.withColumn("resolution", F.lit(label)) for label, rows in tables.items()]
     return concat_batches(*labelled).select("resolution", "symbol", "bar_time", *OHLCV)
-
-
-def _last_per_time(bars: DataFrame, series: Sequence[str] = RUN_SYMBOL) -> DataFrame:
-    """Of a run's bars for one symbol and time, the one with the last ``position``."""
-    keys = [*series, "bar_time"]
-    sent = bars.select(*keys, "position", *OHLCV)
-    return latest_by_key(sent, keys, ["position"]).drop("position")
-
-
-def _last_prices(
-    responses: DataFrame, run_dates: RunDates, symbols: Symbols
-) -> tuple[DataFrame, list[date]]:
-    landed, days = select_runs(of_feed(responses, PRICES), run_dates)
-    return of_symbols(last_responses(landed), symbols), days
-
-
-def _of_market(responses: DataFrame, listings: DataFrame, market_type: str) -> DataFrame:
-    presumed = F.when(F.col("symbol").isin(*ALIASES), DERIVATIVE).otherwise(BASE_STOCK)
-    return (
-        responses.join(listings, "symbol", "left")
-        .where(F.coalesce("market_type", presumed) == market_type)
-        .withColumn("staged_symbol", resolved_symbol())
-    )
-
-
-def _tasks_to_stage(entries: DataFrame) -> int:
-    """Spark would size the shuffle of responses by the bytes going in, not the rows coming out."""
-    (rows,) = entries.where("loadable").agg(total("record_count")).first()
-    return tasks_for(entries.sparkSession, rows)
-
-
-def _row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """How many ``rows`` each run and symbol has for each ``target``, and their ``volume``."""
-    labelled = (
-        rows.select(*RUN_SYMBOL, "volume", F.lit(label).alias("target"))
-        for label, rows in tables.items()
-    )
-    by_target = concat_batches(*labelled).groupBy(*RUN_SYMBOL, "target")
-    return checkpointed(by_target.agg(F.count("*").alias("rows"), F.sum("volume").alias("volume")))
-
-
-class _PriceJob:
-    """The way from one market's bars of some base resolutions into its tables.
-
-    Ownership is settled per response, before there is a row per bar. Each bar then carries the bit
-    set ``tables`` of those that take it, which is null if its run does not cover its date.
-    """
-
-    _SERIES = (*SERIES, "tables")
-
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        market_type: str,
-        bases: str | Sequence[str],
-        resolutions: Sequence[str] | None,
-    ):
-        if market_type not in MARKETS:
-            known = ", ".join(MARKETS)
-            raise ValueError(f"Unknown market type {market_type!r}; choose from {known}.")
-        self.warehouse, self.market = warehouse, MARKETS[market_type]
-        self.bases = [base.lower() for base in ([bases] if isinstance(bases, str) else bases)]
-        if self.bases != ["1d"] and max(map(resolution_minutes, self.bases)) >= DAY:
-            raise ValueError("Runs replace whole dates, so fetch either daily bars or finer ones.")
-        targets = resolutions or self.market.resolutions
-        self.asked = {
-            label for base in self.bases for label in reachable_resolutions(targets, base)
-        }
-        if not self.asked:
-            raise ValueError(f"None of the target resolutions is a multiple of {self.bases}.")
-        # A run covers only part of a week, so weekly bars come from the daily table.
-        built = self.asked | {"1d"} if "1w" in self.asked else self.asked
-        self.labels = sorted(built, key=resolution_minutes)
-        self.name = self.market.job_name(self.bases)
-        self.area = StagingArea(warehouse, self.name, PRICE_RECORDS)
-        self.reports = warehouse.per_run(f"reports/{self.name}")
-
-    def start(self, days: Sequence[date], symbols: Symbols = None) -> RunLoad:
-        job = {"job": self.name, "precedence": -min(map(resolution_minutes, self.bases))}
-        return RunLoad(self.warehouse, self.market.name, days, symbols, self.labels, **job)
-
-    def stage_and_load(
-        self, last: DataFrame, run: RunLoad, grid: PriceGrid, keep_days: int
-    ) -> DataFrame:
-        entries = self._entries(last, grid)
-        with self._bars(run, entries, grid) as bars:
-            stage = partial(self.area.stage, run.days, entries, grid.records(bars), run.symbols)
-            report = self._load(run, entries, bars if grid.steps else self._unique(bars), stage)
-        if run.days:
-            self.area.retain(max(run.days), keep_days)
-        return report
-
-    def retry(self, last: DataFrame, days: Sequence[date], grid: PriceGrid) -> DataFrame:
-        entries = self._entries(last, grid)
-        run = self.start(days, entries.select(*RUN_SYMBOL))
-        with self._bars(run, entries, grid) as bars:
-            report = self._load(run, entries, bars if grid.steps else self._unique(bars))
-            # The manifest tells a restart what to retry, so it must change last.
-            self.area.stage(days, entries, grid.records(bars), run.symbols, is_retry=True)
-        return report
-
-    def load_staged(self, run: RunLoad) -> DataFrame:
-        entries = self._with_targets(manifest_entries(self.area.read_manifest(run.days)))
-        bars = self.area.read_records(run.claims(entries)).withColumnRenamed("datetime", "bar_time")
-        with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
-            return self._load(run, entries, unique)
-
-    def load_files(self, judged: DataFrame, run: RunLoad, bars_of: Callable) -> DataFrame:
-        entries = load_entries(judged).withColumn("targets", F.lit(self.labels))
-        claims = run.claims(entries)
-        bars = bars_of(claims, claims.drop("lines").columns)
-        with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
-            return self._load(run, entries, unique)
-
-    def _entries(self, last: DataFrame, grid: PriceGrid) -> DataFrame:
-        fetched = last.where(F.col("resolution").isin(*self.bases))
-        return checkpointed(self._with_targets(grid.entries(fetched)))
-
-    def _bars(self, run: RunLoad, entries: DataFrame, grid: PriceGrid) -> AbstractContextManager:
-        claims = run.claims(entries, _tasks_to_stage(entries))
-        return cached(grid.bars(claims, {"tables": self._tables()}), keep_partitions=True)
-
-    def _with_targets(self, entries: DataFrame) -> DataFrame:
-        supplied = {base: list(reachable_resolutions(self.labels, base)) for base in self.bases}
-        arrays = {base: F.lit(labels).cast("array<string>") for base, labels in supplied.items()}
-        return entries.withColumn("targets", choose("resolution", arrays))
-
-    def _bit(self, label: str) -> int:
-        return 1 << self.labels.index(label)
-
-    def _tables(self) -> Column:
-        bits = (owns(label, "bar_time").cast("int") * self._bit(label) for label in self.labels)
-        return F.when(is_covered("bar_time", "run_date", "back_days"), sum(bits))
-
-    def _unique(self, received: DataFrame) -> DataFrame:
-        """One bar per time. A daily bar may have been repeated at any time of its date."""
-        if self.bases == ["1d"]:
-            received = received.withColumn("bar_time", bucket_start("bar_time", DAY))
-        return _last_per_time(received, self._SERIES)
-
-    def _load(
-        self, run: RunLoad, entries: DataFrame, bars: DataFrame, *meanwhile: Callable[[], None]
-    ) -> DataFrame:
-        """Write all tables. Each resolution is merged from the coarsest one that divides it."""
-        widths = {label: resolution_minutes(label) for label in self.labels}
-        first, *further = sorted(set(widths.values()) - {1}) or [DAY]
-        covered = bars.where(F.isnotnull("tables"))
-        with cached(merge_bars(covered, first, self._SERIES), keep_partitions=True) as merged:
-            # The count fills both caches once, before the writers race to do so.
-            _, slices = in_parallel(bars.sparkSession, merged.count, partial(run.slices, entries))
-            levels = {1: covered, first: merged}
-            for width in further:
-                finer = levels[max(known for known in levels if width % known == 0)]
-                levels[width] = merge_bars(finer, width, self._SERIES)
-            # Minutes are stored as they are; a longer bar only if it has a price.
-            tables = {
-                label: covered if width == 1 else levels[width].where(has_price())
-                for label, width in widths.items()
-            }
-            reloads = [
-                partial(self._reload, label, rows, slices[label])
-                for label, rows in tables.items()
-                if label != "1w"
-            ]
-            steps = [partial(_row_counts, tables), *meanwhile, *reloads]
-            counts, *_ = in_parallel(self.warehouse.spark, *steps)
-        if "1w" in widths:
-            self._rebuild_weeks(slices["1d"])
-        totals = run.finish(entries, counts)
-        asked = totals.where(F.col("target").isin(*self.asked))
-        return store_report(self.reports, asked.withColumnRenamed("target", "resolution"), run.days)
-
-    def _reload(self, label: str, bars: DataFrame, slices: DataFrame) -> None:
-        owned = bars.where(F.col("tables").bitwiseAND(self._bit(label)) > 0)
-        rows = owned.select(F.col("staged_symbol").alias("symbol"), "bar_time", *OHLCV, "run_date")
-        table = self.warehouse.bars(self.market.name, label)
-        reload_slices(table, rows.withColumn("job", F.lit(self.name)), slices, "bar_time")
-
-    def _rebuild_weeks(self, slices: DataFrame) -> None:
-        mondays = slices.select("symbol", week_start("day").alias("day")).distinct()
-        week = F.explode(date_range(F.col("day"), F.date_add("day", 6)))
-        daily, weekly = (self.warehouse.bars(self.market.name, label) for label in ("1d", "1w"))
-        bars = read_slices(daily, mondays.withColumn("day", week))
-        reload_slices(weekly, resample(bars, WEEK), mondays, "bar_time")

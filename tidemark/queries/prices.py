@@ -17,6 +17,8 @@ from tidemark.operators.sessions import SESSIONS, has_sessions
 from tidemark.plans import prices
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_daily_bars
+from tidemark.plans.price_job import MARKETS, STOCKS
+from tidemark.plans.price_retry import retry_failed_prices, symbol_reports
 from tidemark.plans.price_warehouse import run_price_jobs
 from tidemark.queries import DEFAULT_RUN_DATE
 from tidemark.sources.landing import of_feed, read_table, stream_table
@@ -34,7 +36,7 @@ def _updated_tables(
     prices.update_prices(
         responses, listings, warehouse, market_type=market_type, resolutions=resolutions
     )
-    return prices.read_market(warehouse, prices.MARKETS[market_type], resolutions)
+    return prices.read_market(warehouse, MARKETS[market_type], resolutions)
 
 
 def stock_price_update(spark: SparkSession, folder: str) -> DataFrame:
@@ -57,7 +59,7 @@ def coarse_base_price_update(spark: SparkSession, folder: str) -> DataFrame:
     warehouse, resolutions = Warehouse.scratch(spark), ["5m", "30m", "1d"]
     inputs = (read_table(spark, folder, name) for name in ("coarse_responses", "listings"))
     prices.update_coarse_prices(*inputs, warehouse, resolutions=resolutions)
-    return prices.read_market(warehouse, prices.STOCKS, resolutions)
+    return prices.read_market(warehouse, STOCKS, resolutions)
 
 
 def price_download_staging(spark: SparkSession, folder: str) -> DataFrame:
@@ -75,7 +77,7 @@ def daily_price_backfill(spark: SparkSession, folder: str) -> DataFrame:
     import_daily_bars(read_table(spark, folder, "daily_bars"), warehouse)
     prices.backfill_daily_prices(read_table(spark, folder, "market_responses"), warehouse)
     day, reloaded = date_of("bar_time").alias("bar_date"), F.isnotnull("run_date").alias("reloaded")
-    return warehouse.bars(prices.STOCKS.name, "1d").read().select("symbol", day, *OHLCV, reloaded)
+    return warehouse.bars(STOCKS.name, "1d").read().select("symbol", day, *OHLCV, reloaded)
 
 
 def partial_price_rerun(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,8 +87,8 @@ def partial_price_rerun(spark: SparkSession, folder: str) -> DataFrame:
     responses = of_feed(read_table(spark, folder, "market_responses"), PRICES)
     minutes = of_symbols(responses.where(F.col("resolution") == "1m"), stocks)
     prices.update_prices(first_responses(minutes), listings, warehouse, keep_days=0)
-    prices.retry_failed_prices(minutes, listings, warehouse)
-    return prices.symbol_reports(warehouse)
+    retry_failed_prices(minutes, listings, warehouse)
+    return symbol_reports(warehouse)
 
 
 def price_warehouse_run(
