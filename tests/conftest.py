@@ -4,11 +4,16 @@ from contextlib import contextmanager
 
 import pytest
 
+from tests import processes
 from tests.support import start_session
 from tidemark import Warehouse
 from tidemark.files import Folder
 
 
+def pytest_configure(config):
+    config.pluginmanager.register(processes)
+
+
 @pytest.fixture(scope="session")
 def spark():
     return start_session()
