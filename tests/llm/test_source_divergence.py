@@ -107,10 +107,11 @@ def test_the_audit_equals_a_dense_one_and_its_sql(request, audits, corpus):
         assert (stated.columns, sorted(stated.fetchall())) == (result.columns, rows_of(result))
 
 
-def test_tiles_chunks_a_hot_source_and_clashing_columns_change_nothing(spark, monkeypatch):
+def test_tiles_salts_a_hot_source_and_clashing_columns_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(source_divergence, "_GROUPS_PER_BLOCK", 3)
     monkeypatch.setattr(source_divergence, "_POSTINGS_PER_TILE", 300)
     monkeypatch.setattr(source_divergence, "_CHUNK_BYTES", 5_000)
+    monkeypatch.setattr(source_divergence, "_TASKS_PER_SALT", 3)
     sources = [f"site {at % 17}" if at % 3 else "hot" for at in range(120)]
     rows = odd_rows() + [document(at, prose(at, 80), name) for at, name in enumerate(sources)]
     clashing = dict.fromkeys(["group", "term", "count", "item", "value", "rank"], F.lit("x"))

@@ -8,6 +8,8 @@ two shares is ``(p - q)² // (p + q)``. All of this is exact.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -34,14 +36,13 @@ PSEUDO_COUNT = 2
 
 _CHUNK_BYTES = 8 << 20
 _INPUT_BYTES_PER_TASK = 6 << 20
+_TASKS_PER_SALT = 10_000
 # A tile compares two blocks of a language's groups on one shard of its terms.
 _TILE = ("lang", "row_block", "peer_block", "shard")
 _GROUPS_PER_BLOCK = 256
 _POSTINGS_PER_TILE = 100_000
 
-_TALLIES = """
-    lang STRING, term STRING, documents INT, uses INT, groups ARRAY<BIGINT>, counts ARRAY<INT>
-"""
+_TALLIES = "lang STRING, term STRING, documents INT, groups ARRAY<BIGINT>, counts ARRAY<INT>"
 
 
 def _share(count: Column, smoothed_total: str) -> Column:
@@ -74,7 +75,6 @@ def _tally(chunk: pa.RecordBatch) -> dict:
         "lang": chunk["lang"].take(docs[rows]),
         "term": words.vocabulary.take(terms[rows]),
         "documents": lengths(postings[rows], len(sightings)),
-        "uses": lengths(sightings[postings[rows]], len(uses)),
         "groups": pa.ListArray.from_arrays(offsets, groups[docs]),
         "counts": pa.ListArray.from_arrays(offsets, lengths(sightings[postings], len(uses))),
     }
@@ -84,18 +84,23 @@ def _kept_counts(texts: DataFrame, min_documents: int) -> DataFrame:
     """Each ``group``'s ``count`` of each kept ``term``, and the ``lang_count`` of that term.
 
     However frequent a term or large a source is, the shuffle has one row of it per chunk of text.
+    Where even those are many, they are salted, and summed in two steps.
     """
     tasks = bucket_count(texts.sparkSession, input_bytes(texts), _INPUT_BYTES_PER_TASK)
+    salts = math.ceil(tasks / _TASKS_PER_SALT)
+    tallies = map_chunks(texts, _tally, _TALLIES, _CHUNK_BYTES)
+    salted = tallies.withColumn("salt", F.spark_partition_id() % salts)
+    once_per_row = F.when(F.col("pos") == 0, F.col("documents"))
     of_term = Window.partitionBy("term", "lang")
-    in_all = {name: F.sum(name).over(of_term) for name in ("documents", "uses")}
+    in_lang = {f"lang_{name}": F.sum(name).over(of_term) for name in ("count", "documents")}
     return (
-        map_chunks(texts, _tally, _TALLIES, _CHUNK_BYTES)
-        .repartition(tasks, "term", "lang")
-        .withColumns(in_all)
-        .where(F.col("documents") >= min_documents)
-        .select("lang", "term", "uses", F.inline(F.arrays_zip("groups", "counts")))
-        .groupBy("lang", "term", F.col("uses").alias("lang_count"), F.col("groups").alias("group"))
-        .agg(F.sum("counts").alias("count"))
+        salted.repartition(tasks, "term", "lang", *(["salt"] if salts > 1 else []))
+        .select("lang", "term", "documents", F.posexplode(F.arrays_zip("groups", "counts")))
+        .groupBy("lang", "term", F.col("col.groups").alias("group"))
+        .agg(F.sum("col.counts").alias("count"), F.sum(once_per_row).alias("documents"))
+        .withColumns(in_lang)
+        .where(F.col("lang_documents") >= min_documents)
+        .drop("documents", "lang_documents")
     )
 
 
