@@ -88,12 +88,12 @@ def test_any_mix_of_columns_and_versions_reads_as_if_applied_in_turn(random_chan
 
 
 def test_an_upsert_writes_its_own_rows_and_compaction_only_their_months(spark, warehouse, orders):
-    settled = orders.folders()
+    settled, by_name = orders.folders(), warehouse.table("orders")
     changed = spark.range(4000, 6000, 50).withColumn("amount", F.lit(None).cast("int"))
     loading.upsert_into(orders, changed, ["id"])
     assert rows_written(orders) == [6000, 40] and orders.folders() == settled
 
-    merged = warehouse.table("orders").read()
+    merged = by_name.read()
     assert sum(row.amount is None for row in merged.collect()) == 40
     assert "SortMergeJoin" not in plan_of(merged)
     assert [compact_keyed_table(warehouse, "orders") for _ in range(2)] == [2000, 0]

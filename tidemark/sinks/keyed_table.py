@@ -188,3 +188,28 @@ class KeyedTable(Table):
         (month,), time = self.split, self._layout["time"]
         label = month.label(F.col(time)) if time in rows.columns else F.lit(None)
         return rows.withColumn(month.name, label.cast(month.kind))
+
+
+class AnyTable(Table):
+    """A table that is opened without its layout. At each use it finds out whether it is keyed."""
+
+    def read(self, parts: Collection[Part] | None = None) -> DataFrame:
+        """The rows as of now, with any pending upserts."""
+        return self._actual().read(parts)
+
+    def scan(self) -> DataFrame:
+        """The same rows with their partition columns."""
+        return self._actual().scan()
+
+    def obsolete_paths(self) -> list[str]:
+        """What the table no longer needs, folded deltas included."""
+        return self._actual().obsolete_paths()
+
+    def replace(
+        self, parts: Collection[Part] | None, rows: DataFrame, state: State | None = None
+    ) -> int:
+        """Replace ``parts`` by ``rows``, leaving no pending upsert behind."""
+        return self._actual().replace(parts, rows, state)
+
+    def _actual(self) -> Table:
+        return KeyedTable.at(self.spark, self.path) or Table(self.spark, self.path)

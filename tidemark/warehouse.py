@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from tidemark.functions.resolutions import DAY, resolution_minutes
 from tidemark.session import scratch_folder
-from tidemark.sinks.keyed_table import KeyedTable
+from tidemark.sinks.keyed_table import AnyTable, KeyedTable
 from tidemark.sinks.layout import TEXT, Spread, by_day, by_month, by_year
 from tidemark.sinks.table import Table
 
@@ -49,7 +49,7 @@ class Warehouse:
     def table(self, name: str, schema: str | None = None, **layout: Any) -> Table:
         """Any table by name. Reading a whole Parquet table needs no schema or layout."""
         if schema is None and not layout:
-            return KeyedTable.at(self.spark, self.path(name)) or Table(self.spark, self.path(name))
+            return AnyTable(self.spark, self.path(name))
         return Table(self.spark, self.path(name), schema, **layout)
 
     def keyed(self, name: str, keys: Sequence[str], time: str) -> KeyedTable:
