@@ -1,6 +1,7 @@
 """Column mappings over typed rows and over open JSON records."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,8 @@ from tests.support import frame, rows_of
 from tidemark.functions.typed import read_whole
 from tidemark.operators.mapping import map_columns, map_records
 from tidemark.plans import affiliates, exports
+from tidemark.sources.feeds import ORDERS
+from tidemark.sources.pages import with_fields
 
 MAPPING = {
     "field": "c",
@@ -26,8 +29,10 @@ MAPPED = [(7, None, 0, None, 9, "web", 5, "7", "2026-06-23")]
 RECORD = {"a": None, "b": 0, "c": 7, "d.e": "extra"}
 
 
-def records(spark, *objects):
-    return frame(spark, "record STRING", [(json.dumps(value),) for value in objects])
+def mapped_records(spark, objects, whole_numbers="", mapping=None):
+    feed = replace(ORDERS, fields=dict.fromkeys(whole_numbers, read_whole))
+    rows = frame(spark, "record STRING", [(json.dumps(value),) for value in objects])
+    return map_records(with_fields(rows, "record", feed), feed.fields, mapping)
 
 
 def as_json(rows, *names):
@@ -39,10 +44,10 @@ def test_a_mapping_over_columns(spark):
     assert rows_of(map_columns(rows, MAPPING)) == MAPPED
 
 
-def test_a_mapping_over_open_records_with_and_without_readers(spark):
-    declared = map_records(records(spark, RECORD), dict.fromkeys("abcz", read_whole), MAPPING)
+def test_a_mapping_over_open_records_whether_declared_or_not(spark):
+    declared = mapped_records(spark, [RECORD], "abcz", MAPPING)
     assert rows_of(declared) == MAPPED
-    undeclared = map_records(records(spark, RECORD), {"b": read_whole}, MAPPING)
+    undeclared = mapped_records(spark, [RECORD], "b", MAPPING)
     assert [kind for _, kind in undeclared.dtypes[:5]] == ["variant"] * 5
     assert as_json(undeclared) == as_json(declared)
 
@@ -50,14 +55,14 @@ def test_a_mapping_over_open_records_with_and_without_readers(spark):
 def test_without_a_mapping_every_field_keeps_its_name(spark):
     rows = frame(spark, "id INT, note STRING", [])
     assert map_columns(rows).columns == rows.columns
-    mapped = map_records(records(spark, RECORD, [], None), {"c": read_whole})
+    mapped = mapped_records(spark, [RECORD, [], None], "c")
     assert mapped.columns == ["c", "a", "b", "d.e"]
     assert as_json(mapped) == ['{"c":7,"b":0,"d.e":"extra"}', "{}", "{}"]
 
 
 def test_undeclared_values_keep_their_types(spark):
     values = [1, 2.5, "3", True, [4, "x"], {"deep": {"flag": False}}]
-    mapped = map_records(records(spark, *({"v": value} for value in values)), {})
+    mapped = mapped_records(spark, [{"v": value} for value in values])
     assert [row.v.toPython() for row in mapped.collect()] == values
     kinds = [row[0][:4] for row in mapped.select(F.schema_of_variant("v")).collect()]
     assert kinds == ["BIGI", "DECI", "STRI", "BOOL", "ARRA", "OBJE"]
@@ -93,3 +98,19 @@ def test_a_field_may_change_its_type_between_runs(spark, warehouse, tmp_path):
     assert exports.export_to_rest(warehouse, "orders", "data:,taken", connections=1).records == 3
     with pytest.raises(ValueError, match="need a type"):
         affiliates.sync_orders(pages, warehouse, mapping=None, keys=["extra"])
+
+
+def test_a_payout_mapping_reaches_undeclared_fields_and_tells_absent_from_null(spark, warehouse):
+    sent = [{"clicks": [1, 2]}, {"status": None, "clicks": 3}]
+    order = {"order_time": "2026-06-22 08:00:00", "sale_amount": 1}
+    page = b.payouts_page([{"adv_order_id": n, **order, **extra} for n, extra in enumerate(sent)])
+    mapping = {
+        "id": {"source": "id", "default": -1},
+        "status": {"source": "status", "default": "new"},
+        "clicks": "clicks",
+    }
+    affiliates.sync_payouts(frame(spark, "report_pages", [page]), warehouse, mapping=mapping)
+    assert as_json(warehouse.ledger().read(), *mapping) == [
+        '{"id":0,"status":"new","clicks":[1,2]}',
+        '{"id":1,"clicks":3}',
+    ]

@@ -12,15 +12,14 @@ A mapping gives each target column one of these::
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.functions import typed
-from tidemark.functions.columns import named, with_columns_once
-from tidemark.functions.typed import Reader
+from tidemark.functions.columns import named
 
 ColumnMapping = Mapping[str, Any]
 
@@ -104,35 +103,42 @@ def map_columns(
 
 def map_records(
     rows: DataFrame,
-    readers: Mapping[str, Reader],
+    declared: Collection[str],
     mapping: ColumnMapping | None = None,
     targets: Sequence[str] | None = None,
     keep: Sequence[str] = (),
+    derived: Collection[str] = (),
 ) -> DataFrame:
     """Like :func:`map_columns`, for open records whose JSON text is in the column ``record``.
 
-    Here absence is decided record by record. A field with neither a reader nor a type becomes a
-    ``VARIANT``: each value stays the number, boolean, text, list or object that was sent, even if
-    other records or later runs send something else. A JSON null becomes null.
+    Here absence is decided record by record. The ``declared`` fields have been read into columns
+    already, and the ``derived`` columns count as fields that no record lacks.
+
+    Any other field becomes a ``VARIANT``, unless the mapping gives it a type: each value stays the
+    number, boolean, text, list or object that was sent, even if other records or later runs send
+    something else. A JSON null becomes null.
     """
-    texts, values = F.col("_texts"), F.col("_values")
+    columns, texts, values = [*declared, *derived], F.col("_texts"), F.col("_values")
 
     def value(name: str) -> Column:
-        if name in readers:
-            return readers[name](texts[name])
+        if name in columns:
+            return named(name)
         return F.when(~F.is_variant_null(values[name]), values[name])
 
     fields = _Fields(
         value=value,
-        text=lambda name: texts[name],
-        is_present=lambda name: F.map_contains_key(texts, name),
-        is_variant=lambda name: name not in readers,
+        text=lambda name: named(name).cast("string") if name in derived else texts[name],
+        is_present=lambda name: F.lit(name in derived) | F.map_contains_key(texts, name),
+        is_variant=lambda name: name not in columns,
     )
     if not mapping:
-        mapping = {name: name for name in [*readers, *field_names(rows)] if name not in keep}
-    parsed = with_columns_once(rows, {"_texts": typed.read_fields("record")})
-    parsed = parsed.withColumn("_values", typed.read_json("record", "MAP<STRING, VARIANT>"))
-    return parsed.select(*keep, *_projection(mapping, targets, fields))
+        mapping = {name: name for name in [*columns, *field_names(rows)] if name not in keep}
+    # Spark leaves out whichever of these the mapping does not need.
+    parsed = {
+        "_texts": typed.read_fields("record"),
+        "_values": typed.read_json("record", "MAP<STRING, VARIANT>"),
+    }
+    return rows.withColumns(parsed).select(*keep, *_projection(mapping, targets, fields))
 
 
 def field_names(rows: DataFrame) -> list[str]:

@@ -129,12 +129,14 @@ def sync_payouts(
 ) -> DataFrame:
     """Load the affiliate orders of the ``days`` up to the eve of each run into the ledger.
 
-    Besides the feed's fields, a mapping may name ``id``, ``payout``, ``sale_text``,
+    Besides any field that the feed sends, a mapping may name ``id``, ``payout``, ``sale_text``,
     ``payout_text`` and the page's ``fetched_at``.
     """
 
     def project(rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        return map_columns(with_display_amounts(rows.drop("record")), mapping, targets, keep)
+        shown = with_display_amounts(rows)
+        derived = shown.drop("record", *PAYOUTS.fields).columns
+        return map_records(shown, PAYOUTS.fields, mapping, targets, keep, derived)
 
     target = _Target(warehouse.ledger(), keys, mode)
     with _feed_run(pages, PAYOUTS, warehouse, run_dates) as run:

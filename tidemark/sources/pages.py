@@ -85,17 +85,13 @@ def bad_pages(opened: DataFrame) -> DataFrame:
     return opened.where(F.col("state") != "ok").drop(*contents)
 
 
-def open_records(opened: DataFrame, feed: Feed) -> DataFrame:
-    """One row per ``record`` on the feed's ok pages, as JSON, with its page and ``position``."""
+def page_records(opened: DataFrame, feed: Feed) -> DataFrame:
+    """One row per ``record`` on the feed's ok pages: its JSON, page, ``position`` and fields."""
     origin = [*_ORIGIN, *window_of(opened)]
     each = F.posexplode("records").alias("_index", "record")
     listed = of_feed(opened, feed.name).select(*origin, each)
-    return listed.select(*origin, (F.col("_index") + 1).alias("position"), "record")
-
-
-def page_records(opened: DataFrame, feed: Feed) -> DataFrame:
-    """The :func:`open_records` with the feed's typed fields."""
-    return with_fields(open_records(opened, feed), "record", feed)
+    numbered = listed.select(*origin, (F.col("_index") + 1).alias("position"), "record")
+    return with_fields(numbered, "record", feed)
 
 
 def with_fields(rows: DataFrame, json_column: str, feed: Feed) -> DataFrame:
