@@ -9,8 +9,10 @@ import pytest
 
 from tests import builders as b
 from tests.support import frame, rows_of
+from tidemark.plans.staged_folders import read_manifests, write_staged_folders
 from tidemark.sinks.csv_export import export_csv
 from tidemark.sources.staged import judge_entries, staged_events
+from tidemark.sources.stored_files import StoredFiles
 
 TROUBLESOME = 'a ,,"""\\\\\n\r\t#\'\x00\x1f\x85 ﻿￿ệ📈'
 
@@ -30,6 +32,28 @@ def test_staged_files_are_read_as_pythons_csv_module_wrote_them(spark, texts):
     assert rows_of(events, "position", "event_text") == list(enumerate(texts, start=1))
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_staged_files_on_storage_keep_their_texts(spark, texts, tmp_path, line_end):
+    # Where lines end in a return, one at the end of a text counts as part of the line's end.
+    sent = [text for text in texts if line_end == "\n" or not text.endswith("\r")]
+    files = {"ANY": sent, "ONE LINE": [text for text in sent if not {*"\r\n"} & {*text}]}
+
+    def entry(symbol):
+        content = io.StringIO(newline="")
+        writer = csv.writer(content, lineterminator=line_end)
+        writer.writerow(b.EVENT_HEADER.split(","))
+        writer.writerows(("X", 0, "2026-06-15 09:00:00", text) for text in files[symbol])
+        return b.staged_entry(symbol, [], dataset="stock_event", content=content.getvalue())
+
+    entries = frame(spark, "staged_files", list(map(entry, files)))
+    write_staged_folders(entries, str(tmp_path), "stock_event")
+    runs = read_manifests(spark, str(tmp_path), "stock_event")
+    stored = StoredFiles(spark, "stock_event", runs.folders)
+    events = stored.events(stored.judge(runs.entries), ["symbol"])
+    read = [text for *_, text in rows_of(events, "symbol", "position", "event_text")]
+    assert read == files["ANY"] + files["ONE LINE"]
+
+
 def test_an_export_reads_back_in_spark_and_in_pythons_csv_module(spark, texts, tmp_path):
     rows = [(number, text, text) for number, text in enumerate(texts[:-1])]
     export = export_csv(frame(spark, "number INT, middle STRING, last STRING", rows), str(tmp_path))

@@ -65,6 +65,7 @@ _BATCH_JOBS = (
     events.update_events,
     events.digest_events,
     events.load_staged_events,
+    events.load_staged_event_folders,
     staged_files.screen_staged_files,
     staged_files.archive_staged_files,
     staged_files.expire_staged_runs,

@@ -28,6 +28,7 @@ from tidemark.sinks.pruning import read_slices
 from tidemark.sources.landing import of_feed
 from tidemark.sources.price_grid import SERIES, PriceGrid
 from tidemark.sources.responses import PRICES, last_responses
+from tidemark.sources.staged import load_entries
 from tidemark.warehouse import Warehouse
 
 

@@ -128,3 +128,6 @@ SELECT dataset, run_folder, count(*) AS entries_before,
        if({iso_date("run_folder")} < DATE '2026-06-13', 0, count(*)) AS entries_after
 FROM staged_files GROUP BY dataset, run_folder
 """
+
+# The way through files on storage must change no event.
+STAGED_EVENT_FOLDER_LOAD = STAGED_EVENT_LOAD
