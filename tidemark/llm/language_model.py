@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.corpus import texts_of
 from tidemark.llm.ngram_counts import Block, CountedCorpus
-from tidemark.llm.stages import stored, workspace
+from tidemark.llm.stages import Store, stored, workspace
 
 log = logging.getLogger(__name__)
 
@@ -56,7 +56,7 @@ def _estimates(
     return buckets, estimates
 
 
-def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
+def _held_out_counts(corpus: CountedCorpus, store: Store) -> DataFrame:
     """How often the tuning documents meet each combination of a bucket and estimates."""
     tokens, documents = (
         corpus.totals[f"train_{unit}"] - corpus.totals[f"tune_{unit}"]
@@ -71,7 +71,8 @@ def _held_out_counts(corpus: CountedCorpus) -> DataFrame:
         return alike.aggregate([([], "count_all")]).rename_columns({"count_all": "events"})
 
     schema = ", ".join(["bucket INT", *(f"{name} DOUBLE" for name in names), "events BIGINT"])
-    return corpus.map_tuning_blocks(work, schema)
+    by_block = store(corpus.map_tuning_blocks(work, schema))
+    return store(by_block.groupBy("bucket", *names).agg(F.sum("events").alias("events")))
 
 
 def learn_weights(
@@ -161,7 +162,7 @@ def score_documents(
     texts = texts_of(docs, train=train.eqNullSafe(True), tune=(train & tune).eqNullSafe(True))
     with workspace(docs.sparkSession) as store:
         corpus = CountedCorpus(texts, order, store)
-        held_out, uniform = store(_held_out_counts(corpus)), 1 / (corpus.vocabulary_size + 1)
+        held_out, uniform = _held_out_counts(corpus, store), 1 / (corpus.vocabulary_size + 1)
         scores = _scores(corpus, learn_weights(held_out, order, uniform, max_passes, tolerance))
         perplexity = F.pow(F.lit(10.0), -F.col("score") / F.col("n_tokens"))
         return stored(scores.withColumn("perplexity", perplexity))

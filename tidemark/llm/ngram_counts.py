@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.columns import total
@@ -29,7 +29,7 @@ from tidemark.llm.arrays import (
     unpack_hashes,
     unpack_numbers,
 )
-from tidemark.llm.stages import bucket_count, by_bucket, map_chunks
+from tidemark.llm.stages import bucket_count, by_bucket, join_lookup, map_chunks
 from tidemark.llm.words import extend_hashes, split_words
 
 # Counts are kept for all training documents, and for the tuning documents among them.
@@ -125,7 +125,7 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
         distinct, which = block.distinct(n)
         _, used, offsets = deal(distinct, buckets)
         asked = {
-            "block": np.full(len(used), row["block"][0].as_py()),
+            "block": np.full(len(used), row["block"][0].as_py(), np.int32),
             "bucket": used,
             "hashes": pack_hashes(distinct, offsets),
         }
@@ -145,7 +145,7 @@ def _answers(blocks: DataFrame, n: int, buckets: int) -> DataFrame:
             {"block": asked["block"], "bucket": asked["bucket"], "learned": learned} | counts
         )
 
-    address, counts = "block BIGINT, bucket INT", "train BINARY, tune BINARY"
+    address, counts = "block INT, bucket INT", "train BINARY, tune BINARY"
     requests = map_chunks(blocks, ask, f"{address}, hashes BINARY, {counts}", chunk_bytes=1)
     replies = by_bucket(requests, buckets).applyInArrow(
         answer, f"{address}, learned BIGINT, {counts}"
@@ -173,11 +173,16 @@ class CountedCorpus:
         fields = [*(f"{name} BINARY" for name in _PACKED), *(f"{name} BIGINT" for name in _TOTALS)]
         packed = map_chunks(texts, _pack_block, ", ".join(fields), _BLOCK_TEXT_BYTES)
         self.order = order
-        self._blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
+        blocks = store(packed.withColumn("block", F.monotonically_increasing_id()))
+        # There are about as many blocks as tasks, so one task can number them.
+        number = F.row_number().over(Window.orderBy("block")) - 1
+        numbers = store(blocks.select("block", number.alias("number")))
+        numbered = join_lookup(blocks, numbers, ["block"]).drop("block")
+        self._blocks = numbered.withColumnRenamed("number", "block")
+        self._tasks = max(numbers.count(), 1)
         self.totals = self._blocks.agg(*(total(n).alias(n) for n in _TOTALS)).first().asDict()
         buckets = bucket_count(texts.sparkSession, self.totals["tokens"], _TOKENS_PER_BUCKET)
         replies = [store(_answers(self._blocks, n, buckets)) for n in range(order, 0, -1)]
-        self._buckets = buckets
         self.vocabulary_size = replies[-1].agg(total("learned")).first()[0]
         self._replies = reduce(DataFrame.unionByName, replies).drop("learned")
 
@@ -206,6 +211,6 @@ class CountedCorpus:
         return self._apply(self._replies, run, schema)
 
     def _apply(self, replies: DataFrame, run: Callable, schema: str) -> DataFrame:
-        dealt = (side.repartition(self._buckets, "block") for side in (self._blocks, replies))
+        dealt = (side.repartitionById(self._tasks, "block") for side in (self._blocks, replies))
         own, answered = (side.groupBy("block") for side in dealt)
         return own.cogroup(answered).applyInArrow(run, schema)
