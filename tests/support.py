@@ -163,7 +163,8 @@ def side_by_side(request, work):
 
     A small Spark job leaves most cores idle, so running several at once saves much time.
     """
-    selected = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    in_module = (item for item in request.session.items if item.path == request.path)
+    selected = [item for item in in_module if request.fixturename in item.fixturenames]
     pool = ThreadPoolExecutor(6)
     yield {item.name: pool.submit(work, **item.callspec.params) for item in selected}
     pool.shutdown(cancel_futures=True)
