@@ -15,10 +15,10 @@ from urllib.parse import quote_plus, unquote_plus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.files import Folder, file_of_row
+from tidemark.files import Folder, decoded_path
 from tidemark.functions.columns import all_of
-from tidemark.operators.joins import join_summary
 from tidemark.operators.keyed import check_keys
+from tidemark.session import checkpointed
 from tidemark.sinks.layout import by_value
 from tidemark.sinks.table import Table
 
@@ -26,6 +26,7 @@ _WORDS = tuple(f"word_{number}" for number in range(16))
 _MAX_KEYS_PER_BLOCK = 32
 # Testing this many pairs of a key and a file is cheap, however small the table is.
 _FEW_TESTS = 10_000_000
+_MAX_BROADCAST_ROWS = 250_000
 
 
 def _bit(word: int) -> Column:
@@ -38,6 +39,10 @@ def _block() -> Column:
     return F.pmod(F.xxhash64("_hash_1"), "blocks").alias("block")
 
 
+def _broadcast_if_few(rows: DataFrame, count: int) -> DataFrame:
+    return F.broadcast(rows) if count <= _MAX_BROADCAST_ROWS else rows
+
+
 def filter_tables(table: Table) -> list[Table]:
     """The tables that hold filters of ``table``, one for each choice of keys."""
     names = Folder(table.spark, table.path).find("key_filters/*")
@@ -78,7 +83,7 @@ class KeyFilters:
         tests = count * len(stored.inputFiles())
         if tests > _FEW_TESTS and tests > stored.count():
             return stored.select(*self._keys)
-        files = self._admitting(rows, low, high) if tests else []
+        files = self._admitting(rows, count, low, high) if tests else []
         return self._table.read_at(files).select(*self._keys)
 
     def _typed_keys(self) -> list[Column]:
@@ -90,22 +95,27 @@ class KeyFilters:
         return rows.select(first.alias("_hash_0"), F.xxhash64(first).alias("_hash_1"), *beside)
 
     def _built_from(self, folders: Sequence[str]) -> DataFrame:
-        depth = folders[0].count("/") + 1
-        file, last = file_of_row(depth + 1).alias("file"), F.col(self._keys[-1]).alias("key")
-        hashes = self._hashes(self._table.read_at(folders), file, last)
+        rows, depth = self._table.read_at(folders), folders[0].count("/") + 1
+        address, last = F.col("_metadata.file_path"), self._keys[-1]
         # Sizes are powers of two, so that a key has to be placed in few different ways.
         blocks = F.pow(2, F.ceil(F.log2(F.ceil(F.count("*") / _MAX_KEYS_PER_BLOCK)))).cast("bigint")
-        files = hashes.groupBy("file").agg(
-            blocks.alias("blocks"), F.min("key").alias("low"), F.max("key").alias("high")
+        files = rows.groupBy(address.alias("address")).agg(
+            blocks.alias("blocks"), F.min(last).alias("low"), F.max(last).alias("high")
         )
-        return (
-            join_summary(hashes, files, ["file"])
-            .groupBy("file", "low", "high", "blocks", _block())
+        files = checkpointed(files.withColumn("file_id", F.xxhash64("address")))
+        files = _broadcast_if_few(files, files.count())
+        # Beside each key, a number stands for its file. A task then fills whole blocks by itself.
+        filled = (
+            self._hashes(rows, F.xxhash64(address).alias("file_id"))
+            .join(files.select("file_id", "blocks"), "file_id")
+            .groupBy("file_id", "blocks", _block())
             .agg(*(F.bit_or(_bit(number)).alias(word) for number, word in enumerate(_WORDS)))
-            .withColumn("folder", F.substring_index("file", "/", depth))
         )
+        file = decoded_path(F.substring_index("address", "/", -depth - 1))
+        named = files.withColumns({"file": file, "folder": F.substring_index(file, "/", depth)})
+        return filled.join(named.drop("address"), ["file_id", "blocks"]).drop("file_id")
 
-    def _admitting(self, rows: DataFrame, low: object, high: object) -> list[str]:
+    def _admitting(self, rows: DataFrame, count: int, low: object, high: object) -> list[str]:
         """The files whose filters admit a key of ``rows``; never more than a scan would list."""
         self.catch_up()
         filters = self._filters.read()
@@ -114,6 +124,7 @@ class KeyFilters:
         sizes = [size for (size,) in filters.select("blocks").distinct().collect()]
         each_size = F.explode(F.lit(sizes).cast("array<bigint>")).alias("blocks")
         tests = self._hashes(rows).distinct().select("*", each_size).select("*", _block())
+        tested = filters.join(_broadcast_if_few(tests, count * len(sizes)), ["blocks", "block"])
         is_set = (F.col(word).bitwiseAND(_bit(number)) != 0 for number, word in enumerate(_WORDS))
-        admitted = filters.join(tests, ["blocks", "block"]).where(all_of(is_set))
-        return sorted(file for (file,) in admitted.select("file").distinct().collect())
+        admitted = tested.where(all_of(is_set)).select("file").distinct()
+        return sorted(file for (file,) in admitted.collect())
