@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.llm.stages import Store
+from tidemark.llm.stages import Store, join_lookup
 from tidemark.operators.joins import join_summary
 
 # The terms of a text with 2 ** _CROWDED entities or more are paired with them in several tasks.
@@ -52,7 +52,11 @@ def recurring_entities(mentions: DataFrame) -> DataFrame:
 
 
 def _sightings(
-    mentions: DataFrame, entities: DataFrame, frequencies: DataFrame, limit: DisclosureLimit
+    mentions: DataFrame,
+    entities: DataFrame,
+    frequencies: DataFrame,
+    limit: DisclosureLimit,
+    store: Store,
 ) -> DataFrame:
     """The texts of each term that may reveal something, and whether each ``is_probed``.
 
@@ -61,8 +65,9 @@ def _sightings(
     if the term has too few that are at least as crowded, which spares nearly all directories.
     """
     crowding = F.floor(F.log2(F.count("*"))).alias("crowding")
-    graded = join_summary(mentions, entities.groupBy("text_hash").agg(crowding), ["text_hash"])
-    seen = graded.select("text_hash", "crowding", F.explode("terms").alias("term")).distinct()
+    distinct = mentions.select("text_hash", "terms").dropDuplicates(["text_hash"])
+    graded = store(distinct.join(entities.groupBy("text_hash").agg(crowding), "text_hash"))
+    seen = graded.select("text_hash", "crowding", F.explode("terms").alias("term"))
     from_most_crowded = Window.partitionBy("term").orderBy(F.desc("crowding"))
     grades = (
         seen.groupBy("term", "crowding")
@@ -72,8 +77,8 @@ def _sightings(
         .withColumn("is_probed", limit.is_reached(F.col("at_most"), F.col("at_most")))
         .withColumn("is_hopeful", F.max("is_probed").over(Window.partitionBy("term")))
     )
-    hopeful = grades.where("is_hopeful").drop("count", "is_hopeful")
-    return join_summary(seen, hopeful, ["term", "crowding"])
+    hopeful = store(grades.where("is_hopeful").drop("count", "is_hopeful"))
+    return join_lookup(seen, hopeful, ["term", "crowding"])
 
 
 def _confirmed(
@@ -100,7 +105,7 @@ def revealing_terms(
     ``frequencies`` has the number of texts ``with_term``. Since one entity is enough, a term is
     first tried with only the rarest of each text, and with the others only if those fail.
     """
-    sightings = store(_sightings(mentions, entities, frequencies, limit))
+    sightings = store(_sightings(mentions, entities, frequencies, limit, store))
     probes = sightings.where("is_probed")
     rarest = entities.groupBy("text_hash").agg(F.min(F.struct("with_entity", "entity")).alias("it"))
     likely = probes.join(rarest.select("text_hash", "it.*"), "text_hash")

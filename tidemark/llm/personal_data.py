@@ -70,7 +70,6 @@ class _Reading(NamedTuple):
     """One document's entities, and its terms with their broader forms and ranges."""
 
     key: dict[str, int]
-    text: str
     entities: list[Identifier]
     terms: list[str]
     broader: list[str]
@@ -106,7 +105,7 @@ def _read(chunk: pa.RecordBatch, policy: DisclosurePolicy) -> Iterator[_Reading]
             if term in protected
         ]
         broader = generalised[codes[own]].tolist()
-        yield _Reading(keys[row], text, entities, terms, broader, starts, ends)
+        yield _Reading(keys[row], entities, terms, broader, starts, ends)
 
 
 def _holding(words: Words, is_wanted: np.ndarray) -> np.ndarray:
