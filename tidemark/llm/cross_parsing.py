@@ -75,7 +75,7 @@ def compile_reference(passages: Iterable[bytes]) -> bytes:
     many slots further on. Each state takes the next place at which the slots it needs are free.
     """
     states = SuffixAutomaton.of(enumerate(passages)).moves
-    # A byte that the reference lacks is a phrase by itself, and leads to a state without moves.
+    # A byte that no passage holds is a phrase by itself, and leads to a state without moves.
     states[0] = dict.fromkeys(range(256), len(states)) | states[0]
     states.append({})
     places, place, taken = [], 0, 0
@@ -120,7 +120,7 @@ class PhraseParser:
         self._bytes[moves["slot"]], self._targets[moves["slot"]] = moves["byte"], moves["target"]
 
     def phrases(self, lanes: Lanes) -> np.ndarray:
-        """How many phrases each whole text has, if each is the longest that the reference holds.
+        """How many phrases each whole text has, if each is the longest that a passage holds.
 
         Two parses of a text agree from the first cut that they share, so the run-up nearly always
         ends in the state that the lane before ended in. A lane for which it does not is read again.
