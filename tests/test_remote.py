@@ -200,6 +200,12 @@ def test_batches_are_bounded_and_the_same_when_sent_again(spark, tmp_path):
     assert deliver("second", 7) == (delivery, batches)
 
 
+def test_batches_reach_a_folder_whose_name_looks_escaped(spark, tmp_path):
+    rows, receiver = spark.range(3), FolderSender(f"file:{tmp_path}/a b%41")
+    send_batches(rows, receiver, ["id"], connections=1)
+    assert rows_of(receiver.read(spark, rows.schema), "id") == rows_of(rows)
+
+
 def test_a_batch_is_posted_as_json_with_its_id():
     posts = []
     sender = HttpSender(

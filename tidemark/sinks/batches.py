@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from itertools import count, islice
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -56,7 +57,9 @@ class FolderSender:
     folder: str
 
     def __call__(self, batch_id: str, payload: str) -> None:
-        system, folder = FileSystem.from_uri(self.folder)
+        # Spark takes an address literally, but PyArrow would unescape it.
+        address = self.folder if self.folder.startswith("/") else quote(self.folder, "/:@")
+        system, folder = FileSystem.from_uri(address)
         system.create_dir(folder)
         draft = f"{folder}/_{uuid.uuid4().hex}"
         with system.open_output_stream(draft) as stream:
