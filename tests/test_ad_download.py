@@ -81,6 +81,8 @@ def test_a_first_run_is_completed_and_later_ones_take_only_yesterday(warehouse,
     failed = rows_of(table.read().where("state <> 'ok'"), "report_date", "page_no", "error")
     assert failed == [("2026-06-20", 2, "HTTP 429: Too Many Requests")]
     assert "first_run" not in table.state()
+    usable = downloaded_ad_rows(warehouse, "2026-06-22")
+    assert set(rows_of(usable, "report_date")) == {("2026-06-21",)}
 
     assert requests_of("2026-06-22") == one_day("2026-06-20")
     first_run = rows_of(table.read())

@@ -238,9 +238,12 @@ def fetch_ad_report(
 
 
 def downloaded_ad_rows(warehouse: Warehouse, run_date: DateLike) -> DataFrame:
-    """The normalized detail rows of a downloaded run, and the provider's total of each date."""
-    pages = ad_pages_table(warehouse).read(day_parts([as_date(run_date)]))
-    detail, columns = pages.where(F.col("stage") == DETAIL), ("report_date", *NAMES, *FIGURES)
+    """The normalized detail rows and the provider's total of each date that a run completed."""
+    table, run_date = ad_pages_table(warehouse), as_date(run_date)
+    complete = table.state().get(f"run:{run_date}", {}).get("complete", [])
+    is_wanted = (F.col("stage") == DETAIL) & F.col("report_date").isin(*map(as_date, complete))
+    detail = table.read(day_parts([run_date])).where(is_wanted)
+    columns = ("report_date", *NAMES, *FIGURES)
     claims = _opened(detail.where(F.col("page_no") == 1)).select("report_date", "totals")
     totals = as_total_rows(with_fields(claims, "totals", _SUMMED).dropna(subset="money"), NAMES)
     return _lines(detail).select(*columns).union(totals.select(*columns))
