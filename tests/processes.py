@@ -45,14 +45,16 @@ def pytest_runtest_logreport(report):
 
 
 def _run_unclaimed(files, folder, session):
+    parent = os.getppid()
     for number, items in enumerate(files):
         try:
             (folder / f"claim-{number}").mkdir()
         except FileExistsError:
             continue
         for item, following in zip(items, [*items[1:], None]):
-            if not session.shouldfail:
-                item.ihook.pytest_runtest_protocol(item=item, nextitem=following)
+            if session.shouldfail or os.getppid() != parent:
+                return
+            item.ihook.pytest_runtest_protocol(item=item, nextitem=following)
 
 
 def _relay_reports(session, folder, count):

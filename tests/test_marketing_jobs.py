@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests import builders as b
-from tests.support import frame, land, rows_of
+from tests.support import NAN, frame, land, rows_of
 from tidemark.operators import ads as ad_operators
 from tidemark.plans import ads, affiliates, extracts, ledger
 from tidemark.plans.maintenance import import_ledger
 from tidemark.plans.marketing import run_marketing_day
+from tidemark.queries.payouts import reconcile_payout_ledger
 from tidemark.sinks.csv_export import export_csv
 from tidemark.sources.landing import stream_table
 from tidemark.streaming.marketing import stream_payouts
@@ -245,6 +246,23 @@ def test_ledger_corrections_can_be_repeated(spark, warehouse):
     assert [ledger.delete_orders(warehouse, "id = 2") for _ in range(2)] == [1, 0]
 
 
+def test_the_ledger_is_reconciled_with_the_newest_usable_records(spark, landing):
+    agreed = {"status": "pending", "sale_amount": 100.0, "payout": 5.0}
+    differences = {1: {}, 2: {"status": "Pending"}, 3: {"payout": NAN}, 4: {}}
+    land(landing, "payout_ledger", [{"id": n, **agreed, **d} for n, d in differences.items()])
+    records = [b.payout_record(order) for order in ("01", "2", "3", "junk")]
+    records += [b.payout_record(order, sale_amount=NAN, status="rejected") for order in "14"]
+    records += [b.payout_record("5", order_time="2026-03-31 23:59:59")]
+    land(landing, "payout_records", records)
+    assert rows_of(reconcile_payout_ledger(spark, landing)) == [
+        (1, "equal", "pending", "pending", 5, 5, 0, True),
+        (2, "status_differs", "Pending", "pending", 5, 5, 0, True),
+        (3, "amount_differs", "pending", "pending", None, 5, 5, True),
+        (4, "not_in_feed", "pending", None, 5, None, -5, False),
+        (5, "not_in_ledger", None, "pending", None, 5, 5, False),
+    ]
+
+
 def test_each_feed_gets_a_typed_table_of_records(spark, warehouse):
     rows = [b.orders_page([order("7", "x"), order(7, 2)]), b.page("payouts", "{}")]
     extracts.extract_page_records(frame(spark, "report_pages", rows), warehouse)
