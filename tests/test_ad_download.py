@@ -37,7 +37,7 @@ def test_asking_ahead_never_requests_a_page_after_the_stop(amounts, size, thresh
             for page in (pages[number - 1] for number in wanted):
                 ends = {"first_money": max(page, default=0), "last_money": min(page, default=0)}
                 figures = {"money": sum(page), "total_money": whole, **ends}
-                reading.take(Row(state="ok", has_next=len(page) == size, **figures))
+                reading.take(Row(has_next=len(page) == size, **figures))
         assert asked == list(range(1, last + 1))
 
 

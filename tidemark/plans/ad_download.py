@@ -15,6 +15,8 @@ from dataclasses import dataclass, replace
 from datetime import date, timedelta
 from fractions import Fraction
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -37,9 +39,9 @@ from tidemark.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-#: Answers requests for pages with their ``report_date``, ``page_no``, ``body`` and ``error``.
-#: A request also has ``run_date``, ``stage``, ``page_size``, ``offset``, and the comma-separated
-#: ``group_by`` and ``campaign_ids``; the latter is null for all campaigns.
+#: Adds the ``body`` and ``error`` of its answer to each request for a page. A request has
+#: ``run_date``, ``report_date``, ``stage``, ``page_no``, ``page_size`` and ``offset``, and the
+#: comma-separated ``group_by`` and ``campaign_ids``; the latter is null for all campaigns.
 ReportSource = Callable[[DataFrame], DataFrame]
 
 CAMPAIGNS, DETAIL = "campaigns", "detail"
@@ -80,11 +82,11 @@ class _Reading:
         """The next pages, none of which can lie beyond the stop."""
         return list(range(self.pages + 1, self.pages + 1 + self.certain))
 
-    def take(self, page: Row) -> None:
-        """Account for the next page."""
+    def take(self, page: Row | None) -> None:
+        """Account for the next page, which is None if it could not be had."""
         if not self.certain:
             return
-        self.certain, self.has_failed = 0, page.state != "ok"
+        self.certain, self.has_failed = 0, page is None
         if self.has_failed:
             return
         self.pages, self.spent = self.pages + 1, self.spent + Fraction(page.money)
@@ -105,15 +107,15 @@ def ad_pages_table(warehouse: Warehouse) -> Table:
 
 
 def _ask(
-    reports: DataFrame, wanted: dict[date, list[int]], source: ReportSource, attempt: int
+    reports: DataFrame, wanted: list[tuple[date, int]], source: ReportSource, attempt: int
 ) -> DataFrame:
     """Fetch the ``wanted`` pages of each date's report, once, and measure their spend."""
-    numbers = choose("report_date", {day: F.lit(pages) for day, pages in wanted.items()})
+    by_date = {day: [number for _, number in own] for day, own in groupby(wanted, itemgetter(0))}
+    numbers = choose("report_date", {day: F.lit(pages) for day, pages in by_date.items()})
     offset = (F.col("page_no") - 1).cast("bigint") * F.col("page_size")
     requests = reports.withColumn("page_no", F.explode(numbers)).withColumn("offset", offset)
-    answered = requests.join(source(requests).select(*_PAGE, "body", "error"), _PAGE, "left")
-    labelled = answered.withColumns({"feed": F.lit(AD_REPORT.name), "attempt": F.lit(attempt)})
-    opened = open_pages(labelled, [AD_REPORT])
+    labels = {"feed": F.lit(AD_REPORT.name), "attempt": F.lit(attempt)}
+    opened = open_pages(source(requests).withColumns(labels), [AD_REPORT])
     return checkpointed(with_page_spend(opened, _SUMMED.fields["money"]).drop("records"))
 
 
@@ -126,21 +128,17 @@ def _read_reports(
     """
     days = [day for (day,) in reports.select("report_date").collect()]
     readings, attempts = {day: _Reading(threshold, manners) for day in days}, []
-    figures = ("state", "has_next", "money", "first_money", "last_money", "total_money")
-    while wanted := {day: one.wanted() for day, one in readings.items() if one.certain}:
-        wave = {}
+    figures = ("has_next", "money", "first_money", "last_money", "total_money")
+    while wave := [(day, number) for day, one in readings.items() for number in one.wanted()]:
+        received = {}
         for attempt in range(1, manners.attempts + 1):
-            time.sleep(manners.wait_seconds * (attempt - 1))
-            attempts.append(_ask(reports, wanted, source, attempt))
-            wanted = {}
-            for page in attempts[-1].select(*_PAGE, *figures).collect():
-                wave[page.report_date, page.page_no] = page
-                if page.state != "ok":
-                    wanted.setdefault(page.report_date, []).append(page.page_no)
-            if not wanted:
-                break
-        for day, number in sorted(wave):
-            readings[day].take(wave[day, number])
+            if wanted := [page for page in wave if page not in received]:
+                time.sleep(manners.wait_seconds * (attempt - 1))
+                attempts.append(_ask(reports, wanted, source, attempt))
+                good = attempts[-1].where(F.col("state") == "ok").select(*_PAGE, *figures)
+                received |= {(page.report_date, page.page_no): page for page in good.collect()}
+        for day, number in wave:
+            readings[day].take(received.get((day, number)))
     return attempts, {day for day, one in readings.items() if one.has_failed}
 
 
