@@ -68,6 +68,25 @@ def test_tiny_repeated_and_zero_eigenvalues_are_told_apart_beside_a_huge_one():
     assert [weights[space, space].sum() for space in spaces] == pytest.approx([2, 3, 1], abs=1e-14)
 
 
+def test_an_ordinary_spectrum_needs_no_decimals_and_may_be_found_in_runs(monkeypatch):
+    factor = np.random.default_rng(2).integers(-(10**6), 10**6, (60, 40)).astype(object)
+    matrix = factor.T @ factor
+    polynomial = polynomial_of(matrix)
+    roots = exact_spectrum.largest_roots(polynomial, 6)
+    assert [exact_spectrum.largest_roots(polynomial, at + 1, at)[0] for at in range(6)] == roots
+    in_decimals = [exact_spectrum._iterate_in_decimals(matrix, [root]) for root in roots]
+    monkeypatch.delattr(exact_spectrum, "_iterate_in_decimals")
+    for root, expected in zip(roots, in_decimals):
+        assert (abs(exact_spectrum.eigenvectors(matrix, [root])) == abs(expected)).all()
+
+
+@pytest.mark.parametrize("bits", [10, 30, 39, 40, 41, 52, 63])
+def test_eigenvectors_stay_right_as_two_eigenvalues_close_in(bits):
+    rotation = np.array([[3, 4], [4, -3]], object)
+    _, vectors = spectrum(rotation.T * np.array([2**bits + 1, 2**bits], object) @ rotation)
+    assert vectors.tolist() == [[0.6, 0.8], [0.8, -0.6]]
+
+
 def land_embeddings(folder, vectors):
     rows = [(at, vector, None) for at, vector in enumerate(vectors)]
     pq.write_table(arrow_table(EMBEDDINGS, rows), folder / "embeddings.parquet")

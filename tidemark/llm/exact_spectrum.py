@@ -5,35 +5,40 @@ cannot tell them from zero. Here the characteristic polynomial is exact, and wit
 roots are then found to :data:`ROOT_BITS` significant bits each, however far apart they are.
 
 Matrices are NumPy arrays of Python integers, and polynomials start with the highest power. The
-costly steps take one prime or one cluster of roots at a time, so that tasks can share them.
+costly steps take one prime or a few roots at a time, so that tasks can share them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from decimal import Context, Decimal, localcontext
 from fractions import Fraction
 from itertools import groupby, pairwise
-from math import isqrt
+from math import hypot, isqrt
 
 import numpy as np
 
 ROOT_BITS = 128
 
-# The product of two residues must fit into a signed 64-bit integer.
-_LARGEST_PRIME = (1 << 31) - 1
+# Doubles hold all integers up to this one.
+_EXACT_IN_DOUBLES = 1 << 53
 _INVERSE_ITERATIONS = 3
+# Solving in doubles is tried for roots above this share of the trace, and this far beside them.
+_RESOLUTION = Fraction(1, 1 << 40)
+_MAX_CORRECTIONS = 12
 
 
 def primes_for(matrix: np.ndarray) -> list[int]:
     """Primes whose product is over twice as large as any coefficient of the matrix's polynomial.
 
     The coefficients' sizes add up to the product of all ``1 + eigenvalue``, which is largest if the
-    eigenvalues share the trace equally.
+    eigenvalues share the trace equally. The primes are so small that products of matrices and
+    vectors of residues are exact in doubles, which BLAS multiplies fastest.
     """
     needed = 2 * (2 + matrix.trace() // len(matrix)) ** len(matrix)
-    divisors = np.arange(3, isqrt(_LARGEST_PRIME) + 1, 2)
-    primes, product, candidate = [], 1, _LARGEST_PRIME
+    primes, product, candidate = [], 1, isqrt(_EXACT_IN_DOUBLES // len(matrix)) - 1 | 1
+    divisors = np.arange(3, isqrt(candidate) + 1, 2)
     while product <= needed:
         if (candidate % divisors).all():
             primes.append(candidate)
@@ -42,18 +47,32 @@ def primes_for(matrix: np.ndarray) -> list[int]:
     return primes
 
 
+def _product(first: np.ndarray, second: np.ndarray, prime: int) -> np.ndarray:
+    return (first @ second).astype(np.int64) % prime
+
+
 def _hessenberg(matrix: np.ndarray, prime: int) -> np.ndarray:
-    """A similar matrix modulo ``prime`` that is zero below its first subdiagonal."""
-    form = (matrix % prime).astype(np.int64)
-    for row in range(1, len(form) - 1):
-        filled = row + np.flatnonzero(form[row:, row - 1])
-        if not len(filled):
-            continue
-        form[[row, filled[0]]] = form[[filled[0], row]]
-        form[:, [row, filled[0]]] = form[:, [filled[0], row]]
-        factors = form[row + 1 :, row - 1] * pow(int(form[row, row - 1]), -1, prime) % prime
-        form[row + 1 :] = (form[row + 1 :] - np.outer(factors, form[row])) % prime
-        form[:, row] = (form[:, row] + (form[:, row + 1 :] * factors % prime).sum(axis=1)) % prime
+    """A similar matrix modulo ``prime`` that is zero below its first subdiagonal.
+
+    Each column expresses the image of one basis vector by the vectors so far, and what is left over
+    becomes the next vector. A vector is 1 at its own pivot and 0 at all earlier ones, so the basis
+    is triangular at the pivots, and the inverse of that triangle grows by a row at a time.
+    """
+    residues, size = (matrix % prime).astype(float), len(matrix)
+    form, pivots = np.zeros((size, size), np.int64), np.zeros(size, np.intp)
+    basis, inverse, rest = np.zeros((size, size)), np.eye(size), np.zeros(size, np.int64)
+    for at in range(size):
+        if rest.any():
+            pivots[at] = rest.argmax()
+            form[at, at - 1] = rest[pivots[at]]
+            basis[at] = rest * pow(int(form[at, at - 1]), -1, prime) % prime
+        else:
+            pivots[at] = np.setdiff1d(np.arange(size), pivots[:at])[0]
+            basis[at, pivots[at]] = 1
+        inverse[at, :at] = _product(-basis[:at, pivots[at]], inverse[:at, :at], prime)
+        image, known = _product(residues, basis[at], prime), slice(at + 1)
+        form[known, at] = _product(inverse[known, known], image[pivots[known]], prime)
+        rest = (image - _product(form[known, at], basis[known], prime)) % prime
     return form
 
 
@@ -63,15 +82,15 @@ def polynomial_modulo(matrix: np.ndarray, prime: int) -> np.ndarray:
     In Hessenberg form, that of each leading block follows from those of the smaller blocks.
     """
     form, size = _hessenberg(matrix, prime), len(matrix)
-    of_block = np.zeros((size + 1, size + 1), np.int64)
+    of_block = np.zeros((size + 1, size + 1))
     of_block[0, -1] = 1
     subdiagonal_products = np.zeros(0, np.int64)
     for last in range(size):
         subdiagonal_products = np.append(subdiagonal_products * form[last, last - 1] % prime, 1)
         weights = subdiagonal_products * form[: last + 1, last] % prime
-        earlier = (weights[:, None] * of_block[: last + 1] % prime).sum(axis=0)
+        earlier = _product(weights, of_block[: last + 1], prime)
         of_block[last + 1] = (np.roll(of_block[last], -1) - earlier) % prime
-    return of_block[size]
+    return of_block[size].astype(np.int64)
 
 
 def chinese_remainder(residues: Iterable[tuple[int, Sequence[int]]]) -> list[int]:
@@ -99,10 +118,11 @@ def _roots_above(polynomial: Sequence[int], point: Fraction) -> int:
     return sum(first != second for first, second in pairwise(signs))
 
 
-def largest_roots(polynomial: Sequence[int], count: int) -> list[Fraction]:
+def largest_roots(polynomial: Sequence[int], count: int, skip: int = 0) -> list[Fraction]:
     """Up to ``count`` positive roots of a characteristic polynomial, falling, repeats included.
 
     Intervals are halved, the highest first, until each is narrow enough to stand for its roots.
+    The first ``skip`` of the roots are only counted, and left out of the result.
     """
     roots: list[Fraction] = []
     beyond_trace = Fraction(1 << polynomial[1].bit_length())
@@ -110,7 +130,7 @@ def largest_roots(polynomial: Sequence[int], count: int) -> list[Fraction]:
     while intervals and len(roots) < count:
         low, high, above_low = intervals.pop()
         inside, middle = above_low - len(roots), (low + high) / 2
-        if not inside or (high - low) * (1 << ROOT_BITS) <= low:
+        if not inside or above_low <= skip or (high - low) * (1 << ROOT_BITS) <= low:
             roots += [high] * inside
             continue
         if inside == 1:
@@ -120,7 +140,7 @@ def largest_roots(polynomial: Sequence[int], count: int) -> list[Fraction]:
         else:
             above_middle = _roots_above(polynomial, middle)
         intervals += [(low, middle, above_low), (middle, high, above_middle)]
-    return roots[:count]
+    return roots[skip:count]
 
 
 def clusters_of(roots: Sequence[Fraction]) -> list[list[Fraction]]:
@@ -154,12 +174,30 @@ def _solver(matrix: np.ndarray) -> Callable[[np.ndarray], np.ndarray]:
     return solve
 
 
-def eigenvectors(matrix: np.ndarray, cluster: Sequence[Fraction]) -> np.ndarray:
-    """Orthonormal eigenvectors for a cluster of roots, a row each, their largest entries positive.
+def _iterate_in_doubles(matrix: np.ndarray, root: Fraction) -> np.ndarray | None:
+    """The eigenvector of a root that is a cluster by itself, or None if doubles cannot find it.
 
-    Less a root on its diagonal, the matrix is all but singular, and solving with it magnifies
-    whatever lies in its null space. A repeated root takes that space's directions one by one.
+    Each step of inverse iteration is taken as a correction, solved in doubles from the exact
+    residual (Neumaier, 1985), so rounding slows it down but does not limit its precision. It ends
+    at a residual so small against the distance between clusters that all 53 bits must be right.
     """
+    if root < matrix.trace() * _RESOLUTION:
+        return None
+    shifted = matrix.astype(float) / float(root) - float(1 + _RESOLUTION) * np.eye(len(matrix))
+    whole = np.frompyfunc(int, 1, 1)
+    vector = whole(np.ldexp(np.random.default_rng(0).normal(size=len(matrix)), 2 * ROOT_BITS))
+    with suppress(np.linalg.LinAlgError):
+        for _ in range(_MAX_CORRECTIONS):
+            exact = matrix @ vector * root.denominator - vector * root.numerator
+            residual, length = (exact / root.numerator).astype(float), isqrt(vector @ vector)
+            if hypot(*residual) < length >> ROOT_BITS - 8:
+                return np.array([vector / length], float)
+            vector -= whole(np.linalg.solve(shifted, residual))
+    return None
+
+
+def _iterate_in_decimals(matrix: np.ndarray, cluster: Sequence[Fraction]) -> np.ndarray:
+    """The eigenvectors of any cluster. A repeated root takes its space's directions one by one."""
     spread = len(str(matrix.trace() // cluster[-1]))
     chance, found = np.random.default_rng(0), []
     with localcontext(Context(prec=spread + ROOT_BITS * 2 // 3)):
@@ -176,6 +214,17 @@ def eigenvectors(matrix: np.ndarray, cluster: Sequence[Fraction]) -> np.ndarray:
                         vector -= other * (other @ vector)
                     vector /= (vector @ vector).sqrt()
                 found.append(vector)
-    vectors = np.array(found).astype(float)
+    return np.array(found).astype(float)
+
+
+def eigenvectors(matrix: np.ndarray, cluster: Sequence[Fraction]) -> np.ndarray:
+    """Orthonormal eigenvectors for a cluster of roots, a row each, their largest entries positive.
+
+    Less a root on its diagonal, the matrix is all but singular, and solving with it magnifies
+    whatever lies in its null space. Only close, repeated or tiny roots need long decimals for that.
+    """
+    vectors = _iterate_in_doubles(matrix, cluster[0]) if len(cluster) == 1 else None
+    if vectors is None:
+        vectors = _iterate_in_decimals(matrix, cluster)
     largest = np.take_along_axis(vectors, abs(vectors).argmax(axis=1, keepdims=True), axis=1)
     return vectors * np.sign(largest)

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import islice, product
+from fractions import Fraction
+from itertools import islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -149,6 +150,18 @@ def _in_tasks(spark: SparkSession, inputs: list, work: Callable, kind: str) -> l
     return [row.result for row in sorted(done)]
 
 
+def _largest_roots(spark: SparkSession, polynomial: list[int], count: int) -> list[Fraction]:
+    """Each task isolates and narrows a run of neighbouring roots."""
+
+    def isolate(run: tuple[int, int]) -> np.ndarray:
+        return np.array(list(map(str, exact_spectrum.largest_roots(polynomial, run[1], run[0]))))
+
+    tasks = min(count, spark.sparkContext.defaultParallelism)
+    runs = list(pairwise(count * task // tasks for task in range(tasks + 1)))
+    found = _in_tasks(spark, runs, isolate, "ARRAY<STRING>")
+    return [Fraction(root) for roots in found for root in roots]
+
+
 def _usual_length(points: DataFrame) -> int:
     lengths = points.groupBy(F.size("point").alias("length")).count()
     return lengths.agg(F.max_by("length", F.struct("count", "length"))).first()[0] or 0
@@ -182,7 +195,7 @@ def fit_whitening(
 
     primes = exact_spectrum.primes_for(scatter)
     residues = zip(primes, _in_tasks(spark, primes, reduce, "ARRAY<BIGINT>"))
-    roots = exact_spectrum.largest_roots(exact_spectrum.chinese_remainder(residues), components)
+    roots = _largest_roots(spark, exact_spectrum.chinese_remainder(residues), components)
     axes = _in_tasks(spark, exact_spectrum.clusters_of(roots), iterate, "ARRAY<ARRAY<DOUBLE>>")
     variances = [float(root / count**2) for root in roots]
     explained = [float(root / scatter.trace()) for root in roots]
