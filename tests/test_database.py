@@ -2,10 +2,11 @@
 
 import uuid
 
+import duckdb
 import pytest
 
 from tests.support import NAN, frame, rows_of
-from tidemark.sinks.database import Database, ExportReport, IncompleteStagingError
+from tidemark.sinks.database import Database, ExportReport, IncompleteStagingError, insert_statement
 
 SCHEMA = "shop STRING, id BIGINT, amount DOUBLE, note STRING"
 KEYS = ["shop", "id"]
@@ -42,6 +43,19 @@ def test_repeated_inserts_and_upserts_double_nothing(spark, database, table, sto
     ]
 
 
+@pytest.mark.parametrize(("changed", "amount"), [(["amount"], None), ([], 20.0)])
+def test_the_statement_for_a_database_without_merge_is_safe_to_repeat(changed, amount):
+    statement = insert_statement("staged", 'odd "name"', [*KEYS, "amount"], KEYS, changed)
+    with duckdb.connect() as database:
+        database.execute(f'CREATE TABLE "odd ""name""" ({SCHEMA}, PRIMARY KEY (shop, id))')
+        database.executemany('INSERT INTO "odd ""name""" VALUES (?, ?, ?, ?)', STORED)
+        database.execute("CREATE TABLE staged (shop STRING, id BIGINT, amount DOUBLE)")
+        database.execute("INSERT INTO staged VALUES ('b', 1, NULL), ('b', 2, 30)")
+        database.execute(statement).execute(statement)
+        found = database.execute('FROM "odd ""name""" ORDER BY ALL').fetchall()
+    assert found == [STORED[0], ("b", 1, amount, "y"), ("b", 2, 30.0, None)]
+
+
 def test_an_upsert_without_keys_is_reported_as_an_insert(database, table, stored):
     assert database.write(stored, table, "upsert").operation == "insert"
     assert rows_of(database.read(table)) == STORED

@@ -2,7 +2,7 @@
 
 Spark's JDBC writer can only append, and a task that is run twice appends twice. So executors fill a
 staging table in parallel, and one statement inside the database then moves its rows to the target.
-The database needs the standard ``MERGE`` statement, which PostgreSQL has since version 15.
+That is the standard ``MERGE``, or ``INSERT ... ON CONFLICT`` for PostgreSQL before version 15.
 """
 
 from __future__ import annotations
@@ -26,6 +26,7 @@ URL_SETTING = "spark.tidemark.jdbc.url"
 _EMBEDDED_URL = "jdbc:derby:memory:tidemark;create=true"
 # Text keys need a type that can be indexed.
 _TEXT_KEY_TYPE = "VARCHAR(1000)"
+_FIRST_POSTGRESQL_WITH_MERGE = 15
 
 
 class IncompleteStagingError(RuntimeError):
@@ -88,10 +89,12 @@ class Database:
         stored as null.
         """
         operation = write_operation(mode, keys, rows)
+        changed = [name for name in rows.columns if name not in keys and operation != "insert"]
         with cached(without_nan(rows)) as clean:
             count = clean.count()
             with self._staged(clean, count, keys) as staging:
-                self._execute(_load_statement(staging, table, rows.columns, keys, operation))
+                statement = merge_statement if keys and self._has_merge() else insert_statement
+                self._execute(statement(staging, table, rows.columns, keys, changed))
         return ExportReport(table, operation, count)
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
@@ -125,6 +128,12 @@ class Database:
         finally:
             self._drop(staging)
 
+    def _has_merge(self) -> bool:
+        with self._connection() as connection:
+            about = connection.getMetaData()
+            product, version = about.getDatabaseProductName(), about.getDatabaseMajorVersion()
+        return product != "PostgreSQL" or version >= _FIRST_POSTGRESQL_WITH_MERGE
+
     def _drop(self, staging: str) -> None:
         with suppress(Py4JJavaError):
             self._execute(f"DROP TABLE {_quoted(staging)}")
@@ -168,17 +177,30 @@ def _listed(names: Sequence[str], prefix: str = "") -> str:
     return ", ".join(prefix + _quoted(name) for name in names)
 
 
-def _load_statement(
-    staging: str, table: str, columns: Sequence[str], keys: Sequence[str], operation: str
+def _assignments(names: Sequence[str], source: str) -> str:
+    return ", ".join(f"{name} = {source}.{name}" for name in map(_quoted, names))
+
+
+def insert_statement(
+    staging: str, table: str, columns: Sequence[str], keys: Sequence[str], changed: Sequence[str]
 ) -> str:
+    """SQL that adds the staged rows, but only sets the ``changed`` columns of stored ``keys``.
+
+    The table needs a unique index on the keys, if any are given.
+    """
     names = _listed(columns)
-    if not keys:
-        return f"INSERT INTO {_quoted(table)} ({names}) SELECT {names} FROM {_quoted(staging)}"
+    insert = f"INSERT INTO {_quoted(table)} ({names}) SELECT {names} FROM {_quoted(staging)}"
+    action = f"UPDATE SET {_assignments(changed, 'EXCLUDED')}" if changed else "NOTHING"
+    return f"{insert} ON CONFLICT ({_listed(keys)}) DO {action}" if keys else insert
+
+
+def merge_statement(
+    staging: str, table: str, columns: Sequence[str], keys: Sequence[str], changed: Sequence[str]
+) -> str:
+    """Standard SQL with the effect of :func:`insert_statement`; it needs keys, but no index."""
     same_key = " AND ".join(f"t.{key} = s.{key}" for key in map(_quoted, keys))
-    changed = [_quoted(name) for name in columns if name not in keys and operation != "insert"]
-    update = ", ".join(f"{name} = s.{name}" for name in changed)
     return (
         f"MERGE INTO {_quoted(table)} t USING {_quoted(staging)} s ON {same_key} "
-        + (f"WHEN MATCHED THEN UPDATE SET {update} " if changed else "")
-        + f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({_listed(columns, 's.')})"
+        + (f"WHEN MATCHED THEN UPDATE SET {_assignments(changed, 's')} " if changed else "")
+        + f"WHEN NOT MATCHED THEN INSERT ({_listed(columns)}) VALUES ({_listed(columns, 's.')})"
     )
