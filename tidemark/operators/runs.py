@@ -67,10 +67,14 @@ def with_handovers(entries: DataFrame, targets: Sequence[str]) -> DataFrame:
     return entries.withColumns({f"_until_{target}": handover(target) for target in targets})
 
 
+def is_before_handover(target: str, time: ColumnOrName) -> Column:
+    """Whether the row's run supplies a table, and no later run takes the date of ``time`` over."""
+    return (date_of(time) < F.col(f"_until_{target}")).eqNullSafe(True)
+
+
 def owns(target: str, time: ColumnOrName) -> Column:
     """Whether the row's run is the latest to cover the date of ``time`` in a table."""
-    before_handover = (date_of(time) < F.col(f"_until_{target}")).eqNullSafe(True)
-    return is_covered(time, "run_date", "back_days") & before_handover
+    return is_covered(time, "run_date", "back_days") & is_before_handover(target, time)
 
 
 def download_summary(opened: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from tidemark.functions.resolutions import DAY, WEEK, reachable_resolutions, res
 from tidemark.operators.bars import OHLCV, has_price, merge_bars, resample
 from tidemark.operators.futures import BASE_STOCK, DERIVATIVE, resolved_symbol
 from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_symbols
-from tidemark.operators.runs import RUN_SYMBOL, RunDates, owns, select_runs
+from tidemark.operators.runs import RUN_SYMBOL, RunDates, is_before_handover, select_runs
 from tidemark.plans.run_load import RunLoad
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
 from tidemark.session import cached, checkpointed, in_parallel, tasks_for
@@ -158,7 +158,7 @@ class PriceJob:
         entries = load_entries(judged).withColumn("targets", F.lit(self.labels))
         claims = run.claims(entries)
         bars = bars_of(claims, claims.drop("lines").columns)
-        with cached(self._unique(bars.withColumn("tables", self._tables()))) as unique:
+        with cached(self._unique(bars.withColumn("tables", self._tables("bar_date")))) as unique:
             return self._load(run, entries, unique)
 
     def _entries(self, last: DataFrame, grid: PriceGrid) -> DataFrame:
@@ -177,9 +177,14 @@ class PriceJob:
     def _bit(self, label: str) -> int:
         return 1 << self.labels.index(label)
 
-    def _tables(self) -> Column:
-        bits = (owns(label, "bar_time").cast("int") * self._bit(label) for label in self.labels)
-        return F.when(is_covered("bar_time", "run_date", "back_days"), sum(bits))
+    def _tables(self, time: str = "bar_time") -> Column:
+        """Kept short: it is fused with the parsing of bars, and the JVM compiles no long method."""
+        bits = (
+            F.shiftleft(is_before_handover(label, time).cast("int"), place)
+            for place, label in enumerate(self.labels)
+        )
+        tables = reduce(lambda found, bit: found.bitwiseOR(bit), bits)
+        return F.when(is_covered(time, "run_date", "back_days"), tables)
 
     def _unique(self, received: DataFrame) -> DataFrame:
         """One bar per time. A daily bar may have been repeated at any time of its date."""
