@@ -82,6 +82,7 @@ _BATCH_JOBS = (
     affiliates.sync_payouts,
     marketing.run_marketing_day,
     extracts.extract_page_records,
+    extracts.audit_feed_fields,
     extracts.export_conversions,
     exports.export_to_database,
     exports.export_to_rest,

@@ -70,6 +70,11 @@ def read_fields(text: ColumnOrName) -> Column:
     return read_json(text, "MAP<STRING, STRING>")
 
 
+def read_variants(text: ColumnOrName) -> Column:
+    """A JSON object as a map from the name of each field to its value, of whatever type."""
+    return read_json(text, "MAP<STRING, VARIANT>")
+
+
 def json_shape(text: ColumnOrName) -> Column:
     """'object', 'list' or 'scalar' if the whole text is JSON, else null.
 

@@ -134,10 +134,7 @@ def map_records(
     if not mapping:
         mapping = {name: name for name in [*columns, *field_names(rows)] if name not in keep}
     # Spark leaves out whichever of these the mapping does not need.
-    parsed = {
-        "_texts": typed.read_fields("record"),
-        "_values": typed.read_json("record", "MAP<STRING, VARIANT>"),
-    }
+    parsed = {"_texts": typed.read_fields("record"), "_values": typed.read_variants("record")}
     return rows.withColumns(parsed).select(*keep, *_projection(mapping, targets, fields))
 
 

@@ -17,9 +17,10 @@ from tidemark.operators.sessions import SESSIONS, Calendar, fill_gaps, symbols_w
 from tidemark.session import across_cores, cached, checkpointed, in_parallel
 from tidemark.sinks.csv_export import export_csv
 from tidemark.sinks.layout import Spread
+from tidemark.sources.feed_fields import profile_fields
 from tidemark.sources.feeds import CONVERSIONS, FEEDS
 from tidemark.sources.landing import of_feed
-from tidemark.sources.pages import bad_pages, open_last_pages, open_pages, page_records
+from tidemark.sources.pages import bad_pages, last_pages, open_last_pages, open_pages, page_records
 from tidemark.sources.responses import (
     EVENTS,
     PRICES,
@@ -69,6 +70,13 @@ def extract_page_records(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return states.read()
 
 
+def audit_feed_fields(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Report the fields and types on each run's good pages, and which have changed."""
+    report = warehouse.table("reports/feed_fields", order=["feed", "run_date", "field"])
+    report.overwrite(profile_fields(open_pages(last_pages(pages))))
+    return report.read()
+
+
 def export_conversions(pages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export the records of all good conversion pages as CSV, and return the files' rows."""
     records = page_records(open_last_pages(pages, CONVERSIONS), CONVERSIONS)

@@ -13,7 +13,7 @@ from tidemark.operators.revenue import revenue_by_day
 from tidemark.operators.runs import RunDates
 from tidemark.plans import affiliates
 from tidemark.plans.ads import ad_report_table, sync_ad_pages
-from tidemark.plans.extracts import export_conversions, extract_page_records
+from tidemark.plans.extracts import audit_feed_fields, export_conversions, extract_page_records
 from tidemark.plans.fetching import follow_requests, landed_pages, plan_marketing_requests
 from tidemark.plans.maintenance import import_ledger
 from tidemark.plans.marketing import run_marketing_day
@@ -68,6 +68,11 @@ def map_order_columns(spark: SparkSession, folder: str) -> DataFrame:
     return map_records(records, ORDERS.fields, SALES_MAPPING, SALES_TARGETS, keep)
 
 
+def feed_field_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """The fields that each marketing run sent, their types, and which are new, gone or retyped."""
+    return audit_feed_fields(_pages(spark, folder), Warehouse.scratch(spark))
+
+
 def affiliate_revenue_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Daily orders, sales and commission of the three affiliate feeds, by status and currency."""
     return revenue_by_day(affiliate_orders(_pages(spark, folder)))

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+from tidemark.functions.typed import read_date, read_money, read_number, read_time, read_whole
 from tidemark.queries.ads_sql import AD_SPEND_SYNC
 from tidemark.queries.common_sql import (
     CAMPAIGN_ID,
@@ -15,6 +16,7 @@ from tidemark.queries.common_sql import (
     whole,
 )
 from tidemark.queries.payouts_sql import LEDGER
+from tidemark.sources.feeds import FEEDS
 
 
 def _at(path: str) -> str:
@@ -270,3 +272,54 @@ SELECT 'payouts', 3, count(DISTINCT id), 1 FROM taken_payouts WHERE run_date = '
 """
 
 BAD_CONVERSION_PAGES = f"FROM ({UNWRAP_REPORT_PAGES}) WHERE feed = 'conversions' AND state <> 'ok'"
+
+_READERS = {
+    read_whole: whole,
+    read_number: number,
+    read_money: _money,
+    read_date: iso_date,
+    read_time: iso_time,
+}
+_READS_AS_NULL = " ".join(
+    f"WHEN '{reader.__name__}' THEN ({read('text')}) IS NULL" for reader, read in _READERS.items()
+)
+_DECLARED = ", ".join(
+    f"('{feed.name}', '{name}', '{reader.__name__}')"
+    for feed in FEEDS
+    for name, reader in feed.fields.items()
+)
+_COUNTS_BY_TYPE = ", ".join(
+    f"count(*) FILTER (kind = '{kind}') AS as_{kind}"
+    for kind in ("null", "text", "number", "boolean", "list", "object")
+)
+
+FEED_FIELD_AUDIT = f"""
+WITH {_PAGES},
+declared(feed, field, reader) AS (VALUES {_DECLARED}),
+runs AS (SELECT feed, run_date, count(*) AS records FROM listed WHERE is_last GROUP BY ALL),
+sent AS (
+    SELECT feed, run_date, field, '/' || replace(replace(field, '~', '~0'), '/', '~1') AS pointer,
+           item ->> pointer AS text,
+           CASE json_type(item, pointer) WHEN 'NULL' THEN 'null' WHEN 'VARCHAR' THEN 'text'
+               WHEN 'BOOLEAN' THEN 'boolean' WHEN 'ARRAY' THEN 'list' WHEN 'OBJECT' THEN 'object'
+               ELSE 'number' END AS kind
+    FROM (SELECT *, unnest(list_distinct(json_keys(item))) AS field FROM listed WHERE is_last)),
+usual AS (
+    SELECT feed, run_date, field, first(kind ORDER BY times DESC, kind) AS usual_type
+    FROM (SELECT feed, run_date, field, kind, count(*) AS times FROM sent GROUP BY ALL)
+    WHERE kind <> 'null' GROUP BY ALL),
+counted AS (
+    SELECT feed, run_date, field, reader IS NOT NULL AS is_declared, records,
+           records - count(kind) AS absent, {_COUNTS_BY_TYPE},
+           count(text) FILTER (CASE reader {_READS_AS_NULL} END) AS unreadable
+    FROM runs
+    JOIN (SELECT feed, field FROM sent UNION SELECT feed, field FROM declared) USING (feed)
+    LEFT JOIN declared USING (feed, field) LEFT JOIN sent USING (feed, run_date, field)
+    GROUP BY feed, run_date, field, reader, records)
+SELECT *, CASE WHEN absent = records AND lag(absent < records) OVER by_run THEN 'gone'
+               WHEN absent < records AND lag(absent = records) OVER by_run THEN 'new'
+               WHEN usual_type <> lag(usual_type) OVER by_run THEN 'retyped' END AS change
+FROM counted LEFT JOIN usual USING (feed, run_date, field)
+WINDOW by_run AS (PARTITION BY feed, field ORDER BY run_date)
+QUALIFY is_declared OR absent < records OR change = 'gone'
+"""
