@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from functools import partial
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -24,6 +25,9 @@ Store = Callable[[DataFrame], DataFrame]
 
 MAX_BROADCAST_BYTES = 16 << 20
 
+_FILE_BYTES_PER_PARTITION = 32 << 20
+_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # What Spark gives as the size of an input that it knows nothing about.
 _UNKNOWN_SIZE = (1 << 63) - 1
 
@@ -38,15 +42,36 @@ PARQUET_OPTIONS = {
 ship_with_tasks(__name__)
 
 
+@contextmanager
+def shuffles_sized_for(rows: DataFrame) -> Iterator[None]:
+    """A block whose shuffles have enough partitions for the files behind ``rows``.
+
+    Adaptive execution merges small partitions but never adds any, and a task that joins by hashing
+    cannot spill. A session that has enough partitions already is left as it is.
+    """
+    settings, leaves = rows.sparkSession.conf, rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(at) for at in range(leaves.size()))
+    files = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    known = sum(size for size in map(int, files) if size < _UNKNOWN_SIZE)
+    needed = math.ceil(known / _FILE_BYTES_PER_PARTITION)
+    before = settings.get(_PARTITIONS_SETTING, None)
+    with ExitStack() as afterwards:
+        if needed > int(before or settings.get("spark.sql.shuffle.partitions")):
+            restore = partial(settings.set, value=before) if before else settings.unset
+            afterwards.callback(restore, _PARTITIONS_SETTING)
+            settings.set(_PARTITIONS_SETTING, needed)
+        yield
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, which outlives any executor.
 
     The shuffle files behind the table are released at once, so a job needs only as much local disk
-    as its largest step.
+    as its largest step. Its tasks grow in number with the input, and not in size.
     """
     spark = rows.sparkSession
     folder = folder or scratch_folder(spark)
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), shuffles_sized_for(rows):
         rows.write.options(**PARQUET_OPTIONS).parquet(folder)
     return spark.read.schema(rows.schema).parquet(literal_path(folder))
 
