@@ -1,5 +1,7 @@
 """Wavelet matrices, and the store made of them."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
@@ -92,3 +94,11 @@ def test_a_range_of_tokens_opens_only_its_own_files(spark, store, folder, expect
 def test_a_store_is_not_overwritten(spark, store):
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         store.write(as_frame(spark, []), tokenizer_path("byte_bpe_50k.json"), END)
+
+
+def test_a_token_is_counted_in_each_document(store, expected):
+    token = Counter(row[-1] for row in expected).most_common(1)[0][0]
+    found = Counter()
+    for doc_id, count in rows_of(store.documents(token), "doc_id", "n_counted"):
+        found[doc_id] += count
+    assert found == Counter(row[1] for row in expected if row[-1] == token)

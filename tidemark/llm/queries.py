@@ -102,11 +102,15 @@ def license_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Write a token store, and read each document's place, length and checksum back from it."""
+    """Write a token store, and read each document's place, length and checksum back from it.
+
+    ``n_end_ids`` is above 1 for a text that spells out the end token, and so seems to end early.
+    """
     store = TokenStore(spark, scratch_folder(spark))
     store.write(read_documents(spark, folder), tokenizer_path(TOKENIZER), END_ID)
     checksum = F.crc32("token_bytes").alias("ids_crc32")
-    return store.documents().select("doc_id", "start", "n_tokens", checksum)
+    ends = F.col("n_counted").alias("n_end_ids")
+    return store.documents(END_ID).select("doc_id", "start", "n_tokens", checksum, ends)
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

@@ -19,7 +19,13 @@ from pyspark.sql import functions as F
 from tidemark.files import literal_path
 from tidemark.llm.arrays import CHUNK_BYTES, chunks, cut_bytes, offsets_of
 from tidemark.llm.corpus import texts_of
-from tidemark.llm.stages import PARQUET_OPTIONS, join_lookup, map_chunks, per_worker
+from tidemark.llm.stages import (
+    PARQUET_OPTIONS,
+    join_lookup,
+    map_chunks,
+    per_worker,
+    shuffles_sized_for,
+)
 from tidemark.llm.tokenizer import library_encoder, read_tokenizer
 from tidemark.llm.wavelet import BitPlane, WaveletMatrix
 from tidemark.operators.ordered import running_totals
@@ -89,10 +95,12 @@ class TokenStore:
                 "ranks": [[plane.ones.tobytes() for plane in matrix.planes]],
             }
 
-        ordered = texts_of(docs).repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-        shards = map_chunks(ordered, build, _SHARD, shard_text_bytes)
-        numbered = shards.withColumn("shard", F.monotonically_increasing_id())
-        numbered.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=1).parquet(self._shards)
+        with shuffles_sized_for(docs):
+            ranged = texts_of(docs).repartitionByRange("doc_id")
+            ordered = ranged.sortWithinPartitions("doc_id", "text")
+            shards = map_chunks(ordered, build, _SHARD, shard_text_bytes)
+            numbered = shards.withColumn("shard", F.monotonically_increasing_id())
+            numbered.write.options(**PARQUET_OPTIONS, maxRecordsPerFile=1).parquet(self._shards)
 
         file, corpus = F.col("_metadata.file_name").alias("file"), F.isnull("shard").alias("corpus")
         sizes = self._shard_rows().select("shard", "n_tokens", file, corpus)
@@ -122,23 +130,28 @@ class TokenStore:
         starts = self._ranges().select("shard", "start")
         return join_lookup(self._shard_rows(files), starts, ["shard"]).mapInArrow(run, schema)
 
-    def documents(self) -> DataFrame:
+    def documents(self, counted_id: int | None = None) -> DataFrame:
         """Each document's ``start`` in the corpus, its ``n_tokens`` and its ``token_bytes``.
 
-        The bytes are the ids as little-endian unsigned 32-bit integers, the end id included.
+        The bytes are the ids as little-endian unsigned 32-bit integers, the end id included. Given a
+        ``counted_id``, ``n_counted`` tells how often the index locates it in the document.
         """
 
         def work(shard: _Shard) -> dict:
             data = shard.matrix.unpack().astype("<u4").view(np.uint8)
-            return {
+            columns = {
                 "doc_id": shard.doc_ids,
                 "start": shard.start + shard.offsets[:-1],
                 "n_tokens": np.diff(shard.offsets),
                 "token_bytes": cut_bytes(data, 4 * shard.offsets),
             }
+            if counted_id is not None:
+                before = np.searchsorted(shard.matrix.locate(counted_id), shard.offsets)
+                columns["n_counted"] = np.diff(before)
+            return columns
 
         schema = "doc_id BIGINT, start BIGINT, n_tokens BIGINT, token_bytes BINARY"
-        return self._each_shard(work, schema)
+        return self._each_shard(work, schema + ("" if counted_id is None else ", n_counted BIGINT"))
 
     def tokens(self, start: int, end: int) -> DataFrame:
         """The ``token_id`` at each ``position`` from ``start`` up to ``end``, and its document.
