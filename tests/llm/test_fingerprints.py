@@ -59,7 +59,9 @@ def test_some_table_has_none_of_the_differing_bits_in_its_key(radius, size):
 
 
 @pytest.mark.parametrize(("radius", "per_key"), [(0, 256), (3, 256), (6, 256), (4, 0)])
-def test_a_search_finds_all_within_the_radius(spark, monkeypatch, radius, per_key):
+@pytest.mark.parametrize("per_slice", [4096, 5])
+def test_a_search_finds_all_within_the_radius(spark, monkeypatch, radius, per_key, per_slice):
+    monkeypatch.setattr(fingerprints, "_FINGERPRINTS_PER_SLICE", per_slice)
     monkeypatch.setattr(fingerprints, "_FINGERPRINTS_PER_KEY", per_key)
     monkeypatch.setattr(fingerprints, "_MAX_TABLES", 15)
     values = clouds(5, 20, 40, (0, 4))

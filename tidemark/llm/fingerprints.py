@@ -23,6 +23,8 @@ BITS = 64
 # Tables get longer keys, up to this many tables, until a key has about this many fingerprints.
 _FINGERPRINTS_PER_KEY = 256
 _MAX_TABLES = 128
+# Near copies crowd under a few keys, whose fingerprints are then dealt into slices of this many.
+_FINGERPRINTS_PER_SLICE = 4096
 
 _HALF = BITS // 2
 
@@ -122,17 +124,27 @@ def _tables(prints: DataFrame, layouts: list[tuple[list[range], list[range]]]) -
     return distinct.select("fingerprint", F.inline(F.array(*entries)))
 
 
+def _with_slices(entries: DataFrame, crowds: DataFrame) -> DataFrame:
+    return join_summary(entries, crowds, ["table", "prefix"], "left").fillna(1, ["slices"])
+
+
 def search(queries: DataFrame, prints: DataFrame, radius: int = 3) -> DataFrame:
     """Every ``fingerprint`` of ``prints`` within ``radius`` bits of one of ``queries``.
 
     The result has one row per distinct ``query`` fingerprint and distinct ``fingerprint``, with
     their ``distance``, so copies never multiply it; join it back to get documents. Null
-    fingerprints match nothing.
+    fingerprints match nothing. A crowded key is searched by many tasks, a slice in each.
     """
     layouts = table_layouts(radius, prints.count())
     asked = _tables(queries, layouts).withColumnRenamed("fingerprint", "query")
+    known, slices = _tables(prints, layouts), F.ceil(F.count("*") / _FINGERPRINTS_PER_SLICE)
+    crowds = known.groupBy("table", "prefix").agg(slices.alias("slices")).where("slices > 1")
+    every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+    own_slice = F.pmod(F.xxhash64("fingerprint"), "slices")
+    asked = _with_slices(asked, crowds).withColumn("slice", every_slice)
+    known = _with_slices(known, crowds).withColumn("slice", own_slice)
     return (
-        asked.join(_tables(prints, layouts), ["table", "prefix"])
+        asked.join(known, ["table", "prefix", "slice"])
         .select("query", "fingerprint", distance("query", "fingerprint").alias("distance"))
         .where(F.col("distance") <= radius)
         .distinct()
