@@ -46,12 +46,26 @@ def _widest(stretches: np.ndarray) -> np.ndarray:
     return np.stack([merged[name].to_numpy() for name in names], axis=1)
 
 
+def _outermost(windows: np.ndarray, runs: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Of the ``windows`` in each of their ascending ``runs``, the first and the last per tile.
+
+    A stretch that reaches those two covers the ones between them as well.
+    """
+    opens = run_starts(runs)
+    is_single = opens & np.roll(opens, -1)
+    several, runs = windows[~is_single], runs[~is_single]
+    several = several[np.lexsort((places[several], runs))]
+    opens = run_starts(runs) | run_starts(places[several] // _TILE_WORDS)
+    return np.concatenate([windows[is_single], several[opens | np.roll(opens, -1)]])
+
+
 def _resolve(
     hashes: np.ndarray, doc_ids: np.ndarray, places: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pair the windows of later documents with an equal one in the earliest document.
 
-    Returns the indices of one earliest window per hash, and a row of ``_FIELDS`` per stretch.
+    Returns the indices of the windows that stay open, and a row of ``_FIELDS`` per stretch. Open
+    are those of the earliest document wherever it has them, as it may yet lose them all to another.
     """
     order = np.argsort(hashes)
     opens, ids = run_starts(hashes[order]), doc_ids[order]
@@ -65,7 +79,7 @@ def _resolve(
         _widest(np.stack([doc_ids[side], *origins, places[side], places[side]]).T)
         for side in (repeats, originals)
     ]
-    return np.sort(earliest), np.concatenate(sides)
+    return np.sort(_outermost(order[~is_later], run[~is_later], places)), np.concatenate(sides)
 
 
 def _windows(chunk: pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -86,16 +100,16 @@ def candidate_stretches(texts: DataFrame, width: int) -> DataFrame:
     Every window of ``width`` words that an earlier document holds lies in a stretch, and an earlier
     occurrence of it lies in a stretch of the same origin that ``is_reference``. Only a collision of
     64-bit hashes could hide a window. Repeats are resolved inside each chunk of texts first, so a
-    passage that many documents share is shuffled once per chunk.
+    passage that many documents share is shuffled for only one of them per chunk.
     """
     size = texts.agg(total(F.octet_length("text"))).first()[0]
     buckets = bucket_count(texts.sparkSession, size, _TEXT_BYTES_PER_BUCKET)
 
     def within_chunk(chunk: pa.RecordBatch) -> dict:
         hashes, doc_ids, places = _windows(chunk, width)
-        earliest, stretches = _resolve(hashes, doc_ids, places)
-        order, used, offsets = deal(hashes[earliest], buckets)
-        sent = earliest[order]
+        still_open, stretches = _resolve(hashes, doc_ids, places)
+        order, used, offsets = deal(hashes[still_open], buckets)
+        sent = still_open[order]
         shares = np.linspace(0, len(stretches), len(offsets)).astype(np.int64)
         return {
             "bucket": used,
