@@ -3,6 +3,7 @@
 import math
 import os
 import re
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import date, datetime
@@ -157,6 +158,22 @@ def plan_of(rows):
     return re.split(r"\n\+- == Initial Plan ==", plan)[0]
 
 
+@contextmanager
+def stage_sizes(spark):
+    """Yield a list that gets, after the block, the number of tasks of each stage that ran in it."""
+    context, group, sizes = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield sizes
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = map(tracker.getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    sizes += [stage.numCompletedTasks for stage in stages if stage and stage.numCompletedTasks]
+
+
 @contextmanager
 def side_by_side(request, work):
     """Start ``work`` for each selected test that uses the calling fixture; yield their futures.

@@ -34,7 +34,7 @@ from tidemark.plans.price_job import (
 from tidemark.plans.staged_files import judged_runs
 from tidemark.plans.staged_folders import read_manifests
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
-from tidemark.session import cached
+from tidemark.session import cached, packing_small_files
 from tidemark.sources.price_grid import PriceGrid
 from tidemark.sources.staged import STOCK, dated_entries, judge_entries, staged_bars
 from tidemark.sources.stored_files import StoredFiles
@@ -180,9 +180,10 @@ def load_staged_folders(
     """Like :func:`load_staged_prices`, from the files and manifests in the folder ``staging``."""
     job = PriceJob(warehouse, BASE_STOCK, "1m", resolutions)
     runs = read_manifests(warehouse.spark, staging, STOCK, run_dates)
-    files = StoredFiles(warehouse.spark, STOCK, runs.folders)
-    with judged_runs(runs.entries, STOCK, warehouse, runs.days, files.judge) as (judged, days):
-        return job.load_files(judged, job.start(days), files.bars)
+    with packing_small_files(warehouse.spark):
+        files = StoredFiles(warehouse.spark, STOCK, runs.folders)
+        with judged_runs(runs.entries, STOCK, warehouse, runs.days, files.judge) as (judged, days):
+            return job.load_files(judged, job.start(days), files.bars)
 
 
 def preview_staged_prices(
