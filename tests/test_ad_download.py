@@ -94,3 +94,12 @@ def test_a_first_run_is_completed_and_later_ones_take_only_yesterday(warehouse,
         *(("7", money) for money in (4, 5, 30, 60)),
         ("Total", 100),
     ]
+
+
+def test_every_detail_request_carries_the_ids_but_only_one_page_stores_them(warehouse, tmp_path):
+    journal = tmp_path / "requests"
+    service = provider(journal, {})
+    pages = fetch_ad_report(warehouse, service, "2026-06-21", keyword="promo", page_size=2)
+    assert journal.read_text().count("|campaign,zone,geo|7,8|") == 2
+    detail = pages.where("stage = 'detail'")
+    assert rows_of(detail, "page_no", "campaign_ids") == [(1, "7,8"), (2, None)]

@@ -7,6 +7,7 @@ page that covers most of their spend. All dates advance together, in waves of re
 
 from __future__ import annotations
 
+import json
 import logging
 import math
 import time
@@ -23,17 +24,17 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.ads import FIGURES, campaign_id, has_keyword
 from tidemark.functions.clock import DateLike, as_date, date_literal
-from tidemark.functions.columns import choose
 from tidemark.functions.typed import read_money
 from tidemark.operators.ads import MONEY_SUM, NAMES, PLACEMENT, as_total_rows
+from tidemark.operators.joins import join_per_date
 from tidemark.operators.keyed import concat_batches, latest_by_key
 from tidemark.operators.requests import AD_HISTORY_DAYS
 from tidemark.session import checkpointed
 from tidemark.sinks.loading import day_parts, replace_days
 from tidemark.sinks.table import Table
-from tidemark.sources.ad_pages import with_page_spend
+from tidemark.sources.ad_pages import spend_measurer
 from tidemark.sources.feeds import AD_REPORT
-from tidemark.sources.pages import open_pages, with_fields
+from tidemark.sources.pages import open_pages, page_opener, with_fields
 from tidemark.sources.remote import Service, fetch
 from tidemark.warehouse import Warehouse
 
@@ -101,22 +102,36 @@ class _Reading:
 
 
 def ad_pages_table(warehouse: Warehouse) -> Table:
-    """Every page that :func:`download_ad_report` has fetched, with its body and its spend."""
+    """Every page that :func:`download_ad_report` has fetched, with its body and its spend.
+
+    All pages of a report were asked for with the same ``campaign_ids``, which only page 1 keeps.
+    """
     order = ["report_date", "stage", "page_no"]
     return warehouse.per_run("fetched/ad_report_pages", _PAGES, order=order)
 
 
+def _measuring(source: ReportSource) -> ReportSource:
+    """A source whose pages come opened, with their spend in place of their records."""
+    opened, measured = page_opener([AD_REPORT]), spend_measurer(_SUMMED.fields["money"])
+
+    def answer(requests: DataFrame) -> DataFrame:
+        # The ids grow with the report, and so does the number of pages that would each hold them.
+        pages = source(requests).drop("campaign_ids").withColumn("feed", F.lit(AD_REPORT.name))
+        return measured(opened(pages)).drop("records")
+
+    return answer
+
+
 def _ask(
     reports: DataFrame, wanted: list[tuple[date, int]], source: ReportSource, attempt: int
 ) -> DataFrame:
-    """Fetch the ``wanted`` pages of each date's report, once, and measure their spend."""
-    by_date = {day: [number for _, number in own] for day, own in groupby(wanted, itemgetter(0))}
-    numbers = choose("report_date", {day: F.lit(pages) for day, pages in by_date.items()})
+    """Fetch the ``wanted`` pages of each date's report, once."""
+    by_date = {str(day): [page for _, page in own] for day, own in groupby(wanted, itemgetter(0))}
+    listed = F.from_json(F.lit(json.dumps(by_date)), "map<string, array<int>>")
+    numbers = F.try_element_at(listed, F.col("report_date").cast("string"))
     offset = (F.col("page_no") - 1).cast("bigint") * F.col("page_size")
     requests = reports.withColumn("page_no", F.explode(numbers)).withColumn("offset", offset)
-    labels = {"feed": F.lit(AD_REPORT.name), "attempt": F.lit(attempt)}
-    opened = open_pages(source(requests).withColumns(labels), [AD_REPORT])
-    return checkpointed(with_page_spend(opened, _SUMMED.fields["money"]).drop("records"))
+    return checkpointed(source(requests).withColumn("attempt", F.lit(attempt)))
 
 
 def _read_reports(
@@ -188,7 +203,7 @@ def download_ad_report(
     days = {run_date - timedelta(back + 1) for back in range(AD_HISTORY_DAYS if is_first else 1)}
     earlier = state.get(f"run:{run_date}", {})
     done = set(map(as_date, earlier["complete"])) if earlier.get("options") == options else set()
-    manners = _Manners(page_size, attempts, wait_seconds, max_ahead)
+    source, manners = _measuring(source), _Manners(page_size, attempts, wait_seconds, max_ahead)
 
     def reports(dates: DataFrame, stage: str, *group_by: str) -> DataFrame:
         shared = {"stage": stage, "group_by": ",".join(group_by), "page_size": page_size}
@@ -196,7 +211,8 @@ def download_ad_report(
         return dates.withColumns({"run_date": date_literal(run_date), **constants})
 
     due = F.explode(F.lit(sorted(map(str, days - done))).cast("array<date>")).alias("report_date")
-    dates = warehouse.spark.range(1).select(due, F.lit(None).cast("string").alias("campaign_ids"))
+    of_all = F.lit(None).cast("string").alias("campaign_ids")
+    dates = warehouse.spark.range(1, numPartitions=1).select(due, of_all)
     fetched, failed = _read_reports(reports(dates, CAMPAIGNS, "campaign"), source, manners, None)
     if not fetched:
         return table.read(day_parts([run_date]))
@@ -207,7 +223,10 @@ def download_ad_report(
 
     stored = table.read(day_parts([run_date]))
     tried = concat_batches(*fetched, *detail).withColumnRenamed("record_count", "row_count")
-    pages = latest_by_key(tried.select(*stored.columns), [*_PAGE, "stage"], ["attempt"])
+    key = [*_PAGE, "stage"]
+    pages = latest_by_key(tried.select(*stored.drop("campaign_ids").columns), key, ["attempt"])
+    asked_for = wanted.withColumn("page_no", F.lit(1)).select(*key, "campaign_ids")
+    pages = join_per_date(pages, asked_for, key, "left")
     complete = sorted(map(str, (days | done) - failed))
     progress = {f"run:{run_date}": {"options": options, "complete": complete}}
     if failed:
@@ -229,7 +248,11 @@ def fetch_ad_report(
     page_size: int = 100,
 ) -> DataFrame:
     """Download the ad report from a service, whose templates may use the columns of a request."""
-    source = partial(fetch, service=replace(service, attempts=1))
+
+    def source(requests: DataFrame) -> DataFrame:
+        ids = requests.select("report_date", "campaign_ids").distinct()
+        return fetch(requests.drop("campaign_ids"), replace(service, attempts=1), shared=ids)
+
     options = {"keyword": keyword, "threshold": threshold, "page_size": page_size}
     manners = {"attempts": service.attempts, "wait_seconds": service.wait_seconds}
     return download_ad_report(source, warehouse, run_date, **options, **manners).drop("body")

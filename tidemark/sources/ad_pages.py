@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ _BLOCK_BITS = 10
 
 def with_page_spend(opened: DataFrame, read: Reader = read_money) -> DataFrame:
     """Add an ok page's ``money``, that of its first and last row, and the report's total."""
+    return spend_measurer(read)(opened)
+
+
+def spend_measurer(read: Reader) -> Callable[[DataFrame], DataFrame]:
+    """:func:`with_page_spend` with its expressions built once, for many small batches of pages."""
 
     def amounts(records: Column) -> Column:
         texts = F.transform(records, lambda record: read_json(record, "money STRING")["money"])
@@ -36,8 +43,8 @@ def with_page_spend(opened: DataFrame, read: Reader = read_money) -> DataFrame:
         "last_money": F.try_element_at("_amounts", F.lit(-1)),
         "total_money": amounts(F.array("totals"))[0],
     }
-    measured = with_columns_once(opened, {"_amounts": amounts(F.col("records"))})
-    return measured.withColumns(spend).drop("_amounts")
+    parsed = {"_amounts": amounts(F.col("records"))}
+    return lambda opened: with_columns_once(opened, parsed).withColumns(spend).drop("_amounts")
 
 
 def covering_pages(opened: DataFrame, threshold: float = 0.99) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,11 @@ def open_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
     'refused' if the feed is unknown or reports a failure, and otherwise 'ok'. Only an ok page has
     ``records`` and ``totals`` (as JSON text), ``record_count`` and ``has_next``.
     """
+    return page_opener(feeds)(pages)
+
+
+def page_opener(feeds: Sequence[Feed]) -> Callable[[DataFrame], DataFrame]:
+    """:func:`open_pages` with its expressions built once, for many small batches of pages."""
     is_object = F.isnull("error") & json_shape("body").eqNullSafe("object")
     envelopes = {
         f"_{feed.name}": F.when(F.col("feed") == feed.name, read_json("body", feed.envelope))
@@ -67,9 +72,10 @@ def open_pages(pages: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
         "record_count": F.array_size(records),
         "has_next": by_feed("has_next").eqNullSafe(True),
     }
-    return (
+    opened = {"state": state, **{name: F.when(ok, value) for name, value in contents.items()}}
+    return lambda pages: (
         with_columns_once(pages, {"_is_object": is_object, **envelopes})
-        .withColumns({"state": state, **{name: F.when(ok, v) for name, v in contents.items()}})
+        .withColumns(opened)
         .drop("_is_object", *envelopes)
     )
 

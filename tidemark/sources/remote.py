@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidemark.functions.clock import LOCAL_ZONE
+from tidemark.functions.columns import named
 from tidemark.session import checkpointed, ship_with_tasks
 
 ship_with_tasks(__name__)
@@ -115,11 +116,14 @@ class _Connection:
             return None, type(failure).__name__, False
 
 
-def fetch(requests: DataFrame, service: Service) -> DataFrame:
+def fetch(requests: DataFrame, service: Service, shared: DataFrame | None = None) -> DataFrame:
     """Make the requests now, and return one row per attempt: its ``body`` or its ``error``.
 
     A failure never stops other requests. The answers are checkpointed, so that neither a second
     action nor the loss of an executor afterwards makes the requests again.
+
+    Bulky fields that many requests have in common can be given as the few rows of ``shared``, which
+    match by the columns that both have. They fill the templates, but are not shuffled or returned.
     """
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,8 +132,14 @@ def fetch(requests: DataFrame, service: Service) -> DataFrame:
             for start in range(0, batch.num_rows, _REQUESTS_PER_CHUNK):
                 yield _answered(batch.slice(start, _REQUESTS_PER_CHUNK), connection)
 
-    addressed = requests.repartition(service.connections).withColumns(
-        {"_url": fill_template(service.url), "_form": fill_template(service.form)}
+    dealt = requests.repartition(service.connections)
+    if shared is not None:
+        keys = [name for name in shared.columns if name in requests.columns]
+        dealt = dealt.join(F.broadcast(shared), keys, "left")
+    addressed = dealt.select(
+        *map(named, requests.columns),
+        fill_template(service.url).alias("_url"),
+        fill_template(service.form).alias("_form"),
     )
     schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
     return checkpointed(addressed.mapInArrow(ask, schema))
