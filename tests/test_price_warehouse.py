@@ -1,5 +1,6 @@
 """Price jobs that share their tables, and the retry of a run's failed symbols."""
 
+import gzip
 import json
 from itertools import permutations
 from pathlib import Path
@@ -83,6 +84,18 @@ def test_jobs_give_the_same_table_in_any_order_and_after_a_replay(orders, reques
     ]
 
 
+def test_the_jobs_stage_gzipped_csv_that_can_be_loaded_again(spark, warehouse):
+    responses = frame(spark, "market_responses", [answer("A", MONDAY, 1)])
+    actions, ticks = (frame(spark, name, []) for name in ("corporate_actions", "live_ticks"))
+    inputs = (responses, frame(spark, "coarse_responses", []), listed(spark), actions, ticks)
+    run_price_jobs(*inputs, warehouse, WEDNESDAY, jobs=[MINUTE], resolutions=["1d"])
+    (file,) = Path(warehouse.path("staging/stock_1m/records")).rglob("part-*")
+    header, *lines = gzip.decompress(file.read_bytes()).decode().splitlines()
+    assert (file.suffixes[-2:], header, len(lines)) == ([".csv", ".gz"], b.STOCK_HEADER, 228)
+    prices.reload_prices(warehouse, resolutions=["1m"])
+    assert rows_of(warehouse.bars("stock", "1m").read(), "symbol", "close") == [("A", 1)] * 228
+
+
 def test_a_retry_mends_only_what_failed_even_after_a_stop(spark, warehouse, stopping_at):
     first = [answer("A", MONDAY, 1), answer("C", TUESDAY, 1, back_days=2)]
     first += [b.response(symbol, None, MONDAY, error="timeout") for symbol in "BCD"]

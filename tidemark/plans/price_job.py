@@ -103,6 +103,7 @@ class PriceJob:
         market_type: str,
         bases: str | Sequence[str],
         resolutions: Sequence[str] | None,
+        compress: bool = False,
     ):
         if market_type not in MARKETS:
             known = ", ".join(MARKETS)
@@ -121,7 +122,7 @@ class PriceJob:
         built = self.asked | {"1d"} if "1w" in self.asked else self.asked
         self.labels = sorted(built, key=resolution_minutes)
         self.name = self.market.job_name(self.bases)
-        self.area = StagingArea(warehouse, self.name, PRICE_RECORDS)
+        self.area = StagingArea(warehouse, self.name, PRICE_RECORDS, compress)
         self.reports = warehouse.per_run(f"reports/{self.name}")
 
     def start(self, days: Sequence[date], symbols: Symbols = None) -> RunLoad:

@@ -40,12 +40,16 @@ def run_price_jobs(
     jobs: Sequence[str] = tuple(PRICE_JOBS),
     resolutions: Sequence[str] = STOCKS.resolutions,
     view: str = "daily_prices",
+    compress: bool = True,
 ) -> DataFrame:
     """Load the runs of some ``jobs`` into the stock tables; return the :func:`daily_prices`.
 
     A symbol's date belongs to the latest run that covers it, whichever job that is. So jobs and
     runs may be loaded in any order and any number of times. A job leaves alone the ``resolutions``
     that it cannot supply. The result is also offered as the SQL view ``view``.
+
+    As plain CSV, the staged bars would take several times the space of all tables together, so they
+    are gzipped unless ``compress`` is off.
     """
     if unknown := [job for job in jobs if job not in PRICE_JOBS]:
         raise ValueError(f"Unknown price jobs {unknown}; choose from {', '.join(PRICE_JOBS)}.")
@@ -55,7 +59,7 @@ def run_price_jobs(
     loads = dict(zip(PRICE_JOBS, (backfill, coarse, minute)))
     for job in jobs:
         if any(reachable_resolutions(resolutions, base) for base in PRICE_JOBS[job]):
-            loads[job](warehouse, run_dates, resolutions=resolutions)
+            loads[job](warehouse, run_dates, resolutions=resolutions, compress=compress)
     series = daily_prices(actions, ticks, warehouse, today)
     series.createOrReplaceTempView(view)
     return series

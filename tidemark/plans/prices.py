@@ -81,18 +81,19 @@ def update_prices(
     zone: Zone = LOCAL_ZONE,
     keep_days: int = 5,
     calendar: Calendar = SESSIONS,
+    compress: bool = False,
 ) -> DataFrame:
     """The daily job of one market: stage its runs, reload its tables and return the load report.
 
     Futures are asked for by alias and stored under the contract that the alias named on the run
     date. Symbols that failed, are not listed or name no contract are recorded in the manifest.
-    Staged runs are kept for ``keep_days``.
+    Staged runs are kept for ``keep_days``; with ``compress``, their CSV files are gzipped.
 
     Responses of each ``base_resolution`` supply the ``resolutions`` that are multiples of it, and
     leave the other tables alone. Intraday bars are put on the session grid in ``zone``, unless
     ``fill`` is off. A rerun of some ``symbols`` changes nothing that the run holds for others.
     """
-    job = PriceJob(warehouse, market_type, base_resolution, resolutions)
+    job = PriceJob(warehouse, market_type, base_resolution, resolutions, compress)
     last, days = last_prices(responses, run_dates, symbols)
     grid = PriceGrid(job.bases if fill else (), calendar, zone)
     wanted = of_market(last, listings, market_type)
@@ -109,6 +110,7 @@ def update_coarse_prices(
     resolutions: Sequence[str] | None = None,
     fill: bool = True,
     zone: Zone = LOCAL_ZONE,
+    compress: bool = False,
 ) -> DataFrame:
     """The daily stock job for runs that fetch five-minute or half-hour bars.
 
@@ -116,9 +118,8 @@ def update_coarse_prices(
     session that opens at 09:15. The report counts such ``off_grid_bars``.
     """
     options = {"symbols": symbols, "resolutions": resolutions, "fill": fill, "zone": zone}
-    return update_prices(
-        coarse_responses, listings, warehouse, run_dates, base_resolution=COARSE_BASES, **options
-    )
+    inputs = (coarse_responses, listings, warehouse, run_dates)
+    return update_prices(*inputs, base_resolution=COARSE_BASES, compress=compress, **options)
 
 
 def reload_prices(
@@ -142,12 +143,13 @@ def backfill_daily_prices(
     symbols: Symbols = None,
     resolutions: Sequence[str] = STOCKS.resolutions,
     keep_days: int = 5,
+    compress: bool = False,
 ) -> DataFrame:
     """Reload weeks of stock history from daily responses, and return the load report.
 
     Daily bars need no sessions, so symbols need no listing. Intraday resolutions are skipped.
     """
-    job = PriceJob(warehouse, BASE_STOCK, "1d", resolutions)
+    job = PriceJob(warehouse, BASE_STOCK, "1d", resolutions, compress)
     last, days = last_prices(responses, run_dates, symbols)
     as_written = {"staged_symbol": F.col("symbol"), "exchange": F.lit(None).cast("string")}
     run = job.start(days, symbols)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.clock import DateLike, as_date, date_literal
 from tidemark.operators.joins import join_per_date
 from tidemark.operators.keyed import Symbols
-from tidemark.sinks.layout import CSV, JSON_LINES, Spread
+from tidemark.sinks.layout import CSV, GZIPPED_CSV, JSON_LINES, Spread
 from tidemark.sinks.loading import day_parts, replace_days, retain_days, with_other_symbols
 from tidemark.warehouse import Warehouse
 
@@ -33,11 +33,14 @@ MANIFEST = """
 
 
 class StagingArea:
-    """The staged runs of one job, whose records have the given ``schema``."""
+    """The staged runs of one job, whose records have the given ``schema``.
 
-    def __init__(self, warehouse: Warehouse, name: str, schema: str):
-        self._schema = schema
-        layout = {"order": ["symbol", "position"], "file_format": CSV, "spread": Spread.AS_IS}
+    With ``compress``, records are written as ``.csv.gz``. Either kind of file is always read.
+    """
+
+    def __init__(self, warehouse: Warehouse, name: str, schema: str, compress: bool = False):
+        self._schema, files = schema, GZIPPED_CSV if compress else CSV
+        layout = {"order": ["symbol", "position"], "file_format": files, "spread": Spread.AS_IS}
         self.records = warehouse.per_run(f"staging/{name}/records", schema, **layout)
         self.manifest = warehouse.per_run(
             f"staging/{name}/manifest", MANIFEST, order=["symbol"], file_format=JSON_LINES

@@ -57,11 +57,13 @@ _CSV_WRITING = {
 }
 # By default the reader takes a NUL character beside a quote for an escape, and drops it.
 _CSV_READING = {**_CSV_DIALECT, "multiLine": "true", "charToEscapeQuoteEscaping": '"'}
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 PARQUET = FileFormat("parquet")
 TEXT = FileFormat("text")
 JSON_LINES = FileFormat("json", {"ignoreNullFields": "false"})
 CSV = FileFormat("csv", _CSV_WRITING, _CSV_READING)
+GZIPPED_CSV = FileFormat("csv", {**_CSV_WRITING, **_FAST_GZIP}, _CSV_READING)
 
 
 class Spread(Enum):
