@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.support import NAN, assert_same_rows, frame, rows_of
+from tests.support import NAN, assert_same_rows, frame, rows_of, stage_sizes
 from tidemark.operators import bars, sessions, ticks
 from tidemark.plans.extracts import extract_session_bars
 
@@ -84,6 +84,17 @@ def test_resolutions_that_the_base_does_not_add_up_to_are_skipped(traded):
     assert bars.resample_to_all(traded, ["1m"], base="1d").count() == 0
 
 
+def test_a_larger_table_is_resampled_in_more_tasks(spark, traded, tmp_path, monkeypatch):
+    traded.coalesce(1).write.parquet(str(tmp_path / "bars"))
+    stored, (file,) = spark.read.parquet(str(tmp_path / "bars")), tmp_path.glob("bars/*.parquet")
+    unique = stored.where("position <> 1")
+    expected = rows_of(bars.resample_to_all(unique, ["5m", "1w"]))
+    monkeypatch.setattr(bars, "_RESAMPLED_BYTES_PER_TASK", 16, raising=False)
+    with stage_sizes(spark) as sizes:
+        assert rows_of(bars.resample_to_all(unique, ["5m", "1w"])) == expected
+    assert sorted(sizes)[-2] >= file.stat().st_size / 16
+
+
 def test_conforming_and_sorting_foreign_bars(spark):
     late, early = "2026-06-16 09:15:00", "2026-06-15 09:15:00"
     schema = "symbol STRING, time TIMESTAMP_NTZ, open STRING, close DOUBLE, volume INT"

@@ -12,6 +12,7 @@ from tidemark.functions.columns import ColumnOrName, as_column, choose, total, w
 from tidemark.functions.resolutions import WEEK, reachable_resolutions
 from tidemark.functions.typed import read_number
 from tidemark.operators.keyed import latest_by_key
+from tidemark.session import tasks_for_files
 
 PRICES = ("open", "high", "low", "close")
 OHLCV = (*PRICES, "volume")
@@ -21,6 +22,9 @@ MINUTE_VERSION = ("row_version", "insert_seq")
 DAILY_KEY = ("symbol", "bar_date")
 DAILY_VERSION = ("insert_seq",)
 
+# The buckets of all resolutions take some eighty times the memory that their bars take in a file.
+_RESAMPLED_BYTES_PER_TASK = 2 << 20
+
 
 def current_minute_bars(stored: DataFrame) -> DataFrame:
     """The highest version of each minute bar, even if an older one was inserted after it."""
@@ -101,17 +105,22 @@ def resample_to_all(bars: DataFrame, resolutions: Iterable[str], base: str = "1m
 
     Every bucket lies inside one week. So the bars are shuffled by symbol and week *before* they
     are multiplied by the number of resolutions, and the last aggregation needs no shuffle. Such a
-    group is bounded, because it is first reduced to one row per minute.
+    group is bounded, because it is first reduced to one row per minute. A task holds all its
+    buckets in memory, so the tasks grow in number with the files behind ``bars``, and not in size.
     """
     widths = reachable_resolutions(resolutions, base)
     if not widths:
         return bars.select(F.lit("").alias("resolution"), *MINUTE_KEY, *OHLCV).where(F.lit(False))
     minute, width = F.col("_minute"), F.col("_width")
-    minutes = bars.groupBy("symbol", minute_number("bar_time").alias("_minute"))
+    needed = tasks_for_files(bars, _RESAMPLED_BYTES_PER_TASK)
+    tasks = [needed] if needed > bars.sparkSession.sparkContext.defaultParallelism else []
+    timed = bars.withColumn("_minute", minute_number("bar_time"))
     weeks = (
-        minutes.agg(*ohlcv_of_bars("bar_time"))
+        (timed.repartition(*tasks, "symbol", "_minute") if tasks else timed)
+        .groupBy("symbol", "_minute")
+        .agg(*ohlcv_of_bars("bar_time"))
         .withColumn("_week", minute - minute % WEEK)
-        .repartition("symbol", "_week")
+        .repartition(*tasks, "symbol", "_week")
     )
     buckets = (
         weeks.withColumn("_width", F.explode(F.lit(list(widths.values()))))

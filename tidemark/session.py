@@ -39,6 +39,8 @@ _MIN_TASK_BYTES = 128 << 10
 _MIN_SPLIT_BYTES = 4 << 20
 _SMALL_FILE_COST_BYTES = 64 << 10
 _MAX_FOLDERS_LISTED_BY_DRIVER = 7
+# What Spark gives as the size of an input that it knows nothing about.
+_UNKNOWN_SIZE = (1 << 63) - 1
 
 
 def build_session(
@@ -167,6 +169,17 @@ def across_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(tasks) if tasks > 1 and size < cores * _MIN_SPLIT_BYTES else rows
 
 
+def tasks_for_files(rows: DataFrame, task_bytes: int) -> int:
+    """How many tasks give each at most ``task_bytes`` of the files behind ``rows``; 0 if unknown.
+
+    For steps that hold or yield many times what they read, which Spark cannot foresee.
+    """
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    inputs = (leaves.apply(at) for at in range(leaves.size()))
+    files = (leaf.stats().sizeInBytes() for leaf in inputs if leaf.nodeName() == "LogicalRelation")
+    return math.ceil(sum(size for size in map(int, files) if size < _UNKNOWN_SIZE) / task_bytes)
+
+
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side; a failure is raised once all have ended."""
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
