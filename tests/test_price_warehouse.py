@@ -8,13 +8,14 @@ from pathlib import Path
 import pytest
 
 from tests import builders as b
-from tests.support import frame, rows_of, side_by_side
+from tests.support import frame, plan_of, rows_of, settings, side_by_side
 from tidemark import Warehouse
 from tidemark.plans import fetching, prices
 from tidemark.plans.maintenance import import_daily_bars
 from tidemark.plans.price_retry import retry_failed_prices
 from tidemark.plans.price_warehouse import PRICE_JOBS, price_job_reports, run_price_jobs
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
+from tidemark.sinks.loading import reload_slices
 from tidemark.sources.remote import Service
 
 MONDAY, TUESDAY, WEDNESDAY = "2026-06-22", "2026-06-23", "2026-06-24"
@@ -142,3 +143,30 @@ def test_only_failed_symbols_are_asked_for_again(spark, warehouse):
     service = Service('data:,["{symbol}",{from_epoch}]', connections=1)
     ((body,),) = rows_of(fetching.fetch_failed_prices(listed(spark), warehouse, service), "body")
     assert json.loads(body) == ["B", b.epoch("2026-06-19 23:59:59")]
+
+
+def test_a_load_caches_the_traded_minutes_and_each_merge_once(spark, warehouse, monkeypatch):
+    responses = frame(spark, "market_responses", [answer("A", MONDAY, 1)])
+    sizes, unpersist = [], type(responses).unpersist
+
+    def count_and_release(rows):
+        sizes.append(rows.count())
+        return unpersist(rows)
+
+    monkeypatch.setattr(type(responses), "unpersist", count_and_release)
+    report = prices.update_prices(responses, listed(spark), warehouse)
+    assert rows_of(report, "total_exported") == [(1,), (10,), (48,), (228,)]
+    assert sorted(sizes) == [1, 1, 10, 48]
+
+
+def test_reloading_a_few_slices_does_not_shuffle_the_stored_rows_for_the_join(
+    spark, warehouse, monkeypatch
+):
+    table, plans = warehouse.bars("stock", "1m"), []
+    rows = frame(spark, "symbol STRING, bar_time TIMESTAMP_NTZ", [("A", MONDAY), ("B", MONDAY)])
+    table.overwrite(rows)
+    slices = frame(spark, "symbol STRING, day DATE", [("A", MONDAY)])
+    monkeypatch.setattr(table, "replace", lambda _, new: plans.append(plan_of(new)))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        reload_slices(table, rows.where("symbol = 'A'"), slices, "bar_time")
+    assert "LeftAnti" in plans[0] and "hashpartitioning" not in plans[0]

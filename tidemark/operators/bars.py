@@ -7,7 +7,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import bucket_start, date_of, midnight, minute_number, minute_start
+from tidemark.functions.clock import date_of, midnight, minute_number, minute_start
 from tidemark.functions.columns import ColumnOrName, as_column, choose, total, without_nan
 from tidemark.functions.resolutions import WEEK, reachable_resolutions
 from tidemark.functions.typed import read_number
@@ -84,10 +84,17 @@ def ohlcv_of_bars(time: ColumnOrName, values: Sequence[str] = OHLCV) -> list[Col
     return [aggregates[name].alias(name) for name in values]
 
 
-def merge_bars(bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",)) -> DataFrame:
-    """Bars of ``minutes`` each. Those without a price stay, as a longer bar needs their volume."""
-    buckets = bars.groupBy(*series, bucket_start("bar_time", minutes).alias("_start"))
-    return buckets.agg(*ohlcv_of_bars("bar_time")).withColumnRenamed("_start", "bar_time")
+def merge_bars(
+    bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",), numbered: bool = False
+) -> DataFrame:
+    """Bars of ``minutes`` each. Those without a price stay, as a longer bar needs their volume.
+
+    ``numbered`` bars lie on whole minutes and have their ``minute_no``, which is faster to use.
+    """
+    minute = F.col("minute_no") if numbered else minute_number("bar_time")
+    buckets = bars.groupBy(*series, (minute - F.pmod(minute, F.lit(minutes))).alias("_start"))
+    merged = buckets.agg(*ohlcv_of_bars(minute if numbered else "bar_time"))
+    return merged.select(*series, minute_start("_start").alias("bar_time"), *OHLCV)
 
 
 def resample(bars: DataFrame, minutes: int, series: Sequence[str] = ("symbol",)) -> DataFrame:

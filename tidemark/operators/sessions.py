@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.clock import date_of, exact_minute_of_day, midnight, seconds
+from tidemark.functions.clock import date_of, exact_minute_of_day, midnight, minute_number, seconds
 from tidemark.functions.columns import choose, with_columns_once, without_nan
 from tidemark.operators.bars import OHLCV
 from tidemark.operators.keyed import latest_by_key
@@ -90,6 +90,8 @@ def fill_gaps(
     series: Sequence[str] = ("symbol",),
     calendar: Calendar = SESSIONS,
     step: int = 1,
+    numbered: bool = False,
+    hold: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """One bar per session minute, for every date on which a series has any bar.
 
@@ -97,9 +99,11 @@ def fill_gaps(
     missing volume is 0, a missing close is the date's latest earlier one, and other missing prices
     are the minute's close. ``is_gap`` marks minutes without a bar. The exchange comes from
     ``listings``, or else from a column of ``bars``; symbols without a known one give no rows.
+    If ``numbered``, each bar also gets its :func:`minute_number` as ``minute_no``.
 
     Only the traded minutes are shuffled and sorted, at most a day's worth per group. Each then
-    generates the empty minutes up to the next, so the dense result is never moved.
+    generates the empty minutes up to the next, so the dense result is never moved. A caller that
+    reads it several times can cache the traded minutes in its place, with the function ``hold``.
     """
     carried = ["exchange"] if listings is None else []
     day = [*series, *carried, "_day"]
@@ -119,21 +123,27 @@ def fill_gaps(
         "_last": F.coalesce(F.lead(slot).over(by_slot) - 1, F.array_size(grid)),
         "_carry": F.last(F.when(slot > 0, F.col("close")), ignorenulls=True).over(so_far),
     }
-    dense = (
+    start = {"_midnight": midnight("_day"), "_midnight_no": minute_number(midnight("_day"))}
+    spans = (
         traded.withColumn("_slot", place)
         .withColumns(reach)
         .where(F.col("_first") <= F.col("_last"))
-        .withColumn("_filled", F.explode(F.sequence("_first", "_last")))
+        .withColumns(start)
+        .select(*dict.fromkeys([*series, "exchange", "_slot", *start, *reach, *OHLCV]))
     )
+    spans = spans if hold is None else hold(spans)
+    dense = spans.withColumn("_filled", F.explode(F.sequence("_first", "_last")))
 
     matched = F.col("_filled") == slot
     close = F.when(F.col("_filled") >= slot, F.col("_carry"))
     fallback = {"open": close, "high": close, "low": close, "close": close, "volume": F.lit(0.0)}
+    minute = F.element_at(grid, F.col("_filled"))
     return dense.select(
         *series,
-        (midnight("_day") + seconds(F.element_at(grid, F.col("_filled")) * 60)).alias("bar_time"),
+        (F.col("_midnight") + seconds(minute * 60)).alias("bar_time"),
         *(F.coalesce(F.when(matched, F.col(name)), fallback[name]).alias(name) for name in OHLCV),
         (~matched).alias("is_gap"),
+        *([(F.col("_midnight_no") + minute).alias("minute_no")] if numbered else []),
     )
 
 

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial, reduce
@@ -22,7 +22,7 @@ from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_
 from tidemark.operators.runs import RUN_SYMBOL, RunDates, is_before_handover, select_runs
 from tidemark.plans.run_load import RunLoad
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
-from tidemark.session import cached, checkpointed, in_parallel, tasks_for
+from tidemark.session import cached, checkpointed, holding, in_parallel, tasks_for
 from tidemark.sinks.loading import reload_slices, store_report
 from tidemark.sinks.pruning import read_slices
 from tidemark.sources.landing import of_feed
@@ -166,9 +166,11 @@ class PriceJob:
         fetched = last.where(F.col("resolution").isin(*self.bases))
         return checkpointed(self._with_targets(grid.entries(fetched)))
 
-    def _bars(self, run: RunLoad, entries: DataFrame, grid: PriceGrid) -> AbstractContextManager:
+    @contextmanager
+    def _bars(self, run: RunLoad, entries: DataFrame, grid: PriceGrid) -> Iterator[DataFrame]:
         claims = run.claims(entries, tasks_to_stage(entries))
-        return cached(grid.bars(claims, {"tables": self._tables()}), keep_partitions=True)
+        with holding() as hold:
+            yield grid.bars(claims, {"tables": self._tables()}, hold=hold)
 
     def _with_targets(self, entries: DataFrame) -> DataFrame:
         supplied = {base: list(reachable_resolutions(self.labels, base)) for base in self.bases}
@@ -198,15 +200,10 @@ class PriceJob:
     ) -> DataFrame:
         """Write all tables. Each resolution is merged from the coarsest one that divides it."""
         widths = {label: resolution_minutes(label) for label in self.labels}
-        first, *further = sorted(set(widths.values()) - {1}) or [DAY]
         covered = bars.where(F.isnotnull("tables"))
-        with cached(merge_bars(covered, first, self._SERIES), keep_partitions=True) as merged:
-            # The count fills both caches once, before the writers race to do so.
-            _, slices = in_parallel(bars.sparkSession, merged.count, partial(run.slices, entries))
-            levels = {1: covered, first: merged}
-            for width in further:
-                finer = levels[max(known for known in levels if width % known == 0)]
-                levels[width] = merge_bars(finer, width, self._SERIES)
+        with holding() as hold:
+            merge = partial(self._levels, covered, sorted(set(widths.values()) - {1}), hold)
+            levels, slices = in_parallel(bars.sparkSession, merge, partial(run.slices, entries))
             # Minutes are stored as they are; a longer bar only if it has a price.
             tables = {
                 label: covered if width == 1 else levels[width].where(has_price())
@@ -225,6 +222,19 @@ class PriceJob:
         asked = totals.where(F.col("target").isin(*self.asked))
         return store_report(self.reports, asked.withColumnRenamed("target", "resolution"), run.days)
 
+    def _levels(
+        self, bars: DataFrame, widths: Sequence[int], hold: Callable[[DataFrame], DataFrame]
+    ) -> dict[int, DataFrame]:
+        """``bars`` and their merges to each of the rising ``widths``, every one computed once."""
+        levels = {1: bars}
+        for width in widths or [DAY]:
+            finer = levels[max(known for known in levels if width % known == 0)]
+            numbered = "minute_no" in finer.columns
+            levels[width] = hold(merge_bars(finer, width, self._SERIES, numbered))
+            # The count fills the caches before the writers race to do so.
+            levels[width].count()
+        return levels
+
     def _reload(self, label: str, bars: DataFrame, slices: DataFrame) -> None:
         owned = bars.where(F.col("tables").bitwiseAND(self._bit(label)) > 0)
         rows = owned.select(F.col("staged_symbol").alias("symbol"), "bar_time", *OHLCV, "run_date")

@@ -9,7 +9,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from typing import Any
 
 from pyspark import cloudpickle, inheritable_thread_target
@@ -146,6 +146,13 @@ def cached(rows: DataFrame, keep_partitions: bool = False) -> Iterator[DataFrame
         rows.unpersist()
 
 
+@contextmanager
+def holding() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that keeps rows :func:`cached`, as they are dealt, until the block ends."""
+    with ExitStack() as held:
+        yield lambda rows: held.enter_context(cached(rows, keep_partitions=True))
+
+
 def _persist_adaptively(rows: DataFrame) -> None:
     """Persist in as many partitions as the data needs, not one per shuffle partition.
 

@@ -93,6 +93,12 @@ class Split:
         """The label of each row's folder."""
         return self.label(*map(F.col, self.columns)).cast("string").alias(self.name)
 
+    def key(self) -> Column:
+        """What a write splits rows by. It spells out a date once per folder, and not per row."""
+        if self.kind != "DATE":
+            return self.value()
+        return self.label(*map(F.col, self.columns)).alias(self.name)
+
 
 def by_day(column: str) -> Split:
     """A folder per date of a date or time column."""

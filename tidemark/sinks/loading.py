@@ -22,6 +22,8 @@ from tidemark.sinks.table import Part, State, Table
 
 WRITE_MODES = ("insert", "upsert", "merge")
 
+_MAX_BROADCAST_SLICES = 1_000_000
+
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -145,11 +147,16 @@ def with_other_symbols(
 
 
 def reload_slices(table: Table, rows: DataFrame, slices: DataFrame, time: str) -> None:
-    """Replace each (``symbol``, ``day``) of ``slices`` by what ``rows`` hold for it."""
+    """Replace each (``symbol``, ``day``) of ``slices`` by what ``rows`` hold for it.
+
+    Unless the slices are very many, they are sent to the stored rows, which spares those a shuffle.
+    """
     if not table.parts():
         table.overwrite(rows)
         return
     parts = table.parts_of(slices.select("symbol", F.col("day").alias(time)))
+    if slices.count() <= _MAX_BROADCAST_SLICES:
+        slices = F.broadcast(slices)
     table.replace(parts, keyed.replace_slices(table.read(parts), rows, slices, time))
 
 

@@ -253,7 +253,7 @@ class Table:
         absent = {name for level in self.split for name in level.columns} - set(rows.columns)
         if absent:
             rows = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
-        rows = self._dealt_out(rows.select("*", *(level.value() for level in self.split)), levels)
+        rows = self._dealt_out(rows.select("*", *(level.key() for level in self.split)), levels)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
         if order:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -80,15 +80,23 @@ class PriceGrid:
         )
 
     def bars(
-        self, entries: DataFrame, per_day: Mapping[str, Column] | None = None, mixed: bool = False
+        self,
+        entries: DataFrame,
+        per_day: Mapping[str, Column] | None = None,
+        mixed: bool = False,
+        hold: Callable[[DataFrame], DataFrame] | None = None,
     ) -> DataFrame:
         """The bars of loadable entries, each with its ``position`` and the columns ``per_day``.
 
         Those may depend on the entry and on the date of ``bar_time``. If the entries are dealt out
         by ``staged_symbol``, no bar is shuffled. Unless they are ``mixed``, either all entries or
-        none must have a resolution that is filled.
+        none must have a resolution that is filled; if all have, the bars get their ``minute_no``.
+
+        ``hold`` caches rows for a caller that reads the result several times. It gets the bars
+        before their gaps are filled if all are on one grid, and else the result.
         """
         series = [*SERIES, *(per_day or {})]
+        early, late = (hold, None) if len(self.steps) == 1 and not mixed else (None, hold)
 
         def received(chosen: Column) -> DataFrame:
             own = entries.where(chosen)
@@ -100,11 +108,12 @@ class PriceGrid:
             parts.append(received(~F.col("resolution").isin(*self.steps)))
         for label, step in self.steps.items():
             sparse = received(F.col("resolution") == label).where(F.isnotnull("bar_time"))
-            dense = fill_gaps(
-                sparse, ["position"], series=series, calendar=self.calendar, step=step
-            )
+            options = {"series": series, "calendar": self.calendar, "step": step, "hold": early}
+            dense = fill_gaps(sparse, ["position"], numbered=True, **options)
             parts.append(dense.withColumn("position", local_to_epoch("bar_time")))
-        return concat_batches(*(p.select(*series, "position", "bar_time", *OHLCV) for p in parts))
+        times = ["bar_time", "minute_no"] if self.steps and not mixed else ["bar_time"]
+        bars = concat_batches(*(part.select(*series, "position", *times, *OHLCV) for part in parts))
+        return bars if late is None else late(bars)
 
     def records(self, bars: DataFrame) -> DataFrame:
         """Bars as the rows of the staged CSV files, with ``run_date`` and ``position``."""
