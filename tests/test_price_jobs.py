@@ -5,13 +5,15 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import builders as b
-from tests.support import frame, rows_of
-from tidemark.plans import prices, staged_files
+from tests.support import frame, land, rows_of
+from tidemark.plans import price_job, prices, staged_files
 from tidemark.plans.extracts import extract_bars
 from tidemark.plans.maintenance import import_daily_bars, import_minute_bars
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea
+from tidemark.sources.landing import read_table
 
 MONDAY, TUESDAY = "2026-06-22", "2026-06-23"
 
@@ -217,6 +219,24 @@ def test_staging_writes_csv_and_a_json_manifest_that_a_rerun_replaces(
     assert lines[1] == f"AAA,{b.epoch(second)},{second},1.0,1.0,1.0,1.0,0.0,{MONDAY}"
 
 
+def test_one_file_of_responses_is_parsed_in_many_small_tasks(
+    spark, listings, warehouse, landing, monkeypatch
+):
+    def note_shares(entries):
+        shares.extend(count for _, count in rows_of(entries.groupBy(task).count()))
+        return 1
+
+    shares, task = [], F.spark_partition_id()
+    rows = [b.response(f"S{at}", trades(at, MONDAY), resolution="1d") for at in range(200)]
+    land(landing, "market_responses", rows)
+    monkeypatch.setattr(price_job, "_RESPONSE_BYTES_PER_TASK", 128, raising=False)
+    monkeypatch.setattr(prices, "tasks_to_stage", note_shares)
+    landed = read_table(spark, landing, "market_responses")
+    manifest = prices.stage_price_runs(landed, listings, warehouse)
+    assert sum(shares) == 200 and max(shares) < 20
+    assert rows_of(manifest, "status", "record_count") == [("success", 1)] * 200
+
+
 def test_unsound_responses_are_quarantined_with_a_reason(spark, warehouse):
     good = trades(1, MONDAY)
     bodies = {

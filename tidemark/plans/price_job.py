@@ -22,7 +22,7 @@ from tidemark.operators.keyed import Symbols, concat_batches, latest_by_key, of_
 from tidemark.operators.runs import RUN_SYMBOL, RunDates, is_before_handover, select_runs
 from tidemark.plans.run_load import RunLoad
 from tidemark.plans.staging import PRICE_RECORDS, StagingArea, manifest_entries
-from tidemark.session import cached, checkpointed, holding, in_parallel, tasks_for
+from tidemark.session import cached, checkpointed, holding, in_parallel, tasks_for, tasks_for_files
 from tidemark.sinks.loading import reload_slices, store_report
 from tidemark.sinks.pruning import read_slices
 from tidemark.sources.landing import of_feed
@@ -48,6 +48,9 @@ STOCKS = Market("stock", ("1m", "5m", "30m", "1d"))
 FUTURES = Market("futures", ("1m", "1d"))
 MARKETS = {BASE_STOCK: STOCKS, DERIVATIVE: FUTURES}
 
+# Parsed bars take some ten times the bytes that their responses take in a file.
+_RESPONSE_BYTES_PER_TASK = 4 << 20
+
 
 def last_per_time(bars: DataFrame, series: Sequence[str] = RUN_SYMBOL) -> DataFrame:
     """Of a run's bars for one symbol and time, the one with the last ``position``."""
@@ -72,6 +75,13 @@ def of_market(responses: DataFrame, listings: DataFrame, market_type: str) -> Da
     )
 
 
+def dealt_for_parsing(responses: DataFrame) -> DataFrame:
+    """Responses in tasks that grow in number with their files, however those are split."""
+    tasks = tasks_for_files(responses, _RESPONSE_BYTES_PER_TASK)
+    is_large = tasks > responses.sparkSession.sparkContext.defaultParallelism
+    return responses.repartition(tasks, *RUN_SYMBOL) if is_large else responses
+
+
 def tasks_to_stage(entries: DataFrame) -> int:
     """Spark would size the shuffle of responses by the bytes going in, not the rows coming out."""
     (rows,) = entries.where("loadable").agg(total("record_count")).first()
@@ -164,7 +174,7 @@ class PriceJob:
 
     def _entries(self, last: DataFrame, grid: PriceGrid) -> DataFrame:
         fetched = last.where(F.col("resolution").isin(*self.bases))
-        return checkpointed(self._with_targets(grid.entries(fetched)))
+        return checkpointed(self._with_targets(grid.entries(dealt_for_parsing(fetched))))
 
     @contextmanager
     def _bars(self, run: RunLoad, entries: DataFrame, grid: PriceGrid) -> Iterator[DataFrame]:

@@ -26,6 +26,7 @@ from tidemark.plans.price_job import (
     STOCKS,
     Market,
     PriceJob,
+    dealt_for_parsing,
     last_per_time,
     last_prices,
     of_market,
@@ -61,7 +62,7 @@ def stage_price_runs(
     name = F.coalesce(resolve_alias("symbol", "run_date"), "symbol")
     listed = last.join(listings, "symbol", "left").withColumn("staged_symbol", name)
     area, grid = StagingArea(warehouse, "prices", PRICE_RECORDS), PriceGrid(calendar=calendar)
-    with cached(grid.entries(listed)) as entries:
+    with cached(grid.entries(dealt_for_parsing(listed))) as entries:
         dealt = entries.where("loadable").repartition(tasks_to_stage(entries), "staged_symbol")
         area.stage(days, entries, grid.records(grid.bars(dealt, mixed=True)), symbols)
     return area.read_manifest(days)
